@@ -1,0 +1,32 @@
+"""Add up a fixed-size array over all rows of a table."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def sum_over_tasks(
+    df: DataFrame, shape: tuple[int, ...], add_batch: Callable[[np.ndarray, pa.RecordBatch], None]
+) -> np.ndarray:
+    """Let each task add its batches to an array of zeros, and return the sum of those arrays.
+
+    Spark sums the arrays entry by entry, so one array comes back however many tasks there are.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partial = np.zeros(shape)
+        for batch in filter(len, batches):
+            add_batch(partial, batch)
+        entries = np.flatnonzero(partial)
+        yield pa.record_batch({"entry": entries, "value": partial.flat[entries]})
+
+    partials = df.mapInArrow(add_up, "entry bigint, value double")
+    summed = partials.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
+    total = np.zeros(shape)
+    total.flat[summed["entry"].to_numpy()] = summed["value"].to_numpy()
+    return total

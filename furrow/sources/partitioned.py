@@ -1,0 +1,135 @@
+"""A partitioned Parquet table that can be updated in part and survives a stop at any point.
+
+The rows are ordinary Parquet under ``rows/``. Beside them, ``table.json`` holds their schema
+and notes a merge in progress, so that the next writer can finish it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from furrow.operators.joins import lookup_join, union_sources
+from furrow.workspace import ScratchTable, collect_bounded, read_json, write_json
+
+MAX_PARTITIONS = 100_000
+
+
+class PartitionedTable:
+    """A table at ``path`` that is partitioned by one integer or date column. One writer only."""
+
+    def __init__(self, spark: SparkSession, path: str, partition_column: str):
+        self._spark = spark
+        self._rows_path = f"{path}/rows"
+        self._state_path = f"{path}/table.json"
+        self._column = partition_column
+
+    def exists(self) -> bool:
+        """Whether a complete table has been written."""
+        return "schema" in self._state()
+
+    def properties(self) -> dict[str, Any]:
+        """What the writer of the table asked to be kept with it."""
+        return self._state().get("properties", {})
+
+    def read(self, partitions: Sequence[Any] | None = None) -> DataFrame:
+        """Scan the table, or only the given partitions."""
+        state = self._state()
+        if "schema" not in state:
+            raise FileNotFoundError(f"No complete table is stored at {self._rows_path}.")
+        if state.get("staged"):
+            raise RuntimeError(f"A merge into {self._rows_path} was stopped; run it again.")
+        rows = self._scan(self._rows_path, state)
+        if partitions is None:
+            return rows
+        column = F.col(self._column)
+        chosen = column.isin([value for value in partitions if value is not None])
+        return rows.where((chosen | column.isNull()) if None in partitions else chosen)
+
+    def overwrite(
+        self,
+        rows: DataFrame,
+        properties: Mapping[str, Any] | None = None,
+        batch_id: int | None = None,
+    ) -> None:
+        """Replace the whole table."""
+        if self.exists():
+            write_json(self._spark, self._state_path, {})
+        self._write(rows, "static")
+        state = {"schema": rows.schema.jsonValue(), "properties": dict(properties or {})}
+        write_json(self._spark, self._state_path, {**state, "batch_id": batch_id})
+
+    def overwrite_partitions(self, rows: DataFrame, partitions: Sequence[Any]) -> None:
+        """Replace the given partitions by ``rows``, which must not be read from this table."""
+        if not self.exists():
+            self.overwrite(rows)
+            return
+        self._finish_staged_merge()
+        stale = set(self.read().inputFiles())
+        self._write(rows, "dynamic")
+        # Spark leaves a partition alone if there are no new rows for it.
+        untouched = {file.split("/")[-2] for file in stale.intersection(self.read().inputFiles())}
+        for folder in untouched.intersection(f"{self._column}={value}" for value in partitions):
+            nothing = rows.drop(self._column).limit(0)
+            nothing.write.parquet(f"{self._rows_path}/{folder}", mode="overwrite")
+
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        batch_id: int | None = None,
+    ) -> list[Any]:
+        """Rewrite the partitions of ``changes`` as ``combine(stored, changes)``, and list them.
+
+        The new partitions are staged and noted before any old one is replaced, so a stop
+        loses nothing. A ``batch_id`` that has been merged before is skipped, which makes
+        replays harmless even if ``combine`` adds things up. Into a table that does not exist
+        yet, ``changes`` is written as it is. It is read more than once, so store it first.
+        """
+        partitions = changes.select(self._column).distinct()
+        touched = [row[0] for row in collect_bounded(partitions, MAX_PARTITIONS, "partitions")]
+        state = self._finish_staged_merge()
+        if "schema" not in state:
+            self.overwrite(changes, batch_id=batch_id)
+            return touched
+        last_batch_id = state["batch_id"]
+        replayed = None not in (batch_id, last_batch_id) and batch_id <= last_batch_id
+        if touched and not replayed:
+            staged = ScratchTable(combine(self.read(touched), changes), "merge")
+            state["staged"] = staged.path
+            state["batch_id"] = last_batch_id if batch_id is None else batch_id
+            write_json(self._spark, self._state_path, state)
+            self._finish_staged_merge()
+            staged.release()
+        return touched
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Replace all stored rows of each key in ``changes`` by its new rows."""
+
+        def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
+            kept = lookup_join(stored, new.select(*keys).distinct(), keys, "left_anti")
+            return union_sources(kept, new)
+
+        self.merge(changes, replace)
+
+    def _state(self) -> dict[str, Any]:
+        return read_json(self._spark, self._state_path) or {}
+
+    def _finish_staged_merge(self) -> dict[str, Any]:
+        state = self._state()
+        if state.get("staged"):
+            self._write(self._scan(state.pop("staged"), state), "dynamic")
+            write_json(self._spark, self._state_path, state)
+        return state
+
+    def _scan(self, path: str, state: Mapping[str, Any]) -> DataFrame:
+        schema = StructType.fromJson(state["schema"])
+        return self._spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet(self._rows_path, mode="overwrite", partitionBy=self._column)
