@@ -93,7 +93,7 @@ def drop_constant_columns(
     complete = materialize(drop_incomplete_rows(panel), "complete")
     chosen = profiles.informative_rows(complete, theme)
     if chosen.columns:
-        save(chosen, output or scratch_path(spark, "informative"))
+        save(chosen, output or scratch_path(spark, "output"), "informative_rows")
     return profiles.informative_columns(complete)
 
 
@@ -117,7 +117,8 @@ def approx_column_cardinality(spark: SparkSession, tables: str) -> DataFrame:
 def approx_distinct_farms(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store a sketch of each crop and year's farms, and estimate all totals from those."""
     summaries = sketches.grower_sketches(Extracts.from_tables(spark, tables))
-    return sketches.grower_counts(save(summaries, output or scratch_path(spark, "sketches")))
+    stored = save(summaries, output or scratch_path(spark, "output"), "grower_sketches")
+    return sketches.grower_counts(stored)
 
 
 def approx_crop_quantiles(spark: SparkSession, tables: str) -> DataFrame:

@@ -58,7 +58,7 @@ def lost_values(extracts: Extracts, output: str) -> DataFrame:
         sizes.append(size.select(table_name, "*"))
 
     column = ["table_name", "column_name"]
-    lost = save(union_sources(*losses), output)
+    lost = save(union_sources(*losses), output, "lost_values")
     counts = lost.groupBy(*column).agg(
         F.count("*").alias("lost_count"), F.count_distinct("raw_value").alias("lost_distinct")
     )

@@ -57,7 +57,8 @@ def cluster_farm_profiles(
     means = assigned.groupBy("cluster").agg(
         F.count("*").alias("farm_years"), *(F.avg(crop).alias(crop) for crop in CROP_COLUMNS)
     )
-    centres = save(means, output).select("cluster", F.array(*CROP_COLUMNS).alias("centre"))
+    stored = save(means, output, "farming_types")
+    centres = stored.select("cluster", F.array(*CROP_COLUMNS).alias("centre"))
     offsets = [f"{crop} - centre[{index}]" for index, crop in enumerate(CROP_COLUMNS)]
     # There are at most ``clusters`` centres.
     return assigned.join(F.broadcast(centres), "cluster", "left").selectExpr(

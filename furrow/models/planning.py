@@ -60,5 +60,6 @@ def rank_farms_for_inspection(
     ranked = running_total(scored, ["canton"], [F.desc("risk"), "farm_no"]).selectExpr(
         *scored.columns, "int(before + 1) AS place", f"before * {one_in} < total AS selected"
     )
-    save(ranked.where("selected").drop("selected").orderBy("canton", "place"), output)
+    selected = ranked.where("selected").drop("selected")
+    save(selected.orderBy("canton", "place"), output, "selected_farms")
     return ranked

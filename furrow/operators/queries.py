@@ -185,12 +185,13 @@ def partition_by_membership(
 ) -> DataFrame:
     """Crop records marked by whether their farm was inspected recently.
 
-    The two sides are written as the tables ``inspected=true`` and ``inspected=false``.
+    The sides are written as ``crop_areas/inspected=true`` and ``crop_areas/inspected=false``.
     """
     crops = read_table(spark, tables, "crop_areas")
     inspections = dated_inspections(read_table(spark, tables, "inspections"))
     sides = joins.partition_by_membership(crops, inspections, "farm_no", flag="inspected")
-    return save(sides.marked, output or scratch_path(spark, "sides"), partition_by="inspected")
+    output = output or scratch_path(spark, "output")
+    return save(sides.marked, output, "crop_areas", partition_by="inspected")
 
 
 def union_sources(spark: SparkSession, tables: str) -> DataFrame:
@@ -212,7 +213,8 @@ def hectares_by_year(spark: SparkSession, tables: str) -> DataFrame:
 
 def pivot_sum(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write :func:`hectares_by_year` and return it cell by cell, which has a fixed schema."""
-    wide = save(hectares_by_year(spark, tables), output or scratch_path(spark, "wide"))
+    output = output or scratch_path(spark, "output")
+    wide = save(hectares_by_year(spark, tables), output, "hectares_by_year")
     return reshape.unpivot(wide, ["farm_no"], wide.columns[1:], "hectares")
 
 
@@ -221,7 +223,7 @@ def as_categorical(spark: SparkSession, tables: str, output: str | None = None)
     names = list(layout.REGISTER_CATEGORIES)
     register = read_table(spark, tables, "farm_structure").select("line_no", *names)
     coded, levels = categories.as_categorical(register, names)
-    save(levels, output or scratch_path(spark, "levels"))
+    save(levels, output or scratch_path(spark, "output"), "levels")
     return coded
 
 

@@ -107,7 +107,7 @@ class StagedBuild:
     def _prepare(self, stage: str, extracts: Extracts, run_no: int) -> None:
         rows = _PREPARATIONS[stage](extracts, self._key, self._first_year)
         self._write_receipt(stage, {})
-        save(rows, self.path_of(stage))
+        save(rows, self._folder, stage)
         self._finish(stage, run_no, schema=rows.schema.jsonValue())
 
     def _assemble(self, run_no: int) -> None:

@@ -195,6 +195,6 @@ def _bin_drawer(histograms: dict[tuple, dict], sizes: dict) -> Callable:
 def private_panel_release(panel: DataFrame, output: str, budget: Budget = Budget()) -> DataFrame:
     """Write a synthetic panel to ``<output>/rows`` and its guarantee to ``budget.json``."""
     spark = panel.sparkSession
-    rows = save(synthesize(spark, noisy_histograms(panel, budget)), f"{output}/rows")
+    rows = save(synthesize(spark, noisy_histograms(panel, budget)), output, "rows")
     write_json(spark, f"{output}/budget.json", {"privacy_unit": "farm", **asdict(budget)})
     return rows

@@ -143,8 +143,8 @@ class Deliveries:
         ragged = ragged.select(*FILE_COLUMNS, "record_no", "record")
         run_together(
             self._spark,
-            lambda: save(rejected, f"{quarantine}/rejected_files"),
-            lambda: save(ragged, f"{quarantine}/ragged_records"),
+            lambda: save(rejected, quarantine, "rejected_files"),
+            lambda: save(ragged, quarantine, "ragged_records"),
         )
         return verdicts
 

@@ -25,7 +25,7 @@ class PanelStore:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._table = PartitionedTable(spark, path, "year")
-        self._levels_path = f"{path}/levels"
+        self._path = path
 
     def rows(self) -> DataFrame:
         return self._table.read()
@@ -38,7 +38,7 @@ class PanelStore:
         stored = self._spark.read.schema("column_name string, level string")
         is_outcome = F.col("column_name").isin(*OUTCOME_COLUMNS)
         code = F.when(is_outcome, translate("level", {PASS: 1, FAIL: 2})).otherwise(F.col("code"))
-        return number_levels(stored.parquet(self._levels_path)).withColumn("code", code)
+        return number_levels(stored.parquet(f"{self._path}/levels")).withColumn("code", code)
 
     def write(self, rows: DataFrame, levels: DataFrame, key: Pseudonymizer) -> None:
         """Replace whatever panel was stored here."""
@@ -67,4 +67,4 @@ class PanelStore:
 
     def _with_levels(self, levels: DataFrame, write_rows: Callable[[], None]) -> None:
         levels = levels.select("column_name", "level")
-        run_together(self._spark, write_rows, lambda: save(levels, self._levels_path))
+        run_together(self._spark, write_rows, lambda: save(levels, self._path, "levels"))

@@ -51,7 +51,8 @@ class ScratchTable:
     def __init__(self, rows: DataFrame, label: str):
         self._spark = rows.sparkSession
         self._path = scratch_path(self._spark, label)
-        self.rows = save(rows, self._path)
+        rows.write.parquet(self._path)
+        self.rows = self._spark.read.schema(rows.schema).parquet(self._path)
 
     @property
     def path(self) -> str:
@@ -70,10 +71,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return ScratchTable(rows, label).rows
 
 
-def save(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``rows`` as the Parquet table at ``path`` and return a scan of what was written."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+def save(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``rows`` as the Parquet table ``name`` in ``folder``, and return a scan of it.
+
+    An earlier table of that name is replaced; anything else in the folder is left alone.
+    """
+    rows.write.parquet(f"{folder}/{name}", mode="overwrite", partitionBy=partition_by)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
     return stored.select(*rows.columns) if partition_by else stored
 
 
