@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from furrow.functions.values import finite, is_present
 from furrow.layout import CROP_COLUMNS, MEASURE_COLUMNS
 from furrow.operators import profiling
-from furrow.operators.columns import drop_incomplete_rows, filter_equals
+from furrow.operators.columns import drop_incomplete_rows, filter_equals, select_columns
+from furrow.workspace import materialize
 
 
 def panel_cardinality(panel: DataFrame) -> DataFrame:
@@ -23,16 +24,18 @@ def panel_cardinality(panel: DataFrame) -> DataFrame:
     return profiling.column_cardinality(rounded)
 
 
-def informative_columns(panel: DataFrame) -> DataFrame:
-    """For each theme and column, whether it is ``kept`` because it varies in complete rows."""
-    variation = profiling.column_variation(drop_incomplete_rows(panel), panel.columns, ["theme"])
-    return variation.withColumnsRenamed({"row_count": "complete_rows", "varies": "kept"})
+def informative_columns(panel: DataFrame, theme: str) -> tuple[DataFrame, DataFrame]:
+    """Find the columns that still vary within a theme once incomplete rows are gone.
 
-
-def informative_rows(panel: DataFrame, theme: str) -> DataFrame:
-    """One theme's complete rows, with only the columns that vary among them."""
-    complete = drop_incomplete_rows(filter_equals(panel, "theme", theme))
-    return profiling.drop_constant_columns(complete)
+    Returns whether each column is ``kept`` in each theme, and the complete rows of the chosen
+    ``theme`` with only its kept columns.
+    """
+    complete = materialize(drop_incomplete_rows(panel), "complete")
+    variation = profiling.column_variation(complete, panel.columns, ["theme"])
+    verdicts = materialize(variation.toDF("theme", "column_name", "complete_rows", "kept"), "kept")
+    kept = {row.column_name for row in filter_equals(verdicts, "theme", theme).collect() if row.kept}
+    rows = filter_equals(complete, "theme", theme)
+    return verdicts, select_columns(rows, (name for name in panel.columns if name in kept))
 
 
 def complete_case_loss(panel: DataFrame, candidates: Sequence[str]) -> DataFrame:

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from furrow.audits import keys, profiles, sketches, values
 from furrow.functions.pseudonyms import DEMO_KEY, Pseudonymizer, clear_text
 from furrow.operators import profiling
-from furrow.operators.columns import drop_incomplete_rows
 from furrow.plans.panel import build_panel
 from furrow.sources.extracts import Extracts
-from furrow.workspace import materialize, save, scratch_path
+from furrow.workspace import save, scratch_path
 
 # One or two columns from each source that can have gaps.
 LOSS_CANDIDATES = (
@@ -90,11 +89,10 @@ def drop_constant_columns(
     Nothing is written for a theme in which no column varies.
     """
     panel = build_panel(Extracts.from_tables(spark, tables), key)
-    complete = materialize(drop_incomplete_rows(panel), "complete")
-    chosen = profiles.informative_rows(complete, theme)
+    verdicts, chosen = profiles.informative_columns(panel, theme)
     if chosen.columns:
         save(chosen, output or scratch_path(spark, "output"), "informative_rows")
-    return profiles.informative_columns(complete)
+    return verdicts
 
 
 def complete_case_loss(spark: SparkSession, tables: str) -> DataFrame:

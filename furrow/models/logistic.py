@@ -194,19 +194,17 @@ def fit_logistic(
     coefficients, those of measures being taken per standard deviation. ``left_out`` lists
     predictors that a model must not use. A model stops once no coefficient moves by more than
     ``tolerance``, whatever the other models do; its error is then about the square of that.
+    ``rows`` is read once per pass, so it should be a stored table.
     """
     penalties = np.r_[intercept_penalty, np.full(len(encoding.terms()) - 1, penalty)]
     fits = {name: _Descent(encoding, penalties, (left_out or {}).get(name, ())) for name in names}
     inputs = rows.select(
         _model_name(model), label.cast("double").alias("_label"), *map(F.expr, encoding.inputs())
-    ).persist()
-    try:
-        at_once = max(1, _MAX_SUMS // len(penalties) ** 2)
-        for start in range(0, len(names), at_once):
-            group = {name: fits[name] for name in names[start : start + at_once]}
-            _descend(inputs, encoding, group, tolerance)
-    finally:
-        inputs.unpersist()
+    )
+    at_once = max(1, _MAX_SUMS // len(penalties) ** 2)
+    for start in range(0, len(names), at_once):
+        group = {name: fits[name] for name in names[start : start + at_once]}
+        _descend(inputs, encoding, group, tolerance)
     return LogisticModels(encoding, {name: fit.weights.tolist() for name, fit in fits.items()})
 
 

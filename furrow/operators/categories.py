@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from furrow.functions.values import quoted, translate
 from furrow.operators.columns import require_columns
@@ -33,9 +34,10 @@ def observed_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return unpivot(texts, [], columns, "level").where(F.isnotnull("level")).distinct()
 
 
-def number_levels(levels: DataFrame) -> DataFrame:
-    """Give each column's levels a ``code``, counting from 1 in code point order."""
-    placed = running_total(levels, ["column_name"], ["level"])
+def number_levels(levels: DataFrame, numeric: Sequence[str] = ()) -> DataFrame:
+    """Give each column's levels a ``code`` from 1: by code point, or by value if ``numeric``."""
+    value = F.when(F.col("column_name").isin(list(numeric)), F.col("level").try_cast("double"))
+    placed = running_total(levels.withColumn("value", value), ["column_name"], ["value", "level"])
     return placed.selectExpr("column_name", "level", "int(before + 1) AS code")
 
 
@@ -43,7 +45,8 @@ def as_categorical(
     df: DataFrame, columns: Sequence[str], max_inline_levels: int = MAX_INLINE_LEVELS
 ) -> Categorical:
     """Replace the values of ``columns`` by the codes of their levels; null stays null."""
-    levels = materialize(number_levels(observed_levels(df, columns)), "levels")
+    numeric = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
+    levels = materialize(number_levels(observed_levels(df, columns), numeric), "levels")
     coded = df.withColumns({name: F.col(quoted(name)).cast("string") for name in columns})
     few = levels.limit(max_inline_levels + 1).collect()
     if len(few) <= max_inline_levels:

@@ -115,12 +115,13 @@ def percent_share(
     """
     if on_zero not in ("ieee", "null"):
         raise ValueError(f"on_zero must be 'ieee' or 'null', not {on_zero!r}.")
+    require_columns(df, [denominator])
     total = quoted(denominator)
     # Spark refuses to divide by zero; pow(zero, -1) is the infinity with that zero's sign.
-    reciprocal_of_zero = f"pow({total}, -1)" if on_zero == "ieee" else "NULL"
-
-    def share(name: str) -> Column:
-        part = quoted(name)
-        return F.expr(f"if({total} = 0, {part} * {reciprocal_of_zero}, {part} / {total} * 100)")
-
-    return _convert(df, columns, share)
+    at_zero = f"pow({total}, -1)" if on_zero == "ieee" else "NULL"
+    scaled = df.selectExpr(
+        "*", f"if({total} = 0, 1, {total}) AS _divisor", f"if({total} = 0, {at_zero}, 100) AS _factor"
+    )
+    share = "try_divide({}, _divisor) * _factor"
+    shares = _convert(scaled, columns, lambda name: F.expr(share.format(quoted(name))))
+    return shares.drop("_divisor", "_factor")

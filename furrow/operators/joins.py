@@ -2,7 +2,7 @@
 
 Spark splits a skewed join partition only if both sides come straight from a shuffle and no
 later step relies on the join's partitioning. :func:`lookup_join` guarantees the first;
-:func:`left_enrich_all` arranges a chain of joins so that the second holds as well.
+:func:`gather_attributes` arranges a chain of joins so that the second holds as well.
 """
 
 from __future__ import annotations
@@ -62,21 +62,14 @@ def left_enrich_default(left: DataFrame, right: DataFrame, on: Keys, default: An
 def gather_attributes(keys: DataFrame, sources: Sequence[DataFrame], on: str) -> DataFrame:
     """Put the columns of all ``sources`` beside each distinct value of a key that is never null.
 
-    All joins share one partitioning, which a source aggregated by ``on`` already has.
+    Enriching a table with the result equals a chain of left joins. But such a chain would keep
+    all rows of a hot key in one task throughout, whereas here the sources meet each key once.
+    The joins share one partitioning, which a source aggregated by ``on`` already has.
     """
     distinct_keys = keys.select(quoted(on)).distinct()
     return reduce(lambda joined, source: joined.join(source, on, "left"), sources, distinct_keys)
 
 
-def left_enrich_all(left: DataFrame, sources: Sequence[DataFrame], on: str) -> DataFrame:
-    """Left-join several sources with distinct column names on one key that is never null.
-
-    A plain chain of joins would keep all rows of a hot key in one task from start to end.
-    Here the sources meet each key once, and the rows of ``left`` are joined only once.
-    """
-    return left_enrich(left, gather_attributes(left, sources, on), on)
-
-
 def bridge_join(
     facts: DataFrame, bridge: DataFrame, other: DataFrame, key: Keys, bridge_key: Keys
 ) -> DataFrame:

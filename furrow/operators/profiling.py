@@ -69,23 +69,26 @@ def column_cardinality(df: DataFrame) -> DataFrame:
     Cells are stacked with one field per data type, so values keep their type and a single
     aggregation, spread evenly by value, serves all columns.
     """
-    types = list(dict.fromkeys(type_name for _, type_name in df.dtypes))
-
-    def cell(position: int, name: str, own_type: str) -> str:
-        values = (quoted(name) if kind == own_type else f"cast(NULL AS {kind})" for kind in types)
-        return f"{position}, {', '.join(values)}"
-
-    cells = ", ".join(cell(position, *column) for position, column in enumerate(df.dtypes))
-    fields = ", ".join(f"value{slot}" for slot in range(len(types)))
-    values = df.selectExpr(f"stack({len(df.columns)}, {cells}) AS (position, {fields})").distinct()
-    every_column = df.sparkSession.range(len(df.columns), numPartitions=1)
+    names, arrays, cells = [], [], []
+    for slot, type_name in enumerate(dict.fromkeys(kind for _, kind in df.dtypes)):
+        alike = [name for name, kind in df.dtypes if kind == type_name]
+        arrays.append(f"array({', '.join(map(quoted, alike))}) AS values{slot}")
+        cells.append(f"get(values{slot}, position - {len(names)})")
+        names += alike
+    values = (
+        df.selectExpr(*arrays)
+        .selectExpr("*", f"explode(sequence(0, {len(names) - 1})) AS position")
+        .selectExpr("position", *cells)
+        .distinct()
+    )
+    every_column = df.sparkSession.range(len(names), numPartitions=1)
     counted = (
         values.selectExpr("position", "1 AS found")
         .union(every_column.selectExpr("int(id)", "0"))
         .groupBy("position")
         .agg(F.sum("found").alias("distinct_values"))
     )
-    return name_positions(counted, df.columns)
+    return name_positions(counted, names)
 
 
 def approx_column_cardinality(df: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from furrow.layout import CROP_NAMES, EXTRACT_LAYOUT, FIRST_YEAR, Layout
 from furrow.plans.panel import store_panel
 from furrow.sources.deliveries import Deliveries
 from furrow.sources.panel_store import PanelStore
-from furrow.workspace import run_together
+from furrow.workspace import empty_files, run_together
 
 log = logging.getLogger(__name__)
 
@@ -32,11 +32,11 @@ def panel_from_files(
     ragged records are raw, so they are kept apart from it in ``<output>/quarantine``.
     """
     key = Pseudonymizer.resolve(key_file=key_file)
-    deliveries = Deliveries.from_folder(spark, input_folder, layout)
+    deliveries = Deliveries.from_files(spark, input_folder, layout)
 
     def check_files() -> None:
         quarantine = f"{output}/quarantine"
-        verdicts = deliveries.validate(quarantine)
+        verdicts = deliveries.validate(quarantine, empty_files(spark, input_folder))
         rejected, ragged = verdicts.selectExpr(
             "count_if(NOT accepted)", "sum(if(accepted, ragged_records, 0))"
         ).first()
@@ -46,5 +46,5 @@ def panel_from_files(
     def build() -> PanelStore:
         return store_panel(deliveries.extracts(crop_names), key, f"{output}/panel", first_year)
 
-    store, _ = run_together(spark, build, check_files)
+    store, _ = run_together(build, check_files)
     return store

@@ -1,6 +1,6 @@
 """The panel: every recent inspection beside all that is known of its farm in that year.
 
-Sources are joined on the short clear text of their keys, and only the finished rows are
+Sources are joined on the short clear text of their keys, and only the inspections' keys are
 hashed. A farm-year that a source repeats multiplies its inspections;
 ``furrow.audits.keys.join_fanout`` shows where that happens.
 """
@@ -8,6 +8,7 @@ hashed. A farm-year that a source repeats multiplies its inspections;
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,10 @@ from furrow import layout
 from furrow.functions.pseudonyms import Keyer, Pseudonymizer, clear_text
 from furrow.operators.categories import observed_levels
 from furrow.operators.cleaning import fill_missing, percent_share
-from furrow.operators.identity import pseudonymize_columns, pseudonymize_entity
+from furrow.operators.identity import pseudonymize_columns, pseudonymize_entity, pseudonymize_key
 from furrow.operators.joins import (
     gather_attributes,
-    left_enrich_all,
+    left_enrich,
     left_enrich_default,
     union_sources,
 )
@@ -27,6 +28,7 @@ from furrow.operators.reshape import unpivot
 from furrow.plans import prepare
 from furrow.sources.extracts import Extracts
 from furrow.sources.panel_store import PanelStore
+from furrow.workspace import run_together, small_table
 
 _INSPECTION_CATEGORIES = ("year", "type", "theme")
 _STRUCTURE_CATEGORIES = (*layout.REGISTER_CATEGORIES.values(), "structures")
@@ -39,24 +41,30 @@ _BLOCKS = {
 }
 
 
-def _activities(extracts: Extracts, wanted: Column) -> list[DataFrame]:
-    herds = [extracts[name].where(wanted) for name in layout.HERD_EXTRACTS]
-    crops = extracts["crop_areas"].where(wanted)
-    return [
-        prepare.prepare_milk(extracts["milk_records"].where(wanted), clear_text),
-        prepare.prepare_area(extracts["land_use"].where(wanted), clear_text),
-        prepare.prepare_crops(crops, clear_text, extracts.crop_names),
-        prepare.prepare_animals(herds, clear_text),
-    ]
+def _sources(
+    extracts: Extracts, years: Column, identified_only: bool = False, keep: Sequence[str] = ()
+) -> list[DataFrame]:
+    """The five prepared sources in clear text, filtered right at their scans."""
 
+    def raw(name: str) -> DataFrame:
+        rows = extracts[name].where(years)
+        return rows.dropna(subset="farm_no") if identified_only else rows
 
-def _sources(extracts: Extracts, wanted: Column) -> list[DataFrame]:
-    """The five prepared sources in clear text. ``wanted`` picks years, right at the scans."""
-    register = (extracts[name].where(wanted) for name in ("farm_structure", "nutrient_flows"))
-    return [prepare.attach_nutrients(*register, clear_text), *_activities(extracts, wanted)]
+    def register() -> DataFrame:
+        flows = extracts["nutrient_flows"].where(years)
+        return prepare.attach_nutrients(raw("farm_structure"), flows, clear_text, keep)
+
+    # Opening an extract lists its files and reads a footer, so all are opened side by side.
+    return run_together(
+        register,
+        lambda: prepare.prepare_milk(raw("milk_records"), clear_text),
+        lambda: prepare.prepare_area(raw("land_use"), clear_text),
+        lambda: prepare.prepare_crops(raw("crop_areas"), clear_text, extracts.crop_names),
+        lambda: prepare.prepare_animals(list(map(raw, layout.HERD_EXTRACTS)), clear_text),
+    )
 
 
-def finish_attributes(joined: DataFrame) -> DataFrame:
+def _finish(joined: DataFrame) -> DataFrame:
     """Apply the two rules that need the joined row.
 
     No milk record means no milk. Crop hectares become a percentage of the farm's area, so
@@ -65,9 +73,23 @@ def finish_attributes(joined: DataFrame) -> DataFrame:
     return percent_share(fill_missing(joined, ["milk"], 0), layout.CROP_COLUMNS, "LN")
 
 
-def widen(rows: DataFrame, sources: Sequence[DataFrame]) -> DataFrame:
-    """Add prepared sources, in the panel's order, to rows whose ``ID`` was keyed like theirs."""
-    return finish_attributes(left_enrich_all(rows, sources, "ID"))
+def attributes_of(rows: DataFrame, sources: Sequence[DataFrame]) -> DataFrame:
+    """The 68 attributes of each ``ID`` in ``rows``, from the five prepared sources in order."""
+    return _finish(gather_attributes(rows, sources, "ID"))
+
+
+def widen(rows: DataFrame, attributes: DataFrame, keyer: Keyer, how: str = "inner") -> DataFrame:
+    """Add attributes to rows by their clear-text ``ID``, and pseudonymise ``ID`` and ``farm``.
+
+    Attributes that were gathered for these very rows match all of them. The join can then be
+    an inner one, of which Spark splits either side when it is skewed. The hashing comes first,
+    while the rows that wait for the Python workers are still narrow.
+    """
+    keyed = rows.withColumn("clear_id", F.col("ID"))
+    hidden = pseudonymize_columns(keyed, layout.PSEUDONYM_COLUMNS, keyer)
+    # Both sides grow with the farms, and are far larger than their files suggest.
+    by_key = attributes.withColumnRenamed("ID", "clear_id").hint("merge")
+    return lookup_join(hidden, by_key, "clear_id", how).drop("clear_id")
 
 
 def panel_of(inspections: DataFrame, extracts: Extracts, keyer: Keyer, years: Column) -> DataFrame:
@@ -75,8 +97,7 @@ def panel_of(inspections: DataFrame, extracts: Extracts, keyer: Keyer, years: Co
 
     ``years`` is a condition on ``survey_year`` that holds for all their years.
     """
-    panel = widen(inspections, _sources(extracts, years))
-    return pseudonymize_columns(panel, layout.PSEUDONYM_COLUMNS, keyer)
+    return widen(inspections, attributes_of(inspections, _sources(extracts, years)), keyer)
 
 
 def build_panel(extracts: Extracts, keyer: Keyer, first_year: int = layout.FIRST_YEAR) -> DataFrame:
@@ -90,27 +111,22 @@ def register_panel(
 ) -> DataFrame:
     """The panel's 68 attributes for every registered farm-year, inspected or not."""
     recent = F.col("survey_year") >= first_year
-    identified = recent & F.isnotnull("farm_no")
-    register = (
-        extracts["farm_structure"]
-        .where(identified)
-        .withColumn("year", F.col("survey_year"))
-        .transform(pseudonymize_entity, "farm_no", clear_text)
+    raw_key = ["farm_no", "survey_year"]
+    register, *activities = _sources(extracts, recent, identified_only=True, keep=raw_key)
+    farms = pseudonymize_entity(register, "farm_no", clear_text).selectExpr(
+        "ID", "farm", "survey_year AS year", *layout.STRUCTURE_COLUMNS, *layout.NUTRIENT_COLUMNS
     )
-    flows = extracts["nutrient_flows"].where(recent)
-    farms = prepare.attach_nutrients(register, flows, clear_text, keep=["farm", "year"])
-    panel = widen(farms, _activities(extracts, identified))
-    return pseudonymize_columns(panel, layout.PSEUDONYM_COLUMNS, keyer)
+    keys = pseudonymize_key(extracts["farm_structure"].where(recent), *raw_key, clear_text)
+    return _finish(widen(farms, gather_attributes(keys, activities, "ID"), keyer))
 
 
 def farm_year_attributes(extracts: Extracts, first_year: int = layout.FIRST_YEAR) -> DataFrame:
-    """All sources side by side, under the clear-text ``ID`` of any farm-year that one knows.
+    """The attributes of every farm-year that any source knows, under its clear-text ``ID``.
 
-    This is for inspections that are yet to come: join it, then :func:`finish_attributes`.
+    This serves inspections that are yet to come.
     """
     sources = _sources(extracts, F.col("survey_year") >= first_year)
-    known = union_sources(*(source.select("ID") for source in sources))
-    return gather_attributes(known, sources, "ID")
+    return attributes_of(union_sources(*(source.select("ID") for source in sources)), sources)
 
 
 def panel_levels(extracts: Extracts, first_year: int = layout.FIRST_YEAR) -> DataFrame:
@@ -123,15 +139,11 @@ def panel_levels(extracts: Extracts, first_year: int = layout.FIRST_YEAR) -> Dat
 
 def levels_of(inspections: DataFrame, structure: DataFrame) -> DataFrame:
     """The levels of prepared inspections and of the whole register, inspected or not."""
-    outcomes = [
-        F.struct(F.lit(column).alias("column_name"), F.lit(label).alias("level"))
-        for column in layout.OUTCOME_COLUMNS
-        for label in layout.OUTCOME_LABELS.values()
-    ]
+    outcomes = list(product(layout.OUTCOME_COLUMNS, layout.OUTCOME_LABELS.values()))
     return union_sources(
         observed_levels(inspections, _INSPECTION_CATEGORIES),
         observed_levels(structure, _STRUCTURE_CATEGORIES),
-        inspections.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*outcomes))),
+        small_table(inspections.sparkSession, outcomes, "column_name string, level string"),
     )
 
 

@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 
 from furrow.functions.pseudonyms import Pseudonymizer
 from furrow.layout import FIRST_YEAR, HERD_EXTRACTS
-from furrow.operators.joins import union_sources
+from furrow.operators.joins import lookup_join, union_sources
 from furrow.plans import prepare
-from furrow.plans.panel import levels_of, widen
+from furrow.plans.panel import attributes_of, levels_of
 from furrow.sources.extracts import Extracts
 from furrow.sources.panel_store import PanelStore
 from furrow.workspace import read_json, run_together, save, write_json
@@ -75,9 +75,7 @@ class StagedBuild:
         preparations = [stage for stage in due if stage != PANEL_STAGE]
         if preparations:
             self._write_receipt(PANEL_STAGE, {})
-        run_together(
-            self._spark, *(partial(self._prepare, stage, extracts, run_no) for stage in preparations)
-        )
+        run_together(*(partial(self._prepare, stage, extracts, run_no) for stage in preparations))
         if PANEL_STAGE in stages and self._receipt(PANEL_STAGE) is None:
             self._assemble(run_no)
 
@@ -112,7 +110,8 @@ class StagedBuild:
 
     def _assemble(self, run_no: int) -> None:
         inspections, structure, *activities = map(self.rows, _PREPARATIONS)
-        panel = widen(inspections, [structure, *activities])
+        attributes = attributes_of(inspections, [structure, *activities])
+        panel = lookup_join(inspections, attributes, "ID")
         self.panel.write(panel, levels_of(inspections, structure), self._key)
         self._finish(PANEL_STAGE, run_no)
 

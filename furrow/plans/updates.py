@@ -18,7 +18,6 @@ from furrow.plans.panel import panel_levels, panel_of, stamp_run
 from furrow.plans.prepare import prepare_inspections
 from furrow.sources.extracts import Extracts
 from furrow.sources.panel_store import PanelStore
-from furrow.workspace import ScratchTable
 
 
 def refresh_years(
@@ -53,9 +52,7 @@ def merge_inspections(
     touched = prepare_inspections(batch, clear_text, first_year).select("ID").distinct()
     affected = lookup_join(inspections, touched, "ID", "left_semi")
     rows = panel_of(affected, extracts, key, F.col("survey_year") >= first_year)
-    changes = ScratchTable(stamp_run(rows, run_no), "changes")
-    store.replace_farm_years(changes.rows, panel_levels(extracts, first_year), key)
-    changes.release()
+    store.replace_farm_years(stamp_run(rows, run_no), panel_levels(extracts, first_year), key)
 
 
 def pseudonym_mapping(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from furrow import layout
 from furrow.operators.joins import lookup_join, union_sources
 from furrow.operators.sampling import distinct_groups
-from furrow.workspace import collect_bounded, materialize, save, small_table, write_json
+from furrow.workspace import collect_bounded, save, small_table, write_json
 
 MAX_PUBLISHED_CELLS = 200_000
 
@@ -44,8 +44,8 @@ class _Bins(NamedTuple):
 
 # Measures fall into signed bins 1 to 28, which double from 1/16 on, or one of the special bins.
 _MEASURE = _Bins(
-    """if({0} = 0 OR NOT abs({0}) < double('inf'), string({0} + 0),
-        string(int(sign({0}) * least(greatest(floor(log2(abs({0}))) + 5, 1), 28))))""",
+    """CASE WHEN {0} = 0 THEN '0.0' WHEN abs({0}) >= double('inf') THEN string({0})
+        ELSE string(int(sign({0}) * least(greatest(floor(log2(abs({0}))) + 5, 1), 28))) END""",
     """nvl(sign(try_cast({0} AS int)) * pow(2, abs(try_cast({0} AS int)) - 5 + {1}),
         try_cast({0} AS double))""",
     [*range(-28, 0), *range(1, 29), "0.0", "NaN", "Infinity", "-Infinity"],
@@ -61,14 +61,15 @@ _YEAR_OF_DATE = _Bins(
     range(layout.FIRST_YEAR, layout.CURRENT_YEAR + 1),
 )
 
-_BINS = {
+_OTHER_BINS = {
     "date": _YEAR_OF_DATE,
     **dict.fromkeys(["type", "theme", *layout.REGISTER_CATEGORIES.values()], _Bins("{0}", "{0}")),
     **dict.fromkeys(layout.OUTCOME_COLUMNS, _Bins("{0}", "{0}", [layout.PASS, layout.FAIL])),
     **dict.fromkeys(layout.REGISTER_YEARS.values(), _DECADE),
     "structures": _Bins("{0}", "boolean({0})", ["true", "false"]),
-    **dict.fromkeys(layout.MEASURE_COLUMNS, _MEASURE),
 }
+_BINS = dict.fromkeys(layout.MEASURE_COLUMNS, _MEASURE) | _OTHER_BINS
+_MEASURES = f"array({', '.join(layout.MEASURE_COLUMNS)})"
 
 
 @dataclass(frozen=True)
@@ -107,17 +108,27 @@ class Budget:
         return self.max_farm_weight - self.noise * NormalDist().inv_cdf(chance)
 
 
+def _binned_cells(weighted: DataFrame) -> DataFrame:
+    """One row per panel cell: ``result``, ``weight``, column ``position`` and ``bin`` as text."""
+    others = (f"string({bins.to_bin.format(name)})" for name, bins in _OTHER_BINS.items())
+    other = f"get(others, position - {len(layout.MEASURE_COLUMNS)})"
+    kept = ["result", "weight"]
+    return (
+        weighted.selectExpr(*kept, f"{_MEASURES} measures", f"array({', '.join(others)}) others")
+        .selectExpr("*", f"explode(sequence(0, {len(_BINS) - 1})) AS position")
+        .selectExpr("*", "get(measures, position) AS value")
+        .selectExpr(*kept, "position", f"nvl({other}, {_MEASURE.to_bin.format('value')}) AS bin")
+    )
+
+
 def noisy_histograms(panel: DataFrame, budget: Budget) -> list[Row]:
     """The cells that may be published: ``result``, column ``position``, ``bin`` and ``weight``.
 
     Rows without a farm count as one more farm. Every call spends the budget anew.
     """
-    bins = (f"string({bins.to_bin.format(name)}) AS {name}" for name, bins in _BINS.items())
-    binned = materialize(panel.selectExpr("farm", *bins), "binned")
     weight = F.least(F.lit(1.0), budget.max_farm_weight / F.col("row_count")).alias("weight")
-    observed = lookup_join(binned, distinct_groups(binned, "farm"), "farm", "left").select(
-        "result", F.posexplode(F.array(*_BINS)).alias("position", "bin"), weight
-    )
+    counted = lookup_join(panel, distinct_groups(panel, "farm"), "farm", "left")
+    observed = _binned_cells(counted.select("*", weight))
     known = small_table(
         panel.sparkSession,
         [
@@ -158,18 +169,26 @@ def synthesize(spark: SparkSession, cells: list[Row]) -> DataFrame:
     drawn = spark.range(row_count, numPartitions=tasks).mapInArrow(
         _bin_drawer(histograms, sizes), ", ".join(f"{name} string" for name in ["row_no", *names])
     )
-    values = (
-        f"{bins.from_bin.format(name, _uniform(name))} AS {name}" for name, bins in _BINS.items()
+    measure = _MEASURE.from_bin.format("bin", _uniform("position"))
+    others = (
+        f"{bins.from_bin.format(name, _uniform(repr(name)))} AS {name}"
+        for name, bins in _OTHER_BINS.items()
     )
+    measures = (f"measures[{index}] AS {name}" for index, name in enumerate(layout.MEASURE_COLUMNS))
     return (
-        drawn.selectExpr("concat('synthetic-', row_no) AS farm", *values)
-        .selectExpr("*", "farm AS ID", "year(date) AS year")
+        drawn.selectExpr(
+            "concat('synthetic-', row_no) AS farm",
+            f"transform({_MEASURES}, (bin, position) -> {measure}) AS measures",
+            *others,
+        )
+        .selectExpr("*", "farm AS ID", "year(date) AS year", *measures)
         .selectExpr(*layout.PANEL_COLUMNS)
     )
 
 
-def _uniform(name: str) -> str:
-    return f"(pmod(xxhash64(row_no, '{name}'), 1000000) / 1e6)"
+def _uniform(column: str) -> str:
+    """SQL for a number from 0 to 1 that differs by row and by the SQL value ``column``."""
+    return f"(pmod(xxhash64(row_no, {column}), 1000000) / 1e6)"
 
 
 def _bin_drawer(histograms: dict[tuple, dict], sizes: dict) -> Callable:

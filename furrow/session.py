@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     # Plans and the data behind them are confidential, so no web page shows them.
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The JVM does not compile longer methods, so Spark should not generate them for wide rows.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

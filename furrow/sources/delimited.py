@@ -30,7 +30,6 @@ MAX_COLUMNS = 10_000
 # delimiter, for which the comma stands in here.
 _RECORD = r'(?:[^"\r\n]++|\r(?!\n)|"[^"]*+"?)++'
 _FIELD = r'(?: *+")?+((?<=")(?:[^"]++|"")*+|[^,]*+)(?:" *+)?,'
-_PADDING = " \t"
 
 
 def chunks_of_texts(files: DataFrame, text: str) -> DataFrame:
@@ -47,7 +46,7 @@ def chunks_of_texts(files: DataFrame, text: str) -> DataFrame:
 
 
 def read_chunks(
-    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, path: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """Read the non-empty UTF-8 files at ``path`` as chunks, each with its ``file_path``."""
     size, file_path = F.col("_metadata.file_size"), F.col("_metadata.file_path")
@@ -138,18 +137,23 @@ def _split_fields(record: str) -> Column:
     return F.when(F.col(record).contains('"'), with_quotes).otherwise(F.split(record, delimiter))
 
 
-def _tidy(field: Column) -> Column:
-    return F.btrim(F.replace(field, F.lit('""'), F.lit('"')), F.lit(_PADDING))
+def _tidy(field: str) -> str:
+    """SQL for a field's text, with doubled quotes undone and without padding."""
+    return f"""btrim(replace({field}, '""', '"'), ' ' || chr(9))"""
 
 
-def _value(field: Column) -> Column:
-    return F.nullif(F.nullif(_tidy(field), F.lit("")), F.lit("NA"))
+def _value(text: str) -> str:
+    """SQL for the value of a tidy text."""
+    return f"if({text} IN ('', 'NA'), NULL, {text})"
 
 
 def with_headers(chunks: DataFrame, delimiter: Column) -> DataFrame:
     """Add each chunk's ``delimiter`` and its array of ``headers``."""
-    headers = F.coalesce(F.transform(_split_fields("header_text"), _tidy), F.array())
-    return chunks.withColumn("delimiter", delimiter).withColumn("headers", headers)
+    return (
+        chunks.withColumn("delimiter", delimiter)
+        .withColumn("headers", F.coalesce(_split_fields("header_text"), F.array()))
+        .withColumn("headers", F.expr(f"transform(headers, header -> {_tidy('header')})"))
+    )
 
 
 def split_records(chunks: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -183,21 +187,24 @@ def locate_fields(chunks: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 def bind_fields(records: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
     """Turn records with located fields into typed columns. Empty values and ``NA`` are null."""
-    texts = (
-        _value(F.expr(f"get(fields, positions[{index}])")).alias(f"text{index}")
-        for index in range(len(fields))
-    )
+    texts = [f"text{index}" for index in range(len(fields))]
+    raw = (f"get(fields, positions[{index}])" for index in range(len(fields)))
     typed = (
-        read_as(f"text{index}", field.type).alias(field.name) for index, field in enumerate(fields)
+        (F.expr(_value(text)) if field.type == "string" else read_as(text, field.type))
+        for text, field in zip(texts, fields)
+    )
+    return (
+        records.selectExpr(*keep, *(f"{_tidy(cell)} AS {text}" for cell, text in zip(raw, texts)))
+        .select(*keep, *typed)
+        .toDF(*keep, *(field.name for field in fields))
     )
-    return records.select(*keep, *texts).select(*keep, *typed)
 
 
-def infer_types(chunks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def infer_types(chunks: DataFrame, by: Sequence[str] = (), with_ragged: bool = False) -> DataFrame:
     """Find the narrowest type that fits all values under each ``header_text``.
 
     The types are ``empty``, ``bigint``, ``double``, ``date`` and ``string``. Ragged records
-    are ignored, and of two equal headers the first counts.
+    count only on request, and of two equal headers the first counts.
     """
     first_only = F.transform(
         "headers", lambda text, index: F.when(F.array_position("headers", text) > index, text)
@@ -205,9 +212,10 @@ def infer_types(chunks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     chunks = chunks.withColumn("headers", first_only)
     cells = (
         split_records(chunks)
-        .where("NOT ragged")
+        .where(F.lit(with_ragged) | ~F.col("ragged"))
         .selectExpr(*by, "headers", "posexplode(fields) AS (position, field)")
-        .select(*by, F.expr("headers[position] header_text"), _value(F.col("field")).alias("value"))
+        .selectExpr(*by, "get(headers, position) AS header_text", f"{_tidy('field')} AS text")
+        .selectExpr(*by, "header_text", f"{_value('text')} AS value")
     )
     value = F.col("value")
     kind = (
@@ -253,7 +261,7 @@ def read_delimited(
     """
     separator = guess_delimiter() if delimiter is None else F.lit(delimiter)
     chunks = with_headers(read_chunks(spark, path), separator)
-    found = collect_bounded(infer_types(chunks), MAX_COLUMNS, "headers")
+    found = collect_bounded(infer_types(chunks, with_ragged=True), MAX_COLUMNS, "headers")
     inferred = {
         row.header_text: "string" if row.inferred_type == "empty" else row.inferred_type
         for row in sorted(found, key=lambda row: (row.position, row.header_text))

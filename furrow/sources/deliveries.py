@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.values import translate
@@ -13,30 +12,25 @@ from furrow.layout import CROP_NAMES, EXTRACT_LAYOUT, HERD_EXTRACTS, Layout
 from furrow.operators.joins import union_sources
 from furrow.sources import delimited
 from furrow.sources.extracts import Extracts
-from furrow.workspace import materialize, run_together, save
+from furrow.workspace import materialize, run_together, save, small_table
 
 FILE_COLUMNS = ("file_no", "file_name", "extract_name")
 
 _FILE_NAME = r"\A(?:(-?[0-9]+)_)?(.*?)(?:\.[a-z]+)?\z"
 
 
-def identify_files(files: DataFrame) -> DataFrame:
-    """Replace ``file_path`` by what its name, ``[<file_no>_]<extract_name>.csv``, says.
+def _decoded(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
-    The number gives the order of arrival. Characters that a file name cannot hold are
-    percent-encoded.
-    """
-
-    def decoded(text):
-        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
-    named = files.withColumn("file_name", decoded(F.substring_index("file_path", "/", -1)))
-    return named.withColumns(
+def _identified(files: DataFrame) -> DataFrame:
+    """Add the ``file_no`` and ``extract_name`` that each ``file_name`` states."""
+    return files.withColumns(
         {
             "file_no": F.regexp_extract("file_name", _FILE_NAME, 1).try_cast("bigint"),
-            "extract_name": decoded(F.regexp_extract("file_name", _FILE_NAME, 2)),
+            "extract_name": _decoded(F.regexp_extract("file_name", _FILE_NAME, 2)),
         }
-    ).drop("file_path")
+    )
 
 
 class Deliveries:
@@ -47,9 +41,8 @@ class Deliveries:
     other records of accepted files are loaded, and of those only the listed fields.
     """
 
-    def __init__(self, chunks: DataFrame, list_files: Callable[[], DataFrame], layout: Layout):
+    def __init__(self, chunks: DataFrame, layout: Layout):
         self._spark = chunks.sparkSession
-        self._list_files = list_files
         self._layout = layout
         extract = F.col("extract_name")
         delimiter = (
@@ -60,30 +53,28 @@ class Deliveries:
         self._chunks = delimited.with_headers(chunks, delimiter)
 
     @classmethod
-    def from_folder(
+    def from_files(
         cls,
         spark: SparkSession,
-        folder: str,
+        path: str | list[str],
         layout: Layout = EXTRACT_LAYOUT,
         whole_file_bytes: int = delimited.WHOLE_FILE_BYTES,
     ) -> Deliveries:
-        """Take the files in ``folder``, which are named as :func:`identify_files` describes."""
+        """Take a folder or a list of files, each named ``[<file_no>_]<extract_name>.csv``.
 
-        def list_files() -> DataFrame:
-            # A scan skips empty files, but Spark's own listing has them.
-            paths = pa.array(spark.read.text(folder).inputFiles(), pa.string())
-            return identify_files(spark.createDataFrame(pa.table({"file_path": paths})))
-
-        chunks = identify_files(delimited.read_chunks(spark, folder, whole_file_bytes))
-        return cls(chunks, list_files, layout)
+        The number gives the order of arrival. Characters that a file name cannot hold are
+        percent-encoded.
+        """
+        chunks = delimited.read_chunks(spark, path, whole_file_bytes)
+        named = chunks.withColumn("file_name", _decoded(F.substring_index("file_path", "/", -1)))
+        return cls(_identified(named.drop("file_path")), layout)
 
     @classmethod
     def from_texts(cls, files: DataFrame, layout: Layout = EXTRACT_LAYOUT) -> Deliveries:
         """Take files that are rows of ``file_no``, ``extract_name`` and ``file_text``."""
-        if "file_name" not in files.columns:
-            files = files.withColumn("file_name", F.concat_ws("_", "file_no", "extract_name"))
-        chunks = delimited.chunks_of_texts(files.select(*FILE_COLUMNS, "file_text"), "file_text")
-        return cls(chunks, lambda: files.select(*FILE_COLUMNS), layout)
+        named = files.withColumn("file_name", F.concat_ws("_", "file_no", "extract_name"))
+        texts = named.select(*FILE_COLUMNS, "file_text")
+        return cls(delimited.chunks_of_texts(texts, "file_text"), layout)
 
     def records(self, extract_name: str) -> DataFrame:
         """The loadable records of one extract: file, ``record_no``, ``delimiter`` and fields.
@@ -114,12 +105,13 @@ class Deliveries:
             "extract_name", "header_text", "inferred_type", listed, "value_count", "null_count"
         )
 
-    def validate(self, quarantine: str) -> DataFrame:
+    def validate(self, quarantine: str, empty_files: Sequence[str] = ()) -> DataFrame:
         """Return a verdict on every file, and write what cannot be loaded under ``quarantine``.
 
         ``rejected_files`` names each such file's missing headers, and ``ragged_records`` holds
         those of accepted files with their position. The latter are raw text: guard the
-        quarantine like the deliveries themselves.
+        quarantine like the deliveries themselves. As scans skip files without a single byte,
+        their names must be given as ``empty_files`` for them to be rejected too.
         """
         # One pass over the files. A chunk's last record is enough to count all of them.
         findings = materialize(
@@ -128,8 +120,9 @@ class Deliveries:
             .selectExpr(*FILE_COLUMNS, "headers", "record_no", "if(ragged, record, NULL) record"),
             "findings",
         )
+        empty = small_table(self._spark, [(name,) for name in empty_files], "file_name string")
         files = (
-            union_sources(findings, self._list_files(), fill_absent=True)
+            union_sources(findings, _identified(empty), fill_absent=True)
             .groupBy(*FILE_COLUMNS)
             .agg(
                 F.expr("coalesce(any_value(headers, true), array()) AS headers"),
@@ -142,13 +135,12 @@ class Deliveries:
         ragged = self._judge(findings).where("accepted AND record IS NOT NULL")
         ragged = ragged.select(*FILE_COLUMNS, "record_no", "record")
         run_together(
-            self._spark,
             lambda: save(rejected, quarantine, "rejected_files"),
             lambda: save(ragged, quarantine, "ragged_records"),
         )
         return verdicts
 
-    def _required_headers(self):
+    def _required_headers(self) -> Column:
         headers = {name: [f.header for f in fields] for name, fields in self._layout.items()}
         return translate("extract_name", headers)
 

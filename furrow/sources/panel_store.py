@@ -67,4 +67,4 @@ class PanelStore:
 
     def _with_levels(self, levels: DataFrame, write_rows: Callable[[], None]) -> None:
         levels = levels.select("column_name", "level")
-        run_together(self._spark, write_rows, lambda: save(levels, self._path, "levels"))
+        run_together(write_rows, lambda: save(levels, self._path, "levels"))

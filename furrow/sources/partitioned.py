@@ -63,9 +63,9 @@ class PartitionedTable:
         state = {"schema": rows.schema.jsonValue(), "properties": dict(properties or {})}
         write_json(self._spark, self._state_path, {**state, "batch_id": batch_id})
 
-    def overwrite_partitions(self, rows: DataFrame, partitions: Sequence[Any]) -> None:
-        """Replace the given partitions by ``rows``, which must not be read from this table."""
-        if not self.exists():
+    def overwrite_partitions(self, rows: DataFrame, partitions: Sequence[Any] | None) -> None:
+        """Replace the given partitions (None: all) by ``rows``, which are not read from here."""
+        if partitions is None or not self.exists():
             self.overwrite(rows)
             return
         self._finish_staged_merge()
@@ -82,29 +82,32 @@ class PartitionedTable:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch_id: int | None = None,
-    ) -> list[Any]:
+    ) -> list[Any] | None:
         """Rewrite the partitions of ``changes`` as ``combine(stored, changes)``, and list them.
 
         The new partitions are staged and noted before any old one is replaced, so a stop
         loses nothing. A ``batch_id`` that has been merged before is skipped, which makes
         replays harmless even if ``combine`` adds things up. Into a table that does not exist
-        yet, ``changes`` is written as it is. It is read more than once, so store it first.
+        yet, ``changes`` is written as it is, and None stands for all of its partitions.
         """
-        partitions = changes.select(self._column).distinct()
-        touched = [row[0] for row in collect_bounded(partitions, MAX_PARTITIONS, "partitions")]
         state = self._finish_staged_merge()
         if "schema" not in state:
             self.overwrite(changes, batch_id=batch_id)
-            return touched
+            return None
+        stored_changes = ScratchTable(changes, "changes")
+        partitions = stored_changes.rows.select(self._column).distinct()
+        touched = [row[0] for row in collect_bounded(partitions, MAX_PARTITIONS, "partitions")]
         last_batch_id = state["batch_id"]
         replayed = None not in (batch_id, last_batch_id) and batch_id <= last_batch_id
         if touched and not replayed:
-            staged = ScratchTable(combine(self.read(touched), changes), "merge")
+            merged = combine(self.read(touched), stored_changes.rows)
+            staged = ScratchTable(merged, "merge", outlive_run=True)
             state["staged"] = staged.path
             state["batch_id"] = last_batch_id if batch_id is None else batch_id
             write_json(self._spark, self._state_path, state)
             self._finish_staged_merge()
             staged.release()
+        stored_changes.release()
         return touched
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:

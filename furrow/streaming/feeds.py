@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from furrow.sources.deliveries import identify_files
-
 INSPECTION_SCHEMA = """
     line_no bigint, farm_no bigint, inspection_date string, inspection_type string, theme string,
     current_fail double, previous_fail double, recorded_at timestamp_ntz
 """
 MILK_SCHEMA = "line_no bigint, farm_no bigint, survey_year int, milk_kg string"
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream
@@ -31,9 +31,7 @@ def milk_feed(spark: SparkSession, folder: str, files_per_batch: int | None = No
     return _reader(spark, files_per_batch).schema(MILK_SCHEMA).parquet(folder)
 
 
-def delivery_feed(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The delivered files that appear in ``folder``, one row each with its ``file_text``."""
-    texts = _reader(spark, files_per_batch).text(folder, wholetext=True)
-    return identify_files(texts.selectExpr("_metadata.file_path", "value AS file_text"))
+def file_feed(spark: SparkSession, folder: str, pattern: str, files_per_batch: int) -> DataFrame:
+    """The ``path`` of every non-empty file that appears in ``folder`` and matches a glob."""
+    reader = _reader(spark, files_per_batch).format("binaryFile").schema(_FILE_SCHEMA)
+    return reader.option("pathGlobFilter", pattern).load(folder).select("path")

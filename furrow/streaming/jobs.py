@@ -10,24 +10,29 @@ job again on the same folder continues where it was, with no row lost or counted
 
 from __future__ import annotations
 
+import fnmatch
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from furrow.functions.pseudonyms import Keyer, clear_text
-from furrow.layout import CROP_NAMES, EXTRACT_LAYOUT, PANEL_COLUMNS, PSEUDONYM_COLUMNS, Layout
-from furrow.operators.cleaning import parse_numeric, recode_values
-from furrow.operators.identity import pseudonymize_columns, pseudonymize_entity, pseudonymize_key
-from furrow.operators.joins import left_enrich, union_sources
-from furrow.plans.panel import finish_attributes
+from furrow.layout import CROP_NAMES, EXTRACT_LAYOUT, Layout
+from furrow.operators.cleaning import fill_missing, parse_numeric, recode_values
+from furrow.operators.identity import pseudonymize_entity, pseudonymize_key
+from furrow.operators.joins import union_sources
+from furrow.plans.panel import widen
 from furrow.plans.prepare import prepare_inspections
 from furrow.plans.records import judged_inspections, result_label, with_failure_rate
 from furrow.sources.deliveries import Deliveries
 from furrow.sources.partitioned import PartitionedTable
+from furrow.streaming.feeds import file_feed
+from furrow.workspace import empty_files, read_json, run_together, small_table, write_json
 
 LATE_AFTER_DAYS = 30
+CROP_FILES = "*crop_areas.*"
 
 
 def _start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
@@ -40,13 +45,9 @@ def _fold(
     partials: DataFrame,
     reduce: Callable[[DataFrame], DataFrame],
     batch_id: int,
-) -> list:
+) -> list | None:
     """Merge a batch's partial results into the stored ones, once; return their partitions."""
-    partials.persist()
-    try:
-        return table.merge(partials, lambda old, new: reduce(union_sources(old, new)), batch_id)
-    finally:
-        partials.unpersist()
+    return table.merge(partials, lambda old, new: reduce(union_sources(old, new)), batch_id)
 
 
 class PanelAppender:
@@ -60,18 +61,16 @@ class PanelAppender:
     ) -> StreamingQuery:
         """``attributes`` is a stored result of :func:`furrow.plans.panel.farm_year_attributes`."""
         prepared = prepare_inspections(inspections, clear_text, keep=["line_no"])
-        rows = finish_attributes(left_enrich(prepared, attributes, "ID"))
-        writer = (
-            pseudonymize_columns(rows, PSEUDONYM_COLUMNS, self._keyer)
-            .writeStream.format("parquet")
-            .partitionBy("year")
-            .option("path", f"{self._output}/rows")
-        )
-        return _start(writer, self._output, interval)
+        # A farm-year that no source knows has no attributes, but its milk is 0 all the same.
+        rows = fill_missing(widen(prepared, attributes, self._keyer, "left"), ["milk"], 0)
+        write_json(self._spark, f"{self._output}/schema.json", rows.schema.jsonValue())
+        writer = rows.writeStream.format("parquet").option("path", f"{self._output}/rows")
+        return _start(writer.partitionBy("year"), self._output, interval)
 
     def rows(self) -> DataFrame:
         """The panel rows of all finished batches, each with its inspection's ``line_no``."""
-        return self._spark.read.parquet(f"{self._output}/rows").select("line_no", *PANEL_COLUMNS)
+        schema = StructType.fromJson(read_json(self._spark, f"{self._output}/schema.json"))
+        return self._spark.read.schema(schema).parquet(f"{self._output}/rows").select(schema.names)
 
 
 class MonthlyFailureRates:
@@ -97,11 +96,7 @@ class MonthlyFailureRates:
 
     def _store(self, changed: DataFrame, _batch_id: int) -> None:
         # Changed months come with their new totals, so storing them twice does no harm.
-        changed.persist()
-        try:
-            self._table.upsert(changed.repartition("year"), ["month_start", "theme"])
-        finally:
-            changed.unpersist()
+        self._table.upsert(changed.repartition("year"), ["month_start", "theme"])
 
     def rows(self) -> DataFrame:
         return self._table.read().drop("year")
@@ -127,7 +122,7 @@ class FarmStatus:
             .where("farm_no IS NOT NULL AND theme IS NOT NULL")
             .groupBy("farm_no", "theme", "date")
             .agg(
-                F.expr("struct(date, max(line_no) line_no, max_by(is_failure, line_no) failed) last"),
+                F.expr("(date, max(line_no) line_no, max_by(is_failure, line_no) failed) AS last"),
                 F.expr("if(bool_and(is_failure), NULL, date) AS last_pass"),
                 F.expr("if(bool_or(is_failure), array(date), array()) AS failures"),
             )
@@ -211,24 +206,45 @@ class CropTotals:
         layout: Layout = EXTRACT_LAYOUT,
         crop_names: Mapping[str, str] = CROP_NAMES,
     ):
-        self._output, self._keyer = output, keyer
+        self._spark, self._output, self._keyer = spark, output, keyer
         self._layout, self._crop_names = layout, crop_names
         self._table = PartitionedTable(spark, f"{output}/sums", "survey_year")
 
-    def start(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """What cannot be loaded goes to ``<output>/quarantine/<batch number>``."""
-        crop_files = files.where(F.col("extract_name") == "crop_areas")
-        return _start(crop_files.writeStream.foreachBatch(self._store), self._output, interval)
+    def start(
+        self, folder: str, files_per_batch: int = 10_000, interval: str | None = None
+    ) -> StreamingQuery:
+        """Load the crop files in ``folder``; what fails goes to ``quarantine/<batch number>``.
+
+        The stream carries only paths, so the batch reader can split a large file over tasks.
+        """
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            paths = [row.path for row in batch.collect()]
+            deliveries = Deliveries.from_files(self._spark, paths, self._layout)
+            quarantine = f"{self._output}/quarantine/{batch_id}"
+            run_together(
+                lambda: deliveries.validate(quarantine, self._new_empty_files(folder, batch_id)),
+                lambda: self._add(deliveries, batch_id),
+            )
 
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        files = file_feed(self._spark, folder, CROP_FILES, files_per_batch)
+        return _start(files.writeStream.foreachBatch(store), self._output, interval)
+
+    def _new_empty_files(self, folder: str, batch_id: int) -> list[str]:
+        """The empty crop files that this batch, or an earlier attempt at it, is the first to see."""
+        ledger = f"{self._output}/empty_files.json"
+        present = fnmatch.filter(empty_files(self._spark, folder), CROP_FILES)
+        seen_in = dict.fromkeys(present, batch_id) | (read_json(self._spark, ledger) or {})
+        write_json(self._spark, ledger, seen_in)
+        return [name for name, first_batch in seen_in.items() if first_batch == batch_id]
+
+    def _add(self, deliveries: Deliveries, batch_id: int) -> None:
         def add_up(rows: DataFrame, farm: str) -> DataFrame:
             return rows.groupBy(farm, "survey_year", "crop_name").agg(
                 F.sum("records").alias("records"),
                 F.expr("if(count(hectares) = count(*), sum(hectares), NULL) AS hectares"),
             )
 
-        deliveries = Deliveries.from_texts(batch, self._layout)
-        deliveries.validate(f"{self._output}/quarantine/{batch_id}")
         records = (
             deliveries.records("crop_areas")
             .selectExpr("*", "crop_label AS crop_name", "ha AS hectares", "1 AS records")
@@ -240,4 +256,6 @@ class CropTotals:
         _fold(self._table, new, lambda both: add_up(both, "ID"), batch_id)
 
     def rows(self) -> DataFrame:
-        return self._table.read().select("ID", "crop_name", "records", "hectares")
+        schema = "ID string, crop_name string, records bigint, hectares double"
+        nothing_yet = small_table(self._spark, [], schema)
+        return self._table.read().select(nothing_yet.columns) if self._table.exists() else nothing_yet

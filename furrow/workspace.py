@@ -46,11 +46,17 @@ def release_scratch(spark: SparkSession) -> None:
 
 
 class ScratchTable:
-    """Rows written once to a scratch path, for a caller that knows when it is done with them."""
+    """Rows written once to a new folder, for a caller that knows when it is done with them.
 
-    def __init__(self, rows: DataFrame, label: str):
+    With ``outlive_run``, :func:`release_scratch` spares them for a later run to recover from.
+    """
+
+    def __init__(self, rows: DataFrame, label: str, outlive_run: bool = False):
         self._spark = rows.sparkSession
-        self._path = scratch_path(self._spark, label)
+        if outlive_run:
+            self._path = f"{_shared_folder(self._spark)}/furrow-{label}-{uuid.uuid4().hex}"
+        else:
+            self._path = scratch_path(self._spark, label)
         rows.write.parquet(self._path)
         self.rows = self._spark.read.schema(rows.schema).parquet(self._path)
 
@@ -96,13 +102,22 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(named, fields)).coalesce(1)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def run_together(*actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
+    in_same_job_group = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(in_same_job_group(action)) for action in actions]
         return [action.result() for action in running]
 
 
+def empty_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files without a single byte, which Spark's scans pass over in silence."""
+    file_system, path = _locate(spark, folder)
+    entries = file_system.listStatus(path)
+    names = (entry.getPath().getName() for entry in entries if not entry.getLen() and entry.isFile())
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
 def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """Read a small JSON file from any file system Spark can reach; None if it is absent."""
     file_system, file = _locate(spark, path)

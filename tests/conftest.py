@@ -7,6 +7,7 @@ import os
 import pytest
 
 from furrow.session import create_session
+from furrow.workspace import release_scratch
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
 
@@ -27,7 +28,8 @@ def spark(tmp_path_factory):
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("OFF")
-    return session
+    yield session
+    release_scratch(session)
 
 
 @pytest.fixture(scope="session")

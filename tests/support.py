@@ -7,7 +7,6 @@ import hmac
 import io
 import math
 from contextlib import redirect_stdout
-from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -20,22 +19,14 @@ from furrow.functions.pseudonyms import DEMO_KEY, Pseudonymizer
 Rows = list[dict]
 
 
-@cache
-def database(tables: str):
-    """An in-process DuckDB with a view of each table in the folder."""
-    connection = duckdb.connect()
-    for path in Path(tables).glob("*.parquet"):
-        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
-    return connection
-
-
-def fetch(connection, statement: str) -> Rows:
-    result = connection.sql(statement)
-    return [dict(zip(result.columns, row)) for row in result.fetchall()]
-
-
 def expected(tables: str, statement: str) -> Rows:
-    return fetch(database(tables), statement)
+    """Run a statement in an in-process DuckDB that has a view of each table in the folder."""
+    with duckdb.connect() as connection:
+        for path in Path(tables).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
+        result = connection.sql(statement)
+        columns = result.columns
+        return [dict(zip(columns, row)) for row in result.fetchall()]
 
 
 def rows_of(df: DataFrame) -> Rows:

@@ -9,12 +9,13 @@ from math import inf, nan
 import pytest
 
 from furrow import cli
-from furrow.layout import EXTRACT_LAYOUT, PANEL_COLUMNS
 from furrow.functions.pseudonyms import Pseudonymizer
+from furrow.layout import EXTRACT_LAYOUT, PANEL_COLUMNS
 from furrow.sources import queries
 from furrow.sources.delimited import read_delimited
 from furrow.sources.deliveries import Deliveries
 from furrow.sources.panel_store import PanelStore
+from furrow.workspace import empty_files
 from tests.plain_files import PlainFile, plain_files, plain_types
 from tests.support import assert_same_rows, pseudonym, rows_of, values_of
 
@@ -57,12 +58,13 @@ def test_files_read_the_same_whole_or_split_over_tasks(spark, settings, tmp_path
     for file in files:
         (inbox / f"{file.file_no}_{file.extract_name}.csv").write_bytes(file.text.encode())
 
-    deliveries = Deliveries.from_folder(spark, str(inbox), whole_file_bytes=whole_file_bytes)
+    deliveries = Deliveries.from_files(spark, str(inbox), whole_file_bytes=whole_file_bytes)
     records = deliveries.records("animals_summering").drop("file_name", "extract_name", "delimiter")
     assert_same_rows(records, [row for file in files for row in file.rows()])
     shown = ["file_no", "accepted", "records", "ragged_records"]
     verdicts = [{name: file.verdict()[name] for name in shown} for file in files]
-    assert_same_rows(deliveries.validate(str(tmp_path / "quarantine")).select(shown), verdicts)
+    found = deliveries.validate(f"{tmp_path}/quarantine", empty_files(spark, str(inbox)))
+    assert_same_rows(found.select(shown), verdicts)
 
 
 def test_any_delimited_files_are_bound_by_header_and_typed(spark, tmp_path):

@@ -100,7 +100,7 @@ def test_crop_files_are_summed_once_or_quarantined(spark, tmp_path, run_with_a_c
     for batch in batches:
         for file_no, text in batch.items():
             (inbox / f"{file_no}_crop_areas.csv").write_text(text)
-        run_with_a_crash(lambda: job.start(feeds.delivery_feed(spark, str(inbox))))
+        run_with_a_crash(lambda: job.start(str(inbox)))
     wanted = [("1_2020", "potatos", 2, None), ("1_2020", "siloMaize", 2, 1002.0)]
     assert sorted(job.rows().collect()) == wanted
     quarantine = f"{tmp_path}/out/quarantine/*"
