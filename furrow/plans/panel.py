@@ -20,8 +20,8 @@ from furrow.operators.cleaning import fill_missing, percent_share
 from furrow.operators.identity import pseudonymize_columns, pseudonymize_entity, pseudonymize_key
 from furrow.operators.joins import (
     gather_attributes,
-    left_enrich,
     left_enrich_default,
+    lookup_join,
     union_sources,
 )
 from furrow.operators.reshape import unpivot
