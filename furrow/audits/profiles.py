@@ -33,7 +33,8 @@ def informative_columns(panel: DataFrame, theme: str) -> tuple[DataFrame, DataFr
     complete = materialize(drop_incomplete_rows(panel), "complete")
     variation = profiling.column_variation(complete, panel.columns, ["theme"])
     verdicts = materialize(variation.toDF("theme", "column_name", "complete_rows", "kept"), "kept")
-    kept = {row.column_name for row in filter_equals(verdicts, "theme", theme).collect() if row.kept}
+    own_verdicts = filter_equals(verdicts, "theme", theme).collect()
+    kept = {row.column_name for row in own_verdicts if row.kept}
     rows = filter_equals(complete, "theme", theme)
     return verdicts, select_columns(rows, (name for name in panel.columns if name in kept))
 

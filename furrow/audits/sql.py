@@ -133,7 +133,8 @@ _COMPARED_AS = {
     for name in layout.PANEL_COLUMNS
 }
 _DISTINCT = """
-    SELECT '{0}' AS column_name, count(*) AS distinct_values FROM (SELECT DISTINCT {1} FROM panel)"""
+    SELECT '{0}' AS column_name, count(*) AS distinct_values
+    FROM (SELECT DISTINCT {1} FROM panel)"""
 
 PANEL_CARDINALITY = f"""
 WITH panel AS MATERIALIZED ({PANEL}) {each(_DISTINCT, _COMPARED_AS, " UNION ALL ")}"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -26,7 +27,8 @@ def _profiles(crops: DataFrame, keys: Sequence[str], norm: str) -> DataFrame:
 
 
 def _length(coordinates: Sequence[str]) -> str:
-    return f"sqrt({' + '.join(f'pow({coordinate}, 2)' for coordinate in coordinates)})"
+    """SQL for a Euclidean length, without squares that could overflow or vanish."""
+    return reduce("hypot({}, {})".format, coordinates)
 
 
 def similar_farms(extracts: Extracts, peers: int = 5) -> DataFrame:

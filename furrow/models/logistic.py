@@ -235,6 +235,7 @@ def _newton_sums(
             chance = logistic(log_odds)
             scaled = terms * np.sqrt(chance * (1 - chance))[:, None]
             loss = np.logaddexp(0, log_odds).sum() - labels @ log_odds
-            sums[row_of[name]] += np.r_[loss, (chance - labels) @ terms, (scaled.T @ scaled).ravel()]
+            gradient, hessian = (chance - labels) @ terms, scaled.T @ scaled
+            sums[row_of[name]] += np.r_[loss, gradient, hessian.ravel()]
 
     return sum_over_tasks(inputs, (len(weights), 1 + width + width**2), add_batch)

@@ -18,7 +18,7 @@ _MEASURES = (*REGISTER_MEASURES, "farmer_birth_year")
 
 
 def _farm_years(extracts: Extracts, year: int) -> DataFrame:
-    """Registered farm-years up to ``year``, with their outcome and their record in earlier years."""
+    """Registered farm-years up to ``year``, with their outcome and their earlier record."""
     known = judged_inspections(extracts["inspections"], None).where(
         F.isnotnull("farm_no") & (F.col("year") < year)
     )

@@ -120,7 +120,9 @@ def percent_share(
     # Spark refuses to divide by zero; pow(zero, -1) is the infinity with that zero's sign.
     at_zero = f"pow({total}, -1)" if on_zero == "ieee" else "NULL"
     scaled = df.selectExpr(
-        "*", f"if({total} = 0, 1, {total}) AS _divisor", f"if({total} = 0, {at_zero}, 100) AS _factor"
+        "*",
+        f"if({total} = 0, 1, {total}) AS _divisor",
+        f"if({total} = 0, {at_zero}, 100) AS _factor",
     )
     share = "try_divide({}, _divisor) * _factor"
     shares = _convert(scaled, columns, lambda name: F.expr(share.format(quoted(name))))

@@ -61,8 +61,9 @@ def nearest_neighbours(
     to_beat = F.col("similarity") + tolerance
     radius = F.coalesce(reach * F.sqrt(2 - 2 * to_beat), F.lit(math.inf)).alias("radius")
     unsettled = placed.join(worst, "id", "left").where(to_beat.isNull() | (to_beat < 1))
-    visits = materialize(_in_nearby_cells(unsettled.select(*placed.columns, radius), pivots), "visits")
-    return _best(union_sources(at_home.drop("place"), _search(visits, peers, k, tile_rows)), k)
+    visits = _in_nearby_cells(unsettled.select(*placed.columns, radius), pivots)
+    nearby = _search(materialize(visits, "visits"), peers, k, tile_rows)
+    return _best(union_sources(at_home.drop("place"), nearby), k)
 
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:

@@ -102,6 +102,23 @@ def rotate_pseudonyms(
     return updates.pseudonym_mapping(inspections, key, new_key)
 
 
+def rekey_panel(
+    spark: SparkSession,
+    tables: str,
+    key: Pseudonymizer = DEMO_KEY,
+    new_key: Pseudonymizer = SECOND_DEMO_KEY,
+    output: str | None = None,
+) -> DataFrame:
+    """Copy the panel in ``<output>/old``, built first if absent, to ``new`` under a new secret."""
+    extracts = Extracts.from_tables(spark, tables)
+    output = output or scratch_path(spark, "panels")
+    old, new = (PanelStore(spark, f"{output}/{name}") for name in ("old", "new"))
+    if not old.exists():
+        panel.store_panel(extracts, key, f"{output}/old")
+    updates.rekey_panel(old, new, extracts["inspections"], key, new_key)
+    return panel.pack_blocks(new.rows())
+
+
 def split_by_group(
     spark: SparkSession,
     tables: str,

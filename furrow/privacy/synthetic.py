@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
+from datetime import date
 from statistics import NormalDist
 from typing import NamedTuple
 
@@ -18,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from furrow import layout
 from furrow.operators.joins import lookup_join, union_sources
@@ -33,40 +35,53 @@ _RESULTS = (layout.PASS, layout.FAIL, None)
 class _Bins(NamedTuple):
     """How a column is coarsened, fixed before any data is seen.
 
-    ``to_bin`` is SQL for the bin of the column ``{0}``, and ``from_bin`` for a value drawn from
-    the bin ``{0}`` with the uniform number ``{1}``. ``known`` lists the bins that are public.
+    ``to_bin`` is SQL for the bin of the column ``{0}``, and ``known`` lists the bins that are
+    public. ``span`` gives the start and width of the values in a bin, unless a bin is one value.
     """
 
-    to_bin: str
-    from_bin: str
+    type: pa.DataType
+    to_bin: str = "{0}"
     known: Iterable = ()
+    span: Callable[[str], tuple[float, float]] | None = None
 
 
-# Measures fall into signed bins 1 to 28, which double from 1/16 on, or one of the special bins.
+_SPECIAL_VALUES = ("0.0", "NaN", "Infinity", "-Infinity")
+
+
+def _measure_span(label: str) -> tuple[float, float]:
+    if label in _SPECIAL_VALUES:
+        return float(label), 0
+    start = math.copysign(2.0 ** (abs(int(label)) - 5), int(label))
+    return start, start
+
+
+# A measure is a special value or falls into one of the signed bins 1 to 28, doubling from 1/16.
 _MEASURE = _Bins(
+    pa.float64(),
     """CASE WHEN {0} = 0 THEN '0.0' WHEN abs({0}) >= double('inf') THEN string({0})
         ELSE string(int(sign({0}) * least(greatest(floor(log2(abs({0}))) + 5, 1), 28))) END""",
-    """nvl(sign(try_cast({0} AS int)) * pow(2, abs(try_cast({0} AS int)) - 5 + {1}),
-        try_cast({0} AS double))""",
-    [*range(-28, 0), *range(1, 29), "0.0", "NaN", "Infinity", "-Infinity"],
+    [*range(-28, 0), *range(1, 29), *_SPECIAL_VALUES],
+    _measure_span,
 )
 _DECADE = _Bins(
+    pa.int32(),
     "if({0} IS NULL, NULL, least(greatest({0} DIV 10, 180), 203))",
-    "int({0}) * 10 + int({1} * 10)",
     range(180, 204),
+    lambda decade: (int(decade) * 10, 10),
 )
 _YEAR_OF_DATE = _Bins(
+    pa.date32(),
     "year({0})",
-    "date_add(make_date(int({0}), 1, 1), int({1} * 365))",
     range(layout.FIRST_YEAR, layout.CURRENT_YEAR + 1),
+    lambda year: ((date(int(year), 1, 1) - date(1970, 1, 1)).days, 365),
 )
 
 _OTHER_BINS = {
     "date": _YEAR_OF_DATE,
-    **dict.fromkeys(["type", "theme", *layout.REGISTER_CATEGORIES.values()], _Bins("{0}", "{0}")),
-    **dict.fromkeys(layout.OUTCOME_COLUMNS, _Bins("{0}", "{0}", [layout.PASS, layout.FAIL])),
+    **dict.fromkeys(["type", "theme", *layout.REGISTER_CATEGORIES.values()], _Bins(pa.string())),
+    **dict.fromkeys(layout.OUTCOME_COLUMNS, _Bins(pa.string(), known=[layout.PASS, layout.FAIL])),
     **dict.fromkeys(layout.REGISTER_YEARS.values(), _DECADE),
-    "structures": _Bins("{0}", "boolean({0})", ["true", "false"]),
+    "structures": _Bins(pa.bool_(), known=["true", "false"]),
 }
 _BINS = dict.fromkeys(layout.MEASURE_COLUMNS, _MEASURE) | _OTHER_BINS
 _MEASURES = f"array({', '.join(layout.MEASURE_COLUMNS)})"
@@ -164,51 +179,46 @@ def synthesize(spark: SparkSession, cells: list[Row]) -> DataFrame:
             histograms.setdefault((cell.result, names[cell.position]), {})[cell.bin] = cell.weight
     sizes = {result: sum(histograms.get((result, "result"), {}).values()) for result in _RESULTS}
 
+    def draw_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            results = _pick(sizes, len(batch))
+            for index, result in enumerate(sizes):
+                rows = batch.filter(results == index)
+                for name, bins in _BINS.items():
+                    histogram = histograms.get((result, name), {None: 1})
+                    rows = rows.append_column(name, _draw(bins, histogram, len(rows)))
+                yield rows
+
     row_count = round(sum(sizes.values()))
     tasks = max(spark.sparkContext.defaultParallelism, row_count // _ROWS_PER_TASK)
-    drawn = spark.range(row_count, numPartitions=tasks).mapInArrow(
-        _bin_drawer(histograms, sizes), ", ".join(f"{name} string" for name in ["row_no", *names])
-    )
-    measure = _MEASURE.from_bin.format("bin", _uniform("position"))
-    others = (
-        f"{bins.from_bin.format(name, _uniform(repr(name)))} AS {name}"
-        for name, bins in _OTHER_BINS.items()
-    )
-    measures = (f"measures[{index}] AS {name}" for index, name in enumerate(layout.MEASURE_COLUMNS))
+    schema = pa.schema({"row_no": pa.int64()} | {name: bins.type for name, bins in _BINS.items()})
     return (
-        drawn.selectExpr(
-            "concat('synthetic-', row_no) AS farm",
-            f"transform({_MEASURES}, (bin, position) -> {measure}) AS measures",
-            *others,
-        )
-        .selectExpr("*", "farm AS ID", "year(date) AS year", *measures)
+        spark.range(row_count, numPartitions=tasks)
+        .toDF("row_no")
+        .mapInArrow(draw_rows, from_arrow_schema(schema))
+        .selectExpr("*", "concat('synthetic-', row_no) AS farm", "farm AS ID", "year(date) AS year")
         .selectExpr(*layout.PANEL_COLUMNS)
     )
 
 
-def _uniform(column: str) -> str:
-    """SQL for a number from 0 to 1 that differs by row and by the SQL value ``column``."""
-    return f"(pmod(xxhash64(row_no, {column}), 1000000) / 1e6)"
-
-
-def _bin_drawer(histograms: dict[tuple, dict], sizes: dict) -> Callable:
-    def draw(weights: dict, count: int) -> pa.Array:
-        chances = np.array(list(weights.values())) / sum(weights.values())
-        picks = np.random.default_rng().choice(len(chances), count, p=chances)
-        return pa.array(list(weights), pa.string()).take(picks)
-
-    def draw_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            start = 0
-            for share in draw(sizes, len(batch)).value_counts().to_pylist():
-                result, count = share["values"], share["counts"]
-                columns = {"row_no": batch["id"].slice(start, count).cast(pa.string())}
-                for name in _BINS:
-                    columns[name] = draw(histograms.get((result, name), {None: 1}), count)
-                yield pa.record_batch(columns)
-                start += count
-
-    return draw_bins
+def _pick(weights: dict, count: int) -> np.ndarray:
+    """Draw positions among the entries of ``weights`` in proportion to their weight."""
+    chances = np.array(list(weights.values())) / sum(weights.values())
+    return np.random.default_rng().choice(len(chances), count, p=chances)
+
+
+def _draw(bins: _Bins, histogram: dict, count: int) -> pa.Array:
+    """Draw bins from a histogram, and from each bin a value."""
+    picks = _pick(histogram, count)
+    if bins.span is None:
+        return pa.array(list(histogram), pa.string()).cast(bins.type).take(picks)
+    spans = [(0, 0) if label is None else bins.span(label) for label in histogram]
+    start, width = np.array(spans, float)[picks].T
+    values = start + width * np.random.default_rng().random(count)
+    if not pa.types.is_floating(bins.type):
+        values = np.floor(values).astype("int32")
+    is_null = np.array([label is None for label in histogram])[picks]
+    return pa.array(values, mask=is_null).cast(bins.type)
 
 
 def private_panel_release(panel: DataFrame, output: str, budget: Budget = Budget()) -> DataFrame:

@@ -10,22 +10,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.values import read_as, read_date, read_digits, read_number
 from furrow.layout import Field
 from furrow.operators.joins import lookup_join, union_sources
+from furrow.sources.large_files import whole_records
 from furrow.workspace import collect_bounded, materialize
 
 # Delimiters that can be guessed, in their order of preference.
 DELIMITER_NAMES = {";": "semicolon", ",": "comma", "\t": "tab", "|": "pipe"}
 
-# A file up to this size is one chunk and needs no shuffle; larger ones are read by many tasks.
+# A file up to this size is one chunk, read in one pass; larger ones are read by many tasks.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
-RECORDS_PER_CHUNK = 2_000
 MAX_COLUMNS = 10_000
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 # A record runs up to a line end outside quotes. A field is quoted or bare, and ends with the
 # delimiter, for which the comma stands in here.
 _RECORD = r'(?:[^"\r\n]++|\r(?!\n)|"[^"]*+"?)++'
@@ -34,7 +36,8 @@ _FIELD = r'(?: *+")?+((?<=")(?:[^"]++|"")*+|[^,]*+)(?:" *+)?,'
 
 def chunks_of_texts(files: DataFrame, text: str) -> DataFrame:
     """Turn rows that hold a whole file in the column ``text`` into one chunk each."""
-    content = F.regexp_replace(text, r"\A﻿", "")
+    has_mark = F.col(text).startswith(_BYTE_ORDER_MARK)
+    content = F.when(has_mark, F.substr(text, F.lit(2))).otherwise(F.col(text))
     records = F.regexp_extract_all(content, F.lit(_RECORD), 0)
     return files.withColumns(
         {
@@ -55,64 +58,18 @@ def read_chunks(
     lines = spark.read.text(path, lineSep="\n").where(size > whole_file_bytes)
     if lines.isEmpty():
         return chunks
-    positioned = lines.select(
-        file_path,
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_order"),
-        F.col("value").alias("line"),
-    )
-    return union_sources(chunks, _chunks_of_lines(_number_records(positioned)))
-
+    return union_sources(chunks, _chunks_of_records(whole_records(lines)))
 
-def _number_records(lines: DataFrame) -> DataFrame:
-    """Give each line the ``record_no`` it belongs to, the header being record 0.
-
-    A line starts a record if an even number of quotes precedes it in the file. Each block
-    counts its record starts for both parities that it could begin with. A running sum over
-    one summary row per block then settles which applies.
-    """
-    block = ["file_path", "block"]
-    so_far = Window.partitionBy(*block).orderBy("line_order")
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    parity = (F.col("quotes") - quotes) % 2
-    filled = ~F.col("line").isin("", "\r")
-    counted = lines.withColumn("quotes", F.sum(quotes).over(so_far)).withColumns(
-        {
-            "starts_if_even": F.count_if(filled & (parity == 0)).over(so_far),
-            "starts_if_odd": F.count_if(filled & (parity == 1)).over(so_far),
-        }
-    )
 
-    starts = F.when(F.col("begins_odd"), F.col("starts_if_odd")).otherwise(F.col("starts_if_even"))
-    blocks_so_far = Window.partitionBy("file_path").orderBy("block")
-    quotes_before = F.sum("quotes").over(blocks_so_far) - F.col("quotes")
-    blocks = (
-        counted.groupBy(*block)
-        .agg(*(F.max(name).alias(name) for name in ("quotes", "starts_if_even", "starts_if_odd")))
-        .withColumn("begins_odd", quotes_before % 2 == 1)
-        .select(*block, "begins_odd", (F.sum(starts).over(blocks_so_far) - starts).alias("earlier"))
-    )
-    record_no = F.col("earlier") + starts - 1
-    return counted.join(blocks, block).select(*lines.columns, record_no.alias("record_no"))
-
-
-def _chunks_of_lines(lines: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_order", "line")))
-    text = F.concat(F.array_join(in_order["line"], "\n"), F.lit("\n"))
-    # The header forms chunk -1.
-    chunk_no = F.floor((F.col("record_no") - 1) / RECORDS_PER_CHUNK).alias("chunk_no")
-    chunks = materialize(
-        lines.groupBy("file_path", chunk_no).agg(
-            F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records")
-        ),
-        "chunks",
-    )
-    headers = chunks.where("chunk_no = -1").selectExpr("file_path", "get(records, 0) header_text")
-    return lookup_join(chunks, headers, "file_path", "left").selectExpr(
+def _chunks_of_records(texts: DataFrame) -> DataFrame:
+    header_text = F.regexp_substr("text", F.lit(_RECORD)).alias("header_text")
+    headers = materialize(texts.where("record_no = 0").select("file_path", header_text), "headers")
+    records = F.regexp_extract_all("text", F.lit(_RECORD), 0)
+    return lookup_join(texts, headers, "file_path", "left").select(
         "file_path",
         "header_text",
-        f"greatest(chunk_no, 0) * {RECORDS_PER_CHUNK} AS records_before",
-        "if(chunk_no < 0, array(), records) AS records",
+        F.expr("greatest(record_no - 1, 0) AS records_before"),
+        F.when(F.col("record_no") > 0, records).otherwise(F.array()).alias("records"),
     )
 
 
@@ -147,12 +104,18 @@ def _value(text: str) -> str:
     return f"if({text} IN ('', 'NA'), NULL, {text})"
 
 
+def _once(value: Column) -> Column:
+    """The same value from a generator, which Spark does not copy into the filters that use it."""
+    return F.explode(F.array(value))
+
+
 def with_headers(chunks: DataFrame, delimiter: Column) -> DataFrame:
-    """Add each chunk's ``delimiter`` and its array of ``headers``."""
+    """Replace each chunk's ``header_text`` by its ``delimiter`` and its array of ``headers``."""
     return (
         chunks.withColumn("delimiter", delimiter)
         .withColumn("headers", F.coalesce(_split_fields("header_text"), F.array()))
-        .withColumn("headers", F.expr(f"transform(headers, header -> {_tidy('header')})"))
+        .withColumn("headers", _once(F.expr(f"transform(headers, header -> {_tidy('header')})")))
+        .drop("header_text")
     )
 
 
@@ -166,8 +129,7 @@ def split_records(chunks: DataFrame, keep_empty: bool = False) -> DataFrame:
     return (
         chunks.selectExpr("*", "size(records) AS chunk_size", "size(headers) AS width")
         .selectExpr("*", f"{explode}(records) AS (index, record)")
-        # As a generator, the split is not copied into the filters that use its result.
-        .withColumn("fields", F.explode(F.array(_split_fields("record"))))
+        .withColumn("fields", _once(_split_fields("record")))
         .selectExpr(
             "*",
             "records_before + index + 1 AS record_no",

@@ -33,6 +33,16 @@ def _identified(files: DataFrame) -> DataFrame:
     )
 
 
+def _with_headers(chunks: DataFrame, extract: Column) -> DataFrame:
+    """Read the headers with the delimiter that files of the ``extract`` have."""
+    delimiter = (
+        F.when(extract.isin(*HERD_EXTRACTS), delimited.guess_delimiter())
+        .when(extract == "land_use", ";")
+        .otherwise(",")
+    )
+    return delimited.with_headers(chunks, delimiter)
+
+
 class Deliveries:
     """A set of delivered files.
 
@@ -44,13 +54,7 @@ class Deliveries:
     def __init__(self, chunks: DataFrame, layout: Layout):
         self._spark = chunks.sparkSession
         self._layout = layout
-        extract = F.col("extract_name")
-        delimiter = (
-            F.when(extract.isin(*HERD_EXTRACTS), delimited.guess_delimiter())
-            .when(extract == "land_use", ";")
-            .otherwise(",")
-        )
-        self._chunks = delimited.with_headers(chunks, delimiter)
+        self._chunks = chunks
 
     @classmethod
     def from_files(
@@ -83,7 +87,8 @@ class Deliveries:
         """
         fields = self._layout[extract_name]
         own = self._chunks.where(F.col("extract_name") == extract_name)
-        accepted = delimited.locate_fields(own, fields).where("NOT array_contains(positions, -1)")
+        located = delimited.locate_fields(_with_headers(own, F.lit(extract_name)), fields)
+        accepted = located.where("NOT array_contains(positions, -1)")
         records = delimited.split_records(accepted).where("NOT ragged")
         return delimited.bind_fields(records, fields, [*FILE_COLUMNS, "record_no", "delimiter"])
 
@@ -98,7 +103,7 @@ class Deliveries:
 
     def infer_types(self) -> DataFrame:
         """The type that each delivered column really has, and whether the layout lists it."""
-        accepted = self._judge(self._chunks).where("accepted")
+        accepted = self._judge(_with_headers(self._chunks, F.col("extract_name"))).where("accepted")
         types = delimited.infer_types(accepted, by=["extract_name"])
         listed = F.array_contains(self._required_headers(), F.col("header_text")).alias("listed")
         return types.select(
@@ -114,8 +119,9 @@ class Deliveries:
         their names must be given as ``empty_files`` for them to be rejected too.
         """
         # One pass over the files. A chunk's last record is enough to count all of them.
+        chunks = _with_headers(self._chunks, F.col("extract_name"))
         findings = materialize(
-            delimited.split_records(self._chunks, keep_empty=True)
+            delimited.split_records(chunks, keep_empty=True)
             .where("ragged OR ends_chunk")
             .selectExpr(*FILE_COLUMNS, "headers", "record_no", "if(ragged, record, NULL) record"),
             "findings",

@@ -1,0 +1,111 @@
+"""Read a large delimited file with many tasks, although quoted fields may hold line breaks.
+
+Spark splits the file into blocks of whole lines. A line starts a record if an even number of
+quotes precedes it, so one pass that counts quotes tells every block how it begins. A second
+pass cuts the blocks at record starts, and only the records on the seams are shuffled together.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from furrow.operators.joins import lookup_join, union_sources
+from furrow.workspace import collect_bounded, materialize
+
+# At Spark's default of 128 MB per block, this is over 250 TB even if every block begins in quotes.
+MAX_BLOCKS_IN_QUOTES = 2_000_000
+RECORDS_PER_PIECE = 200
+
+_BLOCK = ["file_path", "block"]
+_PIECE = "file_path string, block bigint, line_no bigint, first bigint, starts bigint, text string"
+
+
+def whole_records(lines: DataFrame) -> DataFrame:
+    """Turn a scan of lines into rows that hold some whole records of a ``file_path`` as ``text``.
+
+    ``record_no`` is the number of the first of them. Record 0, the header, has a row to itself.
+    """
+    lines = lines.selectExpr("_metadata.file_path", "_metadata.file_block_start AS block", "value")
+    pieces = materialize(_cut_at_record_starts(lines), "pieces")
+    blocks = _in_earlier_blocks(pieces, F.col("starts"))
+    numbered = lookup_join(pieces, blocks, _BLOCK, "left").withColumn(
+        "record_no", F.col("earlier") + F.col("first")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "text")))["text"]
+    mended = (
+        numbered.where("starts <= 1")
+        .groupBy("file_path", "record_no")
+        .agg(F.array_join(in_order, "").alias("text"))
+    )
+    return union_sources(mended, numbered.where("starts > 1").select(mended.columns))
+
+
+def _in_earlier_blocks(rows: DataFrame, amount: Column) -> DataFrame:
+    """For each block, the total ``amount`` in the ``earlier`` blocks of its file."""
+    totals = rows.groupBy(*_BLOCK).agg(F.sum(amount).alias("total"))
+    so_far = F.sum("total").over(Window.partitionBy("file_path").orderBy("block"))
+    return totals.select(*_BLOCK, (so_far - F.col("total")).alias("earlier"))
+
+
+def _cut_at_record_starts(lines: DataFrame) -> DataFrame:
+    """Cut blocks into pieces, of which those with several record ``starts`` are whole records.
+
+    ``first`` is the record that a piece begins in, counted within its block.
+    """
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    odd = _in_earlier_blocks(lines, quotes).where("earlier % 2 = 1").select(*_BLOCK)
+    found = collect_bounded(odd, MAX_BLOCKS_IN_QUOTES, "blocks that begin inside quotes")
+    begin_in_quotes = lines.sparkSession.sparkContext.broadcast(set(map(tuple, found)))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cutters: dict[tuple, _BlockCutter] = {}
+        for batch in filter(len, batches):
+            for block, own_lines in _by_block(batch):
+                if block not in cutters:
+                    cutters[block] = _BlockCutter(block, block in begin_in_quotes.value)
+                yield cutters[block].cut(own_lines)
+
+    return lines.mapInArrow(cut, _PIECE)
+
+
+def _by_block(batch: pa.RecordBatch) -> Iterator[tuple[tuple, pa.Array]]:
+    files = batch["file_path"].dictionary_encode().indices.to_numpy()
+    changes = np.flatnonzero((np.diff(files) != 0) | (np.diff(batch["block"].to_numpy()) != 0))
+    for start, end in pairwise([0, *(changes + 1), len(batch)]):
+        yield tuple(batch[name][start].as_py() for name in _BLOCK), batch["value"][start:end]
+
+
+class _BlockCutter:
+    """Takes one block's lines in order, a batch at a time."""
+
+    def __init__(self, block: tuple, in_quotes: bool):
+        self._block = block
+        self._quotes, self._lines, self._records = int(in_quotes), 0, 0
+
+    def cut(self, lines: pa.Array) -> pa.RecordBatch:
+        quotes = pc.count_substring(lines, '"').to_numpy()
+        outside_quotes = (self._quotes + quotes.cumsum() - quotes) % 2 == 0
+        blank = pc.is_in(lines, pa.array(["", "\r"], lines.type)).to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(outside_quotes & ~blank)
+        # The first record may be the header and the last may go on, so each is set apart.
+        regular = starts[1::RECORDS_PER_PIECE]
+        cuts = np.unique(np.r_[0, starts[:1], regular, starts[-1:], len(lines)])
+        texts = pc.binary_join(pa.ListArray.from_arrays(cuts, lines), pa.scalar("\n", lines.type))
+        pieces = {
+            **{name: [value] * len(texts) for name, value in zip(_BLOCK, self._block)},
+            "line_no": self._lines + cuts[:-1],
+            "first": self._records + starts.searchsorted(cuts[:-1], side="right") - 1,
+            "starts": np.diff(starts.searchsorted(cuts)),
+            "text": pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n"),
+        }
+        self._quotes += quotes.sum()
+        self._lines += len(lines)
+        self._records += len(starts)
+        return pa.record_batch(pieces)

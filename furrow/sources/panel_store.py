@@ -27,6 +27,9 @@ class PanelStore:
         self._table = PartitionedTable(spark, path, "year")
         self._path = path
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def rows(self) -> DataFrame:
         return self._table.read()
 
@@ -60,7 +63,7 @@ class PanelStore:
 
     def require_key(self, key: Pseudonymizer) -> None:
         """Fail unless a panel is stored here and was pseudonymised with ``key``."""
-        if not self._table.exists():
+        if not self.exists():
             raise FileNotFoundError("No complete panel is stored here; build one first.")
         if self._table.properties().get("key_fingerprint") != key.fingerprint:
             raise ValueError("The stored panel was pseudonymised under another secret.")

@@ -132,7 +132,12 @@ class FarmStatus:
             .withColumn("bucket", F.pmod(F.hash("farm"), self._buckets))
             .drop("farm_no")
         )
-        _fold(self._table, statuses, lambda both: _merge_statuses(both, "bucket", "farm"), batch_id)
+
+        def merge(both: DataFrame) -> DataFrame:
+            return _merge_statuses(both, "bucket", "farm").hint("rebalance", "bucket")
+
+        # Without rebalancing, every task would write a small file to every bucket.
+        _fold(self._table, statuses.hint("rebalance", "bucket"), merge, batch_id)
 
     def rows(self) -> DataFrame:
         return self._table.read().select(
@@ -231,7 +236,7 @@ class CropTotals:
         return _start(files.writeStream.foreachBatch(store), self._output, interval)
 
     def _new_empty_files(self, folder: str, batch_id: int) -> list[str]:
-        """The empty crop files that this batch, or an earlier attempt at it, is the first to see."""
+        """The empty crop files that no earlier batch has seen."""
         ledger = f"{self._output}/empty_files.json"
         present = fnmatch.filter(empty_files(self._spark, folder), CROP_FILES)
         seen_in = dict.fromkeys(present, batch_id) | (read_json(self._spark, ledger) or {})
@@ -256,6 +261,7 @@ class CropTotals:
         _fold(self._table, new, lambda both: add_up(both, "ID"), batch_id)
 
     def rows(self) -> DataFrame:
-        schema = "ID string, crop_name string, records bigint, hectares double"
-        nothing_yet = small_table(self._spark, [], schema)
-        return self._table.read().select(nothing_yet.columns) if self._table.exists() else nothing_yet
+        if not self._table.exists():
+            schema = "ID string, crop_name string, records bigint, hectares double"
+            return small_table(self._spark, [], schema)
+        return self._table.read().select("ID", "crop_name", "records", "hectares")

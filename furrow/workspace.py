@@ -99,7 +99,7 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     """Make a DataFrame of a few summary rows, through Arrow so that it needs no Python worker."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     named = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, fields)).coalesce(1)
+    return spark.createDataFrame(pa.Table.from_pylist(named, fields))
 
 
 def run_together(*actions: Callable[[], Any]) -> list[Any]:
@@ -113,8 +113,8 @@ def run_together(*actions: Callable[[], Any]) -> list[Any]:
 def empty_files(spark: SparkSession, folder: str) -> list[str]:
     """The names of the files without a single byte, which Spark's scans pass over in silence."""
     file_system, path = _locate(spark, folder)
-    entries = file_system.listStatus(path)
-    names = (entry.getPath().getName() for entry in entries if not entry.getLen() and entry.isFile())
+    empty = (entry for entry in file_system.listStatus(path) if entry.getLen() == 0)
+    names = (entry.getPath().getName() for entry in empty if entry.isFile())
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 

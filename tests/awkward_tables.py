@@ -22,7 +22,7 @@ DATE_TEXTS = [
     *("2020/2/29", "2021-02-29", "0000-01-01", "1500-06-01", "2018-12-31", "2019-01-01T00:00"),
     *("2026-01-05", "2023-1-123", "2022-13-01", " 2020-01-01", "01.02.2020", "2020", ""),
 ]
-CATEGORY_TEXTS = ["", " ", "NA", "ja", "Ja ", "é", "é", "\U0001f404", "￮", "a'b\"c\\", "x/y=z"]
+CATEGORY_TEXTS = ["", " ", "NA", "ja", "Ja ", "é", "é", "\U0001f404", "\uffee", "a'b\"c\\", "x/y=z"]
 DOUBLES = [math.nan, math.inf, -math.inf, 0.0, -0.0, -0.5, -1.0, 1.0, 25.0]
 
 _NUMBER_COLUMNS = {*REGISTER_MEASURES, *REGISTER_YEARS, *ANIMAL_COLUMNS, "milk_kg", "ha"}
@@ -31,10 +31,11 @@ _MILK_HEADER = "BBS ID (as number),Jahr,Milch kg"
 _CROP_HEADER = "ha,Kultur++,Jahr,BBS ID (as number)"
 ODD_FILES = [
     ("milk_records", ""),
-    ("milk_records", "﻿"),
+    ("milk_records", "\ufeff"),
     ("milk_records", f"\r\n\n{_MILK_HEADER}"),
     ("milk_records", f"{_MILK_HEADER},Jahr,,only here\n"),
-    ("milk_records", f'﻿{_MILK_HEADER},Jahr\r\n+7, 2020\t,"1\'5""\r\n\r\n,0",x\r\n \r\n""\r\n,,,'),
+    ("milk_records", f'\ufeff{_MILK_HEADER},Jahr\r\n+7, 2020\t,"1\'5""\r\n\r\n,0",x'),
+    ("milk_records", f'{_MILK_HEADER}\r\n \r\n""\r\n,,'),
     ("milk_records", f"{_MILK_HEADER}\n9223372036854775808,2147483648,\\\n1.0,NA, NA \n1,2,3,4"),
     ("milk_records", _MILK_HEADER.replace(",", ";") + "\n1;2020;5\n"),
     ("crop_areas", f"{_CROP_HEADER},seen\nInf, Silomais ,NA,,2020-02-29\n-Inf,Silomais,,,\n"),

@@ -39,7 +39,7 @@ class PlainFile:
     text: str
 
     def __post_init__(self):
-        text = self.text.removeprefix("﻿")
+        text = self.text.removeprefix("\ufeff")
         self.delimiter = ";" if self.extract_name == "land_use" else ","
         if self.extract_name in ("animals_year_round", "animals_summering"):
             self.delimiter = max(";,\t|", key=text.lstrip("\r\n").split("\n")[0].count)
@@ -123,7 +123,7 @@ def write_loaded_tables(tables: str, folder: Path) -> str:
     for name, fields in EXTRACT_LAYOUT.items():
         records = (row for file in plain_files(tables, name) for row in file.rows())
         rows = [row | {"line_no": line_no} for line_no, row in enumerate(records)]
-        schema = pa.schema([("line_no", "int64"), *((f.name, _ARROW_TYPES[f.type]) for f in fields)])
+        schema = pa.schema({"line_no": "int64"} | {f.name: _ARROW_TYPES[f.type] for f in fields})
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
     pq.write_table(pq.read_table(f"{tables}/crop_groups.parquet"), folder / "crop_groups.parquet")
     return str(folder)

@@ -79,14 +79,14 @@ def _sort_key(row: dict) -> tuple:
     return exact, rounded
 
 
-def assert_same_rows(actual: DataFrame | Rows, wanted: Rows, tolerance: float = 1e-9) -> None:
+def assert_same_rows(actual: DataFrame | Rows, wanted: Rows) -> None:
     """Same columns in the same order, and the same rows as often, in any order."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
     assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
     for got, want in zip(sorted(actual, key=_sort_key), sorted(wanted, key=_sort_key)):
         assert list(got) == list(want), f"columns {list(got)} instead of {list(want)}"
         if got != want:
-            wrong = {c: (got[c], want[c]) for c in got if not same_value(got[c], want[c], tolerance)}
+            wrong = {c: (got[c], want[c]) for c in got if not same_value(got[c], want[c])}
             assert not wrong, f"(actual, expected) {wrong} in {got}"
 
 

@@ -69,7 +69,8 @@ def test_every_lost_value_is_written_with_its_farm(spark, awkward_tables, tmp_pa
 
 
 def test_the_chosen_theme_is_written_with_only_its_kept_columns(spark, sample_tables, tmp_path):
-    verdicts = queries.drop_constant_columns(spark, sample_tables, output=str(tmp_path), theme="soil")
+    output = str(tmp_path)
+    verdicts = queries.drop_constant_columns(spark, sample_tables, output=output, theme="soil")
     kept = verdicts.where("theme = 'soil' AND kept").collect()
     written = spark.read.parquet(str(tmp_path / "informative_rows"))
     assert set(written.columns) == {row.column_name for row in kept}

@@ -40,13 +40,14 @@ def random_herd_file(chance: random.Random, records: int, delimiter: str) -> str
     writer.writerow(headers)
     for _ in range(records):
         writer.writerow(chance.choices(cells, k=chance.choice([len(headers)] * 9 + [0, 3, 20])))
-    start = chance.choice(["", "﻿", line_end])
+    start = chance.choice(["", "\ufeff", line_end])
     return start + text.getvalue().removesuffix(chance.choice(["", line_end]))
 
 
 @pytest.mark.parametrize("whole_file_bytes", [10**9, 2_000], ids=["whole", "split"])
 def test_files_read_the_same_whole_or_split_over_tasks(spark, settings, tmp_path, whole_file_bytes):
     settings({"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "0"})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "97"})
     chance = random.Random(3)
     sizes = {0: ";", 5: ",", 700: "\t", 900: ",", 5_000: "|"}
     files = [
@@ -71,7 +72,8 @@ def test_any_delimited_files_are_bound_by_header_and_typed(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id;Anz. tot;day;blank\n1; 2 ;2020-02-29;\n2;NA;;NA\n")
     (tmp_path / "b.csv").write_text('id|day|Anz. tot|blank\n3|2021-01-01|"0.5"\n')
     df = read_delimited(spark, str(tmp_path), delimiter=None, types={"blank": "double"})
-    assert dict(df.dtypes) == {"id": "bigint", "Anz. tot": "double", "day": "date", "blank": "double"}
+    assert df.columns == ["id", "Anz. tot", "day", "blank"]
+    assert [type_name for _, type_name in df.dtypes] == ["bigint", "double", "date", "double"]
     assert sorted(df.collect()) == [
         (1, 2.0, date(2020, 2, 29), None),
         (2, None, None, None),

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from furrow.functions.pseudonyms import DEMO_KEY, SECOND_DEMO_KEY
-from furrow.plans import updates
+from furrow.plans import queries, updates
 from furrow.plans.panel import store_panel
 from furrow.plans.sql import PANEL
 from furrow.plans.staged import STAGES, StagedBuild
@@ -12,7 +12,7 @@ from furrow.sources.extracts import Extracts
 from furrow.sources.panel_store import PanelStore
 from furrow.sources.partitioned import PartitionedTable
 from furrow.workspace import release_scratch
-from tests.support import assert_same_rows, expected, hashed, rows_of
+from tests.support import assert_same_rows, expected, hashed, rows_of, unpacked
 
 
 @pytest.fixture
@@ -87,16 +87,15 @@ def test_refreshing_and_merging_bring_a_partial_panel_up_to_date(
 
 
 def test_a_rekeyed_panel_equals_one_built_under_the_new_secret(
-    spark, extracts, whole_panel, tmp_path
+    spark, awkward_tables, whole_panel, tmp_path
 ):
-    old = store_panel(extracts, DEMO_KEY, f"{tmp_path}/old")
-    new = PanelStore(spark, f"{tmp_path}/new")
-    updates.rekey_panel(old, new, extracts["inspections"], DEMO_KEY, SECOND_DEMO_KEY)
-    assert_same_rows(new.rows(), hashed(whole_panel, key=SECOND_DEMO_KEY))
+    rekeyed = queries.rekey_panel(spark, awkward_tables, output=str(tmp_path))
+    assert_same_rows(unpacked(rekeyed), hashed(whole_panel, key=SECOND_DEMO_KEY))
+    old, new = (PanelStore(spark, f"{tmp_path}/{name}") for name in ("old", "new"))
     assert_same_rows(new.levels(), rows_of(old.levels()))
 
 
-def test_a_failed_build_resumes_but_not_under_another_secret(spark, extracts, whole_panel, tmp_path):
+def test_a_failed_build_resumes_only_under_its_secret(spark, extracts, whole_panel, tmp_path):
     def run_numbers(build):
         return dict(build.summary().select("stage", "run_no").collect())
 

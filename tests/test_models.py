@@ -91,7 +91,8 @@ def test_the_panel_model_scores_every_row_and_beats_chance(spark, tables, tmp_pa
     assert_discriminates(test, test.farm.nunique(), {150: 0.57, 1000: 0.65})
     for reported in rows_of(spark.read.parquet(f"{tmp_path}/quality").where("NOT is_train")):
         failed = test.result == "Fail"
-        assert reported["auc"] == pytest.approx(area_under_curve(failed, test.probability), abs=1e-3)
+        exact = area_under_curve(failed, test.probability)
+        assert reported["auc"] == pytest.approx(exact, abs=1e-3)
         given = test.probability.where(failed, 1 - test.probability).clip(1e-12)
         assert reported["log_loss"] == pytest.approx(-np.log(given).mean())
         assert test.farm.nunique() < 1000 or abs(test.probability.mean() - failed.mean()) < 0.04
@@ -127,14 +128,15 @@ def test_cross_validation_scores_every_row_of_the_theme(spark, tables):
 
 @pytest.fixture(scope="module")
 def panel(spark, awkward_tables):
-    return materialize(build_panel(Extracts.from_tables(spark, awkward_tables), clear_text), "panel")
+    extracts = Extracts.from_tables(spark, awkward_tables)
+    return materialize(build_panel(extracts, clear_text), "panel")
 
 
 @pytest.mark.parametrize(
     "job, held_out",
     [
         (failure.predict_failure, "NOT is_train"),
-        (lambda *given: failure.cross_validate_by_farm(*given, "water", ["LN", "type"]), "fold = 2"),
+        (lambda *args: failure.cross_validate_by_farm(*args, "water", ["LN", "type"]), "fold = 2"),
     ],
     ids=["split", "folds"],
 )
@@ -181,7 +183,8 @@ def test_importance_finds_the_predictors_that_decide(spark):
 
 def test_each_cantons_riskiest_tenth_is_selected(spark, tables, tmp_path):
     ranked = queries.rank_farms_for_inspection(spark, tables, str(tmp_path))
-    listed = f"SELECT farm_no, canton FROM {FIRST_REGISTER_ROWS} WHERE year = 2025 AND canton NOTNULL"
+    listed = f"""SELECT farm_no, canton FROM {FIRST_REGISTER_ROWS}
+        WHERE year = 2025 AND canton IS NOT NULL"""
     assert_same_rows(ranked.select("farm_no", "canton"), expected(tables, listed))
     ranked = ranked.toPandas().sort_values(["risk", "farm_no"], ascending=[False, True])
     assert ranked.risk.between(0, 1).all()
@@ -192,13 +195,15 @@ def test_each_cantons_riskiest_tenth_is_selected(spark, tables, tmp_path):
 
     outcomes = f"SELECT farm_no, min(result) result FROM {JUDGED_INSPECTIONS} WHERE year = 2025"
     checked = ranked.merge(frame(tables, f"{outcomes} GROUP BY 1", ["farm_no", "result"]).dropna())
-    assert_discriminates(checked.assign(probability=checked.risk), len(checked), {250: 0.5, 2000: 0.6})
+    checked["probability"] = checked.risk
+    assert_discriminates(checked, len(checked), {250: 0.5, 2000: 0.6})
 
 
 def test_the_planned_years_own_inspections_are_not_used(spark, awkward_tables, tmp_path):
     extracts = Extracts.from_tables(spark, awkward_tables)
     past = extracts.replace(inspections=extracts["inspections"].where("inspection_date < '2025'"))
-    full, blind = (planning.rank_farms_for_inspection(e, 2025, str(tmp_path)) for e in (extracts, past))
+    full = planning.rank_farms_for_inspection(extracts, 2025, str(tmp_path))
+    blind = planning.rank_farms_for_inspection(past, 2025, str(tmp_path))
     assert_same_rows(full, rows_of(blind))
 
 
@@ -245,7 +250,7 @@ def test_bootstrap_agrees_with_the_cluster_robust_error(spark, tables):
     for theme in found:
         farms = rows[rows.theme == theme.theme].groupby("farm_no").failed.agg(["size", "sum"])
         count, rate = farms["size"].sum(), farms["sum"].sum() / farms["size"].sum()
-        assert (theme.farms, theme.inspection_count, theme.failure_rate) == (len(farms), count, rate)
+        assert theme[1:4] == (len(farms), count, rate)
         assert 0 <= theme.rate_low <= theme.rate_high <= 1
         if len(farms) >= 200:
             error = np.linalg.norm(farms["sum"] - rate * farms["size"]) / count

@@ -17,13 +17,15 @@ from tests.support import assert_same_rows, expected, values_of
 
 
 def test_class_sizes_equal_their_sql(spark, tables):
-    assert_same_rows(queries.reidentification_risk(spark, tables), expected(tables, sql.CLASS_SIZES))
+    wanted = expected(tables, sql.CLASS_SIZES)
+    assert_same_rows(queries.reidentification_risk(spark, tables), wanted)
 
 
 def test_small_classes_are_withheld_and_counted(spark, tables, tmp_path):
     released = expected(tables, sql.RELEASED_RECORDS)
     assert_same_rows(queries.suppressed_release(spark, tables, str(tmp_path)), released)
-    eligible = f"SELECT 1 FROM {JUDGED_INSPECTIONS} JOIN {FIRST_REGISTER_ROWS} USING (farm_no, year)"
+    eligible = f"""SELECT 1 FROM {JUDGED_INSPECTIONS}
+        JOIN {FIRST_REGISTER_ROWS} USING (farm_no, year)"""
     report = json.loads((tmp_path / "report.json").read_text())
     assert report["withheld_rows"] == len(expected(tables, eligible)) - len(released)
 
