@@ -68,8 +68,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "jobs":
-        for name, job in jobs().items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:28}{job.__doc__.splitlines()[0]}" for name, job in jobs().items()))
         return
 
     logging.basicConfig(format="%(levelname)s %(message)s")

@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from furrow.files import read_json, write_json
 from furrow.operators.reshape import unpivot
 from furrow.operators.vectors import sum_over_tasks
-from furrow.workspace import read_json, write_json
 
 SINGLE_MODEL = "all"
 MAX_LEVELS = 50

@@ -7,12 +7,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from furrow.files import empty_files
 from furrow.functions.pseudonyms import Pseudonymizer
 from furrow.layout import CROP_NAMES, EXTRACT_LAYOUT, FIRST_YEAR, Layout
 from furrow.plans.panel import store_panel
 from furrow.sources.deliveries import Deliveries
 from furrow.sources.panel_store import PanelStore
-from furrow.workspace import empty_files, run_together
+from furrow.workspace import run_together
 
 log = logging.getLogger(__name__)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from furrow.files import read_json, write_json
 from furrow.functions.pseudonyms import Pseudonymizer
 from furrow.layout import FIRST_YEAR, HERD_EXTRACTS
 from furrow.operators.joins import lookup_join, union_sources
@@ -17,7 +18,7 @@ from furrow.plans import prepare
 from furrow.plans.panel import attributes_of, levels_of
 from furrow.sources.extracts import Extracts
 from furrow.sources.panel_store import PanelStore
-from furrow.workspace import read_json, run_together, save, write_json
+from furrow.workspace import run_together, save
 
 _PREPARATIONS: dict[str, Callable[[Extracts, Pseudonymizer, int], DataFrame]] = {
     "prepare_inspections": lambda raw, key, first_year: prepare.prepare_inspections(

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from furrow import layout
+from furrow.files import write_json
 from furrow.operators.joins import lookup_join, union_sources
 from furrow.operators.sampling import distinct_groups
-from furrow.workspace import collect_bounded, save, small_table, write_json
+from furrow.workspace import collect_bounded, save, small_table
 
 MAX_PUBLISHED_CELLS = 200_000
 

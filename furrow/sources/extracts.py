@@ -56,11 +56,6 @@ class Extracts:
             lambda name: read_table(spark, folder, name), lambda: read_crop_names(spark, folder)
         )
 
-    @classmethod
-    def of(cls, **tables: DataFrame) -> Extracts:
-        """Use the given DataFrames with the built-in crop dictionary."""
-        return cls(tables.__getitem__)
-
     def replace(self, **tables: DataFrame) -> Extracts:
         """The same extracts with some of them exchanged."""
         return Extracts(

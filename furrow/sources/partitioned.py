@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from furrow.files import first_match, read_json, write_json
 from furrow.operators.joins import lookup_join, union_sources
-from furrow.workspace import ScratchTable, collect_bounded, read_json, write_json
+from furrow.workspace import ScratchTable, collect_bounded
 
 MAX_PARTITIONS = 100_000
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class PartitionedTable:
     """A table at ``path`` that is partitioned by one integer or date column. One writer only."""
@@ -69,13 +72,14 @@ class PartitionedTable:
             self.overwrite(rows)
             return
         self._finish_staged_merge()
-        stale = set(self.read().inputFiles())
+        names = (_NULL_PARTITION if value is None else value for value in partitions)
+        folders = [f"{self._rows_path}/{self._column}={name}" for name in names]
+        old_files = [first_match(self._spark, f"{folder}/part-*") for folder in folders]
         self._write(rows, "dynamic")
         # Spark leaves a partition alone if there are no new rows for it.
-        untouched = {file.split("/")[-2] for file in stale.intersection(self.read().inputFiles())}
-        for folder in untouched.intersection(f"{self._column}={value}" for value in partitions):
-            nothing = rows.drop(self._column).limit(0)
-            nothing.write.parquet(f"{self._rows_path}/{folder}", mode="overwrite")
+        for folder, old_file in zip(folders, old_files):
+            if old_file and old_file == first_match(self._spark, f"{folder}/part-*"):
+                rows.drop(self._column).limit(0).write.parquet(folder, mode="overwrite")
 
     def merge(
         self,

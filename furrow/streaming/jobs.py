@@ -1,60 +1,44 @@
-"""Streaming jobs. Each keeps a table and its checkpoint under one ``output`` folder.
+"""The streaming jobs.
 
 Results arrive up to years late and none may be dropped, so no watermark could ever close
 state. Only the monthly rates, whose state is small, use Spark's state store. Jobs whose state
 grows with the farms keep it in their stored table, where it costs no executor memory.
-
-``start`` processes what has arrived and stops, unless it is given an ``interval``. Starting a
-job again on the same folder continues where it was, with no row lost or counted twice.
 """
 
 from __future__ import annotations
 
 import fnmatch
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from furrow.files import empty_files, read_json, write_json
 from furrow.functions.pseudonyms import Keyer, clear_text
 from furrow.layout import CROP_NAMES, EXTRACT_LAYOUT, Layout
 from furrow.operators.cleaning import fill_missing, parse_numeric, recode_values
 from furrow.operators.identity import pseudonymize_entity, pseudonymize_key
-from furrow.operators.joins import union_sources
 from furrow.plans.panel import widen
 from furrow.plans.prepare import prepare_inspections
 from furrow.plans.records import judged_inspections, result_label, with_failure_rate
 from furrow.sources.deliveries import Deliveries
 from furrow.sources.partitioned import PartitionedTable
+from furrow.streaming.base import StreamingJob, fold_batch
 from furrow.streaming.feeds import file_feed
-from furrow.workspace import empty_files, read_json, run_together, small_table, write_json
+from furrow.workspace import run_together, small_table
 
 LATE_AFTER_DAYS = 30
 CROP_FILES = "*crop_areas.*"
 
 
-def _start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
-
-
-def _fold(
-    table: PartitionedTable,
-    partials: DataFrame,
-    reduce: Callable[[DataFrame], DataFrame],
-    batch_id: int,
-) -> list | None:
-    """Merge a batch's partial results into the stored ones, once; return their partitions."""
-    return table.merge(partials, lambda old, new: reduce(union_sources(old, new)), batch_id)
-
-
-class PanelAppender:
+class PanelAppender(StreamingJob):
     """Cleans, widens and pseudonymises inspections as they arrive, and appends them to a panel."""
 
     def __init__(self, spark: SparkSession, output: str, keyer: Keyer):
-        self._spark, self._output, self._keyer = spark, output, keyer
+        super().__init__(spark, output, keyer)
 
     def start(
         self, inspections: DataFrame, attributes: DataFrame, interval: str | None = None
@@ -65,7 +49,7 @@ class PanelAppender:
         rows = fill_missing(widen(prepared, attributes, self._keyer, "left"), ["milk"], 0)
         write_json(self._spark, f"{self._output}/schema.json", rows.schema.jsonValue())
         writer = rows.writeStream.format("parquet").option("path", f"{self._output}/rows")
-        return _start(writer.partitionBy("year"), self._output, interval)
+        return self._start(writer.partitionBy("year"), interval)
 
     def rows(self) -> DataFrame:
         """The panel rows of all finished batches, each with its inspection's ``line_no``."""
@@ -73,11 +57,11 @@ class PanelAppender:
         return self._spark.read.schema(schema).parquet(f"{self._output}/rows").select(schema.names)
 
 
-class MonthlyFailureRates:
+class MonthlyFailureRates(StreamingJob):
     """Failure rates per month and theme, in which every result counts however late it comes."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self._output = output
+        super().__init__(spark, output)
         self._table = PartitionedTable(spark, output, "year")
 
     def start(self, inspections: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -92,7 +76,7 @@ class MonthlyFailureRates:
             )
         )
         writer = with_failure_rate(months).writeStream.outputMode("update")
-        return _start(writer.foreachBatch(self._store), self._output, interval)
+        return self._start(writer.foreachBatch(self._store), interval)
 
     def _store(self, changed: DataFrame, _batch_id: int) -> None:
         # Changed months come with their new totals, so storing them twice does no harm.
@@ -102,7 +86,7 @@ class MonthlyFailureRates:
         return self._table.read().drop("year")
 
 
-class FarmStatus:
+class FarmStatus(StreamingJob):
     """Each farm's latest outcome per theme, and its failures since it last passed.
 
     A stored row keeps the dates of its open failures. Earlier ones can never count again,
@@ -110,11 +94,12 @@ class FarmStatus:
     """
 
     def __init__(self, spark: SparkSession, output: str, keyer: Keyer, buckets: int = 256):
-        self._output, self._keyer, self._buckets = output, keyer, buckets
+        super().__init__(spark, output, keyer, buckets=buckets)
+        self._buckets = buckets
         self._table = PartitionedTable(spark, output, "bucket")
 
     def start(self, inspections: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return _start(inspections.writeStream.foreachBatch(self._store), self._output, interval)
+        return self._start(inspections.writeStream.foreachBatch(self._store), interval)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         days = (
@@ -137,7 +122,7 @@ class FarmStatus:
             return _merge_statuses(both, "bucket", "farm").hint("rebalance", "bucket")
 
         # Without rebalancing, every task would write a small file to every bucket.
-        _fold(self._table, statuses.hint("rebalance", "bucket"), merge, batch_id)
+        fold_batch(self._table, statuses.hint("rebalance", "bucket"), merge, batch_id)
 
     def rows(self) -> DataFrame:
         return self._table.read().select(
@@ -160,7 +145,7 @@ def _merge_statuses(statuses: DataFrame, *farm: str) -> DataFrame:
     return merged.withColumn("failures", still_open)
 
 
-class FirstMilkRecords:
+class FirstMilkRecords(StreamingJob):
     """The first milk record of each farm-year, and how many later ones contradict it.
 
     An earlier record may always turn up, and then the contradictions change. So ``tallies``
@@ -168,12 +153,12 @@ class FirstMilkRecords:
     """
 
     def __init__(self, spark: SparkSession, output: str, keyer: Keyer):
-        self._output, self._keyer = output, keyer
+        super().__init__(spark, output, keyer)
         self._tallies = PartitionedTable(spark, f"{output}/tallies", "survey_year")
         self._firsts = PartitionedTable(spark, f"{output}/firsts", "survey_year")
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return _start(records.writeStream.foreachBatch(self._store), self._output, interval)
+        return self._start(records.writeStream.foreachBatch(self._store), interval)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         def tally(rows: DataFrame, farm: str) -> DataFrame:
@@ -183,7 +168,7 @@ class FirstMilkRecords:
 
         records = parse_numeric(batch, ["milk_kg"]).withColumn("records", F.lit(1))
         new = pseudonymize_key(tally(records, "farm_no"), "farm_no", "survey_year", self._keyer)
-        years = _fold(self._tallies, new.drop("farm_no"), lambda both: tally(both, "ID"), batch_id)
+        years = fold_batch(self._tallies, new.drop("farm_no"), partial(tally, farm="ID"), batch_id)
         firsts = (
             self._tallies.read(years)
             .groupBy("ID", "survey_year")
@@ -200,7 +185,7 @@ class FirstMilkRecords:
         return self._firsts.read().drop("survey_year")
 
 
-class CropTotals:
+class CropTotals(StreamingJob):
     """Running hectare sums per farm-year and crop, from crop files as they are delivered."""
 
     def __init__(
@@ -211,7 +196,7 @@ class CropTotals:
         layout: Layout = EXTRACT_LAYOUT,
         crop_names: Mapping[str, str] = CROP_NAMES,
     ):
-        self._spark, self._output, self._keyer = spark, output, keyer
+        super().__init__(spark, output, keyer)
         self._layout, self._crop_names = layout, crop_names
         self._table = PartitionedTable(spark, f"{output}/sums", "survey_year")
 
@@ -233,7 +218,7 @@ class CropTotals:
             )
 
         files = file_feed(self._spark, folder, CROP_FILES, files_per_batch)
-        return _start(files.writeStream.foreachBatch(store), self._output, interval)
+        return self._start(files.writeStream.foreachBatch(store), interval)
 
     def _new_empty_files(self, folder: str, batch_id: int) -> list[str]:
         """The empty crop files that no earlier batch has seen."""
@@ -258,7 +243,7 @@ class CropTotals:
         )
         sums = add_up(records, "farm_no").where(F.isnotnull("crop_name"))
         new = pseudonymize_key(sums, "farm_no", "survey_year", self._keyer).drop("farm_no")
-        _fold(self._table, new, lambda both: add_up(both, "ID"), batch_id)
+        fold_batch(self._table, new, partial(add_up, farm="ID"), batch_id)
 
     def rows(self) -> DataFrame:
         if not self._table.exists():

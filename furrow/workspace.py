@@ -1,8 +1,7 @@
-"""The cluster's shared folder: intermediate tables, small state files and bounded results."""
+"""The cluster's shared folder: intermediate tables, saved results and bounded fetches."""
 
 from __future__ import annotations
 
-import json
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
@@ -15,6 +14,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from furrow.files import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
@@ -110,47 +111,6 @@ def run_together(*actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
-def empty_files(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the files without a single byte, which Spark's scans pass over in silence."""
-    file_system, path = _locate(spark, folder)
-    empty = (entry for entry in file_system.listStatus(path) if entry.getLen() == 0)
-    names = (entry.getPath().getName() for entry in empty if entry.isFile())
-    return sorted(name for name in names if not name.startswith(("_", ".")))
-
-
-def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
-    """Read a small JSON file from any file system Spark can reach; None if it is absent."""
-    file_system, file = _locate(spark, path)
-    if not file_system.exists(file):
-        return None
-    stream = file_system.open(file)
-    try:
-        return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
-
-
-def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
-    """Write a small JSON file so that readers see either its old or its new content."""
-    file_system, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft)
-    try:
-        stream.write(json.dumps(content, indent=2).encode())
-    finally:
-        stream.close()
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    files = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-    files.rename(draft, _locate(spark, path)[1], options)
-
-
-def _locate(spark: SparkSession, path: str):
-    file = spark._jvm.org.apache.hadoop.fs.Path(path)
-    file_system = file.getFileSystem(spark._jsc.hadoopConfiguration())
-    return file_system, file_system.makeQualified(file)
-
-
 def _remove(spark: SparkSession, own_folder: str) -> None:
-    file_system, folder = _locate(spark, own_folder)
+    file_system, folder = locate(spark, own_folder)
     file_system.delete(folder, True)

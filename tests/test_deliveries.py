@@ -9,13 +9,13 @@ from math import inf, nan
 import pytest
 
 from furrow import cli
+from furrow.files import empty_files
 from furrow.functions.pseudonyms import Pseudonymizer
 from furrow.layout import EXTRACT_LAYOUT, PANEL_COLUMNS
 from furrow.sources import queries
 from furrow.sources.delimited import read_delimited
 from furrow.sources.deliveries import Deliveries
 from furrow.sources.panel_store import PanelStore
-from furrow.workspace import empty_files
 from tests.plain_files import PlainFile, plain_files, plain_types
 from tests.support import assert_same_rows, pseudonym, rows_of, values_of
 
@@ -68,6 +68,12 @@ def test_files_read_the_same_whole_or_split_over_tasks(spark, settings, tmp_path
     assert_same_rows(found.select(shown), verdicts)
 
 
+def test_a_very_long_field_is_read_whole(spark, tmp_path):
+    remark = 'say "x",\r\n' * 100_000
+    (tmp_path / "a.csv").write_bytes(('id,remark\n1,"' + remark.replace('"', '""') + '"').encode())
+    assert read_delimited(spark, str(tmp_path)).collect() == [(1, remark)]
+
+
 def test_any_delimited_files_are_bound_by_header_and_typed(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id;Anz. tot;day;blank\n1; 2 ;2020-02-29;\n2;NA;;NA\n")
     (tmp_path / "b.csv").write_text('id|day|Anz. tot|blank\n3|2021-01-01|"0.5"\n')

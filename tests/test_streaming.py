@@ -87,6 +87,9 @@ def test_an_earlier_milk_record_that_arrives_last_wins(spark, tmp_path, run_with
     known, unknown = sorted(job.rows().collect())
     assert known == ("1_2020", 1, None, 3, 2)
     assert_same_values(unknown, ("NA_NA", 8, nan, 1, 0))
+    rekeyed = jobs.FirstMilkRecords(spark, f"{tmp_path}/out", DEMO_KEY)
+    with pytest.raises(ValueError, match="another secret"):
+        rekeyed.start(feeds.milk_feed(spark, inbox))
 
 
 def test_crop_files_are_summed_once_or_quarantined(spark, tmp_path, run_with_a_crash):
