@@ -14,7 +14,7 @@ from furrow.functions.pseudonyms import Pseudonymizer
 from furrow.layout import FIRST_YEAR
 from furrow.plans.from_files import panel_from_files
 from furrow.session import create_session
-from furrow.workspace import release_scratch, save
+from furrow.workspace import save, scratch_scope
 
 _PACKAGES = ("plans", "sources", "audits", "reports", "privacy", "models", "operators")
 
@@ -74,12 +74,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("furrow").setLevel(logging.INFO)
     spark = create_session()
-    try:
+    with scratch_scope(spark):
         if options.command == "build":
             panel_from_files(
                 spark, options.input, options.key_file, options.output, options.first_year
             )
         else:
             _run(spark, options)
-    finally:
-        release_scratch(spark)

@@ -25,7 +25,7 @@ from furrow.plans.records import (
     outcome_counts,
 )
 from furrow.sources.extracts import Extracts
-from furrow.workspace import ScratchTable, materialize
+from furrow.workspace import materialize
 
 # A year with up to this many combinations of categories is raked within one task.
 MAX_CELLS_PER_TASK = 1_000_000
@@ -107,11 +107,9 @@ def _rake_in_tasks(cells: DataFrame, margins: Sequence[str], sweeps: int) -> Dat
 
 def _rake_by_joins(cells: DataFrame, margins: Sequence[str], sweeps: int) -> DataFrame:
     factor = F.expr("nvl(try_divide(sum(farms), sum(sampled * weight)), 1) AS factor")
-    current = ScratchTable(cells, "cells")
+    cells = materialize(cells, "cells")
     for margin in list(margins) * sweeps:
-        factors = current.rows.groupBy("year", margin).agg(factor)
-        scaled = lookup_join(current.rows, factors, ["year", margin])
+        scaled = lookup_join(cells, cells.groupBy("year", margin).agg(factor), ["year", margin])
         adjusted = scaled.withColumn("weight", F.expr("weight * factor")).drop("factor")
-        previous, current = current, ScratchTable(adjusted, "cells")
-        previous.release()
-    return current.rows
+        cells = materialize(adjusted, "cells")
+    return cells

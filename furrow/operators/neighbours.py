@@ -54,7 +54,8 @@ def nearest_neighbours(
     placed = materialize(_in_own_cell(points, pivots), "placed")
     # Copies are interchangeable as peers, so k + 1 of them serve every search exactly.
     copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    peers = placed.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).drop("copy_no")
+    peers = placed.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)
+    peers = materialize(peers, "peers")
 
     at_home = materialize(_best(_search(placed, peers, k, tile_rows), k), "at-home")
     worst = at_home.where(F.col("place") == k).select("id", "similarity")

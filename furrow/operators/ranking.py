@@ -39,6 +39,7 @@ def running_total(
 
     amount = F.lit(1) if weight is None else F.col(weight)
     earlier = (Window.unboundedPreceding, -1)
+    # This window holds one row per slice, so it stays small even without ``by``.
     slices = Window.partitionBy(*by).orderBy("_slice")
     all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (

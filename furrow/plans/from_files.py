@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +13,7 @@ from furrow.layout import CROP_NAMES, EXTRACT_LAYOUT, FIRST_YEAR, Layout
 from furrow.plans.panel import store_panel
 from furrow.sources.deliveries import Deliveries
 from furrow.sources.panel_store import PanelStore
-from furrow.workspace import run_together
+from furrow.workspace import run_together, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -33,19 +33,20 @@ def panel_from_files(
     ragged records are raw, so they are kept apart from it in ``<output>/quarantine``.
     """
     key = Pseudonymizer.resolve(key_file=key_file)
-    deliveries = Deliveries.from_files(spark, input_folder, layout)
-
-    def check_files() -> None:
-        quarantine = f"{output}/quarantine"
-        verdicts = deliveries.validate(quarantine, empty_files(spark, input_folder))
-        rejected, ragged = verdicts.selectExpr(
-            "count_if(NOT accepted)", "sum(if(accepted, ragged_records, 0))"
-        ).first()
-        if rejected or ragged:
-            log.warning("%d rejected files and %d ragged records: %s", rejected, ragged, quarantine)
+    with scratch_scope(spark):
+        deliveries = Deliveries.from_files(spark, input_folder, layout)
+        extracts = deliveries.extracts(crop_names)
+        store, _ = run_together(
+            lambda: store_panel(extracts, key, f"{output}/panel", first_year),
+            lambda: _check(deliveries, empty_files(spark, input_folder), f"{output}/quarantine"),
+        )
+    return store
 
-    def build() -> PanelStore:
-        return store_panel(deliveries.extracts(crop_names), key, f"{output}/panel", first_year)
 
-    store, _ = run_together(build, check_files)
-    return store
+def _check(deliveries: Deliveries, empty: Sequence[str], quarantine: str) -> None:
+    verdicts = deliveries.validate(quarantine, empty)
+    rejected, ragged = verdicts.selectExpr(
+        "count_if(NOT accepted)", "sum(if(accepted, ragged_records, 0))"
+    ).first()
+    if rejected or ragged:
+        log.warning("%d rejected files and %d ragged records: %s", rejected, ragged, quarantine)

@@ -18,6 +18,7 @@ from furrow.plans.panel import panel_levels, panel_of, stamp_run
 from furrow.plans.prepare import prepare_inspections
 from furrow.sources.extracts import Extracts
 from furrow.sources.panel_store import PanelStore
+from furrow.workspace import materialize
 
 
 def refresh_years(
@@ -49,9 +50,12 @@ def merge_inspections(
     rebuilt from all of its inspections. Merging a batch twice therefore changes nothing.
     """
     inspections = prepare_inspections(extracts["inspections"], clear_text, first_year)
-    touched = prepare_inspections(batch, clear_text, first_year).select("ID").distinct()
+    arrived = prepare_inspections(batch, clear_text, first_year)
+    touched = materialize(arrived.select("ID", "year").distinct(), "touched")
+    # Years have four digits, and naming them lets the scans of the sources skip all others.
+    years = [row.year for row in touched.select("year").distinct().collect()]
     affected = lookup_join(inspections, touched, "ID", "left_semi")
-    rows = panel_of(affected, extracts, key, F.col("survey_year") >= first_year)
+    rows = panel_of(affected, extracts, key, F.col("survey_year").isin(years))
     store.replace_farm_years(stamp_run(rows, run_no), panel_levels(extracts, first_year), key)
 
 

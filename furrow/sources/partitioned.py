@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from furrow.files import first_match, read_json, write_json
 from furrow.operators.joins import lookup_join, union_sources
-from furrow.workspace import ScratchTable, collect_bounded
+from furrow.workspace import collect_bounded, materialize, scratch_path, scratch_scope
 
 MAX_PARTITIONS = 100_000
 
@@ -98,20 +98,18 @@ class PartitionedTable:
         if "schema" not in state:
             self.overwrite(changes, batch_id=batch_id)
             return None
-        stored_changes = ScratchTable(changes, "changes")
-        partitions = stored_changes.rows.select(self._column).distinct()
-        touched = [row[0] for row in collect_bounded(partitions, MAX_PARTITIONS, "partitions")]
         last_batch_id = state["batch_id"]
         replayed = None not in (batch_id, last_batch_id) and batch_id <= last_batch_id
-        if touched and not replayed:
-            merged = combine(self.read(touched), stored_changes.rows)
-            staged = ScratchTable(merged, "merge", outlive_run=True)
-            state["staged"] = staged.path
-            state["batch_id"] = last_batch_id if batch_id is None else batch_id
-            write_json(self._spark, self._state_path, state)
-            self._finish_staged_merge()
-            staged.release()
-        stored_changes.release()
+        with scratch_scope(self._spark, keep_on_error=True):
+            changes = materialize(changes, "changes")
+            partitions = changes.select(self._column).distinct()
+            touched = [row[0] for row in collect_bounded(partitions, MAX_PARTITIONS, "partitions")]
+            if touched and not replayed:
+                state["staged"] = scratch_path(self._spark, "merge")
+                state["batch_id"] = last_batch_id if batch_id is None else batch_id
+                combine(self.read(touched), changes).write.parquet(state["staged"])
+                write_json(self._spark, self._state_path, state)
+                self._finish_staged_merge()
         return touched
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:

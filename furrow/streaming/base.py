@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from furrow.files import read_json, write_json
-from furrow.functions.pseudonyms import Keyer, Pseudonymizer, clear_text
+from furrow.functions.pseudonyms import Keyer, Pseudonymizer
 from furrow.operators.joins import union_sources
 from furrow.sources.partitioned import PartitionedTable
 
@@ -22,9 +23,7 @@ class StreamingJob:
     refused under another secret or other ``settings``, as old and new rows would not match.
     """
 
-    def __init__(
-        self, spark: SparkSession, output: str, keyer: Keyer = clear_text, **settings: Any
-    ):
+    def __init__(self, spark: SparkSession, output: str, keyer: Keyer, **settings: Any):
         self._spark, self._output, self._keyer = spark, output, keyer
         key = keyer.fingerprint if isinstance(keyer, Pseudonymizer) else None
         self._settings = {"key_fingerprint": key, **settings}
@@ -38,6 +37,22 @@ class StreamingJob:
         return writer.trigger(**trigger).start(checkpointLocation=f"{self._output}/checkpoint")
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give a stream that is started inside this block ``count`` partitions of state.
+
+    A stream copies the session's settings when it starts. It would otherwise write a state file
+    for each of a large cluster's shuffle partitions in every batch, however little state it has.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def fold_batch(
     table: PartitionedTable,
     partials: DataFrame,

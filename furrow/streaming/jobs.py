@@ -26,30 +26,36 @@ from furrow.plans.prepare import prepare_inspections
 from furrow.plans.records import judged_inspections, result_label, with_failure_rate
 from furrow.sources.deliveries import Deliveries
 from furrow.sources.partitioned import PartitionedTable
-from furrow.streaming.base import StreamingJob, fold_batch
+from furrow.streaming.base import StreamingJob, fold_batch, state_partitions
 from furrow.streaming.feeds import file_feed
-from furrow.workspace import run_together, small_table
+from furrow.workspace import run_together, save, scratch_scope, small_table
 
 LATE_AFTER_DAYS = 30
+MONTHLY_STATE_PARTITIONS = 4
 CROP_FILES = "*crop_areas.*"
 
 
 class PanelAppender(StreamingJob):
-    """Cleans, widens and pseudonymises inspections as they arrive, and appends them to a panel."""
+    """Cleans, widens and pseudonymises inspections as they arrive, and appends them to a panel.
 
-    def __init__(self, spark: SparkSession, output: str, keyer: Keyer):
-        super().__init__(spark, output, keyer)
+    Each batch has a partition of its own, which a replay of that batch replaces.
+    """
 
     def start(
         self, inspections: DataFrame, attributes: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """``attributes`` is a stored result of :func:`furrow.plans.panel.farm_year_attributes`."""
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            # Spark broadcasts the keys of a small batch, so most attributes are never shuffled.
+            needed = attributes.join(batch.select("ID").distinct(), "ID", "left_semi")
+            # A farm-year that no source knows has no attributes, but its milk is 0 all the same.
+            rows = fill_missing(widen(batch, needed, self._keyer, "left"), ["milk"], 0)
+            write_json(self._spark, f"{self._output}/schema.json", rows.schema.jsonValue())
+            save(rows, f"{self._output}/rows", f"batch={batch_id}", partition_by="year")
+
         prepared = prepare_inspections(inspections, clear_text, keep=["line_no"])
-        # A farm-year that no source knows has no attributes, but its milk is 0 all the same.
-        rows = fill_missing(widen(prepared, attributes, self._keyer, "left"), ["milk"], 0)
-        write_json(self._spark, f"{self._output}/schema.json", rows.schema.jsonValue())
-        writer = rows.writeStream.format("parquet").option("path", f"{self._output}/rows")
-        return self._start(writer.partitionBy("year"), interval)
+        return self._start(prepared.writeStream.foreachBatch(append), interval)
 
     def rows(self) -> DataFrame:
         """The panel rows of all finished batches, each with its inspection's ``line_no``."""
@@ -61,7 +67,7 @@ class MonthlyFailureRates(StreamingJob):
     """Failure rates per month and theme, in which every result counts however late it comes."""
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
+        super().__init__(spark, output, clear_text)
         self._table = PartitionedTable(spark, output, "year")
 
     def start(self, inspections: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -76,7 +82,8 @@ class MonthlyFailureRates(StreamingJob):
             )
         )
         writer = with_failure_rate(months).writeStream.outputMode("update")
-        return self._start(writer.foreachBatch(self._store), interval)
+        with state_partitions(inspections.sparkSession, MONTHLY_STATE_PARTITIONS):
+            return self._start(writer.foreachBatch(self._store), interval)
 
     def _store(self, changed: DataFrame, _batch_id: int) -> None:
         # Changed months come with their new totals, so storing them twice does no harm.
@@ -99,18 +106,15 @@ class FarmStatus(StreamingJob):
         self._table = PartitionedTable(spark, output, "bucket")
 
     def start(self, inspections: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return self._start(inspections.writeStream.foreachBatch(self._store), interval)
+        needed = ["farm_no", "theme", "date", "line_no", "is_failure"]
+        results = judged_inspections(inspections).select(needed).dropna(subset=["farm_no", "theme"])
+        return self._start(results.writeStream.foreachBatch(self._store), interval)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        days = (
-            judged_inspections(batch)
-            .where("farm_no IS NOT NULL AND theme IS NOT NULL")
-            .groupBy("farm_no", "theme", "date")
-            .agg(
-                F.expr("(date, max(line_no) line_no, max_by(is_failure, line_no) failed) AS last"),
-                F.expr("if(bool_and(is_failure), NULL, date) AS last_pass"),
-                F.expr("if(bool_or(is_failure), array(date), array()) AS failures"),
-            )
+        days = batch.groupBy("farm_no", "theme", "date").agg(
+            F.expr("(date, max(line_no) AS line_no, max_by(is_failure, line_no) AS failed) last"),
+            F.expr("if(bool_and(is_failure), NULL, date) AS last_pass"),
+            F.expr("if(bool_or(is_failure), array(date), array()) AS failures"),
         )
         statuses = (
             pseudonymize_entity(_merge_statuses(days, "farm_no"), "farm_no", self._keyer)
@@ -205,17 +209,19 @@ class CropTotals(StreamingJob):
     ) -> StreamingQuery:
         """Load the crop files in ``folder``; what fails goes to ``quarantine/<batch number>``.
 
-        The stream carries only paths, so the batch reader can split a large file over tasks.
+        A batch is at most ``files_per_batch`` paths. The files themselves are read like any
+        others, so that a large one is split over tasks.
         """
 
         def store(batch: DataFrame, batch_id: int) -> None:
             paths = [row.path for row in batch.collect()]
-            deliveries = Deliveries.from_files(self._spark, paths, self._layout)
-            quarantine = f"{self._output}/quarantine/{batch_id}"
-            run_together(
-                lambda: deliveries.validate(quarantine, self._new_empty_files(folder, batch_id)),
-                lambda: self._add(deliveries, batch_id),
-            )
+            empty = self._new_empty_files(folder, batch_id)
+            with scratch_scope(self._spark):
+                deliveries = Deliveries.from_files(self._spark, paths, self._layout)
+                run_together(
+                    lambda: deliveries.validate(f"{self._output}/quarantine/{batch_id}", empty),
+                    lambda: self._add(deliveries, batch_id),
+                )
 
         files = file_feed(self._spark, folder, CROP_FILES, files_per_batch)
         return self._start(files.writeStream.foreachBatch(store), interval)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -18,7 +20,7 @@ from furrow.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_run_folders: dict[tuple[str, str], str] = {}
+_scope_paths: ContextVar[list[str]] = ContextVar("scope_paths")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -32,50 +34,42 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """Return an unused path in this application's own part of the shared folder."""
-    shared = _shared_folder(spark)
-    run_folder = _run_folders.setdefault(
-        (spark.sparkContext.applicationId, shared), f"{shared}/furrow-{uuid.uuid4().hex}"
-    )
-    return f"{run_folder}/{label}-{uuid.uuid4().hex[:12]}"
+    """Return an unused path in the shared folder. The enclosing scope, if any, owns it."""
+    path = f"{_shared_folder(spark)}/furrow-{label}-{uuid.uuid4().hex}"
+    _scope_paths.get([]).append(path)
+    return path
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove everything this application put in scratch paths. Call it once results are saved."""
-    for key in [key for key in _run_folders if key[0] == spark.sparkContext.applicationId]:
-        _remove(spark, _run_folders.pop(key))
+@contextmanager
+def scratch_scope(spark: SparkSession, keep_on_error: bool = False) -> Iterator[None]:
+    """Remove the scratch paths made inside the block when it ends, so save results before then.
 
-
-class ScratchTable:
-    """Rows written once to a new folder, for a caller that knows when it is done with them.
-
-    With ``outlive_run``, :func:`release_scratch` spares them for a later run to recover from.
+    With ``keep_on_error`` they stay after a failure, for a later run to recover from.
     """
-
-    def __init__(self, rows: DataFrame, label: str, outlive_run: bool = False):
-        self._spark = rows.sparkSession
-        if outlive_run:
-            self._path = f"{_shared_folder(self._spark)}/furrow-{label}-{uuid.uuid4().hex}"
-        else:
-            self._path = scratch_path(self._spark, label)
-        rows.write.parquet(self._path)
-        self.rows = self._spark.read.schema(rows.schema).parquet(self._path)
-
-    @property
-    def path(self) -> str:
-        return self._path
-
-    def release(self) -> None:
-        _remove(self._spark, self._path)
+    own_paths: list[str] = []
+    outer = _scope_paths.set(own_paths)
+    try:
+        yield
+    except BaseException:
+        if keep_on_error:
+            own_paths.clear()
+        raise
+    finally:
+        _scope_paths.reset(outer)
+        for path in own_paths:
+            file_system, folder = locate(spark, path)
+            file_system.delete(folder, True)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and return a scan of the result.
+    """Compute ``rows`` once into a scratch path and return a scan of the result.
 
     Unlike a cache, the table outlives lost executors. Its file sizes also tell Spark
     truthfully whether it is small enough to broadcast.
     """
-    return ScratchTable(rows, label).rows
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def save(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
@@ -107,10 +101,5 @@ def run_together(*actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     in_same_job_group = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(in_same_job_group(action)) for action in actions]
+        running = [pool.submit(copy_context().run, in_same_job_group(action)) for action in actions]
         return [action.result() for action in running]
-
-
-def _remove(spark: SparkSession, own_folder: str) -> None:
-    file_system, folder = locate(spark, own_folder)
-    file_system.delete(folder, True)

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from furrow.session import create_session
-from furrow.workspace import release_scratch
+from furrow.workspace import scratch_scope
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
 
@@ -30,8 +30,8 @@ def spark(tmp_path_factory):
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("OFF")
-    yield session
-    release_scratch(session)
+    with scratch_scope(session):
+        yield session
 
 
 @pytest.fixture(scope="session")

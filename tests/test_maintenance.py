@@ -11,7 +11,7 @@ from furrow.plans.staged import STAGES, StagedBuild
 from furrow.sources.extracts import Extracts
 from furrow.sources.panel_store import PanelStore
 from furrow.sources.partitioned import PartitionedTable
-from furrow.workspace import release_scratch
+from furrow.workspace import scratch_scope
 from tests.support import assert_same_rows, expected, hashed, rows_of, unpacked
 
 
@@ -43,13 +43,12 @@ def test_a_merge_that_stops_while_replacing_partitions_loses_nothing(spark, tmp_
         rows.drop("part").limit(0).write.parquet(f"{tmp_path}/rows/part=1", mode="overwrite")
         raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError), scratch_scope(spark):
         patch.setattr(PartitionedTable, "_write", lose_a_partition)
         table.merge(changes, add_up, 1)
     with pytest.raises(RuntimeError, match="run it again"):
         table.read()
 
-    release_scratch(spark)
     restarted = PartitionedTable(spark, str(tmp_path), "part")
     for _ in range(2):
         restarted.merge(changes, add_up, 1)

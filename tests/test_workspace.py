@@ -22,9 +22,9 @@ def test_scratch_tables_go_to_the_configured_folder_and_only_they_are_removed(
 
     monkeypatch.setattr(type(spark.conf), "get", with_shared_folder)
     (tmp_path / "of someone else").touch()
-    stored = workspace.materialize(spark.range(3), "numbers")
-    assert stored.count() == 3 and all(str(tmp_path) in file for file in stored.inputFiles())
-    workspace.release_scratch(spark)
+    with workspace.scratch_scope(spark):
+        (stored,) = workspace.run_together(lambda: workspace.materialize(spark.range(3), "numbers"))
+        assert stored.count() == 3 and all(str(tmp_path) in file for file in stored.inputFiles())
     assert [path.name for path in tmp_path.iterdir()] == ["of someone else"]
 
 
