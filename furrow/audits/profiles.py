@@ -11,17 +11,21 @@ from furrow.functions.values import finite, is_present
 from furrow.layout import CROP_COLUMNS, MEASURE_COLUMNS
 from furrow.operators import profiling
 from furrow.operators.columns import drop_incomplete_rows, filter_equals, select_columns
+from furrow.operators.joins import union_sources
+from furrow.plans.panel import PanelParts
 from furrow.workspace import materialize
 
 
-def panel_cardinality(panel: DataFrame) -> DataFrame:
-    """The exact number of different values in every column.
+def panel_cardinality(parts: PanelParts) -> DataFrame:
+    """The exact number of different values in every panel column.
 
-    Crop shares come from sums, whose last digits depend on the order of addition, so they
-    are compared in single precision.
+    Joining the parts would only repeat their rows, so each is counted on its own. Crop shares
+    come from sums, whose last digits depend on the order of addition, and are therefore
+    compared in single precision.
     """
-    rounded = panel.withColumns({name: F.expr(f"float({name})") for name in CROP_COLUMNS})
-    return profiling.column_cardinality(rounded)
+    shares = {name: F.expr(f"float({name})") for name in CROP_COLUMNS}
+    attributes = parts.attributes.drop("ID").withColumns(shares)
+    return union_sources(*map(profiling.column_cardinality, [parts.inspections, attributes]))
 
 
 def informative_columns(panel: DataFrame, theme: str) -> tuple[DataFrame, DataFrame]:
@@ -56,20 +60,32 @@ def complete_case_loss(panel: DataFrame, candidates: Sequence[str]) -> DataFrame
     )
 
 
-def measure_profile(panel: DataFrame, columns: Sequence[str] = MEASURE_COLUMNS) -> DataFrame:
-    """Per year and measure: its null, NaN and infinite values, and the range of the others."""
-    cells = panel.selectExpr("year", f"posexplode(array({', '.join(columns)})) (position, value)")
+def measure_profile(parts: PanelParts, columns: Sequence[str] = MEASURE_COLUMNS) -> DataFrame:
+    """Per year and panel measure: its null, NaN and infinite values, and the range of the others.
+
+    Each row of attributes is weighted by its number of inspections instead of being repeated.
+    """
+    weights = parts.inspections.groupBy("ID").agg(
+        F.max("year").alias("year"), F.count("*").alias("weight")
+    )
+    cells = parts.attributes.join(weights, "ID").selectExpr(
+        "year", "weight", f"posexplode(array({', '.join(columns)})) AS (position, value)"
+    )
+    kinds = {
+        "null_count": "value IS NULL",
+        "nan_count": "isnan(value)",
+        "infinite_count": "abs(value) = double('inf')",
+        "finite_count": "finite IS NOT NULL",
+    }
     profile = (
         cells.withColumn("finite", finite("value"))
         .groupBy("year", "position")
         .agg(
-            F.expr("count_if(value IS NULL) AS null_count"),
-            F.expr("count_if(isnan(value)) AS nan_count"),
-            F.expr("count_if(abs(value) = double('inf')) AS infinite_count"),
-            F.count("finite").alias("finite_count"),
+            *(F.expr(f"sum(if({holds}, weight, 0)) AS {name}") for name, holds in kinds.items()),
             F.min("finite").alias("minimum"),
             F.max("finite").alias("maximum"),
-            F.avg("finite").alias("mean"),
+            F.expr("sum(finite * weight) AS total"),
         )
+        .withColumn("mean", F.try_divide("total", "finite_count"))
     )
-    return profiling.name_positions(profile, columns)
+    return profiling.name_positions(profile.drop("total"), columns)

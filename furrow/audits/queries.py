@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from furrow.audits import keys, profiles, sketches, values
 from furrow.functions.pseudonyms import DEMO_KEY, Pseudonymizer, clear_text
 from furrow.operators import profiling
-from furrow.plans.panel import build_panel
+from furrow.plans.panel import build_panel, panel_parts
 from furrow.sources.extracts import Extracts
 from furrow.workspace import save, scratch_path
 
@@ -74,7 +74,7 @@ def reconcile_crop_area(spark: SparkSession, tables: str) -> DataFrame:
 
 def column_cardinality(spark: SparkSession, tables: str) -> DataFrame:
     """The exact number of different values in each panel column."""
-    return profiles.panel_cardinality(build_panel(Extracts.from_tables(spark, tables), clear_text))
+    return profiles.panel_cardinality(panel_parts(Extracts.from_tables(spark, tables)))
 
 
 def drop_constant_columns(
@@ -103,7 +103,7 @@ def complete_case_loss(spark: SparkSession, tables: str) -> DataFrame:
 
 def panel_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Gaps, divisions by zero, range and mean of every measure, by year."""
-    return profiles.measure_profile(build_panel(Extracts.from_tables(spark, tables), clear_text))
+    return profiles.measure_profile(panel_parts(Extracts.from_tables(spark, tables)))
 
 
 def approx_column_cardinality(spark: SparkSession, tables: str) -> DataFrame:

@@ -62,7 +62,7 @@ def lost_values(extracts: Extracts, output: str) -> DataFrame:
     counts = lost.groupBy(*column).agg(
         F.count("*").alias("lost_count"), F.count_distinct("raw_value").alias("lost_distinct")
     )
-    return left_enrich_default(union_sources(*sizes), counts, column, 0)
+    return left_enrich_default(union_sources(*sizes), counts, column, 0, unique=True)
 
 
 def previous_outcomes(extracts: Extracts, first_year: int = layout.FIRST_YEAR) -> DataFrame:

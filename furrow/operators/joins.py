@@ -2,7 +2,8 @@
 
 Spark splits a skewed join partition only if both sides come straight from a shuffle and no
 later step relies on the join's partitioning. :func:`lookup_join` guarantees the first;
-:func:`gather_attributes` arranges a chain of joins so that the second holds as well.
+:func:`gather_attributes` arranges a chain of joins so that the second holds as well. The right
+side can be split only in an inner join, so keys that flood it are found and joined separately.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.values import quoted
@@ -22,6 +23,10 @@ Keys = str | Sequence[str]
 
 LEFT_SUFFIX, RIGHT_SUFFIX = "_x", "_y"
 
+FLOOD_ROWS = 10_000
+MAX_FLOODED_KEYS = 1_000
+_FLOOD_SAMPLE_ROWS = 50
+
 
 def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -40,34 +45,74 @@ def lookup_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner")
     return joined.drop(*right_keys.values())
 
 
-def left_enrich(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
+def find_floods(df: DataFrame, on: Keys) -> Column | None:
+    """A condition that holds for keys with about ``FLOOD_ROWS`` rows or more; None without any.
+
+    The answer only steers how a join is run, never its result, so a sample is good enough.
+    """
+    key = F.struct(*map(quoted, _names(on)))
+    share = min(1.0, _FLOOD_SAMPLE_ROWS / FLOOD_ROWS)
+    counts = select_columns(df, _names(on)).sample(share, seed=1).groupBy(key.alias("key")).count()
+    frequent = counts.where(F.col("count") >= FLOOD_ROWS * share).orderBy(F.desc("count"))
+    floods = [
+        F.struct(*(F.lit(value).alias(name) for name, value in row.key.asDict().items()))
+        for row in frequent.limit(MAX_FLOODED_KEYS).collect()
+    ]
+    return key.isin(floods) if floods else None
+
+
+def left_enrich(left: DataFrame, right: DataFrame, on: Keys, unique: bool = False) -> DataFrame:
     """Add the columns of ``right`` to every row of ``left``.
 
     No match gives nulls, and several matches give one row each. Other columns that both
-    sides have are kept twice, with the suffixes ``_x`` and ``_y``.
+    sides have are kept twice, with the suffixes ``_x`` and ``_y``. Unless its keys are known to
+    be ``unique``, ``right`` is first checked for keys that flood it.
     """
     clashing = (set(left.columns) & set(right.columns)) - set(_names(on))
     if clashing:
         left = rename_columns(left, {name: name + LEFT_SUFFIX for name in clashing})
         right = rename_columns(right, {name: name + RIGHT_SUFFIX for name in clashing})
-    return lookup_join(left, right, on, "left")
+    flooded = None if unique else find_floods(right, on)
+    if flooded is None:
+        return lookup_join(left, right, on, "left")
+    # Flooded keys are sure to match, so they can take an inner join.
+    return union_sources(
+        lookup_join(left.where(~flooded), right.where(~flooded), on, "left"),
+        lookup_join(left.where(flooded), right.where(flooded), on, "inner"),
+    )
 
 
-def left_enrich_default(left: DataFrame, right: DataFrame, on: Keys, default: Any = 0) -> DataFrame:
+def left_enrich_default(
+    left: DataFrame, right: DataFrame, on: Keys, default: Any = 0, unique: bool = False
+) -> DataFrame:
     """Like :func:`left_enrich`, but missing values in the added columns become ``default``."""
-    enriched = left_enrich(left, right, on)
+    enriched = left_enrich(left, right, on, unique)
     return fill_missing(enriched, enriched.columns[len(left.columns) :], default)
 
 
-def gather_attributes(keys: DataFrame, sources: Sequence[DataFrame], on: str) -> DataFrame:
+def gather_attributes(
+    keys: DataFrame, sources: Sequence[DataFrame], on: str, flooded: Column | None = None
+) -> DataFrame:
     """Put the columns of all ``sources`` beside each distinct value of a key that is never null.
 
     Enriching a table with the result equals a chain of left joins. But such a chain would keep
     all rows of a hot key in one task throughout, whereas here the sources meet each key once.
-    The joins share one partitioning, which a source aggregated by ``on`` already has.
+    The joins share one partitioning, which a source aggregated by ``on`` already has. Keys that
+    are ``flooded`` in a source take a costlier way, on which their rows are spread over tasks.
     """
     distinct_keys = keys.select(quoted(on)).distinct()
-    return reduce(lambda joined, source: joined.join(source, on, "left"), sources, distinct_keys)
+    if flooded is None:
+        return reduce(lambda wide, source: wide.join(source, on, "left"), sources, distinct_keys)
+
+    spread = hot_keys = distinct_keys.where(flooded)
+    for source in sources:
+        # To allow an inner join, keys that the source lacks get a row of nulls.
+        present = source.where(flooded)
+        absent = hot_keys.join(present.select(quoted(on)).distinct(), on, "left_anti")
+        padded = union_sources(present, absent, fill_absent=True)
+        spread = lookup_join(spread, padded, on).hint("rebalance")
+    calm_keys, *calm_sources = (table.where(~flooded) for table in (keys, *sources))
+    return union_sources(gather_attributes(calm_keys, calm_sources, on), spread)
 
 
 def bridge_join(
@@ -97,7 +142,7 @@ def as_of_join(left: DataFrame, right: DataFrame, on: Keys, time: str) -> DataFr
         .where(F.isnull("_row"))
         .select(*map(quoted, moment), "_latest.*")
     )
-    return left_enrich(left, latest, moment)
+    return left_enrich(left, latest, moment, unique=True)
 
 
 class Membership(NamedTuple):

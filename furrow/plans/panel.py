@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from furrow.operators.categories import observed_levels
 from furrow.operators.cleaning import fill_missing, percent_share
 from furrow.operators.identity import pseudonymize_columns, pseudonymize_entity, pseudonymize_key
 from furrow.operators.joins import (
+    find_floods,
     gather_attributes,
     left_enrich_default,
     lookup_join,
@@ -33,6 +35,9 @@ from furrow.workspace import run_together, small_table
 _INSPECTION_CATEGORIES = ("year", "type", "theme")
 _STRUCTURE_CATEGORIES = (*layout.REGISTER_CATEGORIES.values(), "structures")
 
+_RAW_KEY = ("farm_no", "survey_year")
+_UNREDUCED_EXTRACTS = ("farm_structure", "land_use", *layout.HERD_EXTRACTS)
+
 _BLOCKS = {
     "nutrients": layout.NUTRIENT_COLUMNS,
     "area": layout.AREA_COLUMNS,
@@ -41,10 +46,17 @@ _BLOCKS = {
 }
 
 
+class _Sources(NamedTuple):
+    """The five prepared sources in clear text, and the farm-years that flood any of them."""
+
+    tables: list[DataFrame]
+    flooded: Column | None
+
+
 def _sources(
     extracts: Extracts, years: Column, identified_only: bool = False, keep: Sequence[str] = ()
-) -> list[DataFrame]:
-    """The five prepared sources in clear text, filtered right at their scans."""
+) -> _Sources:
+    """Prepare the sources, filtered right at their scans."""
 
     def raw(name: str) -> DataFrame:
         rows = extracts[name].where(years)
@@ -54,14 +66,20 @@ def _sources(
         flows = extracts["nutrient_flows"].where(years)
         return prepare.attach_nutrients(raw("farm_structure"), flows, clear_text, keep)
 
+    def floods() -> Column | None:
+        keys = union_sources(*(raw(name).select(*_RAW_KEY) for name in _UNREDUCED_EXTRACTS))
+        return find_floods(pseudonymize_key(keys, *_RAW_KEY, clear_text), "ID")
+
     # Opening an extract lists its files and reads a footer, so all are opened side by side.
-    return run_together(
+    *tables, flooded = run_together(
         register,
         lambda: prepare.prepare_milk(raw("milk_records"), clear_text),
         lambda: prepare.prepare_area(raw("land_use"), clear_text),
         lambda: prepare.prepare_crops(raw("crop_areas"), clear_text, extracts.crop_names),
         lambda: prepare.prepare_animals(list(map(raw, layout.HERD_EXTRACTS)), clear_text),
+        floods,
     )
+    return _Sources(tables, flooded)
 
 
 def _finish(joined: DataFrame) -> DataFrame:
@@ -73,9 +91,11 @@ def _finish(joined: DataFrame) -> DataFrame:
     return percent_share(fill_missing(joined, ["milk"], 0), layout.CROP_COLUMNS, "LN")
 
 
-def attributes_of(rows: DataFrame, sources: Sequence[DataFrame]) -> DataFrame:
+def attributes_of(
+    rows: DataFrame, sources: Sequence[DataFrame], flooded: Column | None
+) -> DataFrame:
     """The 68 attributes of each ``ID`` in ``rows``, from the five prepared sources in order."""
-    return _finish(gather_attributes(rows, sources, "ID"))
+    return _finish(gather_attributes(rows, sources, "ID", flooded))
 
 
 def widen(rows: DataFrame, attributes: DataFrame, keyer: Keyer, how: str = "inner") -> DataFrame:
@@ -97,13 +117,31 @@ def panel_of(inspections: DataFrame, extracts: Extracts, keyer: Keyer, years: Co
 
     ``years`` is a condition on ``survey_year`` that holds for all their years.
     """
-    return widen(inspections, attributes_of(inspections, _sources(extracts, years)), keyer)
+    return widen(inspections, attributes_of(inspections, *_sources(extracts, years)), keyer)
+
+
+class PanelParts(NamedTuple):
+    """The two sides of the panel's last join, in clear text.
+
+    Some questions about the panel can be answered from these without making that join.
+    """
+
+    inspections: DataFrame
+    attributes: DataFrame
+
+
+def panel_parts(extracts: Extracts, first_year: int = layout.FIRST_YEAR) -> PanelParts:
+    """The prepared inspections from ``first_year`` on, and the attributes of their farm-years."""
+    inspections, sources = run_together(
+        lambda: prepare.prepare_inspections(extracts["inspections"], clear_text, first_year),
+        lambda: _sources(extracts, F.col("survey_year") >= first_year),
+    )
+    return PanelParts(inspections, attributes_of(inspections, *sources))
 
 
 def build_panel(extracts: Extracts, keyer: Keyer, first_year: int = layout.FIRST_YEAR) -> DataFrame:
-    """The 76-column panel of all inspections from ``first_year`` on, as one lazy plan."""
-    inspections = prepare.prepare_inspections(extracts["inspections"], clear_text, first_year)
-    return panel_of(inspections, extracts, keyer, F.col("survey_year") >= first_year)
+    """The 76-column panel of all inspections from ``first_year`` on."""
+    return widen(*panel_parts(extracts, first_year), keyer)
 
 
 def register_panel(
@@ -111,13 +149,13 @@ def register_panel(
 ) -> DataFrame:
     """The panel's 68 attributes for every registered farm-year, inspected or not."""
     recent = F.col("survey_year") >= first_year
-    raw_key = ["farm_no", "survey_year"]
-    register, *activities = _sources(extracts, recent, identified_only=True, keep=raw_key)
+    sources = _sources(extracts, recent, identified_only=True, keep=_RAW_KEY)
+    register, *activities = sources.tables
     farms = pseudonymize_entity(register, "farm_no", clear_text).selectExpr(
         "ID", "farm", "survey_year AS year", *layout.STRUCTURE_COLUMNS, *layout.NUTRIENT_COLUMNS
     )
-    keys = pseudonymize_key(extracts["farm_structure"].where(recent), *raw_key, clear_text)
-    return _finish(widen(farms, gather_attributes(keys, activities, "ID"), keyer))
+    keys = pseudonymize_key(extracts["farm_structure"].where(recent), *_RAW_KEY, clear_text)
+    return _finish(widen(farms, gather_attributes(keys, activities, "ID", sources.flooded), keyer))
 
 
 def farm_year_attributes(extracts: Extracts, first_year: int = layout.FIRST_YEAR) -> DataFrame:
@@ -126,7 +164,8 @@ def farm_year_attributes(extracts: Extracts, first_year: int = layout.FIRST_YEAR
     This serves inspections that are yet to come.
     """
     sources = _sources(extracts, F.col("survey_year") >= first_year)
-    return attributes_of(union_sources(*(source.select("ID") for source in sources)), sources)
+    known = union_sources(*(table.select("ID") for table in sources.tables))
+    return attributes_of(known, *sources)
 
 
 def panel_levels(extracts: Extracts, first_year: int = layout.FIRST_YEAR) -> DataFrame:
@@ -172,7 +211,7 @@ def level_usage(store: PanelStore) -> DataFrame:
     texts = store.rows().selectExpr(*(f"string({name}) AS {name}" for name in columns))
     level = ["column_name", "level"]
     used = unpivot(texts, [], columns, "level").groupBy(*level).agg(F.count("*").alias("row_count"))
-    return left_enrich_default(store.levels(), used, level, 0)
+    return left_enrich_default(store.levels(), used, level, 0, unique=True)
 
 
 def pack_blocks(panel: DataFrame) -> DataFrame:

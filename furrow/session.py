@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM does not compile longer methods, so Spark should not generate them for wide rows.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One panel build nearly fills the default cache of 100 generated classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Sketches are kept per crop and year; with the default of 128 groups, tasks would sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Recording the Python call site of every column makes wide plans slow to build.

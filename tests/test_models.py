@@ -18,8 +18,14 @@ from furrow.plans.panel import build_panel
 from furrow.plans.sql import PANEL
 from furrow.sources.extracts import Extracts
 from furrow.workspace import materialize
-from tests.support import area_under_curve, assert_same_rows, expected, hashed, rows_of
-from tests.test_splits import assert_four_fifths_of_the_farms_train
+from tests.support import (
+    area_under_curve,
+    assert_four_fifths_of_the_farms_train,
+    assert_same_rows,
+    expected,
+    hashed,
+    rows_of,
+)
 
 IDENTIFIED = f"""
 SELECT farm_no, theme, result = 'Fail' AS failed FROM {JUDGED_INSPECTIONS}
@@ -169,7 +175,6 @@ def test_a_theme_with_one_result_and_constant_predictors_is_scored(spark, tmp_pa
 def test_importance_finds_the_predictors_that_decide(spark):
     rows = spark.range(4000).selectExpr(
         "string(id DIV 4) AS farm",
-        "date_add(DATE '2020-01-01', int(id % 300)) AS date",
         "if(id % 50 = 0, double('nan'), pmod(hash(id, 1), 100)) AS LN",
         "double(pmod(hash(id, 2), 100)) AS GVE",
         "nullif(chr(65 + pmod(hash(id, 3), 4)), 'D') AS canton",
@@ -181,6 +186,12 @@ def test_importance_finds_the_predictors_that_decide(spark):
     assert ranked[1].importance > 0.05 > abs(ranked[2].importance)
 
 
+def test_every_panel_predictor_gets_a_place(spark, tables):
+    ranked = queries.risk_importance(spark, tables).orderBy("place").toPandas()
+    assert sorted(ranked.column_name) == sorted(failure.PANEL_PREDICTORS)
+    assert list(ranked.place) == list(range(1, 73)) and ranked.importance.is_monotonic_decreasing
+
+
 def test_each_cantons_riskiest_tenth_is_selected(spark, tables, tmp_path):
     ranked = queries.rank_farms_for_inspection(spark, tables, str(tmp_path))
     listed = f"""SELECT farm_no, canton FROM {FIRST_REGISTER_ROWS}

@@ -2,7 +2,7 @@
 
 import pytest
 
-from furrow.operators import queries, sql
+from furrow.operators import joins, queries, sql
 from tests.support import assert_same_rows, expected, hashed, job_name, rows_of
 
 STATEMENTS = {
@@ -43,6 +43,12 @@ def test_step_returns_what_its_sql_states(spark, tables, job):
     assert_same_rows(job(spark, tables), hashed(expected(tables, STATEMENTS[job])))
 
 
+@pytest.mark.parametrize("job", [queries.left_enrich, queries.bridge_join], ids=job_name)
+def test_joins_give_the_same_rows_when_keys_flood(spark, awkward_tables, monkeypatch, job):
+    monkeypatch.setattr(joins, "FLOOD_ROWS", 2)
+    assert_same_rows(job(spark, awkward_tables), expected(awkward_tables, STATEMENTS[job]))
+
+
 def test_four_fifths_of_the_crop_farms_are_drawn(spark, tables):
     sample = queries.sample_groups(spark, tables)
     counts = "SELECT farm_no, count(*) row_count FROM crop_areas WHERE farm_no NOTNULL GROUP BY 1"

@@ -3,8 +3,8 @@
 import pytest
 
 from furrow.functions.pseudonyms import DEMO_KEY, SECOND_DEMO_KEY
-from furrow.plans import queries, sql
-from furrow.plans.panel import build_panel
+from furrow.operators import joins
+from furrow.plans import panel, queries, sql
 from furrow.sources.extracts import Extracts
 from tests.support import assert_same_rows, expected, hashed, job_name, unpacked
 
@@ -33,7 +33,15 @@ def test_rotation_pairs_old_with_new_pseudonyms(spark, tables):
     assert_same_rows(queries.rotate_pseudonyms(spark, tables), both)
 
 
+def test_the_way_for_flooded_keys_gives_the_same_panel(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(joins, "FLOOD_ROWS", 3)
+    for job in (queries.build_panel, queries.register_panel):
+        wanted = hashed(expected(awkward_tables, STATEMENTS[job]))
+        assert_same_rows(unpacked(job(spark, awkward_tables)), wanted)
+
+
 def test_a_source_without_a_required_column_is_refused(spark, sample_tables):
     extracts = Extracts.from_tables(spark, sample_tables)
+    incomplete = extracts.replace(land_use=extracts["land_use"].drop("grass_area"))
     with pytest.raises(ValueError, match="land_use lacks .*grass_area"):
-        build_panel(extracts.replace(land_use=extracts["land_use"].drop("grass_area")), DEMO_KEY)
+        panel.build_panel(incomplete, DEMO_KEY)

@@ -53,6 +53,19 @@ def test_a_flood_of_copies_is_split_over_tasks(spark, settings, extracts, job):
     assert "SortMergeJoin(skew=true)" in plan_of(result)
 
 
+@pytest.mark.parametrize(
+    "source, measure, column",
+    [("land_use", "trees", "trees"), ("nutrient_flows", "hof_mg", "hofMg")],
+)
+def test_a_flood_in_a_source_is_split_too(spark, settings, extracts, source, measure, column):
+    flood = spark.range(20_000, numPartitions=8).selectExpr("2024 survey_year", f"id / 7 {measure}")
+    flooded = materialize(extracts[source].unionByName(flood, True), "flooded")
+    settings(AS_IF_LARGE)
+    result = build_panel(extracts.replace(**{source: flooded}), DEMO_KEY).select("date", column)
+    result.toArrow()
+    assert "SortMergeJoin(skew=true)" in plan_of(result)
+
+
 def test_the_panel_prunes_at_the_scans_and_hashes_once(settings, extracts):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
     plan = plan_of(build_panel(extracts, DEMO_KEY))

@@ -4,9 +4,12 @@ from datetime import date
 from math import inf, nan
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from furrow.layout import OUTCOME_LABELS
 from furrow.operators import cleaning, columns
+from tests.plain_files import typed
 from tests.support import assert_same_values, values_of
 
 
@@ -30,6 +33,17 @@ def test_numbers(convert):
     convert(lambda df, name: cleaning.parse_numeric(df, [name]), "string", cases)
 
 
+PIECES = ["0", "17", ".", "e", "E", "+", "-", "'", " ", "\t", "\n", "Inf", "NaN", "d", "x", ","]
+
+
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=5).map("".join), min_size=50))
+def test_numbers_read_as_in_plain_python(spark, texts):
+    df = spark.createDataFrame([(text,) for text in texts], "text string")
+    wanted = [typed(text, "double") for text in texts]
+    assert_same_values(values_of(cleaning.parse_numeric(df, ["text"])), wanted)
+
+
 def test_years_are_cut_toward_zero_and_zero_is_unknown(convert):
     def operator(df, name):
         return cleaning.sentinel_to_null(cleaning.parse_integer(df, [name]), [name])
