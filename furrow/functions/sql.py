@@ -1,6 +1,6 @@
 """The rules for reading values, stated a second time as DuckDB SQL.
 
-The ``sql`` module of each package says with these what its jobs return, in the plainest way
+The other ``sql`` modules say with these what their jobs return, in the plainest way
 and without regard to scale. The tests compare the jobs with those statements. DuckDB has no
 BLAKE2b, so keys appear there as the clear text that the jobs hash.
 """

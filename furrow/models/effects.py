@@ -144,9 +144,9 @@ def _fit_theme_effects(farms: DataFrame, themes: list[str], coupled: int) -> np.
         slope, curvature = (np.bincount(fit.theme, x, count) for x in (fit.slope, fit.curvature))
         sums += np.r_[slope, curvature, (by_farm.T @ by_farm).ravel()]
 
-    # With all themes coupled the error after a step is about its square, otherwise its size.
-    tolerance = 1e-5 if coupled == count else 1e-9
-    for _ in range(MAX_PASSES):
+    # With all themes coupled each pass squares the error; otherwise it only shrinks by a factor.
+    tolerance, passes = (1e-5, MAX_PASSES) if coupled == count else (1e-9, 20 * MAX_PASSES)
+    for _ in range(passes):
         sums = sum_over_tasks(farms.select("record"), (2 * count + coupled**2,), add_batch)
         slope, curvature = sums[:count] + effects, sums[count : 2 * count] + 1
         hessian = np.diag(curvature[:coupled]) - sums[2 * count :].reshape(coupled, coupled)
@@ -155,4 +155,4 @@ def _fit_theme_effects(farms: DataFrame, themes: list[str], coupled: int) -> np.
         effects += _damped(step)
         if np.abs(step).max(initial=0) < tolerance:
             return effects
-    raise ArithmeticError(f"The theme effects did not converge in {MAX_PASSES} passes.")
+    raise ArithmeticError(f"The theme effects did not converge in {passes} passes.")
