@@ -8,6 +8,7 @@ from furrow.functions.pseudonyms import DEMO_KEY, Pseudonymizer, clear_text
 from furrow.layout import CURRENT_YEAR
 from furrow.models import crop_mix, effects, failure, importance, planning, weighting
 from furrow.plans.panel import build_panel
+from furrow.plans.prepare import prepare_inspections
 from furrow.sources.extracts import Extracts
 from furrow.workspace import scratch_path
 
@@ -19,8 +20,12 @@ def predict_failure(
     spark: SparkSession, tables: str, key: Pseudonymizer = DEMO_KEY, output: str | None = None
 ) -> DataFrame:
     """Train a pass or fail model on the whole panel, store it, and score all labelled rows."""
-    panel = build_panel(Extracts.from_tables(spark, tables), key)
-    return failure.predict_failure(panel, output or scratch_path(spark, "model"))
+    extracts = Extracts.from_tables(spark, tables)
+    return failure.predict_failure(
+        build_panel(extracts, key),
+        output or scratch_path(spark, "model"),
+        inspections=prepare_inspections(extracts["inspections"], key),
+    )
 
 
 def predict_failure_per_theme(
@@ -47,8 +52,11 @@ def cross_validate_by_farm(
 
 def risk_importance(spark: SparkSession, tables: str) -> DataFrame:
     """All panel predictors, ranked by how much a random forest needs them for unseen farms."""
-    panel = build_panel(Extracts.from_tables(spark, tables), clear_text)
-    return importance.permutation_importance(panel)
+    extracts = Extracts.from_tables(spark, tables)
+    return importance.permutation_importance(
+        build_panel(extracts, clear_text),
+        inspections=prepare_inspections(extracts["inspections"], clear_text),
+    )
 
 
 def risk_coefficients(spark: SparkSession, tables: str) -> DataFrame:
