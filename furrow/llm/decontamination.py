@@ -3,8 +3,8 @@
 Every run of ``k`` words is hashed, and each window of hashes keeps its smallest (Schleimer,
 Wilkerson and Aiken, "Winnowing: local algorithms for document fingerprinting", 2003). The choice
 depends only on the words in the window, so a document and an item that share a whole window keep
-the same fingerprint in it. Equal fingerprints are then extended word by word in both directions,
-which confirms the match and gives its span.
+the same fingerprint in it. Only documents with such seeds are read again, to extend them word by
+word in both directions, which confirms a match and gives its span.
 """
 
 from __future__ import annotations
@@ -23,8 +23,10 @@ from furrow.llm.tables import (
 )
 from furrow.workspace import scratch_path, scratch_scope
 
-# Digits, letters and everything beyond ASCII.
-WORD = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
+# Digits, letters and everything beyond ASCII. Java tests listed characters faster than ranges.
+WORD = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
+# A mark is a fingerprint followed by this many bits of its position, so ties go to the leftmost.
+POSITION_BITS = 30
 
 
 def find_contamination(
@@ -45,7 +47,7 @@ def find_contamination(
     side = findings.join_side(96 + 32 * F.size("spans") + 16 * F.size("item_ids") + listed_bytes)
     spans = F.coalesce("found.spans", F.array())
     n_hit = F.aggregate(spans, F.lit(0), lambda words, span: words + span.stop - span.start)
-    n_words = F.coalesce(F.regexp_count("doc.text", F.lit(f"({WORD})")), F.lit(0))
+    n_words = F.coalesce(F.regexp_count("doc.text", F.lit(WORD)), F.lit(0))
     return beside_documents(docs, side).select(
         "doc.doc_id",
         n_words.cast("bigint").alias("n_words"),
@@ -63,35 +65,30 @@ def drop_contaminated(
     return beside_documents(docs, keys.join_side(), "left_anti")
 
 
-def winnow(texts: DataFrame, gram: int, reach: int) -> DataFrame:
-    """Fingerprint ``words`` such that any run of ``guarantee`` words holds a fingerprint.
-
-    Replaces ``words`` by ``fingerprint``, its ``position``, and up to ``reach`` words each that
-    lie ``ahead`` of that position and, nearest first, ``behind`` it.
-    """
-    others = [name for name in texts.columns if name != "words"]
+def winnow(texts: DataFrame, gram: int) -> DataFrame:
+    """Add the ``marks`` of ``words``, such that every run of ``guarantee`` words has one."""
     k = f"least({gram}, guarantee)"
+    mark = f"(xxhash64(guarantee, slice(words, i + 1, {k})) & {-(2**POSITION_BITS)}L) | i"
     hashed = texts.selectExpr(
-        "*",
-        f"guarantee - {k} + 1 AS width",
-        f"transform(words, (word, i) -> xxhash64(slice(words, i + 1, {k}))) AS hashes",
-    )
-    starts = "IF(size(words) >= guarantee, sequence(0, size(words) - guarantee), NULL)"
-    windows = hashed.selectExpr("*", f"explode({starts}) AS start")
-
-    def smallest(start: str) -> str:
-        in_window = f"slice(hashes, {start} + 1, width)"
-        return f"int({start} + array_position({in_window}, array_min({in_window})) - 1)"
-
-    chosen = windows.withColumn("position", F.expr(smallest("start")))
-    return chosen.where(f"IF(start = 0, true, position <> {smallest('start - 1')})").selectExpr(
-        *others,
-        "hashes[position] AS fingerprint",
-        "position",
-        f"slice(words, position + 1, {reach}) AS ahead",
-        f"reverse(slice(words, greatest(position - {reach}, 0) + 1, least(position, {reach})))"
-        " AS behind",
+        "*", f"guarantee - {k} + 1 AS width", f"transform(words, (word, i) -> {mark}) AS hashes"
     )
+    starts = "IF(size(hashes) >= guarantee, sequence(1, size(hashes) - guarantee + 1), NULL)"
+    smallest = f"transform({starts}, start -> array_min(slice(hashes, start, width)))"
+    return hashed.selectExpr(*texts.columns, f"array_distinct({smallest}) AS marks")
+
+
+def _in_context(marked: DataFrame, reach: int) -> DataFrame:
+    """A row for each mark, with up to ``reach`` words ``ahead`` of it and, reversed, ``behind``.
+
+    Contexts are cut before the rows multiply, so that no row carries all words of its text.
+    """
+    place = f"int(mark & {2**POSITION_BITS - 1})"
+    behind = f"slice(words, greatest({place} - {reach}, 0) + 1, least({place}, {reach}))"
+    context = f"""named_struct(
+        'fingerprint', mark >> {POSITION_BITS}, 'position', {place},
+        'ahead', slice(words, {place} + 1, {reach}), 'behind', reverse({behind}))"""
+    others = [name for name in marked.columns if name not in ("words", "marks")]
+    return marked.selectExpr(*others, f"inline(transform(marks, mark -> {context}))")
 
 
 def _findings(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> Stored:
@@ -102,15 +99,10 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
     result_path = scratch_path(spark, "contamination")
     with scratch_scope(spark):
         passages = store(_passages(benchmark, window, gram), "passages")
-        guarantees = passages.rows.agg(F.collect_set("guarantee")).first()[0] or [window]
-        texts = keyed_texts(docs).select(*DOCUMENT_KEY, _words("text").alias("words"))
-        texts = texts.withColumn("guarantee", F.explode(F.lit(sorted(guarantees))))
-
         context = F.concat("item_ahead", "item_behind")
         row_bytes = 96 + 16 * F.size(context) + F.octet_length(F.array_join(context, ""))
-        seeds = winnow(texts, gram, window).join(
-            passages.join_side(row_bytes), ["guarantee", "fingerprint"]
-        )
+        seeded = _in_context(_seeded(docs, passages, gram), window)
+        seeds = seeded.join(passages.join_side(row_bytes), "fingerprint")
         extended = seeds.withColumns(
             {
                 "start": F.col("position") - _common_length("behind", "item_behind", window),
@@ -125,6 +117,20 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
         return store_at(_merge_pieces(collected), result_path)
 
 
+def _seeded(docs: DataFrame, passages: Stored, gram: int) -> DataFrame:
+    """The key and ``words`` of each document with ``marks`` whose fingerprint a passage has."""
+    guarantees = F.lit(passages.rows.agg(F.collect_set("guarantee")).first()[0]).cast("array<int>")
+    texts = keyed_texts(docs).select(*DOCUMENT_KEY, _words("text").alias("words"))
+    winnowed = winnow(texts.withColumn("guarantee", F.explode(guarantees)), gram)
+    # For a plain explode, Spark would compute the marks twice more, to filter out empty arrays.
+    marks = winnowed.select(*DOCUMENT_KEY, F.explode_outer("marks").alias("mark"))
+    known = Stored(passages.rows.select("fingerprint")).join_side(16)
+    seeds = marks.join(known, F.expr(f"mark >> {POSITION_BITS} = fingerprint"), "left_semi")
+    seeds = store(seeds.groupBy(*DOCUMENT_KEY).agg(F.collect_set("mark").alias("marks")), "seeds")
+    found = beside_documents(docs, seeds.join_side(64 + 8 * F.size("marks")), "inner")
+    return found.select("found.*", _words("doc.text").alias("words"))
+
+
 def _words(text: str) -> Column:
     return F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
 
@@ -139,7 +145,8 @@ def _passages(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
     items = benchmark.select("item_id", _words("text").alias("words"))
     items = items.withColumn("needed", F.least(F.size("words"), F.lit(window))).where("needed > 0")
     guarantee = F.array_max(F.filter(halves, lambda length: length <= F.col("needed")))
-    passages = winnow(items.withColumn("guarantee", guarantee), gram, window).drop("position")
+    marked = winnow(items.withColumn("guarantee", guarantee), gram)
+    passages = _in_context(marked, window).drop("position")
     return passages.withColumnsRenamed({"ahead": "item_ahead", "behind": "item_behind"}).distinct()
 
 
