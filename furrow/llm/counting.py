@@ -52,16 +52,17 @@ def add_up(keys: np.ndarray, counts: np.ndarray) -> Tally:
 
 def map_with_totals(
     docs: DataFrame,
-    count: Callable[[pa.RecordBatch], Tally],
-    finish: Callable[[pa.RecordBatch, Tally], pa.Table],
+    count: Callable[[pa.RecordBatch], tuple[pa.RecordBatch, Tally]],
+    finish: Callable[[pa.RecordBatch, np.ndarray], pa.Table],
     schema: str,
     key_bits: int,
     columns: int = 1,
 ) -> Stored:
-    """Sum ``count(chunk)`` over all chunks of ``docs``, and store each ``finish(chunk, totals)``.
+    """Sum the tallies of all chunks of ``docs``, and store each ``finish(kept, totals)``.
 
-    Keys must be spread evenly below ``2 ** key_bits``, with ``columns`` counts each. The totals
-    that a chunk gets cover its own keys, except those used just once in the whole corpus.
+    ``count(chunk)`` returns what must be ``kept`` of a chunk, and its tally. Keys must be spread
+    evenly below ``2 ** key_bits``, with ``columns`` counts each. ``totals`` has a row for each key
+    of the chunk's tally, in order; it is zero for a key that the whole corpus uses just once.
     """
     spark = docs.sparkSession
     result_path = scratch_path(spark, "counted")
@@ -70,19 +71,18 @@ def map_with_totals(
         ranges = chunks.total("n_keys") // KEYS_PER_RANGE + 1
         span = min(2**key_bits // ranges + 1, 2**31)
 
-        totals = store(_totals(_arrays(chunks.rows, span, with_counts=True), columns), "totals")
-        release_shuffles(spark)
-        questions = _arrays(chunks.rows, span, with_counts=False)
-        lookups = chunks.count // CHUNKS_PER_LOOKUP + 1
-        answers = store(_answers(questions, totals.rows, lookups, columns), "answers")
+        answers_path = scratch_path(spark, "answers")
+        with scratch_scope(spark):
+            totals = store(_totals(_arrays(chunks.rows, span, with_counts=True), columns), "totals")
+            release_shuffles(spark)
+            questions = _arrays(chunks.rows, span, with_counts=False)
+            lookups = chunks.count // CHUNKS_PER_LOOKUP + 1
+            answers = store_at(_answers(questions, totals.rows, lookups, columns), answers_path)
         release_shuffles(spark)
 
         def finish_chunk(chunk: pa.Table, answered: pa.Table) -> pa.Table:
-            answered = answered.sort_by("key_range")
-            keys, counts = _tally_of(answered, columns)
-            lengths = pc.list_value_length(answered["keys"]).to_numpy()
-            keys = keys + np.repeat(answered["key_range"].to_numpy() * span, lengths)
-            return finish(_unpack(chunk["documents"][0]), Tally(keys, counts))
+            counts = flat_values(answered.sort_by("key_range")["counts"])
+            return finish(_unpack(chunk["documents"][0]), counts.reshape(-1, columns))
 
         by_chunk = chunks.rows.select("chunk", "documents").groupBy("chunk")
         met = by_chunk.cogroup(answers.rows.groupBy("chunk"))
@@ -91,13 +91,13 @@ def map_with_totals(
     return result
 
 
-def _counted_chunks(docs: DataFrame, count: Callable[[pa.RecordBatch], Tally]) -> DataFrame:
+def _counted_chunks(docs: DataFrame, count: Callable) -> DataFrame:
     def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks_of(batches):
-            keys, counts = count(chunk)
+            kept, (keys, counts) = count(chunk)
             gaps = pa.record_batch({"gap": np.diff(keys, prepend=0)})
             flat_counts = pa.record_batch({"count": counts.ravel()})
-            packed = [[_pack(part)] for part in (chunk, gaps, flat_counts)]
+            packed = [[_pack(part)] for part in (kept, gaps, flat_counts)]
             yield pa.record_batch([*packed, [len(keys)]], ["documents", "gaps", "counts", "n_keys"])
 
     schema = "documents binary, gaps binary, counts binary, n_keys bigint"
@@ -147,24 +147,15 @@ def _totals(arrays: DataFrame, columns: int) -> DataFrame:
 
 def _answers(questions: DataFrame, totals: DataFrame, lookups: int, columns: int) -> DataFrame:
     def answer(asked: pa.Table, total: pa.Table) -> pa.Table:
-        keys, counts = _tally_of(total, columns)
-        places = find_sorted(keys, flat_values(asked["keys"]))
-        known = places < len(keys)
-        offsets = offsets_of(known)[offsets_of(pc.list_value_length(asked["keys"]).to_numpy())]
-        found = places[known]
-        return pa.table(
-            {
-                "chunk": asked["chunk"],
-                "key_range": asked["key_range"],
-                "keys": pa.ListArray.from_arrays(offsets, keys[found]),
-                "counts": pa.ListArray.from_arrays(offsets * columns, counts[found].ravel()),
-            }
-        )
+        counts = _tally_of(total, columns).of(flat_values(asked["keys"])).ravel()
+        offsets = offsets_of(pc.list_value_length(asked["keys"]).to_numpy()) * columns
+        answered = asked.select(["chunk", "key_range"])
+        return answered.append_column("counts", pa.ListArray.from_arrays(offsets, counts))
 
     salted = questions.withColumn("salt", F.pmod(F.hash("chunk"), F.lit(lookups)))
     copied = totals.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(lookups - 1))))
     met = salted.groupBy("key_range", "salt").cogroup(copied.groupBy("key_range", "salt"))
-    return met.applyInArrow(answer, f"chunk bigint, {_ARRAYS}")
+    return met.applyInArrow(answer, "chunk bigint, key_range bigint, counts array<bigint>")
 
 
 def _tally_of(arrays: pa.Table | pa.RecordBatch, columns: int) -> Tally:

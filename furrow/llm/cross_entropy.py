@@ -13,15 +13,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.batches import (
     chunks_of,
     find_sorted,
+    flat_values,
     hash_words,
     offsets_of,
     plain_words,
+    run_starts,
     utf8_texts,
 )
 from furrow.llm.counting import Tally, add_up, map_with_totals
@@ -112,17 +115,23 @@ class _Words(NamedTuple):
         in_target = np.repeat(chunk["is_target"].to_numpy(zero_copy_only=False), lengths)
         return cls(coded.dictionary.to_numpy(), coded.indices.to_numpy(), lengths, in_target)
 
-    def bigrams(self, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-        """The token id before each word, and its own."""
-        tokens = find_sorted(vocabulary.words, self.distinct)[self.codes]
-        previous = np.roll(tokens, 1)
-        previous[offsets_of(self.lengths)[:-1][self.lengths > 0]] = len(vocabulary.words) + 1
-        return previous, tokens
 
-    @property
-    def weights(self) -> np.ndarray:
-        """What each word adds to the background and to the target."""
-        return np.column_stack([np.ones_like(self.in_target), self.in_target])
+class _Bigrams(NamedTuple):
+    """For each token of a chunk: its row, the token before, and what it adds to each model."""
+
+    owners: np.ndarray
+    previous: np.ndarray
+    tokens: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, tokenized: pa.RecordBatch, vocabulary: Vocabulary) -> _Bigrams:
+        owners = pc.list_parent_indices(tokenized["tokens"]).to_numpy()
+        tokens = flat_values(tokenized["tokens"]).astype(np.int64)
+        previous = np.roll(tokens, 1)
+        previous[run_starts(owners)] = len(vocabulary.words) + 1
+        in_target = tokenized["is_target"].to_numpy(zero_copy_only=False)[owners]
+        return cls(owners, previous, tokens, np.column_stack([np.ones_like(in_target), in_target]))
 
 
 def learn_vocabulary(marked: DataFrame, min_share: float) -> Vocabulary:
@@ -151,38 +160,41 @@ def learn_vocabulary(marked: DataFrame, min_share: float) -> Vocabulary:
     return Vocabulary(known["word"].to_numpy(), np.vstack([uses, [0, 0]]), contexts)
 
 
-def _count_bigrams(chunk: pa.RecordBatch, vocabulary: Vocabulary) -> Tally:
+def _count_bigrams(chunk: pa.RecordBatch, vocabulary: Vocabulary) -> tuple[pa.RecordBatch, Tally]:
     words = _Words.of(chunk)
-    return add_up(vocabulary.bigram_keys(*words.bigrams(vocabulary)), words.weights)
+    ids = find_sorted(vocabulary.words, words.distinct).astype(np.int32)[words.codes]
+    tokens = pa.ListArray.from_arrays(offsets_of(words.lengths), ids)
+    tokenized = chunk.drop_columns("text").append_column("tokens", tokens)
+    _, *pairs, weights = _Bigrams.of(tokenized, vocabulary)
+    return tokenized, add_up(vocabulary.bigram_keys(*pairs), weights)
 
 
-def _losses(chunk: pa.RecordBatch, vocabulary: Vocabulary, totals: Tally) -> pa.Table:
-    words = _Words.of(chunk)
-    previous, tokens = words.bigrams(vocabulary)
-    keys = vocabulary.bigram_keys(previous, tokens)
-    owners, weights = np.repeat(np.arange(len(chunk)), words.lengths), words.weights
+def _losses(chunk: pa.RecordBatch, vocabulary: Vocabulary, totals: np.ndarray) -> pa.Table:
+    owners, previous, tokens, weights = _Bigrams.of(chunk, vocabulary)
+    lengths = np.bincount(owners, minlength=len(chunk))
+    _, pairs = np.unique(vocabulary.bigram_keys(previous, tokens), return_inverse=True)
 
     def elsewhere(counts: np.ndarray, values: np.ndarray) -> np.ndarray:
         return np.maximum(counts - _uses_by_owner(owners, values)[:, None] * weights, 0)
 
     sizes = vocabulary.uses.sum(axis=0)
     scale = sizes[TARGET] / np.maximum(sizes, 1)
-    other_tokens = sizes - words.lengths[owners, None] * weights
+    other_tokens = sizes - lengths[owners, None] * weights
     unigram = scale * elsewhere(vocabulary.uses[tokens], tokens) + 1
     unigram /= scale * other_tokens + len(vocabulary.words) + 1
-    bigram = scale * elsewhere(totals.of(keys), keys) + PRIOR_WEIGHT * unigram
+    bigram = scale * elsewhere(totals[pairs], pairs) + PRIOR_WEIGHT * unigram
     bigram /= scale * elsewhere(vocabulary.contexts[previous], previous) + PRIOR_WEIGHT
 
     def mean_loss(model: int) -> pa.Array:
         bits = np.bincount(owners, -np.log2(bigram[:, model]), len(chunk))
-        undefined = (words.lengths == 0) | (sizes[TARGET] == 0)
-        return pa.array(bits / np.maximum(words.lengths, 1), mask=undefined)
+        undefined = (lengths == 0) | (sizes[TARGET] == 0)
+        return pa.array(bits / np.maximum(lengths, 1), mask=undefined)
 
     return pa.table(
         {
             "doc_id": chunk["doc_id"].cast(pa.int64()),
             "is_target": chunk["is_target"],
-            "n_tokens": words.lengths,
+            "n_tokens": lengths,
             "target_loss": mean_loss(TARGET),
             "background_loss": mean_loss(BACKGROUND),
         }
@@ -191,9 +203,5 @@ def _losses(chunk: pa.RecordBatch, vocabulary: Vocabulary, totals: Tally) -> pa.
 
 def _uses_by_owner(owners: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For each position, how often its value occurs among those of the same owner."""
-
-    def codes(numbers: np.ndarray) -> np.ndarray:
-        return pa.array(numbers).dictionary_encode().indices.to_numpy()
-
-    pairs = codes(owners << 32 | codes(values))
-    return np.bincount(pairs)[pairs]
+    codes = pa.array(owners << 32 | values).dictionary_encode().indices.to_numpy()
+    return np.bincount(codes)[codes]

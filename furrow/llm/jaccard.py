@@ -107,15 +107,16 @@ class _Profiler:
     threshold: Fraction
     key_bits: int
 
-    def count(self, chunk: pa.RecordBatch) -> Tally:
+    def count(self, chunk: pa.RecordBatch) -> tuple[pa.RecordBatch, Tally]:
         keys = np.sort(self._sets_and_keys(chunk)[1])
         starts = run_starts(keys)
-        return Tally(keys[starts], np.diff(starts, append=len(keys))[:, None])
+        return chunk, Tally(keys[starts], np.diff(starts, append=len(keys))[:, None])
 
-    def profile(self, chunk: pa.RecordBatch, totals: Tally) -> pa.Table:
+    def profile(self, chunk: pa.RecordBatch, totals: np.ndarray) -> pa.Table:
         sets, keys = self._sets_and_keys(chunk)
         sizes = [len(shingles) for shingles in sets]
-        others = np.split(np.maximum(totals.of(keys)[:, 0] - 1, 0), offsets_of(sizes)[1:-1])
+        uses = totals[np.unique(keys, return_inverse=True)[1], 0]
+        others = np.split(np.maximum(uses - 1, 0), offsets_of(sizes)[1:-1])
         digests, n_own, matches, centrality, ordered = zip(*map(self._describe, sets, others))
         return pa.table(
             {
