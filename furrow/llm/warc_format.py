@@ -60,4 +60,5 @@ def http_payload(message: bytes) -> bytes | None:
     if not separator:
         return None
     is_chunked = parse_fields(head).get("transfer-encoding", "").lower().endswith("chunked")
-    return unframe_chunks(body) if is_chunked else body
+    # Revisits keep only the head of their response.
+    return unframe_chunks(body) if is_chunked and body else body
