@@ -211,4 +211,5 @@ _ACTIVITY_COLUMNS = (*NUTRIENT_COLUMNS, "milk", *AREA_COLUMNS, *CROP_COLUMNS, *A
 ATTRIBUTE_COLUMNS = (*STRUCTURE_COLUMNS, *_ACTIVITY_COLUMNS)
 MEASURE_COLUMNS = (*REGISTER_MEASURES.values(), *_ACTIVITY_COLUMNS)
 PANEL_COLUMNS = (*INSPECTION_COLUMNS, *ATTRIBUTE_COLUMNS)
+PANEL_PREDICTORS = ("year", "type", "theme", "previous", *ATTRIBUTE_COLUMNS)
 PSEUDONYM_COLUMNS = ("ID", "farm")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -12,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.layout import FAIL, YES
-from furrow.models.logistic import MAX_PASSES, SINGLE_MODEL, Encoding, fit_logistic, logistic
+from furrow.models.logistic import SINGLE_MODEL, Encoding, fit_logistic
+from furrow.models.newton import MARGIN, MAX_PASSES, Weights, entries, logistic, sum_systems
 from furrow.operators.cleaning import parse_finite
-from furrow.operators.joins import lookup_join
-from furrow.operators.vectors import sum_over_tasks
+from furrow.operators.joins import lookup_join, union_sources
 from furrow.plans.records import (
     FARM_YEAR,
     first_register_rows,
@@ -24,12 +25,10 @@ from furrow.plans.records import (
     total_outcomes,
 )
 from furrow.sources.extracts import Extracts
-from furrow.workspace import collect_bounded, materialize, small_table
+from furrow.workspace import materialize, small_table
 
-MAX_THEMES = 1_000_000
-
-# Newton's method allows for how the commonest themes interact; stray ones are stepped alone.
-COUPLED_THEMES = 256
+# A farm with up to this many themes is gathered into one row.
+THEMES_PER_ROW = 64
 
 
 def risk_coefficients(extracts: Extracts) -> DataFrame:
@@ -56,54 +55,63 @@ def risk_coefficients(extracts: Extracts) -> DataFrame:
     row_count, failed = rows.agg(F.count("*"), F.count_if("is_failure")).first()
     ratios = []
     if 0 < failed < row_count:
+        encoding = Encoding(plain=list(terms))
         fitted = fit_logistic(
-            rows,
-            F.col("is_failure"),
-            Encoding(plain=list(terms)),
-            penalty=1,
-            intercept_penalty=0,
-            tolerance=1e-6,
+            rows, F.col("is_failure"), encoding, penalty=1, intercept_penalty=0, tolerance=1e-6
         )
-        odds = np.exp(fitted.coefficients[SINGLE_MODEL]).tolist()
+        odds = np.exp(fitted.coefficients[SINGLE_MODEL].of(encoding.dense_terms())).tolist()
         ratios = [(term, row_count, ratio) for term, ratio in zip(["intercept", *terms], odds)]
     schema = "term string, row_count bigint, odds_ratio double"
     return small_table(rows.sparkSession, ratios, schema)
 
 
-def farm_effects(extracts: Extracts, coupled_themes: int = COUPLED_THEMES) -> DataFrame:
+def farm_effects(extracts: Extracts, themes_per_row: int = THEMES_PER_ROW) -> DataFrame:
     """Every farm's factor on the odds of failing, allowing for how strict its themes are.
 
-    Log odds are a farm's effect plus a theme's, all under a unit ridge penalty. Given the
-    theme effects, each farm's effect is a problem of its own that its task solves. So only the
-    few theme effects are iterated, and no table of farm effects is shuffled along the way.
+    Log odds are a farm's effect plus a theme's, all under a unit ridge penalty. Given the theme
+    effects, a farm's effect is a problem of its own that its task solves, so Newton's method runs
+    on the themes alone. Only a farm with more themes than fit one row stays spread over tasks; its
+    effect is then one more term of that same system.
     """
     inspections = judged_inspections(extracts["inspections"]).where(
         "farm_no IS NOT NULL AND theme IS NOT NULL"
     )
-    record = F.collect_list(F.struct("theme", "inspection_count", "failed")).alias("record")
-    per_theme = outcome_counts(inspections, ["farm_no", "theme"])
-    farms = materialize(per_theme.groupBy("farm_no").agg(*total_outcomes(), record), "farms")
-
-    uses = farms.select(F.explode("record.theme").alias("theme")).groupBy("theme").count()
-    found = collect_bounded(uses, MAX_THEMES, "themes")
-    themes = [theme for theme, _ in sorted(found, key=lambda row: (-row[1], row[0]))]
-    theme_effects = _fit_theme_effects(farms, themes, min(coupled_themes, len(themes)))
+    cells = materialize(outcome_counts(inspections, ["farm_no", "theme"]), "cells")
+    farms = materialize(_farm_records(cells, themes_per_row), "farms")
+    effects = _fit_shared_effects(farms)
 
     def add_factor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            factor = np.exp(_fit_farms(batch["record"], themes, theme_effects).farm_effects)
-            yield batch.drop_columns("record").append_column("odds_factor", pa.array(factor))
+            factor = pa.array(np.exp(_fit_farms(batch, effects).farm_effects))
+            yield batch.drop_columns(["record", "farm_term"]).append_column("odds_factor", factor)
 
     schema = "farm_no bigint, inspection_count bigint, failed bigint, odds_factor double"
-    return farms.mapInArrow(add_factor, schema)
+    whole, spread = (
+        farms.where(f"farm_term IS {state}").mapInArrow(add_factor, schema)
+        for state in ("NULL", "NOT NULL")
+    )
+    return union_sources(whole, spread.groupBy("farm_no", "odds_factor").agg(*total_outcomes()))
+
+
+def _farm_records(cells: DataFrame, themes_per_row: int) -> DataFrame:
+    """Rows with a ``record`` of all themes of a farm, or of one if the farm has a ``farm_term``."""
+    cell = "struct(xxhash64('theme', theme) AS term, inspection_count, failed)"
+    large = cells.groupBy("farm_no").count().where(F.col("count") > themes_per_row)
+    large = materialize(large.select("farm_no"), "large-farms")
+    whole = lookup_join(cells, large, "farm_no", "left_anti").groupBy("farm_no")
+    spread = lookup_join(cells, large, "farm_no", "left_semi").selectExpr(
+        "*", f"array({cell}) AS record", "xxhash64('farm', farm_no) AS farm_term"
+    )
+    gathered = whole.agg(*total_outcomes(), F.expr(f"collect_list({cell}) AS record"))
+    return union_sources(gathered, spread.drop("theme"), fill_absent=True)
 
 
 class _FarmFit(NamedTuple):
-    """The best effect of each farm, and for each farm and theme the loss's two derivatives."""
+    """The effect of each row's farm, and for each of its themes the loss's two derivatives."""
 
     farm_effects: np.ndarray
-    farm: np.ndarray
-    theme: np.ndarray
+    row: np.ndarray
+    theme_terms: np.ndarray
     slope: np.ndarray
     curvature: np.ndarray
 
@@ -113,46 +121,54 @@ def _damped(step: np.ndarray) -> np.ndarray:
     return np.sign(step) * np.log1p(np.abs(step))
 
 
-def _fit_farms(records: pa.ListArray, themes: list[str], theme_effects: np.ndarray) -> _FarmFit:
-    farm = pc.list_parent_indices(records).to_numpy()
-    names, rows, failed = records.flatten().flatten()
-    theme = pc.index_in(names, pa.array(themes, names.type)).to_numpy()
-    rows, failed = rows.to_numpy(), failed.to_numpy()
-    effects = np.zeros(len(records))
+def _farm_terms(farms: pa.RecordBatch) -> np.ndarray:
+    return farms["farm_term"].fill_null(MARGIN).to_numpy()
+
+
+def _fit_farms(farms: pa.RecordBatch, shared: Weights) -> _FarmFit:
+    row = pc.list_parent_indices(farms["record"]).to_numpy()
+    terms, counts, failed = (field.to_numpy() for field in farms["record"].flatten().flatten())
+    theme_effects, effects = shared.of(terms), shared.of(_farm_terms(farms))
+    is_whole = _farm_terms(farms) == MARGIN
     for _ in range(MAX_PASSES):
-        chance = logistic(effects[farm] + theme_effects[theme])
-        slope, curvature = rows * chance - failed, rows * chance * (1 - chance)
-        step = -(np.bincount(farm, slope) + effects) / (np.bincount(farm, curvature) + 1)
+        chance = logistic(effects[row] + theme_effects)
+        slope, curvature = counts * chance - failed, counts * chance * (1 - chance)
+        step = -(np.bincount(row, slope) + effects) / (np.bincount(row, curvature) + 1) * is_whole
         if np.abs(step).max() < 1e-13:
             break
         effects += _damped(step)
-    return _FarmFit(effects, farm, theme, slope, curvature)
-
-
-def _fit_theme_effects(farms: DataFrame, themes: list[str], coupled: int) -> np.ndarray:
-    """Minimise the loss over the theme effects, with every farm effect kept at its best."""
-    count = len(themes)
-    effects = np.zeros(count)
-
-    def add_batch(sums: np.ndarray, batch: pa.RecordBatch) -> None:
-        fit = _fit_farms(batch["record"], themes, effects)
-        # A farm's effect absorbs part of any change in its themes' effects.
-        absorbed = fit.curvature / np.sqrt(np.bincount(fit.farm, fit.curvature) + 1)[fit.farm]
-        common = fit.theme < coupled
-        by_farm = np.zeros((len(batch), coupled))
-        by_farm[fit.farm[common], fit.theme[common]] = absorbed[common]
-        slope, curvature = (np.bincount(fit.theme, x, count) for x in (fit.slope, fit.curvature))
-        sums += np.r_[slope, curvature, (by_farm.T @ by_farm).ravel()]
-
-    # With all themes coupled each pass squares the error; otherwise it only shrinks by a factor.
-    tolerance, passes = (1e-5, MAX_PASSES) if coupled == count else (1e-9, 20 * MAX_PASSES)
-    for _ in range(passes):
-        sums = sum_over_tasks(farms.select("record"), (2 * count + coupled**2,), add_batch)
-        slope, curvature = sums[:count] + effects, sums[count : 2 * count] + 1
-        hessian = np.diag(curvature[:coupled]) - sums[2 * count :].reshape(coupled, coupled)
-        step = -slope / curvature
-        step[:coupled] = -np.linalg.solve(hessian, slope[:coupled])
-        effects += _damped(step)
-        if np.abs(step).max(initial=0) < tolerance:
+    return _FarmFit(effects, row, terms, slope, curvature)
+
+
+def _entries(farms: pa.RecordBatch, shared: Weights) -> Iterator[pa.Table]:
+    _, row, themes, slope, curvature = _fit_farms(farms, shared)
+    yield entries(0, themes, MARGIN, slope)
+    yield entries(0, themes, themes, curvature)
+
+    farm = _farm_terms(farms)[row]
+    is_spread = farm != MARGIN
+    for columns, values in ((MARGIN, slope), (farm, curvature), (themes, curvature)):
+        yield entries(0, farm, columns, values * is_spread)
+
+    # A whole farm's effect absorbs part of any change in the effects of each two of its themes.
+    absorbed = ~is_spread * curvature / np.sqrt(np.bincount(row, curvature) + 1)[row]
+    for gap in range(np.bincount(row).max()):
+        one = np.flatnonzero(row[gap:] == row[: len(row) - gap])
+        pair = np.sort([themes[one], themes[one + gap]], axis=0)
+        yield entries(0, *pair, -absorbed[one] * absorbed[one + gap])
+
+
+def _fit_shared_effects(farms: DataFrame) -> Weights:
+    """Minimise the loss over the shared terms, with each whole farm's effect kept at its best."""
+    records, effects = farms.select("record", "farm_term"), Weights()
+    for _ in range(MAX_PASSES):
+        systems = sum_systems(records, partial(_entries, shared=effects))
+        if not systems:
+            return effects
+        current = effects.of(systems[0].terms)
+        step = systems[0].step(current, penalty=1.0)
+        effects = Weights(systems[0].terms, current + _damped(step))
+        # Each pass squares the error.
+        if np.abs(step).max() < 1e-5:
             return effects
-    raise ArithmeticError(f"The theme effects did not converge in {passes} passes.")
+    raise ArithmeticError(f"The theme effects did not converge in {MAX_PASSES} passes.")

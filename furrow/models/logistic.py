@@ -1,35 +1,30 @@
 """Ridge logistic regression for many models at once, by Newton's method.
 
-One pass over the training rows serves every theme or fold: tasks add up the loss, gradient
-and Hessian of their rows, Spark sums these, and a small linear system gives each model's
-step. A handful of passes reach the optimum, where a fit per model would take dozens each.
+One pass over the training rows serves every theme or fold, and a handful of passes reach the
+optimum, where a fit per model would take dozens each. A model has terms only for the levels in
+its own rows, so no model depends on another's data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.files import read_json, write_json
-from furrow.operators.reshape import unpivot
-from furrow.operators.vectors import sum_over_tasks
+from furrow.models.newton import MARGIN, MAX_PASSES, System, Weights, entries, logistic, sum_systems
 
 SINGLE_MODEL = "all"
-MAX_LEVELS = 50
-MAX_PASSES = 100
+INTERCEPT = 0
 
-# The most sums that one pass returns; further models wait for the next pass.
-_MAX_SUMS = 10_000_000
-
-
-def logistic(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
+# A term's id is its predictor's position from 1, followed by this many bits that tell which it is.
+_TERM_BITS = 48
+# Models are fitted this many at a time, which bounds the sums that one pass returns.
+_MODELS_PER_PASS = 2_000
 
 
 @dataclass(frozen=True)
@@ -37,62 +32,57 @@ class Encoding:
     """How predictors become the terms of a model.
 
     ``plain`` columns are terms as they are. ``measures`` are compressed with asinh, which tames
-    unit slips, and have a second term for "not finite". ``levels`` gives each listed value of a
-    category a term; null, rare and unseen values have none.
+    unit slips, and have a second term for "not finite". Every level of the ``categories``, null
+    included, has a term of its own, known by a hash of the level; one unseen in training counts 0.
     """
 
     plain: Sequence[str] = ()
     measures: Sequence[str] = ()
-    levels: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    categories: Sequence[str] = ()
 
-    @classmethod
-    def learn(cls, rows: DataFrame, measures: Sequence[str], categories: Sequence[str]) -> Encoding:
-        """Encode ``measures`` and the most frequent levels that ``categories`` have in ``rows``."""
-        texts = rows.selectExpr(*(f"string({name}) AS {name}" for name in categories))
-        by_frequency = Window.partitionBy("column_name").orderBy(F.desc("count"), "level")
-        frequent = (
-            unpivot(texts, [], categories, "level")
-            .where(F.isnotnull("level"))
-            .groupBy("column_name", "level")
-            .count()
-            .withColumn("place", F.row_number().over(by_frequency))
-            .where(F.col("place") <= MAX_LEVELS)
-        )
-        levels = {name: [] for name in categories}
-        for row in sorted(frequent.collect()):
-            levels[row.column_name].append(row.level)
-        return cls(measures=list(measures), levels=levels)
-
-    def terms(self) -> list[tuple[str, str]]:
-        """The predictor and the description of every term, in order."""
-        return [
-            ("intercept", "value"),
-            *((name, "value") for name in self.plain),
-            *((name, "asinh") for name in self.measures),
-            *((name, "not finite") for name in self.measures),
-            *((name, f"= {level}") for name, levels in self.levels.items() for level in levels),
-        ]
+    @property
+    def predictors(self) -> list[str]:
+        return [*self.plain, *self.measures, *self.categories]
+
+    def first_terms(self, names: Sequence[str]) -> np.ndarray:
+        return np.array([self.predictors.index(name) + 1 for name in names], int) << _TERM_BITS
+
+    def dense_terms(self) -> np.ndarray:
+        """The ids of the terms that every row has, in the order of :meth:`dense`."""
+        measures = self.first_terms(self.measures)
+        return np.r_[INTERCEPT, self.first_terms(self.plain), measures, measures + 1]
 
     def inputs(self) -> list[str]:
-        """The SQL expressions whose values :meth:`matrix` takes."""
+        """The SQL expressions whose values the methods below take."""
         numbers = [f"double({name}) AS {name}" for name in (*self.plain, *self.measures)]
-        return numbers + [f"string({name}) AS {name}" for name in self.levels]
+        return numbers + [
+            f"{first} + pmod(xxhash64(string({name})), {2**_TERM_BITS}) AS {name}"
+            for name, first in zip(self.categories, self.first_terms(self.categories))
+        ]
+
+    def dense(self, batch: pa.RecordBatch) -> np.ndarray:
+        """The value of each dense term in each row of ``batch``."""
+        measures = _stacked(batch, self.measures, float)
+        finite = np.isfinite(measures)
+        plain = _stacked(batch, self.plain, float)
+        compressed = np.arcsinh(np.where(finite, measures, 0))
+        return np.vstack([np.ones(len(batch)), plain, compressed, ~finite])
 
-    def matrix(self, batch: pa.RecordBatch) -> np.ndarray:
-        """One row of terms for each row of ``batch``."""
+    def levels(self, batch: pa.RecordBatch) -> np.ndarray:
+        """The term of each category in each row of ``batch``."""
+        return _stacked(batch, self.categories, int)
 
-        def numbers(names: Sequence[str]) -> np.ndarray:
-            columns = [batch[name].to_numpy(zero_copy_only=False) for name in names]
-            return np.reshape(columns, (len(names), len(batch)))
+    def parts(self, batch: pa.RecordBatch, weights: Weights) -> np.ndarray:
+        """What each predictor adds to the log odds of each row."""
+        weighted = (weights.of(self.dense_terms())[:, None] * self.dense(batch))[1:]
+        numeric, not_finite = np.split(weighted, [len(self.plain) + len(self.measures)])
+        numeric[len(self.plain) :] += not_finite
+        return np.vstack([numeric, weights.of(self.levels(batch))])
 
-        measures = numbers(self.measures)
-        finite = np.isfinite(measures)
-        blocks = [np.ones(len(batch)), numbers(self.plain)]
-        blocks += [np.arcsinh(np.where(finite, measures, 0)), ~finite]
-        for name, levels in self.levels.items():
-            codes = pc.index_in(batch[name], pa.array(levels, batch[name].type)).fill_null(-1)
-            blocks.append(np.arange(len(levels))[:, None] == codes.to_numpy())
-        return np.vstack(blocks).T
+
+def _stacked(batch: pa.RecordBatch, names: Sequence[str], dtype: type) -> np.ndarray:
+    columns = [batch[name].to_numpy(zero_copy_only=False) for name in names]
+    return np.array(columns, dtype).reshape(len(names), len(batch))
 
 
 @dataclass(frozen=True)
@@ -100,17 +90,22 @@ class LogisticModels:
     """Named models that share one encoding."""
 
     encoding: Encoding
-    coefficients: Mapping[str, Sequence[float]]
+    coefficients: Mapping[str, Weights]
 
     def save(self, spark: SparkSession, path: str) -> None:
-        write_json(spark, path, {"terms": self.encoding.terms(), **asdict(self)})
+        listed = {name: [part.tolist() for part in own] for name, own in self.coefficients.items()}
+        write_json(spark, path, {"encoding": asdict(self.encoding), "coefficients": listed})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LogisticModels:
         stored = read_json(spark, path)
         if stored is None:
             raise FileNotFoundError(f"No model is stored at {path}.")
-        return cls(Encoding(**stored["encoding"]), stored["coefficients"])
+        coefficients = {
+            name: Weights(np.array(terms, int), np.array(values, float))
+            for name, (terms, values) in stored["coefficients"].items()
+        }
+        return cls(Encoding(**stored["encoding"]), coefficients)
 
     def probability(self, model: Column | None = None) -> Column:
         """Each row's probability under the model that ``model`` names; null if there is none."""
@@ -118,15 +113,27 @@ class LogisticModels:
 
         @F.arrow_udf("double")
         def score(rows: pa.Array) -> pa.Array:
-            batch = pa.RecordBatch.from_struct_array(rows)
-            terms, chances = encoding.matrix(batch), np.full(len(batch), np.nan)
+            batch, chances = pa.RecordBatch.from_struct_array(rows), np.full(len(rows), np.nan)
             for name, own in _rows_by_model(batch, coefficients):
-                chances[own] = logistic(terms[own] @ coefficients[name])
+                parts = encoding.parts(batch.take(own), coefficients[name])
+                chances[own] = logistic(coefficients[name].of(INTERCEPT) + parts.sum(axis=0))
             # Rounding gives equal rows equal scores, wherever they stand in a batch.
             return pa.array(chances.round(12), from_pandas=True)
 
         return score(F.struct(_model_name(model), *map(F.expr, encoding.inputs())))
 
+    def parts(self, predictors: Sequence[str], name: str = SINGLE_MODEL) -> Column:
+        """An array of what each of ``predictors`` adds to the log odds of one model."""
+        encoding, weights = self.encoding, self.coefficients[name]
+        order = [encoding.predictors.index(predictor) for predictor in predictors]
+
+        @F.arrow_udf("array<double>")
+        def divide(rows: pa.Array) -> pa.Array:
+            parts = encoding.parts(pa.RecordBatch.from_struct_array(rows), weights)[order]
+            return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(order), parts.T.ravel())
+
+        return divide(F.struct(*map(F.expr, encoding.inputs())))
+
 
 def _model_name(model: Column | None) -> Column:
     return (F.lit(SINGLE_MODEL) if model is None else model.cast("string")).alias("_model")
@@ -137,44 +144,45 @@ def _rows_by_model(batch: pa.RecordBatch, known: Mapping) -> Iterator[tuple[str,
     codes = names.indices.fill_null(-1).to_numpy()
     for code, name in enumerate(names.dictionary.to_pylist()):
         if name in known:
-            yield name, codes == code
+            yield name, np.flatnonzero(codes == code)
 
 
 class _Descent:
     """One model's way to its optimum."""
 
-    def __init__(self, encoding: Encoding, penalty: np.ndarray, left_out: Sequence[str]):
-        terms = encoding.terms()
-        self.weights = np.zeros(len(terms))
-        self._used = np.array([name not in left_out for name, _ in terms])
-        self._standardized = np.array([kind == "asinh" for _, kind in terms])
-        self._penalty = penalty
+    def __init__(self, encoding: Encoding, penalties: tuple[float, float], left_out: Sequence[str]):
+        self.weights = self._accepted = Weights()
+        self._standardized = encoding.first_terms(encoding.measures)
+        self._left_out = encoding.first_terms(left_out) >> _TERM_BITS
+        self._intercept_penalty, self._common_penalty = penalties
+        self._penalty: Weights | None = None
         self._objective = np.inf
-        self._step = np.zeros(len(terms))
 
-    def advance(self, sums: np.ndarray) -> float:
+    def advance(self, system: System) -> float:
         """Move on, given the sums at the current weights; return the largest change."""
-        width = len(self.weights)
-        loss, gradient, hessian = sums[0], sums[1 : width + 1], sums[width + 1 :].reshape(width, -1)
-        if self._objective == np.inf:
-            if hessian[0, 0] == 0:
-                return 0
-            # At zero weights the Hessian is proportional to the terms' second moments.
-            variance = hessian.diagonal() / hessian[0, 0] - (hessian[0] / hessian[0, 0]) ** 2
-            self._penalty = self._penalty * np.where(self._standardized, variance.clip(1e-6), 1)
-
-        objective = loss + self._penalty @ self.weights**2 / 2
+        if self._penalty is None:
+            self._penalty = Weights(system.terms, self._penalties(system))
+        weights, penalty = self.weights.of(system.terms), self._penalty.of(system.terms)
+        objective = system.loss + penalty @ weights**2 / 2
         if objective > self._objective * (1 + 1e-9):
-            self._step /= 2
-            self.weights = self.weights - self._step
+            self.weights = Weights(system.terms, (weights + self._accepted.of(system.terms)) / 2)
             return np.inf
-        self._objective = objective
-        used = self._used
-        curvature = (hessian + np.diag(self._penalty))[np.ix_(used, used)]
-        slope = (gradient + self._penalty * self.weights)[used]
-        self._step[used] = -np.linalg.solve(curvature, slope)
-        self.weights = self.weights + self._step
-        return np.abs(self._step).max()
+
+        used = ~np.isin(system.terms >> _TERM_BITS, self._left_out)
+        coupled = used[system.rows] & used[system.columns]
+        system = system._replace(gradient=system.gradient * used, values=system.values * coupled)
+        step = system.step(weights, penalty)
+        self._objective, self._accepted = objective, self.weights
+        self.weights = Weights(system.terms, weights + step)
+        return np.abs(step).max()
+
+    def _penalties(self, system: System) -> np.ndarray:
+        # At zero weights the Hessian is proportional to the terms' second moments.
+        with_intercept = (system.rows == INTERCEPT) * system.values
+        means = np.bincount(system.columns, with_intercept, len(system.terms))
+        variance = system.diagonal / system.diagonal[0] - (means / system.diagonal[0]) ** 2
+        scale = np.where(np.isin(system.terms, self._standardized), variance.clip(1e-6), 1)
+        return np.r_[self._intercept_penalty, self._common_penalty * scale[1:]]
 
 
 def fit_logistic(
@@ -196,46 +204,63 @@ def fit_logistic(
     ``tolerance``, whatever the other models do; its error is then about the square of that.
     ``rows`` is read once per pass, so it should be a stored table.
     """
-    penalties = np.r_[intercept_penalty, np.full(len(encoding.terms()) - 1, penalty)]
+    penalties = (intercept_penalty, penalty)
     fits = {name: _Descent(encoding, penalties, (left_out or {}).get(name, ())) for name in names}
     inputs = rows.select(
         _model_name(model), label.cast("double").alias("_label"), *map(F.expr, encoding.inputs())
     )
-    at_once = max(1, _MAX_SUMS // len(penalties) ** 2)
-    for start in range(0, len(names), at_once):
-        group = {name: fits[name] for name in names[start : start + at_once]}
+    for start in range(0, len(names), _MODELS_PER_PASS):
+        group = {name: fits[name] for name in names[start : start + _MODELS_PER_PASS]}
         _descend(inputs, encoding, group, tolerance)
-    return LogisticModels(encoding, {name: fit.weights.tolist() for name, fit in fits.items()})
+    return LogisticModels(encoding, {name: fit.weights for name, fit in fits.items()})
 
 
 def _descend(
     inputs: DataFrame, encoding: Encoding, moving: Mapping[str, _Descent], tolerance: float
 ) -> None:
     for _ in range(MAX_PASSES):
-        sums = _newton_sums(inputs, encoding, {name: fit.weights for name, fit in moving.items()})
-        changes = [fit.advance(own) for fit, own in zip(moving.values(), sums)]
-        moving = dict(entry for entry, change in zip(moving.items(), changes) if change > tolerance)
+        systems = _systems(inputs, encoding, {name: fit.weights for name, fit in moving.items()})
+        changes = {name: moving[name].advance(system) for name, system in systems.items()}
+        moving = {name: moving[name] for name, change in changes.items() if change > tolerance}
         if not moving:
             return
     raise ArithmeticError(f"The models {list(moving)} did not converge in {MAX_PASSES} passes.")
 
 
-def _newton_sums(
-    inputs: DataFrame, encoding: Encoding, weights: Mapping[str, np.ndarray]
-) -> np.ndarray:
-    """One row per model: its loss, gradient and flattened Hessian over all its rows."""
-    width = len(encoding.terms())
-    row_of = {name: row for row, name in enumerate(weights)}
+def _systems(
+    inputs: DataFrame, encoding: Encoding, weights: Mapping[str, Weights]
+) -> dict[str, System]:
+    """The loss, gradient and Hessian of each model that has any rows."""
+    numbers = {name: number for number, name in enumerate(weights)}
 
-    def add_batch(sums: np.ndarray, batch: pa.RecordBatch) -> None:
-        all_terms, all_labels = encoding.matrix(batch), batch["_label"].to_numpy()
+    def entries_of(batch: pa.RecordBatch) -> Iterator[pa.Table]:
         for name, own in _rows_by_model(batch, weights):
-            terms, labels = all_terms[own], all_labels[own]
-            log_odds = terms @ weights[name]
-            chance = logistic(log_odds)
-            scaled = terms * np.sqrt(chance * (1 - chance))[:, None]
-            loss = np.logaddexp(0, log_odds).sum() - labels @ log_odds
-            gradient, hessian = (chance - labels) @ terms, scaled.T @ scaled
-            sums[row_of[name]] += np.r_[loss, gradient, hessian.ravel()]
-
-    return sum_over_tasks(inputs, (len(weights), 1 + width + width**2), add_batch)
+            yield from _entries(numbers[name], batch.take(own), encoding, weights[name])
+
+    systems = sum_systems(inputs, entries_of)
+    return {name: systems[number] for name, number in numbers.items() if number in systems}
+
+
+def _entries(
+    model: int, batch: pa.RecordBatch, encoding: Encoding, weights: Weights
+) -> Iterator[pa.Table]:
+    terms, dense, levels = encoding.dense_terms(), encoding.dense(batch), encoding.levels(batch)
+    labels = batch["_label"].to_numpy()
+    log_odds = weights.of(terms) @ dense + weights.of(levels).sum(axis=0)
+    slopes, curvatures = logistic(log_odds) - labels, logistic(log_odds) * logistic(-log_odds)
+    bent = np.multiply(dense.T, curvatures[:, None], order="C")
+
+    yield entries(model, MARGIN, MARGIN, np.logaddexp(0, log_odds).sum() - labels @ log_odds)
+    yield entries(model, terms, MARGIN, dense @ slopes)
+    yield entries(model, terms[:, None], terms, np.triu(dense @ bent))
+    coded = [np.unique(category, return_inverse=True) for category in levels]
+    for position, (own_terms, codes) in enumerate(coded):
+        by_level = np.split(np.argsort(codes), np.cumsum(np.bincount(codes))[:-1])
+        yield entries(model, own_terms, MARGIN, np.bincount(codes, slopes))
+        with_dense = [bent[rows].sum(axis=0) for rows in by_level]
+        yield entries(model, own_terms[:, None], terms, with_dense)
+        for other_terms, other_codes in coded[position:]:
+            pairs = pa.array(codes * len(other_terms) + other_codes).dictionary_encode()
+            own, other = np.divmod(pairs.dictionary.to_numpy(), len(other_terms))
+            together = np.bincount(pairs.indices.to_numpy(), curvatures)
+            yield entries(model, own_terms[own], other_terms[other], together)

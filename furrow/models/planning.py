@@ -52,8 +52,7 @@ def rank_farms_for_inspection(
     farm_years = materialize(_farm_years(extracts, year), "farm-years")
     training = farm_years.where(F.isnotnull("failed"))
     measures = [*_MEASURES, "failures", "passes", "last_failed_share"]
-    encoding = Encoding.learn(training, measures, _CATEGORIES)
-    models = fit_logistic(training, F.col("failed") > 0, encoding)
+    models = fit_logistic(training, F.col("failed") > 0, Encoding((), measures, _CATEGORIES))
 
     candidates = farm_years.where((F.col("year") == year) & F.isnotnull("canton"))
     scored = candidates.select("farm_no", "canton", models.probability().alias("risk"))
