@@ -1,4 +1,4 @@
-"""The command line: build the panel from delivered files, or run a job on extract tables."""
+"""The command line: build the panel, work on a stored one, or run a job on extract tables."""
 
 from __future__ import annotations
 
@@ -10,11 +10,17 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from furrow.audits.versions import compare_panels
 from furrow.functions.pseudonyms import Pseudonymizer
-from furrow.layout import FIRST_YEAR
+from furrow.layout import FIRST_YEAR, PANEL_PREDICTORS
+from furrow.models.failure import explain_failure_risk, predict_failure
+from furrow.operators.sampling import DEFAULT_SEED, DEFAULT_SHARE
 from furrow.plans.from_files import panel_from_files
+from furrow.plans.splits import split_stored_panel
+from furrow.plans.updates import erase_farms
 from furrow.session import create_session
-from furrow.workspace import save, scratch_scope
+from furrow.sources.panel_store import PanelStore
+from furrow.workspace import SHARED_FOLDER_SETTING, save, scratch_scope
 
 _PACKAGES = ("plans", "sources", "audits", "reports", "privacy", "models", "operators")
 
@@ -35,6 +41,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="furrow", description=__doc__)
+    parser.add_argument("--scratch", help=f"shared folder, if {SHARED_FOLDER_SETTING} is not set")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs that 'run' knows")
 
@@ -43,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--key-file", required=True, help="file whose first line is the secret")
     build.add_argument("--output", required=True, help="folder for the panel and the quarantine")
     build.add_argument("--first-year", type=int, default=FIRST_YEAR)
+    build.set_defaults(action=_build)
 
     run = commands.add_parser("run", help="run one job and write its result")
     run.add_argument("job", choices=list(jobs()), metavar="JOB")
@@ -50,9 +58,66 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", required=True, help="folder for 'result' and any side products")
     for name, option in _KEY_OPTIONS.items():
         run.add_argument(option, dest=name, help="file whose first line is the secret")
+    run.set_defaults(action=_run)
+
+    def on_stored_panel(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=summary)
+        command.add_argument("--panel", required=True, help="folder of the stored panel")
+        command.set_defaults(action=action)
+        return command
+
+    for command in (
+        on_stored_panel("split", _split, "write one theme's numeric train and test tables"),
+        on_stored_panel("predict", _model, "train a failure model and score all labelled rows"),
+        on_stored_panel("explain", _model, "divide every row's risk among the predictors"),
+    ):
+        is_split = command.get_default("action") is _split
+        command.add_argument("--theme", required=is_split, help="use only this inspection theme")
+        command.add_argument("--output", required=True)
+        command.add_argument("--predictors", nargs="+", default=PANEL_PREDICTORS)
+        command.add_argument("--training-share", type=float, default=DEFAULT_SHARE)
+        command.add_argument("--seed", type=int, default=DEFAULT_SEED)
+
+    compare = on_stored_panel("compare", _compare, "list what a rebuilt panel would change")
+    compare.add_argument("--new-panel", required=True)
+    compare.add_argument("--output", required=True)
+
+    erase = on_stored_panel("erase", _erase, "remove farms from the panel for good")
+    erase.add_argument("--farms", required=True, help="text file with one farm number per line")
+    erase.add_argument("--key-file", required=True, help="file whose first line is the secret")
     return parser
 
 
+def _build(spark: SparkSession, options: argparse.Namespace) -> None:
+    panel_from_files(spark, options.input, options.key_file, options.output, options.first_year)
+
+
+def _split(spark: SparkSession, options: argparse.Namespace) -> None:
+    choices = (options.theme, options.predictors, options.training_share, options.seed)
+    split = split_stored_panel(PanelStore(spark, options.panel), *choices)
+    save(split.train, options.output, "train")
+    save(split.test, options.output, "test")
+
+
+def _model(spark: SparkSession, options: argparse.Namespace) -> None:
+    rows = PanelStore(spark, options.panel).rows()
+    chosen = rows if options.theme is None else rows.where(rows.theme == options.theme)
+    job = predict_failure if options.command == "predict" else explain_failure_risk
+    job(chosen, options.output, options.predictors, options.training_share, options.seed)
+
+
+def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
+    old, new = (PanelStore(spark, path).rows() for path in (options.panel, options.new_panel))
+    save(compare_panels(old, new), options.output, "result")
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    farms = spark.read.csv(options.farms, "farm_no bigint", mode="FAILFAST")
+    key = Pseudonymizer.resolve(key_file=options.key_file)
+    erasure = erase_farms(PanelStore(spark, options.panel), farms, key)
+    print(f"Erased {erasure.farms} farms with {erasure.rows} rows.")
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = jobs()[options.job]
     parameters = inspect.signature(job).parameters
@@ -74,10 +139,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("furrow").setLevel(logging.INFO)
     spark = create_session()
+    if options.scratch and not spark.conf.get(SHARED_FOLDER_SETTING, None):
+        spark.sparkContext.setCheckpointDir(options.scratch)
     with scratch_scope(spark):
-        if options.command == "build":
-            panel_from_files(
-                spark, options.input, options.key_file, options.output, options.first_year
-            )
-        else:
-            _run(spark, options)
+        options.action(spark, options)

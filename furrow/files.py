@@ -9,22 +9,23 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
-
-
-def empty_files(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the files without a single byte, which Spark's scans pass over in silence."""
-    file_system, path = locate(spark, folder)
-    empty = (entry for entry in file_system.listStatus(path) if entry.getLen() == 0)
-    names = (entry.getPath().getName() for entry in empty if entry.isFile())
-    return sorted(name for name in names if not name.startswith(("_", ".")))
-
-
-def first_match(spark: SparkSession, pattern: str) -> str | None:
-    """The name of the first file that matches a glob, if any does."""
-    file_system, path = locate(spark, pattern)
-    matches = file_system.globStatus(path)
-    return matches[0].getPath().getName() if matches else None
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def empty_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The URL-encoded ``file_name`` of each file without a byte, which scans pass over in silence.
+
+    They are those that Spark lists for a scan but gives no row for. The listing leaves the JVM in
+    one piece, and no file is opened.
+    """
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern)
+    listing = spark._jvm.org.apache.hadoop.util.StringUtils.join(" ", files._jdf.inputFiles())
+    listed = spark.createDataFrame(pa.table({"file_path": pa.array(listing.split(" "))}))
+    name = F.substring_index("file_path", "/", -1).alias("file_name")
+    scanned = files.select("_metadata.file_path").select(name)
+    return listed.where("file_path <> ''").select(name).join(scanned, "file_name", "left_anti")
 
 
 def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:

@@ -28,6 +28,18 @@ def predict_failure(
     )
 
 
+def explain_failure_risk(
+    spark: SparkSession, tables: str, key: Pseudonymizer = DEMO_KEY, output: str | None = None
+) -> DataFrame:
+    """Divide every inspection's predicted risk among the panel's predictors."""
+    extracts = Extracts.from_tables(spark, tables)
+    return failure.explain_failure_risk(
+        build_panel(extracts, key),
+        output or scratch_path(spark, "explanations"),
+        inspections=prepare_inspections(extracts["inspections"], key),
+    )
+
+
 def predict_failure_per_theme(
     spark: SparkSession, tables: str, key: Pseudonymizer = DEMO_KEY, output: str | None = None
 ) -> DataFrame:
@@ -45,7 +57,7 @@ def cross_validate_by_farm(
     theme: str = "animal_welfare",
 ) -> DataFrame:
     """Score every inspection of a theme by a model that has not seen its farm."""
-    panel = build_panel(Extracts.from_tables(spark, tables), key)
+    panel = build_panel(Extracts.from_tables(spark, tables), key, theme=theme)
     output = output or scratch_path(spark, "folds")
     return failure.cross_validate_by_farm(panel, output, theme, VALIDATION_PREDICTORS)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -47,14 +48,24 @@ def as_categorical(
     """Replace the values of ``columns`` by the codes of their levels; null stays null."""
     numeric = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
     levels = materialize(number_levels(observed_levels(df, columns), numeric), "levels")
+    return Categorical(apply_codes(df, columns, levels, max_inline_levels), levels)
+
+
+def apply_codes(
+    df: DataFrame,
+    columns: Sequence[str],
+    levels: DataFrame,
+    max_inline_levels: int = MAX_INLINE_LEVELS,
+) -> DataFrame:
+    """Replace the values of ``columns`` by their codes in a stored table of ``levels``, or null."""
     coded = df.withColumns({name: F.col(quoted(name)).cast("string") for name in columns})
     few = levels.limit(max_inline_levels + 1).collect()
     if len(few) <= max_inline_levels:
-        codes = {name: {} for name in columns}
+        codes = defaultdict(dict)
         for row in few:
             codes[row.column_name][row.level] = row.code
         lookups = {name: translate(name, codes[name]).cast("int") for name in columns}
-        return Categorical(coded.withColumns(lookups), levels)
+        return coded.withColumns(lookups)
 
     for name in columns:
         codes = levels.where(F.col("column_name") == name).select(
@@ -62,4 +73,4 @@ def as_categorical(
         )
         coded = lookup_join(coded, codes, name, "left").withColumn(name, F.col("_code"))
         coded = coded.drop("_code")
-    return Categorical(coded, levels)
+    return coded

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.operators.joins import lookup_join
-from furrow.workspace import materialize
+from furrow.workspace import materialize, superseding
 
 # A task merges this many Arrow batches of links at a time, which bounds its memory.
 BATCHES_PER_MERGE = 200
@@ -29,10 +29,10 @@ def connected_components(links: DataFrame, batches_per_merge: int = BATCHES_PER_
     Returns ``node`` and ``component``, which is one of the component's nodes. Nodes that are
     linked only to themselves are left out. No node's links are ever gathered in one task.
     """
-    passes = []
+    passes, store_links = [], superseding("links")
     for pass_no in count():
         links = links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        links = materialize(links.distinct(), "links")
+        links = store_links(links.distinct())
         if links.isEmpty():
             break
         leaders = materialize(_leaders(links, pass_no, batches_per_merge), "leaders")

@@ -1,9 +1,9 @@
-"""Joins and unions, shaped so that adaptive execution can split a hot key over many tasks.
+"""Joins and unions in which no key, however many rows it has or makes, is left to one task.
 
-Spark splits a skewed join partition only if both sides come straight from a shuffle and no
-later step relies on the join's partitioning. :func:`lookup_join` guarantees the first;
-:func:`gather_attributes` arranges a chain of joins so that the second holds as well. The right
-side can be split only in an inner join, so keys that flood it are found and joined separately.
+Spark splits a skewed join partition only if both sides come straight from a shuffle, which
+:func:`lookup_join` guarantees. But it judges by the bytes that go in, and cannot split a chain of
+joins on one partitioning. So enrichments first count the rows that each key will give. Ordinary
+keys then take the cheap chain, and keys that flood the result are cut into cells of even size.
 """
 
 from __future__ import annotations
@@ -12,20 +12,20 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.values import quoted
 from furrow.operators.cleaning import fill_missing
 from furrow.operators.columns import drop_columns, rename_columns, require_columns, select_columns
+from furrow.workspace import materialize
 
 Keys = str | Sequence[str]
 
 LEFT_SUFFIX, RIGHT_SUFFIX = "_x", "_y"
 
+# A key that gives this many joined rows is a flood.
 FLOOD_ROWS = 10_000
-MAX_FLOODED_KEYS = 1_000
-_FLOOD_SAMPLE_ROWS = 50
 
 
 def _names(keys: Keys) -> list[str]:
@@ -45,41 +45,94 @@ def lookup_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner")
     return joined.drop(*right_keys.values())
 
 
-def find_floods(df: DataFrame, on: Keys) -> Column | None:
-    """A condition that holds for keys with about ``FLOOD_ROWS`` rows or more; None without any.
+def find_floods(tables: Sequence[DataFrame | None], on: Keys) -> DataFrame | None:
+    """Store the keys for which left joins of ``tables`` give ``FLOOD_ROWS`` rows; None without any.
 
-    The answer only steers how a join is run, never its result, so a sample is good enough.
+    None in ``tables`` stands for one whose keys are unique. A table with a column ``_weight``
+    counts each row that often. For each table, ``_parts`` says into how many parts its rows of the
+    key must be cut so that a combination of parts gives no more than ``FLOOD_ROWS`` rows.
     """
-    key = F.struct(*map(quoted, _names(on)))
-    share = min(1.0, _FLOOD_SAMPLE_ROWS / FLOOD_ROWS)
-    counts = select_columns(df, _names(on)).sample(share, seed=1).groupBy(key.alias("key")).count()
-    frequent = counts.where(F.col("count") >= FLOOD_ROWS * share).orderBy(F.desc("count"))
-    floods = [
-        F.struct(*(F.lit(value).alias(name) for name, value in row.key.asDict().items()))
-        for row in frequent.limit(MAX_FLOODED_KEYS).collect()
-    ]
-    return key.isin(floods) if floods else None
+    keys, counted = list(map(quoted, _names(on))), []
+    for n, table in enumerate(tables):
+        if table is not None:
+            require_columns(table, _names(on))
+            weight = "_weight" if "_weight" in table.columns else "1L AS _weight"
+            counted.append(table.selectExpr(*keys, f"{n} AS _table", weight))
+    sizes = ", ".join(f"double(sum(if(_table = {n}, _weight, 0)))" for n in range(len(tables)))
+    cut = f"int(ceil(pow(greatest(size, 1), 1 - log({FLOOD_ROWS}) / log(_rows + 1))))"
+    product = " * ".join(f"greatest(_sizes[{n}], 1)" for n in range(len(tables)))
+    floods = (
+        union_sources(*counted)
+        .groupBy(*keys)
+        .agg(F.expr(f"array({sizes}) AS _sizes"))
+        .withColumn("_rows", F.expr(product))
+        .where(f"_rows >= {FLOOD_ROWS}")
+        .selectExpr(*keys, f"transform(_sizes, size -> {cut}) AS _parts")
+        .withColumn("_flood", F.monotonically_increasing_id())
+    )
+    return None if floods.isEmpty() else materialize(floods, "floods")
+
+
+def enrich_in_turn(
+    rows: DataFrame, sources: Sequence[DataFrame], on: str, floods: DataFrame | None = None
+) -> DataFrame:
+    """Left-join each of ``sources`` to ``rows``, on a key that is never null.
+
+    The joins share one partitioning, which a source aggregated by ``on`` already has, so each
+    table is shuffled once. ``floods`` is what :func:`find_floods` says of these same tables.
+    """
+    if floods is None:
+        return reduce(lambda wide, source: wide.join(source, on, "left"), sources, rows)
+    calm_rows, *calm = (lookup_join(table, floods, on, "left_anti") for table in (rows, *sources))
+    flooded = _in_cells([rows, *sources], on, floods)
+    return union_sources(enrich_in_turn(calm_rows, calm, on), flooded)
+
+
+def _in_cells(tables: Sequence[DataFrame], on: Keys, floods: DataFrame) -> DataFrame:
+    """The left joins of the flooded keys, one cell for each combination of the tables' parts.
+
+    A row lies in one part of its own table and is copied for all parts of the others (Afrati and
+    Ullman, "Optimizing joins in a map-reduce environment", 2010).
+    """
+    tasks = int(floods.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    floods = floods.withColumn("_parts", F.expr(f"transform(_parts, n -> least(n, {tasks}))"))
+    axes = [f"_axis{n}" for n in range(len(tables))]
+
+    def placed(own: int) -> DataFrame:
+        # Dealing round robin spreads even exact copies, and deals alike if a task is retried.
+        dealt = lookup_join(tables[own], floods, on).repartition(tasks)
+        rows = dealt.selectExpr("*", f"spark_partition_id() % _parts[{own}] AS {axes[own]}")
+        for other in (n for n in range(len(tables)) if n != own):
+            every_part = F.expr(f"explode(sequence(0, _parts[{other}] - 1))")
+            rows = rows.withColumn(axes[other], every_part)
+        in_cell = rows.withColumn("_cell", F.concat_ws(" ", "_flood", *axes))
+        return in_cell.drop("_flood", *axes).repartition(tasks, "_cell")
+
+    joined = placed(0)
+    for n in range(1, len(tables)):
+        source = placed(n).drop("_parts", *_names(on)).withColumn("_matched", F.lit(True))
+        # A source that was cut has rows, so an empty part of it must not count as "no match".
+        joined = joined.join(source.hint("merge"), "_cell", "left")
+        joined = joined.where(f"_matched OR _parts[{n}] = 1").drop("_matched")
+    return joined.drop("_cell", "_parts")
 
 
 def left_enrich(left: DataFrame, right: DataFrame, on: Keys, unique: bool = False) -> DataFrame:
     """Add the columns of ``right`` to every row of ``left``.
 
     No match gives nulls, and several matches give one row each. Other columns that both
-    sides have are kept twice, with the suffixes ``_x`` and ``_y``. Unless its keys are known to
-    be ``unique``, ``right`` is first checked for keys that flood it.
+    sides have are kept twice, with the suffixes ``_x`` and ``_y``. Unless the keys of ``right`` are
+    known to be ``unique``, both sides are first counted for keys that flood the result.
     """
     clashing = (set(left.columns) & set(right.columns)) - set(_names(on))
     if clashing:
         left = rename_columns(left, {name: name + LEFT_SUFFIX for name in clashing})
         right = rename_columns(right, {name: name + RIGHT_SUFFIX for name in clashing})
-    flooded = None if unique else find_floods(right, on)
-    if flooded is None:
+    floods = None if unique else find_floods([left, right], on)
+    if floods is None:
         return lookup_join(left, right, on, "left")
-    # Flooded keys are sure to match, so they can take an inner join.
-    return union_sources(
-        lookup_join(left.where(~flooded), right.where(~flooded), on, "left"),
-        lookup_join(left.where(flooded), right.where(flooded), on, "inner"),
-    )
+    calm = (lookup_join(side, floods, on, "left_anti") for side in (left, right))
+    return union_sources(lookup_join(*calm, on, "left"), _in_cells([left, right], on, floods))
 
 
 def left_enrich_default(
@@ -90,31 +143,6 @@ def left_enrich_default(
     return fill_missing(enriched, enriched.columns[len(left.columns) :], default)
 
 
-def gather_attributes(
-    keys: DataFrame, sources: Sequence[DataFrame], on: str, flooded: Column | None = None
-) -> DataFrame:
-    """Put the columns of all ``sources`` beside each distinct value of a key that is never null.
-
-    Enriching a table with the result equals a chain of left joins. But such a chain would keep
-    all rows of a hot key in one task throughout, whereas here the sources meet each key once.
-    The joins share one partitioning, which a source aggregated by ``on`` already has. Keys that
-    are ``flooded`` in a source take a costlier way, on which their rows are spread over tasks.
-    """
-    distinct_keys = keys.select(quoted(on)).distinct()
-    if flooded is None:
-        return reduce(lambda wide, source: wide.join(source, on, "left"), sources, distinct_keys)
-
-    spread = hot_keys = distinct_keys.where(flooded)
-    for source in sources:
-        # To allow an inner join, keys that the source lacks get a row of nulls.
-        present = source.where(flooded)
-        absent = hot_keys.join(present.select(quoted(on)).distinct(), on, "left_anti")
-        padded = union_sources(present, absent, fill_absent=True)
-        spread = lookup_join(spread, padded, on).hint("rebalance")
-    calm_keys, *calm_sources = (table.where(~flooded) for table in (keys, *sources))
-    return union_sources(gather_attributes(calm_keys, calm_sources, on), spread)
-
-
 def bridge_join(
     facts: DataFrame, bridge: DataFrame, other: DataFrame, key: Keys, bridge_key: Keys
 ) -> DataFrame:

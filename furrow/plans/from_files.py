@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from furrow.files import empty_files
 from furrow.functions.pseudonyms import Pseudonymizer
@@ -34,7 +34,7 @@ def panel_from_files(
     """
     key = Pseudonymizer.resolve(key_file=key_file)
     with scratch_scope(spark):
-        deliveries = Deliveries.from_files(spark, input_folder, layout)
+        deliveries = Deliveries.from_files(spark, input_folder, layout).parsed()
         extracts = deliveries.extracts(crop_names)
         store, _ = run_together(
             lambda: store_panel(extracts, key, f"{output}/panel", first_year),
@@ -43,7 +43,7 @@ def panel_from_files(
     return store
 
 
-def _check(deliveries: Deliveries, empty: Sequence[str], quarantine: str) -> None:
+def _check(deliveries: Deliveries, empty: DataFrame, quarantine: str) -> None:
     verdicts = deliveries.validate(quarantine, empty)
     rejected, ragged = verdicts.selectExpr(
         "count_if(NOT accepted)", "sum(if(accepted, ragged_records, 0))"

@@ -7,7 +7,7 @@ hashed. A farm-year that a source repeats multiplies its inspections;
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import product
 from typing import NamedTuple
 
@@ -18,14 +18,9 @@ from furrow import layout
 from furrow.functions.pseudonyms import Keyer, Pseudonymizer, clear_text
 from furrow.operators.categories import observed_levels
 from furrow.operators.cleaning import fill_missing, percent_share
+from furrow.operators.columns import filter_equals
 from furrow.operators.identity import pseudonymize_columns, pseudonymize_entity, pseudonymize_key
-from furrow.operators.joins import (
-    find_floods,
-    gather_attributes,
-    left_enrich_default,
-    lookup_join,
-    union_sources,
-)
+from furrow.operators.joins import enrich_in_turn, find_floods, left_enrich_default, union_sources
 from furrow.operators.reshape import unpivot
 from furrow.plans import prepare
 from furrow.sources.extracts import Extracts
@@ -34,9 +29,9 @@ from furrow.workspace import run_together, small_table
 
 _INSPECTION_CATEGORIES = ("year", "type", "theme")
 _STRUCTURE_CATEGORIES = (*layout.REGISTER_CATEGORIES.values(), "structures")
+CATEGORY_COLUMNS = (*_INSPECTION_CATEGORIES, *layout.OUTCOME_COLUMNS, *_STRUCTURE_CATEGORIES)
 
 _RAW_KEY = ("farm_no", "survey_year")
-_UNREDUCED_EXTRACTS = ("farm_structure", "land_use", *layout.HERD_EXTRACTS)
 
 _BLOCKS = {
     "nutrients": layout.NUTRIENT_COLUMNS,
@@ -47,83 +42,90 @@ _BLOCKS = {
 
 
 class _Sources(NamedTuple):
-    """The five prepared sources in clear text, and the farm-years that flood any of them."""
-
-    tables: list[DataFrame]
-    flooded: Column | None
-
-
-def _sources(
-    extracts: Extracts, years: Column, identified_only: bool = False, keep: Sequence[str] = ()
-) -> _Sources:
-    """Prepare the sources, filtered right at their scans."""
-
-    def raw(name: str) -> DataFrame:
-        rows = extracts[name].where(years)
-        return rows.dropna(subset="farm_no") if identified_only else rows
-
-    def register() -> DataFrame:
-        flows = extracts["nutrient_flows"].where(years)
-        return prepare.attach_nutrients(raw("farm_structure"), flows, clear_text, keep)
-
-    def floods() -> Column | None:
-        keys = union_sources(*(raw(name).select(*_RAW_KEY) for name in _UNREDUCED_EXTRACTS))
-        return find_floods(pseudonymize_key(keys, *_RAW_KEY, clear_text), "ID")
-
-    # Opening an extract lists its files and reads a footer, so all are opened side by side.
-    *tables, flooded = run_together(
-        register,
-        lambda: prepare.prepare_milk(raw("milk_records"), clear_text),
-        lambda: prepare.prepare_area(raw("land_use"), clear_text),
-        lambda: prepare.prepare_crops(raw("crop_areas"), clear_text, extracts.crop_names),
-        lambda: prepare.prepare_animals(list(map(raw, layout.HERD_EXTRACTS)), clear_text),
-        floods,
-    )
-    return _Sources(tables, flooded)
+    """The five sources of attributes in clear text, filtered to some ``years`` at their scans.
 
+    ``keep`` names further raw columns to carry along, by extract.
+    """
 
-def _finish(joined: DataFrame) -> DataFrame:
-    """Apply the two rules that need the joined row.
+    extracts: Extracts
+    years: Column
+    keep: Mapping[str, Sequence[str]] = {}
+    identified_only: bool = False
+
+    def raw(self, name: str) -> DataFrame:
+        rows = self.extracts[name].where(self.years)
+        has_farms = self.identified_only and name != "nutrient_flows"
+        return rows.dropna(subset="farm_no") if has_farms else rows
+
+    def keys(self, *names: str) -> DataFrame:
+        raw_keys = union_sources(*(self.raw(name).select(*_RAW_KEY) for name in names))
+        return pseudonymize_key(raw_keys, *_RAW_KEY, clear_text).select("ID")
+
+    def countable(self) -> list[DataFrame | None]:
+        """Just the keys of the prepared sources; milk and crops have one row for each."""
+        register = prepare.register_fanout(self.raw("farm_structure"), self.raw("nutrient_flows"))
+        return [register, None, self.keys("land_use"), None, self.keys(*layout.HERD_EXTRACTS)]
+
+    def preparations(self) -> list[Callable[[], DataFrame]]:
+        """Opening an extract lists its files and reads a footer, so these run side by side."""
+        raw, pair = self.raw, ("farm_structure", "nutrient_flows")
+        *kept, kept_area = (self.keep.get(name, ()) for name in (*pair, "land_use"))
+        return [
+            lambda: prepare.attach_nutrients(*map(raw, pair), clear_text, *kept),
+            lambda: prepare.prepare_milk(raw("milk_records"), clear_text),
+            lambda: prepare.prepare_area(raw("land_use"), clear_text, kept_area),
+            lambda: prepare.prepare_crops(raw("crop_areas"), clear_text, self.extracts.crop_names),
+            lambda: prepare.prepare_animals(list(map(raw, layout.HERD_EXTRACTS)), clear_text),
+        ]
+
+    def widen(self, rows: DataFrame) -> DataFrame:
+        *sources, floods = run_together(
+            *self.preparations(), lambda: find_floods([rows, *self.countable()], "ID")
+        )
+        return with_attributes(rows, sources, floods)
+
+
+def with_attributes(
+    rows: DataFrame, sources: Sequence[DataFrame], floods: DataFrame | None
+) -> DataFrame:
+    """Join prepared sources to rows by ``ID``, and apply the two rules that need the joined row.
 
     No milk record means no milk. Crop hectares become a percentage of the farm's area, so
     that farms with the same activities look alike whatever their size.
     """
+    joined = enrich_in_turn(rows, sources, "ID", floods)
     return percent_share(fill_missing(joined, ["milk"], 0), layout.CROP_COLUMNS, "LN")
 
 
-def attributes_of(
-    rows: DataFrame, sources: Sequence[DataFrame], flooded: Column | None
+def panel_of(
+    inspections: DataFrame,
+    extracts: Extracts,
+    keyer: Keyer,
+    years: Column,
+    keep: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
-    """The 68 attributes of each ``ID`` in ``rows``, from the five prepared sources in order."""
-    return _finish(gather_attributes(rows, sources, "ID", flooded))
-
-
-def widen(rows: DataFrame, attributes: DataFrame, keyer: Keyer, how: str = "inner") -> DataFrame:
-    """Add attributes to rows by their clear-text ``ID``, and pseudonymise ``ID`` and ``farm``.
+    """The panel rows of some inspections that were prepared in clear text.
 
-    Attributes that were gathered for these very rows match all of them. The join can then be
-    an inner one, of which Spark splits either side when it is skewed. The hashing comes first,
-    while the rows that wait for the Python workers are still narrow.
+    ``years`` is a condition on ``survey_year`` that holds for all their years. Keys are hashed
+    last, so no digest is shuffled.
     """
-    keyed = rows.withColumn("clear_id", F.col("ID"))
-    hidden = pseudonymize_columns(keyed, layout.PSEUDONYM_COLUMNS, keyer)
-    # Both sides grow with the farms, and are far larger than their files suggest.
-    by_key = attributes.withColumnRenamed("ID", "clear_id").hint("merge")
-    return lookup_join(hidden, by_key, "clear_id", how).drop("clear_id")
+    rows = _Sources(extracts, years, keep or {}).widen(inspections)
+    return pseudonymize_columns(rows, layout.PSEUDONYM_COLUMNS, keyer)
 
 
-def panel_of(inspections: DataFrame, extracts: Extracts, keyer: Keyer, years: Column) -> DataFrame:
-    """The panel rows of some inspections that were prepared in clear text.
-
-    ``years`` is a condition on ``survey_year`` that holds for all their years.
-    """
-    return widen(inspections, attributes_of(inspections, *_sources(extracts, years)), keyer)
+def build_panel(
+    extracts: Extracts, keyer: Keyer, first_year: int = layout.FIRST_YEAR, theme: str | None = None
+) -> DataFrame:
+    """The 76-column panel of the inspections from ``first_year`` on, in one theme or all."""
+    inspections = prepare.prepare_inspections(extracts["inspections"], clear_text, first_year)
+    chosen = inspections if theme is None else filter_equals(inspections, "theme", theme)
+    return panel_of(chosen, extracts, keyer, F.col("survey_year") >= first_year)
 
 
 class PanelParts(NamedTuple):
-    """The two sides of the panel's last join, in clear text.
+    """The inspections, and the attributes of each of their farm-years, in clear text.
 
-    Some questions about the panel can be answered from these without making that join.
+    The panel is their join, but some questions about it can be answered without making that join.
     """
 
     inspections: DataFrame
@@ -132,16 +134,9 @@ class PanelParts(NamedTuple):
 
 def panel_parts(extracts: Extracts, first_year: int = layout.FIRST_YEAR) -> PanelParts:
     """The prepared inspections from ``first_year`` on, and the attributes of their farm-years."""
-    inspections, sources = run_together(
-        lambda: prepare.prepare_inspections(extracts["inspections"], clear_text, first_year),
-        lambda: _sources(extracts, F.col("survey_year") >= first_year),
-    )
-    return PanelParts(inspections, attributes_of(inspections, *sources))
-
-
-def build_panel(extracts: Extracts, keyer: Keyer, first_year: int = layout.FIRST_YEAR) -> DataFrame:
-    """The 76-column panel of all inspections from ``first_year`` on."""
-    return widen(*panel_parts(extracts, first_year), keyer)
+    inspections = prepare.prepare_inspections(extracts["inspections"], clear_text, first_year)
+    sources = _Sources(extracts, F.col("survey_year") >= first_year)
+    return PanelParts(inspections, sources.widen(inspections.select("ID").distinct()))
 
 
 def register_panel(
@@ -149,23 +144,27 @@ def register_panel(
 ) -> DataFrame:
     """The panel's 68 attributes for every registered farm-year, inspected or not."""
     recent = F.col("survey_year") >= first_year
-    sources = _sources(extracts, recent, identified_only=True, keep=_RAW_KEY)
-    register, *activities = sources.tables
+    sources = _Sources(extracts, recent, {"farm_structure": _RAW_KEY}, identified_only=True)
+    register, *activities, floods = run_together(
+        *sources.preparations(), lambda: find_floods(sources.countable(), "ID")
+    )
     farms = pseudonymize_entity(register, "farm_no", clear_text).selectExpr(
         "ID", "farm", "survey_year AS year", *layout.STRUCTURE_COLUMNS, *layout.NUTRIENT_COLUMNS
     )
-    keys = pseudonymize_key(extracts["farm_structure"].where(recent), *_RAW_KEY, clear_text)
-    return _finish(widen(farms, gather_attributes(keys, activities, "ID", sources.flooded), keyer))
+    rows = with_attributes(farms, activities, floods)
+    return pseudonymize_columns(rows, layout.PSEUDONYM_COLUMNS, keyer)
 
 
-def farm_year_attributes(extracts: Extracts, first_year: int = layout.FIRST_YEAR) -> DataFrame:
-    """The attributes of every farm-year that any source knows, under its clear-text ``ID``.
+def known_farm_years(extracts: Extracts, first_year: int = layout.FIRST_YEAR) -> DataFrame:
+    """The clear-text ``ID`` of every farm-year that any source knows."""
+    keyed = ("farm_structure", "milk_records", "land_use", "crop_areas", *layout.HERD_EXTRACTS)
+    return _Sources(extracts, F.col("survey_year") >= first_year).keys(*keyed).distinct()
 
-    This serves inspections that are yet to come.
-    """
-    sources = _sources(extracts, F.col("survey_year") >= first_year)
-    known = union_sources(*(table.select("ID") for table in sources.tables))
-    return attributes_of(known, *sources)
+
+def farm_year_attributes(extracts: Extracts, first_year: int = layout.FIRST_YEAR) -> DataFrame:
+    """The attributes of all known farm-years, for inspections that are yet to come."""
+    sources = _Sources(extracts, F.col("survey_year") >= first_year)
+    return sources.widen(known_farm_years(extracts, first_year))
 
 
 def panel_levels(extracts: Extracts, first_year: int = layout.FIRST_YEAR) -> DataFrame:
@@ -178,11 +177,20 @@ def panel_levels(extracts: Extracts, first_year: int = layout.FIRST_YEAR) -> Dat
 
 def levels_of(inspections: DataFrame, structure: DataFrame) -> DataFrame:
     """The levels of prepared inspections and of the whole register, inspected or not."""
+    return union_sources(inspection_levels(inspections), standing_levels(structure))
+
+
+def inspection_levels(inspections: DataFrame) -> DataFrame:
+    """The years, types and themes that occur in prepared inspections."""
+    return observed_levels(inspections, _INSPECTION_CATEGORIES)
+
+
+def standing_levels(structure: DataFrame) -> DataFrame:
+    """The levels that no inspection changes: those of the prepared register, and the outcomes."""
     outcomes = list(product(layout.OUTCOME_COLUMNS, layout.OUTCOME_LABELS.values()))
     return union_sources(
-        observed_levels(inspections, _INSPECTION_CATEGORIES),
         observed_levels(structure, _STRUCTURE_CATEGORIES),
-        small_table(inspections.sparkSession, outcomes, "column_name string, level string"),
+        small_table(structure.sparkSession, outcomes, "column_name string, level string"),
     )
 
 
@@ -197,17 +205,21 @@ def store_panel(
     output: str,
     first_year: int = layout.FIRST_YEAR,
     run_no: int | None = None,
+    buckets: int = 1,
 ) -> PanelStore:
-    """Build the panel and write it with its levels to ``output``, replacing an earlier one."""
+    """Build the panel and write it with its levels to ``output``, replacing an earlier one.
+
+    More ``buckets`` for each year cost a shuffle now, and make small updates cheaper later.
+    """
     rows = stamp_run(build_panel(extracts, key, first_year), run_no)
     store = PanelStore(rows.sparkSession, output)
-    store.write(rows, panel_levels(extracts, first_year), key)
+    store.write(rows, panel_levels(extracts, first_year), key, buckets)
     return store
 
 
 def level_usage(store: PanelStore) -> DataFrame:
     """Every stored level with its ``code`` and the ``row_count`` of stored rows that have it."""
-    columns = [*_INSPECTION_CATEGORIES, *layout.OUTCOME_COLUMNS, *_STRUCTURE_CATEGORIES]
+    columns = CATEGORY_COLUMNS
     texts = store.rows().selectExpr(*(f"string({name}) AS {name}" for name in columns))
     level = ["column_name", "level"]
     used = unpivot(texts, [], columns, "level").groupBy(*level).agg(F.count("*").alias("row_count"))

@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from furrow import layout
 from furrow.functions.pseudonyms import Keyer, clear_text
@@ -87,17 +89,21 @@ def prepare_structure(raw: DataFrame, keyer: Keyer, keep: Sequence[str] = ()) ->
     )
 
 
-def prepare_nutrients(raw: DataFrame, keyer: Keyer) -> DataFrame:
+def prepare_nutrients(raw: DataFrame, keyer: Keyer, keep: Sequence[str] = ()) -> DataFrame:
     """One row per nutrient row: the twelve fertiliser measures under ``KTID``."""
     return (
         rename_columns(raw, layout.NUTRIENT_NAMES)
         .transform(_with_cantonal_key, keyer)
-        .transform(select_columns, ["KTID", *layout.NUTRIENT_COLUMNS])
+        .transform(select_columns, ["KTID", *layout.NUTRIENT_COLUMNS, *keep])
     )
 
 
 def attach_nutrients(
-    raw_structure: DataFrame, raw_flows: DataFrame, keyer: Keyer, keep: Sequence[str] = ()
+    raw_structure: DataFrame,
+    raw_flows: DataFrame,
+    keyer: Keyer,
+    keep: Sequence[str] = (),
+    keep_flows: Sequence[str] = (),
 ) -> DataFrame:
     """The prepared register with each farm's fertiliser balances.
 
@@ -105,13 +111,21 @@ def attach_nutrients(
     farm without a balance traded nothing, so its measures are 0.
     """
     structure = prepare_structure(raw_structure, clear_text, keep)
+    flows = prepare_nutrients(raw_flows, clear_text, keep_flows)
     return (
-        left_enrich_default(structure, prepare_nutrients(raw_flows, clear_text), "KTID", 0)
+        left_enrich_default(structure, flows, "KTID", 0)
         .transform(drop_columns, ["KTID"])
         .transform(pseudonymize_columns, ["ID"], keyer)
     )
 
 
+def register_fanout(raw_structure: DataFrame, raw_flows: DataFrame) -> DataFrame:
+    """Each register row's clear ``ID``, and as ``_weight`` its rows in :func:`attach_nutrients`."""
+    keys = _with_cantonal_key(_with_id(raw_structure, clear_text), clear_text).select("ID", "KTID")
+    flows = _with_cantonal_key(raw_flows, clear_text).groupBy("KTID")
+    return left_enrich_default(keys, flows.agg(F.expr("count(*) _weight")), "KTID", 1, unique=True)
+
+
 def prepare_milk(raw: DataFrame, keyer: Keyer, order_by: Sequence[str] = ("line_no",)) -> DataFrame:
     """One row per farm-year: the kilograms of its first milk record, readable or not."""
     return (
@@ -125,13 +139,17 @@ def prepare_milk(raw: DataFrame, keyer: Keyer, order_by: Sequence[str] = ("line_
     )
 
 
-def prepare_area(raw: DataFrame, keyer: Keyer) -> DataFrame:
-    """One row per land-use row: seven kinds of land in percent, with 0 for missing shares."""
+def prepare_area(raw: DataFrame, keyer: Keyer, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per land-use row: seven kinds of land in percent, with 0 for missing shares.
+
+    Numeric columns in ``keep`` are taken for shares too.
+    """
+    shares = [name for name in keep if isinstance(raw.schema[name].dataType, NumericType)]
     return (
         rename_columns(raw, layout.AREA_NAMES)
         .transform(_with_id, keyer)
-        .transform(select_columns, ["ID", *layout.AREA_COLUMNS])
-        .transform(_as_percent, layout.AREA_COLUMNS)
+        .transform(select_columns, ["ID", *layout.AREA_COLUMNS, *keep])
+        .transform(_as_percent, [*layout.AREA_COLUMNS, *shares])
     )
 
 

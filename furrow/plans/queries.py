@@ -9,16 +9,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from furrow.files import write_json
 from furrow.functions.pseudonyms import DEMO_KEY, SECOND_DEMO_KEY, Pseudonymizer
-from furrow.layout import FIRST_YEAR, HERD_EXTRACTS
+from furrow.layout import FIRST_YEAR, HERD_EXTRACTS, PANEL_PREDICTORS
 from furrow.operators.sampling import DEFAULT_SEED, DEFAULT_SHARE
-from furrow.plans import panel, prepare, splits, updates
+from furrow.plans import extras, panel, prepare, splits, updates
 from furrow.sources.extracts import Extracts
 from furrow.sources.panel_store import PanelStore
-from furrow.workspace import scratch_path
+from furrow.workspace import run_together, save, scratch_path
 
 SPLIT_PREDICTORS = ("result", "previous", "type", "canton", "DZ", "organic", "LN", "GVE", "milk")
+EXTRA_COLUMNS = {
+    "farm_structure": {"line_no": "structure_line_no"},
+    "nutrient_flows": {"canton": "nutrient_canton"},
+    "land_use": {"other_elements": "other_elements", "total_area": "total_area"},
+}
 
 
 def prepare_inspections(
@@ -83,6 +90,36 @@ def panel_sink(
     return panel.level_usage(PanelStore(spark, output))
 
 
+def panel_extra_columns(
+    spark: SparkSession,
+    tables: str,
+    key: Pseudonymizer = DEMO_KEY,
+    output: str | None = None,
+    columns: extras.ExtraColumns = EXTRA_COLUMNS,
+) -> DataFrame:
+    """Build and store the panel with further register, nutrient and land-use columns."""
+    extracts = Extracts.from_tables(spark, tables)
+    store = PanelStore(spark, output or scratch_path(spark, "panel"))
+    store.write(extras.panel_with_extras(extracts, key, columns), panel.panel_levels(extracts), key)
+    return panel.pack_blocks(store.rows())
+
+
+def erase_farms(
+    spark: SparkSession,
+    tables: str,
+    key: Pseudonymizer = DEMO_KEY,
+    output: str | None = None,
+    left_before: int = 2023,
+) -> DataFrame:
+    """Store the panel and erase the farms that left the register; ``erasure.json`` counts them."""
+    extracts, output = Extracts.from_tables(spark, tables), output or scratch_path(spark, "panel")
+    store = panel.store_panel(extracts, key, output)
+    last_years = extracts["farm_structure"].groupBy("farm_no").agg(F.expr("max(survey_year) last"))
+    erasure = updates.erase_farms(store, last_years.where(F.col("last") < left_before), key)
+    write_json(spark, f"{output}/erasure.json", erasure._asdict())
+    return panel.pack_blocks(store.rows())
+
+
 def register_panel(spark: SparkSession, tables: str, key: Pseudonymizer = DEMO_KEY) -> DataFrame:
     """The panel's attributes for every registered farm-year, so that models can score all."""
     return panel.pack_blocks(panel.register_panel(Extracts.from_tables(spark, tables), key))
@@ -132,7 +169,7 @@ def split_by_group(
 
     To keep the schema fixed, a predictor that the split drops as constant is shown as null.
     """
-    rows = panel.build_panel(Extracts.from_tables(spark, tables), key)
+    rows = panel.build_panel(Extracts.from_tables(spark, tables), key, theme=theme)
     masked = splits.split_by_group(rows, theme, predictors, training_share, seed).indices
     types = dict(rows.dtypes)
     shown = (
@@ -142,6 +179,29 @@ def split_by_group(
     return masked.selectExpr("farm", *shown, "is_train")
 
 
+def split_stored_panel(
+    spark: SparkSession,
+    tables: str,
+    key: Pseudonymizer = DEMO_KEY,
+    output: str | None = None,
+    theme: str = "water",
+) -> DataFrame:
+    """Store the panel, then write one theme's numeric train and test tables from storage alone.
+
+    The result packs all predictors into one array, with null for those dropped as constant.
+    """
+    output = output or scratch_path(spark, "matrices")
+    panel.store_panel(Extracts.from_tables(spark, tables), key, f"{output}/panel")
+    split = splits.split_stored_panel(PanelStore(spark, f"{output}/panel"), theme)
+    run_together(
+        lambda: save(split.train, output, "train"), lambda: save(split.test, output, "test")
+    )
+    kept = split.original.columns
+    values = ", ".join(f"double({name if name in kept else 'NULL'})" for name in PANEL_PREDICTORS)
+    packed = f"array({values}) AS predictors"
+    return split.indices.selectExpr("farm", "date", "result", packed, "is_train")
+
+
 def split_all_themes(
     spark: SparkSession,
     tables: str,

@@ -42,13 +42,13 @@ SELECT {key()} AS ID, {each(or_zero(number("{0}")) + " * 100 AS {0}", layout.ANI
 FROM (SELECT * FROM animals_year_round UNION ALL BY NAME SELECT * FROM animals_summering)"""
 
 
-def _widened(rows: str) -> str:
+def _widened(rows: str, area: str = PREPARED_AREA) -> str:
     shares = each("{0} / LN * 100 AS {0}", layout.CROP_COLUMNS)
     return f"""
 SELECT * REPLACE ({or_zero("milk")} AS milk, {shares})
 FROM ({rows})
 LEFT JOIN ({PREPARED_MILK}) USING (ID)
-LEFT JOIN ({PREPARED_AREA}) USING (ID)
+LEFT JOIN ({area}) USING (ID)
 LEFT JOIN ({PREPARED_CROPS}) USING (ID)
 LEFT JOIN ({PREPARED_ANIMALS}) USING (ID)"""
 
@@ -57,6 +57,22 @@ PANEL = _widened(
     f"SELECT * FROM ({PREPARED_INSPECTIONS}) LEFT JOIN ({STRUCTURE_WITH_NUTRIENTS}) USING (ID)"
 )
 
+_STRUCTURE_WITH_EXTRAS = STRUCTURE_WITH_NUTRIENTS.replace(
+    "AS structures", "AS structures, line_no AS structure_line_no"
+).replace("(KTID),", "(KTID), nutrient_flows.canton AS nutrient_canton,")
+_LAND_EXTRAS = each(or_zero("{0}") + " * 100 AS {0}", ["other_elements", "total_area"])
+_WITH_EXTRAS = _widened(
+    f"SELECT * FROM ({PREPARED_INSPECTIONS}) LEFT JOIN ({_STRUCTURE_WITH_EXTRAS}) USING (ID)",
+    PREPARED_AREA.replace(" FROM land_use", f", {_LAND_EXTRAS} FROM land_use"),
+)
+_EXTRAS = "structure_line_no, nutrient_canton, other_elements, total_area"
+PANEL_WITH_EXTRA_COLUMNS = f"SELECT * EXCLUDE ({_EXTRAS}), {_EXTRAS} FROM ({_WITH_EXTRAS})"
+
+PANEL_WITHOUT_LEAVERS = f"""
+SELECT * FROM ({PANEL}) ANTI JOIN (
+    SELECT farm_no::varchar AS farm FROM farm_structure GROUP BY ALL HAVING max(survey_year) < 2023
+) USING (farm)"""
+
 REGISTER_PANEL = _widened(f"""
 SELECT ID, split_part(ID, '_', 1) AS farm, try_cast(split_part(ID, '_', 2) AS integer) AS year,
     * EXCLUDE (ID)

@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 from furrow.files import read_json, write_json
 from furrow.functions.pseudonyms import Pseudonymizer
 from furrow.layout import FIRST_YEAR, HERD_EXTRACTS
-from furrow.operators.joins import find_floods, lookup_join, union_sources
+from furrow.operators.joins import find_floods, union_sources
 from furrow.plans import prepare
-from furrow.plans.panel import attributes_of, levels_of
+from furrow.plans.panel import levels_of, with_attributes
 from furrow.sources.extracts import Extracts
 from furrow.sources.panel_store import PanelStore
 from furrow.workspace import run_together, save
@@ -112,9 +112,7 @@ class StagedBuild:
     def _assemble(self, run_no: int) -> None:
         inspections, structure, *activities = map(self.rows, _PREPARATIONS)
         sources = [structure, *activities]
-        keys = union_sources(*(source.select("ID") for source in sources))
-        attributes = attributes_of(inspections, sources, find_floods(keys, "ID"))
-        panel = lookup_join(inspections, attributes, "ID")
+        panel = with_attributes(inspections, sources, find_floods([inspections, *sources], "ID"))
         self.panel.write(panel, levels_of(inspections, structure), self._key)
         self._finish(PANEL_STAGE, run_no)
 

@@ -1,4 +1,4 @@
-"""Keep a stored panel current without rebuilding all of it, and move it to a new secret.
+"""Keep a stored panel current without rebuilding it, erase farms, and change the secret.
 
 A panel that is stored with a ``run_no`` keeps that column, which says which run wrote each
 row. Later updates of such a panel must name their run too.
@@ -7,18 +7,20 @@ row. Later updates of such a panel must name their run too.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.pseudonyms import Pseudonymizer, clear_text
 from furrow.layout import FIRST_YEAR
+from furrow.operators.identity import pseudonymize_entity
 from furrow.operators.joins import lookup_join
 from furrow.plans.panel import panel_levels, panel_of, stamp_run
 from furrow.plans.prepare import prepare_inspections
 from furrow.sources.extracts import Extracts
 from furrow.sources.panel_store import PanelStore
-from furrow.workspace import materialize
+from furrow.workspace import materialize, scratch_scope
 
 
 def refresh_years(
@@ -51,12 +53,38 @@ def merge_inspections(
     """
     inspections = prepare_inspections(extracts["inspections"], clear_text, first_year)
     arrived = prepare_inspections(batch, clear_text, first_year)
-    touched = materialize(arrived.select("ID", "year").distinct(), "touched")
-    # Years have four digits, and naming them lets the scans of the sources skip all others.
-    years = [row.year for row in touched.select("year").distinct().collect()]
-    affected = lookup_join(inspections, touched, "ID", "left_semi")
-    rows = panel_of(affected, extracts, key, F.col("survey_year").isin(years))
-    store.replace_farm_years(stamp_run(rows, run_no), panel_levels(extracts, first_year), key)
+    with scratch_scope(batch.sparkSession):
+        touched = materialize(arrived.select("ID", "year").distinct(), "touched")
+        # Years have four digits, and naming them lets the scans of the sources skip all others.
+        years = [row.year for row in touched.select("year").distinct().collect()]
+        affected = lookup_join(inspections, touched, "ID", "left_semi")
+        rows = panel_of(affected, extracts, key, F.col("survey_year").isin(years))
+        store.replace_farm_years(stamp_run(rows, run_no), panel_levels(extracts, first_year), key)
+
+
+class Erasure(NamedTuple):
+    """How much an erasure removed."""
+
+    farms: int
+    rows: int
+
+
+def erase_farms(store: PanelStore, farm_numbers: DataFrame, key: Pseudonymizer) -> Erasure:
+    """Remove all rows of the farms in the column ``farm_no`` from the panel's files.
+
+    Only the parts that hold such rows are rewritten, and the levels stay as they are. Farms that
+    are listed twice or have no rows change nothing, so an erasure that stopped can be run again.
+    """
+    store.require_key(key)
+    store.finish_update()
+    with scratch_scope(farm_numbers.sparkSession):
+        listed = pseudonymize_entity(farm_numbers.select("farm_no").dropna(), "farm_no", key)
+        farms = materialize(listed.select("farm").distinct(), "erased")
+        affected = lookup_join(store.rows(), farms, "farm", "left_semi")
+        erasure = Erasure(*affected.agg(F.count_distinct("farm"), F.count("*")).first())
+        if erasure.rows:
+            store.remove_farms(farms)
+    return erasure
 
 
 def pseudonym_mapping(

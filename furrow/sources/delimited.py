@@ -2,20 +2,21 @@
 
 Spark's CSV reader binds all files to one schema by position, cannot number records, and
 cannot split a file whose quoted fields hold line breaks. Here the same work is a few
-built-in string functions over *chunks*: rows with a file's ``header_text``, an array of some
-of its ``records``, and the number of data ``records_before`` those.
+built-in string functions over *chunks*: rows with a file's ``delimiter`` and ``headers``, an array
+of some of its ``records``, and the number of data ``records_before`` those.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.values import read_as, read_date, read_digits, read_number
 from furrow.layout import Field
 from furrow.operators.joins import lookup_join, union_sources
+from furrow.sources.dialect import FIRST_LINE, RECORD, split_fields, with_delimiter
 from furrow.sources.large_files import whole_records
 from furrow.workspace import collect_bounded, materialize
 
@@ -28,56 +29,74 @@ MAX_COLUMNS = 10_000
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# A record runs up to a line end outside quotes. A field is quoted or bare, and ends with the
-# delimiter, for which the comma stands in here.
-_RECORD = r'(?:[^"\r\n]++|\r(?!\n)|"[^"]*+"?)++'
-_FIELD = r'(?: *+")?+((?<=")(?:[^"]++|"")*+|[^,]*+)(?:" *+)?,'
 
+def chunks_of_texts(files: DataFrame, text: str, delimiter: Column) -> DataFrame:
+    """Turn rows that hold a whole file in the column ``text`` into one chunk each.
 
-def chunks_of_texts(files: DataFrame, text: str) -> DataFrame:
-    """Turn rows that hold a whole file in the column ``text`` into one chunk each."""
+    ``delimiter`` may use the rows' other columns, and the file's ``first_line``.
+    """
     has_mark = F.col(text).startswith(_BYTE_ORDER_MARK)
-    content = F.when(has_mark, F.substr(text, F.lit(2))).otherwise(F.col(text))
-    records = F.regexp_extract_all(content, F.lit(_RECORD), 0)
-    return files.withColumns(
-        {
-            "header_text": F.regexp_substr(content, F.lit(_RECORD)),
-            "records_before": F.lit(0).cast("bigint"),
-            "records": F.slice(records, 2, F.octet_length(text)),
-        }
-    ).drop(text)
+    chunks = (
+        files.withColumn(text, F.when(has_mark, F.substr(text, F.lit(2))).otherwise(F.col(text)))
+        .withColumn("first_line", F.regexp_substr(text, F.lit(FIRST_LINE)))
+        .withColumn("delimiter", delimiter)
+        .withColumn("records", _once(F.regexp_extract_all(text, with_delimiter(RECORD), 0)))
+        .selectExpr("*", "get(records, 0) AS header_text", "0L AS earlier")
+    )
+    return _with_headers(chunks.drop(text, "first_line"))
 
 
 def read_chunks(
-    spark: SparkSession, path: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    path: str | list[str],
+    delimiter: Column,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """Read the non-empty UTF-8 files at ``path`` as chunks, each with its ``file_path``."""
+    """Read the non-empty UTF-8 files at ``path`` as chunks, each with its ``file_path``.
+
+    ``delimiter`` may use ``file_path`` and the file's ``first_line``.
+    """
     size, file_path = F.col("_metadata.file_size"), F.col("_metadata.file_path")
     small = spark.read.text(path, wholetext=True).where(size <= whole_file_bytes)
-    chunks = chunks_of_texts(small.select(file_path, "value"), "value")
+    chunks = chunks_of_texts(small.select(file_path, "value"), "value", delimiter)
     lines = spark.read.text(path, lineSep="\n").where(size > whole_file_bytes)
     if lines.isEmpty():
         return chunks
-    return union_sources(chunks, _chunks_of_records(whole_records(lines)))
+    return union_sources(chunks, _chunks_of_records(whole_records(lines, delimiter)))
 
 
 def _chunks_of_records(texts: DataFrame) -> DataFrame:
-    header_text = F.regexp_substr("text", F.lit(_RECORD)).alias("header_text")
-    headers = materialize(texts.where("record_no = 0").select("file_path", header_text), "headers")
-    records = F.regexp_extract_all("text", F.lit(_RECORD), 0)
-    return lookup_join(texts, headers, "file_path", "left").select(
+    records = F.regexp_extract_all("text", with_delimiter(RECORD), 0)
+    chunks = materialize(texts.withColumn("records", records).drop("text"), "records")
+    so_far = Window.partitionBy("file_path").orderBy("place")
+    numbers = chunks.selectExpr("file_path", "place", "size(records) size", "get(records, 0) first")
+    numbers = numbers.select(
         "file_path",
-        "header_text",
-        F.expr("greatest(record_no - 1, 0) AS records_before"),
-        F.when(F.col("record_no") > 0, records).otherwise(F.array()).alias("records"),
+        "place",
+        F.first("first", ignorenulls=True).over(so_far).alias("header_text"),
+        (F.sum("size").over(so_far) - F.col("size")).alias("earlier"),
+    )
+    numbered = lookup_join(chunks, materialize(numbers, "numbers"), ["file_path", "place"])
+    return _with_headers(numbered.drop("place").where("header_text IS NOT NULL"))
+
+
+def _with_headers(chunks: DataFrame) -> DataFrame:
+    """Split ``header_text``, and remove it from the records of a chunk with none ``earlier``."""
+    data = "if(earlier > 0, records, slice(records, 2, size(records)))"
+    return (
+        chunks.withColumn("headers", F.coalesce(split_fields("header_text"), F.array()))
+        .withColumn("headers", _once(F.expr(f"transform(headers, header -> {_tidy('header')})")))
+        .withColumn("records", F.expr(data))
+        .withColumn("records_before", F.expr("greatest(earlier - 1, 0)"))
+        .drop("header_text", "earlier")
     )
 
 
 def guess_delimiter() -> Column:
-    """The delimiter that is most frequent in a chunk's header."""
+    """The delimiter that is most frequent in a file's ``first_line``."""
     candidates = (
         F.struct(
-            F.length(F.replace("header_text", F.lit(delimiter))).alias("length_without"),
+            F.length(F.replace("first_line", F.lit(delimiter))).alias("length_without"),
             F.lit(preference).alias("preference"),
             F.lit(delimiter).alias("delimiter"),
         )
@@ -86,17 +105,9 @@ def guess_delimiter() -> Column:
     return F.least(*candidates)["delimiter"]
 
 
-def _split_fields(record: str) -> Column:
-    """A record's fields without their enclosing quotes."""
-    delimiter = F.concat(F.lit("\\"), F.col("delimiter"))
-    field = F.replace(F.lit(_FIELD), F.lit(","), delimiter)
-    with_quotes = F.regexp_extract_all(F.concat(record, "delimiter"), field, 1)
-    return F.when(F.col(record).contains('"'), with_quotes).otherwise(F.split(record, delimiter))
-
-
 def _tidy(field: str) -> str:
-    """SQL for a field's text, with doubled quotes undone and without padding."""
-    return f"""btrim(replace({field}, '""', '"'), ' ' || chr(9))"""
+    """SQL for a field's text without padding."""
+    return f"btrim({field}, ' ' || chr(9))"
 
 
 def _value(text: str) -> str:
@@ -109,16 +120,6 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def with_headers(chunks: DataFrame, delimiter: Column) -> DataFrame:
-    """Replace each chunk's ``header_text`` by its ``delimiter`` and its array of ``headers``."""
-    return (
-        chunks.withColumn("delimiter", delimiter)
-        .withColumn("headers", F.coalesce(_split_fields("header_text"), F.array()))
-        .withColumn("headers", _once(F.expr(f"transform(headers, header -> {_tidy('header')})")))
-        .drop("header_text")
-    )
-
-
 def split_records(chunks: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per data ``record`` with its ``record_no``, ``fields`` and ``ragged`` flag.
 
@@ -129,7 +130,7 @@ def split_records(chunks: DataFrame, keep_empty: bool = False) -> DataFrame:
     return (
         chunks.selectExpr("*", "size(records) AS chunk_size", "size(headers) AS width")
         .selectExpr("*", f"{explode}(records) AS (index, record)")
-        .withColumn("fields", _once(_split_fields("record")))
+        .withColumn("fields", _once(split_fields("record")))
         .selectExpr(
             "*",
             "records_before + index + 1 AS record_no",
@@ -140,9 +141,8 @@ def split_records(chunks: DataFrame, keep_empty: bool = False) -> DataFrame:
     )
 
 
-def locate_fields(chunks: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add the ``positions`` of the fields' headers, looked up once per chunk."""
-    wanted = F.lit([field.header for field in fields]).cast("array<string>")
+def locate_fields(chunks: DataFrame, wanted: Column) -> DataFrame:
+    """Add the ``positions`` of an array of headers, looked up once per chunk."""
     found = F.transform(wanted, lambda header: F.array_position("headers", header).cast("int") - 1)
     return chunks.withColumn("positions", found)
 
@@ -152,7 +152,7 @@ def bind_fields(records: DataFrame, fields: Sequence[Field], keep: Sequence[str]
     texts = [f"text{index}" for index in range(len(fields))]
     raw = (f"get(fields, positions[{index}])" for index in range(len(fields)))
     typed = (
-        (F.expr(_value(text)) if field.type == "string" else read_as(text, field.type))
+        F.expr(_value(text)) if field.type in ("string", "empty") else read_as(text, field.type)
         for text, field in zip(texts, fields)
     )
     return (
@@ -222,14 +222,18 @@ def read_delimited(
     header; the others are inferred from all values. A field that a record lacks is null.
     """
     separator = guess_delimiter() if delimiter is None else F.lit(delimiter)
-    chunks = with_headers(read_chunks(spark, path), separator)
+    chunks = read_chunks(spark, path, separator)
     found = collect_bounded(infer_types(chunks, with_ragged=True), MAX_COLUMNS, "headers")
-    inferred = {
-        row.header_text: "string" if row.inferred_type == "empty" else row.inferred_type
-        for row in sorted(found, key=lambda row: (row.position, row.header_text))
-    }
-    unknown = [header for header in types or {} if header not in inferred]
-    if unknown:
+    fields = fields_of(found, types or {})
+    if unknown := sorted(set(types or ()) - {field.header for field in fields}):
         raise ValueError(f"No file at {path} has the headers {unknown}.")
-    fields = [Field(header, header, kind) for header, kind in {**inferred, **(types or {})}.items()]
-    return bind_fields(split_records(locate_fields(chunks, fields)), fields)
+    headers = F.lit([field.header for field in fields]).cast("array<string>")
+    return bind_fields(split_records(locate_fields(chunks, headers)), fields)
+
+
+def fields_of(inferred: Sequence[Row], declared: Mapping[str, str]) -> list[Field]:
+    """One field for each row of :func:`infer_types`, named by its header; declared types win."""
+    return [
+        Field(row.header_text, row.header_text, declared.get(row.header_text, row.inferred_type))
+        for row in sorted(inferred, key=lambda row: (row.position, row.header_text))
+    ]

@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.values import translate
-from furrow.layout import CROP_NAMES, EXTRACT_LAYOUT, HERD_EXTRACTS, Layout
+from furrow.layout import CROP_NAMES, EXTRACT_LAYOUT, HERD_EXTRACTS, Field, Layout
 from furrow.operators.joins import union_sources
 from furrow.sources import delimited
 from furrow.sources.extracts import Extracts
-from furrow.workspace import materialize, run_together, save, small_table
+from furrow.workspace import collect_bounded, materialize, run_together, save
 
 FILE_COLUMNS = ("file_no", "file_name", "extract_name")
 
+_RECORD_COLUMNS = (*FILE_COLUMNS, "record_no", "delimiter")
+# What validation needs of a record. A chunk's last record is enough to count all of them.
+_FINDINGS = {
+    "is_finding": "ragged OR ends_chunk",
+    "headers": "if(ragged OR ends_chunk, headers, NULL)",
+    "record": "if(ragged, record, NULL)",
+}
 _FILE_NAME = r"\A(?:(-?[0-9]+)_)?(.*?)(?:\.[a-z]+)?\z"
 
 
@@ -23,24 +33,41 @@ def _decoded(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
-def _identified(files: DataFrame) -> DataFrame:
-    """Add the ``file_no`` and ``extract_name`` that each ``file_name`` states."""
-    return files.withColumns(
-        {
-            "file_no": F.regexp_extract("file_name", _FILE_NAME, 1).try_cast("bigint"),
-            "extract_name": _decoded(F.regexp_extract("file_name", _FILE_NAME, 2)),
-        }
-    )
+def _identity(file_path: str) -> dict[str, Column]:
+    """The ``FILE_COLUMNS`` that the name in a URL-encoded path states."""
+    name = _decoded(F.substring_index(file_path, "/", -1))
+    number, extract = (F.regexp_extract(name, _FILE_NAME, part) for part in (1, 2))
+    return dict(zip(FILE_COLUMNS, [number.try_cast("bigint"), name, _decoded(extract)]))
+
+
+def _delimiter_of(extract: Column) -> Column:
+    guessed = F.when(extract.isin(*HERD_EXTRACTS), delimited.guess_delimiter())
+    return guessed.when(extract == "land_use", ";").otherwise(",")
+
+
+def _without_content(files: DataFrame) -> DataFrame:
+    nothing = ["cast(array() AS array<string>) AS headers", "0L AS records", "0L AS ragged_records"]
+    return files.withColumns(_identity("file_name")).selectExpr(*FILE_COLUMNS, *nothing)
 
 
-def _with_headers(chunks: DataFrame, extract: Column) -> DataFrame:
-    """Read the headers with the delimiter that files of the ``extract`` have."""
-    delimiter = (
-        F.when(extract.isin(*HERD_EXTRACTS), delimited.guess_delimiter())
-        .when(extract == "land_use", ";")
-        .otherwise(",")
-    )
-    return delimited.with_headers(chunks, delimiter)
+def _slots(fields: Sequence[Field]) -> dict[str, Field]:
+    """Name fields by their type and turn, so that all extracts fit the same few columns."""
+    slots, used = {}, Counter()
+    for field in fields:
+        used[field.type] += 1
+        slots[f"{field.type}_{used[field.type]}"] = field
+    return slots
+
+
+class TypedExtract(NamedTuple):
+    """All delivered columns of an extract, each named by its header, after three leading ones.
+
+    Those are ``_file_no``, ``_record_no`` and ``_has``, which says for each field whether the
+    record's file has its header.
+    """
+
+    fields: Sequence[Field]
+    table: DataFrame
 
 
 class Deliveries:
@@ -51,10 +78,8 @@ class Deliveries:
     other records of accepted files are loaded, and of those only the listed fields.
     """
 
-    def __init__(self, chunks: DataFrame, layout: Layout):
-        self._spark = chunks.sparkSession
-        self._layout = layout
-        self._chunks = chunks
+    def __init__(self, chunks: DataFrame, layout: Layout, parsed: DataFrame | None = None):
+        self._chunks, self._layout, self._parsed = chunks, layout, parsed
 
     @classmethod
     def from_files(
@@ -69,28 +94,70 @@ class Deliveries:
         The number gives the order of arrival. Characters that a file name cannot hold are
         percent-encoded.
         """
-        chunks = delimited.read_chunks(spark, path, whole_file_bytes)
-        named = chunks.withColumn("file_name", _decoded(F.substring_index("file_path", "/", -1)))
-        return cls(_identified(named.drop("file_path")), layout)
+        identity = _identity("file_path")
+        delimiter = _delimiter_of(identity["extract_name"])
+        chunks = delimited.read_chunks(spark, path, delimiter, whole_file_bytes)
+        return cls(chunks.withColumns(identity).drop("file_path"), layout)
 
     @classmethod
     def from_texts(cls, files: DataFrame, layout: Layout = EXTRACT_LAYOUT) -> Deliveries:
         """Take files that are rows of ``file_no``, ``extract_name`` and ``file_text``."""
         named = files.withColumn("file_name", F.concat_ws("_", "file_no", "extract_name"))
         texts = named.select(*FILE_COLUMNS, "file_text")
-        return cls(delimited.chunks_of_texts(texts, "file_text"), layout)
+        delimiter = _delimiter_of(F.col("extract_name"))
+        return cls(delimited.chunks_of_texts(texts, "file_text", delimiter), layout)
+
+    def parsed(self) -> Deliveries:
+        """Read every file once into typed Parquet, from which records and verdicts then come."""
+        by_extract = {name: _slots(fields) for name, fields in self._layout.items()}
+        types = {slot: field.type for own in by_extract.values() for slot, field in own.items()}
+        headers = {
+            name: [own[slot].header if slot in own else None for slot in types]
+            for name, own in by_extract.items()
+        }
+        wanted = translate("extract_name", headers)
+        located = delimited.locate_fields(self._judge(self._chunks), wanted)
+        records = delimited.split_records(located, keep_empty=True).withColumns(
+            {name: F.expr(value) for name, value in _FINDINGS.items()}
+            | {"is_loaded": F.expr("accepted AND NOT ragged")}
+        )
+        slots = [Field(slot, slot, type_name) for slot, type_name in types.items()]
+        typed = delimited.bind_fields(records, slots, [*_RECORD_COLUMNS, *_FINDINGS, "is_loaded"])
+        return Deliveries(self._chunks, self._layout, materialize(typed, "deliveries"))
 
     def records(self, extract_name: str) -> DataFrame:
         """The loadable records of one extract: file, ``record_no``, ``delimiter`` and fields.
 
-        Files of other extracts are skipped by name, without being opened.
+        Unless all files are :meth:`parsed`, those of other extracts are not even opened.
         """
         fields = self._layout[extract_name]
-        own = self._chunks.where(F.col("extract_name") == extract_name)
-        located = delimited.locate_fields(_with_headers(own, F.lit(extract_name)), fields)
-        accepted = located.where("NOT array_contains(positions, -1)")
-        records = delimited.split_records(accepted).where("NOT ragged")
-        return delimited.bind_fields(records, fields, [*FILE_COLUMNS, "record_no", "delimiter"])
+        if self._parsed is None:
+            records = self._loadable(extract_name, fields)
+            return delimited.bind_fields(records, fields, _RECORD_COLUMNS)
+        own = self._parsed.where(F.col("is_loaded") & (F.col("extract_name") == extract_name))
+        named = (F.col(slot).alias(field.name) for slot, field in _slots(fields).items())
+        return own.select(*_RECORD_COLUMNS, *named)
+
+    def typed_extracts(
+        self, declared: Mapping[str, Mapping[str, str]] | None = None
+    ) -> dict[str, TypedExtract]:
+        """The loadable records of each delivered extract with all their columns, listed or not.
+
+        ``declared`` gives SQL types by extract and header. All others are inferred from all values.
+        """
+        accepted = self._judge(self._chunks).where("accepted")
+        inferred = delimited.infer_types(accepted, by=["extract_name"])
+        found = sorted(collect_bounded(inferred, delimited.MAX_COLUMNS, "headers"))
+        leading = {"_file_no": "file_no", "_record_no": "record_no"}
+        leading["_has"] = "transform(positions, position -> position >= 0)"
+        extracts = {}
+        for name, columns in groupby(found, lambda row: row.extract_name):
+            fields = delimited.fields_of(list(columns), (declared or {}).get(name, {}))
+            records = self._loadable(name, fields)
+            records = records.withColumns({out: F.expr(value) for out, value in leading.items()})
+            table = delimited.bind_fields(records, fields, list(leading))
+            extracts[name] = TypedExtract(fields, table)
+        return extracts
 
     def extracts(self, crop_names: Mapping[str, str] = CROP_NAMES) -> Extracts:
         """The eight extracts, with a ``line_no`` that sorts by arrival and position in the file."""
@@ -103,39 +170,35 @@ class Deliveries:
 
     def infer_types(self) -> DataFrame:
         """The type that each delivered column really has, and whether the layout lists it."""
-        accepted = self._judge(_with_headers(self._chunks, F.col("extract_name"))).where("accepted")
+        accepted = self._judge(self._chunks).where("accepted")
         types = delimited.infer_types(accepted, by=["extract_name"])
         listed = F.array_contains(self._required_headers(), F.col("header_text")).alias("listed")
         return types.select(
             "extract_name", "header_text", "inferred_type", listed, "value_count", "null_count"
         )
 
-    def validate(self, quarantine: str, empty_files: Sequence[str] = ()) -> DataFrame:
+    def validate(self, quarantine: str, empty_files: DataFrame | None = None) -> DataFrame:
         """Return a verdict on every file, and write what cannot be loaded under ``quarantine``.
 
         ``rejected_files`` names each such file's missing headers, and ``ragged_records`` holds
         those of accepted files with their position. The latter are raw text: guard the
         quarantine like the deliveries themselves. As scans skip files without a single byte,
-        their names must be given as ``empty_files`` for them to be rejected too.
+        give the result of :func:`furrow.files.empty_files` for them to be rejected too.
         """
-        # One pass over the files. A chunk's last record is enough to count all of them.
-        chunks = _with_headers(self._chunks, F.col("extract_name"))
-        findings = materialize(
-            delimited.split_records(chunks, keep_empty=True)
-            .where("ragged OR ends_chunk")
-            .selectExpr(*FILE_COLUMNS, "headers", "record_no", "if(ragged, record, NULL) record"),
-            "findings",
-        )
-        empty = small_table(self._spark, [(name,) for name in empty_files], "file_name string")
-        files = (
-            union_sources(findings, _identified(empty), fill_absent=True)
-            .groupBy(*FILE_COLUMNS)
-            .agg(
-                F.expr("coalesce(any_value(headers, true), array()) AS headers"),
-                F.expr("coalesce(max(record_no), 0) AS records"),
-                F.count("record").alias("ragged_records"),
-            )
+        records = self._parsed
+        if records is None:
+            records = delimited.split_records(self._chunks, keep_empty=True)
+            records = records.withColumns({name: F.expr(sql) for name, sql in _FINDINGS.items()})
+        needed = [*FILE_COLUMNS, "headers", "record_no", "record"]
+        findings = records.where("is_finding").select(needed)
+        findings = materialize(findings, "findings") if self._parsed is None else findings
+        files = findings.groupBy(*FILE_COLUMNS).agg(
+            F.expr("any_value(headers) AS headers"),
+            F.expr("coalesce(max(record_no), 0) AS records"),
+            F.count("record").alias("ragged_records"),
         )
+        if empty_files is not None:
+            files = union_sources(files, _without_content(empty_files))
         verdicts = self._judge(files).drop("headers")
         rejected = verdicts.where("NOT accepted").select(*FILE_COLUMNS, "missing", "records")
         ragged = self._judge(findings).where("accepted AND record IS NOT NULL")
@@ -146,6 +209,18 @@ class Deliveries:
         )
         return verdicts
 
+    def rejections(self, empty_files: DataFrame) -> DataFrame:
+        """The rows that :meth:`validate` writes to ``rejected_files`` for files without a byte."""
+        verdicts = self._judge(_without_content(empty_files))
+        return verdicts.select(*FILE_COLUMNS, "missing", "records")
+
+    def _loadable(self, extract_name: str, fields: Sequence[Field]) -> DataFrame:
+        own = self._chunks.where(F.col("extract_name") == extract_name)
+        required = F.lit([field.header for field in self._layout[extract_name]])
+        accepted = own.where(F.size(F.array_except(required, "headers")) == 0)
+        located = delimited.locate_fields(accepted, F.lit([field.header for field in fields]))
+        return delimited.split_records(located).where("NOT ragged")
+
     def _required_headers(self) -> Column:
         headers = {name: [f.header for f in fields] for name, fields in self._layout.items()}
         return translate("extract_name", headers)

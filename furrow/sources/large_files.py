@@ -1,111 +1,125 @@
 """Read a large delimited file with many tasks, although quoted fields may hold line breaks.
 
-Spark splits the file into blocks of whole lines. A line starts a record if an even number of
-quotes precedes it, so one pass that counts quotes tells every block how it begins. A second
-pass cuts the blocks at record starts, and only the records on the seams are shuffled together.
+The file's lines are bundled into pieces. Each piece works out whether it ends inside quotes, both
+for the case that it begins inside them and that it does not, and a window over these answers tells
+every piece how it really begins. Only the records on the seams are then shuffled together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby
+from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.operators.joins import lookup_join, union_sources
-from furrow.workspace import collect_bounded, materialize
+from furrow.sources.dialect import ENDED_RECORD, FIRST_LINE, with_delimiter
+from furrow.workspace import materialize
 
-# At Spark's default of 128 MB per block, this is over 250 TB even if every block begins in quotes.
-MAX_BLOCKS_IN_QUOTES = 2_000_000
-RECORDS_PER_PIECE = 200
+# A quote that stays open throughout a piece of this size is taken for a stray one. So a record may
+# be this long at least, and no stray quote can draw the rest of a file into one task.
+PIECE_BYTES = 4 * 2**20
 
-_BLOCK = ["file_path", "block"]
-_PIECE = "file_path string, block bigint, line_no bigint, first bigint, starts bigint, text string"
+_PIECE = ["file_path", "place"]
 
 
-def whole_records(lines: DataFrame) -> DataFrame:
+def whole_records(lines: DataFrame, delimiter: Column) -> DataFrame:
     """Turn a scan of lines into rows that hold some whole records of a ``file_path`` as ``text``.
 
-    ``record_no`` is the number of the first of them. Record 0, the header, has a row to itself.
+    ``place`` orders the rows of a file. ``delimiter`` is computed from ``file_path`` and the
+    file's ``first_line``, and returned too.
     """
-    lines = lines.selectExpr("_metadata.file_path", "_metadata.file_block_start AS block", "value")
-    pieces = materialize(_cut_at_record_starts(lines), "pieces")
-    blocks = _in_earlier_blocks(pieces, F.col("starts"))
-    numbered = lookup_join(pieces, blocks, _BLOCK, "left").withColumn(
-        "record_no", F.col("earlier") + F.col("first")
+    pieces = materialize(_pieces(lines), "pieces")
+    first_line = F.regexp_substr("text", F.lit(FIRST_LINE)).alias("first_line")
+    files = (
+        pieces.select(*_PIECE, first_line)
+        .dropna()
+        .groupBy("file_path")
+        .agg(F.min_by("first_line", "place").alias("first_line"))
+        .select("file_path", delimiter.alias("delimiter"))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "text")))["text"]
-    mended = (
-        numbered.where("starts <= 1")
-        .groupBy("file_path", "record_no")
+    pieces = lookup_join(pieces, materialize(files, "delimiters"), "file_path")
+    placed = lookup_join(pieces, materialize(_beginnings(pieces), "beginnings"), _PIECE)
+
+    inside, all_of_it = F.col("begins_inside"), F.when(F.col("is_within"), F.length("text"))
+    cut = placed.select(
+        "*",
+        all_of_it.when(inside, _ended(inside, "")).otherwise(0).alias("head"),
+        all_of_it.otherwise(_ended(inside, "*+")).alias("body"),
+    )
+    ends = "stack(2, seam, left(text, head), place + 1, substr(text, body + 1)) AS (seam, text)"
+    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
+    seams = (
+        cut.selectExpr(*_PIECE, "delimiter", ends)
+        .where("text <> ''")
+        .groupBy("file_path", F.col("seam").alias("place"), "delimiter")
         .agg(F.array_join(in_order, "").alias("text"))
     )
-    return union_sources(mended, numbered.where("starts > 1").select(mended.columns))
-
-
-def _in_earlier_blocks(rows: DataFrame, amount: Column) -> DataFrame:
-    """For each block, the total ``amount`` in the ``earlier`` blocks of its file."""
-    totals = rows.groupBy(*_BLOCK).agg(F.sum(amount).alias("total"))
-    so_far = F.sum("total").over(Window.partitionBy("file_path").orderBy("block"))
-    return totals.select(*_BLOCK, (so_far - F.col("total")).alias("earlier"))
-
-
-def _cut_at_record_starts(lines: DataFrame) -> DataFrame:
-    """Cut blocks into pieces, of which those with several record ``starts`` are whole records.
-
-    ``first`` is the record that a piece begins in, counted within its block.
-    """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    odd = _in_earlier_blocks(lines, quotes).where("earlier % 2 = 1").select(*_BLOCK)
-    found = collect_bounded(odd, MAX_BLOCKS_IN_QUOTES, "blocks that begin inside quotes")
-    begin_in_quotes = lines.sparkSession.sparkContext.broadcast(set(map(tuple, found)))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cutters: dict[tuple, _BlockCutter] = {}
-        for batch in filter(len, batches):
-            for block, own_lines in _by_block(batch):
-                if block not in cutters:
-                    cutters[block] = _BlockCutter(block, block in begin_in_quotes.value)
-                yield cutters[block].cut(own_lines)
-
-    return lines.mapInArrow(cut, _PIECE)
-
-
-def _by_block(batch: pa.RecordBatch) -> Iterator[tuple[tuple, pa.Array]]:
-    files = batch["file_path"].dictionary_encode().indices.to_numpy()
-    changes = np.flatnonzero((np.diff(files) != 0) | (np.diff(batch["block"].to_numpy()) != 0))
-    for start, end in pairwise([0, *(changes + 1), len(batch)]):
-        yield tuple(batch[name][start].as_py() for name in _BLOCK), batch["value"][start:end]
-
-
-class _BlockCutter:
-    """Takes one block's lines in order, a batch at a time."""
-
-    def __init__(self, block: tuple, in_quotes: bool):
-        self._block = block
-        self._quotes, self._lines, self._records = int(in_quotes), 0, 0
-
-    def cut(self, lines: pa.Array) -> pa.RecordBatch:
-        quotes = pc.count_substring(lines, '"').to_numpy()
-        outside_quotes = (self._quotes + quotes.cumsum() - quotes) % 2 == 0
-        blank = pc.is_in(lines, pa.array(["", "\r"], lines.type)).to_numpy(zero_copy_only=False)
-        starts = np.flatnonzero(outside_quotes & ~blank)
-        # The first record may be the header and the last may go on, so each is set apart.
-        regular = starts[1::RECORDS_PER_PIECE]
-        cuts = np.unique(np.r_[0, starts[:1], regular, starts[-1:], len(lines)])
-        texts = pc.binary_join(pa.ListArray.from_arrays(cuts, lines), pa.scalar("\n", lines.type))
-        pieces = {
-            **{name: [value] * len(texts) for name, value in zip(_BLOCK, self._block)},
-            "line_no": self._lines + cuts[:-1],
-            "first": self._records + starts.searchsorted(cuts[:-1], side="right") - 1,
-            "starts": np.diff(starts.searchsorted(cuts)),
-            "text": pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n"),
-        }
-        self._quotes += quotes.sum()
-        self._lines += len(lines)
-        self._records += len(starts)
-        return pa.record_batch(pieces)
+    bodies = cut.selectExpr(*_PIECE, "delimiter", "substr(text, head + 1, body - head) AS text")
+    return union_sources(bodies, seams)
+
+
+def _pieces(lines: DataFrame) -> DataFrame:
+    """Bundle each block's lines. Places are even, which leaves room for the seams between them."""
+    piece_bytes = PIECE_BYTES
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = ([c.to_numpy(zero_copy_only=False) for c in batch.columns] for batch in batches)
+        rows = (row for batch in columns for row in zip(*batch))
+        for (file_path, block_start), of_block in groupby(rows, itemgetter(0, 1)):
+            for number, text in enumerate(_bundles(map(itemgetter(2), of_block), piece_bytes)):
+                place = 2 * (block_start + number)
+                yield pa.record_batch({"file_path": [file_path], "place": [place], "text": [text]})
+
+    located = lines.selectExpr("_metadata.file_path", "_metadata.file_block_start", "binary(value)")
+    pieces = located.mapInArrow(bundle, "file_path string, place bigint, text binary")
+    return pieces.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+
+
+def _bundles(lines: Iterator[bytes], size: int) -> Iterator[bytes]:
+    text = bytearray()
+    for line in lines:
+        text += line + b"\n"
+        if len(text) >= size:
+            yield bytes(text)
+            text.clear()
+    if text:
+        yield bytes(text)
+
+
+def _ended(begins_inside: Column, repeat: str) -> Column:
+    """Where a piece's first record ends, or with ``repeat``, its last; 0 or less if none does."""
+    reopened = F.concat(F.when(begins_inside, '"').otherwise(""), "text")
+    records = F.regexp_substr(reopened, with_delimiter(rf"\A{ENDED_RECORD}{repeat}"))
+    return F.zeroifnull(F.length(records)) - begins_inside.cast("int")
+
+
+def _beginnings(pieces: DataFrame) -> DataFrame:
+    """Whether a piece ``begins_inside`` a record, even ``is_within`` it, and that ``seam``."""
+    length, last_end = F.length("text"), _ended(F.lit(True), "*+")
+    closes = last_end > 0
+    may_continue = closes | (F.octet_length("text") < PIECE_BYTES)
+    if_outside = _ended(F.lit(False), "*+") < length
+    summaries = pieces.select(
+        *_PIECE,
+        closes.alias("closes"),
+        may_continue.alias("may_continue"),
+        if_outside.alias("if_outside"),
+        F.when(may_continue, last_end < length).otherwise(if_outside).alias("if_inside"),
+    )
+    # A piece either ends the same way however it begins, or passes its state on, perhaps flipped.
+    in_file = Window.partitionBy("file_path").orderBy("place")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    flipped = F.count_if(F.expr("if_outside AND NOT if_inside")).over(earlier) % 2 == 1
+    settled = F.last(F.expr("if(if_outside = if_inside, if_outside <> flipped, NULL)"), True)
+    is_open = F.coalesce(settled.over(earlier), F.lit(False)) != F.col("flipped")
+    return (
+        summaries.withColumn("flipped", flipped)
+        .withColumn("begins_inside", is_open & F.col("may_continue"))
+        .withColumn("is_within", F.expr("begins_inside AND NOT closes"))
+        .withColumn("seam", F.max(F.expr("if(is_within, NULL, place + 1)")).over(earlier))
+        .select(*_PIECE, "begins_inside", "is_within", "seam")
+    )

@@ -1,22 +1,40 @@
-"""The stored panel: typed rows by year, and the levels of their categories."""
+"""The stored panel: typed rows by year, and the levels of their categories.
+
+Rows and levels always change together. An update first writes all that it will replace to the
+shared folder, and takes effect at the moment when ``table.json`` names that staged copy. It then
+copies it over the old files, so that only one panel remains. Until that is done, readers get the
+replaced parts from the staged copy. So after a stop at any point, the store reads as the complete
+old panel or the complete new one, and the next writer finishes the copying.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from itertools import product
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from furrow.files import read_json, write_json
 from furrow.functions.pseudonyms import Pseudonymizer
 from furrow.functions.values import translate
 from furrow.layout import FAIL, OUTCOME_COLUMNS, PASS
 from furrow.operators.categories import number_levels
-from furrow.sources.partitioned import PartitionedTable
-from furrow.workspace import run_together, save
+from furrow.operators.columns import select_columns
+from furrow.operators.joins import lookup_join, union_sources
+from furrow.workspace import collect_bounded, materialize, run_together, scratch_path, scratch_scope
+
+# Within a year, rows lie in parts: buckets of farms, or the batches of a stream.
+PART = "part"
+MAX_FOLDERS = 1_000_000
+
+State = dict[str, Any]
 
 
 class PanelStore:
-    """A panel at ``path``: Parquet partitioned by year in ``rows/``, and its ``levels/``.
+    """A panel at ``path``: plain Parquet in ``rows/`` and ``levels/``. One writer at a time.
 
     Of the secret only a fingerprint is kept, so that pseudonyms made under different
     secrets are never mixed in one panel.
@@ -24,50 +42,183 @@ class PanelStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._table = PartitionedTable(spark, path, "year")
         self._path = path
 
     def exists(self) -> bool:
-        return self._table.exists()
+        return read_json(self._spark, f"{self._path}/table.json") is not None
 
     def rows(self) -> DataFrame:
-        return self._table.read()
+        return self._placed_rows(self._state()).drop(PART)
 
     def levels(self) -> DataFrame:
         """Each categorical column's levels, used or not: ``column_name``, ``level``, ``code``.
 
         Codes follow code point order, except that outcomes have Pass before Fail.
         """
-        stored = self._spark.read.schema("column_name string, level string")
         is_outcome = F.col("column_name").isin(*OUTCOME_COLUMNS)
         code = F.when(is_outcome, translate("level", {PASS: 1, FAIL: 2})).otherwise(F.col("code"))
-        return number_levels(stored.parquet(f"{self._path}/levels")).withColumn("code", code)
+        return number_levels(self._level_list(self._state())).withColumn("code", code)
 
-    def write(self, rows: DataFrame, levels: DataFrame, key: Pseudonymizer) -> None:
-        """Replace whatever panel was stored here."""
-        properties = {"key_fingerprint": key.fingerprint}
-        self._with_levels(levels, lambda: self._table.overwrite(rows, properties))
+    def require_key(self, key: Pseudonymizer) -> None:
+        """Fail unless a panel is stored here and was pseudonymised with ``key``."""
+        if self._state()["key_fingerprint"] != key.fingerprint:
+            raise ValueError("The stored panel was pseudonymised under another secret.")
+
+    def write(
+        self, rows: DataFrame, levels: DataFrame, key: Pseudonymizer, buckets: int = 1
+    ) -> None:
+        """Replace whatever panel was stored here by one with ``buckets`` parts for each year."""
+        state = _new_state(rows, key, buckets, streamed=False)
+        if self.exists():
+            self.finish_update()
+            self._replace(state, _in_buckets(rows, buckets), levels, folders=None)
+        else:
+            self._write_files(self._path, _in_buckets(rows, buckets), levels)
+            self._commit(state)
+
+    def append(self, rows: DataFrame, levels: DataFrame, key: Pseudonymizer, batch_id: int) -> None:
+        """Add a stream's batch and its levels. Batches count from 0, and a replay is skipped."""
+        if batch_id or self.exists():
+            self.require_key(key)
+            stored = self.finish_update()
+            if not stored["streamed"]:
+                raise ValueError("A stream cannot add to a panel that was built in one run.")
+            if batch_id < stored["parts"]:
+                return
+        self._write_files(self._path, rows.withColumn(PART, F.lit(batch_id)), levels, batch_id)
+        self._commit(_new_state(rows, key, batch_id + 1, streamed=True))
 
     def replace_years(
         self, rows: DataFrame, years: Sequence[int], levels: DataFrame, key: Pseudonymizer
     ) -> None:
         """Replace the named years by their ``rows``; the files of other years are not touched."""
-        self.require_key(key)
-        rows = rows.where(F.col("year").isin(list(years)))
-        self._with_levels(levels, lambda: self._table.overwrite_partitions(rows, years))
+        state, is_named = self._state_for_update(key), F.col("year").isin(list(years))
+        folders = [f"year={year}/{PART}={n}" for year, n in product(years, range(state["parts"]))]
+        self._replace(state, _in_buckets(rows.where(is_named), state["parts"]), levels, folders)
 
     def replace_farm_years(self, rows: DataFrame, levels: DataFrame, key: Pseudonymizer) -> None:
-        """Replace or insert all rows of each ``ID`` in ``rows``, rewriting only their years."""
+        """Replace or insert all rows of each ``ID`` in ``rows``, rewriting only their parts."""
+        state = self._state_for_update(key)
+        with scratch_scope(self._spark):
+            changes = materialize(_in_buckets(rows, state["parts"]), "changes")
+            folders = _folders_of(changes)
+            stored = self._placed_rows(state).where(_folder().isin(folders))
+            kept = lookup_join(stored, changes.select("ID").distinct(), "ID", "left_anti")
+            self._replace(state, _by_folder(union_sources(kept, changes)), levels, folders)
+
+    def remove_farms(self, farms: DataFrame) -> None:
+        """Rewrite the parts that hold any of the pseudonyms ``farm`` without their rows."""
+        state = self.finish_update()
+        stored = self._placed_rows(state)
+        folders = _folders_of(lookup_join(stored, farms, "farm", "left_semi"))
+        kept = lookup_join(stored.where(_folder().isin(folders)), farms, "farm", "left_anti")
+        self._replace(state, kept, self._level_list(state), folders)
+
+    def finish_update(self) -> State:
+        """Copy a staged update, if there is one, over the files that it replaces."""
+        state = self._state()
+        if staged := state.get("staged"):
+            rows, levels = self._scan(staged["path"], state), self._level_list(state)
+            self._write_files(self._path, rows, levels, in_place=staged["folders"] is not None)
+            # Spark leaves a partition alone if there are no new rows for it.
+            for folder in staged["emptied"]:
+                nothing = rows.drop("year", PART).limit(0)
+                nothing.write.parquet(f"{self._path}/rows/{folder}", mode="overwrite")
+            del state["staged"]
+            self._commit(state)
+        return state
+
+    def _replace(
+        self, state: State, rows: DataFrame, levels: DataFrame, folders: list[str] | None
+    ) -> None:
+        """Replace the levels, and the rows in ``folders`` (None: all rows), in one step."""
+        with scratch_scope(self._spark, keep=lambda: "staged" in self._state()):
+            path = scratch_path(self._spark, "staged-panel")
+            self._write_files(path, rows, levels)
+            emptied = set(folders) - set(_folders_of(self._scan(path, state))) if folders else ()
+            staged = {"path": path, "folders": folders, "emptied": sorted(emptied)}
+            self._commit(state | {"staged": staged})
+            self.finish_update()
+
+    def _write_files(
+        self,
+        path: str,
+        rows: DataFrame,
+        levels: DataFrame,
+        batch_id: int | None = None,
+        in_place: bool = False,
+    ) -> None:
+        """Write both tables. A batch keeps all other parts, and ``in_place`` all other rows."""
+        is_batch = batch_id is not None
+        levels = levels.select("column_name", "level", F.lit(batch_id or 0).alias(PART))
+        run_together(
+            lambda: _write_table(rows, f"{path}/rows", ["year", PART], is_batch or in_place),
+            lambda: _write_table(levels, f"{path}/levels", [PART], is_batch),
+        )
+
+    def _placed_rows(self, state: State) -> DataFrame:
+        if not (staged := state.get("staged")):
+            return self._scan(self._path, state)
+        replacements = self._scan(staged["path"], state)
+        if staged["folders"] is None:
+            return replacements
+        others = self._scan(self._path, state).where(~_folder().isin(staged["folders"]))
+        return union_sources(others, replacements)
+
+    def _level_list(self, state: State) -> DataFrame:
+        path = state["staged"]["path"] if "staged" in state else self._path
+        reader = self._spark.read.schema(f"column_name string, level string, {PART} int")
+        levels = reader.parquet(f"{path}/levels").where(F.col(PART) < state["parts"]).drop(PART)
+        return levels.distinct() if state["streamed"] else levels
+
+    def _scan(self, path: str, state: State) -> DataFrame:
+        schema = StructType.fromJson(state["schema"]).add(PART, "integer")
+        rows = select_columns(self._spark.read.schema(schema).parquet(f"{path}/rows"), schema.names)
+        return rows.where(F.col(PART) < state["parts"])
+
+    def _state_for_update(self, key: Pseudonymizer) -> State:
         self.require_key(key)
-        self._with_levels(levels, lambda: self._table.upsert(rows, ["ID"]))
+        state = self.finish_update()
+        if state["streamed"]:
+            raise ValueError("A streamed panel gets new inspections only from its stream.")
+        return state
+
+    def _state(self) -> State:
+        state = read_json(self._spark, f"{self._path}/table.json")
+        if state is None:
+            raise FileNotFoundError(f"No complete panel is stored at {self._path}.")
+        return state
+
+    def _commit(self, state: State) -> None:
+        write_json(self._spark, f"{self._path}/table.json", state)
+
+
+def _new_state(rows: DataFrame, key: Pseudonymizer, parts: int, streamed: bool) -> State:
+    described = {"schema": rows.schema.jsonValue(), "key_fingerprint": key.fingerprint}
+    return described | {"parts": parts, "streamed": streamed}
+
+
+def _in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
+    if buckets < 1:
+        raise ValueError("A panel needs one bucket at least.")
+    placed = rows.withColumn(PART, F.pmod(F.hash("farm"), F.lit(buckets)))
+    return _by_folder(placed) if buckets > 1 else placed
+
+
+def _by_folder(placed: DataFrame) -> DataFrame:
+    """Without rebalancing, every task would write a small file to every folder."""
+    return placed.hint("rebalance", "year", PART)
+
+
+def _folder() -> Column:
+    return F.format_string(f"year=%d/{PART}=%d", "year", PART)
+
+
+def _folders_of(placed: DataFrame) -> list[str]:
+    folders = placed.select("year", PART).distinct().select(_folder())
+    return [row[0] for row in collect_bounded(folders, MAX_FOLDERS, "parts of the panel")]
 
-    def require_key(self, key: Pseudonymizer) -> None:
-        """Fail unless a panel is stored here and was pseudonymised with ``key``."""
-        if not self.exists():
-            raise FileNotFoundError("No complete panel is stored here; build one first.")
-        if self._table.properties().get("key_fingerprint") != key.fingerprint:
-            raise ValueError("The stored panel was pseudonymised under another secret.")
 
-    def _with_levels(self, levels: DataFrame, write_rows: Callable[[], None]) -> None:
-        levels = levels.select("column_name", "level")
-        run_together(write_rows, lambda: save(levels, self._path, "levels"))
+def _write_table(rows: DataFrame, path: str, partition_by: list[str], keep_others: bool) -> None:
+    writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+    writer.parquet(path, mode="overwrite", partitionBy=partition_by)

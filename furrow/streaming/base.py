@@ -1,9 +1,7 @@
-"""What all streaming jobs share: one output folder, safe restarts, and merging batches once."""
+"""What all streaming jobs share: one output folder and safe restarts."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from furrow.files import read_json, write_json
 from furrow.functions.pseudonyms import Keyer, Pseudonymizer
-from furrow.operators.joins import union_sources
-from furrow.sources.partitioned import PartitionedTable
 
 
 class StreamingJob:
@@ -35,29 +31,3 @@ class StreamingJob:
         write_json(self._spark, settings_file, self._settings)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=f"{self._output}/checkpoint")
-
-
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give a stream that is started inside this block ``count`` partitions of state.
-
-    A stream copies the session's settings when it starts. It would otherwise write a state file
-    for each of a large cluster's shuffle partitions in every batch, however little state it has.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
-def fold_batch(
-    table: PartitionedTable,
-    partials: DataFrame,
-    reduce: Callable[[DataFrame], DataFrame],
-    batch_id: int,
-) -> list | None:
-    """Merge a batch's partial results into the stored ones, once; return their partitions."""
-    return table.merge(partials, lambda old, new: reduce(union_sources(old, new)), batch_id)

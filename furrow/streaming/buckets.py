@@ -1,0 +1,92 @@
+"""A table in hash buckets, of which a batch reads and rewrites only those that it touches.
+
+Each bucket has two folders that take turns. A batch writes the folders that are not in use, and
+``table.json`` then switches to them in one step. So every row is written once, a stop at any point
+leaves the table as it was, and a reader is not disturbed by the next batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from furrow.files import read_json, write_json
+from furrow.operators.joins import union_sources
+from furrow.workspace import materialize, scratch_scope
+
+DEFAULT_BUCKETS = 1_024
+
+
+class BucketedTable:
+    """A table at ``path`` whose rows are dealt into ``buckets`` by a hash of ``key``.
+
+    Its rows are only ever replaced or added to, so a bucket never becomes empty. One writer only.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = DEFAULT_BUCKETS):
+        self._spark, self._path = spark, path
+        self._key, self._buckets = key, buckets
+
+    def exists(self) -> bool:
+        return "schema" in self._state()
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets in which the keys of ``rows`` lie."""
+        return rows.agg(F.collect_set(self._bucket())).first()[0]
+
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """Scan all buckets or the given ones. The files of others are not even listed."""
+        state = self._state()
+        if "schema" not in state:
+            raise FileNotFoundError(f"No table is stored at {self._path}.")
+        wanted = set(range(self._buckets) if buckets is None else buckets)
+        slots = (slot for slot in state["slots"] if slot // 2 in wanted)
+        folders = [f"{self._path}/rows/slot={slot}" for slot in slots]
+        schema = StructType.fromJson(state["schema"])
+        if not folders:
+            return self._spark.createDataFrame([], schema).limit(0)
+        return self._spark.read.schema(schema).parquet(*folders)
+
+    def replace(self, rows: DataFrame, buckets: Sequence[int], batch_id: int | None = None) -> None:
+        """Replace the ``buckets``, which must be exactly those of ``rows``."""
+        in_use = set(self._state().get("slots", ()))
+        next_slots = {2 * bucket + (2 * bucket in in_use) for bucket in buckets}
+        first_slot = 2 * self._bucket()
+        slot = F.when(first_slot.isin(in_use), first_slot + 1).otherwise(first_slot)
+        # Without rebalancing, every task would write a small file to every bucket.
+        writer = rows.withColumn("slot", slot).hint("rebalance", "slot").write.partitionBy("slot")
+        writer.save(f"{self._path}/rows", "parquet", "overwrite", partitionOverwriteMode="dynamic")
+
+        slots = sorted(next_slots | {slot for slot in in_use if slot ^ 1 not in next_slots})
+        state = {"schema": rows.schema.jsonValue(), "buckets": self._buckets, "slots": slots}
+        write_json(self._spark, f"{self._path}/table.json", state | {"batch_id": batch_id})
+
+    def fold(
+        self, partials: DataFrame, reduce: Callable[[DataFrame], DataFrame], batch_id: int
+    ) -> list[int]:
+        """Let ``reduce`` merge a batch's results with the stored ones; return the buckets touched.
+
+        A batch that has been folded before is skipped, so a replay counts nothing twice.
+        """
+        state = self._state()
+        with scratch_scope(self._spark):
+            partials = materialize(partials, "partials")
+            touched = self.buckets_of(partials)
+            if not state:
+                self.replace(partials, touched, batch_id)
+            elif touched and batch_id > state["batch_id"]:
+                self.replace(reduce(union_sources(self.read(touched), partials)), touched, batch_id)
+        return touched
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._key), F.lit(self._buckets))
+
+    def _state(self) -> dict[str, Any]:
+        state = read_json(self._spark, f"{self._path}/table.json") or {}
+        if state and state["buckets"] != self._buckets:
+            raise ValueError(f"{self._path} has {state['buckets']} buckets, not {self._buckets}.")
+        return state

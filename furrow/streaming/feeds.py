@@ -14,6 +14,20 @@ MILK_SCHEMA = "line_no bigint, farm_no bigint, survey_year int, milk_kg string"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def stream_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """A session with the settings of ``spark``, whose streams have that many partitions of state.
+
+    A feed from a large cluster's own session would write a state file for each of its shuffle
+    partitions in every batch, however little state there is.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    return session
+
+
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

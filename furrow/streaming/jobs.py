@@ -7,90 +7,118 @@ grows with the farms keep it in their stored table, where it costs no executor m
 
 from __future__ import annotations
 
-import fnmatch
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from furrow.files import empty_files, read_json, write_json
-from furrow.functions.pseudonyms import Keyer, clear_text
-from furrow.layout import CROP_NAMES, EXTRACT_LAYOUT, Layout
+from furrow.files import empty_files
+from furrow.functions.pseudonyms import Keyer, Pseudonymizer, clear_text
+from furrow.layout import CROP_NAMES, EXTRACT_LAYOUT, PSEUDONYM_COLUMNS, Layout
 from furrow.operators.cleaning import fill_missing, parse_numeric, recode_values
-from furrow.operators.identity import pseudonymize_entity, pseudonymize_key
-from furrow.plans.panel import widen
-from furrow.plans.prepare import prepare_inspections
+from furrow.operators.identity import pseudonymize_columns, pseudonymize_entity, pseudonymize_key
+from furrow.operators.joins import left_enrich, union_sources
+from furrow.plans import panel
+from furrow.plans.prepare import prepare_inspections, prepare_structure
 from furrow.plans.records import judged_inspections, result_label, with_failure_rate
 from furrow.sources.deliveries import Deliveries
-from furrow.sources.partitioned import PartitionedTable
-from furrow.streaming.base import StreamingJob, fold_batch, state_partitions
+from furrow.sources.extracts import Extracts
+from furrow.sources.panel_store import PanelStore
+from furrow.streaming.base import StreamingJob
+from furrow.streaming.buckets import DEFAULT_BUCKETS, BucketedTable
 from furrow.streaming.feeds import file_feed
 from furrow.workspace import run_together, save, scratch_scope, small_table
 
 LATE_AFTER_DAYS = 30
-MONTHLY_STATE_PARTITIONS = 4
+MONTHLY_BUCKETS = 4
 CROP_FILES = "*crop_areas.*"
 
 
 class PanelAppender(StreamingJob):
-    """Cleans, widens and pseudonymises inspections as they arrive, and appends them to a panel.
+    """Cleans, widens and pseudonymises inspections as they arrive, and adds them to a ``panel``.
 
-    Each batch has a partition of its own, which a replay of that batch replaces.
+    The panel, in ``<output>/panel``, has each inspection's ``line_no`` and opens like any other.
+    The rest of ``output`` holds farm numbers, so guard it like the extracts.
     """
 
+    def __init__(
+        self, spark: SparkSession, output: str, key: Pseudonymizer, buckets: int = DEFAULT_BUCKETS
+    ):
+        super().__init__(spark, output, key, buckets=buckets)
+        self.panel = PanelStore(spark, f"{output}/panel")
+        self._attributes = BucketedTable(spark, f"{output}/attributes", "ID", buckets)
+
     def start(
-        self, inspections: DataFrame, attributes: DataFrame, interval: str | None = None
+        self, inspections: DataFrame, extracts: Extracts, interval: str | None = None
     ) -> StreamingQuery:
-        """``attributes`` is a stored result of :func:`furrow.plans.panel.farm_year_attributes`."""
+        """The other ``extracts`` must be complete, as the first start stores their attributes."""
+        if not self._attributes.exists():
+            with scratch_scope(self._spark):
+                attributes, buckets = run_together(
+                    lambda: panel.farm_year_attributes(extracts),
+                    lambda: self._attributes.buckets_of(panel.known_farm_years(extracts)),
+                )
+                self._attributes.replace(attributes, buckets)
 
         def append(batch: DataFrame, batch_id: int) -> None:
-            # Spark broadcasts the keys of a small batch, so most attributes are never shuffled.
-            needed = attributes.join(batch.select("ID").distinct(), "ID", "left_semi")
-            # A farm-year that no source knows has no attributes, but its milk is 0 all the same.
-            rows = fill_missing(widen(batch, needed, self._keyer, "left"), ["milk"], 0)
-            write_json(self._spark, f"{self._output}/schema.json", rows.schema.jsonValue())
-            save(rows, f"{self._output}/rows", f"batch={batch_id}", partition_by="year")
+            levels = panel.inspection_levels(batch)
+            if batch_id == 0:
+                register = prepare_structure(extracts["farm_structure"], clear_text)
+                levels = union_sources(levels, panel.standing_levels(register))
+            with scratch_scope(self._spark):
+                self.panel.append(self._widen(batch), levels, self._keyer, batch_id)
 
         prepared = prepare_inspections(inspections, clear_text, keep=["line_no"])
         return self._start(prepared.writeStream.foreachBatch(append), interval)
 
+    def _widen(self, batch: DataFrame) -> DataFrame:
+        attributes = self._attributes.read(self._attributes.buckets_of(batch))
+        # Spark broadcasts the keys of a small batch, so most attributes are never shuffled.
+        needed = attributes.join(batch.select("ID"), "ID", "left_semi")
+        # A farm-year that no source knows has no attributes, but its milk is 0 all the same.
+        rows = fill_missing(left_enrich(batch, needed, "ID"), ["milk"], 0)
+        return pseudonymize_columns(rows, PSEUDONYM_COLUMNS, self._keyer)
+
     def rows(self) -> DataFrame:
-        """The panel rows of all finished batches, each with its inspection's ``line_no``."""
-        schema = StructType.fromJson(read_json(self._spark, f"{self._output}/schema.json"))
-        return self._spark.read.schema(schema).parquet(f"{self._output}/rows").select(schema.names)
+        return self.panel.rows()
 
 
 class MonthlyFailureRates(StreamingJob):
-    """Failure rates per month and theme, in which every result counts however late it comes."""
+    """Failure rates per month and theme, in which every result counts however late it comes.
+
+    Its state is small, so give it a feed from :func:`furrow.streaming.feeds.stream_session`.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output, clear_text)
-        self._table = PartitionedTable(spark, output, "year")
+        self._table = BucketedTable(spark, output, "month_start", MONTHLY_BUCKETS)
 
     def start(self, inspections: DataFrame, interval: str | None = None) -> StreamingQuery:
         is_late = F.datediff(F.col("recorded_at").cast("date"), "date") > LATE_AFTER_DAYS
         months = (
             judged_inspections(inspections)
-            .groupBy("year", F.trunc("date", "month").alias("month_start"), "theme")
+            .groupBy(F.trunc("date", "month").alias("month_start"), "theme")
             .agg(
                 F.count("*").alias("inspection_count"),
                 F.count_if("is_failure").alias("failed"),
                 F.count_if(is_late).alias("late_count"),
             )
         )
-        writer = with_failure_rate(months).writeStream.outputMode("update")
-        with state_partitions(inspections.sparkSession, MONTHLY_STATE_PARTITIONS):
-            return self._start(writer.foreachBatch(self._store), interval)
+        writer = months.writeStream.outputMode("update")
+        return self._start(writer.foreachBatch(self._store), interval)
+
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
+        def newest(both: DataFrame) -> DataFrame:
+            # Changed months come with their new totals, and totals only ever rise.
+            totals = (F.max(name).alias(name) for name in both.columns[2:])
+            return both.groupBy("month_start", "theme").agg(*totals)
 
-    def _store(self, changed: DataFrame, _batch_id: int) -> None:
-        # Changed months come with their new totals, so storing them twice does no harm.
-        self._table.upsert(changed.repartition("year"), ["month_start", "theme"])
+        self._table.fold(changed, newest, batch_id)
 
     def rows(self) -> DataFrame:
-        return self._table.read().drop("year")
+        return with_failure_rate(self._table.read())
 
 
 class FarmStatus(StreamingJob):
@@ -100,10 +128,11 @@ class FarmStatus(StreamingJob):
     since the last pass only moves forward, so that is all a late result needs.
     """
 
-    def __init__(self, spark: SparkSession, output: str, keyer: Keyer, buckets: int = 256):
+    def __init__(
+        self, spark: SparkSession, output: str, keyer: Keyer, buckets: int = DEFAULT_BUCKETS
+    ):
         super().__init__(spark, output, keyer, buckets=buckets)
-        self._buckets = buckets
-        self._table = PartitionedTable(spark, output, "bucket")
+        self._table = BucketedTable(spark, output, "farm", buckets)
 
     def start(self, inspections: DataFrame, interval: str | None = None) -> StreamingQuery:
         needed = ["farm_no", "theme", "date", "line_no", "is_failure"]
@@ -116,17 +145,8 @@ class FarmStatus(StreamingJob):
             F.expr("if(bool_and(is_failure), NULL, date) AS last_pass"),
             F.expr("if(bool_or(is_failure), array(date), array()) AS failures"),
         )
-        statuses = (
-            pseudonymize_entity(_merge_statuses(days, "farm_no"), "farm_no", self._keyer)
-            .withColumn("bucket", F.pmod(F.hash("farm"), self._buckets))
-            .drop("farm_no")
-        )
-
-        def merge(both: DataFrame) -> DataFrame:
-            return _merge_statuses(both, "bucket", "farm").hint("rebalance", "bucket")
-
-        # Without rebalancing, every task would write a small file to every bucket.
-        fold_batch(self._table, statuses.hint("rebalance", "bucket"), merge, batch_id)
+        statuses = pseudonymize_entity(_merge_statuses(days, "farm_no"), "farm_no", self._keyer)
+        self._table.fold(statuses.drop("farm_no"), partial(_merge_statuses, farm="farm"), batch_id)
 
     def rows(self) -> DataFrame:
         return self._table.read().select(
@@ -139,8 +159,8 @@ class FarmStatus(StreamingJob):
         )
 
 
-def _merge_statuses(statuses: DataFrame, *farm: str) -> DataFrame:
-    merged = statuses.groupBy(*farm, "theme").agg(
+def _merge_statuses(statuses: DataFrame, farm: str) -> DataFrame:
+    merged = statuses.groupBy(farm, "theme").agg(
         F.max("last").alias("last"),
         F.max("last_pass").alias("last_pass"),
         F.array_distinct(F.flatten(F.collect_list("failures"))).alias("failures"),
@@ -156,10 +176,12 @@ class FirstMilkRecords(StreamingJob):
     counts the records per farm-year and amount, and ``firsts`` is derived from it.
     """
 
-    def __init__(self, spark: SparkSession, output: str, keyer: Keyer):
-        super().__init__(spark, output, keyer)
-        self._tallies = PartitionedTable(spark, f"{output}/tallies", "survey_year")
-        self._firsts = PartitionedTable(spark, f"{output}/firsts", "survey_year")
+    def __init__(
+        self, spark: SparkSession, output: str, keyer: Keyer, buckets: int = DEFAULT_BUCKETS
+    ):
+        super().__init__(spark, output, keyer, buckets=buckets)
+        self._tallies = BucketedTable(spark, f"{output}/tallies", "ID", buckets)
+        self._firsts = BucketedTable(spark, f"{output}/firsts", "ID", buckets)
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         return self._start(records.writeStream.foreachBatch(self._store), interval)
@@ -172,10 +194,10 @@ class FirstMilkRecords(StreamingJob):
 
         records = parse_numeric(batch, ["milk_kg"]).withColumn("records", F.lit(1))
         new = pseudonymize_key(tally(records, "farm_no"), "farm_no", "survey_year", self._keyer)
-        years = fold_batch(self._tallies, new.drop("farm_no"), partial(tally, farm="ID"), batch_id)
+        touched = self._tallies.fold(new.drop("farm_no"), partial(tally, farm="ID"), batch_id)
         firsts = (
-            self._tallies.read(years)
-            .groupBy("ID", "survey_year")
+            self._tallies.read(touched)
+            .groupBy("ID")
             .agg(
                 F.expr("min(line_no) AS first_line_no"),
                 F.expr("min_by(milk_kg, line_no) AS milk"),
@@ -183,10 +205,10 @@ class FirstMilkRecords(StreamingJob):
                 F.expr("sum(records) - min_by(records, line_no) AS conflicting"),
             )
         )
-        self._firsts.overwrite_partitions(firsts, years)
+        self._firsts.replace(firsts, touched)
 
     def rows(self) -> DataFrame:
-        return self._firsts.read().drop("survey_year")
+        return self._firsts.read()
 
 
 class CropTotals(StreamingJob):
@@ -199,10 +221,11 @@ class CropTotals(StreamingJob):
         keyer: Keyer,
         layout: Layout = EXTRACT_LAYOUT,
         crop_names: Mapping[str, str] = CROP_NAMES,
+        buckets: int = DEFAULT_BUCKETS,
     ):
-        super().__init__(spark, output, keyer)
+        super().__init__(spark, output, keyer, buckets=buckets)
         self._layout, self._crop_names = layout, crop_names
-        self._table = PartitionedTable(spark, f"{output}/sums", "survey_year")
+        self._table = BucketedTable(spark, f"{output}/sums", "ID", buckets)
 
     def start(
         self, folder: str, files_per_batch: int = 10_000, interval: str | None = None
@@ -210,30 +233,24 @@ class CropTotals(StreamingJob):
         """Load the crop files in ``folder``; what fails goes to ``quarantine/<batch number>``.
 
         A batch is at most ``files_per_batch`` paths. The files themselves are read like any
-        others, so that a large one is split over tasks.
+        others, so that a large one is split over tasks. Files without a byte belong to no batch;
+        ``quarantine/empty`` lists those that the folder holds.
         """
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            paths = [row.path for row in batch.collect()]
-            empty = self._new_empty_files(folder, batch_id)
+            paths, quarantine = [row.path for row in batch.collect()], f"{self._output}/quarantine"
             with scratch_scope(self._spark):
-                deliveries = Deliveries.from_files(self._spark, paths, self._layout)
+                deliveries = Deliveries.from_files(self._spark, paths, self._layout).parsed()
+                empty = deliveries.rejections(empty_files(self._spark, folder, CROP_FILES))
                 run_together(
-                    lambda: deliveries.validate(f"{self._output}/quarantine/{batch_id}", empty),
+                    lambda: deliveries.validate(f"{quarantine}/{batch_id}"),
+                    lambda: save(empty, f"{quarantine}/empty", "rejected_files"),
                     lambda: self._add(deliveries, batch_id),
                 )
 
         files = file_feed(self._spark, folder, CROP_FILES, files_per_batch)
         return self._start(files.writeStream.foreachBatch(store), interval)
 
-    def _new_empty_files(self, folder: str, batch_id: int) -> list[str]:
-        """The empty crop files that no earlier batch has seen."""
-        ledger = f"{self._output}/empty_files.json"
-        present = fnmatch.filter(empty_files(self._spark, folder), CROP_FILES)
-        seen_in = dict.fromkeys(present, batch_id) | (read_json(self._spark, ledger) or {})
-        write_json(self._spark, ledger, seen_in)
-        return [name for name, first_batch in seen_in.items() if first_batch == batch_id]
-
     def _add(self, deliveries: Deliveries, batch_id: int) -> None:
         def add_up(rows: DataFrame, farm: str) -> DataFrame:
             return rows.groupBy(farm, "survey_year", "crop_name").agg(
@@ -249,7 +266,7 @@ class CropTotals(StreamingJob):
         )
         sums = add_up(records, "farm_no").where(F.isnotnull("crop_name"))
         new = pseudonymize_key(sums, "farm_no", "survey_year", self._keyer).drop("farm_no")
-        fold_batch(self._table, new, partial(add_up, farm="ID"), batch_id)
+        self._table.fold(new, partial(add_up, farm="ID"), batch_id)
 
     def rows(self) -> DataFrame:
         if not self._table.exists():

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import tempfile
+import atexit
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,45 +21,54 @@ from furrow.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scope_paths: ContextVar[list[str]] = ContextVar("scope_paths")
+_scope_paths: ContextVar[list[str] | None] = ContextVar("scope_paths", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master.startswith("local"):
-        return tempfile.gettempdir()
-    raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
+    return folder.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """Return an unused path in the shared folder. The enclosing scope, if any, owns it."""
+    """Return an unused path in the shared folder.
+
+    What is written there goes when the enclosing scope ends, or without one, when the program does.
+    """
     path = f"{_shared_folder(spark)}/furrow-{label}-{uuid.uuid4().hex}"
-    _scope_paths.get([]).append(path)
+    if (own_paths := _scope_paths.get()) is None:
+        atexit.register(_remove_at_exit, *locate(spark, path))
+    else:
+        own_paths.append(path)
     return path
 
 
+def _remove_at_exit(file_system, folder) -> None:
+    # The JVM may have ended first.
+    with suppress(Py4JError, ConnectionError):
+        file_system.delete(folder, True)
+
+
+def _remove(spark: SparkSession, own_path: str) -> None:
+    file_system, folder = locate(spark, own_path)
+    file_system.delete(folder, True)
+
+
 @contextmanager
-def scratch_scope(spark: SparkSession, keep_on_error: bool = False) -> Iterator[None]:
+def scratch_scope(spark: SparkSession, keep: Callable[[], bool] = lambda: False) -> Iterator[None]:
     """Remove the scratch paths made inside the block when it ends, so save results before then.
 
-    With ``keep_on_error`` they stay after a failure, for a later run to recover from.
+    They stay if ``keep`` then says that a later run needs them to recover.
     """
     own_paths: list[str] = []
     outer = _scope_paths.set(own_paths)
     try:
         yield
-    except BaseException:
-        if keep_on_error:
-            own_paths.clear()
-        raise
     finally:
         _scope_paths.reset(outer)
-        for path in own_paths:
-            file_system, folder = locate(spark, path)
-            file_system.delete(folder, True)
+        for path in () if keep() else own_paths:
+            _remove(spark, path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -67,7 +77,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Unlike a cache, the table outlives lost executors. Its file sizes also tell Spark
     truthfully whether it is small enough to broadcast.
     """
-    path = scratch_path(rows.sparkSession, label)
+    return _written(rows, scratch_path(rows.sparkSession, label))
+
+
+def superseding(label: str) -> Callable[[DataFrame], DataFrame]:
+    """A :func:`materialize` for loops: once it has written a table, it removes its last one."""
+    own_paths: list[str] = []
+
+    def materialize_next(rows: DataFrame) -> DataFrame:
+        own_paths.append(scratch_path(rows.sparkSession, label))
+        stored = _written(rows, own_paths[-1])
+        while len(own_paths) > 1:
+            _remove(rows.sparkSession, own_paths.pop(0))
+        return stored
+
+    return materialize_next
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -39,6 +39,11 @@ def sample_tables() -> str:
     return given_tables("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return given_tables("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory) -> str:
     return write_awkward_tables(given_tables("sf0.001"), tmp_path_factory.mktemp("awkward"))

@@ -117,6 +117,25 @@ def plain_types(files: list[PlainFile]) -> Rows:
     return rows
 
 
+def plain_cells(files: list[PlainFile], declared: dict) -> Rows:
+    kinds = defaultdict(dict)
+    for row in plain_types(files):
+        kinds[row["extract_name"]][row["header_text"]] = row["inferred_type"]
+    cells = []
+    for file in files:
+        for header in set(file.headers) if file.accepted else ():
+            kind = declared.get(file.extract_name, {}).get(header, kinds[file.extract_name][header])
+            for record_no, record in file.regular.items():
+                value = typed(record[file.headers.index(header)], kind.replace("date", "string"))
+                cell = {"file_no": file.file_no, "record_no": record_no, "header_text": header}
+                cell |= {"extract_name": file.extract_name, "column_type": kind}
+                cell |= {f"{name}_value": None for name in ("bigint", "double", "date", "string")}
+                if value is not None:
+                    cell[f"{kind}_value"] = date.fromisoformat(value) if kind == "date" else value
+                cells.append(cell)
+    return cells
+
+
 def write_loaded_tables(tables: str, folder: Path) -> str:
     """Write the records of the delivered files as the eight extract tables."""
     folder.mkdir()

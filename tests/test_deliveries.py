@@ -7,17 +7,19 @@ from datetime import date
 from math import inf, nan
 
 import pytest
+from pyspark.sql import functions as F
 
 from furrow import cli
 from furrow.files import empty_files
 from furrow.functions.pseudonyms import Pseudonymizer
 from furrow.layout import EXTRACT_LAYOUT, PANEL_COLUMNS
-from furrow.sources import queries
-from furrow.sources.delimited import read_delimited
+from furrow.sources import large_files, queries
+from furrow.sources.cells import cells_of
+from furrow.sources.delimited import read_chunks, read_delimited
 from furrow.sources.deliveries import Deliveries
 from furrow.sources.panel_store import PanelStore
-from tests.plain_files import PlainFile, plain_files, plain_types
-from tests.support import assert_same_rows, pseudonym, rows_of, values_of
+from tests.plain_files import PlainFile, plain_cells, plain_files, plain_types
+from tests.support import assert_same_rows, plan_of, pseudonym, rows_of, values_of
 
 
 def test_verdicts_equal_a_plain_reading(spark, tables):
@@ -29,6 +31,14 @@ def test_inferred_types_equal_a_plain_reading(spark, tables):
     assert_same_rows(queries.infer_extract_types(spark, tables), plain_types(plain_files(tables)))
 
 
+def test_all_delivered_cells_equal_a_plain_reading(spark, awkward_tables):
+    declared = {"land_use": {"Andere Elemente": "double", "Zone": "bigint"}}
+    files = spark.read.parquet(f"{awkward_tables}/extract_files.parquet")
+    deliveries = Deliveries.from_texts(files)
+    wanted = plain_cells(plain_files(awkward_tables), declared)
+    assert_same_rows(cells_of(spark, deliveries.typed_extracts(declared)), wanted)
+
+
 def random_herd_file(chance: random.Random, records: int, delimiter: str) -> str:
     headers = [field.header for field in EXTRACT_LAYOUT["animals_summering"]] + ["note"]
     chance.shuffle(headers)
@@ -68,6 +78,24 @@ def test_files_read_the_same_whole_or_split_over_tasks(spark, settings, tmp_path
     assert_same_rows(found.select(shown), verdicts)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [10**9, 0], ids=["whole", "split"])
+def test_stray_quotes_cost_no_record_and_files_are_parsed_once(
+    spark, tmp_path, monkeypatch, whole_file_bytes
+):
+    monkeypatch.setattr(large_files, "PIECE_BYTES", 200)
+    odd = {'5" pipe': '5" pipe', 'a""b': 'a""b', '\t"b"\t': "b", '"x\n""y"""': 'x\n"y"', '"z': '"z'}
+    written, wanted = ([*values, *map(str, range(1_000))] for values in (odd, odd.values()))
+    lines = ["Jahr,Milch kg,BBS ID (as number)", *(f"2020,{value},1" for value in written)]
+    (tmp_path / "milk_records.csv").write_text("\n".join(lines))
+
+    deliveries = Deliveries.from_files(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
+    records = deliveries.parsed().records("milk_records").orderBy("record_no")
+    assert values_of(records, "milk_kg") == wanted and "Text" not in plan_of(records)
+    if not whole_file_bytes:
+        chunks = read_chunks(spark, str(tmp_path), F.lit(","), whole_file_bytes)
+        assert max(map(len, values_of(chunks, "records"))) < 40
+
+
 def test_a_very_long_field_is_read_whole(spark, tmp_path):
     remark = 'say "x",\r\n' * 100_000
     (tmp_path / "a.csv").write_bytes(('id,remark\n1,"' + remark.replace('"', '""') + '"').encode())
@@ -152,3 +180,12 @@ def test_the_command_line_turns_files_into_one_stored_panel(spark, tmp_path):
     assert (ragged["file_no"], ragged["record_no"], ragged["record"]) == (3, 2, "Total")
     stored = b"".join(path.read_bytes() for path in output.rglob("*") if path.is_file())
     assert b"made-up secret" not in stored and b"Sonnhalde" not in stored
+
+    (tmp_path / "leavers").write_text("101\n999\n")
+    stored_panel = f"--panel={output}/panel"
+    cli.main(["erase", stored_panel, f"--farms={tmp_path}/leavers", f"--key-file={key_file}"])
+    assert_same_rows(PanelStore(spark, f"{output}/panel").rows().select(SHOWN), wanted[3:])
+    cli.main(["split", stored_panel, "--theme=1", f"--output={output}", "--predictors", "previous"])
+    tables = (spark.read.parquet(f"{output}/{side}") for side in ("train", "test"))
+    sides = [values_of(table, "previous") for table in tables]
+    assert sorted(sides) == [[1], [2]]

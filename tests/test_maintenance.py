@@ -10,8 +10,6 @@ from furrow.plans.sql import PANEL
 from furrow.plans.staged import STAGES, StagedBuild
 from furrow.sources.extracts import Extracts
 from furrow.sources.panel_store import PanelStore
-from furrow.sources.partitioned import PartitionedTable
-from furrow.workspace import scratch_scope
 from tests.support import assert_same_rows, expected, hashed, rows_of, unpacked
 
 
@@ -25,52 +23,13 @@ def whole_panel(awkward_tables):
     return expected(awkward_tables, PANEL)
 
 
-def add_up(stored, changes):
-    return stored.unionByName(changes).groupBy("part", "k").agg(F.sum("n").alias("n"))
-
-
-def counts(spark, *rows):
-    return spark.createDataFrame(rows, "part int, k string, n bigint")
-
-
-def test_a_merge_that_stops_while_replacing_partitions_loses_nothing(spark, tmp_path, monkeypatch):
-    table = PartitionedTable(spark, str(tmp_path), "part")
-    table.merge(counts(spark, (1, "a", 1), (1, "b", 1), (2, "c", 1), (None, "d", 1)), add_up, 0)
-    untouched = set((tmp_path / "rows" / "part=2").iterdir())
-    changes = counts(spark, (1, "a", 10), (None, "d", 10), (3, "e", 10))
-
-    def lose_a_partition(self, rows, mode):
-        rows.drop("part").limit(0).write.parquet(f"{tmp_path}/rows/part=1", mode="overwrite")
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError), scratch_scope(spark):
-        patch.setattr(PartitionedTable, "_write", lose_a_partition)
-        table.merge(changes, add_up, 1)
-    with pytest.raises(RuntimeError, match="run it again"):
-        table.read()
-
-    restarted = PartitionedTable(spark, str(tmp_path), "part")
-    for _ in range(2):
-        restarted.merge(changes, add_up, 1)
-    totals = sorted(restarted.read().select("k", "n").collect())
-    assert totals == [("a", 11), ("b", 1), ("c", 1), ("d", 11), ("e", 10)]
-    assert set((tmp_path / "rows" / "part=2").iterdir()) == untouched
-
-
-def test_a_partition_without_new_rows_is_emptied_only_if_it_is_named(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path), "part")
-    table.overwrite(counts(spark, (1, "a", 1), (2, "b", 1), (3, "c", 1)))
-    table.overwrite_partitions(counts(spark, (1, "z", 2)), [1, 2])
-    assert sorted(table.read().collect()) == [(1, "z", 2), (3, "c", 1)]
-
-
 def test_refreshing_and_merging_bring_a_partial_panel_up_to_date(
     spark, extracts, whole_panel, tmp_path
 ):
     inspections = extracts["inspections"]
     is_late = F.col("line_no") > 1200
     early = extracts.replace(inspections=inspections.where(~is_late))
-    store = store_panel(early, DEMO_KEY, str(tmp_path))
+    store = store_panel(early, DEMO_KEY, str(tmp_path), buckets=3)
     other_years = {file for file in store.rows().inputFiles() if "year=2024" not in file}
 
     updates.refresh_years(store, extracts, DEMO_KEY, [2024])

@@ -1,5 +1,7 @@
 """The models: optimality where it can be stated, and accuracy on unseen farms elsewhere."""
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -81,11 +83,30 @@ def test_farm_effects_equal_a_dense_joint_fit(spark, tables):
     assert_same_rows(queries.farm_risk_effects(spark, tables), dense_farm_effects(tables))
 
 
-def test_stray_themes_reach_the_same_optimum_uncoupled(spark, awkward_tables):
-    fitted = effects.farm_effects(Extracts.from_tables(spark, awkward_tables), coupled_themes=12)
+def test_farms_spread_over_tasks_reach_the_same_optimum(spark, awkward_tables):
+    fitted = effects.farm_effects(Extracts.from_tables(spark, awkward_tables), themes_per_row=5)
     assert_same_rows(fitted, dense_farm_effects(awkward_tables))
 
 
+def test_many_themes_take_no_more_passes_than_few(spark, sample_tables, monkeypatch):
+    passes, one_pass = Counter(), effects.sum_systems
+    for themes in (12, 600):
+        made_up = spark.range(30_000).selectExpr(
+            "id DIV 12 AS farm_no",
+            "'2020-01-01' AS inspection_date",
+            "'base' AS inspection_type",
+            f"string(pmod(hash(id), {themes})) AS theme",
+            "double(pmod(hash(id, 1), 4) = 0) AS current_fail",
+            "0D AS previous_fail",
+        )
+        monkeypatch.setattr(
+            effects, "sum_systems", lambda *args, n=themes: passes.update([n]) or one_pass(*args)
+        )
+        extracts = Extracts.from_tables(spark, sample_tables)
+        effects.farm_effects(extracts.replace(inspections=made_up))
+    assert passes[600] <= passes[12] + 1 <= 8
+
+
 def test_the_panel_model_scores_every_row_and_beats_chance(spark, tables, tmp_path):
     scores = queries.predict_failure(spark, tables, output=str(tmp_path))
     labelled = f"SELECT ID, farm, date, theme, result FROM ({PANEL}) WHERE farm || result NOTNULL"
@@ -98,7 +119,7 @@ def test_the_panel_model_scores_every_row_and_beats_chance(spark, tables, tmp_pa
     for reported in rows_of(spark.read.parquet(f"{tmp_path}/quality").where("NOT is_train")):
         failed = test.result == "Fail"
         exact = area_under_curve(failed, test.probability)
-        assert reported["auc"] == pytest.approx(exact, abs=1e-3)
+        assert reported["auc"] == pytest.approx(exact, abs=1e-12)
         given = test.probability.where(failed, 1 - test.probability).clip(1e-12)
         assert reported["log_loss"] == pytest.approx(-np.log(given).mean())
         assert test.farm.nunique() < 1000 or abs(test.probability.mean() - failed.mean()) < 0.04
@@ -169,7 +190,67 @@ def test_a_theme_with_one_result_and_constant_predictors_is_scored(spark, tmp_pa
     assert scores[scores.theme == "calm"].probability.between(0, 0.05).all()
     assert area_under_curve(scores.result == "Fail", scores.probability) == 1
     calm = LogisticModels.load(spark, f"{tmp_path}/model.json").coefficients["calm"]
-    assert calm[0] < 0 and not any(calm[1:])
+    assert calm.values[0] < 0 and not calm.values[1:].any()
+
+
+def test_every_level_counts_and_other_themes_change_nothing(spark, tmp_path):
+    def theme(name, rows, canton, fails):
+        return spark.range(rows).selectExpr(
+            f"'{name}' AS theme",
+            "string(id) AS farm",
+            "DATE '2020-01-01' AS date",
+            f"concat('{name}', {canton}) AS canton",
+            f"if({fails}, 'Fail', 'Pass') AS result",
+        )
+
+    def test_scores(rows):
+        scores = failure.predict_failure_per_theme(rows, str(tmp_path), ["canton"])
+        return rows_of(scores.where("theme = 'soil' AND NOT is_train"))
+
+    # Only the rarest of 202 cantons fails.
+    soil = theme("soil", 8_000, "if(id < 55, id DIV 25, 2 + id % 200)", "id < 25")
+    alone = test_scores(soil)
+    assert_discriminates(pd.DataFrame(alone), 0, {0: 1})
+    assert_same_rows(test_scores(soil.union(theme("air", 9_000, "id % 60", "id % 7 = 0"))), alone)
+
+
+def test_contributions_add_up_to_every_score(spark, tables):
+    explained = queries.explain_failure_risk(spark, tables)
+    shown = "ID, farm, date, theme, previous, result"
+    labelled = expected(tables, f"SELECT {shown} FROM ({PANEL}) WHERE farm || result NOTNULL")
+    assert_same_rows(explained.select(shown.split(", ")), hashed(labelled))
+    assert_four_fifths_of_the_farms_train(explained)
+    rows = explained.toPandas()
+    parts = np.reshape(list(rows.contributions), (len(rows), 72))
+    assert np.allclose(rows.baseline + parts.sum(axis=1), rows.log_odds, rtol=0, atol=1e-9)
+    assert np.allclose(rows.baseline, rows.log_odds[rows.is_train].mean(), rtol=0, atol=1e-9)
+    assert list(rows.top_driver) == [failure.PANEL_PREDICTORS[n] for n in parts.argmax(axis=1)]
+
+
+def test_a_predictor_that_is_constant_in_training_explains_nothing(spark, tmp_path):
+    rows = spark.range(200).selectExpr(
+        *("string(id) AS ID", "string(id) AS farm", "DATE '2020-01-01' AS date", "'soil' AS theme"),
+        *("if(id % 3 = 0, 'Fail', 'Pass') AS result", "result AS previous", "5D AS LN"),
+    )
+    explained = failure.explain_failure_risk(rows, str(tmp_path), ["theme", "LN", "previous"])
+    for row in explained.collect():
+        assert row.contributions[:2] == [0, 0]
+        assert row.top_driver == ("previous" if row.result == "Fail" else "theme")
+
+
+@pytest.mark.parametrize(
+    "job, held_out, least_auc",
+    [
+        (queries.predict_failure, "NOT is_train", 0.65),
+        (queries.predict_failure_per_theme, "NOT is_train", 0.63),
+        (queries.cross_validate_by_farm, "true", 0.62),
+    ],
+    ids=["panel", "themes", "folds"],
+)
+def test_quality_on_ten_thousand_farms(spark, large_tables, job, held_out, least_auc):
+    scores = job(spark, large_tables).where(held_out).select("result", "probability").toPandas()
+    assert_discriminates(scores, 0, {0: least_auc})
+    assert scores.probability.mean() == pytest.approx((scores.result == "Fail").mean(), abs=0.04)
 
 
 def test_importance_finds_the_predictors_that_decide(spark):

@@ -4,7 +4,7 @@ import pytest
 
 from furrow.functions.pseudonyms import DEMO_KEY, SECOND_DEMO_KEY
 from furrow.operators import joins
-from furrow.plans import panel, queries, sql
+from furrow.plans import extras, panel, queries, sql
 from furrow.sources.extracts import Extracts
 from tests.support import assert_same_rows, expected, hashed, job_name, unpacked
 
@@ -18,6 +18,8 @@ STATEMENTS = {
     queries.prepare_animals: sql.PREPARED_ANIMALS,
     queries.build_panel: sql.PANEL,
     queries.register_panel: sql.REGISTER_PANEL,
+    queries.panel_extra_columns: sql.PANEL_WITH_EXTRA_COLUMNS,
+    queries.erase_farms: sql.PANEL_WITHOUT_LEAVERS,
     queries.panel_sink: sql.LEVEL_USAGE,
 }
 
@@ -45,3 +47,24 @@ def test_a_source_without_a_required_column_is_refused(spark, sample_tables):
     incomplete = extracts.replace(land_use=extracts["land_use"].drop("grass_area"))
     with pytest.raises(ValueError, match="land_use lacks .*grass_area"):
         panel.build_panel(incomplete, DEMO_KEY)
+
+
+@pytest.mark.parametrize(
+    "columns, reason",
+    [
+        ({"land_use": {"absent": "x"}}, "lacks"),
+        ({"nutrient_flows": {"cantonal_id": "x"}}, "identify"),
+        ({"land_use": {"farm_zone": "Zone"}}, "taken"),
+        ({"land_use": {"canton": "x"}, "nutrient_flows": {"canton": "x"}}, "taken"),
+        ({"crop_areas": {"ha": "x"}}, "only from"),
+    ],
+)
+def test_unfit_extra_columns_are_refused(spark, sample_tables, columns, reason):
+    with pytest.raises(ValueError, match=reason):
+        extras.panel_with_extras(Extracts.from_tables(spark, sample_tables), DEMO_KEY, columns)
+
+
+def test_a_numeric_nutrient_extra_is_filled_like_the_measures(spark, awkward_tables):
+    extracts = Extracts.from_tables(spark, awkward_tables)
+    rows = extras.panel_with_extras(extracts, DEMO_KEY, {"nutrient_flows": {"hof_mg": "hof_ntot"}})
+    assert rows.where("NOT hof_ntot <=> hofMg").isEmpty()

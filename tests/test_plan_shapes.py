@@ -3,16 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from furrow.audits.values import previous_outcomes
-from furrow.functions.pseudonyms import DEMO_KEY, Pseudonymizer
+from furrow.functions.pseudonyms import DEMO_KEY, Pseudonymizer, clear_text
 from furrow.operators.joins import partition_by_membership
 from furrow.plans.panel import build_panel
 from furrow.reports import history
 from furrow.reports.register import top_nitrogen_importers
 from furrow.sources.extracts import Extracts
 from furrow.workspace import materialize
-from tests.support import plan_of
+from tests.support import plan_of, values_of
 
 # Makes a few thousand rows behave like a table that is too large to broadcast.
 AS_IF_LARGE = {
@@ -61,9 +62,34 @@ def test_a_flood_in_a_source_is_split_too(spark, settings, extracts, source, mea
     flood = spark.range(20_000, numPartitions=8).selectExpr("2024 survey_year", f"id / 7 {measure}")
     flooded = materialize(extracts[source].unionByName(flood, True), "flooded")
     settings(AS_IF_LARGE)
-    result = build_panel(extracts.replace(**{source: flooded}), DEMO_KEY).select("date", column)
-    result.toArrow()
-    assert "SortMergeJoin(skew=true)" in plan_of(result)
+    result = build_panel(extracts.replace(**{source: flooded}), DEMO_KEY)
+    placed = result.select("year", column, F.spark_partition_id().alias("task")).toPandas()
+    sizes = placed[placed.year == 2024].task.value_counts()
+    assert sizes.sum() > 20_000 and sizes.max() <= sizes.sum() / 2
+
+
+def test_a_product_of_few_rows_in_each_source_is_spread_over_tasks(spark, extracts):
+    nameless = spark.range(20).selectExpr("2024 AS survey_year", "'2024-05-05' AS inspection_date")
+    names = ["inspections", "farm_structure", "land_use", "animals_summering"]
+    flooded = extracts.replace(**{n: extracts[n].unionByName(nameless, True) for n in names})
+    placed = build_panel(flooded, clear_text).select("ID", F.spark_partition_id().alias("task"))
+    sizes = values_of(placed.where("ID = 'NA_2024'").groupBy("task").count(), "count")
+    assert sum(sizes) >= 20**4 and len(sizes) >= 6 and max(sizes) < sum(sizes) / 3
+
+
+def test_each_table_is_shuffled_once_and_no_digest_ever(settings, extracts):
+    settings(AS_IF_LARGE)
+    plan = plan_of(build_panel(extracts, DEMO_KEY))
+    # Six tables meet on the farm-year, and the register first meets the nutrients.
+    assert plan.count("Exchange") == 6 + 2
+    assert plan.index("ArrowEvalPython") < plan.index("Exchange")
+
+
+def test_a_theme_is_filtered_at_the_only_scan_of_inspections(settings, extracts):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    plan = plan_of(build_panel(extracts, DEMO_KEY, theme="water"))
+    (scan,) = re.findall(".*inspections.parquet.*", plan)
+    assert "EqualTo(theme,water)" in scan
 
 
 def test_the_panel_prunes_at_the_scans_and_hashes_once(settings, extracts):

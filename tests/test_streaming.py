@@ -1,39 +1,74 @@
 """Streaming jobs over rows that arrive out of order, with restarts and a replayed batch."""
 
 from datetime import date, datetime
+from functools import partial
 from math import nan
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from furrow.functions.pseudonyms import DEMO_KEY, clear_text
-from furrow.plans.panel import farm_year_attributes
-from furrow.plans.sql import PANEL
+from furrow.plans.panel import level_usage
+from furrow.plans.sql import LEVEL_USAGE, PANEL
 from furrow.sources.extracts import Extracts
-from furrow.sources.partitioned import PartitionedTable
-from furrow.streaming import feeds, jobs
-from furrow.workspace import materialize
+from furrow.sources.panel_store import PanelStore
+from furrow.streaming import buckets, feeds, jobs
+from furrow.streaming.buckets import BucketedTable
 from tests.support import assert_same_rows, assert_same_values, expected, hashed, values_of
 
 
 @pytest.fixture
 def run_with_a_crash(monkeypatch):
     """Stop a job after it has stored a batch but before Spark has noted that; then restart it."""
-    merge = PartitionedTable.merge
 
-    def merge_and_stop(*arguments):
-        merge(*arguments)
-        raise InterruptedError
+    def run(start, table=BucketedTable, method="fold"):
+        store = getattr(table, method)
+
+        def store_and_stop(*arguments):
+            store(*arguments)
+            raise InterruptedError
 
-    def run(start):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(PartitionedTable, "merge", merge_and_stop)
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interr"):
+            patch.setattr(table, method, store_and_stop)
             start().awaitTermination()
         start().awaitTermination()
 
     return run
 
 
+def test_one_row_rewrites_one_bucket_once_and_a_stop_loses_nothing(spark, tmp_path, monkeypatch):
+    def add_up(both):
+        read.append({file.split("/")[-2] for file in both.inputFiles() if "slot=" in file})
+        return both.groupBy("k").agg(F.sum("n").alias("n"))
+
+    def stop(*_):
+        raise InterruptedError
+
+    table, read = BucketedTable(spark, str(tmp_path), "k", 8), []
+    table.fold(spark.range(200).selectExpr("nullif(id, 0) AS k", "1L AS n"), add_up, 0)
+    files, late = set(tmp_path.rglob("*.parquet")), spark.sql("SELECT bigint(NULL) k, 10L n")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(buckets, "write_json", stop)
+        table.fold(late, add_up, 1)
+    assert values_of(table.read(), "n") == [1] * 200
+
+    for _ in range(2):
+        table.fold(late, add_up, 1)
+    assert sorted(values_of(table.read(), "n")) == [1] * 199 + [11]
+    assert len(files) == 8 and len(set(tmp_path.rglob("*.parquet")) - files) == 1
+    assert [len(folders) for folders in read] == [1, 1]
+    table.fold(late, add_up, 2)
+    assert sorted(values_of(table.read(), "n")) == [1] * 199 + [21]
+
+
+def test_a_stream_session_leaves_the_callers_settings_alone(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "77", "spark.sql.session.timeZone": "Europe/Zurich"})
+    own = feeds.stream_session(spark, 2).conf
+    assert own.get("spark.sql.session.timeZone") == "Europe/Zurich"
+    assert [conf.get("spark.sql.shuffle.partitions") for conf in (own, spark.conf)] == ["2", "77"]
+
+
 def deliver(spark, inbox, schema, rows):
     spark.createDataFrame(rows, schema).coalesce(1).write.parquet(inbox, mode="append")
 
@@ -113,9 +148,11 @@ def test_crop_files_are_summed_once_or_quarantined(spark, tmp_path, run_with_a_c
 
 def test_the_appended_panel_equals_the_built_one(spark, awkward_tables, tmp_path):
     extracts = Extracts.from_tables(spark, awkward_tables)
-    attributes = materialize(farm_year_attributes(extracts), "attributes")
-    job, inbox = jobs.PanelAppender(spark, f"{tmp_path}/out", DEMO_KEY), f"{tmp_path}/in"
+    job, inbox = jobs.PanelAppender(spark, f"{tmp_path}/out", DEMO_KEY, 4), f"{tmp_path}/in"
     for arriving in ("line_no > 700", "line_no <= 700"):
         extracts["inspections"].where(arriving).repartition(2).write.parquet(inbox, mode="append")
-        job.start(feeds.inspection_feed(spark, inbox, 1), attributes).awaitTermination()
-    assert_same_rows(job.rows().drop("line_no"), hashed(expected(awkward_tables, PANEL)))
+        feed = feeds.inspection_feed(spark, inbox, 1)
+        run_with_a_crash(partial(job.start, feed, extracts), PanelStore, "append")
+    stored = PanelStore(spark, f"{tmp_path}/out/panel")
+    assert_same_rows(stored.rows().drop("line_no"), hashed(expected(awkward_tables, PANEL)))
+    assert_same_rows(level_usage(stored), expected(awkward_tables, LEVEL_USAGE))

@@ -28,8 +28,19 @@ def test_scratch_tables_go_to_the_configured_folder_and_only_they_are_removed(
     assert [path.name for path in tmp_path.iterdir()] == ["of someone else"]
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_loop_keeps_only_its_latest_table(spark):
+    store, folders = workspace.superseding("numbers"), []
+    numbers = spark.range(3)
+    for _ in range(3):
+        numbers = store(numbers.selectExpr("id + 1 AS id"))
+        folders.append(Path(numbers.inputFiles()[0].removeprefix("file:")).parent)
+    assert [folder.exists() for folder in folders] == [False, False, True]
+    assert sorted(numbers.collect()) == [(3,), (4,), (5,)]
+
+
+@pytest.mark.parametrize("master", ["yarn", "local[8]"])
+def test_a_session_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.scratch_path(SimpleNamespace(conf={}, sparkContext=context), "anything")
 
