@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.functions.pseudonyms import clear_text
-from furrow.plans.panel import build_panel
+from furrow.plans.panel import build_panel, pack_blocks
 from furrow.privacy import disclosure, synthetic
 from furrow.sources.extracts import Extracts
 from furrow.workspace import scratch_path
@@ -34,4 +34,5 @@ def private_failure_counts(
 def private_panel_release(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write a differentially private synthetic copy of the 76-column panel."""
     panel = build_panel(Extracts.from_tables(spark, tables), clear_text)
-    return synthetic.private_panel_release(panel, output or scratch_path(spark, "private-panel"))
+    output = output or scratch_path(spark, "private-panel")
+    return pack_blocks(synthetic.private_panel_release(panel, output))

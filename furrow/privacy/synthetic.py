@@ -1,230 +1,103 @@
 """A synthetic copy of the whole panel under differential privacy, one farm being the unit.
 
 No amount of noise on real rows of 76 columns would both hide a farm and leave anything to
-analyse, so no real row is released. Noisy histograms of every column are measured for each
-result, and new rows are drawn from them. These keep each column's distribution and its
-relation to the result, but not the relations of the other columns with each other.
+analyse, so no real row is released. New rows are drawn from noisy histograms of every column,
+taken apart for failed inspections and the others. Up to the noise, which is stated with the
+release, they keep each column's distribution and its relation to failing. They do not keep the
+relations of the other columns with each other.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import asdict, dataclass
-from datetime import date
-from statistics import NormalDist
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping
+from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from furrow import layout
 from furrow.files import write_json
-from furrow.operators.joins import lookup_join, union_sources
-from furrow.operators.sampling import distinct_groups
-from furrow.workspace import collect_bounded, save, small_table
-
-MAX_PUBLISHED_CELLS = 200_000
+from furrow.privacy.histograms import (
+    COLUMNS,
+    YEARS_PER_BIN,
+    Budget,
+    Histogram,
+    Measurements,
+    limits,
+    measure,
+    measure_range,
+)
+from furrow.workspace import save
 
 _ROWS_PER_TASK = 1_000_000
-_RESULTS = (layout.PASS, layout.FAIL, None)
-
-
-class _Bins(NamedTuple):
-    """How a column is coarsened, fixed before any data is seen.
-
-    ``to_bin`` is SQL for the bin of the column ``{0}``, and ``known`` lists the bins that are
-    public. ``span`` gives the start and width of the values in a bin, unless a bin is one value.
-    """
-
-    type: pa.DataType
-    to_bin: str = "{0}"
-    known: Iterable = ()
-    span: Callable[[str], tuple[float, float]] | None = None
-
 
-_SPECIAL_VALUES = ("0.0", "NaN", "Infinity", "-Infinity")
-
-
-def _measure_span(label: str) -> tuple[float, float]:
-    if label in _SPECIAL_VALUES:
-        return float(label), 0
-    start = math.copysign(2.0 ** (abs(int(label)) - 5), int(label))
-    return start, start
-
-
-# A measure is a special value or falls into one of the signed bins 1 to 28, doubling from 1/16.
-_MEASURE = _Bins(
-    pa.float64(),
-    """CASE WHEN {0} = 0 THEN '0.0' WHEN abs({0}) >= double('inf') THEN string({0})
-        ELSE string(int(sign({0}) * least(greatest(floor(log2(abs({0}))) + 5, 1), 28))) END""",
-    [*range(-28, 0), *range(1, 29), *_SPECIAL_VALUES],
-    _measure_span,
-)
-_DECADE = _Bins(
-    pa.int32(),
-    "if({0} IS NULL, NULL, least(greatest({0} DIV 10, 180), 203))",
-    range(180, 204),
-    lambda decade: (int(decade) * 10, 10),
-)
-_YEAR_OF_DATE = _Bins(
-    pa.date32(),
-    "year({0})",
-    range(layout.FIRST_YEAR, layout.CURRENT_YEAR + 1),
-    lambda year: ((date(int(year), 1, 1) - date(1970, 1, 1)).days, 365),
-)
-
-_OTHER_BINS = {
-    "date": _YEAR_OF_DATE,
-    **dict.fromkeys(["type", "theme", *layout.REGISTER_CATEGORIES.values()], _Bins(pa.string())),
-    **dict.fromkeys(layout.OUTCOME_COLUMNS, _Bins(pa.string(), known=[layout.PASS, layout.FAIL])),
-    **dict.fromkeys(layout.REGISTER_YEARS.values(), _DECADE),
-    "structures": _Bins(pa.bool_(), known=["true", "false"]),
+_TYPES = {
+    **dict.fromkeys(COLUMNS, pa.string()),
+    **dict.fromkeys(layout.MEASURE_COLUMNS, pa.float64()),
+    **dict.fromkeys(layout.REGISTER_YEARS.values(), pa.int32()),
+    "date": pa.date32(),
+    "structures": pa.bool_(),
 }
-_BINS = dict.fromkeys(layout.MEASURE_COLUMNS, _MEASURE) | _OTHER_BINS
-_MEASURES = f"array({', '.join(layout.MEASURE_COLUMNS)})"
-
-
-@dataclass(frozen=True)
-class Budget:
-    """An (epsilon, delta) guarantee for adding or removing one farm with all its panel rows.
-
-    A row weighs 1, but one farm's rows together at most ``max_farm_weight``. Half of delta pays
-    for Gaussian noise, calibrated through zero-concentrated privacy (Bun and Steinke, 2016).
-    The other half pays for hiding category levels that exist only because of one farm.
-    """
-
-    epsilon: float = 4.0
-    delta: float = 1e-6
-    max_farm_weight: float = 10.0
-
-    def __post_init__(self):
-        if not (self.epsilon > 0 and 0 < self.delta < 1 and self.max_farm_weight > 0):
-            raise ValueError(f"Not a usable privacy budget: {self}.")
-
-    @property
-    def noise(self) -> float:
-        """The standard deviation of the noise in every cell."""
-        slack = math.log(2 / self.delta)
-        rho = (math.sqrt(slack + self.epsilon) - math.sqrt(slack)) ** 2
-        return self.max_farm_weight * math.sqrt(len(_BINS) / (2 * rho))
-
-    @property
-    def known_threshold(self) -> float:
-        """The weight under which a public bin is taken for mere noise."""
-        return 3 * self.noise
-
-    @property
-    def unknown_threshold(self) -> float:
-        """The weight that any other bin needs, allowing for a farm with up to 2**40 of them."""
-        chance = self.delta / 2 / (1 + math.exp(self.epsilon)) / 2**40
-        return self.max_farm_weight - self.noise * NormalDist().inv_cdf(chance)
-
-
-def _binned_cells(weighted: DataFrame) -> DataFrame:
-    """One row per panel cell: ``result``, ``weight``, column ``position`` and ``bin`` as text."""
-    others = (f"string({bins.to_bin.format(name)})" for name, bins in _OTHER_BINS.items())
-    other = f"get(others, position - {len(layout.MEASURE_COLUMNS)})"
-    kept = ["result", "weight"]
-    return (
-        weighted.selectExpr(*kept, f"{_MEASURES} measures", f"array({', '.join(others)}) others")
-        .selectExpr("*", f"explode(sequence(0, {len(_BINS) - 1})) AS position")
-        .selectExpr("*", "get(measures, position) AS value")
-        .selectExpr(*kept, "position", f"nvl({other}, {_MEASURE.to_bin.format('value')}) AS bin")
-    )
 
 
-def noisy_histograms(panel: DataFrame, budget: Budget) -> list[Row]:
-    """The cells that may be published: ``result``, column ``position``, ``bin`` and ``weight``.
-
-    Rows without a farm count as one more farm. Every call spends the budget anew.
-    """
-    weight = F.least(F.lit(1.0), budget.max_farm_weight / F.col("row_count")).alias("weight")
-    counted = lookup_join(panel, distinct_groups(panel, "farm"), "farm", "left")
-    observed = _binned_cells(counted.select("*", weight))
-    known = small_table(
-        panel.sparkSession,
-        [
-            (result, position, label, 0.0, budget.known_threshold)
-            for position, bins in enumerate(_BINS.values())
-            for label in (None, *map(str, bins.known))
-            for result in _RESULTS
-        ],
-        "result string, position int, bin string, weight double, threshold double",
-    )
-    deviation = budget.noise
-
-    @F.arrow_udf("double")
-    def add_noise(weights: pa.Array) -> pa.Array:
-        return pa.array(np.random.default_rng().normal(weights.to_numpy(), deviation))
-
-    published = (
-        union_sources(observed, known, fill_absent=True)
-        .groupBy("result", "position", "bin")
-        .agg(F.sum("weight").alias("weight"), F.max("threshold").alias("threshold"))
-        .withColumn("weight", add_noise.asNondeterministic()("weight"))
-        .where(F.col("weight") > F.coalesce("threshold", F.lit(budget.unknown_threshold)))
-    )
-    return collect_bounded(published.drop("threshold"), MAX_PUBLISHED_CELLS, "histogram cells")
+def private_panel_release(panel: DataFrame, output: str, budget: Budget = Budget()) -> DataFrame:
+    """Write synthetic ``rows`` to ``output``, with the guarantee and limits in ``budget.json``."""
+    spark = panel.sparkSession
+    rows = save(synthesize(spark, measure(panel, budget)), output, "rows")
+    guarantee = {"privacy_unit": "farm; rows without one count as one farm", **asdict(budget)}
+    write_json(spark, f"{output}/budget.json", guarantee | limits(budget))
+    return rows
 
 
-def synthesize(spark: SparkSession, cells: list[Row]) -> DataFrame:
-    """Draw panel rows from published cells alone. Each row is a made-up farm of its own."""
-    names = list(_BINS)
-    histograms: dict[tuple, dict] = {}
-    for cell in cells:
-        if names[cell.position] != "result" or cell.bin == cell.result:
-            histograms.setdefault((cell.result, names[cell.position]), {})[cell.bin] = cell.weight
-    sizes = {result: sum(histograms.get((result, "result"), {}).values()) for result in _RESULTS}
+def synthesize(spark: SparkSession, measured: Measurements) -> DataFrame:
+    """Draw panel rows from private measurements alone. Each row is a made-up farm of its own."""
+    resolution, results, by_failure = measured
 
     def draw_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = _pick(sizes, len(batch))
-            for index, result in enumerate(sizes):
-                rows = batch.filter(results == index)
-                for name, bins in _BINS.items():
-                    histogram = histograms.get((result, name), {None: 1})
-                    rows = rows.append_column(name, _draw(bins, histogram, len(rows)))
+            picks = _pick(results, len(batch))
+            for index, result in enumerate(results):
+                rows = batch.filter(picks == index)
+                own = {"result": {result: 1.0}, **by_failure[result == layout.FAIL]}
+                for name in _TYPES:
+                    rows = rows.append_column(name, _draw(name, own[name], len(rows), resolution))
                 yield rows
 
-    row_count = round(sum(sizes.values()))
+    row_count = round(sum(results.values()))
     tasks = max(spark.sparkContext.defaultParallelism, row_count // _ROWS_PER_TASK)
-    schema = pa.schema({"row_no": pa.int64()} | {name: bins.type for name, bins in _BINS.items()})
     return (
         spark.range(row_count, numPartitions=tasks)
         .toDF("row_no")
-        .mapInArrow(draw_rows, from_arrow_schema(schema))
+        .mapInArrow(draw_rows, from_arrow_schema(pa.schema({"row_no": pa.int64()} | _TYPES)))
         .selectExpr("*", "concat('synthetic-', row_no) AS farm", "farm AS ID", "year(date) AS year")
         .selectExpr(*layout.PANEL_COLUMNS)
     )
 
 
-def _pick(weights: dict, count: int) -> np.ndarray:
-    """Draw positions among the entries of ``weights`` in proportion to their weight."""
-    chances = np.array(list(weights.values())) / sum(weights.values())
-    return np.random.default_rng().choice(len(chances), count, p=chances)
+def _pick(weights: Mapping, count: int) -> np.ndarray:
+    """Positions among the entries of ``weights``, in their proportions and in random order."""
+    random, bounds = np.random.default_rng(), np.cumsum(list(weights.values()))
+    spots = (random.permutation(count) + random.random()) / max(count, 1) * bounds[-1]
+    return np.searchsorted(bounds, spots)
 
 
-def _draw(bins: _Bins, histogram: dict, count: int) -> pa.Array:
+def _draw(name: str, histogram: Histogram, count: int, resolution: int) -> pa.Array:
     """Draw bins from a histogram, and from each bin a value."""
     picks = _pick(histogram, count)
-    if bins.span is None:
-        return pa.array(list(histogram), pa.string()).cast(bins.type).take(picks)
-    spans = [(0, 0) if label is None else bins.span(label) for label in histogram]
-    start, width = np.array(spans, float)[picks].T
-    values = start + width * np.random.default_rng().random(count)
-    if not pa.types.is_floating(bins.type):
-        values = np.floor(values).astype("int32")
-    is_null = np.array([label is None for label in histogram])[picks]
-    return pa.array(values, mask=is_null).cast(bins.type)
-
-
-def private_panel_release(panel: DataFrame, output: str, budget: Budget = Budget()) -> DataFrame:
-    """Write a synthetic panel to ``<output>/rows`` and its guarantee to ``budget.json``."""
-    spark = panel.sparkSession
-    rows = save(synthesize(spark, noisy_histograms(panel, budget)), output, "rows")
-    write_json(spark, f"{output}/budget.json", {"privacy_unit": "farm", **asdict(budget)})
-    return rows
+    bins = pa.array(list(histogram), pa.string()).take(picks)
+    if _TYPES[name] in (pa.string(), pa.bool_()):
+        return bins.cast(_TYPES[name])
+    is_null, within = bins.is_null().to_numpy(False), np.random.default_rng().random(count)
+    if name in layout.MEASURE_COLUMNS:
+        ends = np.array([measure_range(label or "NaN", resolution) for label in histogram])
+        values, far_ends = ends[picks].T
+        wide = np.isfinite(values) & (values != far_ends)
+        values[wide] *= (far_ends[wide] / values[wide]) ** within[wide]
+        return pa.array(values, mask=is_null)
+    numbers = bins.cast(pa.int64()).fill_null(layout.FIRST_YEAR).to_numpy()
+    if name == "date":
+        new_years = np.datetime64("0000") + numbers
+        return pa.array(new_years + (within * 365).astype("timedelta64[D]"), mask=is_null)
+    return pa.array(((numbers + within) * YEARS_PER_BIN).astype("int32"), mask=is_null)

@@ -3,14 +3,16 @@
 import json
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from furrow import layout
 from furrow.functions.pseudonyms import clear_text
 from furrow.functions.sql import FIRST_REGISTER_ROWS, JUDGED_INSPECTIONS
-from furrow.plans.panel import build_panel
-from furrow.privacy import queries, sql
+from furrow.plans.panel import build_panel, pack_blocks
+from furrow.plans.sql import PANEL
+from furrow.privacy import histograms, queries, sql
 from furrow.privacy.synthetic import Budget, private_panel_release
 from furrow.sources.extracts import Extracts
 from tests.support import assert_same_rows, expected, values_of
@@ -44,10 +46,50 @@ def test_private_counts_have_fresh_laplace_noise_in_every_cell(spark, tables, tm
 def test_the_synthetic_panel_has_the_schema_of_the_real_one(spark, tables):
     real = build_panel(Extracts.from_tables(spark, tables), clear_text)
     release = queries.private_panel_release(spark, tables)
-    assert release.dtypes == real.dtypes
+    assert release.dtypes == pack_blocks(real).dtypes
     assert release.where("NOT (farm LIKE 'synthetic-%' AND year <=> year(date))").isEmpty()
 
 
+@pytest.mark.parametrize("size", ["sample", "large"])
+def test_the_synthetic_panel_is_near_the_truth(spark, request, tmp_path, size):
+    tables = request.getfixturevalue(f"{size}_tables")
+    queries.private_panel_release(spark, tables, str(tmp_path))
+    release = pd.read_parquet(tmp_path / "rows")
+    real = pd.DataFrame(expected(tables, f"SELECT * FROM ({PANEL}) WHERE farm IS NOT NULL"))
+
+    def failure_rate(results):
+        return (results.dropna() == "Fail").mean()
+
+    for column in ("theme", "type", "previous", "canton"):
+        farms = real.groupby(column).farm.nunique()
+        assert release[column].notna().mean() > 0.5
+        for level, holders in farms[farms >= 500].items():
+            true, drawn = real[column] == level, release[column] == level
+            assert drawn.mean() == pytest.approx(true.mean(), abs=0.07)
+            error = failure_rate(release.result[drawn]) - failure_rate(real.result[true])
+            assert abs(error) <= 0.02 + 2.5 / holders**0.5, (column, level)
+    stated = json.loads((tmp_path / "budget.json").read_text())
+    assert stated["epsilon"] == 4 and stated["register_years_clamped_to"] == [1800, 2039]
+
+    if size == "large":
+        assert len(release) == pytest.approx(len(real), rel=0.2)
+        assert (release.isna().mean() - real.isna().mean()).abs().max() < 0.05
+        for column in ("year", *layout.MEASURE_COLUMNS, *layout.REGISTER_YEARS.values()):
+            true, drawn = (table[column][np.isfinite(table[column])] for table in (real, release))
+            assert true.quantile(0.35) <= drawn.median() <= true.quantile(0.65), column
+
+
+def test_the_noise_is_what_the_exact_gaussian_bound_demands():
+    budget = Budget()
+    spent = sum((budget.limit(name) / budget.noise_in(name)) ** 2 for name in histograms.COLUMNS)
+    assert spent + 11 / budget.vote_noise**2 == pytest.approx(1 / budget.noise**2)
+    # The privacy loss, integrated over the outputs for two inputs that lie 1 apart.
+    outputs, width = np.linspace(-20, 20, 400_001, retstep=True)
+    one, other = (np.exp(-((outputs - mean) ** 2) / 2 / budget.noise**2) for mean in (0, 1))
+    excess = (one - np.exp(budget.epsilon) * other).clip(0).sum() * width
+    assert excess / (budget.noise * np.sqrt(2 * np.pi)) == pytest.approx(budget.delta / 2, rel=1e-3)
+
+
 def test_the_synthetic_panel_keeps_patterns_and_hides_one_huge_farm(spark, tmp_path):
     made_up = spark.range(30_000).selectExpr(
         "if(id < 10000, 'huge', string(id)) AS farm",
