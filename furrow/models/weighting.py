@@ -6,7 +6,7 @@ the farms to one row per such kind, and the iteration runs on that table of coun
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -25,7 +25,7 @@ from furrow.plans.records import (
     outcome_counts,
 )
 from furrow.sources.extracts import Extracts
-from furrow.workspace import materialize
+from furrow.workspace import materialize, superseding
 
 # A year with up to this many combinations of categories is raked within one task.
 MAX_CELLS_PER_TASK = 1_000_000
@@ -106,10 +106,20 @@ def _rake_in_tasks(cells: DataFrame, margins: Sequence[str], sweeps: int) -> Dat
 
 
 def _rake_by_joins(cells: DataFrame, margins: Sequence[str], sweeps: int) -> DataFrame:
-    factor = F.expr("nvl(try_divide(sum(farms), sum(sampled * weight)), 1) AS factor")
+    """A weight is a product of one factor for each margin, so only the factors are rewritten."""
     cells = materialize(cells, "cells")
+    stores = {margin: superseding("factors") for margin in margins}
+    factors: dict[str, DataFrame] = {}
+
+    def weighted(by: Iterable[str]) -> DataFrame:
+        rows = cells
+        for margin in by:
+            joined = lookup_join(rows, factors[margin], ["year", margin])
+            rows = joined.withColumn("weight", F.expr("weight * factor")).drop("factor")
+        return rows
+
+    factor = F.expr("nvl(try_divide(sum(farms), sum(sampled * weight)), 1) AS factor")
     for margin in list(margins) * sweeps:
-        scaled = lookup_join(cells, cells.groupBy("year", margin).agg(factor), ["year", margin])
-        adjusted = scaled.withColumn("weight", F.expr("weight * factor")).drop("factor")
-        cells = materialize(adjusted, "cells")
-    return cells
+        by_others = weighted(other for other in factors if other != margin)
+        factors[margin] = stores[margin](by_others.groupBy("year", margin).agg(factor))
+    return weighted(factors)

@@ -1,32 +1,33 @@
 """Nearest neighbours by cosine, without comparing all pairs.
 
-Random pivots divide the unit vectors into cells. Every vector first searches its own cell,
-which tells it how far away its neighbours can be at most. It then also searches each cell whose
-border is near enough to matter. Cells are searched whole, in tiles of bounded size.
+Random pivots divide the unit vectors into cells, and further pivots divide those again until the
+cells are small. Every vector first searches its own cell, which tells it how far away its
+neighbours can be at most. It then descends the levels once more, into each cell whose border is
+near enough to matter. All cells are handled in tiles of bounded size, and nothing is broadcast.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from furrow.operators.joins import union_sources
-from furrow.workspace import materialize
+from furrow.operators.joins import lookup_join, union_sources
+from furrow.workspace import materialize, superseding
 
-# The cells bound all that is broadcast: one pivot and one row of sizes for each.
-MAX_CELLS = 2**18
-MIN_CELL_ROWS = 500
+CELL_ROWS = 500
+# A cell is divided among about this many pivots at most, so placing a vector takes log(n) steps.
+FAN_OUT = 1_000
 TILE_ROWS = 20_000
 
 # The most entries that one matrix product may have.
 _PRODUCT_SIZE = 2**21
+_PLACED = "id bigint, vector array<float>, radius double, home bigint, cell bigint"
 
 
 def nearest_neighbours(
@@ -34,7 +35,8 @@ def nearest_neighbours(
     k: int,
     tolerance: float = 0.001,
     reach: float = 0.4,
-    min_cell_rows: int = MIN_CELL_ROWS,
+    cell_rows: int = CELL_ROWS,
+    fan_out: int = FAN_OUT,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """For rows of a bigint ``id`` and a unit ``vector``, find the ``k`` most similar others.
@@ -44,26 +46,31 @@ def nearest_neighbours(
     remaining search radius within which a cell's border must lie: 1 misses nothing, and as
     neighbours rarely lie straight across a border, much less still finds nearly all.
     """
-    points = materialize(points.selectExpr("id", "cast(vector AS array<float>) vector"), "points")
-    count = points.count()
-    cells = max(1, min(count // min_cell_rows, 2 * math.isqrt(count), MAX_CELLS))
-    chosen = points.select("vector").orderBy(F.xxhash64("id")).limit(cells).collect()
-    pivots = np.unique(np.array([row.vector for row in chosen]), axis=0)
-    pivots = points.sparkSession.sparkContext.broadcast(pivots)
-
-    placed = materialize(_in_own_cell(points, pivots), "placed")
+    unplaced = ["cast(vector AS array<float>) vector", "0D AS radius", "0L AS home", "0L AS cell"]
+    placed = materialize(points.selectExpr("id", *unplaced), "points")
+    count = placed.count()
+    cells = max(count // cell_rows, 1)
+    depth = math.ceil(math.log(cells, fan_out))
+    levels, store_placed = [], superseding("placed")
+    for level in range(1, depth + 1):
+        levels.append(materialize(_pivots(placed, cells ** (level / depth) / count), "pivots"))
+        placed = store_placed(_one_level_down(placed, levels[-1], tile_rows))
+
     # Copies are interchangeable as peers, so k + 1 of them serve every search exactly.
     copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     peers = placed.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)
-    peers = materialize(peers, "peers")
-
+    peers = materialize(peers.select("id", "vector", "cell"), "peers")
     at_home = materialize(_best(_search(placed, peers, k, tile_rows), k), "at-home")
+
     worst = at_home.where(F.col("place") == k).select("id", "similarity")
     to_beat = F.col("similarity") + tolerance
-    radius = F.coalesce(reach * F.sqrt(2 - 2 * to_beat), F.lit(math.inf)).alias("radius")
+    radius = F.coalesce(reach * F.sqrt(2 - 2 * to_beat), F.lit(math.inf))
     unsettled = placed.join(worst, "id", "left").where(to_beat.isNull() | (to_beat < 1))
-    visits = _in_nearby_cells(unsettled.select(*placed.columns, radius), pivots)
-    nearby = _search(materialize(visits, "visits"), peers, k, tile_rows)
+    visits = unsettled.withColumns({"radius": radius, "home": F.col("cell"), "cell": F.expr("0L")})
+    store_visits = superseding("visits")
+    for pivots in levels:
+        visits = store_visits(_one_level_down(visits.drop("similarity"), pivots, tile_rows))
+    nearby = _search(visits.where("cell <> home"), peers, k, tile_rows)
     return _best(union_sources(at_home.drop("place"), nearby), k)
 
 
@@ -73,86 +80,91 @@ def _best(candidates: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("place") <= k)
 
 
-def _vectors(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+def _vectors(rows: pa.Table) -> np.ndarray:
     return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1).astype(float)
 
 
-def _slices(rows: pa.RecordBatch | pa.Table, partners: int) -> Iterator:
+def _slices(rows: pa.Table, partners: int) -> Iterator[pa.Table]:
     step = max(1, _PRODUCT_SIZE // partners)
     return (rows.slice(start, step) for start in range(0, len(rows), step))
 
 
-def _closeness(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """Minus half the squared distance to each pivot, up to a constant for each vector."""
-    return vectors @ pivots.T - (pivots**2).sum(axis=1) / 2
+def _pivots(placed: DataFrame, share: float) -> DataFrame:
+    """About ``share`` of each cell's vectors, and one at least, without copies."""
+    lot = F.pmod(F.xxhash64("id"), F.lit(2**53)) / 2**53
+    lowest = placed.groupBy("cell").agg(F.min_by("vector", lot).alias("vector"))
+    return union_sources(lowest, placed.where(lot < share).select("cell", "vector")).distinct()
 
 
-def _in_own_cell(points: DataFrame, pivots: Broadcast) -> DataFrame:
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in _slices(batch, len(pivots.value)):
-                nearest = _closeness(_vectors(rows), pivots.value).argmax(axis=1)
-                yield rows.append_column("cell", pa.array(nearest))
+def _one_level_down(placed: DataFrame, pivots: DataFrame, tile_rows: int) -> DataFrame:
+    """Move each vector to its nearest pivot's cell, and those with a border within its radius."""
 
-    return points.mapInArrow(place, "id bigint, vector array<float>, cell bigint")
+    def descend(tile: pa.Table, offered: pa.Table) -> pa.Table:
+        offered, moved = offered.sort_by("child"), []
+        centres = _vectors(offered)
+        for rows in _slices(tile, len(centres)):
+            # Minus half the squared distance to each pivot, up to a constant for each vector.
+            closeness = _vectors(rows) @ centres.T - (centres**2).sum(axis=1) / 2
+            nearest = closeness.argmax(axis=1)
+            lead = closeness.max(axis=1, keepdims=True) - closeness
+            # The border lies midway between two pivots, at lead / gap from the vector.
+            gap = np.sqrt(np.maximum(2 - 2 * centres[nearest] @ centres.T, 0) + 1e-6)
+            near = lead < gap * rows["radius"].to_numpy()[:, None]
+            row, pivot = np.nonzero(near | (np.arange(len(centres)) == nearest[:, None]))
+            kept = rows.select(["id", "vector", "radius", "home"]).take(row)
+            moved.append(kept.append_column("cell", offered["child"].take(pivot)))
+        return pa.concat_tables(moved)
 
-
-def _in_nearby_cells(placed: DataFrame, pivots: Broadcast) -> DataFrame:
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centres = pivots.value
-        for batch in batches:
-            for rows in _slices(batch, len(centres)):
-                home = rows["cell"].to_numpy()[:, None]
-                closeness = _closeness(_vectors(rows), centres)
-                lead = np.take_along_axis(closeness, home, axis=1) - closeness
-                # The border lies midway between two pivots, at lead / gap from the vector.
-                gap = np.sqrt(np.maximum(2 - 2 * centres[home[:, 0]] @ centres.T, 0) + 1e-6)
-                near = lead <= gap * rows["radius"].to_numpy()[:, None]
-                row, cell = np.nonzero(near & (np.arange(len(centres)) != home))
-                yield rows.select(["id", "vector"]).take(row).append_column("cell", pa.array(cell))
-
-    return placed.mapInArrow(visit, "id bigint, vector array<float>, cell bigint")
+    named = pivots.withColumn("child", F.xxhash64("cell", "vector"))
+    return _in_tiles(placed, named, descend, _PLACED, tile_rows, cut_offered=False)
 
 
 def _search(seekers: DataFrame, peers: DataFrame, k: int, tile_rows: int) -> DataFrame:
     """The best ``k`` peers of every seeker in each tile of the cell that it is listed for."""
 
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(f"{name}s"))
-
-    sizes = F.broadcast(blocks(seekers, "seeker_block").join(blocks(peers, "peer_block"), "cell"))
-
-    def tiled(rows: DataFrame, own: str, other: str):
-        return (
-            rows.join(sizes, "cell")
-            .selectExpr(
-                "id AS id",
-                "vector AS vector",
-                "cell AS cell",
-                f"pmod(xxhash64(id), {own}s) AS {own}",
-                f"explode(sequence(0L, {other}s - 1)) AS {other}",
-            )
-            .groupBy("cell", "seeker_block", "peer_block")
+    def search_tile(seeking: pa.Table, offered: pa.Table) -> pa.Table:
+        peer_ids, peer_vectors = offered["id"].to_numpy(), _vectors(offered)
+        wanted, found = min(k, len(offered)), []
+        for rows in _slices(seeking, len(offered)):
+            own_ids = rows["id"].to_numpy()
+            cosines = _vectors(rows) @ peer_vectors.T
+            cosines[own_ids[:, None] == peer_ids] = -np.inf
+            best = np.argpartition(cosines, -wanted, axis=1)[:, -wanted:]
+            similarities = np.take_along_axis(cosines, best, axis=1).ravel().clip(max=1)
+            columns = [own_ids.repeat(wanted), peer_ids[best].ravel(), similarities]
+            found.append(pa.table(columns, names=["id", "peer", "similarity"]))
+        return pa.concat_tables(found)
+
+    schema = "id bigint, peer bigint, similarity double"
+    seekers = seekers.select("id", "vector", "cell")
+    return _in_tiles(seekers, peers, search_tile, schema, tile_rows).where("id <> peer")
+
+
+def _in_tiles(
+    rows: DataFrame,
+    offered: DataFrame,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    tile_rows: int,
+    cut_offered: bool = True,
+) -> DataFrame:
+    """In each cell that both tables have, apply ``work`` to every pair of their blocks."""
+
+    def blocks(table: DataFrame, name: str, cut: bool) -> DataFrame:
+        count = F.ceil(F.count("*") / tile_rows) if cut else F.expr("1L")
+        return table.groupBy("cell").agg(count.alias(f"{name}s"))
+
+    offer_blocks = blocks(offered, "offer_block", cut_offered)
+    sizes = blocks(rows, "row_block", cut=True).join(offer_blocks, "cell")
+
+    def tiled(table: DataFrame, own: str, other: str) -> GroupedData:
+        placed = lookup_join(table, sizes, "cell").selectExpr(
+            *(f"{name} AS {name}" for name in table.columns),
+            f"pmod(xxhash64({table.columns[0]}), {own}s) AS {own}",
+            f"explode(sequence(0L, {other}s - 1)) AS {other}",
         )
+        return placed.groupBy("cell", "row_block", "offer_block")
 
-    def search_tile(seeking: pa.Table, offered: pa.Table) -> pa.Table:
-        ids, best_peers, similarities = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
-        if len(offered):
-            peer_ids, peer_vectors = offered["id"].to_numpy(), _vectors(offered)
-            wanted = min(k, len(offered))
-            for rows in _slices(seeking, len(offered)):
-                own_ids = rows["id"].to_numpy()
-                cosines = _vectors(rows) @ peer_vectors.T
-                cosines[own_ids[:, None] == peer_ids] = -np.inf
-                best = np.argpartition(cosines, -wanted, axis=1)[:, -wanted:]
-                ids.append(own_ids.repeat(wanted))
-                best_peers.append(peer_ids[best].ravel())
-                similarities.append(np.take_along_axis(cosines, best, axis=1).ravel().clip(max=1))
-        columns = [np.concatenate(parts) for parts in (ids, best_peers, similarities)]
-        return pa.table(columns, names=["id", "peer", "similarity"])
-
-    tiles = tiled(seekers, "seeker_block", "peer_block").cogroup(
-        tiled(peers, "peer_block", "seeker_block")
-    )
-    found = tiles.applyInArrow(search_tile, "id bigint, peer bigint, similarity double")
-    return found.where("id <> peer")
+    offers = tiled(offered, "offer_block", "row_block")
+    tiles = tiled(rows, "row_block", "offer_block").cogroup(offers)
+    return tiles.applyInArrow(work, schema)

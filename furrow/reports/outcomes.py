@@ -16,7 +16,7 @@ from furrow.layout import FAIL, MEASURE_COLUMNS, PASS, REGISTER_CATEGORIES
 from furrow.operators.cleaning import parse_finite
 from furrow.operators.correlation import pairwise_correlations
 from furrow.operators.identity import pseudonymize_entity, pseudonymize_key
-from furrow.operators.joins import lookup_join
+from furrow.operators.joins import left_enrich_default, lookup_join
 from furrow.operators.ranking import running_total
 from furrow.operators.reshape import unpivot
 from furrow.plans.records import (
@@ -150,25 +150,35 @@ def measure_correlations(panel: DataFrame) -> DataFrame:
     return pairwise_correlations(panel.select(*MEASURE_COLUMNS, failed))
 
 
-def theme_co_failure(extracts: Extracts) -> DataFrame:
+def theme_co_failure(extracts: Extracts, themes_per_block: int = 64) -> DataFrame:
     """For themes checked in the same farm-years: how much oftener than by chance both fail.
 
     A farm-year's pattern is its verdict per theme. Farm-years are counted by pattern first,
-    so themes are paired once per distinct pattern, not per farm or inspection.
+    so themes are paired once per distinct pattern, not per farm or inspection. The themes of a
+    farm-year that has very many are dealt into blocks, and each two blocks make a pattern.
     """
-    patterns = (
+    verdicts = (
         judged_inspections(extracts["inspections"])
         .where("farm_no IS NOT NULL AND theme IS NOT NULL")
         .groupBy(*FARM_YEAR, "theme")
         .agg(F.max("is_failure").alias("failed"))
-        .groupBy(*FARM_YEAR)
-        .agg(F.sort_array(F.collect_list(F.struct("theme", "failed"))).alias("verdicts"))
-        .groupBy("verdicts")
+    )
+    sizes = verdicts.groupBy(*FARM_YEAR).agg(F.expr(f"ceil(count(*) / {themes_per_block}) blocks"))
+    patterns = (
+        left_enrich_default(verdicts, sizes.where("blocks > 1"), FARM_YEAR, 1, unique=True)
+        .withColumn("block", F.expr("pmod(hash(theme), blocks)"))
+        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+        .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+        .groupBy(*FARM_YEAR, "low", "high")
+        .agg(F.sort_array(F.collect_list(F.struct("theme", "failed", "block"))).alias("verdicts"))
+        .groupBy("verdicts", F.expr("low = high AS is_one_block"))
         .agg(F.count("*").alias("weight"))
     )
+    later = "explode(slice(verdicts, position + 2, size(verdicts))) AS b"
     return (
         patterns.selectExpr("*", "posexplode(verdicts) AS (position, a)")
-        .selectExpr("weight", "a", "explode(slice(verdicts, position + 2, size(verdicts))) AS b")
+        .selectExpr("weight", "is_one_block", "a", later)
+        .where("is_one_block OR a.block <> b.block")
         .groupBy(F.col("a.theme").alias("theme_a"), F.col("b.theme").alias("theme_b"))
         .agg(
             F.expr("sum(weight) AS farm_years"),

@@ -46,14 +46,15 @@ def neighbours_of(spark, vectors, k, **options):
 def test_full_reach_is_exact_despite_tiles_and_many_copies(spark):
     vectors = np.random.default_rng(1).normal(size=(900, 5))
     vectors[::3] = vectors[0]
-    options = {"tolerance": 0, "reach": 1, "min_cell_rows": 20, "tile_rows": 25}
+    options = {"tolerance": 0, "reach": 1, "cell_rows": 20, "fan_out": 7, "tile_rows": 25}
     found, best = neighbours_of(spark, vectors, 4, **options)
     assert found == pytest.approx(best, abs=1e-6)
 
 
-def test_the_default_reach_finds_nearly_all_in_many_dimensions(spark):
+@pytest.mark.parametrize("fan_out", [1_000, 11], ids=["one level", "two levels"])
+def test_the_default_reach_finds_nearly_all_in_many_dimensions(spark, fan_out):
     vectors = np.random.default_rng(2).dirichlet(np.full(22, 0.3), 4000)
-    found, best = neighbours_of(spark, vectors, 5, min_cell_rows=40)
+    found, best = neighbours_of(spark, vectors, 5, cell_rows=40, fan_out=fan_out)
     assert (found >= best - 0.002).mean() >= 0.95
 
 
