@@ -30,8 +30,10 @@ from furrow.llm.tables import (
 from furrow.operators.joins import lookup_join
 from furrow.workspace import scratch_path, scratch_scope
 
-# Letters, digits and combining marks; the ASCII ranges come first because they are quicker to test.
-WORD = r"[a-z0-9\p{L}\p{N}\p{M}]+"
+# Letters, digits and combining marks.
+WORD = r"[\p{LD}\p{M}]+"
+# A line of fewer bytes has fewer than 2**15 words, so its votes can be counted in 16 bits.
+LONG_LINE_BYTES = 65_000
 # Join keys are made long enough that at most this many unrelated fingerprints share one.
 CHANCE_MATES = 64
 
@@ -73,22 +75,32 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
     Each distinct word has one vote. Weighting by frequency would let a language's commonest
     words give all its long lines the same fingerprint.
     """
-    place = [*DOCUMENT_KEY, "line_no"]
-    lines = keyed_texts(docs).select(
-        *DOCUMENT_KEY, F.posexplode(_lines("text")).alias("line_no", "line")
-    )
+
+    def lines_of(texts: DataFrame) -> DataFrame:
+        return texts.select(*DOCUMENT_KEY, F.posexplode(_lines("text")).alias("line_no", "text"))
+
+    texts, is_long = keyed_texts(docs), F.octet_length("text") >= LONG_LINE_BYTES
+    usual, long = lines_of(texts).where(~is_long), lines_of(texts.where(is_long)).where(is_long)
+    return _simhashes(usual, counter_bits=16).union(_simhashes(long, counter_bits=32))
+
+
+def _simhashes(lines: DataFrame, counter_bits: int) -> DataFrame:
+    """Take the majority on each bit. Every bigint holds several counters side by side."""
+    place = [*DOCUMENT_KEY, "line_no", "line_hash"]
     votes = (
-        lines.select(*place, _words(F.col("line")).alias("words"))
+        lines.withColumn("words", _words(F.col("text")))
         .withColumn("line_hash", F.xxhash64("words"))
-        .select(*place, "line_hash", F.explode(F.array_distinct("words")).alias("word"))
-        .select(*place, "line_hash", F.xxhash64("word").alias("vote"))
+        .select(*place, F.explode(F.array_distinct("words")).alias("word"))
+        .select(*place, F.xxhash64("word").alias("vote"))
     )
-    # One sum counts two bits, in the two halves of a bigint.
-    sums = [F.expr(f"sum(vote >>> {bit} & {2**32 + 1}L) AS ones_{bit}") for bit in range(32)]
-    ones = [f"(ones_{bit % 32} >>> {bit // 32 * 32} & {2**32 - 1}L)" for bit in range(64)]
-    majorities = [f"((half - {ones[bit]}) >>> 63 << {bit})" for bit in range(64)]
-    counted = votes.groupBy(*place, "line_hash").agg(F.expr("count(*) >> 1 AS half"), *sums)
-    return counted.selectExpr(*place, "line_hash", f"{' | '.join(majorities)} AS simhash")
+    units = f"{sum(1 << bit for bit in range(0, 64, counter_bits))}L"
+    # With this head start, a counter reaches its flag bit exactly when it has a majority.
+    flag = counter_bits - 2
+    head_start = f"({2**flag - 1} - (count(*) >> 1)) * {units} AS head_start"
+    sums = [f"nvl(sum(vote >>> {bit} & {units}), 0) AS ones_{bit}" for bit in range(counter_bits)]
+    flags = [f"((head_start + ones_{bit} >>> {flag} & {units}) << {bit})" for bit in range(counter_bits)]
+    counted = votes.groupBy(*place).agg(*map(F.expr, [head_start, *sums]))
+    return counted.selectExpr(*place, f"{' | '.join(flags)} AS simhash")
 
 
 def block_masks(fingerprints: int, max_distance: int) -> list[int]:
