@@ -79,11 +79,22 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
     def lines_of(texts: DataFrame) -> DataFrame:
         return texts.select(*DOCUMENT_KEY, F.posexplode(_lines("text")).alias("line_no", "text"))
 
-    texts, is_long = keyed_texts(docs), F.octet_length("text") >= LONG_LINE_BYTES
+    texts, is_long = _distinct_texts(docs), F.octet_length("text") >= LONG_LINE_BYTES
     usual, long = lines_of(texts).where(~is_long), lines_of(texts.where(is_long)).where(is_long)
     return _simhashes(usual, counter_bits=16).union(_simhashes(long, counter_bits=32))
 
 
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each document's key and text, once. Only the texts of ids that repeat are shuffled."""
+    texts = keyed_texts(docs)
+    repeated = store(texts.groupBy("doc_id").count().where("count > 1"), "repeated-ids")
+    if not repeated.count:
+        return texts
+    side = repeated.join_side()
+    copies = lookup_join(texts, side, "doc_id", "left_semi").dropDuplicates(list(DOCUMENT_KEY))
+    return lookup_join(texts, side, "doc_id", "left_anti").union(copies)
+
+
 def _simhashes(lines: DataFrame, counter_bits: int) -> DataFrame:
     """Take the majority on each bit. Every bigint holds several counters side by side."""
     place = [*DOCUMENT_KEY, "line_no", "line_hash"]
@@ -179,8 +190,7 @@ def _later_variants(
         ).distinct()
         for end in ("a", "b"):
             pairs = pairs.join(spellings.toDF(end, f"of_{end}"), end)
-        edits = f"int(greatest(length(of_a), length(of_b)) * (1 - {min_similarity:.6f}))"
-        return pairs.where(f"levenshtein(of_a, of_b, {edits}) >= 0").select("a", "b")
+        return pairs.where(_are_similar("of_a", "of_b", min_similarity)).select("a", "b")
 
     keys = _block_keys(suspects.count, max_distance)
     postings = suspects.rows.select(keys, "node", F.col("copies").alias("centrality"), "simhash")
@@ -190,6 +200,18 @@ def _later_variants(
     return store(later.select("node", F.lit(True).alias("is_variant")), "variants")
 
 
+def _are_similar(one: str, other: str, min_similarity: float) -> Column:
+    """Whether two spellings are within the edit distance that ``min_similarity`` allows.
+
+    That takes quadratic time, so long ones are first ruled out by counting: an edit can destroy
+    no more than three runs of three words.
+    """
+    edits = f"int(greatest(length({one}), length({other})) * (1 - {min_similarity:.6f}))"
+    runs = (f"regexp_extract_all({spelling}, '(?=(...)).')" for spelling in (one, other))
+    is_hopeless = f"length({one}) > 200 AND size(array_except({', '.join(runs)})) > 3 * {edits}"
+    return F.expr(f"IF({is_hopeless}, false, levenshtein({one}, {other}, {edits}) >= 0)")
+
+
 def _block_keys(fingerprints: int, max_distance: int) -> Column:
     signed = [mask - (mask >> 63 << 64) for mask in block_masks(fingerprints, max_distance)]
     keys = ", ".join(f"simhash & {mask}L" for mask in signed)
