@@ -131,7 +131,7 @@ def reassemble(segments: DataFrame) -> DataFrame:
         F.max("total_length").alias("total_length"),
     )
     pieces = F.array_distinct("pieces")
-    block = F.aggregate(pieces["content"], F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    block = F.array_join(pieces["content"].cast("array<string>"), "").cast("binary")
     is_gapless = pieces["segment"] == F.sequence(F.lit(1).cast("bigint"), F.size(pieces))
     is_complete = is_gapless & F.isnotnull("total_length")
     problem = F.when(~is_complete, "missing_segment").when(
