@@ -9,17 +9,19 @@ loss against the classifiers' outputs, each bit weighted by how reliable it is f
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from furrow.functions.values import translate
 from furrow.llm.batches import chunks_of, lists_of
-from furrow.workspace import collect_bounded, small_table
+from furrow.workspace import collect_bounded
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -30,6 +32,7 @@ EXCERPT_WORDS = (2, 5, 15)
 EPOCHS, LEARNING_RATE = 3, 1.0
 
 _LETTER = r"\p{L}"
+_DRAWS = 2**62
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -66,13 +69,14 @@ def fit_language_model(labelled: DataFrame, max_documents: int = 4_000) -> Langu
     is left, the model knows no language.
     """
     rows = labelled.select("lang", "text").dropna().where(F.col("text").rlike(_LETTER))
-    found = collect_bounded(rows.select("lang").distinct(), MAX_LANGUAGES, "languages")
-    languages = sorted(row.lang for row in found)
-    if max_documents < len(languages):
+    rows = rows.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
+    distinct_texts = rows.groupBy("lang").agg(F.count_distinct("draw"))
+    sizes = dict(collect_bounded(distinct_texts, MAX_LANGUAGES, "languages"))
+    if max_documents < len(sizes):
         raise ValueError("max_documents must allow one document for each language.")
-    codewords = make_codewords(len(languages))
+    languages, codewords = sorted(sizes), make_codewords(len(sizes))
 
-    examples = _examples(_sample(rows, max_documents // max(len(languages), 1))).toArrow()
+    examples = _examples(_sample(rows, sizes, max_documents // max(len(sizes), 1))).toArrow()
     examples = examples.sort_by([(name, "ascending") for name in ("draw", "lang", "excerpt")])
     labels = np.array([languages.index(lang) for lang in examples["lang"].to_pylist()], int)
     vectors = [
@@ -145,18 +149,13 @@ def _guess(model: LanguageModel) -> Column:
     return predict("text")
 
 
-def _sample(rows: DataFrame, quota: int) -> DataFrame:
-    """Each language's ``quota`` distinct texts of lowest hash, with that hash as ``draw``."""
-    drawn = rows.withColumn("draw", F.xxhash64("text"))
-    # Only hashes are ranked, first within slices, so that no language is sorted in one task.
-    lowest = drawn.select("lang", "draw").distinct()
-    for group in ("lang, draw & 1023", "lang"):
-        place = F.expr(f"row_number() OVER (PARTITION BY {group} ORDER BY draw)")
-        lowest = lowest.withColumn("place", place).where(F.col("place") <= quota)
-    cuts = lowest.groupBy("lang").agg(F.max("draw")).collect()
-    cut_table = small_table(rows.sparkSession, cuts, "lang string, cut bigint")
-    chosen = drawn.join(F.broadcast(cut_table), "lang").where("draw <= cut")
-    return chosen.select("lang", "draw", "text").distinct()
+def _sample(rows: DataFrame, sizes: dict[str, int], quota: int) -> DataFrame:
+    """Each language's ``quota`` distinct texts of lowest ``draw``; only a few more are shuffled."""
+    generous = quota + 5 * math.sqrt(quota) + 20
+    shares = translate("lang", {lang: generous / size for lang, size in sizes.items()})
+    near_enough = rows.where(F.col("draw") / _DRAWS < shares.cast("double")).distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    return near_enough.withColumn("place", place).where(F.col("place") <= quota)
 
 
 def _examples(sample: DataFrame) -> DataFrame:
