@@ -4,6 +4,9 @@ Byte-level BPE always merges the adjacent pair that forms the token of lowest ra
 sentencepiece's BPE the pair that forms the piece of highest score. So a model whose pieces are the
 tokens, with one stand-in character for each byte and the negative rank as score, gives the same
 ids. It is serialised straight from the vocabulary, with normalisation off; nothing is trained.
+
+Pre-tokens are cut by the ``regex`` package, whose Unicode version decides what counts as a letter.
+Another library may differ on characters that only the latest versions have added.
 """
 
 from __future__ import annotations
