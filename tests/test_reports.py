@@ -7,7 +7,8 @@ import pytest
 
 from furrow.layout import MEASURE_COLUMNS
 from furrow.plans.sql import PANEL
-from furrow.reports import queries, sql
+from furrow.reports import outcomes, queries, sql
+from furrow.sources.extracts import Extracts
 from tests.support import assert_same_rows, expected, hashed, job_name
 
 STATEMENTS = {
@@ -34,6 +35,11 @@ def test_report_returns_what_its_sql_states(spark, tables, job):
     assert_same_rows(job(spark, tables), hashed(expected(tables, STATEMENTS[job])))
 
 
+def test_themes_paired_in_blocks_give_the_same_pairs(spark, awkward_tables):
+    pairs = outcomes.theme_co_failure(Extracts.from_tables(spark, awkward_tables), 3)
+    assert_same_rows(pairs, expected(awkward_tables, sql.THEME_CO_FAILURE))
+
+
 def test_correlations_equal_those_computed_pair_by_pair(spark, tables):
     panel = expected(tables, f"SELECT *, (result = 'Fail')::double AS failed FROM ({PANEL})")
     names = sorted([*MEASURE_COLUMNS, "failed"])

@@ -146,7 +146,7 @@ def test_crop_files_are_summed_once_or_quarantined(spark, tmp_path, run_with_a_c
     assert sorted(values_of(spark.read.parquet(f"{quarantine}/rejected_files"))) == [3, 4]
 
 
-def test_the_appended_panel_equals_the_built_one(spark, awkward_tables, tmp_path):
+def test_the_appended_panel_equals_the_built_one(spark, awkward_tables, tmp_path, run_with_a_crash):
     extracts = Extracts.from_tables(spark, awkward_tables)
     job, inbox = jobs.PanelAppender(spark, f"{tmp_path}/out", DEMO_KEY, 4), f"{tmp_path}/in"
     for arriving in ("line_no > 700", "line_no <= 700"):
