@@ -79,7 +79,8 @@ def scan_licenses(
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks_of(batches):
-            found = [(len(words), index.find(words)) for words in map(plain_words, utf8_texts(chunk))]
+            texts = map(plain_words, utf8_texts(chunk))
+            found = [(len(words), index.find(words)) for words in texts]
             yield pa.record_batch([chunk["doc_id"], *zip(*found)], schema=_SCAN)
 
     return texts.mapInArrow(scan, from_arrow_schema(_SCAN))

@@ -39,7 +39,7 @@ CHANCE_MATES = 64
 
 
 def dedupe_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8) -> DataFrame:
-    """Return each row's ``doc_id``, its ``text`` without repeats, ``n_lines`` and ``removed_lines``.
+    """Return each row's ``doc_id``, ``text`` without repeats, ``n_lines`` and ``removed_lines``.
 
     Lines end at line feeds and are numbered from 0. Edit similarity is 1 less the number of words
     inserted, deleted or replaced over the length of the longer line. The occurrence that stays is
@@ -109,7 +109,7 @@ def _simhashes(lines: DataFrame, counter_bits: int) -> DataFrame:
     flag = counter_bits - 2
     head_start = f"({2**flag - 1} - (count(*) >> 1)) * {units} AS head_start"
     sums = [f"nvl(sum(vote >>> {bit} & {units}), 0) AS ones_{bit}" for bit in range(counter_bits)]
-    flags = [f"((head_start + ones_{bit} >>> {flag} & {units}) << {bit})" for bit in range(counter_bits)]
+    flags = [f"((head_start + ones_{n} >>> {flag} & {units}) << {n})" for n in range(counter_bits)]
     counted = votes.groupBy(*place).agg(*map(F.expr, [head_start, *sums]))
     return counted.selectExpr(*place, f"{' | '.join(flags)} AS simhash")
 

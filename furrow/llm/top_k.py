@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from furrow.llm.batches import flat_values
@@ -147,9 +147,11 @@ def _parts(vectors: DataFrame, weights_per_part: int) -> int:
     return rows * (width or 1) // weights_per_part + 1
 
 
-def _in_grid(vectors: DataFrame, own_axis: str, parts: int, other_axis: str, other_parts: int):
+def _in_grid(
+    vectors: DataFrame, own_axis: str, parts: int, other_axis: str, other_parts: int
+) -> GroupedData:
     """Deal the rows into parts along one axis, and repeat each part along the other."""
-    part: Column = F.pmod(F.xxhash64("vec_id", "weights"), F.lit(parts)).cast("int")
+    part = F.pmod(F.xxhash64("vec_id", "weights"), F.lit(parts)).cast("int")
     everywhere = F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1)))
     placed = vectors.select("*", part.alias(own_axis), everywhere.alias(other_axis))
     return placed.groupBy("shard", "batch")

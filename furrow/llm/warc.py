@@ -15,7 +15,7 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -70,7 +70,7 @@ def write_archives(
     segment_bytes: int = 16_384,
     chunk_bytes: int = 4_096,
 ) -> None:
-    """Write a record for each row's ``page_id``, ``url`` and ``html`` as gzip files in a new folder.
+    """Write a record of each row's ``page_id``, ``url`` and ``html`` to gzip files in a new folder.
 
     The payload is the html in UTF-8, in chunks of ``chunk_bytes``; null html is empty. A block
     longer than ``segment_bytes`` goes on in continuation records. Among equal payloads of at least
@@ -81,7 +81,8 @@ def write_archives(
     if segment_bytes < 1 or chunk_bytes < 1:
         raise ValueError("Segments and chunks need one byte at least.")
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    captures = pages.select("page_id", "url", payload.alias("text"), F.sha2(payload, 256).alias("digest"))
+    digest = F.sha2(payload, 256).alias("digest")
+    captures = pages.select("page_id", "url", payload.alias("text"), digest)
     repeated = (
         captures.where(F.length("text") >= min_revisit_bytes)
         .groupBy("digest")
@@ -170,9 +171,10 @@ def resolve_revisits(records: DataFrame, columns: Iterable[str] = ("payload",))
     is_revisit = F.col("own.record_type") == "revisit"
     repeats = is_revisit & F.expr("own.declared_digest <=> original.declared_digest")
 
-    def resolved(name: str):
+    def resolved(name: str) -> Column:
         own, original = F.col(f"own.{quoted(name)}"), F.col("original.content")
-        return F.when(is_revisit, original[name]).otherwise(own).alias(name) if name in columns else own
+        filled = F.when(is_revisit, original[name]).otherwise(own) if name in columns else own
+        return filled.alias(name)
 
     joined = records.alias("own").join(originals.alias("original"), repeats, "left")
     refers_to = F.col("original.content.page_id").alias("refers_to")

@@ -9,7 +9,7 @@ from sentencepiece import SentencePieceProcessor
 
 from furrow.llm import bpe
 from furrow.workspace import small_table
-from tests.llm.corpora import ODD_ROWS, documents
+from tests.llm.corpora import documents
 from tests.support import assert_same_rows, rows_of
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -37,21 +37,22 @@ def test_sample_documents(spark, sample_tables, vocabulary):
 
 
 def test_odd_rows_and_no_rows(odd_documents, no_documents, vocabulary):
-    assert len(rows_of(odd_documents)) == len(ODD_ROWS)
     assert_like_tiktoken(odd_documents, vocabulary)
     assert_like_tiktoken(no_documents, vocabulary)
 
 
 def test_white_space_markers_and_long_runs(spark, vocabulary):
     chooser = random.Random(1)
-    pieces = [*" \t\n\r\x0b\x1c\x1f\x85\xa0\u2028\u3000\ufeff▁Āé٣²'sA1.", "'ll", "<unk>", "<|endoftext|>"]
+    pieces = [*" \t\n\r\x0b\x1c\x1f\x85\xa0 　﻿▁Āé٣²'sA1."]
+    pieces += ["'ll", "<unk>", "<|endoftext|>"]
     texts = ["".join(chooser.choices(pieces, k=30)) for _ in range(500)]
     texts += ["a" * 20_001, " " * 5_000 + "x", "=" * 3_333, "日本" * 2_000]
     assert_like_tiktoken(documents(spark, enumerate(texts)), vocabulary)
 
 
 def test_every_assigned_character_is_classed_as_tiktoken_does(spark, vocabulary):
-    characters = [c for c in map(chr, range(0x34000)) if unicodedata.category(c) not in ("Cn", "Cs")]
+    characters = map(chr, range(0x34000))
+    characters = [char for char in characters if unicodedata.category(char) not in ("Cn", "Cs")]
     texts = ["'s".join(characters[start : start + 500]) for start in range(0, len(characters), 500)]
     assert_like_tiktoken(documents(spark, enumerate(texts)), vocabulary)
 

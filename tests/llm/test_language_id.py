@@ -22,7 +22,7 @@ def speak(language, seed, words=30):
 
 
 def labelled(spark, rows):
-    return small_table(spark, rows, "lang string, text string").selectExpr("*", "1 AS draw", "2 cut")
+    return small_table(spark, rows, "lang string, text string").selectExpr("*", "1 draw", "2 place")
 
 
 @pytest.fixture(scope="module")

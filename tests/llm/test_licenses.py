@@ -17,7 +17,8 @@ def index_of(notices=NOTICES, frequencies=None):
 
 
 def labels_in(text, frequencies=None):
-    return [match.label for match in index_of(NOTICES, frequencies).find(plain_words(text.encode()))]
+    matches = index_of(NOTICES, frequencies).find(plain_words(text.encode()))
+    return [match.label for match in matches]
 
 
 @given(st.lists(st.sampled_from("cc by all rights reserved general public license x".split())))
@@ -53,7 +54,8 @@ def test_a_reworded_notice_is_found_whichever_words_are_rare(by_frequency):
 def test_key_phrases_are_mandatory_and_not_enough():
     assert labels_in(MIT.replace("without restriction", "with restriction")) == []
     assert labels_in("Permission is hereby granted, free of charge, without restriction") == []
-    assert labels_in("licensed under the GNU General Public License, version 2") == ["gpl-2.0", "gpl"]
+    second_version = "licensed under the GNU General Public License, version 2"
+    assert labels_in(second_version) == ["gpl-2.0", "gpl"]
 
 
 def test_a_template_of_one_word():
@@ -65,7 +67,8 @@ def test_a_notice_at_the_end_of_a_long_text(spark):
     docs = documents(spark, [(1, "all " * 300_000 + "ALL\nRights-reserved"), (2, "rights, rights")])
     match = {"label": "reserved", "template": 2, "start": 300_000, "stop": 300_003, "score": 1.0}
     assert [row["matches"] for row in rows_of(scan_licenses(docs))] == [[match], []]
-    assert document_frequencies(docs, frozenset([b"all", b"rights", b"x"])) == {b"all": 1, b"rights": 2}
+    frequencies = document_frequencies(docs, frozenset([b"all", b"rights", b"x"]))
+    assert frequencies == {b"all": 1, b"rights": 2}
 
 
 def test_odd_rows_and_no_rows(odd_documents, no_documents):

@@ -12,7 +12,8 @@ from tests.support import assert_same_rows
 
 def rules_of(spark, sites=(), patterns=()):
     by_site = site_rules(small_table(spark, sites, "verdict string, host string, path string"))
-    return by_site.union(pattern_rules(small_table(spark, patterns, "verdict string, pattern string")))
+    by_pattern = pattern_rules(small_table(spark, patterns, "verdict string, pattern string"))
+    return by_site.union(by_pattern)
 
 
 def pages_of(spark, rows):
@@ -48,7 +49,7 @@ def test_odd_urls(spark):
     urls = [
         *(None, "", "example.com/en/", "://", "http://com", "http://com/", "http://telecom/"),
         *("HTTP://WWW.Example.COM/en/x", "http://www.example.com/EN/", "http://xexample.com/en/"),
-        *("http://example.com:80/en/", "http://a.net?x=/es/", "http://a.net/es", "http://Ö.net/fr/"),
+        *("http://example.com:80/en/", "http://a.net?x=/es/", "http://a.net/es", "ftp://Ö.net/fr/"),
         *("http://a.org/r?to=http://b.net/es/", "http://a.org/b.net/es/", "http://a\n.net/fr/\n#x"),
         *("http://a.org/LOGIN", "http://a.org/logins", "http://a.com/login", "x://a.com\n"),
         "http://a.net/es/" + "long/" * 100_000,
@@ -81,7 +82,8 @@ def test_rules_are_filed_under_their_rarest_whole_token(spark):
     rules = rules_of(spark, [("block", "rare.common", "/part")], [("block", p) for p in patterns])
     tokens = small_table(spark, [("common",), ("common",), ("rare",)], "token string")
     filed = dict(index_rules(rules, tokens).select("rule", "token").collect())
-    assert filed == dict(zip(["rare.common/part", *patterns], ["rare", "rare", "common", ANY_TOKEN]))
+    assert filed.pop("rare.common/part") == "rare"
+    assert filed == dict(zip(patterns, ["rare", "common", ANY_TOKEN]))
 
 
 def test_empty_tables(spark):

@@ -1,4 +1,4 @@
-"""WARC round trips, and archives written by hand. All pages and damage are made up for the tests."""
+"""WARC round trips, and archives written by hand. Pages and damage are made up for the tests."""
 
 import gzip
 import re
@@ -56,7 +56,9 @@ def test_chunk_extensions_trailers_and_damage(body, payload):
     assert unframe_chunks(body) == payload
 
 
-@pytest.mark.parametrize("segment_bytes, long_text", [(61, LONG_TEXT[:9_000]), (16_384, LONG_TEXT)], ids=["tiny", "usual"])
+@pytest.mark.parametrize(
+    "segment_bytes, long_text", [(61, LONG_TEXT[:9000]), (16_384, LONG_TEXT)], ids=["tiny", "usual"]
+)
 def test_round_trip(spark, tmp_path, segment_bytes, long_text):
     repeated = "é" * 50
     originals = [(1, None), (2, ""), (3, "x" * 99), (4, "x" * 99), (5, QUOTED_ARCHIVE)]
@@ -126,7 +128,8 @@ def test_a_plain_archive_is_split_over_tasks(spark, tmp_path, settings):
     blocks = {f"r{n}": CHUNKED + frame_chunks(b"%d" % n * n, 50) for n in range(1, 90)}
     (tmp_path / "a.warc").write_bytes(b"".join(map(record, blocks, blocks.values())))
     found = read_archives(spark, str(tmp_path)).select("record_id", "payload")
-    assert_same_rows(found, [{"record_id": f"r{n}", "payload": b"%d" % n * n} for n in range(1, 90)])
+    wanted = [{"record_id": f"r{n}", "payload": b"%d" % n * n} for n in range(1, 90)]
+    assert_same_rows(found, wanted)
 
 
 def test_no_pages(spark, tmp_path):
