@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,17 +29,21 @@ _PACKAGES = ("plans", "sources", "audits", "reports", "privacy", "models", "oper
 _KEY_OPTIONS = {"key": "--key-file", "new_key": "--new-key-file"}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every package's ``queries`` module, by name."""
-    modules = (import_module(f"furrow.{package}.queries") for package in _PACKAGES)
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a ``queries`` module defines, by name."""
     return {
         name: job
-        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of all packages that work on extract tables."""
+    modules = (import_module(f"furrow.{package}.queries") for package in _PACKAGES)
+    return {name: job for module in modules for name, job in jobs_in(module).items()}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="furrow", description=__doc__)
     parser.add_argument("--scratch", help=f"shared folder, if {SHARED_FOLDER_SETTING} is not set")
