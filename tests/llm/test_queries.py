@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from furrow.llm import queries, sql
+from furrow.llm.__main__ import main
 from tests.support import area_under_curve, assert_same_rows, expected, job_name, plan_of, rows_of
 
 STATED = {
@@ -21,6 +22,12 @@ def test_query_equals_its_sql(spark, sample_tables, job):
     assert_same_rows(job(spark, sample_tables), expected(sample_tables, STATED[job]))
 
 
+def test_the_command_line_writes_a_result(spark, sample_tables, tmp_path):
+    main(["nearest_embeddings", f"--tables={sample_tables}", f"--output={tmp_path}"])
+    wanted = expected(sample_tables, sql.NEAREST_EMBEDDINGS)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), wanted)
+
+
 def test_site_rules_equal_their_sql(spark, sample_tables):
     verdicts = queries.url_verdicts(spark, sample_tables).selectExpr(
         "page_id", "host", "path", "rule", "IF(rule IS NULL, NULL, verdict) AS verdict"
