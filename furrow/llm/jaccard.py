@@ -3,12 +3,13 @@
 Shingles are ordered from rare to common. Two sets that overlap in ``t`` shingles share at least
 ``m`` among the first ``size - t + m`` of each. A larger ``m`` reads more postings but leaves fewer
 pairs to verify, and each document chooses its own by estimated cost (Wang, Li and Feng, "Can we
-beat the prefix filtering?", 2012). A document whose shortest prefix holds only shingles of its
-own can link to nothing, so most of a corpus never enters the join.
+beat the prefix filtering?", 2012); a pair is held to the smaller choice. A document whose shortest
+prefix holds only shingles of its own can link to nothing, so most never enter the join.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -25,7 +26,7 @@ from furrow.llm.tables import DOCUMENT_KEY, Stored, beside_documents, keyed_text
 from furrow.operators.joins import lookup_join
 from furrow.workspace import scratch_path, scratch_scope
 
-# Prefixes are indexed deep enough for a partner to ask for this many matches.
+# A prefix grows until it must share this many shingles at most.
 MAX_MATCHES = 8
 # Joining one posting costs about as much as verifying this many shingles.
 POSTING_COST = 16
@@ -137,15 +138,16 @@ class _Profiler:
 
     def _describe(self, shingles: np.ndarray, others: np.ndarray) -> tuple:
         """What the join needs of a set; it has no digest if too few of its shingles are shared."""
-        least_overlap = -(-len(shingles) * self.threshold.numerator // self.threshold.denominator)
         n_shared = int(np.count_nonzero(others))
-        if n_shared < max(least_overlap, 1):
+        if not n_shared or n_shared < self.threshold * len(shingles):
             return None, 0, 0, 0.0, shingles[:0]
         order = np.argsort(others, kind="stable")
+        # Costs are estimated for partners of the same size, as most near copies are.
+        usual_overlap = math.ceil(2 * self.threshold / (1 + self.threshold) * len(shingles))
         return (
             xxh3_128_digest(shingles.tobytes()),
             len(shingles) - n_shared,
-            choose_matches(others[order], least_overlap),
+            choose_matches(others[order], usual_overlap),
             float(np.log1p(others).mean()),
             shingles[order],
         )
@@ -194,27 +196,26 @@ def _least_overlap(size: str, other_size: str, ratio: Fraction) -> str:
 
 
 def _prefix_postings(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """The shared shingles in the prefix with which a set probes smaller sets or serves larger."""
-    with_smaller = f"(n_shingles * {ratio.numerator} - 1) DIV {ratio.denominator} + 1"
-    with_larger = _least_overlap("n_shingles", "n_shingles", ratio)
-    length = f"n_shingles + greatest(matches - ({with_smaller}), {MAX_MATCHES} - {with_larger})"
+    """The shared shingles in each set's prefix, which is long enough for its smallest partners."""
+    overlap = f"((n_shingles * {ratio.numerator} - 1) DIV {ratio.denominator} + 1)"
+    length = f"n_shingles - {overlap} + matches"
     shared_prefix = f"slice(shingles, int(n_own + 1), int({length} - n_own))"
-    details = ["node", "centrality", "n_shingles", "matches"]
-    posted = sets.selectExpr(*details, "n_own", f"posexplode({shared_prefix}) AS (step, bucket)")
+    details = ["node", "centrality", "n_shingles", "n_own", "matches"]
+    posted = sets.selectExpr(*details, f"posexplode({shared_prefix}) AS (step, bucket)")
     return posted.selectExpr("bucket", *details, "n_own + step AS position")
 
 
 def _candidates(met: DataFrame, ratio: Fraction) -> DataFrame:
-    """The pairs that share as many prefix shingles as the larger set demands."""
-    one_is_larger = "(one.n_shingles, one.node) > (other.n_shingles, other.node)"
+    """The pairs whose prefixes share as many shingles as both are long enough to demand."""
     sized = met.selectExpr(
         "*",
-        f"IF({one_is_larger}, one.matches, other.matches) AS matches",
+        "least(one.matches, other.matches) AS matches",
         f"{_least_overlap('one.n_shingles', 'other.n_shingles', ratio)} AS overlap",
     )
     for side in ("one", "other"):
+        # A set can spare only so many shingles, and those that it alone has are among them.
         spare = f"{side}.n_shingles - overlap"
-        sized = sized.where(f"{spare} >= 0 AND {side}.position < {spare} + matches")
+        sized = sized.where(f"{side}.n_own <= {spare} AND {side}.position < {spare} + matches")
     pairs = sized.selectExpr(
         "least(one.node, other.node) AS a", "greatest(one.node, other.node) AS b", "matches"
     )
@@ -223,6 +224,7 @@ def _candidates(met: DataFrame, ratio: Fraction) -> DataFrame:
 
 def _verified(candidates: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     for end in ("a", "b"):
-        candidates = candidates.join(sets.selectExpr(f"node AS {end}", f"shingles AS of_{end}"), end)
+        side = sets.selectExpr(f"node AS {end}", f"shingles AS of_{end}")
+        candidates = candidates.join(side, end)
     needed = _least_overlap("bigint(size(of_a))", "size(of_b)", ratio)
     return candidates.where(f"size(array_intersect(of_a, of_b)) >= {needed}").select("a", "b")
