@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from contextlib import suppress
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -30,19 +28,3 @@ def create_session(
     chosen = {**DEFAULT_SETTINGS, **(settings or {})}
     builder = SparkSession.builder.appName("furrow").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def session_with(
-    spark: SparkSession, settings: Mapping[str, str], sibling: SparkSession | None = None
-) -> SparkSession:
-    """Give a ``sibling`` of ``spark``, by default a new one, its settings with some changed."""
-    session = sibling or spark.newSession()
-    current, wanted = session.conf.getAll, spark.conf.getAll | dict(settings)
-    for name in {name for name, _ in current.items() ^ wanted.items()}:
-        # Settings of the whole application cannot differ between its sessions.
-        with suppress(AnalysisException):
-            if name in wanted:
-                session.conf.set(name, wanted[name])
-            else:
-                session.conf.unset(name)
-    return session
