@@ -67,25 +67,26 @@ def map_with_totals(
     spark = docs.sparkSession
     result_path = scratch_path(spark, "counted")
     with scratch_scope(spark):
-        chunks = store(_counted_chunks(docs, count), "chunks")
-        ranges = chunks.total("n_keys") // KEYS_PER_RANGE + 1
-        span = min(2**key_bits // ranges + 1, 2**31)
-
-        answers_path = scratch_path(spark, "answers")
+        kept_path, answers_path = scratch_path(spark, "kept"), scratch_path(spark, "answers")
+        # The tallies are as large as the texts, so they go before the last shuffle begins.
         with scratch_scope(spark):
+            chunks = store(_counted_chunks(docs, count), "chunks")
+            ranges = chunks.total("n_keys") // KEYS_PER_RANGE + 1
+            span = min(2**key_bits // ranges + 1, 2**31)
             totals = store(_totals(_arrays(chunks.rows, span, with_counts=True), columns), "totals")
+            lookups = chunks.count // CHUNKS_PER_LOOKUP + 1
             release_shuffles(spark)
             questions = _arrays(chunks.rows, span, with_counts=False)
-            lookups = chunks.count // CHUNKS_PER_LOOKUP + 1
             answers = store_at(_answers(questions, totals.rows, lookups, columns), answers_path)
+            release_shuffles(spark)
+            kept = store_at(chunks.rows.select("chunk", "documents"), kept_path)
         release_shuffles(spark)
 
         def finish_chunk(chunk: pa.Table, answered: pa.Table) -> pa.Table:
             counts = flat_values(answered.sort_by("key_range")["counts"])
             return finish(_unpack(chunk["documents"][0]), counts.reshape(-1, columns))
 
-        by_chunk = chunks.rows.select("chunk", "documents").groupBy("chunk")
-        met = by_chunk.cogroup(answers.rows.groupBy("chunk"))
+        met = kept.rows.groupBy("chunk").cogroup(answers.rows.groupBy("chunk"))
         result = store_at(met.applyInArrow(finish_chunk, schema), result_path)
     release_shuffles(spark)
     return result

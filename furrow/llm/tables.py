@@ -54,6 +54,8 @@ def store_at(rows: DataFrame, path: str) -> Stored:
 
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark drop the shuffle files of finished jobs now; it does so on garbage collection."""
+    # Spark holds on to its latest query, so a trivial one takes that place first.
+    spark.range(1, numPartitions=1).collect()
     spark.sparkContext._jvm.System.gc()
 
 
