@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,11 +78,12 @@ def fit_language_model(labelled: DataFrame, max_documents: int = 4_000) -> Langu
     languages, codewords = sorted(sizes), make_codewords(len(sizes))
 
     examples = _examples(_sample(rows, sizes, max_documents // max(len(sizes), 1))).toArrow()
-    examples = examples.sort_by([(name, "ascending") for name in ("draw", "lang", "excerpt")])
-    labels = np.array([languages.index(lang) for lang in examples["lang"].to_pylist()], int)
+    order = pc.sort_indices(examples, [(name, "ascending") for name in ("draw", "lang", "excerpt")])
+    labels = np.array([languages.index(lang.as_py()) for lang in examples["lang"].take(order)], int)
+    features, values = examples["features"], examples["values"]
     vectors = [
-        (features.values.to_numpy(), values.values.to_numpy())
-        for features, values in zip(examples["features"], examples["values"])
+        (features[row].values.to_numpy(), values[row].values.to_numpy())
+        for row in order.to_pylist()
     ]
     weights, is_right = _fit_bits(vectors, codewords[labels])
 
