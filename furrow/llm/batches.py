@@ -21,10 +21,18 @@ _WORD_BYTES = bytes(
 def chunks_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``CHUNK_BYTES`` of ``text`` each."""
     for batch in batches:
+        release_memory()
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         starts = run_starts(offsets_of(sizes)[:-1] // CHUNK_BYTES)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Workers outlive tasks, and each allocator would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def utf8_texts(batch: pa.RecordBatch) -> list[bytes]:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from furrow.llm.batches import chunks_of, lists_of, offsets_of
+from furrow.llm.batches import chunks_of, lists_of, offsets_of, release_memory
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # The pattern that cuts text into pre-tokens for that vocabulary.
@@ -69,6 +69,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) ->
             ids = lists_of([encoder.encode(text) for text in texts], np.int32)
             encoded = pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids})
             yield encoded.append_column("decoded", _spell(ids, tokens)) if round_trip else encoded
+        del encoder
+        release_memory()
 
     schema = "doc_id bigint, ids array<int>" + (", decoded binary" if round_trip else "")
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode_chunks, schema)

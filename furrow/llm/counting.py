@@ -21,7 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.batches import chunks_of, find_sorted, flat_values, lists_of, offsets_of, run_starts
+from furrow.llm.batches import (
+    chunks_of,
+    find_sorted,
+    flat_values,
+    lists_of,
+    offsets_of,
+    release_memory,
+    run_starts,
+)
 from furrow.llm.tables import Stored, release_shuffles, store, store_at
 from furrow.workspace import scratch_path, scratch_scope
 
@@ -84,7 +92,9 @@ def map_with_totals(
 
         def finish_chunk(chunk: pa.Table, answered: pa.Table) -> pa.Table:
             counts = flat_values(answered.sort_by("key_range")["counts"])
-            return finish(_unpack(chunk["documents"][0]), counts.reshape(-1, columns))
+            finished = finish(_unpack(chunk["documents"][0]), counts.reshape(-1, columns))
+            release_memory()
+            return finished
 
         met = kept.rows.groupBy("chunk").cogroup(answers.rows.groupBy("chunk"))
         result = store_at(met.applyInArrow(finish_chunk, schema), result_path)
@@ -142,6 +152,7 @@ def _totals(arrays: DataFrame, columns: int) -> DataFrame:
             "counts": lists_of([total.counts[repeated].ravel()], np.int64),
         }
         yield pa.record_batch(row)
+        release_memory()
 
     return arrays.drop("chunk").groupBy("key_range").applyInArrow(add_range, _ARRAYS)
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.values import translate
-from furrow.llm.batches import chunks_of, lists_of
+from furrow.llm.batches import chunks_of, lists_of, release_memory
 from furrow.workspace import collect_bounded
 
 UNDETERMINED = "und"
@@ -145,6 +145,7 @@ def ngram_features(text: str) -> tuple[np.ndarray, np.ndarray]:
 def _guess(model: LanguageModel) -> Column:
     @F.arrow_udf("lang_pred string, score double, lead double")
     def predict(texts: pa.Array) -> pa.Array:
+        release_memory()
         fields = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "lead": pa.float64()})
         return pa.array([model.predict(text.as_py()) for text in texts], fields)
 
