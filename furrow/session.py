@@ -1,4 +1,4 @@
-"""A Spark session for the command line. The library itself works with any session."""
+"""Spark sessions. The library works with any session, and never changes its settings."""
 
 from __future__ import annotations
 
@@ -28,3 +28,12 @@ def create_session(
     chosen = {**DEFAULT_SETTINGS, **(settings or {})}
     builder = SparkSession.builder.appName("furrow").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def sibling_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A session on the same executors that differs from ``spark`` only in ``settings``."""
+    session = spark.newSession()
+    inherited = {name: v for name, v in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    for name, value in {**inherited, **settings}.items():
+        session.conf.set(name, value)
+    return session

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from furrow.session import sibling_session
+
 INSPECTION_SCHEMA = """
     line_no bigint, farm_no bigint, inspection_date string, inspection_type string, theme string,
     current_fail double, previous_fail double, recorded_at timestamp_ntz
@@ -20,12 +22,7 @@ def stream_session(spark: SparkSession, state_partitions: int) -> SparkSession:
     A feed from a large cluster's own session would write a state file for each of its shuffle
     partitions in every batch, however little state there is.
     """
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(name):
-            session.conf.set(name, value)
-    session.conf.set("spark.sql.shuffle.partitions", state_partitions)
-    return session
+    return sibling_session(spark, {"spark.sql.shuffle.partitions": state_partitions})
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
