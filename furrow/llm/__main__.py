@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from furrow.cli import jobs_in
 from furrow.llm import queries
+from furrow.llm.batches import SMALL_BATCHES
 from furrow.session import create_session
 from furrow.workspace import save, scratch_scope
 
@@ -19,7 +20,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="folder for 'result'")
     options = parser.parse_args(arguments)
 
-    spark = create_session()
+    spark = create_session(settings=SMALL_BATCHES)
     with scratch_scope(spark):
         save(jobs[options.job](spark, options.tables), options.output, "result")
 

@@ -7,10 +7,15 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
+from furrow.session import sibling_session
+
 # Tokenised text takes tens of times its size, so tasks work on this much of it at a time.
 CHUNK_BYTES = 2 * 2**20
+# By default Spark sends up to 64 MB at once, and holds that several times outside its heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES)}
 
 # Lower-cases A to Z and blanks all other ASCII except digits and letters.
 _WORD_BYTES = bytes(
@@ -18,6 +23,13 @@ _WORD_BYTES = bytes(
 ).lower()
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows in a session with ``SMALL_BATCHES``, as is everything derived from them."""
+    session = sibling_session(rows.sparkSession, SMALL_BATCHES)
+    # A union belongs to the session of its first side, which the optimiser then removes.
+    return session.createDataFrame([], rows.schema).limit(0).union(rows)
+
+
 def chunks_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``CHUNK_BYTES`` of ``text`` each."""
     for batch in batches:
