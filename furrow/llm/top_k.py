@@ -5,8 +5,10 @@ which bound the score of any document in it. Each query visits blocks from the h
 scores a whole block from its forward index, and stops at the first bound below its k-th score
 (Mallia, Suel and Tonellotto, "Faster learned sparse retrieval with block-max pruning", 2024).
 
-Documents are spread over shards and queries over batches, both of bounded size, and a task
-searches one shard for one batch. Nothing is broadcast.
+Documents are cut into shards of consecutive ids and queries into batches, both of bounded size, and
+a task searches one shard for one batch. Alone, a shard would find its own best documents however
+poor they are. So a first pass scores only the most promising block of each shard, and the k-th best
+of those scores is the floor at which all shards then start.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from furrow.llm.batches import flat_values
+from furrow.llm.tables import store
+from furrow.operators.ranking import running_total
 
 # A task holds about this many weights of documents, and this many of queries.
 SHARD_WEIGHTS = 2**19
@@ -61,31 +65,33 @@ def top_k(queries: DataFrame, documents: DataFrame, k: int = 10, block_size: int
         raise ValueError("k and the block size must be positive.")
     queries, documents = _usable(queries), _usable(documents)
     batches, shards = _parts(queries, BATCH_WEIGHTS), _parts(documents, SHARD_WEIGHTS)
-
-    def search_shard(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("vec_id")
-        ids, query_ids = shard["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
-        weights = _matrix(pa.chunked_array([*shard["weights"].chunks, *asked["weights"].chunks]))
-        index = BlockIndex(ids, weights[: len(ids)], block_size)
-        rows, scores, _ = index.search(query_ids, weights[len(ids) :], k)
-        query, place = np.nonzero(rows >= 0)
-        found = shard.select(["vec_id", "copies"]).take(rows[query, place])
-        return found.append_column("query_id", [query_ids[query]]).append_column(
-            "score", [scores[query, place]]
+    by_shard = _in_grid(in_id_ranges(documents, shards), "batch", batches)
+    batch = F.pmod(F.xxhash64("vec_id", "weights"), F.lit(batches)).cast("int")
+    batched = queries.distinct().withColumn("batch", batch)
+
+    def ranking(floored: DataFrame, visits: int | None = None) -> DataFrame:
+        met = _in_grid(floored, "shard", shards).cogroup(by_shard)
+        hits = met.applyInArrow(
+            lambda asked, shard: _search_shard(asked, shard, k, block_size, visits),
+            "vec_id bigint, copies bigint, query_id bigint, score bigint",
         )
+        return _best(hits, k)
 
-    distinct_documents = documents.groupBy("vec_id", "weights").agg(F.count("*").alias("copies"))
-    by_shard = _in_grid(distinct_documents, "shard", shards, "batch", batches)
-    by_batch = _in_grid(queries.distinct(), "batch", batches, "shard", shards)
-    hits = by_batch.cogroup(by_shard).applyInArrow(
-        search_shard, "vec_id bigint, copies bigint, query_id bigint, score bigint"
-    )
-    ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        hits.withColumn("copy", F.expr(f"explode(sequence(1, least(copies, {k})))"))
-        .select("query_id", F.row_number().over(ranking).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    without_floors = batched.withColumn("to_beat", F.lit(_NO_SCORE))
+    if shards == 1:
+        return ranking(without_floors)
+    probed = ranking(without_floors, visits=k // block_size + 1).where(F.col("rank") == k)
+    floors = store(probed.selectExpr("query_id AS vec_id", "score - 1 AS to_beat"), "floors")
+    return ranking(batched.join(floors.join_side(), "vec_id", "left"))
+
+
+def in_id_ranges(documents: DataFrame, shards: int) -> DataFrame:
+    """Each distinct document's ``copies`` and ``shard``. Shards are even runs in order of id."""
+    distinct = documents.groupBy("vec_id", "weights").agg(F.count("*").alias("copies"))
+    if shards == 1:
+        return distinct.withColumn("shard", F.lit(0))
+    placed = running_total(distinct, [], ["vec_id", "weights"])
+    return placed.selectExpr(*distinct.columns, f"int(before DIV (total DIV {shards} + 1)) shard")
 
 
 class BlockIndex:
@@ -100,24 +106,38 @@ class BlockIndex:
         self.highest, self.lowest = self.forward.max(axis=1), self.forward.min(axis=1)
         self.magnitudes = np.abs(weights, dtype=float).max(axis=0, initial=0)
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Hits:
+    def search(
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        to_beat: np.ndarray | int = _NO_SCORE,
+        visits: int | None = None,
+    ) -> Hits:
+        """Each query's best scores above its ``to_beat``, in all blocks or the first ``visits``."""
         if (np.abs(queries, dtype=float) @ self.magnitudes >= 2.0**62).any():
             raise ValueError("The weights are too large for exact 64-bit scores.")
-        rows, scores = np.full((len(queries), k), -1), np.full((len(queries), k), _NO_SCORE)
+        rows, scores = np.full((len(queries), k), -1), np.full((k, len(queries)), to_beat).T
         blocks_scored = 0
         for start in range(0, len(queries), QUERIES_IN_STEP):
             step = slice(start, start + QUERIES_IN_STEP)
-            blocks_scored += self._visit(query_ids[step], queries[step], rows[step], scores[step])
+            asked = query_ids[step], queries[step]
+            blocks_scored += self._visit(*asked, rows[step], scores[step], visits)
         return Hits(rows, scores, blocks_scored)
 
     def _visit(
-        self, query_ids: np.ndarray, queries: np.ndarray, best_rows: np.ndarray, best: np.ndarray
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        best_rows: np.ndarray,
+        best: np.ndarray,
+        visits: int | None,
     ) -> int:
         """Fill ``best_rows`` and ``best`` for a few queries, and return the blocks scored."""
         # A negative query weight earns most from a term's lowest weight.
         bounds = np.maximum(queries, 0) @ self.highest.T + np.minimum(queries, 0) @ self.lowest.T
         active, blocks_scored = np.arange(len(queries)), 0
-        for next_blocks in np.argsort(-bounds, axis=1).T:
+        for next_blocks in np.argsort(-bounds, axis=1).T[:visits]:
             # A bound equal to the k-th score may still hide a tie with a smaller id.
             active = active[bounds[active, next_blocks[active]] >= best[active, -1]]
             if not len(active):
@@ -147,14 +167,35 @@ def _parts(vectors: DataFrame, weights_per_part: int) -> int:
     return rows * (width or 1) // weights_per_part + 1
 
 
-def _in_grid(
-    vectors: DataFrame, own_axis: str, parts: int, other_axis: str, other_parts: int
-) -> GroupedData:
-    """Deal the rows into parts along one axis, and repeat each part along the other."""
-    part = F.pmod(F.xxhash64("vec_id", "weights"), F.lit(parts)).cast("int")
+def _in_grid(placed: DataFrame, other_axis: str, other_parts: int) -> GroupedData:
+    """Repeat rows that have their place on one axis along the other."""
     everywhere = F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1)))
-    placed = vectors.select("*", part.alias(own_axis), everywhere.alias(other_axis))
-    return placed.groupBy("shard", "batch")
+    return placed.withColumn(other_axis, everywhere).groupBy("shard", "batch")
+
+
+def _search_shard(
+    asked: pa.Table, shard: pa.Table, k: int, block_size: int, visits: int | None
+) -> pa.Table:
+    shard = shard.sort_by("vec_id")
+    ids, query_ids = shard["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
+    weights = _matrix(pa.chunked_array([*shard["weights"].chunks, *asked["weights"].chunks]))
+    index = BlockIndex(ids, weights[: len(ids)], block_size)
+    to_beat = asked["to_beat"].fill_null(_NO_SCORE).to_numpy()
+    rows, scores, _ = index.search(query_ids, weights[len(ids) :], k, to_beat, visits)
+    query, place = np.nonzero(rows >= 0)
+    found = shard.select(["vec_id", "copies"]).take(rows[query, place])
+    return found.append_column("query_id", [query_ids[query]]).append_column(
+        "score", [scores[query, place]]
+    )
+
+
+def _best(hits: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (
+        hits.withColumn("copy", F.expr(f"explode(sequence(1, least(copies, {k})))"))
+        .select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
+        .where(F.col("rank") <= k)
+    )
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:

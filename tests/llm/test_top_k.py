@@ -49,6 +49,21 @@ def test_blocks_about_other_topics_are_never_scored():
     assert hits.blocks_scored == 50 * 2
 
 
+def test_a_floor_from_other_shards_spares_a_shard_about_other_topics():
+    ids, query = np.arange(640), np.array([[100, 1, 1, 1]])
+    index = search.BlockIndex(ids, np.random.default_rng(3).integers(0, 2, (640, 4)), 32)
+    assert index.search(np.array([-1]), query, 10).blocks_scored == 20
+    spared = index.search(np.array([-1]), query, 10, to_beat=np.array([5_000]))
+    assert spared.blocks_scored == 0 and (spared.rows == -1).all()
+
+
+def test_shards_are_even_ranges_of_ids_although_one_id_has_a_third_of_the_rows(spark):
+    rows = [(n * n if n % 3 else 500, [n]) for n in range(300)]
+    placed = search.in_id_ranges(small_table(spark, rows, VECTORS), 10).collect()
+    shards = [row.shard for row in sorted(placed)]
+    assert shards == sorted(shards) and len(shards) == 300 and np.bincount(shards).max() <= 31
+
+
 def test_scores_that_could_overflow_are_refused():
     ids, weights = np.arange(2), np.full((2, 4), 2**31)
     with pytest.raises(ValueError, match="too large"):
@@ -66,7 +81,9 @@ def test_many_shards_and_batches_give_the_exact_ranking(spark, monkeypatch):
     assert_same_rows(found, brute_force(rows[::20], rows, 10))
 
 
-def test_odd_vectors(spark):
+@pytest.mark.parametrize("shard_weights", [4, search.SHARD_WEIGHTS], ids=["sharded", "whole"])
+def test_odd_vectors(spark, monkeypatch, shard_weights):
+    monkeypatch.setattr(search, "SHARD_WEIGHTS", shard_weights)
     rows = [(0, [1, 2]), (1, [3]), (1, [3]), (2, [None, 5, 9]), (3, []), (4, None), (None, [9, 9])]
     vectors = small_table(spark, rows, VECTORS).selectExpr("*", "1 AS shard", "2 AS score")
     found = search.top_k(vectors.where("vec_id IN (0, 3, 4)"), vectors)
