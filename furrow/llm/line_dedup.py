@@ -1,19 +1,20 @@
 """Remove lines that repeat across a corpus, exactly or nearly, with DataFrame functions alone.
 
-A line is normalised to its lower-cased words and fingerprinted by a 64-bit SimHash. Fingerprints
-within ``max_distance`` bits agree on all but that many blocks, so a join on combinations of blocks
-finds them all (Manku, Jain and Das Sarma, "Detecting near-duplicates for web crawling", 2007).
-Such lines are linked if their edit similarity, counted in words, is high enough. Each connected
-group keeps its first occurrence.
-
-Texts are not shuffled to find repeats: only lines with a close fingerprint are read a second time.
+A line is normalised to its lower-cased words. Lines are linked if their edit similarity, counted in
+words, is high enough, and each connected group keeps its first occurrence.
+
+The search misses no such pair. An edit destroys at most ``q`` runs of ``q`` words, so with all runs
+in one order, similar lines share a run among their first few (Chaudhuri, Ganti and Kaushik, "A
+primitive operator for similarity joins in data cleaning", 2006). This prefix filter is used twice:
+with estimated frequencies, to set aside the lines that resemble no other, and then with counted
+ones, to pair the rest. The order changes the work, never the result.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.values import quoted
@@ -32,13 +33,16 @@ from furrow.workspace import scratch_path, scratch_scope
 
 # Letters, digits and combining marks.
 WORD = r"[\p{LD}\p{M}]+"
-# A line of fewer bytes has fewer than 2**15 words, so its votes can be counted in 16 bits.
-LONG_LINE_BYTES = 65_000
-# Join keys are made long enough that at most this many unrelated fingerprints share one.
-CHANCE_MATES = 64
+# Words are hashed to as many codes as there are characters beyond the basic plane.
+WORD_CODES = 2**20
+# Word frequencies are estimated from about this many lines, in this many slots.
+SAMPLE_LINES = 30_000
+FREQUENCY_SLOTS = 2**15
+
+_LINE_KEY = ["line_hash", "second_hash"]
 
 
-def dedupe_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8) -> DataFrame:
+def dedupe_lines(docs: DataFrame, *, min_similarity: float = 0.8) -> DataFrame:
     """Return each row's ``doc_id``, ``text`` without repeats, ``n_lines`` and ``removed_lines``.
 
     Lines end at line feeds and are numbered from 0. Edit similarity is 1 less the number of words
@@ -49,7 +53,7 @@ def dedupe_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float =
     lines becomes empty. Rows with the same id and text are one document and get the same result.
     Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    return _judged(docs, max_distance, min_similarity).select(
+    return _judged(docs, min_similarity).select(
         "doc.doc_id",
         _remaining_text().alias("text"),
         F.coalesce(F.array_size(_lines("doc.text")), F.lit(0)).cast("bigint").alias("n_lines"),
@@ -57,31 +61,31 @@ def dedupe_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float =
     )
 
 
-def drop_repeated_lines(
-    docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8
-) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, *, min_similarity: float = 0.8) -> DataFrame:
     """Return ``docs`` with the texts of :func:`dedupe_lines`, less those that lost all words."""
     columns = [
         _remaining_text().alias(name) if name == "text" else F.col(f"doc.{quoted(name)}")
         for name in docs.columns
     ]
     has_words_left = F.isnull("found.removed") | _remaining_text().rlike(WORD)
-    return _judged(docs, max_distance, min_similarity).where(has_words_left).select(*columns)
+    return _judged(docs, min_similarity).where(has_words_left).select(*columns)
 
 
 def fingerprint_lines(docs: DataFrame) -> DataFrame:
-    """The document key, ``line_no``, ``line_hash`` and ``simhash`` of every line that has words.
-
-    Each distinct word has one vote. Weighting by frequency would let a language's commonest
-    words give all its long lines the same fingerprint.
-    """
-
-    def lines_of(texts: DataFrame) -> DataFrame:
-        return texts.select(*DOCUMENT_KEY, F.posexplode(_lines("text")).alias("line_no", "text"))
-
-    texts, is_long = _distinct_texts(docs), F.octet_length("text") >= LONG_LINE_BYTES
-    usual, long = lines_of(texts).where(~is_long), lines_of(texts.where(is_long)).where(is_long)
-    return _simhashes(usual, counter_bits=16).union(_simhashes(long, counter_bits=32))
+    """The document key, ``line_no``, two hashes and the word ``codes`` of every line with words."""
+    return (
+        _distinct_texts(docs)
+        .select(*DOCUMENT_KEY, F.posexplode(_lines("text")).alias("line_no", "text"))
+        .where(F.col("text").rlike(WORD))
+        .withColumn("words", _words(F.col("text")))
+        .selectExpr(
+            *DOCUMENT_KEY,
+            "line_no",
+            "xxhash64(words) AS line_hash",
+            "hash(words) AS second_hash",
+            f"transform(words, word -> hash(word) & {WORD_CODES - 1}) AS codes",
+        )
+    )
 
 
 def _distinct_texts(docs: DataFrame) -> DataFrame:
@@ -95,38 +99,6 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
     return lookup_join(texts, side, "doc_id", "left_anti").union(copies)
 
 
-def _simhashes(lines: DataFrame, counter_bits: int) -> DataFrame:
-    """Take the majority on each bit. Every bigint holds several counters side by side."""
-    place = [*DOCUMENT_KEY, "line_no", "line_hash"]
-    votes = (
-        lines.withColumn("words", _words(F.col("text")))
-        .withColumn("line_hash", F.xxhash64("words"))
-        .select(*place, F.explode(F.array_distinct("words")).alias("word"))
-        .select(*place, F.xxhash64("word").alias("vote"))
-    )
-    units = f"{sum(1 << bit for bit in range(0, 64, counter_bits))}L"
-    # With this head start, a counter reaches its flag bit exactly when it has a majority.
-    flag = counter_bits - 2
-    head_start = f"({2**flag - 1} - (count(*) >> 1)) * {units} AS head_start"
-    sums = [f"nvl(sum(vote >>> {bit} & {units}), 0) AS ones_{bit}" for bit in range(counter_bits)]
-    flags = [f"((head_start + ones_{n} >>> {flag} & {units}) << {n})" for n in range(counter_bits)]
-    counted = votes.groupBy(*place).agg(*map(F.expr, [head_start, *sums]))
-    return counted.selectExpr(*place, f"{' | '.join(flags)} AS simhash")
-
-
-def block_masks(fingerprints: int, max_distance: int) -> list[int]:
-    """Bit masks such that fingerprints within ``max_distance`` bits are equal under one at least.
-
-    More fingerprints get more and longer keys. That changes the work, never the pairs found.
-    """
-    for blocks in range(max_distance + 1, 65):
-        key_bits = 64 * (blocks - max_distance) // blocks
-        if fingerprints <= CHANCE_MATES * 2**key_bits:
-            break
-    masks = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]
-    return [sum(chosen) for chosen in combinations(masks, blocks - max_distance)]
-
-
 def _lines(text: str) -> Column:
     return F.split(text, "\n")
 
@@ -141,26 +113,20 @@ def _remaining_text() -> Column:
     return F.when(F.isnull("found.removed"), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
 
 
-def _judged(docs: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
+def _judged(docs: DataFrame, min_similarity: float) -> DataFrame:
     """The documents beside the numbers of the lines that they lose."""
-    if not 0 <= max_distance < 32 or not 0 <= min_similarity <= 1:
-        raise ValueError("The distance must be in [0, 32) and the similarity in [0, 1].")
+    if not 0 <= min_similarity <= 1:
+        raise ValueError("The similarity must be in [0, 1].")
     spark = docs.sparkSession
     result_path = scratch_path(spark, "removed-lines")
-    place = F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT_KEY, "line_no")
     with scratch_scope(spark):
-        occurrences = store(fingerprint_lines(docs), "occurrences").rows
-        release_shuffles(spark)
-        distinct_lines = occurrences.groupBy("simhash", "line_hash").agg(
-            F.min(place).alias("first"), F.count("*").alias("copies")
-        )
-        lines = store(distinct_lines.withColumn("node", F.monotonically_increasing_id()), "lines")
-        variants = _later_variants(docs, lines, max_distance, min_similarity)
+        occurrences, lines = _occurrences_and_lines(docs)
+        variants = _later_variants(lines, min_similarity)
 
         marked = lines.rows.join(variants.join_side(), "node", "left")
         repeats = marked.where("copies > 1 OR is_variant")
-        removed = occurrences.join(repeats, ["simhash", "line_hash"]).where(
-            F.col("is_variant") | (place != F.col("first"))
+        removed = occurrences.rows.join(repeats, _LINE_KEY).where(
+            F.col("is_variant") | (_place() != F.col("first"))
         )
         numbers = F.sort_array(F.collect_list("line_no")).alias("removed")
         findings = store_at(_with_mask(removed.groupBy(*DOCUMENT_KEY).agg(numbers)), result_path)
@@ -168,6 +134,28 @@ def _judged(docs: DataFrame, max_distance: int, min_similarity: float) -> DataFr
     return beside_documents(docs, findings.join_side(row_bytes))
 
 
+def _place() -> Column:
+    return F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT_KEY, "line_no")
+
+
+def _occurrences_and_lines(docs: DataFrame) -> tuple[Stored, Stored]:
+    """Where each line stands, and the distinct lines, which alone keep their word ``codes``."""
+    spark = docs.sparkSession
+    occurrences_path, lines_path = scratch_path(spark, "occurrences"), scratch_path(spark, "lines")
+    with scratch_scope(spark):
+        coded = store(fingerprint_lines(docs), "coded").rows
+        distinct = coded.groupBy(_LINE_KEY).agg(
+            F.min(_place()).alias("first"),
+            F.count("*").alias("copies"),
+            F.first("codes").alias("codes"),
+        )
+        added = {"node": F.monotonically_increasing_id(), "n_words": F.size("codes")}
+        lines = store_at(distinct.withColumns(added), lines_path)
+        occurrences = store_at(coded.drop("codes"), occurrences_path)
+    release_shuffles(spark)
+    return occurrences, lines
+
+
 def _with_mask(findings: DataFrame) -> DataFrame:
     """Add an array that is true at the removed lines and null between, to filter in linear time."""
     gap = "line_no - coalesce(get(removed, i - 1), -1) - 1"
@@ -176,15 +164,16 @@ def _with_mask(findings: DataFrame) -> DataFrame:
     return findings.withColumn("is_removed", F.expr(mask))
 
 
-def _later_variants(
-    docs: DataFrame, lines: Stored, max_distance: int, min_similarity: float
-) -> Stored:
+def _later_variants(lines: Stored, min_similarity: float) -> Stored:
     """The ``node`` of each distinct line whose group has an earlier line."""
-    suspects = store(_with_close_fingerprint(lines, max_distance), "suspects")
-    spellings = store(_spellings(docs, suspects), "spellings").rows
+    sharing = store(_sharing_rare_runs(lines, min_similarity), "sharing")
+    release_shuffles(lines.rows.sparkSession)
+    suspects = store(lines.rows.join(sharing.join_side(), "node"), "suspects")
+    spellings = store(suspects.rows.select("node", _spelling()), "spellings").rows
 
     def verify(met: DataFrame) -> DataFrame:
-        close = met.where(F.expr("bit_count(one.simhash ^ other.simhash)") <= max_distance)
+        edits = _edits("greatest(one.n_words, other.n_words)", min_similarity)
+        close = met.where(f"abs(one.n_words - other.n_words) <= {edits}")
         pairs = close.selectExpr(
             "least(one.node, other.node) AS a", "greatest(one.node, other.node) AS b"
         ).distinct()
@@ -192,9 +181,8 @@ def _later_variants(
             pairs = pairs.join(spellings.toDF(end, f"of_{end}"), end)
         return pairs.where(_are_similar("of_a", "of_b", min_similarity)).select("a", "b")
 
-    keys = _block_keys(suspects.count, max_distance)
-    postings = suspects.rows.select(keys, "node", F.col("copies").alias("centrality"), "simhash")
-    members = suspects.rows.join(link_groups(Stored(postings), verify).join_side(), "node")
+    postings = store(_postings(suspects.rows, min_similarity), "prefixes")
+    members = suspects.rows.join(link_groups(postings, verify).join_side(), "node")
     earliest = members.groupBy("component").agg(F.min("first").alias("earliest"))
     later = lookup_join(members, earliest, "component").where("first <> earliest")
     return store(later.select("node", F.lit(True).alias("is_variant")), "variants")
@@ -206,45 +194,98 @@ def _are_similar(one: str, other: str, min_similarity: float) -> Column:
     That takes quadratic time, so long ones are first ruled out by counting: an edit can destroy
     no more than three runs of three words.
     """
-    edits = f"int(greatest(length({one}), length({other})) * (1 - {min_similarity:.6f}))"
+    edits = _edits(f"greatest(length({one}), length({other}))", min_similarity)
     runs = (f"regexp_extract_all({spelling}, '(?=(...)).')" for spelling in (one, other))
     is_hopeless = f"length({one}) > 200 AND size(array_except({', '.join(runs)})) > 3 * {edits}"
     return F.expr(f"IF({is_hopeless}, false, levenshtein({one}, {other}, {edits}) >= 0)")
 
 
-def _block_keys(fingerprints: int, max_distance: int) -> Column:
-    signed = [mask - (mask >> 63 << 64) for mask in block_masks(fingerprints, max_distance)]
-    keys = ", ".join(f"simhash & {mask}L" for mask in signed)
-    return F.expr(f"explode(array({keys})) AS bucket")
+def _edits(n_words: str, min_similarity: float) -> str:
+    """SQL for the edits that so many words allow, in exact decimal arithmetic."""
+    return f"int(({n_words}) * (1 - {min_similarity:.6f}))"
+
+
+def _run_length(wanted: int, min_similarity: float) -> int:
+    """Shorten runs until the allowed edits cannot destroy more of them than a line has words."""
+    return max(q for q in range(1, wanted + 1) if q * (1 - round(min_similarity, 6)) <= 1)
 
 
-def _with_close_fingerprint(lines: Stored, max_distance: int) -> DataFrame:
-    """The lines whose fingerprint is near that of another line. No pairs are made to tell."""
-    fingerprints = store(lines.rows.groupBy("simhash").count(), "fingerprints").rows
-    posted = fingerprints.select("simhash", _block_keys(lines.count, max_distance))
-    distance = F.expr("bit_count(one.simhash ^ other.simhash)")
-    is_close = F.expr("one.bucket = other.bucket") & (distance <= max_distance) & (distance > 0)
-    close = posted.alias("one").join(posted.alias("other"), is_close, "left_semi")
-    wanted = close.select("simhash").union(fingerprints.where("count > 1").select("simhash"))
-    return lines.rows.join(store(wanted.distinct(), "close").join_side(), "simhash")
+def _prefix_length(q: int, min_similarity: float) -> str:
+    """SQL for one more than the runs of a line with ``n_words`` that a similar line can lack."""
+    return f"({_edits(f'n_words * {q}', min_similarity)} + 1)"
 
 
-def _spellings(docs: DataFrame, suspects: Stored) -> DataFrame:
-    """Each suspect's ``node``, and its line spelt with one character for each word."""
-    wanted = suspects.rows.groupBy("first.doc_id", "first.text_hash").agg(
-        F.collect_list(F.struct("node", "first.line_no")).alias("wanted")
+def _padded(tokens: Column, pad: int, q: int) -> Column:
+    """Pad so that every word is in ``q`` runs. One more run, all padding, is in every line."""
+    return F.concat(F.array_repeat(F.lit(pad), q - 1), tokens, F.array_repeat(F.lit(pad), q))
+
+
+def _run_keys(q: int) -> str:
+    """SQL for a key of each run in ``padded``: a 53-bit hash on top of the sum of its tokens."""
+    tokens = ["token", *(f"padded[i + {n}]" for n in range(1, q))]
+    key = f"{' + '.join(tokens)} + (xxhash64({', '.join(tokens)}) >>> 11)"
+    return f"transform(slice(padded, 1, size(padded) - {q - 1}), (token, i) -> {key})"
+
+
+def _commonness(lines: Stored) -> list[int]:
+    """For each slot of word codes, the logarithm of its uses in a sample."""
+    sample = lines.rows.sample(SAMPLE_LINES / max(lines.count, SAMPLE_LINES), seed=0)
+    codes = sample.select(F.explode("codes").alias("code"))
+    uses = dict(codes.groupBy(F.col("code") % FREQUENCY_SLOTS).count().collect())
+    return [round(2 * math.log2(1 + uses.get(slot, 0))) for slot in range(FREQUENCY_SLOTS)]
+
+
+def _sharing_rare_runs(lines: Stored, min_similarity: float) -> DataFrame:
+    """The ``node`` of every line that may resemble another. No pairs are made to tell.
+
+    Similar lines share one more run for each by which both prefixes are extended, as far as their
+    common runs go. Lines that meet by chance seldom do.
+    """
+    q, levels = _run_length(3, min_similarity), _commonness(lines)
+    level_of = F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
+    # The levels add up above the hash, so the keys of runs of rare words sort first.
+    tokens = F.transform("codes", lambda c: F.shiftleft(level_of[c % FREQUENCY_SLOTS], 54) + c)
+    padded = _padded(tokens, (max(levels) + 1) << 54, q).alias("padded")
+    shortest_mate = f"(n_words - {_edits('n_words', min_similarity)})"
+    extra, mate_extra = (f"(2 + {words} DIV 16)" for words in ("n_words", shortest_mate))
+    length, same_run = _prefix_length(q, min_similarity), Window.partitionBy("bucket")
+    prefix = f"slice(sort_array({_run_keys(q)}), 1, {length} + {extra})"
+    needed = F.expr(f"least(1 + {mate_extra}, n_words + {q + 1} - {length})")
+    shared = (
+        lines.rows.select("node", "n_words", padded)
+        .selectExpr("node", f"explode({prefix}) AS bucket")
+        .withColumn("is_shared", F.min("node").over(same_run) < F.max("node").over(same_run))
+        .where("is_shared")
+        .groupBy("node")
+        .count()
     )
-    side = store(wanted, "wanted").join_side(64 + 32 * F.size("wanted"))
-    lines = (
-        beside_documents(docs, side, "inner")
-        .select(_lines("doc.text").alias("lines"), "found.wanted")
-        .select("lines", F.inline("wanted"))
-        .select("node", F.expr("lines[line_no]").alias("line"))
+    return shared.join(lines.rows, "node").where(F.col("count") >= needed).select("node")
+
+
+def _postings(suspects: DataFrame, min_similarity: float) -> DataFrame:
+    """Post each line under its rarest runs. Counting them keeps stock passages out of prefixes."""
+    q, line = _run_length(2, min_similarity), ("node", "centrality", "n_words")
+    runs = suspects.select(
+        "node",
+        F.col("copies").alias("centrality"),
+        "n_words",
+        _padded(F.col("codes"), WORD_CODES, q).alias("padded"),
+    ).selectExpr(*line, f"explode({_run_keys(q)}) AS bucket")
+    shared = store(runs.groupBy("bucket").count().where("count > 1"), "shared-runs")
+    release_shuffles(suspects.sparkSession)
+    # Runs used once begin every prefix but meet no other, so places are counted from the end.
+    from_end = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
+    return (
+        runs.join(shared.join_side(), "bucket")
+        .withColumn("place", F.col("n_words") + q + 1 - from_end)
+        .where(f"place <= {_prefix_length(q, min_similarity)}")
+        .select("bucket", *line)
+        .distinct()
     )
 
-    def code_point(word: Column) -> Column:
-        # The 2**20 code points beyond the basic plane are all valid characters.
-        return F.lpad(F.hex(F.pmod(F.hash(word), F.lit(2**20)) + 2**16), 8, "0")
 
-    digits = F.array_join(F.transform(_words(F.col("line")), code_point), "")
-    return lines.select("node", F.decode(F.unhex(digits), "UTF-32").alias("spelling")).distinct()
+def _spelling() -> Column:
+    """The line spelt with one character for each word."""
+    # The 2**20 code points beyond the basic plane are all valid characters.
+    digits = F.transform("codes", lambda code: F.lpad(F.hex(code + 2**16), 8, "0"))
+    return F.decode(F.unhex(F.array_join(digits, "")), "UTF-32").alias("spelling")
