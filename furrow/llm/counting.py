@@ -13,6 +13,7 @@ one for each range of the key space:
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -31,13 +32,14 @@ from furrow.llm.batches import (
     run_starts,
 )
 from furrow.llm.tables import Stored, release_shuffles, store, store_at
+from furrow.operators.joins import union_sources
 from furrow.workspace import scratch_path, scratch_scope
 
 KEYS_PER_RANGE = 500_000
 CHUNKS_PER_LOOKUP = 50_000
 
 # ``keys`` are relative to the start of their range; ``counts`` holds all columns of each in turn.
-_ARRAYS = "key_range bigint, keys array<int>, counts array<bigint>"
+_ARRAYS = "key_range bigint, keys array<{}>, counts array<bigint>"
 
 
 class Tally(NamedTuple):
@@ -65,28 +67,37 @@ def map_with_totals(
     schema: str,
     key_bits: int,
     columns: int = 1,
+    wide_keys: bool = False,
+    turns: int = 1,
 ) -> Stored:
     """Sum the tallies of all chunks of ``docs``, and store each ``finish(kept, totals)``.
 
     ``count(chunk)`` returns what must be ``kept`` of a chunk, and its tally. Keys must be spread
     evenly below ``2 ** key_bits``, with ``columns`` counts each. ``totals`` has a row for each key
     of the chunk's tally, in order; it is zero for a key that the whole corpus uses just once.
+
+    ``wide_keys`` travel in 64 bits instead of 32, so that a sparse key space needs no more ranges
+    than its keys fill. The ranges are served in ``turns``, each of which shuffles only its share.
     """
     spark = docs.sparkSession
     result_path = scratch_path(spark, "counted")
     with scratch_scope(spark):
-        kept_path, answers_path = scratch_path(spark, "kept"), scratch_path(spark, "answers")
+        kept_path = scratch_path(spark, "kept")
+        answer_paths = [scratch_path(spark, "answers") for _ in range(turns)]
         # The tallies are as large as the texts, so they go before the last shuffle begins.
         with scratch_scope(spark):
             chunks = store(_counted_chunks(docs, count), "chunks")
             ranges = chunks.total("n_keys") // KEYS_PER_RANGE + 1
-            span = min(2**key_bits // ranges + 1, 2**31)
-            totals = store(_totals(_arrays(chunks.rows, span, with_counts=True), columns), "totals")
+            span = min(2**key_bits // ranges + 1, 2**62 if wide_keys else 2**31)
             lookups = chunks.count // CHUNKS_PER_LOOKUP + 1
-            release_shuffles(spark)
-            questions = _arrays(chunks.rows, span, with_counts=False)
-            answers = store_at(_answers(questions, totals.rows, lookups, columns), answers_path)
-            release_shuffles(spark)
+            turns, answers = min(turns, ranges), []
+            for turn, path in enumerate(answer_paths[:turns]):
+                arrays = partial(_arrays, chunks.rows, span, turn, turns)
+                totals = store(_totals(arrays(with_counts=True), span, columns), "totals")
+                release_shuffles(spark)
+                answered = _answers(arrays(with_counts=False), totals.rows, lookups, columns)
+                answers.append(store_at(answered, path).rows)
+                release_shuffles(spark)
             kept = store_at(chunks.rows.select("chunk", "documents"), kept_path)
         release_shuffles(spark)
 
@@ -96,7 +107,7 @@ def map_with_totals(
             release_memory()
             return finished
 
-        met = kept.rows.groupBy("chunk").cogroup(answers.rows.groupBy("chunk"))
+        met = kept.rows.groupBy("chunk").cogroup(union_sources(*answers).groupBy("chunk"))
         result = store_at(met.applyInArrow(finish_chunk, schema), result_path)
     release_shuffles(spark)
     return result
@@ -116,8 +127,13 @@ def _counted_chunks(docs: DataFrame, count: Callable) -> DataFrame:
     return chunks.withColumn("chunk", F.monotonically_increasing_id())
 
 
-def _arrays(chunks: DataFrame, span: int, with_counts: bool) -> DataFrame:
-    """One row for each chunk and each range of ``span`` keys in which the chunk has any."""
+def _key_types(span: int) -> tuple[type, str]:
+    return (np.int32, "int") if span <= 2**31 else (np.int64, "bigint")
+
+
+def _arrays(chunks: DataFrame, span: int, turn: int, turns: int, with_counts: bool) -> DataFrame:
+    """One row for each chunk and each of the turn's ranges of ``span`` keys in which it has any."""
+    dtype, sql_type = _key_types(span)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,30 +147,33 @@ def _arrays(chunks: DataFrame, span: int, with_counts: bool) -> DataFrame:
                 arrays = {
                     "chunk": pa.repeat(chunk, len(starts)),
                     "key_range": keys[starts] // span,
-                    "keys": pa.ListArray.from_arrays(offsets, (keys % span).astype(np.int32)),
+                    "keys": pa.ListArray.from_arrays(offsets, (keys % span).astype(dtype)),
                     "counts": pa.ListArray.from_arrays(offsets * len(counts) // len(keys), counts),
                 }
-                yield pa.record_batch(arrays)
+                yield pa.record_batch(arrays).filter(arrays["key_range"] % turns == turn)
 
     needed = chunks.select("chunk", "gaps", *["counts"] * with_counts)
-    return needed.mapInArrow(split, f"chunk bigint, {_ARRAYS}")
+    return needed.mapInArrow(split, f"chunk bigint, {_ARRAYS.format(sql_type)}")
+
 
+def _totals(arrays: DataFrame, span: int, columns: int) -> DataFrame:
+    dtype, sql_type = _key_types(span)
 
-def _totals(arrays: DataFrame, columns: int) -> DataFrame:
     def add_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = Tally(np.empty(0, np.int32), np.empty((0, columns), np.int64))
+        total = Tally(np.empty(0, dtype), np.empty((0, columns), np.int64))
         for batch in batches:
             total = add_up(*map(np.concatenate, zip(total, _tally_of(batch, columns))))
         repeated = total.counts[:, 0] > 1
         row = {
             "key_range": batch["key_range"][:1],
-            "keys": lists_of([total.keys[repeated]], np.int32),
+            "keys": lists_of([total.keys[repeated]], dtype),
             "counts": lists_of([total.counts[repeated].ravel()], np.int64),
         }
         yield pa.record_batch(row)
         release_memory()
 
-    return arrays.drop("chunk").groupBy("key_range").applyInArrow(add_range, _ARRAYS)
+    by_range = arrays.drop("chunk").groupBy("key_range")
+    return by_range.applyInArrow(add_range, _ARRAYS.format(sql_type))
 
 
 def _answers(questions: DataFrame, totals: DataFrame, lookups: int, columns: int) -> DataFrame:

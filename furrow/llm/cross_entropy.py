@@ -9,6 +9,7 @@ one vocabulary with the same smoothing, and the background's counts are scaled t
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +20,6 @@ from pyspark.sql import functions as F
 
 from furrow.llm.batches import (
     chunks_of,
-    find_sorted,
-    flat_values,
     hash_words,
     offsets_of,
     plain_words,
@@ -28,166 +27,176 @@ from furrow.llm.batches import (
     utf8_texts,
 )
 from furrow.llm.counting import Tally, add_up, map_with_totals
-from furrow.llm.tables import store
-from furrow.workspace import scratch_scope
+from furrow.llm.tables import store, store_at
+from furrow.workspace import scratch_path, scratch_scope
 
 # After any word, the unigram model weighs as much as this many observed bigrams.
 PRIOR_WEIGHT = 1_000.0
+# Rarer words are pooled, which tells each model how often to expect a word new to the target.
+MIN_TARGET_USES = 2
 
 # The columns of all counts.
 BACKGROUND, TARGET = 0, 1
 
+_KEY_BITS = 62
 _ODD_MULTIPLIER = 0x1E3779B97F4A7C15
+# Hashes of no word, for the start of a text, the unknown word and any word at all.
+_START, _UNKNOWN, _ANY = hash_words([b"^", b"?", b"*"]).view(np.int64)
+# ``text`` holds the 8-byte hashes of the tokens.
+_HASHED = "doc_id bigint, is_target boolean, n_tokens bigint, text binary"
 _SCORES = (
     "doc_id bigint, is_target boolean, n_tokens bigint, target_loss double, background_loss double"
 )
 
 
-def cross_entropy_difference(
-    docs: DataFrame, target_ids: DataFrame, min_share: float = 1e-6
-) -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     """Score every row of ``docs`` against the documents whose ``doc_id`` is in ``target_ids``.
 
     Returns ``doc_id``, ``is_target``, ``n_tokens``, ``target_loss`` and ``background_loss`` in bits
     per token, and ``score``, their difference: the lower, the more like the target. A document's
     own counts are taken out of both models while it is scored, so being in the target is no help.
 
-    The vocabulary holds the words that occur twice in the target and make up ``min_share`` of it,
-    and so has at most ``1 / min_share`` words at any corpus size. All others are counted and scored
-    as one unknown word. Bigram counts cover all documents and stay distributed.
+    As in the paper, the vocabulary holds every word that occurs twice in the target, at any corpus
+    size, and the others are counted and scored as one unknown word. The vocabulary and all counts
+    stay distributed, under 62-bit hashes.
 
     A null text or one without words has 0 tokens and null losses. Without any target words the
     score is null. Each repeated row is counted and scored. A null id is never in the target.
     Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    if not 1e-7 <= min_share <= 1:
-        raise ValueError("min_share must be in [1e-7, 1], which bounds the vocabulary.")
     chosen = store(target_ids.selectExpr("doc_id", "true AS is_target").distinct(), "target")
     marked = docs.select("doc_id", "text").join(chosen.join_side(16), "doc_id", "left")
     marked = marked.fillna({"is_target": False})
 
-    vocabulary = learn_vocabulary(marked, min_share)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    losses = map_with_totals(
-        marked,
-        lambda chunk: _count_bigrams(chunk, shared.value),
-        lambda chunk, totals: _losses(chunk, shared.value, totals),
-        _SCORES,
-        vocabulary.key_bits,
-        columns=2,
-    )
+    result_path = scratch_path(docs.sparkSession, "losses")
+    with scratch_scope(docs.sparkSession):
+        with_totals = partial(map_with_totals, key_bits=_KEY_BITS, columns=2, wide_keys=True)
+        hashed = with_totals(marked, _count_words, _pool_unknown_words, _HASHED)
+        tokens = [hashed.total("n_tokens"), hashed.total(F.expr("n_tokens * int(is_target)"))]
+        sizes = _Sizes(_vocabulary_size(marked.where("is_target")), np.array(tokens))
+        scored = with_totals(hashed.rows, _count_ngrams, partial(_losses, sizes), _SCORES, turns=4)
+        losses = store_at(scored.rows, result_path)
     return losses.rows.withColumn("score", F.expr("target_loss - background_loss"))
 
 
-class Vocabulary(NamedTuple):
-    """Sorted word hashes, whose positions are token ids; the unknown word and the start follow.
-
-    For each token id, ``uses`` counts how often it is predicted and ``contexts`` how often
-    something is predicted from it, in the background and in the target.
-    """
-
-    words: np.ndarray
-    uses: np.ndarray
-    contexts: np.ndarray
-
-    @property
-    def key_bits(self) -> int:
-        return 2 * len(self.uses).bit_length()
-
-    def bigram_keys(self, previous: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """A different key for every pair; an odd multiplier spreads them evenly."""
-        return (previous * len(self.uses) + tokens) * _ODD_MULTIPLIER & (2**self.key_bits - 1)
-
-
-class _Words(NamedTuple):
-    """The words of a chunk in a row: positions in ``distinct``, and whose they are."""
-
-    distinct: np.ndarray
-    codes: np.ndarray
-    lengths: np.ndarray
-    in_target: np.ndarray
+class _Sizes(NamedTuple):
+    """The number of known words, and of tokens in the background and in the target."""
 
-    @classmethod
-    def of(cls, chunk: pa.RecordBatch) -> _Words:
-        hashes = [hash_words(plain_words(text)) for text in utf8_texts(chunk)]
-        lengths = np.array([len(words) for words in hashes])
-        coded = pa.array(np.concatenate(hashes).view(np.int64)).dictionary_encode()
-        in_target = np.repeat(chunk["is_target"].to_numpy(zero_copy_only=False), lengths)
-        return cls(coded.dictionary.to_numpy(), coded.indices.to_numpy(), lengths, in_target)
+    vocabulary: int
+    tokens: np.ndarray
 
 
 class _Bigrams(NamedTuple):
-    """For each token of a chunk: its row, the token before, and what it adds to each model."""
+    """For each token of a chunk: its row, the token before, and what it adds to each model.
+
+    Tokens are positions in ``hashes``, which holds the chunk's distinct words and then the start.
+    """
 
     owners: np.ndarray
     previous: np.ndarray
     tokens: np.ndarray
     weights: np.ndarray
+    hashes: np.ndarray
 
     @classmethod
-    def of(cls, tokenized: pa.RecordBatch, vocabulary: Vocabulary) -> _Bigrams:
+    def of(cls, tokenized: pa.RecordBatch) -> _Bigrams:
         owners = pc.list_parent_indices(tokenized["tokens"]).to_numpy()
-        tokens = flat_values(tokenized["tokens"]).astype(np.int64)
+        coded = tokenized["tokens"].values
+        tokens = coded.indices.to_numpy()
         previous = np.roll(tokens, 1)
-        previous[run_starts(owners)] = len(vocabulary.words) + 1
+        previous[run_starts(owners)] = len(coded.dictionary)
         in_target = tokenized["is_target"].to_numpy(zero_copy_only=False)[owners]
-        return cls(owners, previous, tokens, np.column_stack([np.ones_like(in_target), in_target]))
+        weights = np.column_stack([np.ones_like(in_target), in_target])
+        hashes = np.append(coded.dictionary.to_numpy(), _START)
+        return cls(owners, previous, tokens, weights, hashes)
+
+    def events(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For words, contexts and pairs in turn: their keys, and each token's place among them."""
+        pairs = pa.array(_keys(self.hashes[self.previous], self.hashes[self.tokens]))
+        pairs = pairs.dictionary_encode()
+        return [
+            (_keys(_ANY, self.hashes), self.tokens),
+            (_keys(self.hashes, _ANY), self.previous),
+            (pairs.dictionary.to_numpy(), pairs.indices.to_numpy()),
+        ]
+
+    def counts(self, places: np.ndarray, size: int) -> np.ndarray:
+        """For each of ``size`` places, how many tokens of each model have it."""
+        subsets = (places, places[self.weights[:, TARGET]])
+        return np.column_stack([np.bincount(subset, minlength=size) for subset in subsets])
+
+
+def _keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return np.multiply(before, _ODD_MULTIPLIER) + word & (2**_KEY_BITS - 1)
 
 
-def learn_vocabulary(marked: DataFrame, min_share: float) -> Vocabulary:
-    """Choose the vocabulary from the rows with ``is_target``, and count its words in all rows."""
-    names = ["uses", "target_uses", "endings", "target_endings"]
+def _tokenized(chunk: pa.RecordBatch, hashes: list[np.ndarray]) -> pa.RecordBatch:
+    coded = pa.array(np.concatenate(hashes).view(np.int64)).dictionary_encode()
+    tokens = pa.ListArray.from_arrays(offsets_of([len(words) for words in hashes]), coded)
+    return chunk.drop_columns("text").append_column("tokens", tokens)
 
+
+def _count_words(chunk: pa.RecordBatch) -> tuple[pa.RecordBatch, Tally]:
+    tokenized = _tokenized(chunk, [hash_words(plain_words(text)) for text in utf8_texts(chunk)])
+    bigrams = _Bigrams.of(tokenized)
+    keys = _keys(_ANY, bigrams.hashes)
+    return tokenized, add_up(keys, bigrams.counts(bigrams.tokens, len(keys)))
+
+
+def _vocabulary_size(target: DataFrame) -> int:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in map(_Words.of, chunks_of(batches)):
-            last = offsets_of(words.lengths)[1:][words.lengths > 0] - 1
-            subsets = (slice(None), words.in_target, last, last[words.in_target[last]])
-            counts = [np.bincount(words.codes[s], minlength=len(words.distinct)) for s in subsets]
-            yield pa.record_batch([words.distinct, *counts], ["word", *names])
-
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
-    partial = marked.mapInArrow(count_words, ", ".join(f"{n} bigint" for n in ["word", *names]))
-    with scratch_scope(marked.sparkSession):
-        all_words = store(partial.groupBy("word").agg(*sums), "words").rows
-        totals = all_words.agg(*sums).first()
-        is_known = F.col("target_uses") >= max(2.0, min_share * totals.target_uses)
-        known = all_words.where(is_known).toArrow().sort_by("word")
-
-    counts = np.column_stack([known[name].to_numpy() for name in names])
-    uses, endings = np.hsplit(np.vstack([counts, np.array(totals) - counts.sum(axis=0)]), 2)
-    # Every document that has a last word also has one start.
-    contexts = np.vstack([uses - endings, endings.sum(axis=0)])
-    return Vocabulary(known["word"].to_numpy(), np.vstack([uses, [0, 0]]), contexts)
-
-
-def _count_bigrams(chunk: pa.RecordBatch, vocabulary: Vocabulary) -> tuple[pa.RecordBatch, Tally]:
-    words = _Words.of(chunk)
-    ids = find_sorted(vocabulary.words, words.distinct).astype(np.int32)[words.codes]
-    tokens = pa.ListArray.from_arrays(offsets_of(words.lengths), ids)
-    tokenized = chunk.drop_columns("text").append_column("tokens", tokens)
-    _, *pairs, weights = _Bigrams.of(tokenized, vocabulary)
-    return tokenized, add_up(vocabulary.bigram_keys(*pairs), weights)
-
-
-def _losses(chunk: pa.RecordBatch, vocabulary: Vocabulary, totals: np.ndarray) -> pa.Table:
-    owners, previous, tokens, weights = _Bigrams.of(chunk, vocabulary)
+        for _, tally in map(_count_words, chunks_of(batches)):
+            yield pa.record_batch([tally.keys, tally.counts[:, TARGET]], ["word", "uses"])
+
+    uses = target.mapInArrow(count_words, "word bigint, uses bigint")
+    totals = uses.groupBy("word").agg(F.sum("uses").alias("uses"))
+    return totals.where(F.col("uses") >= MIN_TARGET_USES).count()
+
+
+def _pool_unknown_words(chunk: pa.RecordBatch, totals: np.ndarray) -> pa.Table:
+    bigrams = _Bigrams.of(chunk)
+    _, rows = np.unique(_keys(_ANY, bigrams.hashes), return_inverse=True)
+    pooled = np.where(totals[rows, TARGET] >= MIN_TARGET_USES, bigrams.hashes, _UNKNOWN)
+    lengths = np.bincount(bigrams.owners, minlength=len(chunk))
+    texts = np.split(pooled[bigrams.tokens], offsets_of(lengths)[1:-1])
+    return pa.table(
+        {
+            "doc_id": chunk["doc_id"].cast(pa.int64()),
+            "is_target": chunk["is_target"],
+            "n_tokens": lengths,
+            "text": pa.array([text.tobytes() for text in texts], pa.binary()),
+        }
+    )
+
+
+def _count_ngrams(chunk: pa.RecordBatch) -> tuple[pa.RecordBatch, Tally]:
+    tokenized = _tokenized(chunk, [np.frombuffer(text, np.int64) for text in utf8_texts(chunk)])
+    bigrams = _Bigrams.of(tokenized)
+    counted = [(keys, bigrams.counts(places, len(keys))) for keys, places in bigrams.events()]
+    return tokenized, add_up(*map(np.concatenate, zip(*counted)))
+
+
+def _losses(sizes: _Sizes, chunk: pa.RecordBatch, totals: np.ndarray) -> pa.Table:
+    bigrams = _Bigrams.of(chunk)
+    owners, weights = bigrams.owners, bigrams.weights
     lengths = np.bincount(owners, minlength=len(chunk))
-    _, pairs = np.unique(vocabulary.bigram_keys(previous, tokens), return_inverse=True)
+    keys, places = zip(*bigrams.events())
+    _, rows = np.unique(np.concatenate(keys), return_inverse=True)
+    starts = offsets_of([len(of_kind) for of_kind in keys])
+    words, contexts, pairs = (rows[start + at] for start, at in zip(starts, places))
 
-    def elsewhere(counts: np.ndarray, values: np.ndarray) -> np.ndarray:
-        return np.maximum(counts - _uses_by_owner(owners, values)[:, None] * weights, 0)
+    def elsewhere(rows: np.ndarray) -> np.ndarray:
+        return np.maximum(totals[rows] - _uses_by_owner(owners, rows)[:, None] * weights, 0)
 
-    sizes = vocabulary.uses.sum(axis=0)
-    scale = sizes[TARGET] / np.maximum(sizes, 1)
-    other_tokens = sizes - lengths[owners, None] * weights
-    unigram = scale * elsewhere(vocabulary.uses[tokens], tokens) + 1
-    unigram /= scale * other_tokens + len(vocabulary.words) + 1
-    bigram = scale * elsewhere(totals[pairs], pairs) + PRIOR_WEIGHT * unigram
-    bigram /= scale * elsewhere(vocabulary.contexts[previous], previous) + PRIOR_WEIGHT
+    scale = sizes.tokens[TARGET] / np.maximum(sizes.tokens, 1)
+    other_tokens = sizes.tokens - lengths[owners, None] * weights
+    unigram = (scale * elsewhere(words) + 1) / (scale * other_tokens + sizes.vocabulary + 1)
+    bigram = scale * elsewhere(pairs) + PRIOR_WEIGHT * unigram
+    bigram /= scale * elsewhere(contexts) + PRIOR_WEIGHT
 
     def mean_loss(model: int) -> pa.Array:
         bits = np.bincount(owners, -np.log2(bigram[:, model]), len(chunk))
-        undefined = (lengths == 0) | (sizes[TARGET] == 0)
+        undefined = (lengths == 0) | (sizes.tokens[TARGET] == 0)
         return pa.array(bits / np.maximum(lengths, 1), mask=undefined)
 
     return pa.table(

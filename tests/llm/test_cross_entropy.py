@@ -4,8 +4,6 @@ import math
 from collections import Counter
 from itertools import pairwise
 
-import pytest
-
 from furrow.llm.cross_entropy import PRIOR_WEIGHT, cross_entropy_difference
 from furrow.workspace import small_table
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
@@ -16,12 +14,11 @@ def ids(spark, chosen):
     return small_table(spark, [(doc_id,) for doc_id in chosen], "doc_id bigint")
 
 
-def brute_force(rows, target, min_share=1e-6):
+def brute_force(rows, target):
     in_target = [doc_id is not None and doc_id in target for doc_id, _ in rows]
     texts = [words_of(text) for _, text in rows]
     uses = Counter(word for words, chosen in zip(texts, in_target) if chosen for word in words)
-    least = max(2, min_share * uses.total())
-    known = {word for word, count in uses.items() if count >= least}
+    known = {word for word, count in uses.items() if count >= 2}
     texts = [["<s>", *(word if word in known else "<unk>" for word in words)] for words in texts]
     counted = [Counter(pairwise(tokens)) for tokens in texts]
 
@@ -62,8 +59,8 @@ def test_counts_meet_across_many_chunks_ranges_and_lookups(spark, monkeypatch, n
     # Even documents use a small vocabulary, and half of them are the target.
     rows = [(n, " ".join(prose(n, 100, 20 if n % 2 == 0 else 300))) for n in range(80)]
     target = range(0, 80, 4)
-    scored = rows_of(cross_entropy_difference(documents(spark, rows), ids(spark, target), 0.045))
-    assert_same_rows(scored, list(brute_force(rows, target, 0.045)))
+    scored = rows_of(cross_entropy_difference(documents(spark, rows), ids(spark, target)))
+    assert_same_rows(scored, list(brute_force(rows, target)))
     alike, unlike = ([r["score"] for r in scored if r["doc_id"] % 2 == odd] for odd in (0, 1))
     assert max(alike) < min(unlike)
 
@@ -80,6 +77,11 @@ def test_empty_tables(spark, no_documents):
     assert_same_rows(untargeted, list(brute_force([(1, "a b a")], [])))
 
 
-def test_an_unbounded_vocabulary_is_refused(spark, no_documents):
-    with pytest.raises(ValueError, match="min_share"):
-        cross_entropy_difference(no_documents, no_documents, 0)
+def test_rare_words_of_a_large_target_are_told_from_junk(spark):
+    # Made up for the test: each specialist word is less than a millionth of the target.
+    specialist, junk = (" ".join(prose(seed, 30, 10**9)) for seed in range(2))
+    rows = list(enumerate(["filler " * 250_000] * 10 + [specialist] * 3 + [junk]))
+    scored = rows_of(cross_entropy_difference(documents(spark, rows), ids(spark, range(12))))
+    losses = {row["doc_id"]: row["target_loss"] for row in scored}
+    assert losses[12] < losses[13] - 5
+    assert_same_rows(scored, list(brute_force(rows, range(12))))
