@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.session import sibling_session
 from furrow.workspace import scratch_path
 
 BROADCAST_BYTES = 32 * 2**20
@@ -59,6 +61,28 @@ def release_shuffles(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows under the settings of ``session``, as is everything derived from them."""
+    # A union belongs to the session of its first side, which the optimiser then removes.
+    blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema)
+    return session.range(0).select(*blanks).limit(0).union(rows)
+
+
+def releasing_shuffles(rows: DataFrame) -> DataFrame:
+    """The same rows in a session that drops a query's shuffle files as soon as the query ends.
+
+    By default they stay until the driver happens to collect garbage, so the steps of an operator
+    would add up on the executors' disks.
+    """
+    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    return in_session(rows, sibling_session(rows.sparkSession, cleanup))
+
+
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once even if the body uses it inside a loop."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The ``DOCUMENT_KEY`` and ``text`` of every row."""
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
