@@ -1,59 +1,75 @@
 """Remove lines that repeat across a corpus, exactly or nearly, with DataFrame functions alone.
 
 A line is normalised to its lower-cased words. Lines are linked if their edit similarity, counted in
-words, is high enough, and each connected group keeps its first occurrence.
+words, is high enough, and each connected group keeps its first occurrence. Every link is verified
+on the words themselves, so no line goes without cause.
 
-The search misses no such pair. An edit destroys at most ``q`` runs of ``q`` words, so with all runs
-in one order, similar lines share a run among their first few (Chaudhuri, Ganti and Kaushik, "A
-primitive operator for similarity joins in data cleaning", 2006). This prefix filter is used twice:
-with estimated frequencies, to set aside the lines that resemble no other, and then with counted
-ones, to pair the rest. The order changes the work, never the result.
+Candidates meet on two kinds of pigeonhole block. SimHash blocks alone will not do: those narrow
+enough to survive one edit in five words are shared by a fixed share of all unrelated lines.
+
+1. Read as rings, similar lines have a whole run of words in common, as the edits leave too few gaps
+   for all runs to be short. A line is posted under its *anchors*, the runs with the lowest hashes.
+2. The lines under an anchor are compared with one hub, which joins families of near copies. Where a
+   crowd remains, as around a stock passage, it is split by the blocks of the lines' SimHashes.
+3. Lines that still share a bucket are verified, unless their SimHashes lie too far apart.
 """
 
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.values import quoted
 from furrow.llm.linking import link_groups
+from furrow.llm.simhash import may_be_as_close, pigeonhole_blocks, simhashes
 from furrow.llm.tables import (
     DOCUMENT_KEY,
     Stored,
     beside_documents,
     keyed_texts,
-    release_shuffles,
+    releasing_shuffles,
     store,
     store_at,
+    using,
 )
+from furrow.llm.word_edits import within_edits
 from furrow.operators.joins import lookup_join
 from furrow.workspace import scratch_path, scratch_scope
 
 # Letters, digits and combining marks.
 WORD = r"[\p{LD}\p{M}]+"
-# Words are hashed to as many codes as there are characters beyond the basic plane.
-WORD_CODES = 2**20
-# Word frequencies are estimated from about this many lines, in this many slots.
-SAMPLE_LINES = 30_000
-FREQUENCY_SLOTS = 2**15
+ANCHORS = 8
+LONGEST_RUN = 4
 
+_NO_WORD = r"[^\p{LD}\p{M}]"
+# What stands between two words, unless it is a single space already.
+_UNTIDY_GAP = f"{_NO_WORD}(?:{_NO_WORD}++|(?<! ))"
 _LINE_KEY = ["line_hash", "second_hash"]
+_PLACE = [*DOCUMENT_KEY, "line_no"]
 
 
-def dedupe_lines(docs: DataFrame, *, min_similarity: float = 0.8) -> DataFrame:
+def dedupe_lines(
+    docs: DataFrame, *, min_similarity: float = 0.8, anchors: int | None = ANCHORS
+) -> DataFrame:
     """Return each row's ``doc_id``, ``text`` without repeats, ``n_lines`` and ``removed_lines``.
 
     Lines end at line feeds and are numbered from 0. Edit similarity is 1 less the number of words
     inserted, deleted or replaced over the length of the longer line. The occurrence that stays is
     the first by ``doc_id`` (null last, ties by a hash of the text) and line number.
 
+    Equal lines are always found. With eight ``anchors``, so are about 97 in 100 pairs that lie right
+    at the threshold, and nearly all closer ones. None posts a line under all its runs, which is
+    several times the work and can miss a pair only in a crowd.
+
     Lines without words always stay, a null text stays null with 0 lines, and a text that loses all
     lines becomes empty. Rows with the same id and text are one document and get the same result.
-    Columns other than ``doc_id`` and ``text`` are ignored.
+    Lines of any length are read whole, an empty table gives no rows, and columns other than
+    ``doc_id`` and ``text`` are ignored.
     """
-    return _judged(docs, min_similarity).select(
+    return _judged(docs, min_similarity, anchors).select(
         "doc.doc_id",
         _remaining_text().alias("text"),
         F.coalesce(F.array_size(_lines("doc.text")), F.lit(0)).cast("bigint").alias("n_lines"),
@@ -61,29 +77,36 @@ def dedupe_lines(docs: DataFrame, *, min_similarity: float = 0.8) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, *, min_similarity: float = 0.8) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, *, min_similarity: float = 0.8, anchors: int | None = ANCHORS
+) -> DataFrame:
     """Return ``docs`` with the texts of :func:`dedupe_lines`, less those that lost all words."""
     columns = [
         _remaining_text().alias(name) if name == "text" else F.col(f"doc.{quoted(name)}")
         for name in docs.columns
     ]
     has_words_left = F.isnull("found.removed") | _remaining_text().rlike(WORD)
-    return _judged(docs, min_similarity).where(has_words_left).select(*columns)
+    return _judged(docs, min_similarity, anchors).where(has_words_left).select(*columns)
 
 
-def fingerprint_lines(docs: DataFrame) -> DataFrame:
-    """The document key, ``line_no``, two hashes and the word ``codes`` of every line with words."""
+def fingerprint_lines(
+    docs: DataFrame, min_similarity: float = 0.8, anchors: int | None = ANCHORS
+) -> DataFrame:
+    """Each line that has words: its place, normal form, two hashes, length and anchors."""
+    normalised = F.trim(F.regexp_replace(F.lower("text"), _UNTIDY_GAP, " "))
     return (
         _distinct_texts(docs)
-        .select(*DOCUMENT_KEY, F.posexplode(_lines("text")).alias("line_no", "text"))
-        .where(F.col("text").rlike(WORD))
-        .withColumn("words", _words(F.col("text")))
-        .selectExpr(
-            *DOCUMENT_KEY,
-            "line_no",
-            "xxhash64(words) AS line_hash",
-            "hash(words) AS second_hash",
-            f"transform(words, word -> hash(word) & {WORD_CODES - 1}) AS codes",
+        .select(*DOCUMENT_KEY, F.posexplode_outer(_lines("text")).alias("line_no", "text"))
+        .where(F.col("text").rlike(WORD.removesuffix("+")))
+        .withColumn("line", normalised)
+        .withColumn("hashes", F.transform(_words("line"), lambda word: F.xxhash64(word)))
+        .select(
+            *_PLACE,
+            "line",
+            F.xxhash64("line").alias("line_hash"),
+            F.hash("line").alias("second_hash"),
+            F.size("hashes").alias("n_words"),
+            _anchors(F.col("hashes"), _run_length(min_similarity), anchors).alias("anchors"),
         )
     )
 
@@ -103,8 +126,8 @@ def _lines(text: str) -> Column:
     return F.split(text, "\n")
 
 
-def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
+def _words(line: str) -> Column:
+    return F.split(line, " ")
 
 
 def _remaining_text() -> Column:
@@ -113,21 +136,27 @@ def _remaining_text() -> Column:
     return F.when(F.isnull("found.removed"), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
 
 
-def _judged(docs: DataFrame, min_similarity: float) -> DataFrame:
+def _judged(docs: DataFrame, min_similarity: float, anchors: int | None) -> DataFrame:
     """The documents beside the numbers of the lines that they lose."""
-    if not 0 <= min_similarity <= 1:
-        raise ValueError("The similarity must be in [0, 1].")
+    if not 0 <= min_similarity <= 1 or (anchors is not None and anchors < 1):
+        raise ValueError("The similarity must be in [0, 1], and a line needs one anchor at least.")
     spark = docs.sparkSession
     result_path = scratch_path(spark, "removed-lines")
     with scratch_scope(spark):
-        occurrences, lines = _occurrences_and_lines(docs)
-        variants = _later_variants(lines, min_similarity)
-
-        marked = lines.rows.join(variants.join_side(), "node", "left")
-        repeats = marked.where("copies > 1 OR is_variant")
-        removed = occurrences.rows.join(repeats, _LINE_KEY).where(
-            F.col("is_variant") | (_place() != F.col("first"))
-        )
+        texts = releasing_shuffles(docs.select("doc_id", "text"))
+        lines = fingerprint_lines(texts, min_similarity, anchors)
+        lines = store(lines.withColumn("node", F.monotonically_increasing_id()), "lines").rows
+        copied = lines.groupBy(_LINE_KEY).agg(_first_place(), F.count("*").alias("copies"))
+        copied = store(copied.where("copies > 1"), "copied")
+        counted = lines.join(copied.join_side(96), _LINE_KEY, "left").fillna({"copies": 1})
+        is_later = F.isnotnull("first") & (_place() != F.col("first"))
+
+        groups = _similar_lines(counted.where(~is_later), lines, min_similarity)
+        members = lines.join(groups.join_side(), "node").select("component", *_PLACE)
+        members = store(members, "members").rows
+        earliest = members.groupBy("component").agg(_first_place())
+        variants = lookup_join(members, earliest, "component").where(is_later)
+        removed = counted.where(is_later).select(_PLACE).union(variants.select(_PLACE))
         numbers = F.sort_array(F.collect_list("line_no")).alias("removed")
         findings = store_at(_with_mask(removed.groupBy(*DOCUMENT_KEY).agg(numbers)), result_path)
     row_bytes = 80 + 4 * F.size("removed") + 2 * F.size("is_removed")
@@ -135,25 +164,11 @@ def _judged(docs: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def _place() -> Column:
-    return F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT_KEY, "line_no")
+    return F.struct(F.isnull("doc_id").alias("unnamed"), *_PLACE)
 
 
-def _occurrences_and_lines(docs: DataFrame) -> tuple[Stored, Stored]:
-    """Where each line stands, and the distinct lines, which alone keep their word ``codes``."""
-    spark = docs.sparkSession
-    occurrences_path, lines_path = scratch_path(spark, "occurrences"), scratch_path(spark, "lines")
-    with scratch_scope(spark):
-        coded = store(fingerprint_lines(docs), "coded").rows
-        distinct = coded.groupBy(_LINE_KEY).agg(
-            F.min(_place()).alias("first"),
-            F.count("*").alias("copies"),
-            F.first("codes").alias("codes"),
-        )
-        added = {"node": F.monotonically_increasing_id(), "n_words": F.size("codes")}
-        lines = store_at(distinct.withColumns(added), lines_path)
-        occurrences = store_at(coded.drop("codes"), occurrences_path)
-    release_shuffles(spark)
-    return occurrences, lines
+def _first_place() -> Column:
+    return F.min(_place()).alias("first")
 
 
 def _with_mask(findings: DataFrame) -> DataFrame:
@@ -164,128 +179,59 @@ def _with_mask(findings: DataFrame) -> DataFrame:
     return findings.withColumn("is_removed", F.expr(mask))
 
 
-def _later_variants(lines: Stored, min_similarity: float) -> Stored:
-    """The ``node`` of each distinct line whose group has an earlier line."""
-    sharing = store(_sharing_rare_runs(lines, min_similarity), "sharing")
-    release_shuffles(lines.rows.sparkSession)
-    suspects = store(lines.rows.join(sharing.join_side(), "node"), "suspects")
-    spellings = store(suspects.rows.select("node", _spelling()), "spellings").rows
+def _similar_lines(distinct: DataFrame, lines: DataFrame, min_similarity: float) -> Stored:
+    """The ``node`` and ``component`` of each of the ``distinct`` lines that resembles another."""
+
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        wanted = store(nodes.distinct(), "wanted").join_side(16)
+        return lines.select("node", "line").join(wanted, "node", "left_semi")
 
     def verify(met: DataFrame) -> DataFrame:
-        edits = _edits("greatest(one.n_words, other.n_words)", min_similarity)
-        close = met.where(f"abs(one.n_words - other.n_words) <= {edits}")
-        pairs = close.selectExpr(
-            "least(one.node, other.node) AS a", "greatest(one.node, other.node) AS b"
-        ).distinct()
+        edits = f"int(greatest(one.n_words, other.n_words) * (1 - {min_similarity:.6f}))"
+        # An edit takes one distinct word from a line at most.
+        cosine = "1 - edits / greatest(one.voters, other.voters)"
+        pairs = (
+            met.withColumn("edits", F.expr(edits))
+            .where("abs(one.n_words - other.n_words) <= edits")
+            .where(may_be_as_close("one.simhash", "other.simhash", cosine))
+        )
+        ends = ["least(one.node, other.node) AS a", "greatest(one.node, other.node) AS b"]
+        pairs = store(pairs.selectExpr(*ends, "edits").distinct(), "pairs").rows
+        texts = store(texts_of(pairs.selectExpr("stack(2, a, b) AS node")), "texts").rows
         for end in ("a", "b"):
-            pairs = pairs.join(spellings.toDF(end, f"of_{end}"), end)
-        return pairs.where(_are_similar("of_a", "of_b", min_similarity)).select("a", "b")
-
-    postings = store(_postings(suspects.rows, min_similarity), "prefixes")
-    members = suspects.rows.join(link_groups(postings, verify).join_side(), "node")
-    earliest = members.groupBy("component").agg(F.min("first").alias("earliest"))
-    later = lookup_join(members, earliest, "component").where("first <> earliest")
-    return store(later.select("node", F.lit(True).alias("is_variant")), "variants")
-
-
-def _are_similar(one: str, other: str, min_similarity: float) -> Column:
-    """Whether two spellings are within the edit distance that ``min_similarity`` allows.
-
-    That takes quadratic time, so long ones are first ruled out by counting: an edit can destroy
-    no more than three runs of three words.
-    """
-    edits = _edits(f"greatest(length({one}), length({other}))", min_similarity)
-    runs = (f"regexp_extract_all({spelling}, '(?=(...)).')" for spelling in (one, other))
-    is_hopeless = f"length({one}) > 200 AND size(array_except({', '.join(runs)})) > 3 * {edits}"
-    return F.expr(f"IF({is_hopeless}, false, levenshtein({one}, {other}, {edits}) >= 0)")
-
-
-def _edits(n_words: str, min_similarity: float) -> str:
-    """SQL for the edits that so many words allow, in exact decimal arithmetic."""
-    return f"int(({n_words}) * (1 - {min_similarity:.6f}))"
-
-
-def _run_length(wanted: int, min_similarity: float) -> int:
-    """Shorten runs until the allowed edits cannot destroy more of them than a line has words."""
-    return max(q for q in range(1, wanted + 1) if q * (1 - round(min_similarity, 6)) <= 1)
-
-
-def _prefix_length(q: int, min_similarity: float) -> str:
-    """SQL for one more than the runs of a line with ``n_words`` that a similar line can lack."""
-    return f"({_edits(f'n_words * {q}', min_similarity)} + 1)"
-
-
-def _padded(tokens: Column, pad: int, q: int) -> Column:
-    """Pad so that every word is in ``q`` runs. One more run, all padding, is in every line."""
-    return F.concat(F.array_repeat(F.lit(pad), q - 1), tokens, F.array_repeat(F.lit(pad), q))
-
-
-def _run_keys(q: int) -> str:
-    """SQL for a key of each run in ``padded``: a 53-bit hash on top of the sum of its tokens."""
-    tokens = ["token", *(f"padded[i + {n}]" for n in range(1, q))]
-    key = f"{' + '.join(tokens)} + (xxhash64({', '.join(tokens)}) >>> 11)"
-    return f"transform(slice(padded, 1, size(padded) - {q - 1}), (token, i) -> {key})"
-
-
-def _commonness(lines: Stored) -> list[int]:
-    """For each slot of word codes, the logarithm of its uses in a sample."""
-    sample = lines.rows.sample(SAMPLE_LINES / max(lines.count, SAMPLE_LINES), seed=0)
-    codes = sample.select(F.explode("codes").alias("code"))
-    uses = dict(codes.groupBy(F.col("code") % FREQUENCY_SLOTS).count().collect())
-    return [round(2 * math.log2(1 + uses.get(slot, 0))) for slot in range(FREQUENCY_SLOTS)]
-
-
-def _sharing_rare_runs(lines: Stored, min_similarity: float) -> DataFrame:
-    """The ``node`` of every line that may resemble another. No pairs are made to tell.
-
-    Similar lines share one more run for each by which both prefixes are extended, as far as their
-    common runs go. Lines that meet by chance seldom do.
-    """
-    q, levels = _run_length(3, min_similarity), _commonness(lines)
-    level_of = F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
-    # The levels add up above the hash, so the keys of runs of rare words sort first.
-    tokens = F.transform("codes", lambda c: F.shiftleft(level_of[c % FREQUENCY_SLOTS], 54) + c)
-    padded = _padded(tokens, (max(levels) + 1) << 54, q).alias("padded")
-    shortest_mate = f"(n_words - {_edits('n_words', min_similarity)})"
-    extra, mate_extra = (f"(2 + {words} DIV 16)" for words in ("n_words", shortest_mate))
-    length, same_run = _prefix_length(q, min_similarity), Window.partitionBy("bucket")
-    prefix = f"slice(sort_array({_run_keys(q)}), 1, {length} + {extra})"
-    needed = F.expr(f"least(1 + {mate_extra}, n_words + {q + 1} - {length})")
-    shared = (
-        lines.rows.select("node", "n_words", padded)
-        .selectExpr("node", f"explode({prefix}) AS bucket")
-        .withColumn("is_shared", F.min("node").over(same_run) < F.max("node").over(same_run))
-        .where("is_shared")
-        .groupBy("node")
-        .count()
-    )
-    return shared.join(lines.rows, "node").where(F.col("count") >= needed).select("node")
-
-
-def _postings(suspects: DataFrame, min_similarity: float) -> DataFrame:
-    """Post each line under its rarest runs. Counting them keeps stock passages out of prefixes."""
-    q, line = _run_length(2, min_similarity), ("node", "centrality", "n_words")
-    runs = suspects.select(
-        "node",
-        F.col("copies").alias("centrality"),
-        "n_words",
-        _padded(F.col("codes"), WORD_CODES, q).alias("padded"),
-    ).selectExpr(*line, f"explode({_run_keys(q)}) AS bucket")
-    shared = store(runs.groupBy("bucket").count().where("count > 1"), "shared-runs")
-    release_shuffles(suspects.sparkSession)
-    # Runs used once begin every prefix but meet no other, so places are counted from the end.
-    from_end = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
-    return (
-        runs.join(shared.join_side(), "bucket")
-        .withColumn("place", F.col("n_words") + q + 1 - from_end)
-        .where(f"place <= {_prefix_length(q, min_similarity)}")
-        .select("bucket", *line)
-        .distinct()
-    )
-
-
-def _spelling() -> Column:
-    """The line spelt with one character for each word."""
-    # The 2**20 code points beyond the basic plane are all valid characters.
-    digits = F.transform("codes", lambda code: F.lpad(F.hex(code + 2**16), 8, "0"))
-    return F.decode(F.unhex(F.array_join(digits, "")), "UTF-32").alias("spelling")
+            pairs = pairs.join(texts.toDF(end, f"of_{end}").hint("merge"), end)
+        is_link = within_edits(_words("of_a"), _words("of_b"), F.col("edits"))
+        return pairs.where(is_link).select("a", "b")
+
+    details = ["node", "copies AS centrality", "n_words"]
+    anchored = distinct.selectExpr("explode(anchors) AS bucket", *details)
+    shared = store(anchored.groupBy("bucket").count().where("count > 1").drop("count"), "shared")
+    posted = store(anchored.join(shared.join_side(16), "bucket"), "posted").rows
+    fingerprints = simhashes(texts_of(posted.select("node")), "node", _words("line"))
+    postings = store(posted.join(fingerprints, "node"), "postings")
+    return link_groups(postings, verify, pigeonhole_blocks("posting.simhash", seed="bucket"))
+
+
+def _run_length(min_similarity: float) -> int:
+    """In a ring, e edits leave e gaps at most, and one of them holds its share of the kept words."""
+    kept = Fraction(f"{min_similarity:.6f}")
+    return LONGEST_RUN if kept == 1 else min(math.ceil(kept / (1 - kept)), LONGEST_RUN)
+
+
+def _anchors(hashes: Column, run_length: int, anchors: int | None) -> Column:
+    """The lowest hashes of a ring's runs. A line shorter than a run can resemble no other."""
+    if not run_length:
+        return F.array(F.lit(0).cast("bigint"))
+
+    def of_runs(ring: Column) -> Column:
+        def run_hash(mixed: Column, start: Column) -> Column:
+            for step in range(1, run_length):
+                mixed = F.shiftleft(mixed, 1).bitwiseXOR(ring[start + step])
+            # Spark sorts much faster where it knows that there is no null.
+            return F.coalesce(mixed, F.lit(0))
+
+        return F.sort_array(F.transform(hashes, run_hash))
+
+    runs = using(F.concat(hashes, F.slice(hashes, 1, run_length)), of_runs)
+    lowest = F.array_distinct(runs if anchors is None else F.slice(runs, 1, anchors))
+    return F.when(F.size(hashes) >= run_length, lowest)
