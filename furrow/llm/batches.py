@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
+from furrow.llm.tables import in_session
 from furrow.session import sibling_session
 
 # Tokenised text takes tens of times its size, so tasks work on this much of it at a time.
@@ -25,9 +26,7 @@ _WORD_BYTES = bytes(
 
 def in_small_batches(rows: DataFrame) -> DataFrame:
     """The same rows in a session with ``SMALL_BATCHES``, as is everything derived from them."""
-    session = sibling_session(rows.sparkSession, SMALL_BATCHES)
-    # A union belongs to the session of its first side, which the optimiser then removes.
-    return session.createDataFrame([], rows.schema).limit(0).union(rows)
+    return in_session(rows, sibling_session(rows.sparkSession, SMALL_BATCHES))
 
 
 def chunks_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,11 +80,3 @@ def lists_of(pieces: Sequence[np.ndarray], dtype: type) -> pa.ListArray:
 def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The numbers of all lists in a row; null is 0."""
     return pc.list_flatten(lists).fill_null(0).to_numpy()
-
-
-def find_sorted(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The position of each wanted value in the sorted ``known``, or ``len(known)`` if absent."""
-    places = np.searchsorted(known, wanted)
-    if len(known):
-        places[known.take(places, mode="clip") != wanted] = len(known)
-    return places

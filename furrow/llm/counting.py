@@ -5,15 +5,15 @@ text. Here documents travel in compressed chunks, and a chunk's distinct keys tr
 one for each range of the key space:
 
 1. Each chunk counts its own keys, so a key that is everywhere leaves a chunk only once.
-2. Each range adds up the arrays that it receives, as a stream, into a row of the totals table.
-3. Each chunk asks the ranges for its keys. A range answers a bounded number of chunks per group.
-4. The answers meet their chunk, which then knows the total of every key it holds.
+2. Each range streams past its arrays twice: first to add them up, then to answer each of them with
+   the totals of its keys. So keys are shuffled once, and no total is ever stored or copied.
+3. The answers meet their chunk, which then knows the total of every key it holds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,36 +22,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.batches import (
-    chunks_of,
-    find_sorted,
-    flat_values,
-    lists_of,
-    offsets_of,
-    release_memory,
-    run_starts,
-)
-from furrow.llm.tables import Stored, release_shuffles, store, store_at
-from furrow.operators.joins import union_sources
+from furrow.llm.batches import chunks_of, flat_values, offsets_of, release_memory, run_starts
+from furrow.llm.tables import Stored, store, store_at
 from furrow.workspace import scratch_path, scratch_scope
 
 KEYS_PER_RANGE = 500_000
-CHUNKS_PER_LOOKUP = 50_000
 
-# ``keys`` are relative to the start of their range; ``counts`` holds all columns of each in turn.
-_ARRAYS = "key_range bigint, keys array<{}>, counts array<bigint>"
+CHUNK_ROW = "documents binary, gaps binary, counts binary, n_keys bigint"
+
+# Turns a chunk of documents into what must be kept of it, and its tally.
+Count = Callable[[pa.RecordBatch], tuple[pa.RecordBatch, "Tally"]]
+# Turns what was kept into results, given a row of totals for each key of the tally, in order.
+Finish = Callable[[pa.RecordBatch, np.ndarray], pa.Table]
 
 
 class Tally(NamedTuple):
-    """Distinct keys in rising order, and a row of counts for each. Column 0 counts all uses."""
+    """Distinct keys in rising order, and a row of counts for each."""
 
     keys: np.ndarray
     counts: np.ndarray
 
-    def of(self, keys: np.ndarray) -> np.ndarray:
-        """The counts of the given keys; zeros for those that the tally lacks."""
-        return np.pad(self.counts, ((0, 1), (0, 0)))[find_sorted(self.keys, keys)]
-
 
 def add_up(keys: np.ndarray, counts: np.ndarray) -> Tally:
     """Sum the rows of ``counts`` that have the same key."""
@@ -61,136 +51,122 @@ def add_up(keys: np.ndarray, counts: np.ndarray) -> Tally:
 
 
 def map_with_totals(
-    docs: DataFrame,
-    count: Callable[[pa.RecordBatch], tuple[pa.RecordBatch, Tally]],
-    finish: Callable[[pa.RecordBatch, np.ndarray], pa.Table],
-    schema: str,
-    key_bits: int,
-    columns: int = 1,
-    wide_keys: bool = False,
-    turns: int = 1,
+    docs: DataFrame, count: Count, finish: Finish, schema: str, key_bits: int
 ) -> Stored:
-    """Sum the tallies of all chunks of ``docs``, and store each ``finish(kept, totals)``.
+    """Sum the one-column tallies of all chunks of ``docs``, and store what ``finish`` returns."""
+    result_path = scratch_path(docs.sparkSession, "counted")
+    with scratch_scope(docs.sparkSession):
+        chunks = store(numbered(count_chunks(docs, count)), "chunks")
+        return store_at(with_totals(chunks, finish, schema, key_bits), result_path)
 
-    ``count(chunk)`` returns what must be ``kept`` of a chunk, and its tally. Keys must be spread
-    evenly below ``2 ** key_bits``, with ``columns`` counts each. ``totals`` has a row for each key
-    of the chunk's tally, in order; it is zero for a key that the whole corpus uses just once.
 
-    ``wide_keys`` travel in 64 bits instead of 32, so that a sparse key space needs no more ranges
-    than its keys fill. The ranges are served in ``turns``, each of which shuffles only its share.
-    """
-    spark = docs.sparkSession
-    result_path = scratch_path(spark, "counted")
-    with scratch_scope(spark):
-        kept_path = scratch_path(spark, "kept")
-        answer_paths = [scratch_path(spark, "answers") for _ in range(turns)]
-        # The tallies are as large as the texts, so they go before the last shuffle begins.
-        with scratch_scope(spark):
-            chunks = store(_counted_chunks(docs, count), "chunks")
-            ranges = chunks.total("n_keys") // KEYS_PER_RANGE + 1
-            span = min(2**key_bits // ranges + 1, 2**62 if wide_keys else 2**31)
-            lookups = chunks.count // CHUNKS_PER_LOOKUP + 1
-            turns, answers = min(turns, ranges), []
-            for turn, path in enumerate(answer_paths[:turns]):
-                arrays = partial(_arrays, chunks.rows, span, turn, turns)
-                totals = store(_totals(arrays(with_counts=True), span, columns), "totals")
-                release_shuffles(spark)
-                answered = _answers(arrays(with_counts=False), totals.rows, lookups, columns)
-                answers.append(store_at(answered, path).rows)
-                release_shuffles(spark)
-            kept = store_at(chunks.rows.select("chunk", "documents"), kept_path)
-        release_shuffles(spark)
-
-        def finish_chunk(chunk: pa.Table, answered: pa.Table) -> pa.Table:
-            counts = flat_values(answered.sort_by("key_range")["counts"])
-            finished = finish(_unpack(chunk["documents"][0]), counts.reshape(-1, columns))
-            release_memory()
-            return finished
+def count_chunks(docs: DataFrame, count: Count) -> DataFrame:
+    """One :func:`chunk_row` for each chunk of ``docs``."""
 
-        met = kept.rows.groupBy("chunk").cogroup(union_sources(*answers).groupBy("chunk"))
-        result = store_at(met.applyInArrow(finish_chunk, schema), result_path)
-    release_shuffles(spark)
-    return result
+    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (chunk_row(*count(chunk)) for chunk in chunks_of(batches))
 
+    return docs.mapInArrow(count_all, CHUNK_ROW)
 
-def _counted_chunks(docs: DataFrame, count: Callable) -> DataFrame:
-    def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks_of(batches):
-            kept, (keys, counts) = count(chunk)
-            gaps = pa.record_batch({"gap": np.diff(keys, prepend=0)})
-            flat_counts = pa.record_batch({"count": counts.ravel()})
-            packed = [[_pack(part)] for part in (kept, gaps, flat_counts)]
-            yield pa.record_batch([*packed, [len(keys)]], ["documents", "gaps", "counts", "n_keys"])
 
-    schema = "documents binary, gaps binary, counts binary, n_keys bigint"
-    chunks = docs.mapInArrow(count_chunks, schema)
-    return chunks.withColumn("chunk", F.monotonically_increasing_id())
+def chunk_row(kept: pa.RecordBatch, tally: Tally) -> pa.RecordBatch:
+    """A chunk and its tally, compressed into one ``CHUNK_ROW``."""
+    gaps = pa.record_batch({"gap": np.diff(tally.keys, prepend=0)})
+    counts = pa.record_batch({"count": tally.counts.ravel().astype(np.int32)})
+    packed = [[_pack(part)] for part in (kept, gaps, counts)]
+    return pa.record_batch([*packed, [len(gaps)]], ["documents", "gaps", "counts", "n_keys"])
 
 
-def _key_types(span: int) -> tuple[type, str]:
-    return (np.int32, "int") if span <= 2**31 else (np.int64, "bigint")
+def numbered(chunk_rows: DataFrame) -> DataFrame:
+    """Give each row a ``chunk`` number, which holds once the rows are stored."""
+    return chunk_rows.withColumn("chunk", F.monotonically_increasing_id())
 
 
-def _arrays(chunks: DataFrame, span: int, turn: int, turns: int, with_counts: bool) -> DataFrame:
-    """One row for each chunk and each of the turn's ranges of ``span`` keys in which it has any."""
-    dtype, sql_type = _key_types(span)
+def with_totals(
+    chunks: Stored,
+    finish: Finish,
+    schema: str,
+    key_bits: int,
+    columns: int = 1,
+    extra: DataFrame | None = None,
+) -> DataFrame:
+    """What ``finish`` makes of each of the :func:`numbered` chunks and the totals of its keys.
+
+    Keys must be spread evenly below ``2 ** key_bits``, with ``columns`` counts each. ``extra`` adds
+    an array of ``counts`` to the totals of each ``key`` in it, which some chunk must have.
+    """
+    span = 2**key_bits // (chunks.total("n_keys") // KEYS_PER_RANGE + 1) + 1
+    arrays = _arrays(chunks.rows, span)
+    if extra is not None:
+        entries = F.collect_list(F.struct((F.col("key") % span).alias("key"), "counts"))
+        by_range = extra.groupBy(F.expr(f"key DIV {span} AS key_range")).agg(entries.alias("all"))
+        keys = F.col("all.key").cast(arrays.schema["keys"].dataType).alias("keys")
+        added = by_range.select("key_range", keys, F.flatten("all.counts").alias("counts"))
+        arrays = arrays.unionByName(added, allowMissingColumns=True)
+    answers = store(_answers(arrays, columns), "answers").rows
+
+    def finish_chunk(chunk: pa.Table, answered: pa.Table) -> pa.Table:
+        counts = flat_values(answered.sort_by("key_range")["counts"])
+        finished = finish(_unpack(chunk["documents"][0]), counts.reshape(-1, columns))
+        release_memory()
+        return finished
+
+    kept = chunks.rows.select("chunk", "documents").groupBy("chunk")
+    return kept.cogroup(answers.groupBy("chunk")).applyInArrow(finish_chunk, schema)
+
+
+def _arrays(chunks: DataFrame, span: int) -> DataFrame:
+    """A row for each chunk and range of ``span`` keys, with ``keys`` counted from its start."""
+    dtype, key_type = (np.int32, "int") if span <= 2**31 else (np.int64, "bigint")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk, gaps, *packed_counts in zip(*batch.columns):
+            for chunk, gaps, packed_counts in zip(*batch.columns):
                 keys = np.cumsum(_unpack(gaps)["gap"].to_numpy())
-                if not len(keys):
-                    continue
-                counts = _unpack(*packed_counts)["count"] if with_counts else pa.array([], "int64")
-                starts = run_starts(keys // span)
+                counts = _unpack(packed_counts)["count"]
+                ranges, within = np.divmod(keys, span)
+                starts = run_starts(ranges)
                 offsets = np.append(starts, len(keys))
                 arrays = {
                     "chunk": pa.repeat(chunk, len(starts)),
-                    "key_range": keys[starts] // span,
-                    "keys": pa.ListArray.from_arrays(offsets, (keys % span).astype(dtype)),
+                    "key_range": ranges[starts],
+                    "keys": pa.ListArray.from_arrays(offsets, within.astype(dtype)),
                     "counts": pa.ListArray.from_arrays(offsets * len(counts) // len(keys), counts),
                 }
-                yield pa.record_batch(arrays).filter(arrays["key_range"] % turns == turn)
-
-    needed = chunks.select("chunk", "gaps", *["counts"] * with_counts)
-    return needed.mapInArrow(split, f"chunk bigint, {_ARRAYS.format(sql_type)}")
+                yield pa.record_batch(arrays)
+            release_memory()
 
+    schema = f"chunk bigint, key_range bigint, keys array<{key_type}>, counts array<int>"
+    return chunks.where("n_keys > 0").select("chunk", "gaps", "counts").mapInArrow(split, schema)
 
-def _totals(arrays: DataFrame, span: int, columns: int) -> DataFrame:
-    dtype, sql_type = _key_types(span)
 
-    def add_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = Tally(np.empty(0, dtype), np.empty((0, columns), np.int64))
+def _answers(arrays: DataFrame, columns: int) -> DataFrame:
+    def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            total = add_up(*map(np.concatenate, zip(total, _tally_of(batch, columns))))
-        repeated = total.counts[:, 0] > 1
-        row = {
-            "key_range": batch["key_range"][:1],
-            "keys": lists_of([total.keys[repeated]], dtype),
-            "counts": lists_of([total.counts[repeated].ravel()], np.int64),
-        }
-        yield pa.record_batch(row)
-        release_memory()
-
-    by_range = arrays.drop("chunk").groupBy("key_range")
-    return by_range.applyInArrow(add_range, _ARRAYS.format(sql_type))
-
-
-def _answers(questions: DataFrame, totals: DataFrame, lookups: int, columns: int) -> DataFrame:
-    def answer(asked: pa.Table, total: pa.Table) -> pa.Table:
-        counts = _tally_of(total, columns).of(flat_values(asked["keys"])).ravel()
-        offsets = offsets_of(pc.list_value_length(asked["keys"]).to_numpy()) * columns
-        answered = asked.select(["chunk", "key_range"])
-        return answered.append_column("counts", pa.ListArray.from_arrays(offsets, counts))
-
-    salted = questions.withColumn("salt", F.pmod(F.hash("chunk"), F.lit(lookups)))
-    copied = totals.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(lookups - 1))))
-    met = salted.groupBy("key_range", "salt").cogroup(copied.groupBy("key_range", "salt"))
-    return met.applyInArrow(answer, "chunk bigint, key_range bigint, counts array<bigint>")
-
+            starts = run_starts(2 * batch["key_range"].to_numpy() + batch["asks"].to_numpy())
+            yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs in groupby(runs_of(batches), lambda run: run["key_range"][0]):
+            total = Tally(np.empty(0, np.int32), np.empty((0, columns), np.int32))
+            for run in runs:
+                keys = flat_values(run["keys"])
+                if run["asks"][0].as_py():
+                    counts = total.counts[np.searchsorted(total.keys, keys)].ravel()
+                    offsets = offsets_of(pc.list_value_length(run["keys"]).to_numpy()) * columns
+                    lists = pa.ListArray.from_arrays(offsets, counts)
+                    yield run.select(["chunk", "key_range"]).append_column("counts", lists)
+                else:
+                    more = keys, flat_values(run["counts"]).reshape(-1, columns)
+                    total = add_up(*map(np.concatenate, zip(total, more)))
+            release_memory()
 
-def _tally_of(arrays: pa.Table | pa.RecordBatch, columns: int) -> Tally:
-    return Tally(flat_values(arrays["keys"]), flat_values(arrays["counts"]).reshape(-1, columns))
+    # The rows are doubled after the shuffle, where Spark's sort can spill them.
+    twice = arrays.repartition("key_range").selectExpr(
+        "chunk", "key_range", "keys", "stack(2, 0, counts, 1, NULL) AS (asks, counts)"
+    )
+    ordered = twice.where("asks = 0 OR chunk IS NOT NULL").sortWithinPartitions("key_range", "asks")
+    return ordered.mapInArrow(answer, "chunk bigint, key_range bigint, counts array<bigint>")
 
 
 def _pack(batch: pa.RecordBatch) -> bytes:

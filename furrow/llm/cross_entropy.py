@@ -21,13 +21,23 @@ from pyspark.sql import functions as F
 from furrow.llm.batches import (
     chunks_of,
     hash_words,
+    in_small_batches,
     offsets_of,
     plain_words,
     run_starts,
     utf8_texts,
 )
-from furrow.llm.counting import Tally, add_up, map_with_totals
-from furrow.llm.tables import store, store_at
+from furrow.llm.counting import (
+    CHUNK_ROW,
+    Tally,
+    add_up,
+    chunk_row,
+    count_chunks,
+    numbered,
+    with_totals,
+)
+from furrow.llm.tables import in_session, releasing_shuffles, store, store_at
+from furrow.operators.ranking import running_total
 from furrow.workspace import scratch_path, scratch_scope
 
 # After any word, the unigram model weighs as much as this many observed bigrams.
@@ -38,12 +48,10 @@ MIN_TARGET_USES = 2
 # The columns of all counts.
 BACKGROUND, TARGET = 0, 1
 
-_KEY_BITS = 62
+_WORD_HASH_BITS = 62
 _ODD_MULTIPLIER = 0x1E3779B97F4A7C15
-# Hashes of no word, for the start of a text, the unknown word and any word at all.
-_START, _UNKNOWN, _ANY = hash_words([b"^", b"?", b"*"]).view(np.int64)
-# ``text`` holds the 8-byte hashes of the tokens.
-_HASHED = "doc_id bigint, is_target boolean, n_tokens bigint, text binary"
+# The ids of the unknown word, the start of a text and any word at all. Known words follow.
+_UNKNOWN, _START, _ANY, _FIRST_WORD = range(4)
 _SCORES = (
     "doc_id bigint, is_target boolean, n_tokens bigint, target_loss double, background_loss double"
 )
@@ -58,45 +66,57 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFram
 
     As in the paper, the vocabulary holds every word that occurs twice in the target, at any corpus
     size, and the others are counted and scored as one unknown word. The vocabulary and all counts
-    stay distributed, under 62-bit hashes.
+    stay distributed. Words are told apart by 62-bit hashes, and bigrams by their words' ids.
 
     A null text or one without words has 0 tokens and null losses. Without any target words the
     score is null. Each repeated row is counted and scored. A null id is never in the target.
-    Columns other than ``doc_id`` and ``text`` are ignored.
+    Texts of any length are scored whole, an empty table gives no rows, and columns other than
+    ``doc_id`` and ``text`` are ignored.
     """
-    chosen = store(target_ids.selectExpr("doc_id", "true AS is_target").distinct(), "target")
-    marked = docs.select("doc_id", "text").join(chosen.join_side(16), "doc_id", "left")
-    marked = marked.fillna({"is_target": False})
-
-    result_path = scratch_path(docs.sparkSession, "losses")
-    with scratch_scope(docs.sparkSession):
-        with_totals = partial(map_with_totals, key_bits=_KEY_BITS, columns=2, wide_keys=True)
-        hashed = with_totals(marked, _count_words, _pool_unknown_words, _HASHED)
-        tokens = [hashed.total("n_tokens"), hashed.total(F.expr("n_tokens * int(is_target)"))]
-        sizes = _Sizes(_vocabulary_size(marked.where("is_target")), np.array(tokens))
-        scored = with_totals(hashed.rows, _count_ngrams, partial(_losses, sizes), _SCORES, turns=4)
-        losses = store_at(scored.rows, result_path)
-    return losses.rows.withColumn("score", F.expr("target_loss - background_loss"))
+    spark = docs.sparkSession
+    result_path = scratch_path(spark, "losses")
+    with scratch_scope(spark):
+        counted_path = scratch_path(spark, "bigrams")
+        with scratch_scope(spark):
+            chosen = store(target_ids.selectExpr("doc_id", "true is_target").distinct(), "target")
+            texts = releasing_shuffles(in_small_batches(docs.select("doc_id", "text")))
+            marked = texts.join(chosen.join_side(16), "doc_id", "left").fillna({"is_target": False})
+            known = store(_vocabulary(marked.where("is_target")), "vocabulary")
+            keys = _Keys(known.count)
+            # Chunks count nothing here, so the total of a word is its id, or else the unknown one.
+            words = store(numbered(count_chunks(marked, _tokenize)), "words")
+            count = partial(_count_ngrams, keys)
+            counted = with_totals(words, count, CHUNK_ROW, _WORD_HASH_BITS, extra=known.rows)
+            counted = store_at(numbered(counted), counted_path)
+        scored = with_totals(counted, partial(_losses, keys), _SCORES, keys.bits, columns=2)
+        losses = store_at(scored, result_path).rows
+    return in_session(losses, spark).withColumn("score", F.expr("target_loss - background_loss"))
+
+
+class _Keys(NamedTuple):
+    """Gives each pair of ids a key of its own, spread evenly below ``2 ** bits``."""
 
+    vocabulary: int
 
-class _Sizes(NamedTuple):
-    """The number of known words, and of tokens in the background and in the target."""
+    @property
+    def bits(self) -> int:
+        return 2 * (self.vocabulary + _FIRST_WORD).bit_length()
 
-    vocabulary: int
-    tokens: np.ndarray
+    def of(self, before: np.ndarray | int, word: np.ndarray | int) -> np.ndarray:
+        return (before << self.bits // 2 | word) * _ODD_MULTIPLIER & 2**self.bits - 1
 
 
 class _Bigrams(NamedTuple):
     """For each token of a chunk: its row, the token before, and what it adds to each model.
 
-    Tokens are positions in ``hashes``, which holds the chunk's distinct words and then the start.
+    Tokens are positions in ``ids``, which holds the chunk's distinct words and then the start.
     """
 
     owners: np.ndarray
     previous: np.ndarray
     tokens: np.ndarray
     weights: np.ndarray
-    hashes: np.ndarray
+    ids: np.ndarray
 
     @classmethod
     def of(cls, tokenized: pa.RecordBatch) -> _Bigrams:
@@ -107,16 +127,16 @@ class _Bigrams(NamedTuple):
         previous[run_starts(owners)] = len(coded.dictionary)
         in_target = tokenized["is_target"].to_numpy(zero_copy_only=False)[owners]
         weights = np.column_stack([np.ones_like(in_target), in_target])
-        hashes = np.append(coded.dictionary.to_numpy(), _START)
-        return cls(owners, previous, tokens, weights, hashes)
+        return cls(owners, previous, tokens, weights, np.append(coded.dictionary, _START))
 
-    def events(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For words, contexts and pairs in turn: their keys, and each token's place among them."""
-        pairs = pa.array(_keys(self.hashes[self.previous], self.hashes[self.tokens]))
+    def events(self, keys: _Keys) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For all tokens, words, contexts and pairs: keys, and each token's place among them."""
+        pairs = pa.array(keys.of(self.ids[self.previous], self.ids[self.tokens]))
         pairs = pairs.dictionary_encode()
         return [
-            (_keys(_ANY, self.hashes), self.tokens),
-            (_keys(self.hashes, _ANY), self.previous),
+            (keys.of(_ANY, np.array([_ANY])), np.zeros_like(self.tokens)),
+            (keys.of(_ANY, self.ids), self.tokens),
+            (keys.of(self.ids, _ANY), self.previous),
             (pairs.dictionary.to_numpy(), pairs.indices.to_numpy()),
         ]
 
@@ -126,77 +146,70 @@ class _Bigrams(NamedTuple):
         return np.column_stack([np.bincount(subset, minlength=size) for subset in subsets])
 
 
-def _keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return np.multiply(before, _ODD_MULTIPLIER) + word & (2**_KEY_BITS - 1)
+def _word_hashes(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text starts among the hashes of all words of a chunk, and those hashes."""
+    texts = [hash_words(plain_words(text)) for text in utf8_texts(chunk)]
+    hashes = np.concatenate(texts).view(np.int64) & 2**_WORD_HASH_BITS - 1
+    return offsets_of([len(words) for words in texts]), hashes
 
 
-def _tokenized(chunk: pa.RecordBatch, hashes: list[np.ndarray]) -> pa.RecordBatch:
-    coded = pa.array(np.concatenate(hashes).view(np.int64)).dictionary_encode()
-    tokens = pa.ListArray.from_arrays(offsets_of([len(words) for words in hashes]), coded)
-    return chunk.drop_columns("text").append_column("tokens", tokens)
-
-
-def _count_words(chunk: pa.RecordBatch) -> tuple[pa.RecordBatch, Tally]:
-    tokenized = _tokenized(chunk, [hash_words(plain_words(text)) for text in utf8_texts(chunk)])
-    bigrams = _Bigrams.of(tokenized)
-    keys = _keys(_ANY, bigrams.hashes)
-    return tokenized, add_up(keys, bigrams.counts(bigrams.tokens, len(keys)))
-
+def _vocabulary(target: DataFrame) -> DataFrame:
+    """The hash of each known word as ``key``, and its id as the only one of its ``counts``."""
 
-def _vocabulary_size(target: DataFrame) -> int:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tally in map(_count_words, chunks_of(batches)):
-            yield pa.record_batch([tally.keys, tally.counts[:, TARGET]], ["word", "uses"])
+        for _, hashes in map(_word_hashes, chunks_of(batches)):
+            yield pa.record_batch([*np.unique(hashes, return_counts=True)], ["key", "uses"])
 
-    uses = target.mapInArrow(count_words, "word bigint, uses bigint")
-    totals = uses.groupBy("word").agg(F.sum("uses").alias("uses"))
-    return totals.where(F.col("uses") >= MIN_TARGET_USES).count()
+    uses = target.mapInArrow(count_words, "key bigint, uses bigint").groupBy("key")
+    known = uses.agg(F.sum("uses").alias("uses")).where(F.col("uses") >= MIN_TARGET_USES)
+    placed = running_total(store(known.select("key"), "known").rows, [], ["key"])
+    return placed.selectExpr("key", f"array(int(before + {_FIRST_WORD})) AS counts")
 
 
-def _pool_unknown_words(chunk: pa.RecordBatch, totals: np.ndarray) -> pa.Table:
-    bigrams = _Bigrams.of(chunk)
-    _, rows = np.unique(_keys(_ANY, bigrams.hashes), return_inverse=True)
-    pooled = np.where(totals[rows, TARGET] >= MIN_TARGET_USES, bigrams.hashes, _UNKNOWN)
-    lengths = np.bincount(bigrams.owners, minlength=len(chunk))
-    texts = np.split(pooled[bigrams.tokens], offsets_of(lengths)[1:-1])
-    return pa.table(
-        {
-            "doc_id": chunk["doc_id"].cast(pa.int64()),
-            "is_target": chunk["is_target"],
-            "n_tokens": lengths,
-            "text": pa.array([text.tobytes() for text in texts], pa.binary()),
-        }
-    )
+def _tokenize(chunk: pa.RecordBatch) -> tuple[pa.RecordBatch, Tally]:
+    """The chunk with each word as its place among the keys of a tally without counts."""
+    starts, hashes = _word_hashes(chunk)
+    coded = pa.array(hashes).dictionary_encode()
+    keys, places = np.unique(coded.dictionary, return_inverse=True)
+    tokens = pa.ListArray.from_arrays(starts, places.astype(np.int32)[coded.indices.to_numpy()])
+    tokenized = chunk.drop_columns("text").append_column("tokens", tokens)
+    return tokenized, Tally(keys, np.full((len(keys), 1), _UNKNOWN))
+
 
+def _count_ngrams(keys: _Keys, tokenized: pa.RecordBatch, word_ids: np.ndarray) -> pa.Table:
+    ids, places = np.unique(word_ids[:, 0], return_inverse=True)
+    words = tokenized["tokens"]
+    coded = pa.DictionaryArray.from_arrays(places.astype(np.int32)[words.values.to_numpy()], ids)
+    tokens = pa.ListArray.from_arrays(words.offsets, coded)
+    tokenized = tokenized.drop_columns("tokens").append_column("tokens", tokens)
 
-def _count_ngrams(chunk: pa.RecordBatch) -> tuple[pa.RecordBatch, Tally]:
-    tokenized = _tokenized(chunk, [np.frombuffer(text, np.int64) for text in utf8_texts(chunk)])
     bigrams = _Bigrams.of(tokenized)
-    counted = [(keys, bigrams.counts(places, len(keys))) for keys, places in bigrams.events()]
-    return tokenized, add_up(*map(np.concatenate, zip(*counted)))
+    counted = [(own, bigrams.counts(places, len(own))) for own, places in bigrams.events(keys)]
+    return pa.table(chunk_row(tokenized, add_up(*map(np.concatenate, zip(*counted)))))
 
 
-def _losses(sizes: _Sizes, chunk: pa.RecordBatch, totals: np.ndarray) -> pa.Table:
+def _losses(keys: _Keys, chunk: pa.RecordBatch, totals: np.ndarray) -> pa.Table:
     bigrams = _Bigrams.of(chunk)
     owners, weights = bigrams.owners, bigrams.weights
     lengths = np.bincount(owners, minlength=len(chunk))
-    keys, places = zip(*bigrams.events())
-    _, rows = np.unique(np.concatenate(keys), return_inverse=True)
-    starts = offsets_of([len(of_kind) for of_kind in keys])
-    words, contexts, pairs = (rows[start + at] for start, at in zip(starts, places))
+    own_keys, places = zip(*bigrams.events(keys))
+    _, rows = np.unique(np.concatenate(own_keys), return_inverse=True)
+    starts = offsets_of([len(of_kind) for of_kind in own_keys])
+    _, words, contexts, pairs = (rows[start + at] for start, at in zip(starts, places))
+    all_tokens = totals[rows[0]]
 
     def elsewhere(rows: np.ndarray) -> np.ndarray:
         return np.maximum(totals[rows] - _uses_by_owner(owners, rows)[:, None] * weights, 0)
 
-    scale = sizes.tokens[TARGET] / np.maximum(sizes.tokens, 1)
-    other_tokens = sizes.tokens - lengths[owners, None] * weights
-    unigram = (scale * elsewhere(words) + 1) / (scale * other_tokens + sizes.vocabulary + 1)
+    scale = all_tokens[TARGET] / np.maximum(all_tokens, 1)
+    other_tokens = all_tokens - lengths[owners, None] * weights
+    unigram = (scale * elsewhere(words) + 1) / (scale * other_tokens + keys.vocabulary + 1)
     bigram = scale * elsewhere(pairs) + PRIOR_WEIGHT * unigram
     bigram /= scale * elsewhere(contexts) + PRIOR_WEIGHT
 
     def mean_loss(model: int) -> pa.Array:
         bits = np.bincount(owners, -np.log2(bigram[:, model]), len(chunk))
-        undefined = (lengths == 0) | (sizes.tokens[TARGET] == 0)
+        undefined = (lengths == 0) | (all_tokens[TARGET] == 0)
         return pa.array(bits / np.maximum(lengths, 1), mask=undefined)
 
     return pa.table(

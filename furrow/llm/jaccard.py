@@ -19,10 +19,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from furrow.llm.batches import hash_words, lists_of, offsets_of, run_starts, utf8_texts
+from furrow.llm.batches import (
+    hash_words,
+    in_small_batches,
+    lists_of,
+    offsets_of,
+    run_starts,
+    utf8_texts,
+)
 from furrow.llm.counting import Tally, map_with_totals
 from furrow.llm.linking import link_groups
-from furrow.llm.tables import DOCUMENT_KEY, Stored, beside_documents, keyed_texts, store, store_at
+from furrow.llm.tables import (
+    DOCUMENT_KEY,
+    beside_documents,
+    in_session,
+    keyed_texts,
+    releasing_shuffles,
+    store,
+    store_at,
+)
 from furrow.operators.joins import lookup_join
 from furrow.workspace import scratch_path, scratch_scope
 
@@ -47,9 +62,10 @@ def similarity_groups(docs: DataFrame, words: int = 5, threshold: float = 0.75)
 
     A text shorter than ``words`` is one shingle. A null or blank text has none and stays alone.
     Repeated rows are copies of each other. A null id takes part, but names a group only if it has
-    no other. Columns other than ``doc_id`` and ``text`` are ignored.
+    no other. Texts of any length are shingled whole, an empty table gives no rows, and columns
+    other than ``doc_id`` and ``text`` are ignored.
     """
-    groups = _groups(docs, words, threshold).rows
+    groups = _groups(docs, words, threshold)
     component = F.coalesce("first.doc_id", "doc_id").alias("component_id")
     return groups.select("doc_id", "n_shingles", component, "group_size")
 
@@ -61,7 +77,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.7
     Of rows with the same id and text any one stays. Rows without words all stay.
     """
     is_first = "first.doc_id <=> doc_id AND first.text_hash = text_hash AS stays"
-    grouped = _groups(docs, words, threshold).rows.where("group_size > 1")
+    grouped = _groups(docs, words, threshold).where("group_size > 1")
     verdicts = store(grouped.selectExpr(*DOCUMENT_KEY, is_first).distinct(), "verdicts")
     judged = beside_documents(docs, verdicts.join_side())
     firsts = judged.where("found.stays").select(
@@ -153,7 +169,7 @@ class _Profiler:
         )
 
 
-def _groups(docs: DataFrame, words: int, threshold: float) -> Stored:
+def _groups(docs: DataFrame, words: int, threshold: float) -> DataFrame:
     """Each row's key, ``n_shingles``, ``group_size`` and the key of its group's ``first`` row."""
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need a word at least, and the threshold must be in (0, 1].")
@@ -163,8 +179,9 @@ def _groups(docs: DataFrame, words: int, threshold: float) -> Stored:
     with scratch_scope(spark):
         text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         profiler = _Profiler(words, ratio, key_bits=text_bytes.bit_length() + 2)
+        texts = releasing_shuffles(in_small_batches(keyed_texts(docs)))
         profiles = map_with_totals(
-            keyed_texts(docs), profiler.count, profiler.profile, _PROFILE, profiler.key_bits
+            texts, profiler.count, profiler.profile, _PROFILE, profiler.key_bits
         ).rows
         linkable = profiles.where("set_digest IS NOT NULL")
 
@@ -186,7 +203,8 @@ def _groups(docs: DataFrame, words: int, threshold: float) -> Stored:
         alone = profiles.where("set_digest IS NULL").selectExpr(
             *DOCUMENT_KEY, "n_shingles", "1L AS group_size"
         )
-        return store_at(grouped.unionByName(alone, allowMissingColumns=True), result_path)
+        result = store_at(grouped.unionByName(alone, allowMissingColumns=True), result_path)
+    return in_session(result.rows, spark)
 
 
 def _least_overlap(size: str, other_size: str, ratio: Fraction) -> str:

@@ -8,6 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from furrow.session import sibling_session
 from furrow.workspace import scratch_path
@@ -54,18 +55,11 @@ def store_at(rows: DataFrame, path: str) -> Stored:
     return Stored(rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark drop the shuffle files of finished jobs now; it does so on garbage collection."""
-    # Spark holds on to its latest query, so a trivial one takes that place first.
-    spark.range(1, numPartitions=1).collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
     """The same rows under the settings of ``session``, as is everything derived from them."""
     # A union belongs to the session of its first side, which the optimiser then removes.
-    blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema)
-    return session.range(0).select(*blanks).limit(0).union(rows)
+    nothing = session.createDataFrame(to_arrow_schema(rows.schema).empty_table(), rows.schema)
+    return nothing.limit(0).union(rows)
 
 
 def releasing_shuffles(rows: DataFrame) -> DataFrame:

@@ -52,10 +52,9 @@ def brute_force(rows, target):
         }
 
 
-def test_counts_meet_across_many_chunks_ranges_and_lookups(spark, monkeypatch, no_broadcasts):
+def test_counts_meet_across_many_chunks_and_ranges(spark, monkeypatch, no_broadcasts):
     monkeypatch.setattr("furrow.llm.batches.CHUNK_BYTES", 2_000)
     monkeypatch.setattr("furrow.llm.counting.KEYS_PER_RANGE", 500)
-    monkeypatch.setattr("furrow.llm.counting.CHUNKS_PER_LOOKUP", 4)
     # Even documents use a small vocabulary, and half of them are the target.
     rows = [(n, " ".join(prose(n, 100, 20 if n % 2 == 0 else 300))) for n in range(80)]
     target = range(0, 80, 4)
