@@ -20,20 +20,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from furrow.functions.values import quoted
-from furrow.llm.batches import CHUNK_BYTES, chunks_of
-from furrow.llm.tables import store
+from furrow.llm.batches import CHUNK_BYTES, SMALL_BATCHES, chunks_of
+from furrow.llm.tables import in_session, store
 from furrow.llm.warc_format import (
     BLANK_LINE,
     format_record,
     frame_chunks,
     http_payload,
-    parse_fields,
+    split_records,
     whole_number,
 )
+from furrow.session import sibling_session
 
-# Files are cut where a line starts like a record. Content-Length tells whether one really does.
-_RECORD_START = b"WARC/1."
-_CUT = b"\n" + _RECORD_START
+# A file arrives in pieces that end where a line starts like a record. Only the Content-Lengths from
+# the file's start on tell whether one really does, so Spark must not split a file between tasks.
+_CUT = b"\nWARC/1."
+_WHOLE_FILES = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
 
 _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
@@ -58,6 +60,7 @@ _RECORD = pa.schema(
         "segment": pa.int64(),
         "total_length": pa.int64(),
         "problem": pa.string(),
+        "payload": pa.binary(),
         "content": pa.binary(),
     }
 )
@@ -77,6 +80,7 @@ def write_archives(
     ``min_revisit_bytes``, the rows with the smallest id are responses and the others revisits; a
     null id counts as the largest. URLs are percent-encoded where a header needs it, and a null URL
     is written as ``about:blank``. Each repeated row gets a record; other columns are ignored.
+    Pages of any size are written whole, and an empty table gives an archive without records.
     """
     if segment_bytes < 1 or chunk_bytes < 1:
         raise ValueError("Segments and chunks need one byte at least.")
@@ -112,14 +116,16 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     and one delivered twice counts once.
 
     A damaged record is kept, with a null payload and one of these problems: ``malformed``,
-    ``truncated``, ``missing_segment``, ``wrong_total_length`` or ``bad_http``. Spark splits large
-    plain files, so a record that quotes another archive across a split is reported as truncated;
-    gzipped files are read whole and have no such limit.
+    ``truncated``, ``missing_segment``, ``wrong_total_length`` or ``bad_http``. The records after it
+    are read as usual. Each file is streamed once, by one task. A logical record becomes one value,
+    so it may have up to 2 GB. A folder without records gives no rows.
     """
-    whole = _scan(spark, path, segmented=False).selectExpr(
-        *_DESCRIPTION, "1 AS n_segments", "content AS payload", "problem"
+    scan = _scan(sibling_session(spark, _WHOLE_FILES | SMALL_BATCHES), path)
+    records = in_session(store(scan, "records").rows, spark)
+    whole = records.where("origin_id IS NULL").selectExpr(
+        *_DESCRIPTION, "1 AS n_segments", "payload", "problem"
     )
-    return whole.unionByName(reassemble(_scan(spark, path, segmented=True)))
+    return whole.unionByName(reassemble(records.where("origin_id IS NOT NULL")))
 
 
 def reassemble(segments: DataFrame) -> DataFrame:
@@ -227,22 +233,19 @@ def _new_record_id() -> str:
     return f"<urn:uuid:{uuid.uuid4()}>"
 
 
-def _scan(spark: SparkSession, path: str, segmented: bool) -> DataFrame:
-    """Either the segments, or the whole records with their payloads, which need no shuffle."""
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    """Whole records with their ``payload``, and segments with their ``content``."""
     cut_files = spark.read.text(path, lineSep=_CUT.decode(), recursiveFileLookup=True)
-    pieces = cut_files.select(
-        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
-        F.col("value").cast("binary").alias("text"),
-    )
+    pieces = cut_files.selectExpr("_metadata.file_path", "binary(value) AS text")
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for chunk in chunks_of(batches) for row in zip(*chunk.to_pydict().values()))
         parsed, size = [], 0
-        for _, of_split in groupby(rows, itemgetter(0)):
-            for fields, block, problem in _records(map(itemgetter(1), of_split)):
-                if (_origin_id(fields) is not None) == segmented:
-                    parsed.append(_row(fields, block, problem))
-                    size += len(block) + 1_000
+        for _, of_file in groupby(rows, itemgetter(0)):
+            rejoined = (_CUT + piece if n else piece for n, (_, piece) in enumerate(of_file))
+            for fields, block, problem in split_records(rejoined):
+                parsed.append(_row(fields, block, problem))
+                size += len(block) + 1_000
                 if size >= CHUNK_BYTES:
                     yield pa.RecordBatch.from_pylist(parsed, _RECORD)
                     parsed, size = [], 0
@@ -251,22 +254,6 @@ def _scan(spark: SparkSession, path: str, segmented: bool) -> DataFrame:
     return pieces.mapInArrow(parse, from_arrow_schema(_RECORD))
 
 
-def _records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes, str | None]]:
-    """The fields, block and problem of each record in the consecutive pieces of a file."""
-    for piece in pieces:
-        head, separator, rest = piece.partition(BLANK_LINE)
-        fields = parse_fields(head)
-        length = whole_number(fields.get("content-length"))
-        if not separator or length is None or length < 0:
-            if piece.strip():
-                yield fields, b"", "malformed"
-            continue
-        block = bytearray(rest)
-        while len(block) < length and (more := next(pieces, None)) is not None:
-            block += _CUT + more
-        yield fields, bytes(block[:length]), "truncated" if len(block) < length else None
-
-
 def _origin_id(fields: dict[str, str]) -> str | None:
     """The id of the first segment of the record that a segment belongs to; else None."""
     if "warc-segment-number" not in fields:
@@ -292,5 +279,5 @@ def _row(fields: dict[str, str], block: bytes, problem: str | None) -> dict:
         "segment": whole_number(fields.get("warc-segment-number")),
         "total_length": whole_number(fields.get("warc-segment-total-length")),
         "problem": problem,
-        "content": content,
+        "payload" if origin_id is None else "content": content,
     }

@@ -1,14 +1,16 @@
-"""The bytes of one WARC 1.1 record, and of the HTTP response inside it."""
+"""The bytes of WARC 1.1 records, and of the HTTP responses inside them."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 CRLF = b"\r\n"
 BLANK_LINE = CRLF * 2
 
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
+_VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+_HEAD_END = re.compile(BLANK_LINE)
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
 
 
@@ -19,6 +21,56 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines]).encode() + BLANK_LINE + block
 
 
+def split_records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes, str | None]]:
+    """The fields, block and problem of each record in a file that arrives in pieces of any size.
+
+    A record must end in a blank line where its Content-Length says. If it does not, it is
+    ``truncated``, and the search goes on right after its header, so that it swallows no other.
+    """
+    data, problem = bytearray(), None
+
+    def read_more() -> bool:
+        data.extend((piece := next(pieces, None)) or b"")
+        return piece is not None
+
+    def find(pattern: re.Pattern, start: int = 0) -> int:
+        while not (match := pattern.search(data, start)):
+            start = max(len(data) - len(pattern.pattern), 0)
+            if not read_more():
+                return len(data)
+        return match.start()
+
+    while True:
+        start = find(_VERSION_LINE)
+        if data[:start].strip() and not problem:
+            yield {}, b"", "malformed"
+        del data[:start]
+        if not data:
+            return
+        head = bytes(data[: find(_HEAD_END)])
+        cut, body = _second_header(head), len(head) + len(BLANK_LINE)
+        fields = parse_fields(head[:cut])
+        length = whole_number(fields.get("content-length"))
+        if cut or length is None or length < 0:
+            problem = "truncated" if cut else "malformed"
+        else:
+            end = body + length
+            while len(data) < end + len(BLANK_LINE) and read_more():
+                pass
+            closes = len(data) >= end and BLANK_LINE.startswith(data[end : end + len(BLANK_LINE)])
+            problem = None if closes else "truncated"
+        yield fields, b"" if problem else bytes(data[body:end]), problem
+        del data[: cut or (body if problem else end)]
+
+
+def _second_header(head: bytes) -> int | None:
+    """Where the next record begins inside a header that was cut short."""
+    for line in _VERSION_LINE.finditer(head, 1):
+        if {"warc-type", "warc-record-id"} <= parse_fields(head[line.start() :]).keys():
+            return line.start()
+    return None
+
+
 def parse_fields(head: bytes) -> dict[str, str]:
     """The fields after the first line of a WARC or HTTP header, by their lower-cased names."""
     _, *lines = _FOLDED_LINE.sub(" ", head.decode(errors="replace")).split("\r\n")

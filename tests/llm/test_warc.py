@@ -1,17 +1,25 @@
 """WARC round trips, and archives written by hand. Pages and damage are made up for the tests."""
 
 import gzip
+import random
 import re
+from itertools import cycle, groupby
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from furrow.llm.warc import read_archives, resolve_revisits, write_archives
-from furrow.llm.warc_format import BLANK_LINE, format_record, frame_chunks, unframe_chunks
+from furrow.llm.warc_format import (
+    BLANK_LINE,
+    format_record,
+    frame_chunks,
+    split_records,
+    unframe_chunks,
+)
 from furrow.workspace import small_table
 from tests.llm.corpora import LONG_TEXT
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
 QUOTED_ARCHIVE = "x\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 1\r\n\r\ny\nWARC/1."
@@ -123,15 +131,56 @@ def test_scattered_segments_are_joined_and_damage_is_reported(spark, tmp_path):
     assert all((row["payload"] is None) == bool(row["problem"]) for row in found)
 
 
-def test_a_plain_archive_is_split_over_tasks(spark, tmp_path, settings):
+def test_a_plain_archive_reads_the_same_under_any_split_size(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "5000"})
-    blocks = {f"r{n}": CHUNKED + frame_chunks(b"%d" % n * n, 50) for n in range(1, 90)}
+    payloads = {f"r{n}": b"%d" % n * n for n in range(1, 90)} | {"q": QUOTED_ARCHIVE.encode() * 999}
+    blocks = {name: CHUNKED + frame_chunks(payload, 500) for name, payload in payloads.items()}
     (tmp_path / "a.warc").write_bytes(b"".join(map(record, blocks, blocks.values())))
     found = read_archives(spark, str(tmp_path)).select("record_id", "payload")
-    wanted = [{"record_id": f"r{n}", "payload": b"%d" % n * n} for n in range(1, 90)]
+    wanted = [{"record_id": name, "payload": payload} for name, payload in payloads.items()]
     assert_same_rows(found, wanted)
 
 
+def test_a_truncated_record_swallows_none_of_those_after_it(spark, tmp_path):
+    sound = b"".join(record(f"r{n}", CHUNKED + frame_chunks(b"%d" % n, 9)) for n in range(100))
+    (tmp_path / "a.warc").write_bytes(record("cut", b"x" * 9_000)[:-8_000] + sound)
+    records = read_archives(spark, str(tmp_path))
+    found = {row["record_id"]: row["problem"] or row["payload"] for row in rows_of(records)}
+    assert found == {"cut": "truncated"} | {f"r{n}": b"%d" % n for n in range(100)}
+    assert "Text" not in plan_of(records)
+
+
+@given(st.integers(10, 120), st.integers(1, 40))
+def test_a_record_may_be_cut_anywhere_and_arrive_in_any_pieces(kept, size):
+    data = record("a", b"1") + record("cut", b"x" * 999)[:kept] + record("b", b"2") + b"junk"
+    pieces = (data[start : start + size] for start in range(0, len(data), size))
+    found = [problem or block for _, block, problem in split_records(pieces)]
+    assert found == [b"1", "truncated", b"2", "malformed"]
+
+
+def test_shuffled_segments_equal_a_plain_reassembly(spark, tmp_path):
+    chance, delivered, sizes = random.Random(5), [], {}
+    for name in map(str, range(60)):
+        blocks = [chance.randbytes(chance.randrange(40)) for _ in range(chance.randint(2, 14))]
+        sizes[name] = len(blocks), sum(map(len, blocks))
+        for number, block in enumerate(blocks, 1):
+            delivered += [(name, number, block)] * chance.choice([1] * 20 + [0, 2])
+    chance.shuffle(delivered)
+    for file, (name, number, block) in zip(cycle("abc"), delivered):
+        fields = {"WARC-Record-ID" if number == 1 else "WARC-Segment-Origin-ID": name}
+        fields["WARC-Segment-Number"] = number
+        fields["WARC-Segment-Total-Length"] = sizes[name][1] if number == sizes[name][0] else None
+        with open(tmp_path / file, "ab") as archive:
+            archive.write(format_record(fields, block) + BLANK_LINE)
+
+    wanted = {}
+    for name, own in groupby(sorted(set(delivered)), lambda segment: segment[0]):
+        blocks = [block for *_, block in own]
+        wanted[name] = b"".join(blocks) if len(blocks) == sizes[name][0] else "missing_segment"
+    found = rows_of(read_archives(spark, str(tmp_path)))
+    assert {row["record_id"]: row["problem"] or row["payload"] for row in found} == wanted
+
+
 def test_no_pages(spark, tmp_path):
     write_archives(pages_of(spark, []), str(tmp_path / "out"))
     assert resolve_revisits(read_archives(spark, str(tmp_path / "out"))).isEmpty()
