@@ -3,8 +3,9 @@
 Every run of ``k`` words is hashed, and each window of hashes keeps its smallest (Schleimer,
 Wilkerson and Aiken, "Winnowing: local algorithms for document fingerprinting", 2003). The choice
 depends only on the words in the window, so a document and an item that share a whole window keep
-the same fingerprint in it. Only documents with such seeds are read again, to extend them word by
-word in both directions, which confirms a match and gives its span.
+the same fingerprint in it. Only documents with such seeds are read again, to extend each to the
+windows around it. Those are joined with the items' own by their words, so a phrase that many items
+and documents share pairs none of them unless a whole window matches.
 """
 
 from __future__ import annotations
@@ -40,7 +41,8 @@ def find_contamination(
     such words, as ``start`` and ``stop`` from 0) and the sorted ``item_ids`` that occur.
 
     A null text has no words. Repeated rows and null ids are judged like any other. An item with a
-    null id marks words but is not listed. Only the id and ``text`` of both tables are read.
+    null id marks words but is not listed. Only the id and ``text`` of both tables are read. Texts
+    of any length are searched whole. No documents give no rows, and no items give no hits.
     """
     findings = _findings(docs, benchmark, window, gram)
     listed_bytes = F.octet_length(F.col("item_ids").cast("string"))
@@ -91,6 +93,17 @@ def _in_context(marked: DataFrame, reach: int) -> DataFrame:
     return marked.selectExpr(*others, f"inline(transform(marks, mark -> {context}))")
 
 
+def _extended(seeds: DataFrame, gram: int) -> DataFrame:
+    """A row for each ``run`` of ``needed`` words that begins ``lead`` words before a seed."""
+    leads = F.expr(f"explode(sequence(0, greatest(needed - {gram}, 0)))")
+    words = "reverse(slice(behind, 1, lead)) || slice(ahead, 1, needed - lead)"
+    return (
+        seeds.withColumn("lead", leads)
+        .where("size(behind) >= lead AND size(ahead) >= needed - lead")
+        .withColumn("run", F.expr(f"array_join({words}, ' ')"))
+    )
+
+
 def _findings(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> Stored:
     """The key, ``spans`` and ``item_ids`` of the contaminated documents."""
     if window < 1 or gram < 1:
@@ -99,18 +112,14 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
     result_path = scratch_path(spark, "contamination")
     with scratch_scope(spark):
         passages = store(_passages(benchmark, window, gram), "passages")
-        context = F.concat("item_ahead", "item_behind")
-        row_bytes = 96 + 16 * F.size(context) + F.octet_length(F.array_join(context, ""))
+        lengths = store(passages.rows.select("fingerprint", "needed").distinct(), "lengths")
+        runs = store(_extended(passages.rows, gram).select("run", "item_id").distinct(), "runs")
         seeded = _in_context(_seeded(docs, passages, gram), window)
-        seeds = seeded.join(passages.join_side(row_bytes), "fingerprint")
-        extended = seeds.withColumns(
-            {
-                "start": F.col("position") - _common_length("behind", "item_behind", window),
-                "stop": F.col("position") + _common_length("ahead", "item_ahead", window),
-            }
+        extended = _extended(seeded.join(lengths.join_side(), "fingerprint"), gram).selectExpr(
+            *DOCUMENT_KEY, "run", "position - lead AS start", "position - lead + needed AS stop"
         )
-        found = extended.where("stop - start >= needed").groupBy(*DOCUMENT_KEY)
-        collected = found.agg(
+        hits = extended.join(runs.join_side(96 + F.octet_length("run")), "run")
+        collected = hits.groupBy(*DOCUMENT_KEY).agg(
             F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("pieces"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
@@ -146,17 +155,7 @@ def _passages(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
     items = items.withColumn("needed", F.least(F.size("words"), F.lit(window))).where("needed > 0")
     guarantee = F.array_max(F.filter(halves, lambda length: length <= F.col("needed")))
     marked = winnow(items.withColumn("guarantee", guarantee), gram)
-    passages = _in_context(marked, window).drop("position")
-    return passages.withColumnsRenamed({"ahead": "item_ahead", "behind": "item_behind"}).distinct()
-
-
-def _common_length(words: str, other_words: str, reach: int) -> Column:
-    """The number of leading words on which two arrays of at most ``reach`` words agree."""
-    first_difference = " ".join(
-        f"WHEN (get({words}, {i}) = get({other_words}, {i})) IS NOT TRUE THEN {i}"
-        for i in range(reach)
-    )
-    return F.expr(f"CASE {first_difference} ELSE {reach} END")
+    return _in_context(marked, window).drop("position").distinct()
 
 
 def _merge_pieces(collected: DataFrame) -> DataFrame:

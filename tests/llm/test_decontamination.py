@@ -65,6 +65,20 @@ def test_tied_hashes_and_short_items(spark, no_broadcasts, window, gram):
     assert_same_rows(found, list(brute_force(rows, items, window)))
 
 
+def test_a_shared_question_stem_pairs_no_document_with_any_item(spark, monkeypatch):
+    def counting(*arguments, **options):
+        joined_rows.append((joined := join(*arguments, **options)).count())
+        return joined
+
+    stem, joined_rows, join = prose("stem", 9), [], type(spark.range(0)).join
+    texts = [" ".join([f"a{n}", *stem, f"z{n}"]) for n in range(1_000)]
+    rows, items = list(enumerate(texts[:501])), list(enumerate(texts[500:]))
+    monkeypatch.setattr(type(spark.range(0)), "join", counting)
+    found = find_contamination(documents(spark, rows), benchmark_of(spark, items))
+    assert_same_rows(found, list(brute_force(rows, items)))
+    assert max(joined_rows) < 5 * len(rows)
+
+
 def test_odd_rows(spark, odd_documents):
     items = [(1, None), (2, "..."), (None, REPEATED_TEXT), (3, "ÖL öl"), (3, "ÖL öl"), (4, "öl öl")]
     items.append((5, LONG_TEXT[-200:]))
