@@ -25,7 +25,6 @@ from furrow.llm.batches import chunks_of, lists_of, release_memory
 from furrow.workspace import collect_bounded
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 LONGEST_NGRAM = 4
 FEATURE_BITS = 14
 # Besides each whole text, excerpts of so many words are learnt, to be right on short texts too.
@@ -67,14 +66,12 @@ def fit_language_model(labelled: DataFrame, max_documents: int = 4_000) -> Langu
 
     The sample is drawn by a hash of the text, in equal shares for all languages, so the model does
     not depend on partitioning. Rows with a null ``lang`` or without a letter teach nothing. If none
-    is left, the model knows no language.
+    is left, the model knows no language. There may be as many languages as ``max_documents``.
     """
     rows = labelled.select("lang", "text").dropna().where(F.col("text").rlike(_LETTER))
     rows = rows.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
     distinct_texts = rows.groupBy("lang").agg(F.count_distinct("draw"))
-    sizes = dict(collect_bounded(distinct_texts, MAX_LANGUAGES, "languages"))
-    if max_documents < len(sizes):
-        raise ValueError("max_documents must allow one document for each language.")
+    sizes = dict(collect_bounded(distinct_texts, max_documents, "languages, one for each document"))
     languages, codewords = sorted(sizes), make_codewords(len(sizes))
 
     examples = _examples(_sample(rows, sizes, max_documents // max(len(sizes), 1))).toArrow()
@@ -99,7 +96,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
     Only the whole ``text`` is used. A result is ambiguous if its score leads the next language's
     by less than ``min_lead``; an exact tie goes to the first language by name. A text that is null
     or has no letter is ``und`` with score 0, as is any text if the model knows no language.
-    Repeated rows and null ids are treated like any other.
+    Repeated rows, null ids and very long texts are treated like any other, further columns are
+    ignored, and an empty table gives no rows.
     """
     guessed = docs.select("doc_id", _guess(model).alias("guess"))
     ambiguous = (F.col("guess.score") > 0) & (F.col("guess.lead") < min_lead)

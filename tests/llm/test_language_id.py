@@ -1,6 +1,8 @@
 """Language identification on languages that are made up for the tests."""
 
+import math
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -69,6 +71,41 @@ def test_held_out_texts_of_any_length(spark, model):
     assert found.ambiguous.mean() < 0.02 and found.score.between(0, 1).all()
 
 
+def plain_prediction(model, text):
+    """Count n-grams, run every classifier and weigh every codeword, one number at a time."""
+    if not any(map(str.isalpha, text or "")):
+        return "und", 0.0
+    data, counts = f" {text.lower()} ".encode(), Counter()
+    ngrams = Counter(data[at : at + n] for n in (1, 2, 3, 4) for at in range(len(data) - n + 1))
+    for ngram, uses in ngrams.items():
+        code = 0
+        for byte in ngram:
+            code = (code + byte) * 0x9E3779B1 % 2**32
+        counts[code >> 32 - language_id.FEATURE_BITS] += uses
+    total = counts.total()
+    outputs = sum(model.weights[n].astype(float) * (c / total) ** 0.5 for n, c in counts.items())
+    beliefs = {
+        language: math.prod((1 + math.exp(-b * o)) ** (-2 * r) for b, r, o in zip(*code, outputs))
+        for language, *code in zip(model.languages, model.codewords, model.reliabilities)
+    }
+    return max(beliefs, key=beliefs.get), max(beliefs.values()) / sum(beliefs.values())
+
+
+def test_odd_and_mixed_texts_equal_a_plain_decoding(spark, model):
+    texts = [text for _, text in ODD_ROWS]
+    texts += [speak(a, 1, 4) + speak(b, 1, 3) for a, b in combinations(LANGUAGES, 2)]
+    for row in identify_languages(documents(spark, enumerate(texts)), model).collect():
+        language, score = plain_prediction(model, texts[row.doc_id])
+        assert (row.lang_pred, row.score) == (language, pytest.approx(score, abs=1e-4))
+
+
+def test_three_hundred_languages(spark):
+    names = [f"tongue{n}" for n in range(300)]
+    rows = [(name, speak(name, n)) for name in names for n in range(2)]
+    model = language_id.fit_language_model(labelled(spark, rows))
+    assert sum(model.predict(speak(name, "new"))[0] == name for name in names) > 290
+
+
 def test_the_whole_text_counts(model):
     assert model.predict(speak("lang1", 0, 500) + speak("lang2", 0, 50_000))[0] == "lang2"
 
