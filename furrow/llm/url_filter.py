@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from furrow.llm.tables import ascii_lower, store
 
-# Rules without a whole literal token are filed under this one, which every URL has.
+# Rules without a whole literal token are filed under this one, which every URL then gets.
 ANY_TOKEN = ""
 
 _AFTER_SCHEME = r"(?s)://([^/?#]*)([^?#]*)(.*)"
@@ -65,7 +65,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     ``kind`` and ``rule`` are null and the verdict is ``default``. The host runs from the first
     ``://`` to ``/``, ``?`` or ``#``, with A to Z lower-cased. A URL that is null or lacks ``://``
     has an empty host and path. Repeated rows and null ids are judged like any other, other columns
-    are ignored, and a rule with a null host, pattern or verdict never matches.
+    are ignored, and a rule with a null host, pattern or verdict never matches. URLs of any length
+    are matched whole, and an empty table gives no rows.
     """
     host, path, rest = (
         F.coalesce(F.regexp_extract("url", _AFTER_SCHEME, part), F.lit("")) for part in (1, 2, 3)
@@ -78,12 +79,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         F.concat(ascii_lower(host), path, rest).alias("address"),
     )
     tokens = F.regexp_extract_all(ascii_lower("address"), F.lit(_TOKEN), 0)
-    url_tokens = (
-        located.select("address")
-        .distinct()
-        .withColumn("token", F.explode(F.array_union(tokens, F.array(F.lit(ANY_TOKEN)))))
-    )
+    addresses = located.select("address").distinct()
+    url_tokens = addresses.withColumn("token", F.explode(F.array_distinct(tokens)))
     index = store(index_rules(rules, url_tokens), "url-rules")
+    if not index.rows.where(F.col("token") == ANY_TOKEN).isEmpty():
+        url_tokens = url_tokens.union(addresses.withColumn("token", F.lit(ANY_TOKEN)))
     rule_bytes = 96 + F.octet_length(F.concat("token", "rule", "verdict", "regex"))
 
     candidates = url_tokens.join(index.join_side(rule_bytes), "token")
