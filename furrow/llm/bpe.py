@@ -57,6 +57,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) ->
     With ``round_trip`` the ids are also ``decoded`` again, in the same task. A null text is empty
     and has no ids. Repeated rows and null ids are encoded like any other, and columns other than
     ``doc_id`` and ``text`` are ignored. The vocabulary is broadcast, so executors need no file.
+    Texts of any length are encoded whole, and an empty table gives no rows.
     """
     if any(bytes([byte]) not in vocabulary.ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for every byte.")

@@ -52,15 +52,15 @@ def mine_hard_negatives(
     """For each anchor and each of its best ``positives``, find its best ``negatives``.
 
     ``vectors`` has an integer ``vec_id``, a ``label`` and an array of integer ``weights``, and
-    ``is_anchor`` is a condition on those. A score is an inner product with the anchor. Positives are
-    other rows of its label. Negatives have another label and score within ``percent`` of the
+    ``is_anchor`` is a condition on those. A score is an inner product with the anchor. Positives
+    are other rows of its label. Negatives have another label and score within ``percent`` of the
     positive, limits included, so a positive below 0 has none. Returns ``anchor_id``,
     ``positive_id``, ``rank`` from 1, ``negative_id``, ``positive_score`` and ``negative_score``.
 
     Ties go to the smaller id. Rows with a null id, label or array take no part; null weights, and
     those beyond an array's end, are 0. Of rows that share an id, the first by label and weights
-    counts. An empty table gives no rows, and other columns are ignored. Vectors may have any length,
-    but weights so large that a score could exceed 64 bits are refused.
+    counts. An empty table gives no rows, and other columns are ignored. Vectors may have any
+    length, but weights so large that a score could exceed 64 bits are refused.
     """
     if positives < 1 or negatives < 1 or not 0 <= percent[0] < percent[1] <= 100:
         raise ValueError("Counts must be positive, and the percentages must rise within 0 to 100.")

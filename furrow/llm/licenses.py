@@ -68,7 +68,8 @@ def scan_licenses(
     ``stop`` from 0, and a ``score``: the share of the template's words found, ``min_score`` at
     least. Overlapping matches are all listed, by start. Words are runs of digits, letters and
     non-ASCII characters, with A to Z lower-cased. A null text has none. Repeated rows and null ids
-    are scanned like any other, and columns other than ``doc_id`` and ``text`` are ignored.
+    are scanned like any other, and columns other than ``doc_id`` and ``text`` are ignored. Texts of
+    any length are scanned whole, and an empty table gives no rows.
     """
     if not 0 < min_score <= 1:
         raise ValueError("min_score must be in (0, 1].")

@@ -31,7 +31,7 @@ def best_paths(replies: DataFrame, branches: int | None = 1) -> DataFrame:
     """The messages on each conversation's best ``branches`` paths, or with None, on all of them.
 
     ``replies`` has ``conv_id``, ``message_id``, ``parent_id`` and ``score``; other columns are
-    ignored. The result has a row for each path and message: ``conv_id``, the path's ``rank`` from 1,
+    ignored. There is a row for each path and message: ``conv_id``, the path's ``rank`` from 1,
     ``leaf_id`` and ``score``, then ``message_id`` and its ``depth`` from 0. A path's score is the
     mean of its messages'. Ties go to the longer path, then to the smaller leaf id.
 

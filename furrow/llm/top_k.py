@@ -59,7 +59,8 @@ def top_k(queries: DataFrame, documents: DataFrame, k: int = 10, block_size: int
     ignored. A query never finds a document of its own id, and ties go to the smaller id. Rows with
     a null id or null weights take no part; null weights within an array, and those beyond its end,
     are 0. A repeated document takes a rank for each copy, while queries with the same id share one
-    ranking. Weights so large that a score could exceed 64 bits are refused.
+    ranking. Weights so large that a score could exceed 64 bits are refused. Vectors may have any
+    length, and if either table is empty there are no rows.
     """
     if k < 1 or block_size < 1:
         raise ValueError("k and the block size must be positive.")
