@@ -8,7 +8,7 @@ Candidates meet on two kinds of pigeonhole block. SimHash blocks alone will not
 enough to survive one edit in five words are shared by a fixed share of all unrelated lines.
 
 1. Read as rings, similar lines have a whole run of words in common, as the edits leave too few gaps
-   for all runs to be short. A line is posted under its *anchors*, the runs with the lowest hashes.
+   for all runs to be short. A line is posted under its *anchors*, the few runs with low hashes.
 2. The lines under an anchor are compared with one hub, which joins families of near copies. Where a
    crowd remains, as around a stock passage, it is split by the blocks of the lines' SimHashes.
 3. Lines that still share a bucket are verified, unless their SimHashes lie too far apart.
@@ -33,7 +33,6 @@ from furrow.llm.tables import (
     releasing_shuffles,
     store,
     store_at,
-    using,
 )
 from furrow.llm.word_edits import within_edits
 from furrow.operators.joins import lookup_join
@@ -60,7 +59,7 @@ def dedupe_lines(
     inserted, deleted or replaced over the length of the longer line. The occurrence that stays is
     the first by ``doc_id`` (null last, ties by a hash of the text) and line number.
 
-    Equal lines are always found. With eight ``anchors``, so are about 97 in 100 pairs that lie right
+    Equal lines are always found. With about eight ``anchors`` each, so are 96 in 100 pairs right
     at the threshold, and nearly all closer ones. None posts a line under all its runs, which is
     several times the work and can miss a pair only in a crowd.
 
@@ -89,25 +88,14 @@ def drop_repeated_lines(
     return _judged(docs, min_similarity, anchors).where(has_words_left).select(*columns)
 
 
-def fingerprint_lines(
-    docs: DataFrame, min_similarity: float = 0.8, anchors: int | None = ANCHORS
-) -> DataFrame:
-    """Each line that has words: its place, normal form, two hashes, length and anchors."""
-    normalised = F.trim(F.regexp_replace(F.lower("text"), _UNTIDY_GAP, " "))
+def fingerprint_lines(docs: DataFrame) -> DataFrame:
+    """The document key, ``line_no``, normalised ``line`` and two hashes of each line with words."""
     return (
         _distinct_texts(docs)
         .select(*DOCUMENT_KEY, F.posexplode_outer(_lines("text")).alias("line_no", "text"))
-        .where(F.col("text").rlike(WORD.removesuffix("+")))
-        .withColumn("line", normalised)
-        .withColumn("hashes", F.transform(_words("line"), lambda word: F.xxhash64(word)))
-        .select(
-            *_PLACE,
-            "line",
-            F.xxhash64("line").alias("line_hash"),
-            F.hash("line").alias("second_hash"),
-            F.size("hashes").alias("n_words"),
-            _anchors(F.col("hashes"), _run_length(min_similarity), anchors).alias("anchors"),
-        )
+        .where(F.col("text").rlike(WORD))
+        .withColumn("line", F.trim(F.regexp_replace(F.lower("text"), _UNTIDY_GAP, " ")))
+        .selectExpr(*_PLACE, "line", "xxhash64(line) AS line_hash", "hash(line) AS second_hash")
     )
 
 
@@ -143,15 +131,15 @@ def _judged(docs: DataFrame, min_similarity: float, anchors: int | None) -> Data
     spark = docs.sparkSession
     result_path = scratch_path(spark, "removed-lines")
     with scratch_scope(spark):
-        texts = releasing_shuffles(docs.select("doc_id", "text"))
-        lines = fingerprint_lines(texts, min_similarity, anchors)
+        lines = fingerprint_lines(releasing_shuffles(docs.select("doc_id", "text")))
         lines = store(lines.withColumn("node", F.monotonically_increasing_id()), "lines").rows
         copied = lines.groupBy(_LINE_KEY).agg(_first_place(), F.count("*").alias("copies"))
         copied = store(copied.where("copies > 1"), "copied")
         counted = lines.join(copied.join_side(96), _LINE_KEY, "left").fillna({"copies": 1})
         is_later = F.isnotnull("first") & (_place() != F.col("first"))
 
-        groups = _similar_lines(counted.where(~is_later), lines, min_similarity)
+        posted = _shared_anchors(counted.where(~is_later), min_similarity, anchors)
+        groups = _similar_lines(posted, lines, min_similarity)
         members = lines.join(groups.join_side(), "node").select("component", *_PLACE)
         members = store(members, "members").rows
         earliest = members.groupBy("component").agg(_first_place())
@@ -179,8 +167,8 @@ def _with_mask(findings: DataFrame) -> DataFrame:
     return findings.withColumn("is_removed", F.expr(mask))
 
 
-def _similar_lines(distinct: DataFrame, lines: DataFrame, min_similarity: float) -> Stored:
-    """The ``node`` and ``component`` of each of the ``distinct`` lines that resembles another."""
+def _similar_lines(posted: DataFrame, lines: DataFrame, min_similarity: float) -> Stored:
+    """The ``node`` and ``component`` of each of the ``posted`` lines that resembles another."""
 
     def texts_of(nodes: DataFrame) -> DataFrame:
         wanted = store(nodes.distinct(), "wanted").join_side(16)
@@ -203,35 +191,51 @@ def _similar_lines(distinct: DataFrame, lines: DataFrame, min_similarity: float)
         is_link = within_edits(_words("of_a"), _words("of_b"), F.col("edits"))
         return pairs.where(is_link).select("a", "b")
 
-    details = ["node", "copies AS centrality", "n_words"]
-    anchored = distinct.selectExpr("explode(anchors) AS bucket", *details)
-    shared = store(anchored.groupBy("bucket").count().where("count > 1").drop("count"), "shared")
-    posted = store(anchored.join(shared.join_side(16), "bucket"), "posted").rows
     fingerprints = simhashes(texts_of(posted.select("node")), "node", _words("line"))
     postings = store(posted.join(fingerprints, "node"), "postings")
     return link_groups(postings, verify, pigeonhole_blocks("posting.simhash", seed="bucket"))
 
 
 def _run_length(min_similarity: float) -> int:
-    """In a ring, e edits leave e gaps at most, and one of them holds its share of the kept words."""
+    """In a ring, e edits leave e gaps at most, and one holds its share of the kept words."""
     kept = Fraction(f"{min_similarity:.6f}")
     return LONGEST_RUN if kept == 1 else min(math.ceil(kept / (1 - kept)), LONGEST_RUN)
 
 
-def _anchors(hashes: Column, run_length: int, anchors: int | None) -> Column:
-    """The lowest hashes of a ring's runs. A line shorter than a run can resemble no other."""
-    if not run_length:
-        return F.array(F.lit(0).cast("bigint"))
+def _shared_anchors(distinct: DataFrame, min_similarity: float, anchors: int | None) -> DataFrame:
+    """The postings of the anchors that at least two lines of about the same length have."""
+    posted_path = scratch_path(distinct.sparkSession, "posted")
+    with scratch_scope(distinct.sparkSession):
+        anchored = store(_anchored(distinct, _run_length(min_similarity), anchors), "anchors").rows
+        # Similar lines lie in the same band of lengths, or in neighbouring ones.
+        band = F.floor(F.log(max(1.01 / max(min_similarity, 1e-9), 1.26), "n_words")).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.least(band, F.lit(62)))
+        bands = F.bit_or(bit).alias("bands")
+        buckets = anchored.groupBy("bucket").agg(F.count("*").alias("n"), bands)
+        shared = buckets.where("n > bit_count(bands) OR bands & (bands >> 1) > 0").select("bucket")
+        posted = anchored.join(store(shared, "shared").join_side(16), "bucket")
+        return store_at(posted, posted_path).rows
 
-    def of_runs(ring: Column) -> Column:
-        def run_hash(mixed: Column, start: Column) -> Column:
-            for step in range(1, run_length):
-                mixed = F.shiftleft(mixed, 1).bitwiseXOR(ring[start + step])
-            # Spark sorts much faster where it knows that there is no null.
-            return F.coalesce(mixed, F.lit(0))
 
-        return F.sort_array(F.transform(hashes, run_hash))
+def _anchored(lines: DataFrame, run_length: int, anchors: int | None) -> DataFrame:
+    """A row for each anchor of each line. A line shorter than a run can resemble no other.
 
-    runs = using(F.concat(hashes, F.slice(hashes, 1, run_length)), of_runs)
-    lowest = F.array_distinct(runs if anchors is None else F.slice(runs, 1, anchors))
-    return F.when(F.size(hashes) >= run_length, lowest)
+    Runs become rows before they are hashed, since loops over arrays are not compiled.
+    """
+    details = ["node", "centrality", "n_words"]
+    worded = lines.selectExpr("node", "line", "copies AS centrality", "split(line, ' ') AS words")
+    worded = worded.withColumn("n_words", F.size("words"))
+    if not run_length:
+        return worded.selectExpr("0L AS bucket", *details)
+    worded = worded.withColumn("ring", F.concat("words", F.slice("words", 1, run_length)))
+    turned = [f"slice(ring, {start + 1}, n_words)" for start in range(run_length)]
+    # A line whose opening recurs may have far fewer distinct runs than words, and keeps more.
+    variety = "IF(contains(substr(line, 2), left(line, 24)), size(array_distinct(words)), n_words)"
+    share = f"{anchors} / {variety}" if anchors else "1"
+    limit = F.expr(f"IF(n_words >= {run_length}, (2D * {share} - 1) * {2.0**63}D, -1e19)")
+    runs = worded.withColumn("highest", limit).selectExpr(
+        *details, "highest", f"inline_outer(arrays_zip({', '.join(turned)}))"
+    )
+    hashed = runs.withColumn("bucket", F.xxhash64(*runs.columns[-run_length:]))
+    # From a bare comparison, Spark would infer a test for null and split every line again for it.
+    return hashed.where("bucket <= coalesce(highest, 0)").select("bucket", *details)

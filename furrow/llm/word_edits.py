@@ -1,4 +1,7 @@
-"""Exact edit distance between arrays of words, with DataFrame functions alone."""
+"""Exact edit distance between arrays of words, with DataFrame functions alone.
+
+Each word is spelt as one character, so that Spark's own Levenshtein distance counts words.
+"""
 
 from __future__ import annotations
 
@@ -9,32 +12,42 @@ from pyspark.sql import functions as F
 
 from furrow.llm.tables import using
 
+# The 2 ** 20 code points from here on are all valid characters.
+FIRST_CODE = 2**16
+# From this many words on, it pays to look for ways round the quadratic time of the distance.
+LONG_LINE = 300
+
+_Test = Callable[[Column, Column], Column]
+
 
 def within_edits(one: Column, other: Column, edits: Column) -> Column:
     """Whether that many insertions, deletions and replacements turn one array into the other.
 
-    The distance takes quadratic time, so it is computed only between the ends that both share,
-    and only if counting the words that one lacks, or that differ in place, leaves the matter open.
+    Long arrays lose the ends that they share, and need no distance if replacements alone will do.
     """
 
     def decide(a: Column, b: Column) -> Column:
-        return F.when(F.size(F.array_except(a, b)) > edits, False).otherwise(
-            _after_common_start(a, b, lambda a, b: _after_common_start(a, b, decide_middles))
+        return (
+            F.when(F.size(F.array_except(a, b)) > edits, False)
+            .when(F.size(a) < LONG_LINE, by_distance(a, b))
+            .otherwise(_past_common_start(a, b, lambda a, b: _past_common_start(a, b, by_middles)))
         )
 
-    def decide_middles(a: Column, b: Column) -> Column:
+    def by_middles(a: Column, b: Column) -> Column:
         replacements = F.size(F.array_remove(_agreement(a, b), True))
-        return F.when(replacements <= edits, True).otherwise(
-            using(
-                F.array_union(a, b),
-                lambda words: F.levenshtein(_spelling(a, words), _spelling(b, words)) <= edits,
-            )
-        )
+        return F.when(replacements <= edits, True).otherwise(by_distance(a, b))
+
+    def by_distance(a: Column, b: Column) -> Column:
+        def is_near(both: Column) -> Column:
+            spelt = F.left(both, F.size(a)), F.substr(both, F.size(a) + 1)
+            return F.call_function("levenshtein", *spelt, edits) >= 0
+
+        return using(using(F.concat(a, b), _spelling), is_near)
 
     return _using_both(one, other, decide)
 
 
-def _using_both(a: Column, b: Column, body: Callable[[Column, Column], Column]) -> Column:
+def _using_both(a: Column, b: Column, body: _Test) -> Column:
     return F.zip_with(F.array(a), F.array(b), body)[0]
 
 
@@ -42,7 +55,7 @@ def _agreement(a: Column, b: Column) -> Column:
     return F.zip_with(a, b, lambda word, other_word: word.eqNullSafe(other_word))
 
 
-def _after_common_start(a: Column, b: Column, body: Callable[[Column, Column], Column]) -> Column:
+def _past_common_start(a: Column, b: Column, body: _Test) -> Column:
     """``body`` of what follows the common start, reversed. Twice over, that trims both ends."""
 
     def of_rests(first_difference: Column) -> Column:
@@ -53,10 +66,17 @@ def _after_common_start(a: Column, b: Column, body: Callable[[Column, Column], C
     return using(F.array_position(differences, False).cast("int"), of_rests)
 
 
-def _spelling(words: Column, vocabulary: Column) -> Column:
-    """One character for each word. The 2 ** 20 code points beyond the basic plane are all valid."""
+def _spelling(words: Column) -> Column:
+    """One character for each word: from its hash, or if two words share that, from its place."""
 
-    def digits(word: Column) -> Column:
-        return F.lpad(F.hex(F.array_position(vocabulary, word) + (2**16 - 1)), 8, "0")
+    def collision_free(vocabulary: Column, hashed: Column) -> Column:
+        placed = F.transform(words, lambda w: F.hex(F.array_position(vocabulary, w) + FIRST_CODE))
+        is_sound = F.size(F.array_distinct(hashed)) == F.size(vocabulary)
+        return F.when(is_sound, F.concat_ws("000", F.lit(""), hashed)).otherwise(
+            F.array_join(F.transform(placed, lambda digits: F.lpad(digits, 8, "0")), "")
+        )
 
-    return F.decode(F.unhex(F.array_join(F.transform(words, digits), "")), "UTF-32")
+    # These all have five hexadecimal digits.
+    hashed = F.transform(words, lambda w: F.hex(F.pmod(F.hash(w), 2**20 - FIRST_CODE) + FIRST_CODE))
+    digits = _using_both(F.array_distinct(words), hashed, collision_free)
+    return F.decode(F.unhex(digits), "UTF-32")
