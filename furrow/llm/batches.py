@@ -80,3 +80,35 @@ def lists_of(pieces: Sequence[np.ndarray], dtype: type) -> pa.ListArray:
 def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The numbers of all lists in a row; null is 0."""
     return pc.list_flatten(lists).fill_null(0).to_numpy()
+
+
+def pack_numbers(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Non-negative numbers in seven bits to the byte, as one value from each offset to the next."""
+    sizes = np.ones(len(numbers), np.uint8)
+    for bits in range(7, int(numbers.max(initial=0)).bit_length(), 7):
+        sizes += numbers >= 2**bits
+    ends = offsets_of(sizes)
+    data, places = np.empty(ends[-1], np.uint8), ends[:-1]
+    while len(numbers):
+        goes_on = numbers > 127
+        data[places] = numbers.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        longer = np.flatnonzero(goes_on)
+        places, numbers = places[longer] + 1, numbers[longer] >> 7
+    buffers = [None, pa.py_buffer(ends[offsets].astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def unpack_numbers(packed: pa.Array) -> np.ndarray:
+    """The numbers of all values of :func:`pack_numbers` in a row."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(packed)], packed), b"")[0]
+    data = np.frombuffer(joined.as_buffer(), np.uint8)
+    lasts = np.flatnonzero(data < 128)
+    numbers = data[lasts].astype(np.int64)
+    # Before the first byte this reads the very last, which never goes on.
+    longer = np.flatnonzero(data[lasts - 1] > 127)
+    places = lasts[longer] - 1
+    while len(longer):
+        numbers[longer] = numbers[longer] << 7 | data[places] & 127
+        still = np.flatnonzero(data[places - 1] > 127)
+        longer, places = longer[still], places[still] - 1
+    return numbers

@@ -1,8 +1,8 @@
 """Count n-grams over a whole corpus, and bring the totals back to the documents that hold them.
 
 A corpus has about as many n-grams as words, so a row for each would shuffle many times the
-text. Here documents travel in compressed chunks, and a chunk's distinct keys travel in arrays,
-one for each range of the key space:
+text. Here documents travel in compressed chunks, and a chunk's distinct keys travel in packed
+arrays, one for each range of the key space:
 
 1. Each chunk counts its own keys, so a key that is everywhere leaves a chunk only once.
 2. Each range streams past its arrays twice: first to add them up, then to answer each of them with
@@ -18,11 +18,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.batches import chunks_of, flat_values, offsets_of, release_memory, run_starts
+from furrow.llm.batches import (
+    chunks_of,
+    offsets_of,
+    pack_numbers,
+    release_memory,
+    run_starts,
+    unpack_numbers,
+)
 from furrow.llm.tables import Stored, store, store_at
 from furrow.workspace import scratch_path, scratch_scope
 
@@ -47,7 +53,9 @@ def add_up(keys: np.ndarray, counts: np.ndarray) -> Tally:
     """Sum the rows of ``counts`` that have the same key."""
     order = np.argsort(keys)
     starts = run_starts(keys[order])
-    return Tally(keys[order[starts]], np.add.reduceat(counts[order], starts, dtype=np.int64))
+    bounds = np.append(starts, len(keys))
+    sums = [np.diff(offsets_of(column[order])[bounds]) for column in counts.T]
+    return Tally(keys[order[starts]], np.column_stack(sums))
 
 
 def map_with_totals(
@@ -92,21 +100,15 @@ def with_totals(
 ) -> DataFrame:
     """What ``finish`` makes of each of the :func:`numbered` chunks and the totals of its keys.
 
-    Keys must be spread evenly below ``2 ** key_bits``, with ``columns`` counts each. ``extra`` adds
-    an array of ``counts`` to the totals of each ``key`` in it, which some chunk must have.
+    Keys must be spread evenly below ``2 ** key_bits``, with ``columns`` counts each. ``extra`` holds
+    further chunk rows, whose tallies add to the totals although they get no result.
     """
     span = 2**key_bits // (chunks.total("n_keys") // KEYS_PER_RANGE + 1) + 1
-    arrays = _arrays(chunks.rows, span)
-    if extra is not None:
-        entries = F.collect_list(F.struct((F.col("key") % span).alias("key"), "counts"))
-        by_range = extra.groupBy(F.expr(f"key DIV {span} AS key_range")).agg(entries.alias("all"))
-        keys = F.col("all.key").cast(arrays.schema["keys"].dataType).alias("keys")
-        added = by_range.select("key_range", keys, F.flatten("all.counts").alias("counts"))
-        arrays = arrays.unionByName(added, allowMissingColumns=True)
-    answers = store(_answers(arrays, columns), "answers").rows
+    tallies = chunks.rows if extra is None else chunks.rows.unionByName(extra, True)
+    answers = store(_answers(_arrays(tallies, span), columns), "answers").rows
 
     def finish_chunk(chunk: pa.Table, answered: pa.Table) -> pa.Table:
-        counts = flat_values(answered.sort_by("key_range")["counts"])
+        counts = unpack_numbers(answered.sort_by("key_range")["counts"].combine_chunks())
         finished = finish(_unpack(chunk["documents"][0]), counts.reshape(-1, columns))
         release_memory()
         return finished
@@ -116,27 +118,27 @@ def with_totals(
 
 
 def _arrays(chunks: DataFrame, span: int) -> DataFrame:
-    """A row for each chunk and range of ``span`` keys, with ``keys`` counted from its start."""
-    dtype, key_type = (np.int32, "int") if span <= 2**31 else (np.int64, "bigint")
+    """A row for each chunk and range of ``span`` keys. ``gaps`` lead from its start to each key."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk, gaps, packed_counts in zip(*batch.columns):
-                keys = np.cumsum(_unpack(gaps)["gap"].to_numpy())
-                counts = _unpack(packed_counts)["count"]
-                ranges, within = np.divmod(keys, span)
-                starts = run_starts(ranges)
+            for chunk, packed_gaps, packed_counts in zip(*batch.columns):
+                gaps = np.array(_unpack(packed_gaps)["gap"])
+                counts, keys = _unpack(packed_counts)["count"].to_numpy(), np.cumsum(gaps)
+                starts = run_starts(keys // span)
+                ranges, gaps[starts] = np.divmod(keys[starts], span)
                 offsets = np.append(starts, len(keys))
                 arrays = {
                     "chunk": pa.repeat(chunk, len(starts)),
-                    "key_range": ranges[starts],
-                    "keys": pa.ListArray.from_arrays(offsets, within.astype(dtype)),
-                    "counts": pa.ListArray.from_arrays(offsets * len(counts) // len(keys), counts),
+                    "key_range": ranges,
+                    "n_keys": np.diff(offsets),
+                    "gaps": pack_numbers(gaps, offsets),
+                    "counts": pack_numbers(counts, offsets * len(counts) // len(keys)),
                 }
                 yield pa.record_batch(arrays)
             release_memory()
 
-    schema = f"chunk bigint, key_range bigint, keys array<{key_type}>, counts array<int>"
+    schema = "chunk bigint, key_range bigint, n_keys bigint, gaps binary, counts binary"
     return chunks.where("n_keys > 0").select("chunk", "gaps", "counts").mapInArrow(split, schema)
 
 
@@ -148,25 +150,25 @@ def _answers(arrays: DataFrame, columns: int) -> DataFrame:
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, runs in groupby(runs_of(batches), lambda run: run["key_range"][0]):
-            total = Tally(np.empty(0, np.int32), np.empty((0, columns), np.int32))
+            total = Tally(np.empty(0, np.int64), np.empty((0, columns), np.int64))
             for run in runs:
-                keys = flat_values(run["keys"])
+                offsets, sums = offsets_of(run["n_keys"]), offsets_of(unpack_numbers(run["gaps"]))
+                keys = sums[1:] - np.repeat(sums[offsets[:-1]], run["n_keys"])
                 if run["asks"][0].as_py():
-                    counts = total.counts[np.searchsorted(total.keys, keys)].ravel()
-                    offsets = offsets_of(pc.list_value_length(run["keys"]).to_numpy()) * columns
-                    lists = pa.ListArray.from_arrays(offsets, counts)
-                    yield run.select(["chunk", "key_range"]).append_column("counts", lists)
+                    counts = total.counts.take(np.searchsorted(total.keys, keys), axis=0).ravel()
+                    packed = pack_numbers(counts, offsets * columns)
+                    yield run.select(["chunk", "key_range"]).append_column("counts", packed)
                 else:
-                    more = keys, flat_values(run["counts"]).reshape(-1, columns)
+                    more = keys, unpack_numbers(run["counts"]).reshape(-1, columns)
                     total = add_up(*map(np.concatenate, zip(total, more)))
             release_memory()
 
     # The rows are doubled after the shuffle, where Spark's sort can spill them.
     twice = arrays.repartition("key_range").selectExpr(
-        "chunk", "key_range", "keys", "stack(2, 0, counts, 1, NULL) AS (asks, counts)"
+        "chunk", "key_range", "n_keys", "gaps", "stack(2, 0, counts, 1, NULL) AS (asks, counts)"
     )
     ordered = twice.where("asks = 0 OR chunk IS NOT NULL").sortWithinPartitions("key_range", "asks")
-    return ordered.mapInArrow(answer, "chunk bigint, key_range bigint, counts array<bigint>")
+    return ordered.mapInArrow(answer, "chunk bigint, key_range bigint, counts binary")
 
 
 def _pack(batch: pa.RecordBatch) -> bytes:

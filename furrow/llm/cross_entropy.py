@@ -85,8 +85,8 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFram
             keys = _Keys(known.count)
             # Chunks count nothing here, so the total of a word is its id, or else the unknown one.
             words = store(numbered(count_chunks(marked, _tokenize)), "words")
-            count = partial(_count_ngrams, keys)
-            counted = with_totals(words, count, CHUNK_ROW, _WORD_HASH_BITS, extra=known.rows)
+            count, ids = partial(_count_ngrams, keys), known.rows.mapInArrow(_id_tallies, CHUNK_ROW)
+            counted = with_totals(words, count, CHUNK_ROW, _WORD_HASH_BITS, extra=ids)
             counted = store_at(numbered(counted), counted_path)
         scored = with_totals(counted, partial(_losses, keys), _SCORES, keys.bits, columns=2)
         losses = store_at(scored, result_path).rows
@@ -131,13 +131,12 @@ class _Bigrams(NamedTuple):
 
     def events(self, keys: _Keys) -> list[tuple[np.ndarray, np.ndarray]]:
         """For all tokens, words, contexts and pairs: keys, and each token's place among them."""
-        pairs = pa.array(keys.of(self.ids[self.previous], self.ids[self.tokens]))
-        pairs = pairs.dictionary_encode()
+        pairs = keys.of(self.ids[self.previous], self.ids[self.tokens])
         return [
             (keys.of(_ANY, np.array([_ANY])), np.zeros_like(self.tokens)),
             (keys.of(_ANY, self.ids), self.tokens),
             (keys.of(self.ids, _ANY), self.previous),
-            (pairs.dictionary.to_numpy(), pairs.indices.to_numpy()),
+            np.unique(pairs, return_inverse=True),
         ]
 
     def counts(self, places: np.ndarray, size: int) -> np.ndarray:
@@ -154,7 +153,7 @@ def _word_hashes(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _vocabulary(target: DataFrame) -> DataFrame:
-    """The hash of each known word as ``key``, and its id as the only one of its ``counts``."""
+    """The hash of each known word as ``key``, and its ``id``."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes in map(_word_hashes, chunks_of(batches)):
@@ -163,7 +162,12 @@ def _vocabulary(target: DataFrame) -> DataFrame:
     uses = target.mapInArrow(count_words, "key bigint, uses bigint").groupBy("key")
     known = uses.agg(F.sum("uses").alias("uses")).where(F.col("uses") >= MIN_TARGET_USES)
     placed = running_total(store(known.select("key"), "known").rows, [], ["key"])
-    return placed.selectExpr("key", f"array(int(before + {_FIRST_WORD})) AS counts")
+    return placed.selectExpr("key", f"before + {_FIRST_WORD} AS id")
+
+
+def _id_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield chunk_row(batch[:0], add_up(batch["key"].to_numpy(), batch["id"].to_numpy()[:, None]))
 
 
 def _tokenize(chunk: pa.RecordBatch) -> tuple[pa.RecordBatch, Tally]:
@@ -199,7 +203,8 @@ def _losses(keys: _Keys, chunk: pa.RecordBatch, totals: np.ndarray) -> pa.Table:
     all_tokens = totals[rows[0]]
 
     def elsewhere(rows: np.ndarray) -> np.ndarray:
-        return np.maximum(totals[rows] - _uses_by_owner(owners, rows)[:, None] * weights, 0)
+        own_uses = _uses_by_owner(owners, rows)[:, None]
+        return np.maximum(totals.take(rows, axis=0) - own_uses * weights, 0)
 
     scale = all_tokens[TARGET] / np.maximum(all_tokens, 1)
     other_tokens = all_tokens - lengths[owners, None] * weights
@@ -225,5 +230,8 @@ def _losses(keys: _Keys, chunk: pa.RecordBatch, totals: np.ndarray) -> pa.Table:
 
 def _uses_by_owner(owners: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For each position, how often its value occurs among those of the same owner."""
-    codes = pa.array(owners << 32 | values).dictionary_encode().indices.to_numpy()
-    return np.bincount(codes)[codes]
+    order = np.sort(values << 32 | np.arange(len(values))) & 2**32 - 1
+    runs = np.diff(run_starts((values << 32 | owners)[order]), append=len(values))
+    uses = np.empty_like(order)
+    uses[order] = np.repeat(runs, runs)
+    return uses

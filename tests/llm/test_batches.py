@@ -1,8 +1,11 @@
 """Texts reach Python in small batches, whatever the caller's session says."""
 
+import numpy as np
 import pyarrow as pa
+from hypothesis import given
+from hypothesis import strategies as st
 
-from furrow.llm.batches import CHUNK_BYTES, in_small_batches
+from furrow.llm.batches import CHUNK_BYTES, in_small_batches, pack_numbers, unpack_numbers
 from tests.support import plan_of
 
 
@@ -27,3 +30,11 @@ def test_rows_plan_and_other_settings_stay_the_same(odd_documents, settings):
     assert moved.schema == odd_documents.schema and moved.collect() == odd_documents.collect()
     assert "Union" not in plan_of(moved)
     assert moved.sparkSession.conf.get("spark.sql.shuffle.partitions") == "3"
+
+
+@given(st.lists(st.integers(0, 300) | st.integers(0, 2**63 - 1)))
+def test_packed_numbers_come_back_from_any_offset(numbers):
+    cut = len(numbers) // 3
+    packed = pack_numbers(np.array(numbers, np.int64), np.array([0, cut, cut, len(numbers)]))
+    assert unpack_numbers(packed).tolist() == numbers
+    assert unpack_numbers(packed[1:]).tolist() == numbers[cut:]
