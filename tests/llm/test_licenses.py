@@ -1,12 +1,15 @@
 """Licence scans on made-up texts."""
 
+import random
+from difflib import SequenceMatcher
+
 from hypothesis import given
 from hypothesis import strategies as st
 
 from furrow.llm.batches import plain_words
 from furrow.llm.license_notices import BASE_NOTICES, NOTICES
 from furrow.llm.licenses import Template, TemplateIndex, document_frequencies, scan_licenses
-from tests.llm.corpora import ODD_ROWS, documents, words_of
+from tests.llm.corpora import ODD_ROWS, documents, edited, prose, words_of
 from tests.support import assert_same_rows, rows_of
 
 MIT = next(wording for _, wording in NOTICES if "hereby granted, free" in wording)
@@ -51,6 +54,33 @@ def test_a_reworded_notice_is_found_whichever_words_are_rare(by_frequency):
     assert labels_in(reworded, {word: rank for rank, word in enumerate(by_frequency)}) == ["mit"]
 
 
+def best_scores_at_every_place(words):
+    """Slide each template over the whole text, without any index."""
+    best = {}
+    for number, (_, wanted, phrases) in enumerate(Template.parse(*notice) for notice in NOTICES):
+        slack = len(wanted) // 5
+        for start in range(-slack, len(words)):
+            region = words[max(start - slack, 0) : start + len(wanted) + slack]
+            if all(phrase in b" %b " % b" ".join(region) for phrase in phrases):
+                runs = SequenceMatcher(None, region, wanted, autojunk=False).get_matching_blocks()
+                if (matched := sum(run.size for run in runs)) >= len(wanted) - slack:
+                    best[number] = max(best.get(number, 0), matched / len(wanted))
+    return best
+
+
+def test_edited_notices_are_found_as_by_trying_every_place(spark):
+    chance, texts = random.Random(6), []
+    for n in range(200):
+        words = words_of(chance.choice(NOTICES)[1])
+        notice = edited(words, n, chance.randint(0, len(words) // 5))
+        texts.append(" ".join([*prose(n, n % 9), *notice, *chance.sample(words, len(words) // 2)]))
+    found = rows_of(scan_licenses(documents(spark, enumerate(texts))))
+    assert sum(match["score"] < 1 for row in found for match in row["matches"]) > 10
+    for row in found:
+        scores = dict(sorted((match["template"], match["score"]) for match in row["matches"]))
+        assert scores == best_scores_at_every_place(plain_words(texts[row["doc_id"]].encode()))
+
+
 def test_key_phrases_are_mandatory_and_not_enough():
     assert labels_in(MIT.replace("without restriction", "with restriction")) == []
     assert labels_in("Permission is hereby granted, free of charge, without restriction") == []
