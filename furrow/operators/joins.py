@@ -4,11 +4,14 @@ Spark splits a skewed join partition only if both sides come straight from a shu
 :func:`lookup_join` guarantees. But it judges by the bytes that go in, and cannot split a chain of
 joins on one partitioning. So enrichments first count the rows that each key will give. Ordinary
 keys then take the cheap chain, and keys that flood the result are cut into cells of even size.
+A table whose :mod:`furrow.operators.key_statistics` are given is not counted again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from typing import Any, NamedTuple
 
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from furrow.functions.values import quoted
 from furrow.operators.cleaning import fill_missing
 from furrow.operators.columns import drop_columns, rename_columns, require_columns, select_columns
+from furrow.operators.key_statistics import KeyStatistics, count_keys
 from furrow.workspace import materialize
 
 Keys = str | Sequence[str]
@@ -26,6 +30,7 @@ LEFT_SUFFIX, RIGHT_SUFFIX = "_x", "_y"
 
 # A key that gives this many joined rows is a flood.
 FLOOD_ROWS = 10_000
+BROADCAST_FLOOD_BYTES = 16 * 2**20
 
 
 def _names(keys: Keys) -> list[str]:
@@ -45,32 +50,55 @@ def lookup_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner")
     return joined.drop(*right_keys.values())
 
 
-def find_floods(tables: Sequence[DataFrame | None], on: Keys) -> DataFrame | None:
-    """Store the keys for which left joins of ``tables`` give ``FLOOD_ROWS`` rows; None without any.
+def find_floods(
+    tables: Sequence[DataFrame | KeyStatistics | None],
+    on: Keys,
+    weights: Mapping[int, str] | None = None,
+) -> DataFrame | None:
+    """The keys for which left joins of ``tables`` give ``FLOOD_ROWS`` rows; None if there are none.
 
-    None in ``tables`` stands for one whose keys are unique. A table with a column ``_weight``
-    counts each row that often. For each table, ``_parts`` says into how many parts its rows of the
-    key must be cut so that a combination of parts gives no more than ``FLOOD_ROWS`` rows.
+    A table may be represented by its statistics, or by None if its keys are unique. If all are, no
+    job runs, and the result may turn out empty. Otherwise the others are counted once and the
+    result is stored. ``weights`` names, by a table's position, a column that says how often each
+    row counts. For each table, ``_parts`` says into how many parts its rows of the key must be cut
+    so that a combination of parts gives no more than ``FLOOD_ROWS`` rows.
     """
+    known = [table for table in tables if isinstance(table, KeyStatistics)]
+    if any(isinstance(table, DataFrame) for table in tables):
+        floods = materialize(_floods(tables, on, weights or {}), "floods")
+        return None if floods.isEmpty() else floods
+    if math.prod(own.most_rows for own in known) < max(FLOOD_ROWS, 2):
+        return None
+    # A product that large has a factor of at least its root, which bounds the list of floods.
+    size = sum(own.bytes_from(int(FLOOD_ROWS ** (1 / len(known)))) for own in known)
+    floods = _floods(tables, on, {})
+    return F.broadcast(floods) if size <= BROADCAST_FLOOD_BYTES else floods
+
+
+def _floods(
+    tables: Sequence[DataFrame | KeyStatistics | None], on: Keys, weights: Mapping[int, str]
+) -> DataFrame:
     keys, counted = list(map(quoted, _names(on))), []
     for n, table in enumerate(tables):
+        weight = quoted(weights[n]) if n in weights else "1"
+        if isinstance(table, KeyStatistics):
+            if set(table.repeated.columns) != {*_names(on), "_rows"}:
+                raise ValueError(f"The statistics were not counted by {_names(on)}.")
+            table, weight = table.repeated, "_rows"
         if table is not None:
             require_columns(table, _names(on))
-            weight = "_weight" if "_weight" in table.columns else "1L AS _weight"
-            counted.append(table.selectExpr(*keys, f"{n} AS _table", weight))
-    sizes = ", ".join(f"double(sum(if(_table = {n}, _weight, 0)))" for n in range(len(tables)))
+            counted.append(table.selectExpr(*keys, f"{n} AS _table", f"bigint({weight}) AS _rows"))
+    sizes = ", ".join(f"double(sum(if(_table = {n}, _rows, 0)))" for n in range(len(tables)))
     cut = f"int(ceil(pow(greatest(size, 1), 1 - log({FLOOD_ROWS}) / log(_rows + 1))))"
     product = " * ".join(f"greatest(_sizes[{n}], 1)" for n in range(len(tables)))
-    floods = (
+    return (
         union_sources(*counted)
         .groupBy(*keys)
         .agg(F.expr(f"array({sizes}) AS _sizes"))
         .withColumn("_rows", F.expr(product))
         .where(f"_rows >= {FLOOD_ROWS}")
         .selectExpr(*keys, f"transform(_sizes, size -> {cut}) AS _parts")
-        .withColumn("_flood", F.monotonically_increasing_id())
     )
-    return None if floods.isEmpty() else materialize(floods, "floods")
 
 
 def enrich_in_turn(
@@ -95,17 +123,20 @@ def _in_cells(tables: Sequence[DataFrame], on: Keys, floods: DataFrame) -> DataF
     Ullman, "Optimizing joins in a map-reduce environment", 2010).
     """
     tasks = int(floods.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    floods = floods.withColumn("_parts", F.expr(f"transform(_parts, n -> least(n, {tasks}))"))
+    parts = F.expr(f"transform(_parts, n -> least(n, {tasks}))")
+    floods = floods.withColumns({"_parts": parts, "_flood": F.struct(*map(quoted, _names(on)))})
     axes = [f"_axis{n}" for n in range(len(tables))]
 
     def placed(own: int) -> DataFrame:
+        # Unlike an inner join, this one moves below the steps that made the table.
+        flooded = lookup_join(tables[own], floods, on, "left_semi")
         # Dealing round robin spreads even exact copies, and deals alike if a task is retried.
-        dealt = lookup_join(tables[own], floods, on).repartition(tasks)
+        dealt = lookup_join(flooded, floods, on).repartition(tasks)
         rows = dealt.selectExpr("*", f"spark_partition_id() % _parts[{own}] AS {axes[own]}")
         for other in (n for n in range(len(tables)) if n != own):
             every_part = F.expr(f"explode(sequence(0, _parts[{other}] - 1))")
             rows = rows.withColumn(axes[other], every_part)
-        in_cell = rows.withColumn("_cell", F.concat_ws(" ", "_flood", *axes))
+        in_cell = rows.withColumn("_cell", F.struct("_flood", *axes))
         return in_cell.drop("_flood", *axes).repartition(tasks, "_cell")
 
     joined = placed(0)
@@ -117,18 +148,55 @@ def _in_cells(tables: Sequence[DataFrame], on: Keys, floods: DataFrame) -> DataF
     return joined.drop("_cell", "_parts")
 
 
-def left_enrich(left: DataFrame, right: DataFrame, on: Keys, unique: bool = False) -> DataFrame:
+def names_apart(
+    left: Sequence[str], right: Sequence[str], fixed: Collection[str], ignore_case: bool
+) -> tuple[list[str], list[str]]:
+    """New names for two tables' columns, none of which can be taken for another.
+
+    A name that occurs twice keeps its spelling and gains its side's suffix, as often as it takes
+    to be free. The ``fixed`` names belong to the left side and never change there.
+    """
+    fold = str.lower if ignore_case else str
+    uses = Counter(map(fold, [*(name for name in left if name not in fixed), *fixed, *right]))
+    taken = set(uses)
+
+    def free(name: str, suffix: str) -> str:
+        if uses[fold(name)] > 1:
+            while fold(name) in taken:
+                name += suffix
+            taken.add(fold(name))
+        return name
+
+    new_left = [name if name in fixed else free(name, LEFT_SUFFIX) for name in left]
+    return new_left, [free(name, RIGHT_SUFFIX) for name in right]
+
+
+def left_enrich(
+    left: DataFrame,
+    right: DataFrame,
+    on: Keys,
+    unique: bool = False,
+    statistics: Sequence[KeyStatistics | None] = (None, None),
+) -> DataFrame:
     """Add the columns of ``right`` to every row of ``left``.
 
-    No match gives nulls, and several matches give one row each. Other columns that both
-    sides have are kept twice, with the suffixes ``_x`` and ``_y``. Unless the keys of ``right`` are
-    known to be ``unique``, both sides are first counted for keys that flood the result.
+    No match gives nulls, and several matches give one row each. Other columns whose names the
+    session cannot tell apart are all kept, with the suffixes ``_x`` and ``_y``. Unless the keys of
+    ``right`` are known to be ``unique``, each side without ``statistics`` is first counted for keys
+    that flood the result.
     """
-    clashing = (set(left.columns) & set(right.columns)) - set(_names(on))
-    if clashing:
-        left = rename_columns(left, {name: name + LEFT_SUFFIX for name in clashing})
-        right = rename_columns(right, {name: name + RIGHT_SUFFIX for name in clashing})
-    floods = None if unique else find_floods([left, right], on)
+    counted = [side if own is None else own for side, own in zip((left, right), statistics)]
+    return _enrich(left, right, on, None if unique else find_floods(counted, on))
+
+
+def _enrich(left: DataFrame, right: DataFrame, on: Keys, floods: DataFrame | None) -> DataFrame:
+    keys = _names(on)
+    ignore_case = left.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "false"
+    added = [name for name in right.columns if name not in keys]
+    left_names, right_names = names_apart(left.columns, added, keys, ignore_case)
+    if (left_names, right_names) != (left.columns, added):
+        left, new_names = left.toDF(*left_names), iter(right_names)
+        right = right.toDF(*(name if name in keys else next(new_names) for name in right.columns))
     if floods is None:
         return lookup_join(left, right, on, "left")
     calm = (lookup_join(side, floods, on, "left_anti") for side in (left, right))
@@ -136,20 +204,49 @@ def left_enrich(left: DataFrame, right: DataFrame, on: Keys, unique: bool = Fals
 
 
 def left_enrich_default(
-    left: DataFrame, right: DataFrame, on: Keys, default: Any = 0, unique: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    on: Keys,
+    default: Any = 0,
+    unique: bool = False,
+    statistics: Sequence[KeyStatistics | None] = (None, None),
 ) -> DataFrame:
     """Like :func:`left_enrich`, but missing values in the added columns become ``default``."""
-    enriched = left_enrich(left, right, on, unique)
+    enriched = left_enrich(left, right, on, unique, statistics)
     return fill_missing(enriched, enriched.columns[len(left.columns) :], default)
 
 
+def bridge_statistics(
+    bridge: DataFrame, other: KeyStatistics, key: Keys, bridge_key: Keys, folder: str | None = None
+) -> KeyStatistics:
+    """How many rows each ``key`` has once ``bridge`` is linked, without making that join."""
+    keys = select_columns(bridge, [*_names(key), *_names(bridge_key)])
+    linked = lookup_join(keys, other.repeated, bridge_key, "left").fillna({"_rows": 1})
+    return count_keys(linked, key, folder, weight="_rows")
+
+
+class BridgeStatistics(NamedTuple):
+    """Those of the facts, of both other tables by the bridge key, and :func:`bridge_statistics`."""
+
+    facts: KeyStatistics | None = None
+    bridge: KeyStatistics | None = None
+    other: KeyStatistics | None = None
+    linked: KeyStatistics | None = None
+
+
 def bridge_join(
-    facts: DataFrame, bridge: DataFrame, other: DataFrame, key: Keys, bridge_key: Keys
+    facts: DataFrame,
+    bridge: DataFrame,
+    other: DataFrame,
+    key: Keys,
+    bridge_key: Keys,
+    statistics: BridgeStatistics = BridgeStatistics(),
 ) -> DataFrame:
     """Link ``facts`` to ``other`` through a table with the keys of both; drop the bridge key."""
-    linked = left_enrich(bridge, other, bridge_key)
-    only_bridging = [name for name in _names(bridge_key) if name not in _names(key)]
-    return left_enrich(facts, drop_columns(linked, only_bridging), key)
+    of_facts, of_bridge, of_other, of_linked = statistics
+    linked = left_enrich(bridge, other, bridge_key, statistics=(of_bridge, of_other))
+    linked = drop_columns(linked, (name for name in _names(bridge_key) if name not in _names(key)))
+    return left_enrich(facts, linked, key, statistics=(of_facts, of_linked))
 
 
 def as_of_join(left: DataFrame, right: DataFrame, on: Keys, time: str) -> DataFrame:

@@ -6,7 +6,8 @@ import hashlib
 import hmac
 import io
 import math
-from contextlib import redirect_stdout
+import uuid
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -109,5 +110,38 @@ def plan_of(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def executed_nodes(df: DataFrame) -> list[tuple[str, dict[str, int], list[str]]]:
+    """Run ``df``; give each step's text and metrics, and the names of the steps above it."""
+
+    def walk(node, above):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return walk(node.executedPlan(), above)
+        if node.nodeName().endswith("QueryStage"):
+            return walk(node.plan(), above)
+        metrics = {name: metric.value() for name, metric in as_java(node.metrics()).items()}
+        below = (walk(child, [*above, node.nodeName()]) for child in as_java(node.children()))
+        return sum(below, [(node.simpleString(100), metrics, above)])
+
+    as_java = df.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    df.toArrow()
+    return walk(df._jdf.queryExecution().executedPlan(), [])
+
+
+def metric_total(df: DataFrame, step: str, metric: str) -> int:
+    return sum(metrics[metric] for text, metrics, _ in executed_nodes(df) if text.startswith(step))
+
+
+@contextmanager
+def no_job_starts(spark):
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+
+
 def job_name(job) -> str:
     return job.__name__
