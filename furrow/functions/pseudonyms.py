@@ -8,9 +8,11 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.workspace import small_table
+
 # Turns the text of a key into the value that is stored for it.
 Keyer = Callable[[Column], Column]
 
@@ -27,8 +29,7 @@ class Pseudonymizer:
     """A keyer that gives the lower-case hex HMAC (RFC 2104) of a text; null stays null.
 
     ``blake2b`` runs in Arrow batches, since Spark lacks that hash. ``sha256`` stays in the
-    JVM, but its key can be recovered from query plans and event logs, so choose it only
-    where those are as well protected as the key itself.
+    JVM. Either way the key reaches the executors as data, and shows in no plan or event log.
     """
 
     secret: str = field(repr=False)
@@ -85,12 +86,17 @@ def _hmac_sha256(key: bytes, message: Column) -> Column:
     if len(key) > block_size:
         key = hashlib.sha256(key).digest()
     inner, outer = (
-        F.lit(bytes(byte ^ pad for byte in key.ljust(block_size, b"\0"))) for pad in (0x36, 0x5C)
+        _hidden(bytes(byte ^ pad for byte in key.ljust(block_size, b"\0"))) for pad in (0x36, 0x5C)
     )
     inner_digest = F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))
     return F.sha2(F.concat(outer, inner_digest), 256)
 
 
+def _hidden(value: bytes) -> Column:
+    """A constant as the only cell of a table. Plans print their literals, but never their rows."""
+    return small_table(SparkSession.active(), [(value,)], "hidden binary").scalar()
+
+
 # Published keys for trying the jobs on invented data. They protect nothing.
 DEMO_KEY = Pseudonymizer("fixture-key-not-a-secret-0123456789")
 SECOND_DEMO_KEY = Pseudonymizer("second-key-not-a-secret-9876543210")

@@ -32,6 +32,18 @@ def test_pseudonyms_are_standard_hmacs(spark, algorithm, secret):
     assert values_of(keyed, "farm") == [*wanted, None]
 
 
+@pytest.mark.parametrize("algorithm", ["blake2b", "sha256"])
+def test_no_plan_shows_the_key_or_its_pads(spark, capsys, algorithm):
+    secret = b"made-up secret"
+    keyed = pseudonymize_entity(spark.range(3), "id", Pseudonymizer(secret.decode(), algorithm))
+    keyed.collect()
+    for mode in ("extended", "formatted", "codegen"):
+        keyed.explain(mode)
+    plans = capsys.readouterr().out.lower()
+    for material in (bytes(byte ^ pad for byte in secret) for pad in (0, 0x36, 0x5C)):
+        assert material.hex() not in plans and material.decode().lower() not in plans
+
+
 def test_key_text_has_plain_digits_and_a_token_for_null(spark):
     df = spark.createDataFrame([(1e10, 2020), (None, 2020), (1.5, None)], "id double, year int")
     matching = pseudonymize_key(df, "id", "year", clear_text)
