@@ -1,14 +1,18 @@
-"""Categorical columns: their sorted levels, and integer codes in place of their values."""
+"""Categorical columns: their sorted levels, and integer codes in place of their values.
+
+Levels are a table, since a column may have any number of them. A short list is also carried by the
+column itself, as field metadata, which survives filters, joins and Parquet.
+"""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructField
 
 from furrow.functions.values import quoted, translate
 from furrow.operators.columns import require_columns
@@ -19,6 +23,8 @@ from furrow.workspace import materialize
 
 # Up to this many levels in all are written into the plan; more are joined.
 MAX_INLINE_LEVELS = 500
+# A column carries its levels, under this name in its metadata, if they are no larger than this.
+LEVELS, MAX_CARRIED_BYTES = "levels", 32 * 2**10
 
 
 class Categorical(NamedTuple):
@@ -35,20 +41,70 @@ def observed_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return unpivot(texts, [], columns, "level").where(F.isnotnull("level")).distinct()
 
 
+def count_levels(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The ``row_count`` of each ``column_name`` and ``level``, null included, in each group."""
+    cells = (F.struct(F.lit(name), F.col(quoted(name)).cast("string")) for name in columns)
+    listed = F.array(*cells).cast("array<struct<column_name: string, level: string>>")
+    long = df.select(*map(quoted, by), F.inline(listed))
+    return long.groupBy(*map(quoted, long.columns)).agg(F.count("*").alias("row_count"))
+
+
+def level_lists(
+    levels: DataFrame, columns: Iterable[str], max_bytes: int = MAX_CARRIED_BYTES
+) -> dict[str, list[str] | None]:
+    """Fetch each column's levels in the order of their codes; None if they exceed ``max_bytes``."""
+    sizes = levels.groupBy("column_name").agg(F.sum(F.octet_length("level") + 4).alias("bytes"))
+    fitting = F.when(F.col("bytes") <= max_bytes, F.struct("code", "level"))
+    in_order = F.sort_array(F.collect_list(fitting))["level"]
+    lists = lookup_join(levels, sizes, "column_name").groupBy("column_name").agg(in_order)
+    found = {name: own or None for name, own in lists.collect()}
+    return {name: found.get(name, []) for name in columns}
+
+
+def with_levels(df: DataFrame, lists: Mapping[str, Sequence[str] | None]) -> DataFrame:
+    """Let columns carry their lists of levels, in place of any earlier ones; None means no list."""
+
+    def column(field: StructField) -> Column:
+        if field.name not in lists:
+            return F.col(quoted(field.name))
+        metadata = {name: value for name, value in field.metadata.items() if name != LEVELS}
+        carried = {} if lists[field.name] is None else {LEVELS: list(lists[field.name])}
+        marked = metadata | carried | {"categorical": True}
+        return F.col(quoted(field.name)).alias(field.name, metadata=marked)
+
+    require_columns(df, lists)
+    return df.select(*map(column, df.schema))
+
+
+def carried_levels(df: DataFrame) -> dict[str, list[str]]:
+    """The levels of all columns that carry theirs. A level's code is its position from 1."""
+    return {field.name: field.metadata[LEVELS] for field in df.schema if LEVELS in field.metadata}
+
+
+def decode_levels(coded: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn codes back into the levels that their columns carry."""
+    lists = carried_levels(coded)
+    if bare := [name for name in columns if name not in lists]:
+        raise ValueError(f"{bare} carry no levels; join them with their table of levels.")
+    texts = {name: F.lit(lists[name]).cast("array<string>") for name in columns}
+    return coded.withColumns({n: F.element_at(texts[n], F.col(quoted(n))) for n in columns})
+
+
 def number_levels(levels: DataFrame, numeric: Sequence[str] = ()) -> DataFrame:
     """Give each column's levels a ``code`` from 1: by code point, or by value if ``numeric``."""
     value = F.when(F.col("column_name").isin(list(numeric)), F.col("level").try_cast("double"))
     placed = running_total(levels.withColumn("value", value), ["column_name"], ["value", "level"])
-    return placed.selectExpr("column_name", "level", "int(before + 1) AS code")
+    return placed.selectExpr(*levels.columns, "int(before + 1) AS code")
 
 
 def as_categorical(
     df: DataFrame, columns: Sequence[str], max_inline_levels: int = MAX_INLINE_LEVELS
 ) -> Categorical:
-    """Replace the values of ``columns`` by the codes of their levels; null stays null."""
+    """Replace the values of ``columns`` by codes that carry their levels; null stays null."""
     numeric = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
     levels = materialize(number_levels(observed_levels(df, columns), numeric), "levels")
-    return Categorical(apply_codes(df, columns, levels, max_inline_levels), levels)
+    coded = apply_codes(df, columns, levels, max_inline_levels)
+    return Categorical(with_levels(coded, level_lists(levels, columns)), levels)
 
 
 def apply_codes(

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from furrow import layout
 from furrow.functions.pseudonyms import DEMO_KEY, Pseudonymizer
 from furrow.operators import categories, cleaning, columns, identity, joins, reshape, sampling
+from furrow.operators.key_statistics import count_keys
 from furrow.plans.records import dated_inspections
 from furrow.sources.extracts import read_crop_names, read_table
-from furrow.workspace import save, scratch_path
+from furrow.workspace import run_together, save, scratch_path
 
 _FARM_KEY = ["farm_no", "survey_year"]
 _CANTONAL_KEY = ["cantonal_id", "survey_year"]
@@ -180,6 +181,25 @@ def bridge_join(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def bridge_join_from_statistics(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
+    """Crop records with their farm's nitrogen balances, joined by stored statistics of the keys."""
+    output = output or scratch_path(spark, "statistics")
+    crops = read_table(spark, tables, "crop_areas")
+    register = read_table(spark, tables, "farm_structure").select("farm_no", *_CANTONAL_KEY)
+    flows = read_table(spark, tables, "nutrient_flows")[*_CANTONAL_KEY, "hof_ntot", "rec_ntot"]
+    counted = run_together(
+        lambda: count_keys(crops, _FARM_KEY, f"{output}/crops"),
+        lambda: count_keys(register, _CANTONAL_KEY, f"{output}/register"),
+        lambda: count_keys(flows, _CANTONAL_KEY, f"{output}/flows"),
+    )
+    keys = _FARM_KEY, _CANTONAL_KEY
+    linked = joins.bridge_statistics(register, counted[-1], *keys, f"{output}/linked")
+    statistics = joins.BridgeStatistics(*counted, linked)
+    return joins.bridge_join(crops, register, flows, *keys, statistics)
+
+
 def partition_by_membership(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
@@ -218,6 +238,14 @@ def pivot_sum(spark: SparkSession, tables: str, output: str | None = None) -> Da
     return reshape.unpivot(wide, ["farm_no"], wide.columns[1:], "hectares")
 
 
+def pivot_sum_sparse(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Each farm-year's hectares under every crop label as delivered, however many there are."""
+    crops = cleaning.parse_numeric(read_table(spark, tables, "crop_areas"), ["ha"])
+    sparse = reshape.pivot_sum_sparse(crops, _FARM_KEY, "crop_label", "ha")
+    stored = save(sparse, output or scratch_path(spark, "output"), "hectares_by_label")
+    return stored.selectExpr(*_FARM_KEY, "size(cells) labels", "explode(cells) (label, hectares)")
+
+
 def as_categorical(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The register's nine categories as integer codes; their ordered levels are written."""
     names = list(layout.REGISTER_CATEGORIES)

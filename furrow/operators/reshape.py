@@ -45,7 +45,8 @@ def pivot_sum(
 
     A cell without rows is ``fill``, and a cell with any null value is null, as its sum is
     unknown. Rows of other categories add to no cell but still give their key a row. Without
-    ``categories`` they are looked up in the data, and the null category is named ``NA``.
+    ``categories`` they are looked up in the data, and the null category is named ``NA``. For
+    more than ``MAX_PIVOT_COLUMNS`` of them, use :func:`pivot_sum_sparse`.
     """
     require_columns(df, [*keys, names_from, values_from])
     if categories is None:
@@ -75,6 +76,36 @@ def pivot_sum(
     return summed.selectExpr(*key_columns, *columns)
 
 
+def pivot_sum_sparse(
+    df: DataFrame, keys: Sequence[str], names_from: str, values_from: str, out: str = "cells"
+) -> DataFrame:
+    """Like :func:`pivot_sum` for any number of categories: one map of each key's own cells.
+
+    Its keys are the categories as text in code point order, with ``NA`` for null. A cell without
+    rows has no entry, and one with any null value is null. Nothing is fetched, and rows are summed
+    per cell first, so a key costs one entry for each of its categories however many rows it has.
+    """
+    require_columns(df, [*keys, names_from, values_from])
+    key_columns, value = [quoted(key) for key in keys], f"double({quoted(values_from)})"
+    name = F.coalesce(F.col(quoted(names_from)).cast("string"), F.lit(NULL_TOKEN)).alias("_name")
+    total = F.expr(f"if(count({value}) = count(*), sum({value}), NULL) AS _sum")
+    entries = F.sort_array(F.collect_list(F.struct("_name", "_sum")))
+    cells = df.groupBy(*key_columns, name).agg(total)
+    return cells.groupBy(*key_columns).agg(F.map_from_entries(entries).alias(out))
+
+
+def widen_cells(
+    sparse: DataFrame, names: Sequence[str], fill: float = 0, cells: str = "cells"
+) -> DataFrame:
+    """Replace a sparse pivot's map by the columns that the wide pivot has for some categories."""
+    entries = F.col(quoted(cells))
+    columns = (
+        F.when(F.map_contains_key(entries, name), entries[name]).otherwise(float(fill)).alias(name)
+        for name in names
+    )
+    return sparse.select(*(quoted(name) for name in sparse.columns if name != cells), *columns)
+
+
 def _categories_in(df: DataFrame, column: str) -> list[Any]:
     found = collect_bounded(df.select(quoted(column)).distinct(), MAX_PIVOT_COLUMNS, "categories")
     return sorted((row[0] for row in found), key=lambda value: (value is None, value))

@@ -99,6 +99,12 @@ SELECT i.line_no, i.farm_no, i.year AS survey_year, hof_ntot, rec_ntot
 FROM {RECENT_INSPECTIONS} i LEFT JOIN ({_REGISTER_WITH_FLOWS})
     ON i.farm_no IS NOT DISTINCT FROM s.farm_no AND i.year = s.survey_year"""
 
+CROP_NITROGEN = f"""
+SELECT c.*, hof_ntot, rec_ntot
+FROM crop_areas c LEFT JOIN ({_REGISTER_WITH_FLOWS})
+    ON c.farm_no IS NOT DISTINCT FROM s.farm_no
+    AND c.survey_year IS NOT DISTINCT FROM s.survey_year"""
+
 CROPS_BY_INSPECTION = f"""
 SELECT *, EXISTS (
     SELECT 1 FROM {RECENT_INSPECTIONS} i WHERE i.farm_no IS NOT DISTINCT FROM c.farm_no
@@ -121,6 +127,13 @@ zeros AS (
 SELECT farm_no, column_name, CASE WHEN count(ha) = count(*) THEN sum(ha) END AS hectares
 FROM (SELECT * FROM records UNION ALL SELECT * FROM zeros) GROUP BY ALL"""
 
+LABELLED_HECTARE_CELLS = f"""
+SELECT farm_no, survey_year, (count(*) OVER (PARTITION BY farm_no, survey_year))::integer AS labels,
+    label, CASE WHEN count(ha) = count(*) THEN sum(ha) END AS hectares
+FROM (SELECT farm_no, survey_year, coalesce(crop_label, 'NA') AS label, {number("ha")} AS ha
+      FROM crop_areas)
+GROUP BY farm_no, survey_year, label"""
+
 _CODE = "CASE WHEN {0} IS NOT NULL THEN dense_rank() OVER (ORDER BY {0} NULLS LAST) END::integer"
 
 CATEGORY_CODES = f"""

@@ -27,10 +27,12 @@ STATEMENTS = {
     queries.left_enrich: sql.REGISTER_BESIDE_LAND_USE,
     queries.left_enrich_default: sql.REGISTER_DELIVERIES,
     queries.bridge_join: sql.INSPECTION_NITROGEN,
+    queries.bridge_join_from_statistics: sql.CROP_NITROGEN,
     queries.partition_by_membership: sql.CROPS_BY_INSPECTION,
     queries.union_sources: sql.STACKED_HERDS,
     queries.dedupe_keep_first: sql.FIRST_MILK_RECORDS,
     queries.pivot_sum: sql.YEARLY_HECTARE_CELLS,
+    queries.pivot_sum_sparse: sql.LABELLED_HECTARE_CELLS,
     queries.as_categorical: sql.CATEGORY_CODES,
     queries.distinct_groups: sql.INSPECTED_FARMS,
     queries.pseudonymize_key: sql.MILK_KEYS,
