@@ -38,16 +38,14 @@ DECADES = range(-2, 8)
 # Percentages crowd just below 100. Above 90 they are binned by their gap to it, under this mark.
 _GAP = "100-"
 REGISTER_YEARS, YEARS_PER_BIN = range(1800, 2040), 5
-INSPECTION_YEARS = range(layout.FIRST_YEAR, layout.CURRENT_YEAR + 1)
 
 _TEXT_COLUMNS = ("type", "theme", *layout.REGISTER_CATEGORIES.values())
 _YEAR_COLUMNS = tuple(layout.REGISTER_YEARS.values())
 _FIXED_BINS = {
     **dict.fromkeys(layout.OUTCOME_COLUMNS, (layout.PASS, layout.FAIL)),
     "structures": ("true", "false"),
-    "date": tuple(map(str, INSPECTION_YEARS)),
 }
-COLUMNS = (*layout.MEASURE_COLUMNS, *_YEAR_COLUMNS, *_FIXED_BINS, *_TEXT_COLUMNS)
+COLUMNS = (*layout.MEASURE_COLUMNS, *_YEAR_COLUMNS, *_FIXED_BINS, "date", *_TEXT_COLUMNS)
 
 # Shares of the budget: most for the columns by which analysts break down failure rates.
 _VOTE_SHARE = 0.015
@@ -64,16 +62,24 @@ class Budget:
     """An (epsilon, delta) guarantee that covers all measurements together.
 
     In each histogram, a farm's counts are scaled down to a Euclidean length of ``max_farm_weight``.
+    Dates count in the nearest year from ``first_year`` to ``last_year``. Those are public choices,
+    as reading them off the data would spend privacy.
     """
 
     epsilon: float = 4.0
     delta: float = 1e-6
     max_farm_weight: float = 20.0
+    first_year: int = layout.FIRST_YEAR
+    last_year: int = layout.CURRENT_YEAR
 
     def __post_init__(self):
-        if not (self.epsilon > 0 and 0 < self.delta < 1 and self.max_farm_weight > 0):
+        if not all([self.epsilon > 0, 0 < self.delta < 1, self.max_farm_weight > 0, self.years]):
             raise ValueError(f"Not a usable privacy budget: {self}.")
 
+    @property
+    def years(self) -> range:
+        return range(self.first_year, self.last_year + 1)
+
     @property
     def noise(self) -> float:
         """The standard deviation with which the whole budget could hide a change of length 1."""
@@ -126,7 +132,7 @@ def limits(budget: Budget) -> dict[str, Any]:
         "exact_measure_values": EXACT_VALUES,
         "other_measure_sizes_clamped_to": [10.0**DECADES.start, 10.0**DECADES.stop],
         "register_years_clamped_to": [REGISTER_YEARS[0], REGISTER_YEARS[-1]],
-        "inspection_years_clamped_to": [INSPECTION_YEARS[0], INSPECTION_YEARS[-1]],
+        "inspection_years_clamped_to": [budget.first_year, budget.last_year],
         "votes_needed_to_name_a_level": budget.vote_threshold,
         "name_of_all_other_levels": OTHER_LEVEL,
         "numbers_and_dates": "random within their bins; bins that are lost in the noise stay empty",
@@ -146,12 +152,12 @@ def measure(panel: DataFrame, budget: Budget) -> Measurements:
         sizes = _noisy(result_sums, "result", labels, budget)[0].clip(0)
         # Bins are as fine as the noisy number of rows can fill.
         resolution = int(np.clip(sizes.sum() / budget.noise_in("milk") / 25, 1, 16))
-        sums = _limited_sums(_binned_cells(rows, levels, resolution), budget)
+        sums = _limited_sums(_binned_cells(rows, levels, resolution, budget.years), budget)
 
     by_failure = {False: {}, True: {}}
     totals = np.array([sizes[:-1].sum(), sizes[-1]])
     for name in (name for name in COLUMNS if name != "result"):
-        points, ranges = _bins(name, levels, resolution)
+        points, ranges = _bins(name, levels, resolution, budget.years)
         noisy = _noisy(sums, name, [*points, *ranges], budget)
         denoised = _denoised(noisy, len(points), totals, budget.noise_in(name))
         for failed, weights in zip(by_failure, denoised):
@@ -180,7 +186,9 @@ def _selected_levels(rows: DataFrame, budget: Budget) -> list[tuple[str, str]]:
     return sorted(collect_bounded(selected.drop("votes"), MAX_PUBLISHED_LEVELS, "levels"))
 
 
-def _bins(name: str, levels: list[tuple[str, str]], resolution: int) -> tuple[list, list[str]]:
+def _bins(
+    name: str, levels: list[tuple[str, str]], resolution: int, years: range
+) -> tuple[list, list[str]]:
     """A column's public bins: those that are one value, and those that are a range of numbers."""
     if name in layout.MEASURE_COLUMNS:
         steps = len(DECADES) * resolution
@@ -189,8 +197,10 @@ def _bins(name: str, levels: list[tuple[str, str]], resolution: int) -> tuple[li
         return [None, *EXACT_VALUES], sizes + gaps
     if name in _YEAR_COLUMNS:
         return [None], [str(year // YEARS_PER_BIN) for year in REGISTER_YEARS[::YEARS_PER_BIN]]
+    if name == "date":
+        return list(map(str, years)), []
     named = [level for column, level in levels if column == name and level != OTHER_LEVEL]
-    return [None, *_FIXED_BINS.get(name, [OTHER_LEVEL, *named])][name == "date" :], []
+    return [None, *_FIXED_BINS.get(name, [OTHER_LEVEL, *named])], []
 
 
 def measure_range(label: str, resolution: int) -> tuple[float, float]:
@@ -204,7 +214,9 @@ def measure_range(label: str, resolution: int) -> tuple[float, float]:
     return math.copysign(low, step), math.copysign(90 if high == 100 else high, step)
 
 
-def _binned_cells(rows: DataFrame, levels: list[tuple[str, str]], resolution: int) -> DataFrame:
+def _binned_cells(
+    rows: DataFrame, levels: list[tuple[str, str]], resolution: int, years: range
+) -> DataFrame:
     """Every cell but the results, as ``farm``, ``failed``, ``column_name`` and ``bin``."""
 
     def clamped(value: str, span: range) -> str:
@@ -224,7 +236,7 @@ def _binned_cells(rows: DataFrame, levels: list[tuple[str, str]], resolution: in
     others = {
         **{name: name for name in ("previous", "structures", *_TEXT_COLUMNS)},
         **{name: f"{clamped(name, REGISTER_YEARS)} DIV {YEARS_PER_BIN}" for name in _YEAR_COLUMNS},
-        "date": clamped("year(date)", INSPECTION_YEARS),
+        "date": clamped("year(date)", years),
     }
     texts = rows.selectExpr(*owner, *(f"string({sql}) AS {name}" for name, sql in others.items()))
     named = small_table(rows.sparkSession, levels, "column_name string, bin string")

@@ -122,3 +122,11 @@ def test_a_tighter_budget_means_more_noise():
     assert Budget(epsilon=1).noise > Budget(epsilon=4).noise
     with pytest.raises(ValueError):
         Budget(epsilon=0)
+
+
+def test_the_synthetic_panel_has_the_years_that_its_budget_names(spark, sample_tables, tmp_path):
+    real = build_panel(Extracts.from_tables(spark, sample_tables), clear_text)
+    later = real.withColumn("date", F.add_months("date", 120))
+    budget = Budget(epsilon=50, first_year=2030, last_year=2035)
+    release = private_panel_release(later, str(tmp_path), budget)
+    assert {row.year for row in release.select("year").collect()} == set(range(2030, 2036))
