@@ -6,6 +6,7 @@ PySpark has no API of its own for these, so this module alone calls Hadoop's.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -28,6 +29,17 @@ def empty_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     return listed.where("file_path <> ''").select(name).join(scanned, "file_name", "left_anti")
 
 
+def literal_path(path: str) -> str:
+    """The glob that matches just ``path``; Spark's readers take every path for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in ``folder`` that match a glob, hidden ones included."""
+    file_system, glob = locate(spark, f"{literal_path(folder)}/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(glob) or ()]
+
+
 def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """Read a small JSON file from any file system Spark can reach; None if it is absent."""
     file_system, file = locate(spark, path)

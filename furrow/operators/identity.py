@@ -38,12 +38,19 @@ def pseudonymize_key(
     A missing part is written as ``null_token``, so the rows of one year that have no
     identifier match each other. With ``null_token=None`` their key is null instead.
     """
+    return df.withColumn(out, keyer(key_text(df, id_column, year_column, null_token)))
+
+
+def key_text(
+    df: DataFrame, id_column: str, year_column: str, null_token: str | None = NULL_TOKEN
+) -> Column:
+    """The clear text of the key that :func:`pseudonymize_key` adds."""
     require_columns(df, [id_column, year_column])
     identifier, year = (
         F.coalesce(_identifier_text(df, name), F.lit(null_token))
         for name in (id_column, year_column)
     )
-    return df.withColumn(out, keyer(F.concat(identifier, F.lit("_"), year)))
+    return F.concat(identifier, F.lit("_"), year)
 
 
 def pseudonymize_entity(
