@@ -1,95 +1,83 @@
 """Delimited text in which every file has its own column order and perhaps its own delimiter.
 
-Spark's CSV reader binds all files to one schema by position, cannot number records, and
-cannot split a file whose quoted fields hold line breaks. Here the same work is a few
-built-in string functions over *chunks*: rows with a file's ``delimiter`` and ``headers``, an array
-of some of its ``records``, and the number of data ``records_before`` those.
+Everything here starts from a table of *files*, with each one's ``delimiter`` and ``headers``. Files
+can be judged and filtered by those before a record is read. Their records then come from Spark's
+CSV source, or, for files that are texts in a table, from an array ``records`` in the same row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.values import read_as, read_date, read_digits, read_number
 from furrow.layout import Field
-from furrow.operators.joins import lookup_join, union_sources
-from furrow.sources.dialect import FIRST_LINE, RECORD, split_fields, with_delimiter
-from furrow.sources.large_files import whole_records
+from furrow.operators.joins import union_sources
+from furrow.sources.csv_files import scan_records
+from furrow.sources.dialect import FIRST_LINE, RECORD, UNFINISHED_LINE, split_fields, with_delimiter
 from furrow.workspace import collect_bounded, materialize
 
 # Delimiters that can be guessed, in their order of preference.
 DELIMITER_NAMES = {";": "semicolon", ",": "comma", "\t": "tab", "|": "pipe"}
 
-# A file up to this size is one chunk, read in one pass; larger ones are read by many tasks.
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
 MAX_COLUMNS = 10_000
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def chunks_of_texts(files: DataFrame, text: str, delimiter: Column) -> DataFrame:
-    """Turn rows that hold a whole file in the column ``text`` into one chunk each.
+def files_of_texts(rows: DataFrame, text: str, delimiter: Column) -> DataFrame:
+    """Take rows that hold a whole file in the column ``text``.
 
     ``delimiter`` may use the rows' other columns, and the file's ``first_line``.
     """
     has_mark = F.col(text).startswith(_BYTE_ORDER_MARK)
-    chunks = (
-        files.withColumn(text, F.when(has_mark, F.substr(text, F.lit(2))).otherwise(F.col(text)))
+    return (
+        rows.withColumn(text, F.when(has_mark, F.substr(text, F.lit(2))).otherwise(F.col(text)))
         .withColumn("first_line", F.regexp_substr(text, F.lit(FIRST_LINE)))
         .withColumn("delimiter", delimiter)
         .withColumn("records", _once(F.regexp_extract_all(text, with_delimiter(RECORD), 0)))
-        .selectExpr("*", "get(records, 0) AS header_text", "0L AS earlier")
+        .withColumn("header_text", F.get("records", 0))
+        .withColumn("headers", _once(_tidy_headers(split_fields("header_text"))))
+        .withColumn("records", F.expr("slice(records, 2, size(records))"))
+        .drop(text, "first_line", "header_text")
     )
-    return _with_headers(chunks.drop(text, "first_line"))
 
 
-def read_chunks(
-    spark: SparkSession,
-    path: str | list[str],
-    delimiter: Column,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+def open_files(
+    spark: SparkSession, path: str | list[str], delimiter: Column, only: Column | None = None
 ) -> DataFrame:
-    """Read the non-empty UTF-8 files at ``path`` as chunks, each with its ``file_path``.
+    """Read the header of each non-empty UTF-8 file at ``path``, and keep its ``file_path``.
 
-    ``delimiter`` may use ``file_path`` and the file's ``first_line``.
+    ``delimiter`` may use that and the file's ``first_line``. Files whose path fails the condition
+    ``only`` are not opened.
     """
-    size, file_path = F.col("_metadata.file_size"), F.col("_metadata.file_path")
-    small = spark.read.text(path, wholetext=True).where(size <= whole_file_bytes)
-    chunks = chunks_of_texts(small.select(file_path, "value"), "value", delimiter)
-    lines = spark.read.text(path, lineSep="\n").where(size > whole_file_bytes)
-    if lines.isEmpty():
-        return chunks
-    return union_sources(chunks, _chunks_of_records(whole_records(lines, delimiter)))
-
-
-def _chunks_of_records(texts: DataFrame) -> DataFrame:
-    records = F.regexp_extract_all("text", with_delimiter(RECORD), 0)
-    chunks = materialize(texts.withColumn("records", records).drop("text"), "records")
-    so_far = Window.partitionBy("file_path").orderBy("place")
-    numbers = chunks.selectExpr("file_path", "place", "size(records) size", "get(records, 0) first")
-    numbers = numbers.select(
-        "file_path",
-        "place",
-        F.first("first", ignorenulls=True).over(so_far).alias("header_text"),
-        (F.sum("size").over(so_far) - F.col("size")).alias("earlier"),
+    starts = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
+    lines = starts.select("_metadata.file_path", "value")
+    lines = lines if only is None else lines.where(only)
+    place = F.expr("IF(value IN ('', chr(13)), NULL, monotonically_increasing_id())")
+    first_line = F.regexp_replace(F.make_valid_utf8(F.min_by("value", "place")), r"\r\z", "")
+    heads = (
+        lines.withColumn("place", place)
+        .groupBy("file_path")
+        .agg(first_line.alias("first_line"))
+        .withColumn("delimiter", delimiter)
+        .withColumn("headers", _tidy_headers(split_fields("first_line")))
+        .withColumn("goes_on", F.regexp_like("first_line", with_delimiter(UNFINISHED_LINE)))
     )
-    numbered = lookup_join(chunks, materialize(numbers, "numbers"), ["file_path", "place"])
-    return _with_headers(numbered.drop("place").where("header_text IS NOT NULL"))
+    heads = materialize(heads.drop("first_line"), "headers")
+    longer, files = (heads.where(f"goes_on IS {t}").drop("goes_on") for t in ("TRUE", "NOT TRUE"))
+    if longer.isEmpty():
+        return files
+    # Only the CSV source can tell where a header with quoted line breaks ends.
+    read = longer.join(scan_records(longer).where("record_no = 0"), "file_path")
+    whole = read.withColumn("headers", _tidy_headers(F.coalesce(split_fields("record"), "fields")))
+    return materialize(union_sources(files, whole.select(files.columns)), "headers")
 
 
-def _with_headers(chunks: DataFrame) -> DataFrame:
-    """Split ``header_text``, and remove it from the records of a chunk with none ``earlier``."""
-    data = "if(earlier > 0, records, slice(records, 2, size(records)))"
-    return (
-        chunks.withColumn("headers", F.coalesce(split_fields("header_text"), F.array()))
-        .withColumn("headers", _once(F.expr(f"transform(headers, header -> {_tidy('header')})")))
-        .withColumn("records", F.expr(data))
-        .withColumn("records_before", F.expr("greatest(earlier - 1, 0)"))
-        .drop("header_text", "earlier")
-    )
+def _tidy_headers(fields: Column) -> Column:
+    return F.transform(F.coalesce(fields, F.array()), lambda field: F.btrim(field, F.lit(" \t")))
 
 
 def guess_delimiter() -> Column:
@@ -120,31 +108,36 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def split_records(chunks: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per data ``record`` with its ``record_no``, ``fields`` and ``ragged`` flag.
+def split_records(files: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per data record with its ``record_no``, ``fields`` and ``ragged`` flag.
 
-    ``ends_chunk`` marks each chunk's last row. With ``keep_empty``, a chunk without records
-    gives one row of nulls.
+    Ragged ones have their raw text as ``record``, and ``is_last`` marks at least each file's last
+    row. With ``keep_empty``, a file without records gives a row of nulls, and others may.
     """
+    if "records" not in files.columns:
+        data = scan_records(files).where("record_no > 0")
+        records = data.withColumn("ragged", F.isnotnull("record")).join(files, "file_path")
+        blanks = files.withColumn("is_last", F.lit(True))
+        return union_sources(records, blanks, fill_absent=True) if keep_empty else records
     explode = "posexplode_outer" if keep_empty else "posexplode"
     return (
-        chunks.selectExpr("*", "size(records) AS chunk_size", "size(headers) AS width")
+        files.selectExpr("*", "size(records) AS n_records", "size(headers) AS width")
         .selectExpr("*", f"{explode}(records) AS (index, record)")
         .withColumn("fields", _once(split_fields("record")))
         .selectExpr(
             "*",
-            "records_before + index + 1 AS record_no",
+            "index + 1L AS record_no",
             "array_size(fields) <> width AS ragged",
-            "coalesce(index + 1, 0) = chunk_size AS ends_chunk",
+            "coalesce(index + 1, 0) = n_records AS is_last",
         )
-        .drop("records", "records_before", "index", "chunk_size", "width")
+        .drop("records", "index", "n_records", "width")
     )
 
 
-def locate_fields(chunks: DataFrame, wanted: Column) -> DataFrame:
-    """Add the ``positions`` of an array of headers, looked up once per chunk."""
+def locate_fields(files: DataFrame, wanted: Column) -> DataFrame:
+    """Add the ``positions`` of an array of headers, looked up once per file."""
     found = F.transform(wanted, lambda header: F.array_position("headers", header).cast("int") - 1)
-    return chunks.withColumn("positions", found)
+    return files.withColumn("positions", found)
 
 
 def bind_fields(records: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
@@ -162,7 +155,7 @@ def bind_fields(records: DataFrame, fields: Sequence[Field], keep: Sequence[str]
     )
 
 
-def infer_types(chunks: DataFrame, by: Sequence[str] = (), with_ragged: bool = False) -> DataFrame:
+def infer_types(files: DataFrame, by: Sequence[str] = (), with_ragged: bool = False) -> DataFrame:
     """Find the narrowest type that fits all values under each ``header_text``.
 
     The types are ``empty``, ``bigint``, ``double``, ``date`` and ``string``. Ragged records
@@ -171,9 +164,9 @@ def infer_types(chunks: DataFrame, by: Sequence[str] = (), with_ragged: bool = F
     first_only = F.transform(
         "headers", lambda text, index: F.when(F.array_position("headers", text) > index, text)
     )
-    chunks = chunks.withColumn("headers", first_only)
+    files = files.withColumn("headers", first_only)
     cells = (
-        split_records(chunks)
+        split_records(files)
         .where(F.lit(with_ragged) | ~F.col("ragged"))
         .selectExpr(*by, "headers", "posexplode(fields) AS (position, field)")
         .selectExpr(*by, "get(headers, position) AS header_text", f"{_tidy('field')} AS text")
@@ -187,7 +180,7 @@ def infer_types(chunks: DataFrame, by: Sequence[str] = (), with_ragged: bool = F
         .when(read_date("value").cast("string") == value, "date")
         .otherwise("string")
     )
-    declared = chunks.selectExpr(*by, "posexplode(headers) AS (position, header_text)")
+    declared = files.selectExpr(*by, "posexplode(headers) AS (position, header_text)")
     return (
         union_sources(cells.withColumn("kind", kind).drop("value"), declared, fill_absent=True)
         .groupBy(*by, "header_text", "kind")
@@ -222,13 +215,13 @@ def read_delimited(
     header; the others are inferred from all values. A field that a record lacks is null.
     """
     separator = guess_delimiter() if delimiter is None else F.lit(delimiter)
-    chunks = read_chunks(spark, path, separator)
-    found = collect_bounded(infer_types(chunks, with_ragged=True), MAX_COLUMNS, "headers")
+    files = open_files(spark, path, separator)
+    found = collect_bounded(infer_types(files, with_ragged=True), MAX_COLUMNS, "headers")
     fields = fields_of(found, types or {})
     if unknown := sorted(set(types or ()) - {field.header for field in fields}):
         raise ValueError(f"No file at {path} has the headers {unknown}.")
     headers = F.lit([field.header for field in fields]).cast("array<string>")
-    return bind_fields(split_records(locate_fields(chunks, headers)), fields)
+    return bind_fields(split_records(locate_fields(files, headers)), fields)
 
 
 def fields_of(inferred: Sequence[Row], declared: Mapping[str, str]) -> list[Field]:

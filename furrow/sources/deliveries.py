@@ -20,10 +20,10 @@ from furrow.workspace import collect_bounded, materialize, run_together, save
 FILE_COLUMNS = ("file_no", "file_name", "extract_name")
 
 _RECORD_COLUMNS = (*FILE_COLUMNS, "record_no", "delimiter")
-# What validation needs of a record. A chunk's last record is enough to count all of them.
+# What validation needs of a record. A file's last record is enough to count all of them.
 _FINDINGS = {
-    "is_finding": "ragged OR ends_chunk",
-    "headers": "if(ragged OR ends_chunk, headers, NULL)",
+    "is_finding": "ragged OR is_last",
+    "headers": "if(ragged OR is_last, headers, NULL)",
     "record": "if(ragged, record, NULL)",
 }
 _FILE_NAME = r"\A(?:(-?[0-9]+)_)?(.*?)(?:\.[a-z]+)?\z"
@@ -78,8 +78,8 @@ class Deliveries:
     other records of accepted files are loaded, and of those only the listed fields.
     """
 
-    def __init__(self, chunks: DataFrame, layout: Layout, parsed: DataFrame | None = None):
-        self._chunks, self._layout, self._parsed = chunks, layout, parsed
+    def __init__(self, files: DataFrame, layout: Layout, parsed: DataFrame | None = None):
+        self._files, self._layout, self._parsed = files, layout, parsed
 
     @classmethod
     def from_files(
@@ -87,17 +87,17 @@ class Deliveries:
         spark: SparkSession,
         path: str | list[str],
         layout: Layout = EXTRACT_LAYOUT,
-        whole_file_bytes: int = delimited.WHOLE_FILE_BYTES,
+        extracts: Sequence[str] | None = None,
     ) -> Deliveries:
         """Take a folder or a list of files, each named ``[<file_no>_]<extract_name>.csv``.
 
         The number gives the order of arrival. Characters that a file name cannot hold are
-        percent-encoded.
+        percent-encoded. If ``extracts`` are named, the files of others are not opened.
         """
         identity = _identity("file_path")
         delimiter = _delimiter_of(identity["extract_name"])
-        chunks = delimited.read_chunks(spark, path, delimiter, whole_file_bytes)
-        return cls(chunks.withColumns(identity).drop("file_path"), layout)
+        only = None if extracts is None else identity["extract_name"].isin(list(extracts))
+        return cls(delimited.open_files(spark, path, delimiter, only).withColumns(identity), layout)
 
     @classmethod
     def from_texts(cls, files: DataFrame, layout: Layout = EXTRACT_LAYOUT) -> Deliveries:
@@ -105,7 +105,7 @@ class Deliveries:
         named = files.withColumn("file_name", F.concat_ws("_", "file_no", "extract_name"))
         texts = named.select(*FILE_COLUMNS, "file_text")
         delimiter = _delimiter_of(F.col("extract_name"))
-        return cls(delimited.chunks_of_texts(texts, "file_text", delimiter), layout)
+        return cls(delimited.files_of_texts(texts, "file_text", delimiter), layout)
 
     def parsed(self) -> Deliveries:
         """Read every file once into typed Parquet, from which records and verdicts then come."""
@@ -116,19 +116,19 @@ class Deliveries:
             for name, own in by_extract.items()
         }
         wanted = translate("extract_name", headers)
-        located = delimited.locate_fields(self._judge(self._chunks), wanted)
+        located = delimited.locate_fields(self._judge(self._files), wanted)
         records = delimited.split_records(located, keep_empty=True).withColumns(
             {name: F.expr(value) for name, value in _FINDINGS.items()}
             | {"is_loaded": F.expr("accepted AND NOT ragged")}
         )
         slots = [Field(slot, slot, type_name) for slot, type_name in types.items()]
         typed = delimited.bind_fields(records, slots, [*_RECORD_COLUMNS, *_FINDINGS, "is_loaded"])
-        return Deliveries(self._chunks, self._layout, materialize(typed, "deliveries"))
+        return Deliveries(self._files, self._layout, materialize(typed, "deliveries"))
 
     def records(self, extract_name: str) -> DataFrame:
         """The loadable records of one extract: file, ``record_no``, ``delimiter`` and fields.
 
-        Unless all files are :meth:`parsed`, those of other extracts are not even opened.
+        Unless all files are :meth:`parsed`, only the headers of other extracts are read.
         """
         fields = self._layout[extract_name]
         if self._parsed is None:
@@ -145,7 +145,7 @@ class Deliveries:
 
         ``declared`` gives SQL types by extract and header. All others are inferred from all values.
         """
-        accepted = self._judge(self._chunks).where("accepted")
+        accepted = self._judge(self._files).where("accepted")
         inferred = delimited.infer_types(accepted, by=["extract_name"])
         found = sorted(collect_bounded(inferred, delimited.MAX_COLUMNS, "headers"))
         leading = {"_file_no": "file_no", "_record_no": "record_no"}
@@ -170,7 +170,7 @@ class Deliveries:
 
     def infer_types(self) -> DataFrame:
         """The type that each delivered column really has, and whether the layout lists it."""
-        accepted = self._judge(self._chunks).where("accepted")
+        accepted = self._judge(self._files).where("accepted")
         types = delimited.infer_types(accepted, by=["extract_name"])
         listed = F.array_contains(self._required_headers(), F.col("header_text")).alias("listed")
         return types.select(
@@ -187,7 +187,7 @@ class Deliveries:
         """
         records = self._parsed
         if records is None:
-            records = delimited.split_records(self._chunks, keep_empty=True)
+            records = delimited.split_records(self._files, keep_empty=True)
             records = records.withColumns({name: F.expr(sql) for name, sql in _FINDINGS.items()})
         needed = [*FILE_COLUMNS, "headers", "record_no", "record"]
         findings = records.where("is_finding").select(needed)
@@ -215,7 +215,7 @@ class Deliveries:
         return verdicts.select(*FILE_COLUMNS, "missing", "records")
 
     def _loadable(self, extract_name: str, fields: Sequence[Field]) -> DataFrame:
-        own = self._chunks.where(F.col("extract_name") == extract_name)
+        own = self._files.where(F.col("extract_name") == extract_name)
         required = F.lit([field.header for field in self._layout[extract_name]])
         accepted = own.where(F.size(F.array_except(required, "headers")) == 0)
         located = delimited.locate_fields(accepted, F.lit([field.header for field in fields]))

@@ -1,4 +1,4 @@
-"""Regular expressions for the records and fields of delimited text.
+"""Regular expressions for delimited text that is a value in a table, such as a header line.
 
 A quote opens a field only at the field's start, and only if a closing quote stands at the end of a
 field. Any other quote is an ordinary character, so a stray one costs no other record.
@@ -14,12 +14,11 @@ _PADDING = r"[ \t&&[^,]]*+"
 _OPEN = rf'{_PADDING}"(?:[^"]++|"")*+'
 _QUOTED = rf'{_OPEN}"{_PADDING}'
 _FIELD = rf"(?>{_QUOTED}(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)"
-_CLOSED_FIELD = rf"(?!{_OPEN}\z){_FIELD}"
 
 # A record that is not empty, without its line end. Most have no quote, and are matched at once.
 RECORD = rf'(?<![^\n])(?!\r?\n|\z)(?:[^"\r\n]++(?=\r?\n)|{_FIELD}(?:,{_FIELD})*+)'
-# A record with its line end, in text that may be cut off inside a quoted field.
-ENDED_RECORD = rf'(?>[^"\n]*+\n|{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\r?\n)'
+# A line that ends inside a quoted field.
+UNFINISHED_LINE = rf"\A(?:(?!{_OPEN}\z){_FIELD},)*+{_OPEN}\z"
 # The first line that is not empty.
 FIRST_LINE = r"(?:[^\r\n]++|\r(?!\n))++"
 

@@ -7,15 +7,14 @@ from datetime import date
 from math import inf, nan
 
 import pytest
-from pyspark.sql import functions as F
 
 from furrow import cli
 from furrow.files import empty_files
 from furrow.functions.pseudonyms import Pseudonymizer
 from furrow.layout import EXTRACT_LAYOUT, PANEL_COLUMNS
-from furrow.sources import large_files, queries
+from furrow.sources import queries
 from furrow.sources.cells import cells_of
-from furrow.sources.delimited import read_chunks, read_delimited
+from furrow.sources.delimited import read_delimited
 from furrow.sources.deliveries import Deliveries
 from furrow.sources.panel_store import PanelStore
 from tests.plain_files import PlainFile, plain_cells, plain_files, plain_types
@@ -54,9 +53,9 @@ def random_herd_file(chance: random.Random, records: int, delimiter: str) -> str
     return start + text.getvalue().removesuffix(chance.choice(["", line_end]))
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10**9, 2_000], ids=["whole", "split"])
-def test_files_read_the_same_whole_or_split_over_tasks(spark, settings, tmp_path, whole_file_bytes):
-    settings({"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "0"})
+@pytest.mark.parametrize("split", ["128m", "9000"])
+def test_files_read_the_same_under_any_split_size(spark, settings, tmp_path, split):
+    settings({"spark.sql.files.maxPartitionBytes": split, "spark.sql.files.openCostInBytes": "0"})
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "97"})
     chance = random.Random(3)
     sizes = {0: ";", 5: ",", 700: "\t", 900: ",", 5_000: "|"}
@@ -64,12 +63,12 @@ def test_files_read_the_same_whole_or_split_over_tasks(spark, settings, tmp_path
         PlainFile(records, "animals_summering", random_herd_file(chance, records, delimiter))
         for records, delimiter in sizes.items()
     ] + [PlainFile(-1, "animals_summering", "")]
-    inbox = tmp_path / "in box"
+    inbox = tmp_path / "in box 100%"
     inbox.mkdir()
     for file in files:
         (inbox / f"{file.file_no}_{file.extract_name}.csv").write_bytes(file.text.encode())
 
-    deliveries = Deliveries.from_files(spark, str(inbox), whole_file_bytes=whole_file_bytes)
+    deliveries = Deliveries.from_files(spark, str(inbox))
     records = deliveries.records("animals_summering").drop("file_name", "extract_name", "delimiter")
     assert_same_rows(records, [row for file in files for row in file.rows()])
     shown = ["file_no", "accepted", "records", "ragged_records"]
@@ -78,28 +77,46 @@ def test_files_read_the_same_whole_or_split_over_tasks(spark, settings, tmp_path
     assert_same_rows(found.select(shown), verdicts)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10**9, 0], ids=["whole", "split"])
-def test_stray_quotes_cost_no_record_and_files_are_parsed_once(
-    spark, tmp_path, monkeypatch, whole_file_bytes
-):
-    monkeypatch.setattr(large_files, "PIECE_BYTES", 200)
-    odd = {'5" pipe': '5" pipe', 'a""b': 'a""b', '\t"b"\t': "b", '"x\n""y"""': 'x\n"y"', '"z': '"z'}
-    written, wanted = ([*values, *map(str, range(1_000))] for values in (odd, odd.values()))
-    lines = ["Jahr,Milch kg,BBS ID (as number)", *(f"2020,{value},1" for value in written)]
-    (tmp_path / "milk_records.csv").write_text("\n".join(lines))
-
-    deliveries = Deliveries.from_files(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
-    records = deliveries.parsed().records("milk_records").orderBy("record_no")
-    assert values_of(records, "milk_kg") == wanted and "Text" not in plan_of(records)
-    if not whole_file_bytes:
-        chunks = read_chunks(spark, str(tmp_path), F.lit(","), whole_file_bytes)
-        assert max(map(len, values_of(chunks, "records"))) < 40
+def milk_file(values):
+    return "\n".join(["Jahr,Milch kg,BBS ID (as number)", *(f"2020,{value},1" for value in values)])
 
 
-def test_a_very_long_field_is_read_whole(spark, tmp_path):
-    remark = 'say "x",\r\n' * 100_000
-    (tmp_path / "a.csv").write_bytes(('id,remark\n1,"' + remark.replace('"', '""') + '"').encode())
-    assert read_delimited(spark, str(tmp_path)).collect() == [(1, remark)]
+def test_stray_quotes_in_a_text_cost_no_record(spark):
+    odd = {'5" pipe': '5" pipe', 'a""b': 'a""b', '\t"b"\t': "b", '"x\n""y"""': 'x\n"y"', '"z': '"z'}
+    written, wanted = ([*values, *map(str, range(1_000))] for values in (odd, odd.values()))
+    file = [(1, "milk_records", milk_file(written))]
+    files = spark.createDataFrame(file, ["file_no", "extract_name", "file_text"])
+    records = Deliveries.from_texts(files).records("milk_records").orderBy("record_no")
+    assert values_of(records, "milk_kg") == wanted
+
+
+def test_files_are_parsed_once_and_what_an_open_quote_swallows_is_quarantined(spark, tmp_path):
+    odd = {'5" pipe': '5" pipe', 'a""b': 'a""b', '"b"\t': "b", '"x\n""y"""': 'x\n"y"', "#": "#"}
+    (tmp_path / "milk_records.csv").write_text(milk_file([*odd, '"z', "7"]))
+    deliveries = Deliveries.from_files(spark, str(tmp_path)).parsed()
+    records = deliveries.records("milk_records").orderBy("record_no")
+    assert values_of(records, "milk_kg") == list(odd.values())
+    assert "Text" not in plan_of(records) and "CSV" not in plan_of(records)
+    deliveries.validate(f"{tmp_path}/quarantine")
+    ragged = spark.read.parquet(f"{tmp_path}/quarantine/ragged_records")
+    assert values_of(ragged, "record") == ['2020,"z,1\n2020,7,1']
+
+
+@pytest.mark.parametrize("others", [0, 30_000])
+def test_a_very_long_field_is_read_whole_in_a_file_of_any_size(spark, tmp_path, others):
+    remark = 'say "x",\r\n' * 950_000
+    lines = ["id,remark", '1,"' + remark.replace('"', '""') + '"', *["2," + "y" * 300] * others]
+    (tmp_path / "a.csv").write_bytes("\n".join(lines).encode())
+    wanted = [(1, remark)] + [(2, "y" * 300)] * others
+    assert read_delimited(spark, str(tmp_path)).collect() == wanted
+
+
+def test_headers_may_hold_line_breaks_and_files_a_single_column(spark, tmp_path):
+    (tmp_path / "a[1].csv").write_bytes('\ufeff\r\n"kg,\nnet",id\r\n5,1\r\n'.encode())
+    (tmp_path / "b.csv").write_bytes(b'id\r\n\r\n2\r\n""\n')
+    (tmp_path / "c.csv").write_bytes(b"\r\n\n")
+    wanted = [{"id": 1, "kg,\nnet": 5}, {"id": 2, "kg,\nnet": None}, {"id": None, "kg,\nnet": None}]
+    assert_same_rows(read_delimited(spark, str(tmp_path)), wanted)
 
 
 def test_any_delimited_files_are_bound_by_header_and_typed(spark, tmp_path):
