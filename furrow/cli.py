@@ -16,10 +16,14 @@ from furrow.functions.pseudonyms import Pseudonymizer
 from furrow.layout import FIRST_YEAR, PANEL_PREDICTORS
 from furrow.models.failure import explain_failure_risk, predict_failure
 from furrow.operators.sampling import DEFAULT_SEED, DEFAULT_SHARE
+from furrow.plans.exports import export_parts
+from furrow.plans.extension import extend_panel
 from furrow.plans.from_files import panel_from_files
+from furrow.plans.prepared import PreparedSources, prepare_sources, prepare_years
 from furrow.plans.splits import split_stored_panel
-from furrow.plans.updates import erase_farms
+from furrow.plans.updates import erase_farms, find_farms, merge_inspections, refresh_years
 from furrow.session import create_session
+from furrow.sources.extracts import Extracts
 from furrow.sources.panel_store import PanelStore
 from furrow.workspace import SHARED_FOLDER_SETTING, save, scratch_scope
 
@@ -88,8 +92,33 @@ def _parser() -> argparse.ArgumentParser:
     compare.add_argument("--output", required=True)
 
     erase = on_stored_panel("erase", _erase, "remove farms from the panel for good")
-    erase.add_argument("--farms", required=True, help="text file with one farm number per line")
-    erase.add_argument("--key-file", required=True, help="file whose first line is the secret")
+    find = on_stored_panel("find", _find, "write all rows of some farms")
+    export = on_stored_panel("export", _export, "write each canton's part with all levels")
+    export.add_argument("--by", default="canton", help="the column whose values get a part each")
+    extend = on_stored_panel("extend", _extend, "write the panel with a further source's columns")
+    extend.add_argument("--source", required=True, help="Parquet table by farm and year")
+    extend.add_argument("--on", nargs=2, default=["farm_no", "survey_year"], metavar="COLUMN")
+    refresh = on_stored_panel("refresh", _update, "rebuild some years")
+    refresh.add_argument("--years", required=True, nargs="+", type=int)
+    merge = on_stored_panel("merge", _update, "bring in new and late inspections")
+    merge.add_argument("--batch", required=True, help="Parquet table of those inspections")
+
+    prepare = commands.add_parser("prepare", help="store the sources for refreshes and merges")
+    prepare.add_argument("--years", nargs="+", type=int, help="prepare only these anew")
+    prepare.add_argument("--buckets", type=int)
+    prepare.set_defaults(action=_prepare)
+
+    for command in (erase, find):
+        command.add_argument("--farms", required=True, help="text file, one farm number per line")
+    for command in (erase, find, extend, refresh, merge):
+        command.add_argument("--key-file", required=True, help="its first line is the secret")
+    for command in (find, export, extend, prepare):
+        command.add_argument("--output", required=True)
+    for command in (prepare, refresh, merge):
+        command.add_argument("--tables", required=True, help="folder of Parquet extract tables")
+        command.add_argument("--first-year", type=int, default=FIRST_YEAR)
+    for command in (refresh, merge):
+        command.add_argument("--sources", help="folder that 'prepare' has written")
     return parser
 
 
@@ -116,13 +145,51 @@ def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
     save(compare_panels(old, new), options.output, "result")
 
 
-def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+def _listed_farms(
+    spark: SparkSession, options: argparse.Namespace
+) -> tuple[PanelStore, DataFrame, Pseudonymizer]:
     farms = spark.read.csv(options.farms, "farm_no bigint", mode="FAILFAST")
-    key = Pseudonymizer.resolve(key_file=options.key_file)
-    erasure = erase_farms(PanelStore(spark, options.panel), farms, key)
+    return PanelStore(spark, options.panel), farms, Pseudonymizer.resolve(key_file=options.key_file)
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    erasure = erase_farms(*_listed_farms(spark, options))
     print(f"Erased {erasure.farms} farms with {erasure.rows} rows.")
 
 
+def _find(spark: SparkSession, options: argparse.Namespace) -> None:
+    save(find_farms(*_listed_farms(spark, options)), options.output, "result")
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    export_parts(PanelStore(spark, options.panel), options.output, options.by)
+
+
+def _extend(spark: SparkSession, options: argparse.Namespace) -> None:
+    stores = (PanelStore(spark, path) for path in (options.panel, options.output))
+    key = Pseudonymizer.resolve(key_file=options.key_file)
+    extend_panel(*stores, spark.read.parquet(options.source), key, *options.on)
+
+
+def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
+    extracts = Extracts.from_tables(spark, options.tables)
+    if options.years:
+        prepare_years(extracts, options.output, options.years)
+    else:
+        prepare_sources(extracts, options.output, options.buckets, options.first_year)
+
+
+def _update(spark: SparkSession, options: argparse.Namespace) -> None:
+    store, extracts = PanelStore(spark, options.panel), Extracts.from_tables(spark, options.tables)
+    key = Pseudonymizer.resolve(key_file=options.key_file)
+    sources = PreparedSources.open(spark, options.sources) if options.sources else None
+    choices = {"first_year": options.first_year, "sources": sources}
+    if options.command == "refresh":
+        refresh_years(store, extracts, key, options.years, **choices)
+    else:
+        merge_inspections(store, extracts, key, spark.read.parquet(options.batch), **choices)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = jobs()[options.job]
     parameters = inspect.signature(job).parameters

@@ -213,3 +213,8 @@ MEASURE_COLUMNS = (*REGISTER_MEASURES.values(), *_ACTIVITY_COLUMNS)
 PANEL_COLUMNS = (*INSPECTION_COLUMNS, *ATTRIBUTE_COLUMNS)
 PANEL_PREDICTORS = ("year", "type", "theme", "previous", *ATTRIBUTE_COLUMNS)
 PSEUDONYM_COLUMNS = ("ID", "farm")
+STRUCTURE_CATEGORIES = (*REGISTER_CATEGORIES.values(), "structures")
+CATEGORY_COLUMNS = ("year", "type", "theme", *OUTCOME_COLUMNS, *STRUCTURE_CATEGORIES)
+
+# The columns of the extracts that must never reach a panel.
+RAW_IDENTIFIERS = frozenset({"farm_no", "cantonal_id"})

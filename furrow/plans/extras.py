@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from furrow.functions.pseudonyms import Keyer, clear_text
 from furrow.functions.values import quoted
-from furrow.layout import FIRST_YEAR, PANEL_COLUMNS
+from furrow.layout import FIRST_YEAR, PANEL_COLUMNS, RAW_IDENTIFIERS
 from furrow.operators.columns import rename_columns, require_columns, select_columns
-from furrow.plans.panel import panel_of
+from furrow.plans.panel import RawSources, panel_of
 from furrow.plans.prepare import prepare_inspections
 from furrow.sources.extracts import Extracts
 from furrow.sources.panel_store import PART
@@ -22,7 +22,6 @@ ExtraColumns = Mapping[str, Mapping[str, str]]
 
 # The extracts whose rows reach the panel one for one.
 _ROW_WISE_EXTRACTS = ("farm_structure", "nutrient_flows", "land_use")
-_IDENTIFIERS = {"farm_no", "cantonal_id"}
 
 
 def panel_with_extras(
@@ -45,7 +44,8 @@ def panel_with_extras(
 
     inspections = prepare_inspections(extracts["inspections"], clear_text, first_year)
     keep = {extract: list(aliases) for extract, aliases in copies.items()}
-    rows = panel_of(inspections, widened, keyer, F.col("survey_year") >= first_year, keep)
+    sources = RawSources(widened, F.col("survey_year") >= first_year, keep)
+    rows = panel_of(inspections, sources, keyer)
     return rename_columns(select_columns(rows, [*PANEL_COLUMNS, *final_names]), final_names)
 
 
@@ -54,7 +54,7 @@ def _check(extracts: Extracts, columns: ExtraColumns) -> None:
         if extract not in _ROW_WISE_EXTRACTS:
             raise ValueError(f"Extra columns can come only from {_ROW_WISE_EXTRACTS}.")
         require_columns(extracts[extract], wanted, extract)
-        if identifiers := sorted(_IDENTIFIERS.intersection(wanted)):
+        if identifiers := sorted(RAW_IDENTIFIERS.intersection(wanted)):
             raise ValueError(f"{identifiers} would identify the farms.")
     new_names = [name for wanted in columns.values() for name in wanted.values()]
     uses = Counter(name.lower() for name in [*PANEL_COLUMNS, PART, *new_names])

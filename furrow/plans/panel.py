@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from itertools import product
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,17 +19,22 @@ from furrow.functions.pseudonyms import Keyer, Pseudonymizer, clear_text
 from furrow.operators.categories import observed_levels
 from furrow.operators.cleaning import fill_missing, percent_share
 from furrow.operators.columns import filter_equals
-from furrow.operators.identity import pseudonymize_columns, pseudonymize_entity, pseudonymize_key
-from furrow.operators.joins import enrich_in_turn, find_floods, left_enrich_default, union_sources
-from furrow.operators.reshape import unpivot
+from furrow.operators.identity import (
+    key_text,
+    pseudonymize_columns,
+    pseudonymize_entity,
+    pseudonymize_key,
+)
+from furrow.operators.joins import enrich_in_turn, find_floods, union_sources
+from furrow.operators.key_filters import KeyFilter, bloom_filter
 from furrow.plans import prepare
 from furrow.sources.extracts import Extracts
 from furrow.sources.panel_store import PanelStore
 from furrow.workspace import run_together, small_table
 
-_INSPECTION_CATEGORIES = ("year", "type", "theme")
-_STRUCTURE_CATEGORIES = (*layout.REGISTER_CATEGORIES.values(), "structures")
-CATEGORY_COLUMNS = (*_INSPECTION_CATEGORIES, *layout.OUTCOME_COLUMNS, *_STRUCTURE_CATEGORIES)
+SOURCE_NAMES = ("register", "milk", "area", "crops", "animals")
+# These have one row for each farm-year.
+UNIQUE_SOURCES = ("milk", "crops")
 
 _RAW_KEY = ("farm_no", "survey_year")
 
@@ -41,21 +46,44 @@ _BLOCKS = {
 }
 
 
-class _Sources(NamedTuple):
+class Sources(Protocol):
+    """Where attributes come from: :class:`RawSources`, or :mod:`furrow.plans.prepared` ones."""
+
+    def widen(self, rows: DataFrame) -> DataFrame:
+        """Add all attributes to prepared inspections whose keys are in clear text."""
+
+
+class RawSources(NamedTuple):
     """The five sources of attributes in clear text, filtered to some ``years`` at their scans.
 
-    ``keep`` names further raw columns to carry along, by extract.
+    ``years`` is a condition on ``survey_year``. ``keep`` names further raw columns to carry along,
+    by extract.
     """
 
     extracts: Extracts
     years: Column
     keep: Mapping[str, Sequence[str]] = {}
     identified_only: bool = False
+    farm_years: KeyFilter | None = None
+    cantonal_years: KeyFilter | None = None
 
     def raw(self, name: str) -> DataFrame:
         rows = self.extracts[name].where(self.years)
-        has_farms = self.identified_only and name != "nutrient_flows"
-        return rows.dropna(subset="farm_no") if has_farms else rows
+        if name == "nutrient_flows":
+            return _passing(rows, "cantonal_id", self.cantonal_years)
+        identified = rows.dropna(subset="farm_no") if self.identified_only else rows
+        return _passing(identified, "farm_no", self.farm_years)
+
+    def only_for(self, rows: DataFrame) -> RawSources:
+        """The sources, less nearly all farm-years that ``rows`` lack, by Bloom filters.
+
+        Those are then neither parsed nor shuffled. Nutrients know no farm number, so their filter
+        is made from the register rows that pass the first.
+        """
+        narrowed = self._replace(farm_years=bloom_filter(rows.select("ID")))
+        register = narrowed.raw("farm_structure")
+        cantonal = register.select(key_text(register, "cantonal_id", "survey_year").alias("KTID"))
+        return narrowed._replace(cantonal_years=bloom_filter(cantonal))
 
     def keys(self, *names: str) -> DataFrame:
         raw_keys = union_sources(*(self.raw(name).select(*_RAW_KEY) for name in names))
@@ -80,11 +108,15 @@ class _Sources(NamedTuple):
 
     def widen(self, rows: DataFrame) -> DataFrame:
         *sources, floods = run_together(
-            *self.preparations(), lambda: find_floods([rows, *self.countable()], "ID")
+            *self.preparations(), lambda: find_floods([rows, *self.countable()], "ID", {1: "rows"})
         )
         return with_attributes(rows, sources, floods)
 
 
+def _passing(extract: DataFrame, identifier: str, keys: KeyFilter | None) -> DataFrame:
+    return extract.where(keys(key_text(extract, identifier, "survey_year"))) if keys else extract
+
+
 def with_attributes(
     rows: DataFrame, sources: Sequence[DataFrame], floods: DataFrame | None
 ) -> DataFrame:
@@ -97,29 +129,31 @@ def with_attributes(
     return percent_share(fill_missing(joined, ["milk"], 0), layout.CROP_COLUMNS, "LN")
 
 
-def panel_of(
-    inspections: DataFrame,
-    extracts: Extracts,
-    keyer: Keyer,
-    years: Column,
-    keep: Mapping[str, Sequence[str]] | None = None,
-) -> DataFrame:
+def panel_of(inspections: DataFrame, sources: Sources, keyer: Keyer) -> DataFrame:
     """The panel rows of some inspections that were prepared in clear text.
 
-    ``years`` is a condition on ``survey_year`` that holds for all their years. Keys are hashed
-    last, so no digest is shuffled.
+    Keys are hashed last, so no digest is shuffled.
     """
-    rows = _Sources(extracts, years, keep or {}).widen(inspections)
-    return pseudonymize_columns(rows, layout.PSEUDONYM_COLUMNS, keyer)
+    return pseudonymize_columns(sources.widen(inspections), layout.PSEUDONYM_COLUMNS, keyer)
 
 
 def build_panel(
-    extracts: Extracts, keyer: Keyer, first_year: int = layout.FIRST_YEAR, theme: str | None = None
+    extracts: Extracts,
+    keyer: Keyer,
+    first_year: int = layout.FIRST_YEAR,
+    theme: str | None = None,
+    sources: Sources | None = None,
 ) -> DataFrame:
-    """The 76-column panel of the inspections from ``first_year`` on, in one theme or all."""
+    """The 76-column panel of the inspections from ``first_year`` on, in one theme or all.
+
+    With prepared ``sources``, the inspections are the only extract that is read.
+    """
     inspections = prepare.prepare_inspections(extracts["inspections"], clear_text, first_year)
     chosen = inspections if theme is None else filter_equals(inspections, "theme", theme)
-    return panel_of(chosen, extracts, keyer, F.col("survey_year") >= first_year)
+    if sources is None:
+        raw = RawSources(extracts, F.col("survey_year") >= first_year)
+        sources = raw if theme is None else raw.only_for(chosen)
+    return panel_of(chosen, sources, keyer)
 
 
 class PanelParts(NamedTuple):
@@ -135,7 +169,7 @@ class PanelParts(NamedTuple):
 def panel_parts(extracts: Extracts, first_year: int = layout.FIRST_YEAR) -> PanelParts:
     """The prepared inspections from ``first_year`` on, and the attributes of their farm-years."""
     inspections = prepare.prepare_inspections(extracts["inspections"], clear_text, first_year)
-    sources = _Sources(extracts, F.col("survey_year") >= first_year)
+    sources = RawSources(extracts, F.col("survey_year") >= first_year)
     return PanelParts(inspections, sources.widen(inspections.select("ID").distinct()))
 
 
@@ -144,9 +178,9 @@ def register_panel(
 ) -> DataFrame:
     """The panel's 68 attributes for every registered farm-year, inspected or not."""
     recent = F.col("survey_year") >= first_year
-    sources = _Sources(extracts, recent, {"farm_structure": _RAW_KEY}, identified_only=True)
+    sources = RawSources(extracts, recent, {"farm_structure": _RAW_KEY}, identified_only=True)
     register, *activities, floods = run_together(
-        *sources.preparations(), lambda: find_floods(sources.countable(), "ID")
+        *sources.preparations(), lambda: find_floods(sources.countable(), "ID", {0: "rows"})
     )
     farms = pseudonymize_entity(register, "farm_no", clear_text).selectExpr(
         "ID", "farm", "survey_year AS year", *layout.STRUCTURE_COLUMNS, *layout.NUTRIENT_COLUMNS
@@ -155,41 +189,16 @@ def register_panel(
     return pseudonymize_columns(rows, layout.PSEUDONYM_COLUMNS, keyer)
 
 
-def known_farm_years(extracts: Extracts, first_year: int = layout.FIRST_YEAR) -> DataFrame:
-    """The clear-text ``ID`` of every farm-year that any source knows."""
-    keyed = ("farm_structure", "milk_records", "land_use", "crop_areas", *layout.HERD_EXTRACTS)
-    return _Sources(extracts, F.col("survey_year") >= first_year).keys(*keyed).distinct()
-
-
-def farm_year_attributes(extracts: Extracts, first_year: int = layout.FIRST_YEAR) -> DataFrame:
-    """The attributes of all known farm-years, for inspections that are yet to come."""
-    sources = _Sources(extracts, F.col("survey_year") >= first_year)
-    return sources.widen(known_farm_years(extracts, first_year))
-
-
-def panel_levels(extracts: Extracts, first_year: int = layout.FIRST_YEAR) -> DataFrame:
-    """The levels of the panel's 15 categorical columns, from the raw extracts."""
-    return levels_of(
-        prepare.prepare_inspections(extracts["inspections"], clear_text, first_year),
-        prepare.prepare_structure(extracts["farm_structure"], clear_text),
-    )
-
-
-def levels_of(inspections: DataFrame, structure: DataFrame) -> DataFrame:
-    """The levels of prepared inspections and of the whole register, inspected or not."""
-    return union_sources(inspection_levels(inspections), standing_levels(structure))
-
-
-def inspection_levels(inspections: DataFrame) -> DataFrame:
-    """The years, types and themes that occur in prepared inspections."""
-    return observed_levels(inspections, _INSPECTION_CATEGORIES)
+def register_levels(raw_structure: DataFrame) -> DataFrame:
+    """The :func:`standing_levels` of raw register rows, inspected or not."""
+    return standing_levels(prepare.prepare_structure(raw_structure, clear_text))
 
 
 def standing_levels(structure: DataFrame) -> DataFrame:
     """The levels that no inspection changes: those of the prepared register, and the outcomes."""
     outcomes = list(product(layout.OUTCOME_COLUMNS, layout.OUTCOME_LABELS.values()))
     return union_sources(
-        observed_levels(structure, _STRUCTURE_CATEGORIES),
+        observed_levels(structure, layout.STRUCTURE_CATEGORIES),
         small_table(structure.sparkSession, outcomes, "column_name string, level string"),
     )
 
@@ -206,26 +215,18 @@ def store_panel(
     first_year: int = layout.FIRST_YEAR,
     run_no: int | None = None,
     buckets: int = 1,
+    sources: Sources | None = None,
 ) -> PanelStore:
     """Build the panel and write it with its levels to ``output``, replacing an earlier one.
 
     More ``buckets`` for each year cost a shuffle now, and make small updates cheaper later.
     """
-    rows = stamp_run(build_panel(extracts, key, first_year), run_no)
+    rows = stamp_run(build_panel(extracts, key, first_year, sources=sources), run_no)
     store = PanelStore(rows.sparkSession, output)
-    store.write(rows, panel_levels(extracts, first_year), key, buckets)
+    store.write(rows, register_levels(extracts["farm_structure"]), key, buckets)
     return store
 
 
-def level_usage(store: PanelStore) -> DataFrame:
-    """Every stored level with its ``code`` and the ``row_count`` of stored rows that have it."""
-    columns = CATEGORY_COLUMNS
-    texts = store.rows().selectExpr(*(f"string({name}) AS {name}" for name in columns))
-    level = ["column_name", "level"]
-    used = unpivot(texts, [], columns, "level").groupBy(*level).agg(F.count("*").alias("row_count"))
-    return left_enrich_default(store.levels(), used, level, 0, unique=True)
-
-
 def pack_blocks(panel: DataFrame) -> DataFrame:
     """Fold the nutrient, area, crop and animal columns into one array each, in their place."""
     packed = {

@@ -120,10 +120,10 @@ def attach_nutrients(
 
 
 def register_fanout(raw_structure: DataFrame, raw_flows: DataFrame) -> DataFrame:
-    """Each register row's clear ``ID``, and as ``_weight`` its rows in :func:`attach_nutrients`."""
+    """Each register row's clear ``ID``, and its number of ``rows`` in :func:`attach_nutrients`."""
     keys = _with_cantonal_key(_with_id(raw_structure, clear_text), clear_text).select("ID", "KTID")
     flows = _with_cantonal_key(raw_flows, clear_text).groupBy("KTID")
-    return left_enrich_default(keys, flows.agg(F.expr("count(*) _weight")), "KTID", 1, unique=True)
+    return left_enrich_default(keys, flows.agg(F.expr("count(*) AS rows")), "KTID", 1, unique=True)
 
 
 def prepare_milk(raw: DataFrame, keyer: Keyer, order_by: Sequence[str] = ("line_no",)) -> DataFrame:

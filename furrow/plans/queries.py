@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from furrow.files import write_json
 from furrow.functions.pseudonyms import DEMO_KEY, SECOND_DEMO_KEY, Pseudonymizer
 from furrow.layout import FIRST_YEAR, HERD_EXTRACTS, PANEL_PREDICTORS
+from furrow.operators.imputation import impute
 from furrow.operators.sampling import DEFAULT_SEED, DEFAULT_SHARE
-from furrow.plans import extras, panel, prepare, splits, updates
+from furrow.plans import exports, extension, extras, panel, prepare, prepared, splits, updates
 from furrow.sources.extracts import Extracts
 from furrow.sources.panel_store import PanelStore
-from furrow.workspace import run_together, save, scratch_path
+from furrow.workspace import materialize, run_together, save, scratch_path, scratch_scope
 
 SPLIT_PREDICTORS = ("result", "previous", "type", "canton", "DZ", "organic", "LN", "GVE", "milk")
 EXTRA_COLUMNS = {
@@ -87,7 +88,7 @@ def panel_sink(
     """Store the panel, then list its category levels and their use from storage alone."""
     output = output or scratch_path(spark, "panel")
     panel.store_panel(Extracts.from_tables(spark, tables), key, output)
-    return panel.level_usage(PanelStore(spark, output))
+    return PanelStore(spark, output).level_usage()
 
 
 def panel_extra_columns(
@@ -100,10 +101,63 @@ def panel_extra_columns(
     """Build and store the panel with further register, nutrient and land-use columns."""
     extracts = Extracts.from_tables(spark, tables)
     store = PanelStore(spark, output or scratch_path(spark, "panel"))
-    store.write(extras.panel_with_extras(extracts, key, columns), panel.panel_levels(extracts), key)
+    levels = panel.register_levels(extracts["farm_structure"])
+    store.write(extras.panel_with_extras(extracts, key, columns), levels, key)
     return panel.pack_blocks(store.rows())
 
 
+def panel_from_prepared_sources(
+    spark: SparkSession, tables: str, key: Pseudonymizer = DEMO_KEY, output: str | None = None
+) -> DataFrame:
+    """Store the sources in buckets, then build the panel by shuffling only the inspections."""
+    extracts, output = Extracts.from_tables(spark, tables), output or scratch_path(spark, "panel")
+    sources = prepared.prepare_sources(extracts, f"{output}/sources")
+    store = panel.store_panel(extracts, key, f"{output}/panel", sources=sources)
+    return panel.pack_blocks(store.rows())
+
+
+def theme_panel(
+    spark: SparkSession, tables: str, key: Pseudonymizer = DEMO_KEY, theme: str = "water"
+) -> DataFrame:
+    """One theme's part of the panel, for which only its farm-years are prepared and shuffled."""
+    extracts = Extracts.from_tables(spark, tables)
+    return panel.pack_blocks(panel.build_panel(extracts, key, theme=theme))
+
+
+def extend_stored_panel(
+    spark: SparkSession, tables: str, key: Pseudonymizer = DEMO_KEY, output: str | None = None
+) -> DataFrame:
+    """Store the panel, then add land use's canton, zone and total area to it without a rebuild."""
+    extracts, output = Extracts.from_tables(spark, tables), output or scratch_path(spark, "panels")
+    stored = panel.store_panel(extracts, key, f"{output}/panel")
+    further = ["canton AS Kanton", "farm_zone AS Zone", "total_area AS Total"]
+    source = extracts["land_use"].selectExpr("farm_no", "survey_year", *further)
+    extended = PanelStore(spark, f"{output}/extended")
+    extension.extend_panel(stored, extended, source, key)
+    return panel.pack_blocks(extended.rows())
+
+
+def export_canton_panels(
+    spark: SparkSession, tables: str, key: Pseudonymizer = DEMO_KEY, output: str | None = None
+) -> DataFrame:
+    """Store the panel, export each canton's part, and list how each part uses the levels."""
+    output = output or scratch_path(spark, "cantons")
+    store = panel.store_panel(Extracts.from_tables(spark, tables), key, f"{output}/panel")
+    exports.export_parts(store, output)
+    return exports.exported_level_usage(spark, output)
+
+
+def impute_panel(
+    spark: SparkSession, tables: str, key: Pseudonymizer = DEMO_KEY, output: str | None = None
+) -> DataFrame:
+    """Write the panel with each missing predictor filled by the typical value of its year."""
+    output = output or scratch_path(spark, "imputed")
+    with scratch_scope(spark):
+        rows = materialize(panel.build_panel(Extracts.from_tables(spark, tables), key), "panel")
+        filled = save(impute(rows, PANEL_PREDICTORS, by=["year"]), output, "filled_panel")
+    return panel.pack_blocks(filled)
+
+
 def erase_farms(
     spark: SparkSession,
     tables: str,

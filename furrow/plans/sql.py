@@ -102,6 +102,53 @@ used AS ({each(_CELLS + "panel", [*_LEVEL_SOURCES, *layout.OUTCOME_COLUMNS], " U
 SELECT levels.column_name, levels.level, code, count(used.level) AS row_count
 FROM levels LEFT JOIN used USING (column_name, level) GROUP BY ALL"""
 
+WATER_PANEL = f"SELECT * FROM ({PANEL}) WHERE theme = 'water'"
+
+PANEL_WITH_FURTHER_SOURCE = f"""
+SELECT p.* RENAME (zone AS zone_x), l.canton AS Kanton, farm_zone AS Zone_y, total_area AS Total
+FROM ({PANEL}) p LEFT JOIN (
+    SELECT *, {key()} AS ID FROM land_use
+    QUALIFY row_number() OVER (PARTITION BY farm_no, survey_year
+        ORDER BY canton NULLS LAST, farm_zone NULLS LAST, total_area NULLS LAST) = 1
+) l ON p.ID = l.ID"""
+
+_CANTON_CELLS = """SELECT canton, '{0}' AS column_name, "{0}"::varchar AS level FROM stored"""
+
+LEVEL_USAGE_BY_CANTON = f"""
+WITH stored AS MATERIALIZED ({PANEL}),
+lists AS (SELECT column_name, list(level ORDER BY code) AS own FROM ({LEVEL_USAGE}) GROUP BY ALL),
+cells AS (
+    SELECT canton, column_name, list(level) AS held
+    FROM ({each(_CANTON_CELLS, layout.CATEGORY_COLUMNS, " UNION ALL ")}) GROUP BY ALL)
+SELECT canton, column_name, coalesce(own, []) AS levels,
+    list_transform(levels, lambda l: len(list_filter(held, lambda v: v = l))) AS level_counts,
+    len(held) - list_count(held) AS null_count
+FROM cells LEFT JOIN lists USING (column_name)"""
+
+_FILLABLE = sorted(set(layout.PANEL_PREDICTORS) - {"year"})
+_FILLABLE_CATEGORIES = [name for name in _FILLABLE if name in layout.CATEGORY_COLUMNS]
+_FILLABLE_NUMBERS = [name for name in _FILLABLE if name not in layout.CATEGORY_COLUMNS]
+_LOWER_MEDIAN = """
+    list_sort(list({0}) FILTER (isfinite({0})))[(count(*) FILTER (isfinite({0})) + 1) // 2]
+    AS {0}"""
+_MOST_FREQUENT = """
+    (SELECT "{0}" FROM panel own WHERE own.year = every.year AND "{0}" IS NOT NULL
+     GROUP BY "{0}" ORDER BY count(*) DESC, "{0}" LIMIT 1) AS "{0}\""""
+_IS_FILLED = """(p."{0}" IS NULL OR typeof(p."{0}") = 'DOUBLE' AND p."{0}"::varchar LIKE '%nan')
+    AND t."{0}" IS NOT NULL"""
+_FILLED = each("CASE WHEN " + _IS_FILLED + ' THEN t."{0}" ELSE p."{0}" END AS "{0}"', _FILLABLE)
+_FILLED_NAMES = each("CASE WHEN " + _IS_FILLED + " THEN '{0}' END", _FILLABLE)
+
+IMPUTED_PANEL = f"""
+WITH panel AS MATERIALIZED ({PANEL}),
+typical AS (
+    SELECT year, {each(_LOWER_MEDIAN, _FILLABLE_NUMBERS)},
+        {each(_MOST_FREQUENT, _FILLABLE_CATEGORIES)}
+    FROM panel every GROUP BY year)
+SELECT p.* REPLACE ({_FILLED}),
+    list_filter([{_FILLED_NAMES}], lambda name: name IS NOT NULL) AS filled_columns
+FROM panel p JOIN typical t ON p.year = t.year"""
+
 _COMPLETE_FOR_SPLIT = f"""
     {each("{0} IS NOT NULL", ["farm", "result", "previous", "type", "canton"], " AND ")}
     AND DZ IS NOT NULL AND organic IS NOT NULL AND NOT isnan(LN) AND NOT isnan(GVE)"""

@@ -15,7 +15,7 @@ from furrow.functions.pseudonyms import Pseudonymizer
 from furrow.layout import FIRST_YEAR, HERD_EXTRACTS
 from furrow.operators.joins import find_floods, union_sources
 from furrow.plans import prepare
-from furrow.plans.panel import levels_of, with_attributes
+from furrow.plans.panel import standing_levels, with_attributes
 from furrow.sources.extracts import Extracts
 from furrow.sources.panel_store import PanelStore
 from furrow.workspace import run_together, save
@@ -113,7 +113,7 @@ class StagedBuild:
         inspections, structure, *activities = map(self.rows, _PREPARATIONS)
         sources = [structure, *activities]
         panel = with_attributes(inspections, sources, find_floods([inspections, *sources], "ID"))
-        self.panel.write(panel, levels_of(inspections, structure), self._key)
+        self.panel.write(panel, standing_levels(structure), self._key)
         self._finish(PANEL_STAGE, run_no)
 
     def _finish(self, stage: str, run_no: int, **details: Any) -> None:

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from furrow.functions.pseudonyms import Pseudonymizer, clear_text
 from furrow.layout import FIRST_YEAR
+from furrow.operators.columns import select_columns
 from furrow.operators.identity import pseudonymize_entity
-from furrow.operators.joins import lookup_join
-from furrow.plans.panel import panel_levels, panel_of, stamp_run
+from furrow.operators.joins import lookup_join, union_sources
+from furrow.operators.key_filters import key_filter
+from furrow.plans.panel import RawSources, Sources, panel_of, register_levels, stamp_run
 from furrow.plans.prepare import prepare_inspections
 from furrow.sources.extracts import Extracts
 from furrow.sources.panel_store import PanelStore
@@ -30,12 +32,22 @@ def refresh_years(
     years: Sequence[int],
     first_year: int = FIRST_YEAR,
     run_no: int | None = None,
+    sources: Sources | None = None,
 ) -> None:
-    """Rebuild ``years`` from the current extracts and leave all other years as they are."""
+    """Rebuild ``years`` from the current extracts and leave all other years as they are.
+
+    Attributes come from prepared ``sources``, if given. Levels that the register has gained in
+    these years are added, and those that it has lost stay, unused.
+    """
+    store.finish_update()
+    is_named = F.col("survey_year").isin(list(years))
     inspections = prepare_inspections(extracts["inspections"], clear_text, first_year)
     chosen = inspections.where(F.col("year").isin(list(years)))
-    rows = panel_of(chosen, extracts, key, F.col("survey_year").isin(list(years)))
-    store.replace_years(stamp_run(rows, run_no), years, panel_levels(extracts, first_year), key)
+    gained = register_levels(extracts["farm_structure"].where(is_named))
+    levels = union_sources(store.declared_levels(), gained).distinct()
+    with scratch_scope(chosen.sparkSession):
+        rows = panel_of(chosen, sources or RawSources(extracts, is_named), key)
+        store.replace_years(stamp_run(rows, run_no), years, levels, key)
 
 
 def merge_inspections(
@@ -45,21 +57,39 @@ def merge_inspections(
     batch: DataFrame,
     first_year: int = FIRST_YEAR,
     run_no: int | None = None,
+    sources: Sources | None = None,
 ) -> None:
     """Bring a ``batch`` of new or late inspections, which ``extracts`` includes, into the panel.
 
     Panel rows have no identity of their own, so every farm-year that the batch touches is
     rebuilt from all of its inspections. Merging a batch twice therefore changes nothing.
+
+    The inspections are scanned once, for the batch's farms. With prepared ``sources`` no other
+    extract is read; without, they are filtered at their scans.
     """
-    inspections = prepare_inspections(extracts["inspections"], clear_text, first_year)
-    arrived = prepare_inspections(batch, clear_text, first_year)
+    arrived = prepare_inspections(batch, clear_text, first_year, keep=["farm_no"])
     with scratch_scope(batch.sparkSession):
-        touched = materialize(arrived.select("ID", "year").distinct(), "touched")
-        # Years have four digits, and naming them lets the scans of the sources skip all others.
-        years = [row.year for row in touched.select("year").distinct().collect()]
-        affected = lookup_join(inspections, touched, "ID", "left_semi")
-        rows = panel_of(affected, extracts, key, F.col("survey_year").isin(years))
-        store.replace_farm_years(stamp_run(rows, run_no), panel_levels(extracts, first_year), key)
+        touched = materialize(arrived.select("ID", "farm_no", "year").distinct(), "touched")
+        is_touched = key_filter(touched.select(F.expr("bigint(farm_no) AS farm_no")))
+        of_farms = extracts["inspections"].where(is_touched(F.col("farm_no").cast("bigint")))
+        inspections = prepare_inspections(of_farms, clear_text, first_year)
+        affected = materialize(lookup_join(inspections, touched, "ID", "left_semi"), "affected")
+        if sources is None:
+            # Years have four digits, and naming them lets the scans of the sources skip all others.
+            years = [row.year for row in touched.select("year").distinct().collect()]
+            sources = RawSources(extracts, F.col("survey_year").isin(years)).only_for(touched)
+        store.replace_farm_years(stamp_run(panel_of(affected, sources, key), run_no), None, key)
+
+
+def find_farms(store: PanelStore, farm_numbers: DataFrame, key: Pseudonymizer) -> DataFrame:
+    """All that the panel holds on the farms in the column ``farm_no``, as a farm may ask to see."""
+    store.require_key(key)
+    return store.rows_of_farms(_pseudonyms(farm_numbers, key))
+
+
+def _pseudonyms(farm_numbers: DataFrame, key: Pseudonymizer) -> DataFrame:
+    listed = pseudonymize_entity(farm_numbers.select("farm_no").dropna().distinct(), "farm_no", key)
+    return materialize(listed.select("farm"), "farms")
 
 
 class Erasure(NamedTuple):
@@ -74,16 +104,15 @@ def erase_farms(store: PanelStore, farm_numbers: DataFrame, key: Pseudonymizer)
 
     Only the parts that hold such rows are rewritten, and the levels stay as they are. Farms that
     are listed twice or have no rows change nothing, so an erasure that stopped can be run again.
+    Whatever an earlier writer left behind when it stopped is cleared as well.
     """
     store.require_key(key)
     store.finish_update()
     with scratch_scope(farm_numbers.sparkSession):
-        listed = pseudonymize_entity(farm_numbers.select("farm_no").dropna(), "farm_no", key)
-        farms = materialize(listed.select("farm").distinct(), "erased")
-        affected = lookup_join(store.rows(), farms, "farm", "left_semi")
+        farms = _pseudonyms(farm_numbers, key)
+        affected = store.rows_of_farms(farms)
         erasure = Erasure(*affected.agg(F.count_distinct("farm"), F.count("*")).first())
-        if erasure.rows:
-            store.remove_farms(farms)
+        store.remove_farms(farms)
     return erasure
 
 
@@ -119,4 +148,5 @@ def rekey_panel(
     joined = lookup_join(stored, mapping.withColumnRenamed("old_id", "ID"), "ID", "left")
     unmapped = F.raise_error("The panel has a farm-year that the inspections lack.")
     rekeyed = joined.withColumns({"ID": F.coalesce("new_id", unmapped), "farm": F.col("new_farm")})
-    target.write(rekeyed.selectExpr(*stored.columns), source.levels(), new)
+    rows = select_columns(rekeyed, stored.columns)
+    target.write(rows, source.levels(), new, source.buckets, source.categories)

@@ -1,15 +1,21 @@
 """The stored panel: typed rows by year, and the levels of their categories.
 
-Rows and levels always change together. An update first writes all that it will replace to the
-shared folder, and takes effect at the moment when ``table.json`` names that staged copy. It then
-copies it over the old files, so that only one panel remains. Until that is done, readers get the
+``rows/`` is sorted by farm within each file and has a Bloom filter on it, so that a search for one
+skips nearly all row groups. ``counts/`` has the same partitions, and says how often each level
+occurs in each. It is replaced with them, so levels never call for a pass over the whole panel.
+``levels/`` declares further levels, such as those of farms that were never inspected.
+
+Rows and levels always change together. An update first writes all that it will replace to
+``staged/``, and takes effect at the moment when ``table.json`` says so. It then copies that over
+the old files and empties ``staged/``, so that only one panel remains. Until then, readers get the
 replaced parts from the staged copy. So after a stop at any point, the store reads as the complete
-old panel or the complete new one, and the next writer finishes the copying.
+old panel or the complete new one, and the next writer finishes the work.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from itertools import product
 from typing import Any
 
@@ -17,47 +23,83 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from furrow.files import read_json, write_json
+from furrow.files import matching_paths, read_json, write_json
 from furrow.functions.pseudonyms import Pseudonymizer
 from furrow.functions.values import translate
-from furrow.layout import FAIL, OUTCOME_COLUMNS, PASS
-from furrow.operators.categories import number_levels
+from furrow.layout import CATEGORY_COLUMNS, FAIL, OUTCOME_COLUMNS, PASS
+from furrow.operators.categories import count_levels, number_levels
 from furrow.operators.columns import select_columns
 from furrow.operators.joins import lookup_join, union_sources
-from furrow.workspace import collect_bounded, materialize, run_together, scratch_path, scratch_scope
+from furrow.operators.key_filters import bloom_filter, few_keys, list_filter
+from furrow.workspace import collect_bounded, materialize, run_together, scratch_scope
 
 # Within a year, rows lie in parts: buckets of farms, or the batches of a stream.
 PART = "part"
+LAYOUT_COLUMNS = ("ID", "farm", "year", PART)
 MAX_FOLDERS = 1_000_000
 
+ROW_FILE_OPTIONS = {
+    "parquet.block.size": 32 * 2**20,
+    "parquet.bloom.filter.enabled#farm": True,
+    "parquet.bloom.filter.adaptive.enabled": True,
+}
+_LEVEL = ["column_name", "level"]
+
 State = dict[str, Any]
 
 
 class PanelStore:
-    """A panel at ``path``: plain Parquet in ``rows/`` and ``levels/``. One writer at a time.
+    """A panel at ``path``, in plain Parquet. One writer at a time.
 
     Of the secret only a fingerprint is kept, so that pseudonyms made under different
-    secrets are never mixed in one panel.
+    secrets are never mixed in one panel. The ``levels`` that a writer passes are the declared ones,
+    and None keeps those that are stored. Values in the rows are levels in any case.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
+        self._staging = f"{path}/staged"
 
     def exists(self) -> bool:
         return read_json(self._spark, f"{self._path}/table.json") is not None
 
+    @property
+    def categories(self) -> Mapping[str, str]:
+        """The categorical columns, each with the name that it has in a standard panel."""
+        return self._state()["categories"]
+
+    @property
+    def buckets(self) -> int:
+        state = self._state()
+        return 1 if state["streamed"] else state["parts"]
+
     def rows(self) -> DataFrame:
         return self._placed_rows(self._state()).drop(PART)
 
+    def rows_of_farms(self, farms: DataFrame) -> DataFrame:
+        """The rows of the pseudonyms ``farm``. For a few, only their own row groups are read."""
+        return self._placed_rows_of(farms).drop(PART)
+
     def levels(self) -> DataFrame:
         """Each categorical column's levels, used or not: ``column_name``, ``level``, ``code``.
 
         Codes follow code point order, except that outcomes have Pass before Fail.
         """
-        is_outcome = F.col("column_name").isin(*OUTCOME_COLUMNS)
-        code = F.when(is_outcome, translate("level", {PASS: 1, FAIL: 2})).otherwise(F.col("code"))
-        return number_levels(self._level_list(self._state())).withColumn("code", code)
+        return self.level_usage().drop("row_count")
+
+    def level_usage(self) -> DataFrame:
+        """The :meth:`levels`, each with the ``row_count`` of the stored rows that have it."""
+        outcomes = [name for name, meaning in self.categories.items() if meaning in OUTCOME_COLUMNS]
+        fixed = F.when(F.col("column_name").isin(outcomes), translate("level", {PASS: 1, FAIL: 2}))
+        numbered = number_levels(self._level_counts(self._state()))
+        return numbered.select(*_LEVEL, F.coalesce(fixed, "code").alias("code"), "row_count")
+
+    def declared_levels(self) -> DataFrame:
+        state = self._state()
+        path = self._staging if "staged" in state else self._path
+        reader = self._spark.read.schema(f"column_name string, level string, {PART} int")
+        return reader.parquet(f"{path}/levels").where(F.col(PART) < state["parts"]).drop(PART)
 
     def require_key(self, key: Pseudonymizer) -> None:
         """Fail unless a panel is stored here and was pseudonymised with ``key``."""
@@ -65,18 +107,26 @@ class PanelStore:
             raise ValueError("The stored panel was pseudonymised under another secret.")
 
     def write(
-        self, rows: DataFrame, levels: DataFrame, key: Pseudonymizer, buckets: int = 1
+        self,
+        rows: DataFrame,
+        levels: DataFrame,
+        key: Pseudonymizer,
+        buckets: int = 1,
+        categories: Mapping[str, str] | None = None,
     ) -> None:
         """Replace whatever panel was stored here by one with ``buckets`` parts for each year."""
-        state = _new_state(rows, key, buckets, streamed=False)
+        state = _new_state(rows, key, buckets, streamed=False, categories=categories)
         if self.exists():
             self.finish_update()
             self._replace(state, _in_buckets(rows, buckets), levels, folders=None)
         else:
             self._write_files(self._path, _in_buckets(rows, buckets), levels)
+            self._write_counts(self._scan(self._path, state), state, keep_others=False)
             self._commit(state)
 
-    def append(self, rows: DataFrame, levels: DataFrame, key: Pseudonymizer, batch_id: int) -> None:
+    def append(
+        self, rows: DataFrame, levels: DataFrame | None, key: Pseudonymizer, batch_id: int
+    ) -> None:
         """Add a stream's batch and its levels. Batches count from 0, and a replay is skipped."""
         if batch_id or self.exists():
             self.require_key(key)
@@ -85,20 +135,25 @@ class PanelStore:
                 raise ValueError("A stream cannot add to a panel that was built in one run.")
             if batch_id < stored["parts"]:
                 return
+        state = _new_state(rows, key, batch_id + 1, streamed=True)
         self._write_files(self._path, rows.withColumn(PART, F.lit(batch_id)), levels, batch_id)
-        self._commit(_new_state(rows, key, batch_id + 1, streamed=True))
+        written = self._scan(self._path, state, f"year=*/{PART}={batch_id}")
+        self._write_counts(written, state, keep_others=True)
+        self._commit(state)
 
     def replace_years(
-        self, rows: DataFrame, years: Sequence[int], levels: DataFrame, key: Pseudonymizer
+        self, rows: DataFrame, years: Sequence[int], levels: DataFrame | None, key: Pseudonymizer
     ) -> None:
         """Replace the named years by their ``rows``; the files of other years are not touched."""
-        state, is_named = self._state_for_update(key), F.col("year").isin(list(years))
+        state, is_named = self._state_for_update(rows, key), F.col("year").isin(list(years))
         folders = [f"year={year}/{PART}={n}" for year, n in product(years, range(state["parts"]))]
         self._replace(state, _in_buckets(rows.where(is_named), state["parts"]), levels, folders)
 
-    def replace_farm_years(self, rows: DataFrame, levels: DataFrame, key: Pseudonymizer) -> None:
+    def replace_farm_years(
+        self, rows: DataFrame, levels: DataFrame | None, key: Pseudonymizer
+    ) -> None:
         """Replace or insert all rows of each ``ID`` in ``rows``, rewriting only their parts."""
-        state = self._state_for_update(key)
+        state = self._state_for_update(rows, key)
         with scratch_scope(self._spark):
             changes = materialize(_in_buckets(rows, state["parts"]), "changes")
             folders = _folders_of(changes)
@@ -107,80 +162,129 @@ class PanelStore:
             self._replace(state, _by_folder(union_sources(kept, changes)), levels, folders)
 
     def remove_farms(self, farms: DataFrame) -> None:
-        """Rewrite the parts that hold any of the pseudonyms ``farm`` without their rows."""
+        """Rewrite the parts that hold any of the pseudonyms ``farm`` without their rows.
+
+        All levels stay. If a killed writer has left files that are no part of the panel, the farms
+        may be in those too, so then the whole panel is written anew.
+        """
         state = self.finish_update()
-        stored = self._placed_rows(state)
-        folders = _folders_of(lookup_join(stored, farms, "farm", "left_semi"))
-        kept = lookup_join(stored.where(_folder().isin(folders)), farms, "farm", "left_anti")
-        self._replace(state, kept, self._level_list(state), folders)
+        stored, folders = self._placed_rows(state), None
+        leftovers = f"{{_temporary,.spark-staging-*,year=*/{PART}={state['parts']}}}"
+        if not matching_paths(self._spark, f"{self._path}/rows", leftovers):
+            folders = _folders_of(self._placed_rows_of(farms))
+            stored = stored.where(_folder().isin(folders))
+        if folders != []:
+            kept = lookup_join(stored, farms, "farm", "left_anti")
+            self._replace(state, kept, self._level_counts(state), folders)
 
     def finish_update(self) -> State:
-        """Copy a staged update, if there is one, over the files that it replaces."""
+        """Copy a staged update, if there is one, over the files that it replaces; then drop it."""
         state = self._state()
         if staged := state.get("staged"):
-            rows, levels = self._scan(staged["path"], state), self._level_list(state)
-            self._write_files(self._path, rows, levels, in_place=staged["folders"] is not None)
+            rows, in_place = self._scan(self._staging, state), staged["folders"] is not None
+            levels = self.declared_levels()
+            run_together(
+                partial(self._write_files, self._path, rows, levels, in_place=in_place),
+                partial(self._write_counts, rows, state, in_place),
+            )
             # Spark leaves a partition alone if there are no new rows for it.
-            for folder in staged["emptied"]:
-                nothing = rows.drop("year", PART).limit(0)
-                nothing.write.parquet(f"{self._path}/rows/{folder}", mode="overwrite")
+            tables = {"rows": rows, "counts": _counts_of(rows, state)}
+            for (name, table), folder in product(tables.items(), staged["emptied"]):
+                _write_nothing(table.drop("year", PART), f"{self._path}/{name}/{folder}")
             del state["staged"]
             self._commit(state)
+        if matching_paths(self._spark, self._staging, "{rows,levels}"):
+            _write_nothing(self._spark.range(0), self._staging)
         return state
 
     def _replace(
-        self, state: State, rows: DataFrame, levels: DataFrame, folders: list[str] | None
+        self, state: State, rows: DataFrame, levels: DataFrame | None, folders: list[str] | None
     ) -> None:
         """Replace the levels, and the rows in ``folders`` (None: all rows), in one step."""
-        with scratch_scope(self._spark, keep=lambda: "staged" in self._state()):
-            path = scratch_path(self._spark, "staged-panel")
-            self._write_files(path, rows, levels)
-            emptied = set(folders) - set(_folders_of(self._scan(path, state))) if folders else ()
-            staged = {"path": path, "folders": folders, "emptied": sorted(emptied)}
+        levels = self.declared_levels() if levels is None else levels
+        try:
+            self._write_files(self._staging, rows, levels)
+            filled = _folders_of(self._scan(self._staging, state)) if folders else ()
+            staged = {"folders": folders, "emptied": sorted(set(folders or ()) - set(filled))}
             self._commit(state | {"staged": staged})
+        finally:
             self.finish_update()
 
     def _write_files(
         self,
         path: str,
         rows: DataFrame,
-        levels: DataFrame,
+        levels: DataFrame | None,
         batch_id: int | None = None,
         in_place: bool = False,
     ) -> None:
         """Write both tables. A batch keeps all other parts, and ``in_place`` all other rows."""
         is_batch = batch_id is not None
-        levels = levels.select("column_name", "level", F.lit(batch_id or 0).alias(PART))
-        run_together(
-            lambda: _write_table(rows, f"{path}/rows", ["year", PART], is_batch or in_place),
-            lambda: _write_table(levels, f"{path}/levels", [PART], is_batch),
-        )
+
+        def write_rows() -> None:
+            by_farm = rows.sortWithinPartitions("year", PART, "farm")
+            keep_others = is_batch or in_place
+            _write_table(by_farm, f"{path}/rows", ["year", PART], keep_others, **ROW_FILE_OPTIONS)
+
+        def write_levels() -> None:
+            if levels is not None:
+                placed = levels.select(*_LEVEL, F.lit(batch_id or 0).alias(PART))
+                _write_table(placed, f"{path}/levels", [PART], is_batch)
+
+        run_together(write_rows, write_levels)
+
+    def _write_counts(self, placed: DataFrame, state: State, keep_others: bool) -> None:
+        counts = _by_folder(_counts_of(placed, state))
+        _write_table(counts, f"{self._path}/counts", ["year", PART], keep_others)
 
     def _placed_rows(self, state: State) -> DataFrame:
+        return self._with_staged(state, partial(self._scan, self._path, state), lambda rows: rows)
+
+    def _placed_rows_of(self, farms: DataFrame) -> DataFrame:
+        placed, farms = self._placed_rows(self._state()), farms.select("farm")
+        if (listed := few_keys(farms)) is None:
+            likely = placed.where(bloom_filter(farms)(F.col("farm")))
+            return lookup_join(likely, farms, "farm", "left_semi")
+        if (buckets := self.buckets) > 1:
+            placed = placed.where(F.col(PART).isin([_bucket(F.lit(f), buckets) for f in listed]))
+        return placed.where(list_filter(listed)(F.col("farm")))
+
+    def _level_counts(self, state: State) -> DataFrame:
+        schema = f"column_name string, level string, row_count bigint, year int, {PART} int"
+        stored = partial(self._spark.read.schema(schema).parquet, f"{self._path}/counts")
+        counts = self._with_staged(state, stored, partial(_counts_of, state=state))
+        used = counts.where(F.col(PART) < state["parts"]).drop("year", PART).dropna()
+        declared = self.declared_levels().withColumn("row_count", F.lit(0))
+        return union_sources(used, declared).groupBy(_LEVEL).agg(F.expr("sum(row_count) row_count"))
+
+    def _with_staged(
+        self,
+        state: State,
+        stored: Callable[[], DataFrame],
+        derive: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """A ``stored`` table, whose replaced parts derive from the staged rows if there are any."""
         if not (staged := state.get("staged")):
-            return self._scan(self._path, state)
-        replacements = self._scan(staged["path"], state)
+            return stored()
+        replacements = derive(self._scan(self._staging, state))
         if staged["folders"] is None:
             return replacements
-        others = self._scan(self._path, state).where(~_folder().isin(staged["folders"]))
-        return union_sources(others, replacements)
+        return union_sources(stored().where(~_folder().isin(staged["folders"])), replacements)
 
-    def _level_list(self, state: State) -> DataFrame:
-        path = state["staged"]["path"] if "staged" in state else self._path
-        reader = self._spark.read.schema(f"column_name string, level string, {PART} int")
-        levels = reader.parquet(f"{path}/levels").where(F.col(PART) < state["parts"]).drop(PART)
-        return levels.distinct() if state["streamed"] else levels
+    def _scan(self, path: str, state: State, only: str | None = None) -> DataFrame:
+        """The rows under ``path``; with the glob ``only``, no other folder's files are listed."""
+        schema, root = StructType.fromJson(state["schema"]).add(PART, "integer"), f"{path}/rows"
+        folders = matching_paths(self._spark, root, only) if only else [root]
+        rows = self._spark.read.schema(schema).option("basePath", root).parquet(*folders)
+        return select_columns(rows, schema.names).where(F.col(PART) < state["parts"])
 
-    def _scan(self, path: str, state: State) -> DataFrame:
-        schema = StructType.fromJson(state["schema"]).add(PART, "integer")
-        rows = select_columns(self._spark.read.schema(schema).parquet(f"{path}/rows"), schema.names)
-        return rows.where(F.col(PART) < state["parts"])
-
-    def _state_for_update(self, key: Pseudonymizer) -> State:
+    def _state_for_update(self, rows: DataFrame, key: Pseudonymizer) -> State:
         self.require_key(key)
         state = self.finish_update()
         if state["streamed"]:
             raise ValueError("A streamed panel gets new inspections only from its stream.")
+        if differing := set(rows.columns) ^ set(StructType.fromJson(state["schema"]).names):
+            raise ValueError(f"The update and the stored panel differ in {sorted(differing)}.")
         return state
 
     def _state(self) -> State:
@@ -193,15 +297,31 @@ class PanelStore:
         write_json(self._spark, f"{self._path}/table.json", state)
 
 
-def _new_state(rows: DataFrame, key: Pseudonymizer, parts: int, streamed: bool) -> State:
+def _new_state(
+    rows: DataFrame,
+    key: Pseudonymizer,
+    parts: int,
+    streamed: bool,
+    categories: Mapping[str, str] | None = None,
+) -> State:
+    standard = {name: name for name in CATEGORY_COLUMNS if name in rows.columns}
     described = {"schema": rows.schema.jsonValue(), "key_fingerprint": key.fingerprint}
-    return described | {"parts": parts, "streamed": streamed}
+    return described | {"parts": parts, "streamed": streamed, "categories": categories or standard}
+
+
+def _counts_of(placed: DataFrame, state: State) -> DataFrame:
+    counted = count_levels(placed, list(state["categories"]), by=["year", PART])
+    return counted.select(*_LEVEL, "row_count", "year", PART)
+
+
+def _bucket(farm: Column, buckets: int) -> Column:
+    return F.pmod(F.hash(farm), F.lit(buckets))
 
 
 def _in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
     if buckets < 1:
         raise ValueError("A panel needs one bucket at least.")
-    placed = rows.withColumn(PART, F.pmod(F.hash("farm"), F.lit(buckets)))
+    placed = rows.withColumn(PART, _bucket(F.col("farm"), buckets))
     return _by_folder(placed) if buckets > 1 else placed
 
 
@@ -219,6 +339,12 @@ def _folders_of(placed: DataFrame) -> list[str]:
     return [row[0] for row in collect_bounded(folders, MAX_FOLDERS, "parts of the panel")]
 
 
-def _write_table(rows: DataFrame, path: str, partition_by: list[str], keep_others: bool) -> None:
+def _write_table(
+    rows: DataFrame, path: str, partition_by: list[str], keep_others: bool, **options: Any
+) -> None:
     writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+    writer.options(**options).parquet(path, mode="overwrite", partitionBy=partition_by)
+
+
+def _write_nothing(like: DataFrame, path: str) -> None:
+    like.limit(0).write.parquet(path, mode="overwrite")

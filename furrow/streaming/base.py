@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from furrow.files import read_json, write_json
+from furrow.files import matching_paths, read_json, write_json
 from furrow.functions.pseudonyms import Keyer, Pseudonymizer
+from furrow.workspace import small_table
+
+DEFAULT_BUCKETS = 256
 
 
 class StreamingJob:
@@ -31,3 +36,46 @@ class StreamingJob:
         write_json(self._spark, settings_file, self._settings)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=f"{self._output}/checkpoint")
+
+
+class KeyedJob(StreamingJob, ABC):
+    """A job that keeps one stored row for each key, however many keys there are.
+
+    Both of its tables are plain partitioned Parquet. A batch is reduced on its own into
+    ``partials/bucket=<n>/batch=<id>``, and ``rows/bucket=<n>`` is then derived anew from the
+    partials of each bucket that the batch touched. Neither step reads what it overwrites, so
+    replaying a batch after a stop at any point gives the same files.
+    """
+
+    # The column that deals rows into buckets, and the schema of the stored rows.
+    KEY: str
+    SCHEMA: str
+
+    def __init__(
+        self, spark: SparkSession, output: str, keyer: Keyer, buckets: int = DEFAULT_BUCKETS
+    ):
+        super().__init__(spark, output, keyer, buckets=buckets)
+        self._buckets = buckets
+
+    def rows(self) -> DataFrame:
+        if not matching_paths(self._spark, self._output, "rows"):
+            return small_table(self._spark, [], self.SCHEMA)
+        return self._spark.read.schema(self.SCHEMA).parquet(f"{self._output}/rows").drop("bucket")
+
+    @abstractmethod
+    def _reduce(self, partials: DataFrame) -> DataFrame:
+        """The rows that follow from all partials of some keys."""
+
+    def _merge(self, partials: DataFrame, batch_id: int) -> None:
+        self._overwrite(partials.withColumn("batch", F.lit(batch_id)), "partials", "batch")
+        written = matching_paths(self._spark, self._output, f"partials/bucket=*/batch={batch_id}")
+        if touched := [path.rpartition("/")[0] for path in written]:
+            reader = self._spark.read.schema(partials.schema).option("recursiveFileLookup", True)
+            self._overwrite(self._reduce(reader.parquet(*touched)), "rows")
+
+    def _overwrite(self, rows: DataFrame, table: str, *within_bucket: str) -> None:
+        dealt = rows.withColumn("bucket", F.pmod(F.xxhash64(self.KEY), F.lit(self._buckets)))
+        # Without rebalancing, every task would write a small file to every bucket.
+        writer = dealt.hint("rebalance", "bucket").write.partitionBy("bucket", *within_bucket)
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{self._output}/{table}", mode="overwrite")

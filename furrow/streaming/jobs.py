@@ -2,13 +2,12 @@
 
 Results arrive up to years late and none may be dropped, so no watermark could ever close
 state. Only the monthly rates, whose state is small, use Spark's state store. Jobs whose state
-grows with the farms keep it in their stored table, where it costs no executor memory.
+grows with the farms keep it in stored partial results, where it costs no executor memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,25 +15,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from furrow.files import empty_files
 from furrow.functions.pseudonyms import Keyer, Pseudonymizer, clear_text
-from furrow.layout import CROP_NAMES, EXTRACT_LAYOUT, PSEUDONYM_COLUMNS, Layout
-from furrow.operators.cleaning import fill_missing, parse_numeric, recode_values
-from furrow.operators.identity import pseudonymize_columns, pseudonymize_entity, pseudonymize_key
-from furrow.operators.joins import left_enrich, union_sources
-from furrow.plans import panel
-from furrow.plans.prepare import prepare_inspections, prepare_structure
+from furrow.layout import CROP_NAMES, EXTRACT_LAYOUT, Layout
+from furrow.operators.cleaning import parse_numeric, recode_values
+from furrow.operators.identity import pseudonymize_entity, pseudonymize_key
+from furrow.plans.panel import panel_of, register_levels
+from furrow.plans.prepare import prepare_inspections
+from furrow.plans.prepared import PreparedSources, is_prepared, prepare_sources
 from furrow.plans.records import judged_inspections, result_label, with_failure_rate
 from furrow.sources.deliveries import Deliveries
 from furrow.sources.extracts import Extracts
 from furrow.sources.panel_store import PanelStore
-from furrow.streaming.base import StreamingJob
-from furrow.streaming.buckets import DEFAULT_BUCKETS, BucketedTable
+from furrow.streaming.base import DEFAULT_BUCKETS, KeyedJob, StreamingJob
 from furrow.streaming.feeds import file_feed
-from furrow.workspace import run_together, save, scratch_scope, small_table
+from furrow.workspace import materialize, run_together, save, scratch_scope
 
 LATE_AFTER_DAYS = 30
-MONTHLY_BUCKETS = 4
 CROP_FILES = "*crop_areas.*"
 
+_RAW_KEY = ("farm_no", "survey_year")
+
 
 class PanelAppender(StreamingJob):
     """Cleans, widens and pseudonymises inspections as they arrive, and adds them to a ``panel``.
@@ -44,43 +43,33 @@ class PanelAppender(StreamingJob):
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, key: Pseudonymizer, buckets: int = DEFAULT_BUCKETS
+        self, spark: SparkSession, output: str, key: Pseudonymizer, buckets: int | None = None
     ):
-        super().__init__(spark, output, key, buckets=buckets)
-        self.panel = PanelStore(spark, f"{output}/panel")
-        self._attributes = BucketedTable(spark, f"{output}/attributes", "ID", buckets)
+        super().__init__(spark, output, key)
+        self.panel, self._buckets = PanelStore(spark, f"{output}/panel"), buckets
 
     def start(
         self, inspections: DataFrame, extracts: Extracts, interval: str | None = None
     ) -> StreamingQuery:
-        """The other ``extracts`` must be complete, as the first start stores their attributes."""
-        if not self._attributes.exists():
-            with scratch_scope(self._spark):
-                attributes, buckets = run_together(
-                    lambda: panel.farm_year_attributes(extracts),
-                    lambda: self._attributes.buckets_of(panel.known_farm_years(extracts)),
-                )
-                self._attributes.replace(attributes, buckets)
+        """The first start prepares the other ``extracts`` into ``<output>/sources``.
+
+        Between starts, :func:`furrow.plans.prepared.prepare_years` can add a new year to them.
+        """
+        if is_prepared(self._spark, folder := f"{self._output}/sources"):
+            sources = PreparedSources.open(self._spark, folder)
+        else:
+            sources = prepare_sources(extracts, folder, self._buckets)
 
         def append(batch: DataFrame, batch_id: int) -> None:
-            levels = panel.inspection_levels(batch)
-            if batch_id == 0:
-                register = prepare_structure(extracts["farm_structure"], clear_text)
-                levels = union_sources(levels, panel.standing_levels(register))
+            levels = None if batch_id else register_levels(extracts["farm_structure"])
             with scratch_scope(self._spark):
-                self.panel.append(self._widen(batch), levels, self._keyer, batch_id)
+                # A batch comes in a session without adaptive execution, which its copy leaves.
+                rows = panel_of(materialize(batch, "batch", self._spark), sources, self._keyer)
+                self.panel.append(rows, levels, self._keyer, batch_id)
 
         prepared = prepare_inspections(inspections, clear_text, keep=["line_no"])
         return self._start(prepared.writeStream.foreachBatch(append), interval)
 
-    def _widen(self, batch: DataFrame) -> DataFrame:
-        attributes = self._attributes.read(self._attributes.buckets_of(batch))
-        # Spark broadcasts the keys of a small batch, so most attributes are never shuffled.
-        needed = attributes.join(batch.select("ID"), "ID", "left_semi")
-        # A farm-year that no source knows has no attributes, but its milk is 0 all the same.
-        rows = fill_missing(left_enrich(batch, needed, "ID"), ["milk"], 0)
-        return pseudonymize_columns(rows, PSEUDONYM_COLUMNS, self._keyer)
-
     def rows(self) -> DataFrame:
         return self.panel.rows()
 
@@ -93,7 +82,6 @@ class MonthlyFailureRates(StreamingJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output, clear_text)
-        self._table = BucketedTable(spark, output, "month_start", MONTHLY_BUCKETS)
 
     def start(self, inspections: DataFrame, interval: str | None = None) -> StreamingQuery:
         is_late = F.datediff(F.col("recorded_at").cast("date"), "date") > LATE_AFTER_DAYS
@@ -106,33 +94,26 @@ class MonthlyFailureRates(StreamingJob):
                 F.count_if(is_late).alias("late_count"),
             )
         )
-        writer = months.writeStream.outputMode("update")
+        writer = months.writeStream.outputMode("complete")
         return self._start(writer.foreachBatch(self._store), interval)
 
-    def _store(self, changed: DataFrame, batch_id: int) -> None:
-        def newest(both: DataFrame) -> DataFrame:
-            # Changed months come with their new totals, and totals only ever rise.
-            totals = (F.max(name).alias(name) for name in both.columns[2:])
-            return both.groupBy("month_start", "theme").agg(*totals)
-
-        self._table.fold(changed, newest, batch_id)
+    def _store(self, months: DataFrame, batch_id: int) -> None:
+        save(months, self._output, "rows")
 
     def rows(self) -> DataFrame:
-        return with_failure_rate(self._table.read())
+        return with_failure_rate(self._spark.read.parquet(f"{self._output}/rows"))
 
 
-class FarmStatus(StreamingJob):
+class FarmStatus(KeyedJob):
     """Each farm's latest outcome per theme, and its failures since it last passed.
 
-    A stored row keeps the dates of its open failures. Earlier ones can never count again,
+    A partial keeps the dates of its open failures. Earlier ones can never count again,
     since the last pass only moves forward, so that is all a late result needs.
     """
 
-    def __init__(
-        self, spark: SparkSession, output: str, keyer: Keyer, buckets: int = DEFAULT_BUCKETS
-    ):
-        super().__init__(spark, output, keyer, buckets=buckets)
-        self._table = BucketedTable(spark, output, "farm", buckets)
+    KEY = "farm"
+    SCHEMA = """farm string, theme string, last_date date, last_result string, last_pass date,
+        open_failures bigint"""
 
     def start(self, inspections: DataFrame, interval: str | None = None) -> StreamingQuery:
         needed = ["farm_no", "theme", "date", "line_no", "is_failure"]
@@ -146,10 +127,10 @@ class FarmStatus(StreamingJob):
             F.expr("if(bool_or(is_failure), array(date), array()) AS failures"),
         )
         statuses = pseudonymize_entity(_merge_statuses(days, "farm_no"), "farm_no", self._keyer)
-        self._table.fold(statuses.drop("farm_no"), partial(_merge_statuses, farm="farm"), batch_id)
+        self._merge(statuses.drop("farm_no"), batch_id)
 
-    def rows(self) -> DataFrame:
-        return self._table.read().select(
+    def _reduce(self, partials: DataFrame) -> DataFrame:
+        return _merge_statuses(partials, "farm").select(
             "farm",
             "theme",
             F.col("last.date").alias("last_date"),
@@ -169,51 +150,46 @@ def _merge_statuses(statuses: DataFrame, farm: str) -> DataFrame:
     return merged.withColumn("failures", still_open)
 
 
-class FirstMilkRecords(StreamingJob):
+class FirstMilkRecords(KeyedJob):
     """The first milk record of each farm-year, and how many later ones contradict it.
 
-    An earlier record may always turn up, and then the contradictions change. So ``tallies``
-    counts the records per farm-year and amount, and ``firsts`` is derived from it.
+    An earlier record may always turn up, and then the contradictions change. So the partials
+    count the records per farm-year and amount.
     """
 
-    def __init__(
-        self, spark: SparkSession, output: str, keyer: Keyer, buckets: int = DEFAULT_BUCKETS
-    ):
-        super().__init__(spark, output, keyer, buckets=buckets)
-        self._tallies = BucketedTable(spark, f"{output}/tallies", "ID", buckets)
-        self._firsts = BucketedTable(spark, f"{output}/firsts", "ID", buckets)
+    KEY = "ID"
+    SCHEMA = "ID string, first_line_no bigint, milk double, dropped bigint, conflicting bigint"
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         return self._start(records.writeStream.foreachBatch(self._store), interval)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        def tally(rows: DataFrame, farm: str) -> DataFrame:
-            return rows.groupBy(farm, "survey_year", "milk_kg").agg(
-                F.min("line_no").alias("line_no"), F.sum("records").alias("records")
-            )
-
         records = parse_numeric(batch, ["milk_kg"]).withColumn("records", F.lit(1))
-        new = pseudonymize_key(tally(records, "farm_no"), "farm_no", "survey_year", self._keyer)
-        touched = self._tallies.fold(new.drop("farm_no"), partial(tally, farm="ID"), batch_id)
-        firsts = (
-            self._tallies.read(touched)
-            .groupBy("ID")
-            .agg(
-                F.expr("min(line_no) AS first_line_no"),
-                F.expr("min_by(milk_kg, line_no) AS milk"),
-                F.expr("sum(records) - 1 AS dropped"),
-                F.expr("sum(records) - min_by(records, line_no) AS conflicting"),
-            )
+        tallies = pseudonymize_key(_tally(records, *_RAW_KEY), *_RAW_KEY, self._keyer)
+        self._merge(tallies.drop(*_RAW_KEY), batch_id)
+
+    def _reduce(self, partials: DataFrame) -> DataFrame:
+        amounts = _tally(partials, "ID")
+        return amounts.groupBy("ID").agg(
+            F.expr("min(line_no) AS first_line_no"),
+            F.expr("min_by(milk_kg, line_no) AS milk"),
+            F.expr("sum(records) - 1 AS dropped"),
+            F.expr("sum(records) - min_by(records, line_no) AS conflicting"),
         )
-        self._firsts.replace(firsts, touched)
 
-    def rows(self) -> DataFrame:
-        return self._firsts.read()
+
+def _tally(records: DataFrame, *key: str) -> DataFrame:
+    return records.groupBy(*key, "milk_kg").agg(
+        F.min("line_no").alias("line_no"), F.sum("records").alias("records")
+    )
 
 
-class CropTotals(StreamingJob):
+class CropTotals(KeyedJob):
     """Running hectare sums per farm-year and crop, from crop files as they are delivered."""
 
+    KEY = "ID"
+    SCHEMA = "ID string, crop_name string, records bigint, hectares double"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -223,9 +199,8 @@ class CropTotals(StreamingJob):
         crop_names: Mapping[str, str] = CROP_NAMES,
         buckets: int = DEFAULT_BUCKETS,
     ):
-        super().__init__(spark, output, keyer, buckets=buckets)
+        super().__init__(spark, output, keyer, buckets)
         self._layout, self._crop_names = layout, crop_names
-        self._table = BucketedTable(spark, f"{output}/sums", "ID", buckets)
 
     def start(
         self, folder: str, files_per_batch: int = 10_000, interval: str | None = None
@@ -233,7 +208,7 @@ class CropTotals(StreamingJob):
         """Load the crop files in ``folder``; what fails goes to ``quarantine/<batch number>``.
 
         A batch is at most ``files_per_batch`` paths. The files themselves are read like any
-        others, so that a large one is split over tasks. Files without a byte belong to no batch;
+        others, each by its own header. Files without a byte belong to no batch;
         ``quarantine/empty`` lists those that the folder holds.
         """
 
@@ -252,24 +227,21 @@ class CropTotals(StreamingJob):
         return self._start(files.writeStream.foreachBatch(store), interval)
 
     def _add(self, deliveries: Deliveries, batch_id: int) -> None:
-        def add_up(rows: DataFrame, farm: str) -> DataFrame:
-            return rows.groupBy(farm, "survey_year", "crop_name").agg(
-                F.sum("records").alias("records"),
-                F.expr("if(count(hectares) = count(*), sum(hectares), NULL) AS hectares"),
-            )
-
         records = (
             deliveries.records("crop_areas")
             .selectExpr("*", "crop_label AS crop_name", "ha AS hectares", "1 AS records")
             .transform(recode_values, "crop_name", self._crop_names)
             .transform(parse_numeric, ["hectares"])
         )
-        sums = add_up(records, "farm_no").where(F.isnotnull("crop_name"))
-        new = pseudonymize_key(sums, "farm_no", "survey_year", self._keyer).drop("farm_no")
-        self._table.fold(new, partial(add_up, farm="ID"), batch_id)
+        sums = _add_up(records, *_RAW_KEY).where(F.isnotnull("crop_name"))
+        self._merge(pseudonymize_key(sums, *_RAW_KEY, self._keyer).drop(*_RAW_KEY), batch_id)
 
-    def rows(self) -> DataFrame:
-        if not self._table.exists():
-            schema = "ID string, crop_name string, records bigint, hectares double"
-            return small_table(self._spark, [], schema)
-        return self._table.read().select("ID", "crop_name", "records", "hectares")
+    def _reduce(self, partials: DataFrame) -> DataFrame:
+        return _add_up(partials, "ID")
+
+
+def _add_up(crops: DataFrame, *key: str) -> DataFrame:
+    return crops.groupBy(*key, "crop_name").agg(
+        F.sum("records").alias("records"),
+        F.expr("if(count(hectares) = count(*), sum(hectares), NULL) AS hectares"),
+    )

@@ -71,13 +71,13 @@ def scratch_scope(spark: SparkSession, keep: Callable[[], bool] = lambda: False)
             _remove(spark, path)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, session: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch path and return a scan of the result.
 
     Unlike a cache, the table outlives lost executors. Its file sizes also tell Spark
-    truthfully whether it is small enough to broadcast.
+    truthfully whether it is small enough to broadcast. The scan may belong to another ``session``.
     """
-    return _written(rows, scratch_path(rows.sparkSession, label))
+    return _written(rows, scratch_path(rows.sparkSession, label), session)
 
 
 def superseding(label: str) -> Callable[[DataFrame], DataFrame]:
@@ -94,9 +94,9 @@ def superseding(label: str) -> Callable[[DataFrame], DataFrame]:
     return materialize_next
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(rows: DataFrame, path: str, session: SparkSession | None = None) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (session or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def save(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:

@@ -21,6 +21,11 @@ STATEMENTS = {
     queries.panel_extra_columns: sql.PANEL_WITH_EXTRA_COLUMNS,
     queries.erase_farms: sql.PANEL_WITHOUT_LEAVERS,
     queries.panel_sink: sql.LEVEL_USAGE,
+    queries.panel_from_prepared_sources: sql.PANEL,
+    queries.theme_panel: sql.WATER_PANEL,
+    queries.extend_stored_panel: sql.PANEL_WITH_FURTHER_SOURCE,
+    queries.export_canton_panels: sql.LEVEL_USAGE_BY_CANTON,
+    queries.impute_panel: sql.IMPUTED_PANEL,
 }
 
 

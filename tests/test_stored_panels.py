@@ -1,16 +1,22 @@
 """The panel store through stops at every step, and the jobs that need only a stored panel."""
 
 from collections import Counter, defaultdict
+from functools import partial
+from itertools import count
 from math import nan
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from furrow import layout
 from furrow.audits.versions import compare_panels
-from furrow.functions.pseudonyms import DEMO_KEY
-from furrow.plans import queries, sql, updates
+from furrow.functions.pseudonyms import DEMO_KEY, SECOND_DEMO_KEY
+from furrow.operators.categories import carried_levels
+from furrow.plans import exports, queries, sql, updates
+from furrow.plans.extension import extend_panel
+from furrow.sources import panel_store
 from furrow.sources.panel_store import PanelStore
 from furrow.workspace import small_table
 from tests.support import (
@@ -18,6 +24,7 @@ from tests.support import (
     assert_same_rows,
     expected,
     hashed,
+    metric_total,
     pseudonym,
     rows_of,
     values_of,
@@ -28,7 +35,7 @@ NEW = [(0, 2021, "new")]
 
 
 def panel_of(spark, rows):
-    keyed = [(f"{n}_{year}", pseudonym(str(n)), n, year, theme) for n, year, theme in rows]
+    keyed = [(pseudonym(f"{n}_{y}"), pseudonym(str(n)), n, y, theme) for n, y, theme in rows]
     return small_table(spark, keyed, "ID string, farm string, n int, year int, theme string")
 
 
@@ -38,7 +45,7 @@ def levels_of(spark, *themes):
 
 def content_of(store):
     rows = store.rows().select("n", "year", "theme").collect()
-    return sorted(rows), sorted(values_of(store.levels(), "level"))
+    return sorted(rows), sorted(values_of(store.levels().where("column_name = 'theme'"), "level"))
 
 
 @pytest.fixture
@@ -102,6 +109,112 @@ def test_erased_farms_are_in_no_file(spark, store, tmp_path):
     assert values_of(all_files, "n") == [0, 0]
 
 
+def farms_in_any_file(folder):
+    tables = (pq.ParquetFile(path).read() for path in folder.rglob("*.parquet"))
+    return {n for table in tables if "n" in table.schema.names for n in table["n"].to_pylist()}
+
+
+def farm_numbers(spark, *numbers):
+    return small_table(spark, [(n,) for n in numbers], "farm_no bigint")
+
+
+@pytest.mark.parametrize("name", [*UPDATES, "erasure"])
+def test_an_erasure_reaches_what_a_killed_writer_left(spark, store, tmp_path, monkeypatch, name):
+    def killed_at(moment):
+        # From that moment on, the writer can neither commit nor tidy up.
+        def step(act, *arguments):
+            if next(steps) >= moment:
+                raise InterruptedError
+            act(*arguments)
+
+        steps = count()
+        for action in (panel_store.write_json, panel_store._write_nothing):
+            patch.setattr(panel_store, action.__name__, partial(step, action))
+
+    for moment in range(3):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            killed_at(moment)
+            if name == "erasure":
+                updates.erase_farms(store, farm_numbers(spark, 7 - moment), DEMO_KEY)
+            else:
+                UPDATES[name][0](store, panel_of(spark, OLD), levels_of(spark, "old"))
+        updates.erase_farms(store, farm_numbers(spark, moment), DEMO_KEY)
+        assert moment not in farms_in_any_file(tmp_path) >= {3, 4}
+        assert not farms_in_any_file(tmp_path / "staged")
+
+
+def test_an_erasure_reaches_the_files_of_a_killed_spark_job(spark, store, tmp_path):
+    panel_of(spark, [(99, 2020, "old")]).write.parquet(f"{tmp_path}/rows/.spark-staging-1")
+    assert updates.erase_farms(store, farm_numbers(spark, 99), DEMO_KEY) == (0, 0)
+    assert farms_in_any_file(tmp_path) == set(range(8)) and content_of(store) == (OLD, ["old"])
+
+
+def test_level_counts_follow_replaced_parts_without_a_pass_over_the_rows(spark, store, tmp_path):
+    def usage():
+        return dict(store.level_usage().select("level", "row_count").collect())
+
+    counts = set((tmp_path / "counts").rglob("*.parquet"))
+    store.replace_farm_years(panel_of(spark, NEW), None, DEMO_KEY)
+    assert len(counts - set((tmp_path / "counts").rglob("*.parquet"))) == 1
+    assert usage() == {"old": 15, "new": 1, "2020": 8, "2021": 8}
+    store.replace_years(panel_of(spark, [(0, 2022, "rare")]), [2021, 2022], None, DEMO_KEY)
+    assert usage() == {"old": 8, "rare": 1, "2020": 8, "2022": 1}
+    updates.erase_farms(store, farm_numbers(spark, 0), DEMO_KEY)
+    for file in (tmp_path / "rows").rglob("*.parquet"):
+        file.write_text("made unreadable for the test")
+    assert usage() == {"old": 7, "rare": 0, "2020": 7, "2022": 0}
+
+
+def test_finding_a_farm_reads_a_small_part_of_the_panel(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(panel_store.ROW_FILE_OPTIONS, "parquet.block.size", 100_000)
+    rows = panel_of(spark, [(n, year, "old") for year in (2020, 2021) for n in range(20_000)])
+    built, streamed = (PanelStore(spark, f"{tmp_path}/{name}") for name in ("built", "streamed"))
+    built.write(rows.coalesce(1), levels_of(spark), DEMO_KEY, buckets=2)
+    streamed.append(rows.coalesce(1), levels_of(spark), DEMO_KEY, batch_id=0)
+    for store in (built, streamed):
+        found = updates.find_farms(store, farm_numbers(spark, 77, 77, None, -1), DEMO_KEY)
+        assert metric_total(found, "FileScan", "numOutputRows") < 40_000 / 20
+        assert values_of(found, "n") == [77, 77]
+    many = updates.find_farms(built, farm_numbers(spark, *range(-500, 500)), DEMO_KEY)
+    assert sorted(values_of(many, "n")) == sorted([*range(500)] * 2)
+
+
+def test_a_further_source_may_clash_with_any_name(spark, store):
+    names = ["no", "season", "THEME", "theme", "theme_x", "Year", "part", "id"]
+    given = [(0, 2020, None, "a", 1, 2, 3, 4), (0, 2020, "z", "b", 5, 6, 7, 8)]
+    source = spark.createDataFrame(given).toDF(*names)
+    with pytest.raises(ValueError, match="another secret"):
+        extend_panel(store, store, source, SECOND_DEMO_KEY, "no", "season")
+    with pytest.raises(ValueError, match="identify"):
+        extend_panel(store, store, source.toDF(*names[:-1], "Farm_no"), DEMO_KEY, "no", "season")
+
+    extend_panel(store, store, source, DEMO_KEY, "no", "season")
+    added = ["theme_x_x", "THEME_y", "theme_y_y", "theme_x", "Year_y", "part_y", "id_y"]
+    assert store.rows().columns == ["ID", "farm", "n", "year", *added]
+    assert Counter(store.rows().select(added).collect()) == {
+        ("old", *given[1][2:]): 1,
+        ("old", *[None] * 6): 15,
+    }
+    assert ("theme_x_x", "old", 1, 16) in store.level_usage().collect()
+    with pytest.raises(ValueError, match="differ"):
+        store.replace_farm_years(panel_of(spark, NEW), None, DEMO_KEY)
+
+
+def test_each_export_carries_all_levels_and_a_second_run_replaces_them(spark, store, tmp_path):
+    exports.export_parts(store, str(tmp_path), by="n")
+    themes = ["AV", "av", "AV ", "", None, "unknown"]
+    rows = panel_of(spark, [(n, 2020, theme) for n, theme in enumerate(themes)])
+    store.write(rows, levels_of(spark, "unused"), DEMO_KEY)
+    exports.export_parts(store, str(tmp_path), by="theme")
+
+    parts = [spark.read.parquet(str(folder)) for folder in (tmp_path / "exports").glob("export=*")]
+    assert sorted(values_of(part, "n") for part in parts) == [[n] for n in range(len(themes))]
+    for part in parts:
+        assert part.columns == rows.columns
+        narrowed = part.where("n > 0").select("theme")
+        assert carried_levels(narrowed) == {"theme": ["", "AV", "AV ", "av", "unknown", "unused"]}
+
+
 def test_a_batch_is_unseen_until_it_is_complete_and_is_never_stored_twice(spark, tmp_path):
     store = PanelStore(spark, str(tmp_path))
     store.append(panel_of(spark, OLD), levels_of(spark, "old"), DEMO_KEY, batch_id=0)

@@ -6,15 +6,13 @@ from math import nan
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from furrow.functions.pseudonyms import DEMO_KEY, clear_text
-from furrow.plans.panel import level_usage
 from furrow.plans.sql import LEVEL_USAGE, PANEL
 from furrow.sources.extracts import Extracts
 from furrow.sources.panel_store import PanelStore
-from furrow.streaming import buckets, feeds, jobs
-from furrow.streaming.buckets import BucketedTable
+from furrow.streaming import feeds, jobs
+from furrow.streaming.base import KeyedJob
 from tests.support import assert_same_rows, assert_same_values, expected, hashed, values_of
 
 
@@ -22,7 +20,7 @@ from tests.support import assert_same_rows, assert_same_values, expected, hashed
 def run_with_a_crash(monkeypatch):
     """Stop a job after it has stored a batch but before Spark has noted that; then restart it."""
 
-    def run(start, table=BucketedTable, method="fold"):
+    def run(start, table=KeyedJob, method="_merge"):
         store = getattr(table, method)
 
         def store_and_stop(*arguments):
@@ -37,29 +35,31 @@ def run_with_a_crash(monkeypatch):
     return run
 
 
-def test_one_row_rewrites_one_bucket_once_and_a_stop_loses_nothing(spark, tmp_path, monkeypatch):
-    def add_up(both):
-        read.append({file.split("/")[-2] for file in both.inputFiles() if "slot=" in file})
-        return both.groupBy("k").agg(F.sum("n").alias("n"))
+def test_one_row_rewrites_one_bucket_and_a_stop_loses_nothing(spark, tmp_path, run_with_a_crash):
+    job, inbox = jobs.FirstMilkRecords(spark, f"{tmp_path}/out", clear_text, 8), f"{tmp_path}/in"
+    assert job.rows().isEmpty()
+    deliver(spark, inbox, feeds.MILK_SCHEMA, [(n, n or None, 2020, "5") for n in range(200)])
+    job.start(feeds.milk_feed(spark, inbox)).awaitTermination()
+    files = set(job.rows().inputFiles())
 
-    def stop(*_):
-        raise InterruptedError
+    # This stops between the partials and the rows.
+    deliver(spark, inbox, feeds.MILK_SCHEMA, [(200, None, 2020, "6")])
+    run_with_a_crash(lambda: job.start(feeds.milk_feed(spark, inbox)), method="_overwrite")
+    assert sorted(values_of(job.rows(), "dropped")) == [0] * 199 + [1]
+    assert len(files) == 8 and len(files - set(job.rows().inputFiles())) == 1
 
-    table, read = BucketedTable(spark, str(tmp_path), "k", 8), []
-    table.fold(spark.range(200).selectExpr("nullif(id, 0) AS k", "1L AS n"), add_up, 0)
-    files, late = set(tmp_path.rglob("*.parquet")), spark.sql("SELECT bigint(NULL) k, 10L n")
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(buckets, "write_json", stop)
-        table.fold(late, add_up, 1)
-    assert values_of(table.read(), "n") == [1] * 200
 
-    for _ in range(2):
-        table.fold(late, add_up, 1)
-    assert sorted(values_of(table.read(), "n")) == [1] * 199 + [11]
-    assert len(files) == 8 and len(set(tmp_path.rglob("*.parquet")) - files) == 1
-    assert [len(folders) for folders in read] == [1, 1]
-    table.fold(late, add_up, 2)
-    assert sorted(values_of(table.read(), "n")) == [1] * 199 + [21]
+def test_each_batch_is_read_once(spark, awkward_tables, tmp_path):
+    inbox, extracts = f"{tmp_path}/in", Extracts.from_tables(spark, awkward_tables)
+    status = jobs.FarmStatus(spark, f"{tmp_path}/status", DEMO_KEY, 2)
+    appender = jobs.PanelAppender(spark, f"{tmp_path}/panel", DEMO_KEY, 2)
+    for day in ("too early to count", "2020-01-01"):
+        deliver(spark, inbox, feeds.INSPECTION_SCHEMA, [inspection(1, day, 0.0)])
+    for start in (status.start, partial(appender.start, extracts=extracts)):
+        query = start(feeds.inspection_feed(spark, inbox, files_per_batch=1))
+        query.awaitTermination()
+        assert [progress.numInputRows for progress in query.recentProgress] == [1, 1]
+    assert status.rows().count() == 1 <= appender.rows().count()
 
 
 def test_a_stream_session_leaves_the_callers_settings_alone(spark, settings):
@@ -86,7 +86,8 @@ def test_late_results_count_once_in_their_own_month(spark, tmp_path, run_with_a_
     ]
     for batch in batches:
         deliver(spark, inbox, feeds.INSPECTION_SCHEMA, batch)
-        run_with_a_crash(lambda: job.start(feeds.inspection_feed(spark, inbox)))
+        feed = feeds.inspection_feed(spark, inbox)
+        run_with_a_crash(partial(job.start, feed), jobs.MonthlyFailureRates, "_store")
     assert sorted(job.rows().collect()) == [
         (date(2020, 1, 1), "soil", 2, 1, 1, 0.5),
         (date(2025, 3, 1), None, 1, 1, 0, 1.0),
@@ -155,4 +156,4 @@ def test_the_appended_panel_equals_the_built_one(spark, awkward_tables, tmp_path
         run_with_a_crash(partial(job.start, feed, extracts), PanelStore, "append")
     stored = PanelStore(spark, f"{tmp_path}/out/panel")
     assert_same_rows(stored.rows().drop("line_no"), hashed(expected(awkward_tables, PANEL)))
-    assert_same_rows(level_usage(stored), expected(awkward_tables, LEVEL_USAGE))
+    assert_same_rows(stored.level_usage(), expected(awkward_tables, LEVEL_USAGE))
