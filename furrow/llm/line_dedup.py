@@ -46,6 +46,7 @@ LONGEST_RUN = 4
 _NO_WORD = r"[^\p{LD}\p{M}]"
 # What stands between two words, unless it is a single space already.
 _UNTIDY_GAP = f"{_NO_WORD}(?:{_NO_WORD}++|(?<! ))"
+_FAST_CODEC = "snappy"
 _LINE_KEY = ["line_hash", "second_hash"]
 _PLACE = [*DOCUMENT_KEY, "line_no"]
 
@@ -89,13 +90,13 @@ def drop_repeated_lines(
 
 
 def fingerprint_lines(docs: DataFrame) -> DataFrame:
-    """The document key, ``line_no``, normalised ``line`` and two hashes of each line with words."""
+    """The document key, ``line_no``, normalised ``line`` and two hashes of every line."""
     return (
         _distinct_texts(docs)
         .select(*DOCUMENT_KEY, F.posexplode_outer(_lines("text")).alias("line_no", "text"))
-        .where(F.col("text").rlike(WORD))
         .withColumn("line", F.trim(F.regexp_replace(F.lower("text"), _UNTIDY_GAP, " ")))
         .selectExpr(*_PLACE, "line", "xxhash64(line) AS line_hash", "hash(line) AS second_hash")
+        .withColumn("has_words", F.col("line") != "")
     )
 
 
@@ -132,7 +133,9 @@ def _judged(docs: DataFrame, min_similarity: float, anchors: int | None) -> Data
     result_path = scratch_path(spark, "removed-lines")
     with scratch_scope(spark):
         lines = fingerprint_lines(releasing_shuffles(docs.select("doc_id", "text")))
-        lines = store(lines.withColumn("node", F.monotonically_increasing_id()), "lines").rows
+        lines = lines.withColumn("node", F.monotonically_increasing_id())
+        # A filter before the lines are stored would normalise them twice.
+        lines = store(lines, "lines", _FAST_CODEC).rows.where("has_words")
         copied = lines.groupBy(_LINE_KEY).agg(_first_place(), F.count("*").alias("copies"))
         copied = store(copied.where("copies > 1"), "copied")
         counted = lines.join(copied.join_side(96), _LINE_KEY, "left").fillna({"copies": 1})
@@ -206,15 +209,17 @@ def _shared_anchors(distinct: DataFrame, min_similarity: float, anchors: int | N
     """The postings of the anchors that at least two lines of about the same length have."""
     posted_path = scratch_path(distinct.sparkSession, "posted")
     with scratch_scope(distinct.sparkSession):
-        anchored = store(_anchored(distinct, _run_length(min_similarity), anchors), "anchors").rows
+        anchored = _anchored(distinct, _run_length(min_similarity), anchors)
+        anchored = store(anchored, "anchors", _FAST_CODEC).rows
         # Similar lines lie in the same band of lengths, or in neighbouring ones.
         band = F.floor(F.log(max(1.01 / max(min_similarity, 1e-9), 1.26), "n_words")).cast("int")
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.least(band, F.lit(62)))
-        bands = F.bit_or(bit).alias("bands")
-        buckets = anchored.groupBy("bucket").agg(F.count("*").alias("n"), bands)
+        buckets = anchored.groupBy("bucket").agg(
+            F.expr("IF(min(node) < max(node), count(*), 0) AS n"), F.bit_or(bit).alias("bands")
+        )
         shared = buckets.where("n > bit_count(bands) OR bands & (bands >> 1) > 0").select("bucket")
         posted = anchored.join(store(shared, "shared").join_side(16), "bucket")
-        return store_at(posted, posted_path).rows
+        return store_at(posted.distinct(), posted_path).rows
 
 
 def _anchored(lines: DataFrame, run_length: int, anchors: int | None) -> DataFrame:

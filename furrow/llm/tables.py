@@ -44,14 +44,14 @@ class Stored:
         return F.broadcast(self.rows) if size <= BROADCAST_BYTES else self.rows
 
 
-def store(rows: DataFrame, label: str) -> Stored:
+def store(rows: DataFrame, label: str, codec: str = "zstd") -> Stored:
     """Compute ``rows`` once, into a path that the enclosing scratch scope owns."""
-    return store_at(rows, scratch_path(rows.sparkSession, label))
+    return store_at(rows, scratch_path(rows.sparkSession, label), codec)
 
 
-def store_at(rows: DataFrame, path: str) -> Stored:
+def store_at(rows: DataFrame, path: str, codec: str = "zstd") -> Stored:
     # These tables are mostly hashes, for which Parquet would build dictionaries in vain.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="zstd")
+    rows.write.option("parquet.enable.dictionary", False).parquet(path, compression=codec)
     return Stored(rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
