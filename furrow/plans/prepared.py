@@ -83,10 +83,10 @@ def prepare_sources(
 ) -> PreparedSources:
     """Prepare all sources into ``folder``, replacing earlier ones.
 
-    A join has as many tasks as there are ``buckets``; the default is the session's shuffle size.
+    A join has as many tasks as there are ``buckets``; the default is one for each core.
     """
     spark = extracts["farm_structure"].sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or spark.sparkContext.defaultParallelism
     write_json(spark, f"{folder}/sources.json", {})
     years = F.col("survey_year").between(first_year, _LAST_YEAR)
     described = {"buckets": buckets, "first_year": first_year}

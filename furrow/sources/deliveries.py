@@ -209,11 +209,6 @@ class Deliveries:
         )
         return verdicts
 
-    def rejections(self, empty_files: DataFrame) -> DataFrame:
-        """The rows that :meth:`validate` writes to ``rejected_files`` for files without a byte."""
-        verdicts = self._judge(_without_content(empty_files))
-        return verdicts.select(*FILE_COLUMNS, "missing", "records")
-
     def _loadable(self, extract_name: str, fields: Sequence[Field]) -> DataFrame:
         own = self._files.where(F.col("extract_name") == extract_name)
         required = F.lit([field.header for field in self._layout[extract_name]])
@@ -237,3 +232,9 @@ class Deliveries:
             .selectExpr("*", "required IS NOT NULL AND size(missing) = 0 AS accepted")
             .drop("required")
         )
+
+
+def rejections(empty_files: DataFrame, layout: Layout = EXTRACT_LAYOUT) -> DataFrame:
+    """What :meth:`Deliveries.validate` writes to ``rejected_files`` for files without a byte."""
+    files = _without_content(empty_files)
+    return Deliveries(files, layout)._judge(files).select(*FILE_COLUMNS, "missing", "records")

@@ -22,7 +22,7 @@ from furrow.plans.panel import panel_of, register_levels
 from furrow.plans.prepare import prepare_inspections
 from furrow.plans.prepared import PreparedSources, is_prepared, prepare_sources
 from furrow.plans.records import judged_inspections, result_label, with_failure_rate
-from furrow.sources.deliveries import Deliveries
+from furrow.sources.deliveries import Deliveries, rejections
 from furrow.sources.extracts import Extracts
 from furrow.sources.panel_store import PanelStore
 from furrow.streaming.base import DEFAULT_BUCKETS, KeyedJob, StreamingJob
@@ -208,24 +208,28 @@ class CropTotals(KeyedJob):
         """Load the crop files in ``folder``; what fails goes to ``quarantine/<batch number>``.
 
         A batch is at most ``files_per_batch`` paths. The files themselves are read like any
-        others, each by its own header. Files without a byte belong to no batch;
-        ``quarantine/empty`` lists those that the folder holds.
+        others, each by its own header. Files without a byte belong to no batch, so
+        each start first calls :meth:`quarantine_empty_files`.
         """
 
         def store(batch: DataFrame, batch_id: int) -> None:
             paths, quarantine = [row.path for row in batch.collect()], f"{self._output}/quarantine"
             with scratch_scope(self._spark):
                 deliveries = Deliveries.from_files(self._spark, paths, self._layout).parsed()
-                empty = deliveries.rejections(empty_files(self._spark, folder, CROP_FILES))
                 run_together(
                     lambda: deliveries.validate(f"{quarantine}/{batch_id}"),
-                    lambda: save(empty, f"{quarantine}/empty", "rejected_files"),
                     lambda: self._add(deliveries, batch_id),
                 )
 
+        self.quarantine_empty_files(folder)
         files = file_feed(self._spark, folder, CROP_FILES, files_per_batch)
         return self._start(files.writeStream.foreachBatch(store), interval)
 
+    def quarantine_empty_files(self, folder: str) -> None:
+        """List the whole folder, and note its crop files without a byte in ``quarantine/empty``."""
+        rejected = rejections(empty_files(self._spark, folder, CROP_FILES), self._layout)
+        save(rejected, f"{self._output}/quarantine/empty", "rejected_files")
+
     def _add(self, deliveries: Deliveries, batch_id: int) -> None:
         records = (
             deliveries.records("crop_areas")
