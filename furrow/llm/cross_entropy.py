@@ -122,7 +122,7 @@ class _Bigrams(NamedTuple):
     def of(cls, tokenized: pa.RecordBatch) -> _Bigrams:
         owners = pc.list_parent_indices(tokenized["tokens"]).to_numpy()
         coded = tokenized["tokens"].values
-        tokens = coded.indices.to_numpy()
+        tokens = coded.indices.to_numpy().astype(np.int64)
         previous = np.roll(tokens, 1)
         previous[run_starts(owners)] = len(coded.dictionary)
         in_target = tokenized["is_target"].to_numpy(zero_copy_only=False)[owners]
@@ -170,20 +170,26 @@ def _id_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield chunk_row(batch[:0], add_up(batch["key"].to_numpy(), batch["id"].to_numpy()[:, None]))
 
 
+def _distinct_and_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens are stored and shuffled as these places, so they take the smallest type that fits."""
+    distinct, places = np.unique(values, return_inverse=True)
+    return distinct, places.astype(np.min_scalar_type(len(distinct)))
+
+
 def _tokenize(chunk: pa.RecordBatch) -> tuple[pa.RecordBatch, Tally]:
     """The chunk with each word as its place among the keys of a tally without counts."""
     starts, hashes = _word_hashes(chunk)
     coded = pa.array(hashes).dictionary_encode()
-    keys, places = np.unique(coded.dictionary, return_inverse=True)
-    tokens = pa.ListArray.from_arrays(starts, places.astype(np.int32)[coded.indices.to_numpy()])
+    keys, places = _distinct_and_places(coded.dictionary.to_numpy())
+    tokens = pa.ListArray.from_arrays(starts, places[coded.indices.to_numpy()])
     tokenized = chunk.drop_columns("text").append_column("tokens", tokens)
     return tokenized, Tally(keys, np.full((len(keys), 1), _UNKNOWN))
 
 
 def _count_ngrams(keys: _Keys, tokenized: pa.RecordBatch, word_ids: np.ndarray) -> pa.Table:
-    ids, places = np.unique(word_ids[:, 0], return_inverse=True)
+    ids, places = _distinct_and_places(word_ids[:, 0])
     words = tokenized["tokens"]
-    coded = pa.DictionaryArray.from_arrays(places.astype(np.int32)[words.values.to_numpy()], ids)
+    coded = pa.DictionaryArray.from_arrays(places[words.values.to_numpy()], ids)
     tokens = pa.ListArray.from_arrays(words.offsets, coded)
     tokenized = tokenized.drop_columns("tokens").append_column("tokens", tokens)
 
