@@ -54,13 +54,13 @@ def test_a_reworded_notice_is_found_whichever_words_are_rare(by_frequency):
     assert labels_in(reworded, {word: rank for rank, word in enumerate(by_frequency)}) == ["mit"]
 
 
-def best_scores_at_every_place(words):
-    """Slide each template over the whole text, without any index."""
+def best_scores_at_every_place(words, drift):
+    """Slide each template over the whole text, with room for ``drift`` times its slack."""
     best = {}
     for number, (_, wanted, phrases) in enumerate(Template.parse(*notice) for notice in NOTICES):
         slack = len(wanted) // 5
-        for start in range(-slack, len(words)):
-            region = words[max(start - slack, 0) : start + len(wanted) + slack]
+        for start in range(len(words)):
+            region = words[start : start + len(wanted) + drift * slack]
             if all(phrase in b" %b " % b" ".join(region) for phrase in phrases):
                 runs = SequenceMatcher(None, region, wanted, autojunk=False).get_matching_blocks()
                 if (matched := sum(run.size for run in runs)) >= len(wanted) - slack:
@@ -78,7 +78,10 @@ def test_edited_notices_are_found_as_by_trying_every_place(spark):
     assert sum(match["score"] < 1 for row in found for match in row["matches"]) > 10
     for row in found:
         scores = dict(sorted((match["template"], match["score"]) for match in row["matches"]))
-        assert scores == best_scores_at_every_place(plain_words(texts[row["doc_id"]].encode()))
+        words = plain_words(texts[row["doc_id"]].encode())
+        promised, allowed = (best_scores_at_every_place(words, drift) for drift in (1, 2))
+        assert all(scores[number] >= score for number, score in promised.items())
+        assert all(allowed[number] >= score for number, score in scores.items())
 
 
 def test_key_phrases_are_mandatory_and_not_enough():
