@@ -124,7 +124,10 @@ def _in_cells(tables: Sequence[DataFrame], on: Keys, floods: DataFrame) -> DataF
     """
     tasks = int(floods.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = F.expr(f"transform(_parts, n -> least(n, {tasks}))")
-    floods = floods.withColumns({"_parts": parts, "_flood": F.struct(*map(quoted, _names(on)))})
+    # The hash tells apart keys that are spelt alike, such as null and "null".
+    key = F.struct(*map(quoted, _names(on)))
+    name = F.concat_ws(" ", key.cast("string"), F.xxhash64(key))
+    floods = floods.withColumns({"_parts": parts, "_flood": name})
     axes = [f"_axis{n}" for n in range(len(tables))]
 
     def placed(own: int) -> DataFrame:
@@ -136,7 +139,7 @@ def _in_cells(tables: Sequence[DataFrame], on: Keys, floods: DataFrame) -> DataF
         for other in (n for n in range(len(tables)) if n != own):
             every_part = F.expr(f"explode(sequence(0, _parts[{other}] - 1))")
             rows = rows.withColumn(axes[other], every_part)
-        in_cell = rows.withColumn("_cell", F.struct("_flood", *axes))
+        in_cell = rows.withColumn("_cell", F.concat_ws(" ", "_flood", *axes))
         return in_cell.drop("_flood", *axes).repartition(tasks, "_cell")
 
     joined = placed(0)

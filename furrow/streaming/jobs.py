@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from furrow.files import empty_files
 from furrow.functions.pseudonyms import Keyer, Pseudonymizer, clear_text
-from furrow.layout import CROP_NAMES, EXTRACT_LAYOUT, Layout
+from furrow.layout import CROP_NAMES, EXTRACT_LAYOUT, PANEL_COLUMNS, Layout
 from furrow.operators.cleaning import parse_numeric, recode_values
 from furrow.operators.identity import pseudonymize_entity, pseudonymize_key
 from furrow.plans.panel import panel_of, register_levels
@@ -65,7 +65,7 @@ class PanelAppender(StreamingJob):
             with scratch_scope(self._spark):
                 # A batch comes in a session without adaptive execution, which its copy leaves.
                 rows = panel_of(materialize(batch, "batch", self._spark), sources, self._keyer)
-                self.panel.append(rows, levels, self._keyer, batch_id)
+                self.panel.append(rows["line_no", *PANEL_COLUMNS], levels, self._keyer, batch_id)
 
         prepared = prepare_inspections(inspections, clear_text, keep=["line_no"])
         return self._start(prepared.writeStream.foreachBatch(append), interval)
