@@ -6,13 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.llm import bpe, warc
+from furrow.llm.chat_format import format_conversations
+from furrow.llm.conversation_repair import repair_conversations
 from furrow.llm.cross_entropy import cross_entropy_difference
 from furrow.llm.decontamination import find_contamination
+from furrow.llm.hard_negatives import mine_hard_negatives, quantize_labelled
 from furrow.llm.jaccard import similarity_groups
 from furrow.llm.language_id import fit_language_model, identify_languages
 from furrow.llm.license_notices import BASE_NOTICES
 from furrow.llm.licenses import scan_licenses
 from furrow.llm.line_dedup import dedupe_lines
+from furrow.llm.reply_trees import threads_of_turns
 from furrow.llm.tables import store
 from furrow.llm.top_k import quantize, top_k
 from furrow.llm.url_filter import judge_urls, pattern_rules, site_rules
@@ -144,3 +148,20 @@ def predicted_languages(spark: SparkSession, tables: str) -> DataFrame:
     held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
     identified = identify_languages(docs, fit_language_model(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), *identified.columns[1:])
+
+
+def conversation_edits(spark: SparkSession, tables: str) -> DataFrame:
+    """The cheapest edits that make each conversation sound, with the turns that result."""
+    return repair_conversations(read_table(spark, tables, "conversations"))
+
+
+def chat_training_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Each conversation as one marked-up text, with the spans that a model should learn."""
+    threads = threads_of_turns(read_table(spark, tables, "conversations"))
+    return format_conversations(threads).select("conv_id", "formatted", "loss_spans")
+
+
+def training_triples(spark: SparkSession, tables: str) -> DataFrame:
+    """Positives and their hard negatives, for each id divisible by 100 as the anchor."""
+    vectors = quantize_labelled(read_table(spark, tables, "embeddings"))
+    return mine_hard_negatives(vectors, "vec_id % 100 = 0")

@@ -55,16 +55,17 @@ def test_a_reworded_notice_is_found_whichever_words_are_rare(by_frequency):
 
 
 def best_scores_at_every_place(words, drift):
-    """Slide each template over the whole text, with room for ``drift`` times its slack."""
+    """Slide each template over the whole text, allowing ``drift`` times its slack of inserts."""
     best = {}
     for number, (_, wanted, phrases) in enumerate(Template.parse(*notice) for notice in NOTICES):
-        slack = len(wanted) // 5
+        slack, inserts = len(wanted) // 5, len(wanted) // 5 * drift
         for start in range(len(words)):
-            region = words[start : start + len(wanted) + drift * slack]
+            region = words[start : start + len(wanted) + inserts]
             if all(phrase in b" %b " % b" ".join(region) for phrase in phrases):
                 runs = SequenceMatcher(None, region, wanted, autojunk=False).get_matching_blocks()
-                if (matched := sum(run.size for run in runs)) >= len(wanted) - slack:
-                    best[number] = max(best.get(number, 0), matched / len(wanted))
+                hits = [place for run in runs for place in range(run.a, run.a + run.size)]
+                if len(hits) >= len(wanted) - slack and hits[-1] - hits[0] < len(hits) + inserts:
+                    best[number] = max(best.get(number, 0), len(hits) / len(wanted))
     return best
 
 
@@ -79,7 +80,7 @@ def test_edited_notices_are_found_as_by_trying_every_place(spark):
     for row in found:
         scores = dict(sorted((match["template"], match["score"]) for match in row["matches"]))
         words = plain_words(texts[row["doc_id"]].encode())
-        promised, allowed = (best_scores_at_every_place(words, drift) for drift in (1, 2))
+        promised, allowed = (best_scores_at_every_place(words, drift) for drift in (1, 3))
         assert all(scores[number] >= score for number, score in promised.items())
         assert all(allowed[number] >= score for number, score in scores.items())
 

@@ -28,6 +28,18 @@ def test_the_command_line_writes_a_result(spark, sample_tables, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), wanted)
 
 
+def test_mended_conversations_take_turns(spark, sample_tables):
+    edits = queries.conversation_edits(spark, sample_tables).where("edit <> 'D'").toPandas()
+    roles = edits.sort_values("place").groupby("conv_id").role.agg(" ".join)
+    assert roles.str.fullmatch("(system )?(user assistant ?)+").all() and len(roles) > 50
+
+
+def test_training_triples_lie_in_their_windows(spark, sample_tables):
+    triples = queries.training_triples(spark, sample_tables).toPandas()
+    assert (triples.negative_score / triples.positive_score).between(0.3, 0.9).all()
+    assert set(triples.groupby(["anchor_id", "positive_id"]).size()) == {10}
+
+
 def test_site_rules_equal_their_sql(spark, sample_tables):
     verdicts = queries.url_verdicts(spark, sample_tables).selectExpr(
         "page_id", "host", "path", "rule", "IF(rule IS NULL, NULL, verdict) AS verdict"
@@ -59,9 +71,10 @@ def test_held_out_languages_are_predicted(spark, sample_tables):
     assert (judged.lang == judged.lang_pred).mean() > 0.98
 
 
-@pytest.mark.parametrize(
-    "job", [queries.benchmark_contamination, queries.deduplicated_lines], ids=job_name
-)
+NATIVE = [queries.benchmark_contamination, queries.deduplicated_lines, queries.chat_training_texts]
+
+
+@pytest.mark.parametrize("job", NATIVE, ids=job_name)
 def test_native_queries_run_no_python_and_no_cross_join(spark, sample_tables, monkeypatch, job):
     plans, write = [], DataFrameWriter.parquet
 
