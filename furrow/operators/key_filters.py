@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,13 @@ def list_filter(values: list) -> KeyFilter:
     return lambda key: key.isin(known) | (key.isNull() & F.lit(None in values))
 
 
+def none_of(values: list) -> KeyFilter:
+    """The opposite of :func:`list_filter` for keys that are never null."""
+    # Parquet is told to rule out a list only if that has ten values at most.
+    tens = [values[start : start + 10] for start in range(0, len(values), 10)]
+    return lambda key: reduce(and_, (~key.isin(ten) for ten in tens), F.lit(True))
+
+
 def key_filter(keys: DataFrame) -> KeyFilter:
     """A filter for the values of a table's only column: their list, or else a Bloom filter."""
     values = few_keys(keys)

@@ -39,6 +39,8 @@ def extend_panel(
     if not added or any(name.lower() in RAW_IDENTIFIERS for name in added):
         raise ValueError("The source must add columns, and none that would identify the farms.")
 
+    if target.exists():
+        target.finish_update()
     rows = stored.rows()
     panel_names, source_names = names_apart(rows.columns, added, LAYOUT_COLUMNS, ignore_case=True)
     firsts = pseudonymize_columns(_first_rows(source, farm_column, year_column), ["ID"], key)

@@ -36,7 +36,7 @@ SOURCE_NAMES = ("register", "milk", "area", "crops", "animals")
 # These have one row for each farm-year.
 UNIQUE_SOURCES = ("milk", "crops")
 
-_RAW_KEY = ("farm_no", "survey_year")
+_RAW_KEY, _CANTONAL_KEY = ("farm_no", "survey_year"), ("cantonal_id", "survey_year")
 
 _BLOCKS = {
     "nutrients": layout.NUTRIENT_COLUMNS,
@@ -65,25 +65,20 @@ class RawSources(NamedTuple):
     keep: Mapping[str, Sequence[str]] = {}
     identified_only: bool = False
     farm_years: KeyFilter | None = None
-    cantonal_years: KeyFilter | None = None
 
     def raw(self, name: str) -> DataFrame:
         rows = self.extracts[name].where(self.years)
         if name == "nutrient_flows":
-            return _passing(rows, "cantonal_id", self.cantonal_years)
-        identified = rows.dropna(subset="farm_no") if self.identified_only else rows
-        return _passing(identified, "farm_no", self.farm_years)
+            return rows
+        rows = rows.dropna(subset="farm_no") if self.identified_only else rows
+        return rows.where(self.farm_years(key_text(rows, *_RAW_KEY))) if self.farm_years else rows
 
     def only_for(self, rows: DataFrame) -> RawSources:
-        """The sources, less nearly all farm-years that ``rows`` lack, by Bloom filters.
+        """The sources, less nearly all farm-years that ``rows`` lack.
 
-        Those are then neither parsed nor shuffled. Nutrients know no farm number, so their filter
-        is made from the register rows that pass the first.
+        A Bloom filter drops those at the scans, so they are neither parsed nor shuffled.
         """
-        narrowed = self._replace(farm_years=bloom_filter(rows.select("ID")))
-        register = narrowed.raw("farm_structure")
-        cantonal = register.select(key_text(register, "cantonal_id", "survey_year").alias("KTID"))
-        return narrowed._replace(cantonal_years=bloom_filter(cantonal))
+        return self._replace(farm_years=bloom_filter(rows.select("ID")))
 
     def keys(self, *names: str) -> DataFrame:
         raw_keys = union_sources(*(self.raw(name).select(*_RAW_KEY) for name in names))
@@ -96,10 +91,10 @@ class RawSources(NamedTuple):
 
     def preparations(self) -> list[Callable[[], DataFrame]]:
         """Opening an extract lists its files and reads a footer, so these run side by side."""
-        raw, pair = self.raw, ("farm_structure", "nutrient_flows")
-        *kept, kept_area = (self.keep.get(name, ()) for name in (*pair, "land_use"))
+        raw, row_wise = self.raw, ("farm_structure", "nutrient_flows", "land_use")
+        *kept, kept_area = (self.keep.get(name, ()) for name in row_wise)
         return [
-            lambda: prepare.attach_nutrients(*map(raw, pair), clear_text, *kept),
+            lambda: prepare.attach_nutrients(*self._register_and_flows(), clear_text, *kept),
             lambda: prepare.prepare_milk(raw("milk_records"), clear_text),
             lambda: prepare.prepare_area(raw("land_use"), clear_text, kept_area),
             lambda: prepare.prepare_crops(raw("crop_areas"), clear_text, self.extracts.crop_names),
@@ -112,9 +107,13 @@ class RawSources(NamedTuple):
         )
         return with_attributes(rows, sources, floods)
 
-
-def _passing(extract: DataFrame, identifier: str, keys: KeyFilter | None) -> DataFrame:
-    return extract.where(keys(key_text(extract, identifier, "survey_year"))) if keys else extract
+    def _register_and_flows(self) -> tuple[DataFrame, DataFrame]:
+        register, flows = self.raw("farm_structure"), self.raw("nutrient_flows")
+        if self.farm_years is None:
+            return register, flows
+        # Flows know no farm number, so their filter comes from the register rows that are left.
+        is_linked = bloom_filter(register.select(key_text(register, *_CANTONAL_KEY).alias("KTID")))
+        return register, flows.where(is_linked(key_text(flows, *_CANTONAL_KEY)))
 
 
 def with_attributes(

@@ -123,8 +123,9 @@ def _store(
         rows = prepare().withColumn("year", _year_of("ID"))
         table = _table(rows.sparkSession, folder, name, rows.schema, described["buckets"])
         write(table, rows)
-        stored, is_unique = table.read(), name in UNIQUE_SOURCES
-        return stored, None if is_unique else count_keys(stored, "ID", f"{folder}/{name}")
+        if name in UNIQUE_SOURCES:
+            return table.read(), None
+        return table.read(), count_keys(table.read_unbucketed(), "ID", f"{folder}/{name}")
 
     steps = (partial(store, *source) for source in zip(SOURCE_NAMES, raw.preparations()))
     tables, statistics = zip(*run_together(*steps))

@@ -12,6 +12,7 @@ import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from furrow.files import locate
@@ -46,9 +47,15 @@ class BucketedFolder:
     def read(self) -> DataFrame:
         return self.spark.table(self._register())
 
+    def read_unbucketed(self) -> DataFrame:
+        """The same rows in even splits, for work that should not give a whole bucket to one task."""
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
     def _dealt(self, rows: DataFrame) -> DataFrame:
-        """Give each task one bucket; otherwise every task would write a file to every bucket."""
-        return rows.selectExpr(*map(quoted, self.schema.names)).repartition(self.buckets, self.key)
+        """Gather each bucket so that it gets one file, or if a key floods it, several."""
+        bucket = F.pmod(F.hash(quoted(self.key)), F.lit(self.buckets))
+        dealt = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket")
+        return dealt.selectExpr(*map(quoted, self.schema.names))
 
     def _register(self) -> str:
         columns = (f"{quoted(field.name)} {field.dataType.simpleString()}" for field in self.schema)

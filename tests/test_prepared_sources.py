@@ -67,6 +67,18 @@ def test_floods_are_found_from_stored_statistics(extracts, sources, awkward_tabl
     assert_same_rows(rows, expected(awkward_tables, sql.PANEL))
 
 
+def test_a_key_that_floods_a_source_is_left_to_no_one_task(spark, settings, extracts, tmp_path):
+    flood = spark.range(40_000, numPartitions=8).selectExpr("2024 AS survey_year", "id / 7 AS trees")
+    flooded = extracts.replace(land_use=extracts["land_use"].unionByName(flood, True))
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
+    sources = prepare_sources(flooded, str(tmp_path), buckets=2)
+    assert max(values_of(sources.tables[2].groupBy("_metadata.file_path").count(), "count")) < 20_000
+
+    nodes = executed_nodes(build_panel(flooded, clear_text, sources=sources).select("trees"))
+    read = [own["numOutputRows"] for text, own, _ in nodes if re.match("FileScan.*trees", text)]
+    assert len(read) == 2 and 40_000 < sum(read) < 55_000
+
+
 def test_a_merge_needs_no_extract_but_the_inspections(extracts, sources, awkward_tables, tmp_path):
     inspections = extracts["inspections"]
     is_late = F.expr("line_no % 40 = 0 OR theme <=> 'water'")
