@@ -100,8 +100,8 @@ def with_totals(
 ) -> DataFrame:
     """What ``finish`` makes of each of the :func:`numbered` chunks and the totals of its keys.
 
-    Keys must be spread evenly below ``2 ** key_bits``, with ``columns`` counts each. ``extra`` holds
-    further chunk rows, whose tallies add to the totals although they get no result.
+    Keys must be spread evenly below ``2 ** key_bits``, with ``columns`` counts each. ``extra``
+    holds further chunk rows, whose tallies add to the totals although they get no result.
     """
     span = 2**key_bits // (chunks.total("n_keys") // KEYS_PER_RANGE + 1) + 1
     tallies = chunks.rows if extra is None else chunks.rows.unionByName(extra, True)

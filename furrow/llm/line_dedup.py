@@ -196,6 +196,9 @@ def _similar_lines(posted: DataFrame, lines: DataFrame, min_similarity: float) -
 
     fingerprints = simhashes(texts_of(posted.select("node")), "node", _words("line"))
     postings = store(posted.join(fingerprints, "node"), "postings")
+    if _run_length(min_similarity) < LONGEST_RUN:
+        # Lines that are only this similar seldom share a block, so crowds are paired in full.
+        return link_groups(postings, verify)
     return link_groups(postings, verify, pigeonhole_blocks("posting.simhash", seed="bucket"))
 
 
@@ -234,8 +237,9 @@ def _anchored(lines: DataFrame, run_length: int, anchors: int | None) -> DataFra
         return worded.selectExpr("0L AS bucket", *details)
     worded = worded.withColumn("ring", F.concat("words", F.slice("words", 1, run_length)))
     turned = [f"slice(ring, {start + 1}, n_words)" for start in range(run_length)]
-    # A line whose opening recurs may have far fewer distinct runs than words, and keeps more.
-    variety = "IF(contains(substr(line, 2), left(line, 24)), size(array_distinct(words)), n_words)"
+    # Runs repeat if they are short or the line's opening recurs; a larger share is then kept.
+    repeats = f"{run_length} < {LONGEST_RUN} OR contains(substr(line, 2), left(line, 24))"
+    variety = f"IF({repeats}, size(array_distinct(words)), n_words)"
     share = f"{anchors} / {variety}" if anchors else "1"
     limit = F.expr(f"IF(n_words >= {run_length}, (2D * {share} - 1) * {2.0**63}D, -1e19)")
     runs = worded.withColumn("highest", limit).selectExpr(
