@@ -59,4 +59,5 @@ def _first_rows(source: DataFrame, farm_column: str, year_column: str) -> DataFr
     values = [name for name in numbered.columns if name not in roles.values()]
     nulls_last = F.struct(*(F.struct(F.isnull(name), name) for name in values)).alias("order")
     keyed = pseudonymize_key(numbered, "farm_no", "year", clear_text)
-    return dedupe_keep_first(keyed.select("ID", *values, nulls_last), ["ID"], ["order"]).drop("order")
+    firsts = dedupe_keep_first(keyed.select("ID", *values, nulls_last), ["ID"], ["order"])
+    return firsts.drop("order")

@@ -48,7 +48,7 @@ class BucketedFolder:
         return self.spark.table(self._register())
 
     def read_unbucketed(self) -> DataFrame:
-        """The same rows in even splits, for work that should not give a whole bucket to one task."""
+        """The same rows in even splits, for work that should not give one task a whole bucket."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def _dealt(self, rows: DataFrame) -> DataFrame:

@@ -11,9 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from furrow.files import matching_paths, read_json, write_json
 from furrow.functions.pseudonyms import Keyer, Pseudonymizer
+from furrow.operators.joins import union_sources
 from furrow.workspace import small_table
 
 DEFAULT_BUCKETS = 256
+BATCHES_PER_EPOCH = 32
 
 
 class StreamingJob:
@@ -42,9 +44,12 @@ class KeyedJob(StreamingJob, ABC):
     """A job that keeps one stored row for each key, however many keys there are.
 
     Both of its tables are plain partitioned Parquet. A batch is reduced on its own into
-    ``partials/bucket=<n>/batch=<id>``, and ``rows/bucket=<n>`` is then derived anew from the
-    partials of each bucket that the batch touched. Neither step reads what it overwrites, so
-    replaying a batch after a stop at any point gives the same files.
+    ``partials/epoch=<e>/bucket=<n>/batch=<id>``, and ``rows/bucket=<n>`` is then derived anew from
+    the epoch's partials of each bucket that the batch touched. Neither step reads what it
+    overwrites, so replaying a batch after a stop at any point gives the same files.
+
+    An epoch's first batch takes over the whole epoch before it, combined. So the cost of a batch
+    does not grow with the age of the stream, and older epochs are never read again.
     """
 
     # The column that deals rows into buckets, and the schema of the stored rows.
@@ -54,7 +59,7 @@ class KeyedJob(StreamingJob, ABC):
     def __init__(
         self, spark: SparkSession, output: str, keyer: Keyer, buckets: int = DEFAULT_BUCKETS
     ):
-        super().__init__(spark, output, keyer, buckets=buckets)
+        super().__init__(spark, output, keyer, buckets=buckets, epoch=BATCHES_PER_EPOCH)
         self._buckets = buckets
 
     def rows(self) -> DataFrame:
@@ -63,15 +68,25 @@ class KeyedJob(StreamingJob, ABC):
         return self._spark.read.schema(self.SCHEMA).parquet(f"{self._output}/rows").drop("bucket")
 
     @abstractmethod
-    def _reduce(self, partials: DataFrame) -> DataFrame:
-        """The rows that follow from all partials of some keys."""
+    def _combine(self, partials: DataFrame) -> DataFrame:
+        """Fewer partials that say the same."""
+
+    def _finish(self, combined: DataFrame) -> DataFrame:
+        """The rows that follow from all combined partials of some keys."""
+        return combined
 
     def _merge(self, partials: DataFrame, batch_id: int) -> None:
-        self._overwrite(partials.withColumn("batch", F.lit(batch_id)), "partials", "batch")
-        written = matching_paths(self._spark, self._output, f"partials/bucket=*/batch={batch_id}")
+        epoch, place = divmod(batch_id, BATCHES_PER_EPOCH)
+        table, table_before = (f"partials/epoch={number}" for number in (epoch, epoch - 1))
+        reader = self._spark.read.schema(partials.schema).option("recursiveFileLookup", True)
+        if epoch and not place:
+            earlier = reader.parquet(f"{self._output}/{table_before}")
+            partials = self._combine(union_sources(partials, earlier))
+
+        self._overwrite(partials.withColumn("batch", F.lit(batch_id)), table, "batch")
+        written = matching_paths(self._spark, self._output, f"{table}/bucket=*/batch={batch_id}")
         if touched := [path.rpartition("/")[0] for path in written]:
-            reader = self._spark.read.schema(partials.schema).option("recursiveFileLookup", True)
-            self._overwrite(self._reduce(reader.parquet(*touched)), "rows")
+            self._overwrite(self._finish(self._combine(reader.parquet(*touched))), "rows")
 
     def _overwrite(self, rows: DataFrame, table: str, *within_bucket: str) -> None:
         dealt = rows.withColumn("bucket", F.pmod(F.xxhash64(self.KEY), F.lit(self._buckets)))

@@ -129,8 +129,11 @@ class FarmStatus(KeyedJob):
         statuses = pseudonymize_entity(_merge_statuses(days, "farm_no"), "farm_no", self._keyer)
         self._merge(statuses.drop("farm_no"), batch_id)
 
-    def _reduce(self, partials: DataFrame) -> DataFrame:
-        return _merge_statuses(partials, "farm").select(
+    def _combine(self, partials: DataFrame) -> DataFrame:
+        return _merge_statuses(partials, "farm")
+
+    def _finish(self, combined: DataFrame) -> DataFrame:
+        return combined.select(
             "farm",
             "theme",
             F.col("last.date").alias("last_date"),
@@ -168,9 +171,11 @@ class FirstMilkRecords(KeyedJob):
         tallies = pseudonymize_key(_tally(records, *_RAW_KEY), *_RAW_KEY, self._keyer)
         self._merge(tallies.drop(*_RAW_KEY), batch_id)
 
-    def _reduce(self, partials: DataFrame) -> DataFrame:
-        amounts = _tally(partials, "ID")
-        return amounts.groupBy("ID").agg(
+    def _combine(self, partials: DataFrame) -> DataFrame:
+        return _tally(partials, "ID")
+
+    def _finish(self, combined: DataFrame) -> DataFrame:
+        return combined.groupBy("ID").agg(
             F.expr("min(line_no) AS first_line_no"),
             F.expr("min_by(milk_kg, line_no) AS milk"),
             F.expr("sum(records) - 1 AS dropped"),
@@ -240,7 +245,7 @@ class CropTotals(KeyedJob):
         sums = _add_up(records, *_RAW_KEY).where(F.isnotnull("crop_name"))
         self._merge(pseudonymize_key(sums, *_RAW_KEY, self._keyer).drop(*_RAW_KEY), batch_id)
 
-    def _reduce(self, partials: DataFrame) -> DataFrame:
+    def _combine(self, partials: DataFrame) -> DataFrame:
         return _add_up(partials, "ID")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from furrow import cli
 from furrow.functions.pseudonyms import DEMO_KEY, clear_text
 from furrow.operators import joins
+from furrow.operators.categories import carried_levels
 from furrow.plans import sql, updates
 from furrow.plans.panel import build_panel, store_panel
 from furrow.plans.prepared import PreparedSources, prepare_sources, prepare_years
@@ -68,11 +69,12 @@ def test_floods_are_found_from_stored_statistics(extracts, sources, awkward_tabl
 
 
 def test_a_key_that_floods_a_source_is_left_to_no_one_task(spark, settings, extracts, tmp_path):
-    flood = spark.range(40_000, numPartitions=8).selectExpr("2024 AS survey_year", "id / 7 AS trees")
+    flood = spark.range(40_000, numPartitions=8).selectExpr("2024 survey_year", "id / 7 trees")
     flooded = extracts.replace(land_use=extracts["land_use"].unionByName(flood, True))
     settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
     sources = prepare_sources(flooded, str(tmp_path), buckets=2)
-    assert max(values_of(sources.tables[2].groupBy("_metadata.file_path").count(), "count")) < 20_000
+    files = sources.tables[2].groupBy("_metadata.file_path").count()
+    assert max(values_of(files, "count")) < 20_000
 
     nodes = executed_nodes(build_panel(flooded, clear_text, sources=sources).select("trees"))
     read = [own["numOutputRows"] for text, own, _ in nodes if re.match("FileScan.*trees", text)]
@@ -109,9 +111,31 @@ def test_years_are_prepared_anew_even_after_a_stop(spark, extracts, awkward_tabl
     assert_same_rows(rows, expected(awkward_tables, sql.PANEL))
 
 
-def test_the_command_line_refreshes_from_them(extracts, folder, sources, awkward_tables, tmp_path):
-    store = store_panel(extracts, DEMO_KEY, f"{tmp_path}/panel", first_year=2020, sources=sources)
+def test_a_panel_is_kept_and_handed_out_from_the_command_line(
+    spark, extracts, sources, awkward_tables, tmp_path
+):
+    def run(command, *arguments, **folders):
+        places = (f"--{option}={tmp_path}/{name}" for option, name in folders.items())
+        cli.main([command, *places, *arguments])
+
+    whole = expected(awkward_tables, sql.PANEL)
+    farm = next(row["farm"] for row in whole if row["farm"])
+    store = store_panel(extracts, DEMO_KEY, f"{tmp_path}/panel", first_year=2021, sources=sources)
+    extracts["inspections"].where("inspection_date LIKE '2020%'").write.parquet(f"{tmp_path}/late")
     (tmp_path / "key").write_text(DEMO_KEY.secret)
-    places = [f"--panel={tmp_path}/panel", f"--tables={awkward_tables}", f"--sources={folder}"]
-    cli.main(["refresh", *places, f"--key-file={tmp_path}/key", "--years", "2019"])
-    assert_same_rows(store.rows(), hashed(expected(awkward_tables, sql.PANEL)))
+    (tmp_path / "farms").write_text(farm)
+    key, tables = f"--key-file={tmp_path}/key", f"--tables={awkward_tables}"
+
+    run("prepare", tables, "--buckets=2", output="sources")
+    run("refresh", key, tables, "--years", "2019", panel="panel", sources="sources")
+    run("merge", key, tables, panel="panel", sources="sources", batch="late")
+    assert_same_rows(store.rows(), hashed(whole))
+
+    run("find", key, panel="panel", farms="farms", output="found")
+    found = spark.read.parquet(f"{tmp_path}/found/result")
+    assert_same_rows(found, hashed([row for row in whole if row["farm"] == farm]))
+
+    run("extend", key, f"--source={awkward_tables}/land_use.parquet", panel="panel", output="wide")
+    run("export", "--by=year", panel="wide", output="years")
+    exported = spark.read.parquet(f"{tmp_path}/years/exports")
+    assert exported.count() == len(whole) and "canton_x" in carried_levels(exported)

@@ -16,6 +16,11 @@ from furrow.streaming.base import KeyedJob
 from tests.support import assert_same_rows, assert_same_values, expected, hashed, values_of
 
 
+@pytest.fixture(autouse=True)
+def short_epochs(monkeypatch):
+    monkeypatch.setattr("furrow.streaming.base.BATCHES_PER_EPOCH", 2)
+
+
 @pytest.fixture
 def run_with_a_crash(monkeypatch):
     """Stop a job after it has stored a batch but before Spark has noted that; then restart it."""
@@ -49,6 +54,16 @@ def test_one_row_rewrites_one_bucket_and_a_stop_loses_nothing(spark, tmp_path, r
     assert len(files) == 8 and len(files - set(job.rows().inputFiles())) == 1
 
 
+def test_finished_epochs_are_not_read_again(spark, tmp_path, run_with_a_crash):
+    job, inbox = jobs.FirstMilkRecords(spark, f"{tmp_path}/out", clear_text, 2), f"{tmp_path}/in"
+    for batch_id in range(4):
+        for file in (tmp_path / "out/partials/epoch=0").rglob("*.parquet") if batch_id == 3 else ():
+            file.write_text("made unreadable for the test")
+        deliver(spark, inbox, feeds.MILK_SCHEMA, [(9 - batch_id, 1, 2020, str(batch_id % 2))])
+        run_with_a_crash(lambda: job.start(feeds.milk_feed(spark, inbox)))
+    assert job.rows().collect() == [("1_2020", 6, 1.0, 3, 2)]
+
+
 def test_each_batch_is_read_once(spark, awkward_tables, tmp_path):
     inbox, extracts = f"{tmp_path}/in", Extracts.from_tables(spark, awkward_tables)
     status = jobs.FarmStatus(spark, f"{tmp_path}/status", DEMO_KEY, 2)
