@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from furrow.functions.values import quoted
 from furrow.operators.cleaning import fill_missing
 from furrow.operators.columns import drop_columns, rename_columns, require_columns, select_columns
-from furrow.operators.key_filters import few_keys, list_filter, none_of
+from furrow.operators.key_filters import bloom_filter, few_keys, list_filter, none_of
 from furrow.operators.key_statistics import KeyStatistics, count_keys
 from furrow.workspace import materialize
 
@@ -112,11 +112,12 @@ def enrich_in_turn(
     """
     if floods is None:
         return reduce(lambda wide, source: wide.join(source, on, "left"), sources, rows)
-    calm = flooded = sources
-    if listed := few_keys(select_columns(floods, [on])):
-        # In a source that is sorted by its key, each branch then skips the other's row groups.
-        calm = [source.where(none_of(listed)(F.col(quoted(on)))) for source in sources]
-        flooded = [source.where(list_filter(listed)(F.col(quoted(on)))) for source in sources]
+    keys = select_columns(floods, [on])
+    listed, key = few_keys(keys), F.col(quoted(on)).cast(keys.schema[0].dataType)
+    is_flooded = bloom_filter(keys) if listed is None else list_filter(listed)
+    # These move to the scans, and in a source sorted by its key they skip whole row groups.
+    flooded = [source.where(is_flooded(key)) for source in sources]
+    calm = [source.where(none_of(listed or [])(key)) for source in sources]
     calm_rows, *calm = (lookup_join(table, floods, on, "left_anti") for table in (rows, *calm))
     cells = _in_cells([rows, *flooded], on, floods)
     return union_sources(enrich_in_turn(calm_rows, calm, on), cells)

@@ -63,7 +63,7 @@ class PanelAppender(StreamingJob):
         def append(batch: DataFrame, batch_id: int) -> None:
             levels = None if batch_id else register_levels(extracts["farm_structure"])
             with scratch_scope(self._spark):
-                # A batch comes in a session without adaptive execution, which its copy leaves.
+                # Widening reads its rows several times, so the batch is stored first.
                 rows = panel_of(materialize(batch, "batch", self._spark), sources, self._keyer)
                 self.panel.append(rows["line_no", *PANEL_COLUMNS], levels, self._keyer, batch_id)
 
