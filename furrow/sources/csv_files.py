@@ -22,6 +22,9 @@ from furrow.files import literal_path
 from furrow.operators.joins import union_sources
 from furrow.workspace import run_together, small_table
 
+# A task reads about this much, and opening a file counts as reading that much.
+TASK_BYTES, OPENING_BYTES = 64 * 2**20, 2**19
+
 # A fixed line end keeps those inside quotes as they are; the CR of a CRLF is removed afterwards.
 _DIALECT = {"multiLine": True, "lineSep": "\n", "escape": '"'}
 _RECORDS = "file_path string, fields array<string>, record string, record_no long, is_last boolean"
@@ -37,11 +40,15 @@ def scan_records(files: DataFrame) -> DataFrame:
     The paths are fetched, as Spark plans any file scan on its driver; no content is.
     """
     shapes = files.groupBy("delimiter", F.size("headers").alias("width"))
-    groups = shapes.agg(F.collect_list("file_path")).where("width > 0").collect()
+    work = F.sum(F.col("file_size") + OPENING_BYTES).alias("bytes")
+    groups = shapes.agg(F.collect_list("file_path"), work).where("width > 0").collect()
     if not groups:
         return small_table(files.sparkSession, [], _RECORDS)
-    scans = run_together(*(partial(_scan, files.sparkSession, *group) for group in groups))
-    return union_sources(*scans).mapInArrow(_numbered, _RECORDS)
+    scans = run_together(*(partial(_scan, files.sparkSession, *group[:-1]) for group in groups))
+    # Spark spreads every read over all cores, so many small groups would give very many tasks.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, sum(group.bytes for group in groups) // TASK_BYTES)
+    return union_sources(*scans).coalesce(tasks).mapInArrow(_numbered, _RECORDS)
 
 
 def _scan(spark: SparkSession, delimiter: str, width: int, uris: list[str]) -> DataFrame:

@@ -54,13 +54,13 @@ def open_files(
     ``only`` are not opened.
     """
     starts = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
-    lines = starts.select("_metadata.file_path", "value")
+    lines = starts.select("_metadata.file_path", "_metadata.file_size", "value")
     lines = lines if only is None else lines.where(only)
     place = F.expr("IF(value IN ('', chr(13)), NULL, monotonically_increasing_id())")
     first_line = F.regexp_replace(F.make_valid_utf8(F.min_by("value", "place")), r"\r\z", "")
     heads = (
         lines.withColumn("place", place)
-        .groupBy("file_path")
+        .groupBy("file_path", "file_size")
         .agg(first_line.alias("first_line"))
         .withColumn("delimiter", delimiter)
         .withColumn("headers", _tidy_headers(split_fields("first_line")))
