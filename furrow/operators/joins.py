@@ -52,54 +52,113 @@ def lookup_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner")
 
 
 def find_floods(
-    tables: Sequence[DataFrame | KeyStatistics | None],
-    on: Keys,
-    weights: Mapping[int, str] | None = None,
+    tables: Sequence[DataFrame | KeyStatistics | None], on: Keys, held_by: DataFrame | None = None
 ) -> DataFrame | None:
     """The keys for which left joins of ``tables`` give ``FLOOD_ROWS`` rows; None if there are none.
 
     A table may be represented by its statistics, or by None if its keys are unique. If all are, no
     job runs, and the result may turn out empty. Otherwise the others are counted once and the
-    result is stored. ``weights`` names, by a table's position, a column that says how often each
-    row counts. For each table, ``_parts`` says into how many parts its rows of the key must be cut
-    so that a combination of parts gives no more than ``FLOOD_ROWS`` rows.
+    result is stored. With ``held_by``, only keys that occur in that table count. For each table,
+    ``_parts`` says into how many parts its rows of the key must be cut so that a combination of
+    parts gives no more than ``FLOOD_ROWS`` rows.
     """
+
+    def held(floods: DataFrame) -> DataFrame:
+        return lookup_join(select_columns(held_by, _names(on)), floods, on).distinct()
+
     known = [table for table in tables if isinstance(table, KeyStatistics)]
     if any(isinstance(table, DataFrame) for table in tables):
-        floods = materialize(_floods(tables, on, weights or {}), "floods")
-        return None if floods.isEmpty() else floods
-    if math.prod(own.most_rows for own in known) < max(FLOOD_ROWS, 2):
+        as_join_side = _stored_if_any
+    elif math.prod(own.most_rows for own in known) < max(FLOOD_ROWS, 2):
         return None
-    # A product that large has a factor of at least its root, which bounds the list of floods.
-    size = sum(own.bytes_from(int(FLOOD_ROWS ** (1 / len(known)))) for own in known)
-    floods = _floods(tables, on, {})
-    return F.broadcast(floods) if size <= BROADCAST_FLOOD_BYTES else floods
+    else:
+        # A product that large has a factor of at least its root, which bounds the list of floods.
+        size = sum(own.bytes_from(int(FLOOD_ROWS ** (1 / len(known)))) for own in known)
+        as_join_side = F.broadcast if size <= BROADCAST_FLOOD_BYTES else lambda floods: floods
+    floods = as_join_side(_floods(_sizes(_key_rows(tables, on), len(tables)), on, len(tables)))
+    return floods if floods is None or held_by is None else as_join_side(held(floods))
 
 
-def _floods(
-    tables: Sequence[DataFrame | KeyStatistics | None], on: Keys, weights: Mapping[int, str]
-) -> DataFrame:
-    keys, counted = list(map(quoted, _names(on))), []
+class BridgeFloods(NamedTuple):
+    """The floods of linking a bridge to another table, and of the joins that take the result."""
+
+    of_link: DataFrame | None
+    of_joins: DataFrame | None
+
+
+def find_bridge_floods(
+    tables: Sequence[DataFrame | None], on: Keys, bridge: int, other: DataFrame, via: Keys
+) -> BridgeFloods:
+    """Like :func:`find_floods`, if ``tables[bridge]`` is first linked to ``other`` by ``via``.
+
+    Both kinds of key are counted in one shuffle, which stores those that give several rows, and
+    the link is not made. Only if the largest counts allow for a flood are the bridge's keys read
+    again, to add the rows that each gains by the link.
+    """
+    width, keys, link_keys = len(tables), map(quoted, _names(on)), map(quoted, _names(via))
+    tagged = union_sources(
+        _key_rows(tables, on).withColumn("_is_link", F.lit(False)),
+        _key_rows([tables[bridge], other], via).withColumn("_is_link", F.lit(True)),
+        fill_absent=True,
+    )
+    counted = _sizes(tagged, max(width, 2)).where(f"{_joined_rows(max(width, 2))} > 1")
+    repeats = materialize(counted, "repeats")
+    most_linked, most_matches, most_joined = repeats.selectExpr(
+        f"greatest(max({_joined_rows(2)}) FILTER (WHERE _is_link), 1)",
+        "greatest(max(_sizes[1]) FILTER (WHERE _is_link), 1)",
+        f"greatest(max({_joined_rows(width)}) FILTER (WHERE NOT _is_link), 1)",
+    ).first()
+
+    links = repeats.where("_is_link")
+    of_link = materialize(_floods(links, via, 2), "floods") if most_linked >= FLOOD_ROWS else None
+    if most_joined * most_matches < FLOOD_ROWS:
+        return BridgeFloods(of_link, None)
+
+    gains = links.selectExpr(*link_keys, "_sizes[1] - 1 AS _gain").where("_gain > 0")
+    gained = lookup_join(select_columns(tables[bridge], [*_names(on), *_names(via)]), gains, via)
+    sizes = [f"greatest(max(_sizes[{n}]), 1)" for n in range(width)]
+    sizes[bridge] += " + coalesce(sum(_gain), 0)"
+    by_key = union_sources(repeats.where("NOT _is_link"), gained, fill_absent=True).groupBy(*keys)
+    linked = by_key.agg(F.expr(f"array({', '.join(sizes)}) AS _sizes"))
+    return BridgeFloods(of_link, _stored_if_any(_floods(linked, on, width)))
+
+
+def _key_rows(tables: Sequence[DataFrame | KeyStatistics | None], on: Keys) -> DataFrame:
+    """The keys of all tables, each with its ``_table`` and the ``_rows`` that it stands for."""
+    keys, stacked = list(map(quoted, _names(on))), []
     for n, table in enumerate(tables):
-        weight = quoted(weights[n]) if n in weights else "1"
+        weight = "1"
         if isinstance(table, KeyStatistics):
             if set(table.repeated.columns) != {*_names(on), "_rows"}:
                 raise ValueError(f"The statistics were not counted by {_names(on)}.")
             table, weight = table.repeated, "_rows"
         if table is not None:
             require_columns(table, _names(on))
-            counted.append(table.selectExpr(*keys, f"{n} AS _table", f"bigint({weight}) AS _rows"))
-    sizes = ", ".join(f"double(sum(if(_table = {n}, _rows, 0)))" for n in range(len(tables)))
-    cut = f"int(ceil(pow(greatest(size, 1), 1 - log({FLOOD_ROWS}) / log(_rows + 1))))"
-    product = " * ".join(f"greatest(_sizes[{n}], 1)" for n in range(len(tables)))
-    return (
-        union_sources(*counted)
-        .groupBy(*keys)
-        .agg(F.expr(f"array({sizes}) AS _sizes"))
-        .withColumn("_rows", F.expr(product))
-        .where(f"_rows >= {FLOOD_ROWS}")
-        .selectExpr(*keys, f"transform(_sizes, size -> {cut}) AS _parts")
-    )
+            stacked.append(table.selectExpr(*keys, f"{n} AS _table", f"bigint({weight}) AS _rows"))
+    return union_sources(*stacked)
+
+
+def _sizes(key_rows: DataFrame, width: int) -> DataFrame:
+    """Each key once, with its number of rows in each of ``width`` tables."""
+    keys = (quoted(name) for name in key_rows.columns if name not in ("_table", "_rows"))
+    sizes = ", ".join(f"double(sum(if(_table = {n}, _rows, 0)))" for n in range(width))
+    return key_rows.groupBy(*keys).agg(F.expr(f"array({sizes}) AS _sizes"))
+
+
+def _joined_rows(width: int) -> str:
+    return " * ".join(f"greatest(_sizes[{n}], 1)" for n in range(width))
+
+
+def _floods(sized: DataFrame, on: Keys, width: int) -> DataFrame:
+    rows = _joined_rows(width)
+    cut = f"int(ceil(pow(greatest(size, 1), 1 - log({FLOOD_ROWS}) / log({rows} + 1))))"
+    parts = f"transform(slice(_sizes, 1, {width}), size -> {cut}) AS _parts"
+    return sized.where(f"{rows} >= {FLOOD_ROWS}").selectExpr(*map(quoted, _names(on)), parts)
+
+
+def _stored_if_any(floods: DataFrame) -> DataFrame | None:
+    stored = materialize(floods, "floods")
+    return None if stored.isEmpty() else stored
 
 
 def enrich_in_turn(
@@ -191,13 +250,28 @@ def left_enrich(
     No match gives nulls, and several matches give one row each. Other columns whose names the
     session cannot tell apart are all kept, with the suffixes ``_x`` and ``_y``. Unless the keys of
     ``right`` are known to be ``unique``, each side without ``statistics`` is first counted for keys
-    that flood the result.
+    that flood the result. Statistics that are out of date can cost time, but never change a row.
     """
+    floods = None if unique else _floods_of(left, right, on, statistics, right)
+    return enrich_around(left, right, on, floods)
+
+
+def _floods_of(
+    left: DataFrame,
+    right: DataFrame,
+    on: Keys,
+    statistics: Sequence[KeyStatistics | None],
+    right_keys: DataFrame,
+) -> DataFrame | None:
     counted = [side if own is None else own for side, own in zip((left, right), statistics)]
-    return _enrich(left, right, on, None if unique else find_floods(counted, on))
+    # Cells take it that a key which is cut on the right has rows there, and it may have lost them.
+    return find_floods(counted, on, held_by=None if statistics[1] is None else right_keys)
 
 
-def _enrich(left: DataFrame, right: DataFrame, on: Keys, floods: DataFrame | None) -> DataFrame:
+def enrich_around(
+    left: DataFrame, right: DataFrame, on: Keys, floods: DataFrame | None
+) -> DataFrame:
+    """The :func:`left_enrich` of two tables whose ``floods`` have been found already."""
     keys = _names(on)
     ignore_case = left.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "false"
     added = [name for name in right.columns if name not in keys]
@@ -250,11 +324,19 @@ def bridge_join(
     bridge_key: Keys,
     statistics: BridgeStatistics = BridgeStatistics(),
 ) -> DataFrame:
-    """Link ``facts`` to ``other`` through a table with the keys of both; drop the bridge key."""
+    """Link ``facts`` to ``other`` through a table with the keys of both; drop the bridge key.
+
+    Without any ``statistics``, the keys of all three tables are counted in one pass.
+    """
+    passing = [name for name in _names(bridge_key) if name not in _names(key)]
+    if not any(statistics):
+        floods = find_bridge_floods([facts, bridge], key, 1, other, bridge_key)
+        linked = drop_columns(enrich_around(bridge, other, bridge_key, floods.of_link), passing)
+        return enrich_around(facts, linked, key, floods.of_joins)
     of_facts, of_bridge, of_other, of_linked = statistics
     linked = left_enrich(bridge, other, bridge_key, statistics=(of_bridge, of_other))
-    linked = drop_columns(linked, (name for name in _names(bridge_key) if name not in _names(key)))
-    return left_enrich(facts, linked, key, statistics=(of_facts, of_linked))
+    floods = _floods_of(facts, linked, key, (of_facts, of_linked), bridge)
+    return enrich_around(facts, drop_columns(linked, passing), key, floods)
 
 
 def as_of_join(left: DataFrame, right: DataFrame, on: Keys, time: str) -> DataFrame:

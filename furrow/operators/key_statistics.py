@@ -2,7 +2,8 @@
 
 Most keys have one row, and those can never flood a join, so only the others are kept. A summary
 beside them tells a join, without running anything, whether floods are possible and how large their
-list can get. Statistics describe the rows that were counted: count again when the table changes.
+list can get. Statistics describe the rows that were counted. A join stays right if the table has
+changed since, but spreads only the floods that they know of, so count again after large changes.
 """
 
 from __future__ import annotations

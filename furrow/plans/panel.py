@@ -19,13 +19,8 @@ from furrow.functions.pseudonyms import Keyer, Pseudonymizer, clear_text
 from furrow.operators.categories import observed_levels
 from furrow.operators.cleaning import fill_missing, percent_share
 from furrow.operators.columns import filter_equals
-from furrow.operators.identity import (
-    key_text,
-    pseudonymize_columns,
-    pseudonymize_entity,
-    pseudonymize_key,
-)
-from furrow.operators.joins import enrich_in_turn, find_floods, union_sources
+from furrow.operators.identity import key_text, pseudonymize_columns, pseudonymize_entity
+from furrow.operators.joins import BridgeFloods, enrich_in_turn, find_bridge_floods, union_sources
 from furrow.operators.key_filters import KeyFilter, bloom_filter
 from furrow.plans import prepare
 from furrow.sources.extracts import Extracts
@@ -80,15 +75,6 @@ class RawSources(NamedTuple):
         """
         return self._replace(farm_years=bloom_filter(rows.select("ID")))
 
-    def keys(self, *names: str) -> DataFrame:
-        raw_keys = union_sources(*(self.raw(name).select(*_RAW_KEY) for name in names))
-        return pseudonymize_key(raw_keys, *_RAW_KEY, clear_text).select("ID")
-
-    def countable(self) -> list[DataFrame | None]:
-        """Just the keys of the prepared sources; milk and crops have one row for each."""
-        register = prepare.register_fanout(self.raw("farm_structure"), self.raw("nutrient_flows"))
-        return [register, None, self.keys("land_use"), None, self.keys(*layout.HERD_EXTRACTS)]
-
     def preparations(self) -> list[Callable[[], DataFrame]]:
         """Opening an extract lists its files and reads a footer, so these run side by side."""
         raw, row_wise = self.raw, ("farm_structure", "nutrient_flows", "land_use")
@@ -101,21 +87,51 @@ class RawSources(NamedTuple):
             lambda: prepare.prepare_animals(list(map(raw, layout.HERD_EXTRACTS)), clear_text),
         ]
 
+    def with_floods(self, *leading: DataFrame) -> tuple[list[DataFrame], DataFrame | None]:
+        """The prepared sources, and the floods of joining them to any ``leading`` table by ``ID``.
+
+        All keys are counted in a single pass, the cantonal ones that link the nutrients included.
+        """
+        self.extracts.open(name for name in layout.EXTRACT_LAYOUT if name != "inspections")
+        (register, floods), *activities = run_together(
+            lambda: self._linked_register(leading), *self.preparations()[1:]
+        )
+        return [register, *activities], floods
+
     def widen(self, rows: DataFrame) -> DataFrame:
-        *sources, floods = run_together(
-            *self.preparations(), lambda: find_floods([rows, *self.countable()], "ID", {1: "rows"})
+        return with_attributes(rows, *self.with_floods(rows))
+
+    def _linked_register(self, leading: Sequence[DataFrame]) -> tuple[DataFrame, DataFrame | None]:
+        (register, flows), kept = self._register_and_flows(), self.keep.get
+        floods, structure, balances = run_together(
+            lambda: self._floods(leading, register, flows),
+            lambda: prepare.prepare_structure(register, clear_text, kept("farm_structure", ())),
+            lambda: prepare.prepare_nutrients(flows, clear_text, kept("nutrient_flows", ())),
         )
-        return with_attributes(rows, sources, floods)
+        return prepare.link_nutrients(structure, balances, floods.of_link), floods.of_joins
+
+    def _floods(
+        self, leading: Sequence[DataFrame], register: DataFrame, flows: DataFrame
+    ) -> BridgeFloods:
+        area, *herds = (_keys(self.raw(name), "ID") for name in ("land_use", *layout.HERD_EXTRACTS))
+        # Milk and crops have one row for each key.
+        tables = [*leading, _keys(register, "ID", "KTID"), None, area, None, union_sources(*herds)]
+        return find_bridge_floods(tables, "ID", len(leading), _keys(flows, "KTID"), "KTID")
 
     def _register_and_flows(self) -> tuple[DataFrame, DataFrame]:
         register, flows = self.raw("farm_structure"), self.raw("nutrient_flows")
         if self.farm_years is None:
             return register, flows
         # Flows know no farm number, so their filter comes from the register rows that are left.
-        is_linked = bloom_filter(register.select(key_text(register, *_CANTONAL_KEY).alias("KTID")))
+        is_linked = bloom_filter(_keys(register, "KTID"))
         return register, flows.where(is_linked(key_text(flows, *_CANTONAL_KEY)))
 
 
+def _keys(raw: DataFrame, *names: str) -> DataFrame:
+    parts = {"ID": _RAW_KEY, "KTID": _CANTONAL_KEY}
+    return raw.select(*(key_text(raw, *parts[name]).alias(name) for name in names))
+
+
 def with_attributes(
     rows: DataFrame, sources: Sequence[DataFrame], floods: DataFrame | None
 ) -> DataFrame:
@@ -178,9 +194,7 @@ def register_panel(
     """The panel's 68 attributes for every registered farm-year, inspected or not."""
     recent = F.col("survey_year") >= first_year
     sources = RawSources(extracts, recent, {"farm_structure": _RAW_KEY}, identified_only=True)
-    register, *activities, floods = run_together(
-        *sources.preparations(), lambda: find_floods(sources.countable(), "ID", {0: "rows"})
-    )
+    (register, *activities), floods = sources.with_floods()
     farms = pseudonymize_entity(register, "farm_no", clear_text).selectExpr(
         "ID", "farm", "survey_year AS year", *layout.STRUCTURE_COLUMNS, *layout.NUTRIENT_COLUMNS
     )

@@ -29,7 +29,7 @@ from furrow.operators.cleaning import (
 )
 from furrow.operators.columns import drop_columns, filter_min_year, rename_columns, select_columns
 from furrow.operators.identity import pseudonymize_columns, pseudonymize_entity, pseudonymize_key
-from furrow.operators.joins import left_enrich_default, union_sources
+from furrow.operators.joins import enrich_around, find_floods, union_sources
 from furrow.operators.reshape import dedupe_keep_first, pivot_sum
 
 
@@ -112,18 +112,14 @@ def attach_nutrients(
     """
     structure = prepare_structure(raw_structure, clear_text, keep)
     flows = prepare_nutrients(raw_flows, clear_text, keep_flows)
-    return (
-        left_enrich_default(structure, flows, "KTID", 0)
-        .transform(drop_columns, ["KTID"])
-        .transform(pseudonymize_columns, ["ID"], keyer)
-    )
+    linked = link_nutrients(structure, flows, find_floods([structure, flows], "KTID"))
+    return pseudonymize_columns(linked, ["ID"], keyer)
 
 
-def register_fanout(raw_structure: DataFrame, raw_flows: DataFrame) -> DataFrame:
-    """Each register row's clear ``ID``, and its number of ``rows`` in :func:`attach_nutrients`."""
-    keys = _with_cantonal_key(_with_id(raw_structure, clear_text), clear_text).select("ID", "KTID")
-    flows = _with_cantonal_key(raw_flows, clear_text).groupBy("KTID")
-    return left_enrich_default(keys, flows.agg(F.expr("count(*) AS rows")), "KTID", 1, unique=True)
+def link_nutrients(structure: DataFrame, flows: DataFrame, floods: DataFrame | None) -> DataFrame:
+    """Join the prepared register and balances, given the ``floods`` of ``KTID``; drop that key."""
+    linked = enrich_around(structure, flows, "KTID", floods)
+    return drop_columns(fill_missing(linked, linked.columns[len(structure.columns) :], 0), ["KTID"])
 
 
 def prepare_milk(raw: DataFrame, keyer: Keyer, order_by: Sequence[str] = ("line_no",)) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from functools import cache
+from collections.abc import Callable, Iterable, Mapping
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.layout import CROP_NAMES, EXTRACT_LAYOUT, Field, Layout
 from furrow.operators.columns import require_columns
-from furrow.workspace import collect_bounded
+from furrow.workspace import collect_bounded, run_together
 
 MAX_DICTIONARY_ROWS = 1_000
 
@@ -62,6 +62,10 @@ class Extracts:
             lambda name: tables[name] if name in tables else self[name], self._load_crop_names
         )
 
+    def open(self, names: Iterable[str]) -> None:
+        """Open several extracts side by side, so that steps which share one do not each open it."""
+        run_together(*(partial(self.__getitem__, name) for name in names))
+
     def __getitem__(self, name: str) -> DataFrame:
         extract = self._open_extract(name)
         require_columns(extract, (field.name for field in EXTRACT_LAYOUT[name]), name)

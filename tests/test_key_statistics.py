@@ -74,6 +74,39 @@ def test_a_bridge_join_with_statistics_starts_no_job(spark, monkeypatch):
     assert tuples_of(bridged) == tuples_of(joins.lookup_join(facts, plain, "k", "left"))
 
 
+@pytest.mark.parametrize("left_is_known", [True, False])
+def test_statistics_that_are_out_of_date_change_no_row(spark, monkeypatch, left_is_known):
+    monkeypatch.setattr(joins, "FLOOD_ROWS", 30)
+    left, earlier = skewed(spark, 200, "a"), skewed(spark, 120, "b")
+    statistics = [count_keys(left, "k") if left_is_known else None, count_keys(earlier, "k")]
+    # Two flooded keys vanish, one shrinks to a single row, and a key that was rare floods.
+    right = earlier.where("k <> 1 AND (k <> 2 OR b = 17)")
+    right = right.union(spark.range(50).selectExpr("7", "id"))
+    enriched = joins.left_enrich(left, right, "k", statistics=statistics)
+    assert tuples_of(enriched) == tuples_of(joins.lookup_join(left, right, "k", "left"))
+
+
+@pytest.mark.parametrize("flood_rows", [4, 50, 1_000, 10_000])
+def test_one_count_finds_the_floods_of_both_joins_of_a_bridge(spark, monkeypatch, flood_rows):
+    def parts_of(floods):
+        return floods and dict(floods.collect())
+
+    monkeypatch.setattr(joins, "FLOOD_ROWS", flood_rows)
+    facts, other = skewed(spark, 40, "a"), skewed(spark, 40, "b").toDF("via", "b")
+    bridge = skewed(spark, 30, "via").selectExpr("k", "nullif(via % 3, 0) AS via")
+    linked = joins.lookup_join(bridge, other, "via", "left").drop("via")
+    floods = joins.find_bridge_floods([facts, bridge, None], "k", 1, other, "via")
+    assert parts_of(floods.of_link) == parts_of(joins.find_floods([bridge, other], "via"))
+    assert parts_of(floods.of_joins) == parts_of(joins.find_floods([facts, linked, None], "k"))
+    bridged = joins.bridge_join(facts, bridge, other, "k", "via")
+    assert tuples_of(bridged) == tuples_of(joins.lookup_join(facts, linked, "k", "left"))
+
+
+def test_a_bridge_between_empty_tables_has_no_floods(spark):
+    nothing = spark.range(0).selectExpr("id AS k", "id AS via")
+    assert joins.find_bridge_floods([nothing], "k", 0, nothing, "via") == (None, None)
+
+
 def test_names_that_differ_only_in_case_are_kept_apart(spark, settings):
     left = spark.createDataFrame([(1, "a", "b")], ["k", "zone", "zone_y"])
     right = spark.createDataFrame([("c", 1, "d")], ["Zone", "k", "size"])
