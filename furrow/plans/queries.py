@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.audits.drift import level_drift
 from furrow.files import write_json
 from furrow.functions.pseudonyms import DEMO_KEY, SECOND_DEMO_KEY, Pseudonymizer
 from furrow.layout import FIRST_YEAR, HERD_EXTRACTS, PANEL_PREDICTORS
@@ -91,6 +92,15 @@ def panel_sink(
     return PanelStore(spark, output).level_usage()
 
 
+def panel_level_drift(
+    spark: SparkSession, tables: str, key: Pseudonymizer = DEMO_KEY, output: str | None = None
+) -> DataFrame:
+    """Store the panel, then show from its level counts alone how each category shifts by year."""
+    output = output or scratch_path(spark, "panel")
+    store = panel.store_panel(Extracts.from_tables(spark, tables), key, output)
+    return level_drift(store.yearly_level_counts())
+
+
 def panel_extra_columns(
     spark: SparkSession,
     tables: str,
@@ -158,6 +168,24 @@ def impute_panel(
     return panel.pack_blocks(filled)
 
 
+def _leavers(extracts: Extracts, left_before: int) -> DataFrame:
+    last_years = extracts["farm_structure"].groupBy("farm_no").agg(F.expr("max(survey_year) last"))
+    return last_years.where(F.col("last") < left_before)
+
+
+def find_farms(
+    spark: SparkSession,
+    tables: str,
+    key: Pseudonymizer = DEMO_KEY,
+    output: str | None = None,
+    left_before: int = 2023,
+) -> DataFrame:
+    """Store the panel, then look up all that it holds on the farms that left the register."""
+    extracts, output = Extracts.from_tables(spark, tables), output or scratch_path(spark, "panel")
+    store = panel.store_panel(extracts, key, output)
+    return panel.pack_blocks(updates.find_farms(store, _leavers(extracts, left_before), key))
+
+
 def erase_farms(
     spark: SparkSession,
     tables: str,
@@ -168,8 +196,7 @@ def erase_farms(
     """Store the panel and erase the farms that left the register; ``erasure.json`` counts them."""
     extracts, output = Extracts.from_tables(spark, tables), output or scratch_path(spark, "panel")
     store = panel.store_panel(extracts, key, output)
-    last_years = extracts["farm_structure"].groupBy("farm_no").agg(F.expr("max(survey_year) last"))
-    erasure = updates.erase_farms(store, last_years.where(F.col("last") < left_before), key)
+    erasure = updates.erase_farms(store, _leavers(extracts, left_before), key)
     write_json(spark, f"{output}/erasure.json", erasure._asdict())
     return panel.pack_blocks(store.rows())
 

@@ -68,10 +68,10 @@ _WITH_EXTRAS = _widened(
 _EXTRAS = "structure_line_no, nutrient_canton, other_elements, total_area"
 PANEL_WITH_EXTRA_COLUMNS = f"SELECT * EXCLUDE ({_EXTRAS}), {_EXTRAS} FROM ({_WITH_EXTRAS})"
 
-PANEL_WITHOUT_LEAVERS = f"""
-SELECT * FROM ({PANEL}) ANTI JOIN (
-    SELECT farm_no::varchar AS farm FROM farm_structure GROUP BY ALL HAVING max(survey_year) < 2023
-) USING (farm)"""
+_LEAVERS = """
+SELECT farm_no::varchar AS farm FROM farm_structure GROUP BY ALL HAVING max(survey_year) < 2023"""
+PANEL_OF_LEAVERS = f"SELECT * FROM ({PANEL}) SEMI JOIN ({_LEAVERS}) USING (farm)"
+PANEL_WITHOUT_LEAVERS = f"SELECT * FROM ({PANEL}) ANTI JOIN ({_LEAVERS}) USING (farm)"
 
 REGISTER_PANEL = _widened(f"""
 SELECT ID, split_part(ID, '_', 1) AS farm, try_cast(split_part(ID, '_', 2) AS integer) AS year,
@@ -102,6 +102,25 @@ used AS ({each(_CELLS + "panel", [*_LEVEL_SOURCES, *layout.OUTCOME_COLUMNS], " U
 SELECT levels.column_name, levels.level, code, count(used.level) AS row_count
 FROM levels LEFT JOIN used USING (column_name, level) GROUP BY ALL"""
 
+_YEAR_CELLS = """SELECT year, '{0}' AS column_name, "{0}"::varchar AS level FROM panel"""
+
+LEVEL_DRIFT = f"""
+WITH panel AS MATERIALIZED ({PANEL}),
+counts AS (
+    SELECT *, n / sum(n) OVER (PARTITION BY column_name, year) AS share
+    FROM (SELECT *, count(*) AS n FROM ({each(_YEAR_CELLS, layout.CATEGORY_COLUMNS, " UNION ALL ")})
+          WHERE column_name <> 'year' GROUP BY ALL)),
+steps AS (SELECT year, lag(year) OVER (ORDER BY year) AS earlier_year FROM panel GROUP BY year),
+compared AS (
+    SELECT column_name, s.year, earlier_year, level,
+        max(n) FILTER (c.year = s.year) AS later, max(n) FILTER (c.year < s.year) AS earlier,
+        sum(CASE WHEN c.year = s.year THEN share ELSE -share END) AS change
+    FROM steps s JOIN counts c ON c.year BETWEEN earlier_year AND s.year GROUP BY ALL)
+SELECT column_name, year, earlier_year, sum(later)::bigint AS row_count, count(later) AS levels,
+    count(*) - count(earlier) AS new_levels, count(*) - count(later) AS lost_levels,
+    sum(abs(change)) / 2 AS moved_share
+FROM compared GROUP BY ALL"""
+
 WATER_PANEL = f"SELECT * FROM ({PANEL}) WHERE theme = 'water'"
 
 PANEL_WITH_FURTHER_SOURCE = f"""

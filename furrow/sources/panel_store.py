@@ -95,6 +95,11 @@ class PanelStore:
         numbered = number_levels(self._level_counts(self._state()))
         return numbered.select(*_LEVEL, F.coalesce(fixed, "code").alias("code"), "row_count")
 
+    def yearly_level_counts(self) -> DataFrame:
+        """The ``row_count`` of each ``year``, ``column_name`` and used ``level``, null included."""
+        by_level = self._part_counts(self._state()).groupBy("year", *_LEVEL)
+        return by_level.agg(F.sum("row_count").alias("row_count"))
+
     def declared_levels(self) -> DataFrame:
         state = self._state()
         path = self._staging if "staged" in state else self._path
@@ -249,11 +254,14 @@ class PanelStore:
             placed = placed.where(F.col(PART).isin([_bucket(F.lit(f), buckets) for f in listed]))
         return placed.where(list_filter(listed)(F.col("farm")))
 
-    def _level_counts(self, state: State) -> DataFrame:
+    def _part_counts(self, state: State) -> DataFrame:
         schema = f"column_name string, level string, row_count bigint, year int, {PART} int"
         stored = partial(self._spark.read.schema(schema).parquet, f"{self._path}/counts")
         counts = self._with_staged(state, stored, partial(_counts_of, state=state))
-        used = counts.where(F.col(PART) < state["parts"]).drop("year", PART).dropna()
+        return counts.where(F.col(PART) < state["parts"])
+
+    def _level_counts(self, state: State) -> DataFrame:
+        used = self._part_counts(state).drop("year", PART).dropna()
         declared = self.declared_levels().withColumn("row_count", F.lit(0))
         return union_sources(used, declared).groupBy(_LEVEL).agg(F.expr("sum(row_count) row_count"))
 

@@ -20,7 +20,9 @@ STATEMENTS = {
     queries.register_panel: sql.REGISTER_PANEL,
     queries.panel_extra_columns: sql.PANEL_WITH_EXTRA_COLUMNS,
     queries.erase_farms: sql.PANEL_WITHOUT_LEAVERS,
+    queries.find_farms: sql.PANEL_OF_LEAVERS,
     queries.panel_sink: sql.LEVEL_USAGE,
+    queries.panel_level_drift: sql.LEVEL_DRIFT,
     queries.panel_from_prepared_sources: sql.PANEL,
     queries.theme_panel: sql.WATER_PANEL,
     queries.extend_stored_panel: sql.PANEL_WITH_FURTHER_SOURCE,
