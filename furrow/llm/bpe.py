@@ -5,8 +5,8 @@ sentencepiece's BPE the pair that forms the piece of highest score. So a model w
 tokens, with one stand-in character for each byte and the negative rank as score, gives the same
 ids. It is serialised straight from the vocabulary, with normalisation off; nothing is trained.
 
-Pre-tokens are cut by the ``regex`` package, whose Unicode version decides what counts as a letter.
-Another library may differ on characters that only the latest versions have added.
+Pre-tokens are cut by the ``regex`` package. It may know a later Unicode version than tiktoken,
+whose ids are to be matched, so letters and numbers that tiktoken lacks are cut as unassigned.
 """
 
 from __future__ import annotations
@@ -15,12 +15,14 @@ import base64
 import os
 import struct
 from collections.abc import Iterator, Mapping
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -35,6 +37,8 @@ CACHED_PRETOKENS, CACHED_LENGTH = 300_000, 40
 
 # Byte b stands as the character U+0100 + b; none of these is special to sentencepiece.
 _STAND_INS = {byte: 0x100 + byte for byte in range(256)}
+# No Unicode version will assign this, and none has a letter or number beyond the fourth plane.
+_UNASSIGNED, _END_OF_LETTERS = "\uffff", 0x40000
 
 
 class Vocabulary(NamedTuple):
@@ -61,7 +65,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) ->
     """
     if any(bytes([byte]) not in vocabulary.ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for every byte.")
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, serialize_model(vocabulary)))
+    tokenizer = vocabulary, serialize_model(vocabulary), _recent_characters()
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, tokens = _Encoder(*shared.value), _tokens_by_id(shared.value[0])
@@ -108,11 +113,27 @@ def serialize_model(vocabulary: Vocabulary) -> bytes:
     return listed + _field(2, model_type_bpe) + _field(3, identity)
 
 
+@cache
+def _recent_characters() -> frozenset[str]:
+    """The letters and numbers that ``regex`` knows and tiktoken does not."""
+    pattern, as_bytes = r"[\p{L}\p{N}]", {bytes([byte]): byte for byte in range(256)}
+    known = regex.findall(pattern, "".join(map(chr, range(_END_OF_LETTERS))), concurrent=False)
+    # An encoding drops all text that its pattern does not match.
+    sieve = tiktoken.Encoding("sieve", pat_str=pattern, mergeable_ranks=as_bytes, special_tokens={})
+    return frozenset(known).difference(bytes(sieve.encode_ordinary("".join(known))).decode())
+
+
+class _RecentCharacter(Exception):
+    """A pre-token holds one of the :func:`_recent_characters`, so its text must be cut again."""
+
+
 class _Encoder(dict):
     """Maps pre-tokens to their packed ids, and encodes those that it does not remember."""
 
-    def __init__(self, vocabulary: Vocabulary, model: bytes):
+    def __init__(self, vocabulary: Vocabulary, model: bytes, recent: frozenset[str]):
         super().__init__()
+        self.recent = recent
+        self.as_unassigned = dict.fromkeys(map(ord, recent), _UNASSIGNED)
         self.ranks = vocabulary.ranks
         self.rank_of_piece = list(vocabulary.ranks.values())
         self.splitter = regex.compile(vocabulary.pattern)
@@ -123,21 +144,33 @@ class _Encoder(dict):
             pretokens = [match[0] for match in self.splitter.finditer(text)]
         else:
             pretokens = self.splitter.findall(text, concurrent=False)
-        return np.frombuffer(b"".join(map(self.__getitem__, pretokens)), np.int32)
+        try:
+            packed = b"".join(map(self.__getitem__, pretokens))
+        except _RecentCharacter:
+            matches = self.splitter.finditer(text.translate(self.as_unassigned))
+            pretokens = (text[match.start() : match.end()] for match in matches)
+            packed = b"".join(self.get(pretoken) or self._ids(pretoken) for pretoken in pretokens)
+        return np.frombuffer(packed, np.int32)
 
     def __missing__(self, pretoken: str) -> bytes:
+        # Such pre-tokens are never remembered, so it is enough to look here.
+        if not self.recent.isdisjoint(pretoken):
+            raise _RecentCharacter
+        packed = self._ids(pretoken)
+        if len(self) >= CACHED_PRETOKENS:
+            self.clear()
+        if len(pretoken) <= CACHED_LENGTH:
+            self[pretoken] = packed
+        return packed
+
+    def _ids(self, pretoken: str) -> bytes:
         raw = pretoken.encode()
         if raw in self.ranks:
             # A pre-token that is itself a token is taken whole, even if no merges lead to it.
             ids = [self.ranks[raw]]
         else:
             ids = [self.rank_of_piece[piece] for piece in self.processor.encode(_stand_in(raw))]
-        packed = struct.pack(f"{len(ids)}i", *ids)
-        if len(self) >= CACHED_PRETOKENS:
-            self.clear()
-        if len(pretoken) <= CACHED_LENGTH:
-            self[pretoken] = packed
-        return packed
+        return struct.pack(f"{len(ids)}i", *ids)
 
 
 def _stand_in(token: bytes) -> str:

@@ -57,6 +57,13 @@ def test_every_assigned_character_is_classed_as_tiktoken_does(spark, vocabulary)
     assert_like_tiktoken(documents(spark, enumerate(texts)), vocabulary)
 
 
+def test_characters_of_later_unicode_versions_are_classed_as_tiktoken_does(spark, vocabulary):
+    later = [char for char in map(chr, range(0x40000)) if unicodedata.category(char) == "Cn"]
+    texts = ["'s".join(later[start : start + 500]) for start in range(0, len(later), 500)]
+    texts += ["\u0558's", "ab\u0558cd 1\u05582 \u0558!", "ab cd's", "\u0558's"]
+    assert_like_tiktoken(documents(spark, enumerate(texts)), vocabulary)
+
+
 def test_gaps_in_ranks_unreachable_tokens_and_groups_in_the_pattern(spark):
     vocabulary = bpe.Vocabulary({b"bc": 300, b"ab": 400, b"xyz": 500, **BYTES}, r"(\w)\w*|\W")
     assert_like_tiktoken(documents(spark, [(1, "abc ab xyz xyzx")]), vocabulary)
