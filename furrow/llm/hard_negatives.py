@@ -6,7 +6,8 @@ inside it.
 
 Candidates are dealt into shards and anchors into batches, both of bounded size whatever the labels
 are. A task searches one shard's :mod:`furrow.llm.hyperplane_tree` for one batch, and Spark merges
-the shards' best rows. The result is exact. Positives are found the same way, with an open window.
+the shards' best rows. The result is exact. Positives are found the same way, with an open window,
+but labels are first hashed to separate grids, so that an anchor skips the shards of other labels.
 """
 
 from __future__ import annotations
@@ -28,7 +29,10 @@ SHARD_WEIGHTS = 2**19
 BATCH_WEIGHTS = 2**20
 # Within a task, this many anchors go down the tree together.
 ANCHORS_IN_STEP = 512
+# With more grids than shards, frequent labels seldom share one, and rare labels still pool.
+GRIDS_PER_SHARD = 4
 
+_ROW_WEIGHTS = "size(weights) + 1"
 _ANY_SCORE = f"array(named_struct('low', {-(2**62)}L, 'high', {2**62}L)) AS windows"
 
 
@@ -68,11 +72,12 @@ def mine_hard_negatives(
     firsts = typed.dropna().groupBy("vec_id").agg(F.expr("min(struct(label, weights)) AS first"))
     candidates = store(firsts.select("vec_id", "first.*"), "vectors")
     anchors = Stored(candidates.rows.where(is_anchor))
-    weight = F.size("weights") + 1
-    shards = candidates.total(weight) // SHARD_WEIGHTS + 1
-    best = partial(_best_rows, candidates.rows, shards, anchors.total(weight) // BATCH_WEIGHTS + 1)
+    shards = candidates.total(F.expr(_ROW_WEIGHTS)) // SHARD_WEIGHTS + 1
+    batches = anchors.total(F.expr(_ROW_WEIGHTS)) // BATCH_WEIGHTS + 1
 
-    alike = best(anchors.rows.selectExpr("*", _ANY_SCORE), positives, same_label=True)
+    unbounded = anchors.rows.selectExpr("*", _ANY_SCORE)
+    by_label = in_grids_by_label(candidates.rows, unbounded, GRIDS_PER_SHARD * shards)
+    alike = _best_rows(*by_label, positives, same_label=True)
     low, high = (f"CAST(score AS decimal(19)) * {share} / 100" for share in percent)
     pairs = alike.selectExpr(
         "anchor_id",
@@ -86,7 +91,9 @@ def mine_hard_negatives(
     windows = pairs.rows.groupBy(F.col("anchor_id").alias("vec_id")).agg(
         F.sort_array(F.collect_list(F.struct("slot", "low", "high"))).alias("windows")
     )
-    unlike = best(anchors.rows.join(windows, "vec_id"), negatives, same_label=False)
+    one_grid = {"grid": F.lit(0), "shards": F.lit(shards), "batches": F.lit(batches)}
+    bounded = anchors.rows.join(windows, "vec_id").withColumns(one_grid)
+    unlike = _best_rows(candidates.rows.withColumns(one_grid), bounded, negatives, same_label=False)
     return unlike.join(pairs.join_side(), ["anchor_id", "slot"]).selectExpr(
         "anchor_id",
         "positive_id",
@@ -97,24 +104,42 @@ def mine_hard_negatives(
     )
 
 
-def _best_rows(
-    candidates: DataFrame, shards: int, batches: int, anchors: DataFrame, k: int, same_label: bool
-) -> DataFrame:
-    """The ``rank``, ``vec_id`` and ``score`` of the best rows in each ``slot`` of ``windows``."""
+def in_grids_by_label(candidates: DataFrame, anchors: DataFrame, grids: int) -> list[DataFrame]:
+    """Both tables with the ``grid`` of each label, and that grid's ``shards`` and ``batches``.
+
+    A grid is cut as finely as its own rows require, so a hot label is spread like any other rows.
+    Candidates in a grid without anchors are left out.
+    """
+    grid = F.pmod(F.xxhash64("label"), F.lit(grids)).cast("int")
+    offered, asked = (rows.withColumn("grid", grid) for rows in (candidates, anchors))
+
+    def parts(rows: DataFrame, limit: int, name: str) -> DataFrame:
+        return rows.groupBy("grid").agg(F.expr(f"int(sum({_ROW_WEIGHTS}) DIV {limit}) + 1 {name}"))
 
-    def own(parts: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+    shards = parts(offered, SHARD_WEIGHTS, "shards")
+    batches = parts(asked, BATCH_WEIGHTS, "batches")
+    sizes = store(shards.join(batches, "grid"), "grids").join_side()
+    return [rows.join(sizes, "grid") for rows in (offered, asked)]
 
-    def every(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
-    asked = anchors.withColumn("batch", own(batches)).withColumn("shard", every(shards))
-    offered = candidates.withColumn("shard", own(shards)).withColumn("batch", every(batches))
+def _best_rows(candidates: DataFrame, anchors: DataFrame, k: int, same_label: bool) -> DataFrame:
+    """The ``rank``, ``vec_id`` and ``score`` of the best rows in each ``slot`` of ``windows``."""
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in one part of its own side, and in all parts of the other."""
+        parts = {"shard": "shards", "batch": "batches"}
+        return rows.selectExpr(
+            "* EXCEPT (shards, batches)",
+            f"int(pmod(xxhash64(vec_id), {parts[own]})) AS {own}",
+            f"explode(sequence(0, {parts[other]} - 1)) AS {other}",
+        )
+
+    asked, offered = dealt(anchors, "batch", "shard"), dealt(candidates, "shard", "batch")
     # Both sides come from one table, and a cogroup needs to tell their columns apart.
     offered = offered.toDF(*offered.columns)
     hits = (
-        asked.groupBy("shard", "batch")
-        .cogroup(offered.groupBy("shard", "batch"))
+        asked.groupBy("grid", "shard", "batch")
+        .cogroup(offered.groupBy("grid", "shard", "batch"))
         .applyInArrow(
             lambda batch, shard: _search_shard(batch, shard, k, same_label),
             "anchor_id bigint, slot bigint, vec_id bigint, score bigint",

@@ -84,6 +84,17 @@ def test_many_shards_and_batches_with_a_hot_label(spark, monkeypatch, no_broadca
     assert_same_rows(mined, list(brute_force(rows, range(0, 1_500, 25))))
 
 
+def test_anchors_seek_positives_only_in_the_grid_of_their_label(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "SHARD_WEIGHTS", 400)
+    labels = ["id AS vec_id", "IF(id % 3 = 0, -1, id % 23) AS label", "array(id) AS weights"]
+    vectors = spark.range(3_000).selectExpr(*labels)
+    placed = hard_negatives.in_grids_by_label(vectors, vectors.where("vec_id % 10 = 0"), 64)
+    offered, asked = (rows.toPandas().groupby("grid") for rows in placed)
+    assert (offered.size().sum(), asked.size().sum()) == (3_000, 300)
+    assert (offered.size() * asked.size()).sum() < 3_000 * 300 / 5
+    assert (offered.size() / offered.shards.max()).max() <= 200
+
+
 def test_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(hard_negatives, "SHARD_WEIGHTS", 700)
     monkeypatch.setattr(hard_negatives, "BATCH_WEIGHTS", 1_000)
