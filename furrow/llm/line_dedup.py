@@ -4,27 +4,23 @@ A line is normalised to its lower-cased words. Lines are linked if their edit si
 words, is high enough, and each connected group keeps its first occurrence. Every link is verified
 on the words themselves, so no line goes without cause.
 
-Candidates meet on two kinds of pigeonhole block. SimHash blocks alone will not do: those narrow
-enough to survive one edit in five words are shared by a fixed share of all unrelated lines.
-
-1. Read as rings, similar lines have a whole run of words in common, as the edits leave too few gaps
-   for all runs to be short. A line is posted under its *anchors*, the few runs with low hashes.
-2. The lines under an anchor are compared with one hub, which joins families of near copies. Where a
-   crowd remains, as around a stock passage, it is split by the blocks of the lines' SimHashes.
-3. Lines that still share a bucket are verified, unless their SimHashes lie too far apart.
+No link is missed either.
+1. Lines are posted to buckets such that any two similar ones share one: see :mod:`.line_postings`.
+2. The lines in a bucket are compared with one hub, which joins families of near copies. Where a
+   crowd remains, those that share a pigeonhole block of their SimHashes are compared next.
+3. Lines that share a bucket and are still in different groups are all verified, unless their
+   lengths or words prove that they are too far apart.
 """
 
 from __future__ import annotations
 
-import math
-from fractions import Fraction
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.values import quoted
+from furrow.llm.line_postings import post_lines
 from furrow.llm.linking import link_groups
-from furrow.llm.simhash import may_be_as_close, pigeonhole_blocks, simhashes
+from furrow.llm.simhash import pigeonhole_blocks, simhashes, words_missing
 from furrow.llm.tables import (
     DOCUMENT_KEY,
     Stored,
@@ -41,7 +37,6 @@ from furrow.workspace import scratch_path, scratch_scope
 # Letters, digits and combining marks.
 WORD = r"[\p{LD}\p{M}]+"
 ANCHORS = 8
-LONGEST_RUN = 4
 
 _NO_WORD = r"[^\p{LD}\p{M}]"
 # What stands between two words, unless it is a single space already.
@@ -60,9 +55,8 @@ def dedupe_lines(
     inserted, deleted or replaced over the length of the longer line. The occurrence that stays is
     the first by ``doc_id`` (null last, ties by a hash of the text) and line number.
 
-    Equal lines are always found. With about eight ``anchors`` each, so are 96 in 100 pairs right
-    at the threshold, and nearly all closer ones. None posts a line under all its runs, which is
-    several times the work and can miss a pair only in a crowd.
+    The result is that of comparing all pairs of lines. ``anchors`` changes only the work: it says
+    in how many of its rarest buckets (None: all) a line first seeks near copies by SimHash.
 
     Lines without words always stay, a null text stays null with 0 lines, and a text that loses all
     lines becomes empty. Rows with the same id and text are one document and get the same result.
@@ -141,8 +135,8 @@ def _judged(docs: DataFrame, min_similarity: float, anchors: int | None) -> Data
         counted = lines.join(copied.join_side(96), _LINE_KEY, "left").fillna({"copies": 1})
         is_later = F.isnotnull("first") & (_place() != F.col("first"))
 
-        posted = _shared_anchors(counted.where(~is_later), min_similarity, anchors)
-        groups = _similar_lines(posted, lines, min_similarity)
+        distinct = counted.where(~is_later).selectExpr("node", "line", "copies AS centrality")
+        groups = _similar_lines(distinct, min_similarity, anchors)
         members = lines.join(groups.join_side(), "node").select("component", *_PLACE)
         members = store(members, "members").rows
         earliest = members.groupBy("component").agg(_first_place())
@@ -170,81 +164,31 @@ def _with_mask(findings: DataFrame) -> DataFrame:
     return findings.withColumn("is_removed", F.expr(mask))
 
 
-def _similar_lines(posted: DataFrame, lines: DataFrame, min_similarity: float) -> Stored:
-    """The ``node`` and ``component`` of each of the ``posted`` lines that resembles another."""
-
-    def texts_of(nodes: DataFrame) -> DataFrame:
-        wanted = store(nodes.distinct(), "wanted").join_side(16)
-        return lines.select("node", "line").join(wanted, "node", "left_semi")
+def _similar_lines(lines: DataFrame, min_similarity: float, anchors: int | None) -> Stored:
+    """The ``node`` and ``component`` of each of the distinct ``lines`` that resembles another."""
+    suspects, posted = post_lines(lines, min_similarity)
 
     def verify(met: DataFrame) -> DataFrame:
-        edits = f"int(greatest(one.n_words, other.n_words) * (1 - {min_similarity:.6f}))"
-        # An edit takes one distinct word from a line at most.
-        cosine = "1 - edits / greatest(one.voters, other.voters)"
-        pairs = (
-            met.withColumn("edits", F.expr(edits))
-            .where("abs(one.n_words - other.n_words) <= edits")
-            .where(may_be_as_close("one.simhash", "other.simhash", cosine))
-        )
+        longer = "greatest(one.n_words, other.n_words)"
+        pairs = met.withColumn("edits", F.expr(f"int({longer} * (1 - {min_similarity:.6f}))"))
+        for own, other in (("one", "other"), ("other", "one")):
+            # Each word that the other line lacks takes an edit, and so does each that it has more.
+            spare = F.expr(f"edits - ({longer} - {own}.n_words)")
+            pairs = pairs.where(words_missing(own, other) <= spare)
         ends = ["least(one.node, other.node) AS a", "greatest(one.node, other.node) AS b"]
         pairs = store(pairs.selectExpr(*ends, "edits").distinct(), "pairs").rows
-        texts = store(texts_of(pairs.selectExpr("stack(2, a, b) AS node")), "texts").rows
+        wanted = store(pairs.selectExpr("stack(2, a, b) AS node").distinct(), "wanted")
+        texts = suspects.select("node", "line").join(wanted.join_side(16), "node", "left_semi")
+        texts = store(texts, "texts").rows
         for end in ("a", "b"):
             pairs = pairs.join(texts.toDF(end, f"of_{end}").hint("merge"), end)
         is_link = within_edits(_words("of_a"), _words("of_b"), F.col("edits"))
         return pairs.where(is_link).select("a", "b")
 
-    fingerprints = simhashes(texts_of(posted.select("node")), "node", _words("line"))
-    postings = store(posted.join(fingerprints, "node"), "postings")
-    if _run_length(min_similarity) < LONGEST_RUN:
-        # Lines that are only this similar seldom share a block, so crowds are paired in full.
-        return link_groups(postings, verify)
-    return link_groups(postings, verify, pigeonhole_blocks("posting.simhash", seed="bucket"))
-
-
-def _run_length(min_similarity: float) -> int:
-    """In a ring, e edits leave e gaps at most, and one holds its share of the kept words."""
-    kept = Fraction(f"{min_similarity:.6f}")
-    return LONGEST_RUN if kept == 1 else min(math.ceil(kept / (1 - kept)), LONGEST_RUN)
-
-
-def _shared_anchors(distinct: DataFrame, min_similarity: float, anchors: int | None) -> DataFrame:
-    """The postings of the anchors that at least two lines of about the same length have."""
-    posted_path = scratch_path(distinct.sparkSession, "posted")
-    with scratch_scope(distinct.sparkSession):
-        anchored = _anchored(distinct, _run_length(min_similarity), anchors)
-        anchored = store(anchored, "anchors", _FAST_CODEC).rows
-        # Similar lines lie in the same band of lengths, or in neighbouring ones.
-        band = F.floor(F.log(max(1.01 / max(min_similarity, 1e-9), 1.26), "n_words")).cast("int")
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.least(band, F.lit(62)))
-        buckets = anchored.groupBy("bucket").agg(
-            F.expr("IF(min(node) < max(node), count(*), 0) AS n"), F.bit_or(bit).alias("bands")
-        )
-        shared = buckets.where("n > bit_count(bands) OR bands & (bands >> 1) > 0").select("bucket")
-        posted = anchored.join(store(shared, "shared").join_side(16), "bucket")
-        return store_at(posted.distinct(), posted_path).rows
-
-
-def _anchored(lines: DataFrame, run_length: int, anchors: int | None) -> DataFrame:
-    """A row for each anchor of each line. A line shorter than a run can resemble no other.
-
-    Runs become rows before they are hashed, since loops over arrays are not compiled.
-    """
-    details = ["node", "centrality", "n_words"]
-    worded = lines.selectExpr("node", "line", "copies AS centrality", "split(line, ' ') AS words")
-    worded = worded.withColumn("n_words", F.size("words"))
-    if not run_length:
-        return worded.selectExpr("0L AS bucket", *details)
-    worded = worded.withColumn("ring", F.concat("words", F.slice("words", 1, run_length)))
-    turned = [f"slice(ring, {start + 1}, n_words)" for start in range(run_length)]
-    # Runs repeat if they are short or the line's opening recurs; a larger share is then kept.
-    repeats = f"{run_length} < {LONGEST_RUN} OR contains(substr(line, 2), left(line, 24))"
-    variety = f"IF({repeats}, size(array_distinct(words)), n_words)"
-    share = f"{anchors} / {variety}" if anchors else "1"
-    limit = F.expr(f"IF(n_words >= {run_length}, (2D * {share} - 1) * {2.0**63}D, -1e19)")
-    runs = worded.withColumn("highest", limit).selectExpr(
-        *details, "highest", f"inline_outer(arrays_zip({', '.join(turned)}))"
-    )
-    hashed = runs.withColumn("bucket", F.xxhash64(*runs.columns[-run_length:]))
-    # From a bare comparison, Spark would infer a test for null and split every line again for it.
-    return hashed.where("bucket <= coalesce(highest, 0)").select("bucket", *details)
+    turn = F.row_number().over(Window.partitionBy("node").orderBy("uses", "bucket"))
+    posted = posted.withColumn("is_anchor", turn <= anchors if anchors else F.lit(True))
+    fingerprints = simhashes(suspects, "node", _words("line"), with_masks=True)
+    described = fingerprints.drop("voters").join(suspects.drop("line"), "node")
+    postings = store(posted.drop("uses").join(described, "node"), "postings")
+    blocks = pigeonhole_blocks("posting.simhash", seed="bucket")
+    return link_groups(postings, verify, F.when(F.col("posting.is_anchor"), blocks))

@@ -13,24 +13,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS, BLOCKS = 64, 4
-# Chance adds more than this to the expected distance in about one pair in five thousand.
-CHANCE_BITS = 12
+# Each word sets one bit in one of this many masks.
+MASKS = 4
 
 # One sum counts two bits, each in its own half of the number.
 _HALF, _BOTH_HALVES = 32, 2**32 + 1
 
 
-def simhashes(rows: DataFrame, key: str, words: Column) -> DataFrame:
-    """The unique ``key``, ``simhash`` and number of ``voters`` of each row that has ``words``."""
+def simhashes(rows: DataFrame, key: str, words: Column, with_masks: bool = False) -> DataFrame:
+    """The unique ``key``, ``simhash`` and number of ``voters`` of each row that has ``words``.
+
+    ``with_masks`` adds the columns that :func:`words_missing` reads.
+    """
     votes = rows.select(key, F.explode_outer(F.array_distinct(words)).alias("word"))
     votes = votes.dropna().select(key, F.xxhash64("word").alias("vote"))
     sums = (F.expr(f"sum((vote >> {bit}) & {_BOTH_HALVES}) AS ones{bit}") for bit in range(_HALF))
-    counted = votes.groupBy(key).agg(F.count("*").alias("voters"), *sums)
+    bit, names = "shiftleft(1L, int(vote & 63))", [f"mask{n}" for n in range(MASKS * with_masks)]
+    masks = (
+        F.expr(f"bit_or(IF(pmod(vote >> 6, {MASKS}) = {n}, {bit}, 0)) AS {name}")
+        for n, name in enumerate(names)
+    )
+    counted = votes.groupBy(key).agg(F.count("*").alias("voters"), *sums, *masks)
     # With this head start, a count reaches 2 ** 30 exactly if it is a majority.
     head_start = F.expr(f"({2**30 - 1} - voters DIV 2) * {_BOTH_HALVES}")
     won = (f"((((ones{n} + head_start) >> 30) & {_BOTH_HALVES}) << {n})" for n in range(_HALF))
     started = counted.withColumn("head_start", head_start)
-    return started.selectExpr(key, f"{' | '.join(won)} AS simhash", "voters")
+    return started.selectExpr(key, f"{' | '.join(won)} AS simhash", "voters", *names)
 
 
 def pigeonhole_blocks(simhash: str, seed: str) -> Column:
@@ -43,7 +51,7 @@ def pigeonhole_blocks(simhash: str, seed: str) -> Column:
     return F.array(*(F.xxhash64(mask, turned.bitwiseAND(mask)) for mask in signed))
 
 
-def may_be_as_close(one: str, other: str, cosine: str) -> Column:
-    """Whether two fingerprints could come from sets with at least that cosine."""
-    expected = f"{BITS} * acos(greatest({cosine}, 0)) / pi()"
-    return F.expr(f"bit_count({one} ^ {other}) <= {expected} + {CHANCE_BITS}")
+def words_missing(one: str, other: str) -> Column:
+    """How many of the words of ``one`` are surely not in ``other``; both are structs with masks."""
+    lacking = (f"bit_count({one}.mask{n} & ~{other}.mask{n})" for n in range(MASKS))
+    return F.expr(" + ".join(lacking))

@@ -139,6 +139,15 @@ def test_lines_around_a_stock_passage_are_not_all_paired(spark, monkeypatch):
     assert sum(met_rows) < comb(len(lines), 2) / 10
 
 
+@pytest.mark.parametrize("passage, count", [(0, 300), (30, 300), (30, 2_500)])
+def test_no_evenly_edited_line_is_missed_alone_or_around_a_stock_passage(spark, passage, count):
+    stock = prose("stock passage", passage)
+    originals = [prose(("own", n), 25 + n % 9, 10**6) + stock for n in range(count)]
+    variants = [[word + "x" * (n % 5 == 4) for n, word in enumerate(own)] for own in originals]
+    rows = enumerate("\n".join(map(" ".join, lines)) for lines in (originals, variants))
+    assert removed_lines(documents(spark, rows)) == {0: [], 1: list(range(count))}
+
+
 def test_very_long_near_copies_are_verified(spark):
     words = prose("long", 100_000)
     replaced = [word + "x" * (n % 50 == 0) for n, word in enumerate(words)]
