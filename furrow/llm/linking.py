@@ -18,15 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.tables import Stored, store, store_at
-from furrow.operators.joins import lookup_join, union_sources
+from furrow.operators.joins import lookup_join
 from furrow.workspace import scratch_path, scratch_scope
 
 # Hubs are tried while the final pass would make more than this many pairs for each posting.
 PAIRS_PER_POSTING = 4
 # The final pass cuts a bucket into cells of about this many postings, each its own join key.
 CELL_POSTINGS = 256
-# More postings than this outside a bucket's largest group are a crowd, which is split this often.
-CROWD, SPLITS = 32, 3
+# More postings than this outside a bucket's largest group are a crowd.
+CROWD = 32
 
 
 def link_groups(
@@ -38,8 +38,9 @@ def link_groups(
     hubs, and any other columns. ``verify`` gets pairs of postings as the structs ``one`` and
     ``other``, once for each bucket they share, and returns the nodes ``a`` and ``b`` of true links.
 
-    ``further_keys`` is an array made of a ``bucket`` and its ``posting``. If it is given, members
-    of a crowd that the first hubs leave are paired only if they share one of those as well.
+    ``further_keys`` is an array made of a ``bucket`` and its ``posting``. If it is given, a crowd
+    that the first hubs leave gets a hub for each of those, which joins many families at once. That
+    only saves work: members that share no further key still meet in the final pass.
     """
     spark = postings.rows.sparkSession
     result_path = scratch_path(spark, "groups")
@@ -51,12 +52,14 @@ def link_groups(
         pairs_before = math.inf
         for attempt in count():
             contested = store(_contested(members), "postings")
-            if attempt == 1 and further_keys is not None:
-                contested = _without_crowds(contested.rows, further_keys)
             pairs = contested.total(F.when(~F.col("settled"), F.col("size").cast("double")))
-            is_final = pairs <= PAIRS_PER_POSTING * postings.count or pairs > pairs_before / 2
-            rows = contested.rows
-            candidates = _open_pairs(rows) if is_final else _hub_pairs(rows, attempt)
+            rows, is_cheap = contested.rows, pairs <= PAIRS_PER_POSTING * postings.count
+            crowds = rows.where(f"size - n_settled > {CROWD}")
+            if attempt == 1 and further_keys is not None and not (is_cheap or crowds.isEmpty()):
+                is_final, candidates = False, _hub_pairs(_parts(crowds, further_keys), attempt)
+            else:
+                is_final = is_cheap or pairs > pairs_before / 2
+                candidates = _open_pairs(rows) if is_final else _hub_pairs(rows, attempt)
 
             links = verify(candidates)
             if groups:
@@ -136,16 +139,11 @@ def _contested(members: DataFrame) -> DataFrame:
     return joined.withColumn("settled", F.expr("component = largest")).drop("largest")
 
 
-def _without_crowds(contested: DataFrame, further_keys: Column) -> Stored:
-    is_crowd, roomy = F.expr(f"size - n_settled > {CROWD}"), []
-    for _ in range(SPLITS):
-        if contested.where(is_crowd).isEmpty():
-            break
-        roomy.append(contested.where(~is_crowd))
-        keyed = contested.where(is_crowd).withColumn("key", F.explode(further_keys))
-        parts = keyed.selectExpr("xxhash64(bucket, key) AS bucket", "posting", "component")
-        contested = store(_contested(parts), "postings").rows
-    return Stored(union_sources(contested, *roomy))
+def _parts(crowds: DataFrame, further_keys: Column) -> DataFrame:
+    """The contested postings of one smaller bucket for each crowd and further key."""
+    keyed = crowds.withColumn("key", F.explode(further_keys))
+    parts = keyed.selectExpr("xxhash64(bucket, key) AS bucket", "posting", "component")
+    return store(_contested(parts), "postings").rows
 
 
 def _hub_pairs(contested: DataFrame, attempt: int) -> DataFrame:

@@ -3,6 +3,8 @@
 import random
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from furrow.llm import linking
 from furrow.llm.tables import Stored
 from furrow.workspace import small_table
@@ -42,3 +44,14 @@ def test_crowded_buckets_lose_no_link_and_pair_no_family_with_itself(spark, monk
     labels = linking.link_groups(Stored(postings), verify)
     assert smallest_members(labels, len(values)) == components(len(values), links)
     assert sum(offered) - 600 * 400 < 10 * len(values)
+
+
+def test_members_of_a_crowd_are_linked_though_they_share_no_further_key(spark):
+    postings = spark.range(200).selectExpr("7L AS bucket", "id AS node", "0 AS centrality")
+
+    def verify(met):
+        couples = met.where("one.node DIV 2 = other.node DIV 2")
+        return couples.selectExpr("one.node AS a", "other.node AS b")
+
+    labels = linking.link_groups(Stored(postings), verify, F.expr("array(posting.node % 2)"))
+    assert smallest_members(labels, 200) == [node - node % 2 for node in range(200)]
