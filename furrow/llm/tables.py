@@ -6,11 +6,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from furrow.session import sibling_session
+from furrow.session import in_session, sibling_session
 from furrow.workspace import scratch_path
 
 BROADCAST_BYTES = 32 * 2**20
@@ -55,13 +54,6 @@ def store_at(rows: DataFrame, path: str, codec: str = "zstd") -> Stored:
     return Stored(rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
-def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
-    """The same rows under the settings of ``session``, as is everything derived from them."""
-    # A union belongs to the session of its first side, which the optimiser then removes.
-    nothing = session.createDataFrame(to_arrow_schema(rows.schema).empty_table(), rows.schema)
-    return nothing.limit(0).union(rows)
-
-
 def releasing_shuffles(rows: DataFrame) -> DataFrame:
     """The same rows in a session that drops a query's shuffle files as soon as the query ends.
 

@@ -11,6 +11,8 @@ is public and is measured for both results, so no threshold can distort a failur
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from statistics import NormalDist
 from typing import Any, NamedTuple
@@ -22,14 +24,18 @@ from pyspark.sql import functions as F
 
 from furrow import layout
 from furrow.functions.values import translate
-from furrow.operators.joins import lookup_join, union_sources
+from furrow.operators.joins import lookup_join
+from furrow.operators.profiling import name_positions
 from furrow.operators.reshape import unpivot
+from furrow.session import in_small_tasks
 from furrow.workspace import collect_bounded, materialize, run_together, scratch_scope, small_table
 
 # A bin's label, or None for null, and its noisy number of rows.
 Histogram = dict[str | None, float]
 
 MAX_PUBLISHED_LEVELS = 200_000
+# A task can count the cells of this many rows in memory.
+ROWS_PER_TASK = 50_000
 # Stands for all levels that too few farms hold to be named.
 OTHER_LEVEL = "(other)"
 # Measures with these values keep them. The others are binned by size within these powers of ten.
@@ -143,7 +149,7 @@ def measure(panel: DataFrame, budget: Budget) -> Measurements:
     """Take all measurements. Every call spends the budget anew."""
     with scratch_scope(panel.sparkSession):
         rows = panel.selectExpr("farm", f"result <=> '{layout.FAIL}' AS failed", *COLUMNS)
-        rows = materialize(rows, "private-input")
+        rows = materialize(in_small_tasks(rows), "private-input")
         results = rows.selectExpr("farm", "false AS failed", "'result' column_name", "result bin")
         levels, result_sums = run_together(
             lambda: _selected_levels(rows, budget), lambda: _limited_sums(results, budget)
@@ -152,7 +158,10 @@ def measure(panel: DataFrame, budget: Budget) -> Measurements:
         sizes = _noisy(result_sums, "result", labels, budget)[0].clip(0)
         # Bins are as fine as the noisy number of rows can fill.
         resolution = int(np.clip(sizes.sum() / budget.noise_in("milk") / 25, 1, 16))
-        sums = _limited_sums(_binned_cells(rows, levels, resolution, budget.years), budget)
+        sums = Counter()
+        for farms in _whole_farms(rows):
+            for cells in _binned_cells(farms, levels, resolution, budget.years):
+                sums.update(_limited_sums(cells, budget))
 
     by_failure = {False: {}, True: {}}
     totals = np.array([sizes[:-1].sum(), sizes[-1]])
@@ -214,10 +223,34 @@ def measure_range(label: str, resolution: int) -> tuple[float, float]:
     return math.copysign(low, step), math.copysign(90 if high == 100 else high, step)
 
 
+def _whole_farms(rows: DataFrame) -> list[DataFrame]:
+    """Divide the rows into tables that share no farm.
+
+    An ordinary farm's rows are brought into one task, so that their far more numerous cells need no
+    shuffle. The rows of farms too large for that stay spread, and their cells are summed in parts.
+    """
+    large = rows.groupBy("farm").count().where(F.col("count") > ROWS_PER_TASK)
+    large = materialize(large, "large-farms")
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // ROWS_PER_TASK)
+    if large.isEmpty():
+        return [rows.repartition(tasks, "farm")]
+    ordinary, spread = (lookup_join(rows, large, "farm", how) for how in ("left_anti", "left_semi"))
+    return [ordinary.repartition(tasks, "farm"), spread]
+
+
+def _cells(rows: DataFrame, columns: Sequence[str], value: str) -> DataFrame:
+    """Like an unpivot, except that Spark still knows afterwards how the farms are partitioned."""
+    cells = F.posexplode(F.array(*columns)).alias("position", value)
+    return name_positions(rows.select("farm", "failed", cells), columns)
+
+
 def _binned_cells(
     rows: DataFrame, levels: list[tuple[str, str]], resolution: int, years: range
-) -> DataFrame:
-    """Every cell but the results, as ``farm``, ``failed``, ``column_name`` and ``bin``."""
+) -> tuple[DataFrame, DataFrame]:
+    """The cells of the measures, and all others but the results.
+
+    Both have ``farm``, ``failed``, ``column_name`` and ``bin``.
+    """
 
     def clamped(value: str, span: range) -> str:
         return f"if({value} IS NULL, NULL, least(greatest({value}, {span[0]}), {span[-1]}))"
@@ -231,7 +264,7 @@ def _binned_cells(
         WHEN value > 90 AND value < 100 THEN concat('{_GAP}', {step("100 - value")})
         ELSE string(int(sign(value)) * {step("abs(value)")}) END"""
     owner = ["farm", "failed"]
-    measures = unpivot(rows, owner, layout.MEASURE_COLUMNS).withColumn("bin", F.expr(measure_bin))
+    measures = _cells(rows, layout.MEASURE_COLUMNS, "value")
 
     others = {
         **{name: name for name in ("previous", "structures", *_TEXT_COLUMNS)},
@@ -242,12 +275,12 @@ def _binned_cells(
     named = small_table(rows.sparkSession, levels, "column_name string, bin string")
     # There are at most MAX_PUBLISHED_LEVELS of them.
     named = F.broadcast(named.withColumn("is_named", F.lit(True)))
-    cells = unpivot(texts, owner, list(others), "bin")
+    cells = _cells(texts, list(others), "bin")
     cells = lookup_join(cells, named, ["column_name", "bin"], "left")
     is_unnamed = F.expr("bin IS NOT NULL AND is_named IS NULL")
     is_hidden = F.col("column_name").isin(*_TEXT_COLUMNS) & is_unnamed
     cells = cells.withColumn("bin", F.when(is_hidden, OTHER_LEVEL).otherwise(F.col("bin")))
-    return union_sources(measures.drop("value"), cells.drop("is_named"))
+    return measures.withColumn("bin", F.expr(measure_bin)).drop("value"), cells.drop("is_named")
 
 
 def _limited_sums(cells: DataFrame, budget: Budget) -> dict[tuple, float]:

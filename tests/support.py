@@ -143,5 +143,20 @@ def no_job_starts(spark):
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup(group)
 
 
+def stages_of(spark, action) -> list:
+    """Run ``action``; give the metrics of its stages, as the Spark driver holds them in memory."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    ids = {stage for job in jobs for stage in job.stageIds}
+    known = filter(context.statusTracker().getStageInfo, sorted(ids))
+    return list(map(context._jsc.sc().statusStore().lastStageAttempt, known))
+
+
 def job_name(job) -> str:
     return job.__name__

@@ -15,7 +15,7 @@ from furrow.plans.sql import PANEL
 from furrow.privacy import histograms, queries, sql
 from furrow.privacy.synthetic import Budget, private_panel_release
 from furrow.sources.extracts import Extracts
-from tests.support import assert_same_rows, expected, values_of
+from tests.support import assert_same_rows, expected, stages_of, values_of
 
 
 def test_class_sizes_equal_their_sql(spark, tables):
@@ -130,3 +130,28 @@ def test_the_synthetic_panel_has_the_years_that_its_budget_names(spark, sample_t
     budget = Budget(epsilon=50, first_year=2030, last_year=2035)
     release = private_panel_release(later, str(tmp_path), budget)
     assert {row.year for row in release.select("year").collect()} == set(range(2030, 2036))
+
+
+def made_up_panel(spark, rows, farm):
+    values = {
+        **dict.fromkeys(histograms.COLUMNS, "string(NULL)"),
+        **dict.fromkeys(layout.MEASURE_COLUMNS, "double(id % 7)"),
+        **dict.fromkeys(layout.REGISTER_YEARS.values(), "1990"),
+        **{"farm": farm, "date": "DATE '2021-05-01'", "result": f"'{layout.PASS}'"},
+    }
+    return spark.range(rows).selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
+
+
+def test_rows_are_shuffled_and_not_their_cells(spark):
+    panel = made_up_panel(spark, 5_000, farm="string(id)")
+    stages = stages_of(spark, lambda: histograms.measure(panel, Budget()))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 10 * 5_000
+
+
+def test_a_farm_too_large_for_a_task_is_limited_like_any_other(spark, monkeypatch):
+    monkeypatch.setattr(histograms, "ROWS_PER_TASK", 100)
+    noisy, seen = histograms._noisy, {}
+    monkeypatch.setattr(histograms, "_noisy", lambda *given: seen.update(given[0]) or noisy(*given))
+    histograms.measure(made_up_panel(spark, 770, "IF(id < 700, NULL, string(id))"), Budget())
+    # The large farm has 100 zeros, and 600 values in the bin from 1 to 10.
+    assert seen["milk", False, "0.0"] == pytest.approx(10 + Budget().max_farm_weight / 37**0.5)
