@@ -18,7 +18,7 @@ from furrow.sources.delimited import read_delimited
 from furrow.sources.deliveries import Deliveries
 from furrow.sources.panel_store import PanelStore
 from tests.plain_files import PlainFile, plain_cells, plain_files, plain_types
-from tests.support import assert_same_rows, plan_of, pseudonym, rows_of, values_of
+from tests.support import assert_same_rows, plan_of, pseudonym, rows_of, stages_of, values_of
 
 
 def test_verdicts_equal_a_plain_reading(spark, tables):
@@ -206,3 +206,13 @@ def test_the_command_line_turns_files_into_one_stored_panel(spark, tmp_path):
     tables = (spark.read.parquet(f"{output}/{side}") for side in ("train", "test"))
     sides = [values_of(table, "previous") for table in tables]
     assert sorted(sides) == [[1], [2]]
+
+
+def test_many_files_are_not_listed_by_a_task_each(spark, tmp_path):
+    count = 20 * spark.sparkContext.defaultParallelism + 40
+    for n in range(count):
+        (tmp_path / f"{n}.csv").write_text(f"a,b\n{n},x\n")
+    found = []
+    stages = stages_of(spark, lambda: found.extend(values_of(read_delimited(spark, str(tmp_path)))))
+    assert sorted(found) == list(range(count))
+    assert max(stage.numTasks() for stage in stages) < count / 4
