@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from furrow.functions.values import quoted
 from furrow.layout import CROP_COLUMNS, PANEL_COLUMNS
 from furrow.operators.joins import lookup_join, union_sources
+from furrow.operators.key_filters import key_filter
 from furrow.operators.profiling import name_positions
 from furrow.workspace import materialize
 
@@ -22,27 +23,41 @@ def compare_panels(old: DataFrame, new: DataFrame) -> DataFrame:
     else ``changed``. For a changed farm-year, the columns whose sets of values differ are listed by
     name. Null equals null, NaN equals NaN and 0 equals -0. Crop shares come from sums, whose last
     digits depend on the order of addition, so they are compared in single precision.
+
+    Whether a farm-year has changed is told from the sum of 128-bit digests of its rows, so only the
+    rows of changed ones are shuffled. Both panels are read twice, and should be stored ones.
     """
     compared = [f"float({name}) AS {name}" if name in CROP_COLUMNS else name for name in _VALUES]
     both = union_sources(
         old.selectExpr("ID", *compared, "1L AS old_rows", "0L AS new_rows"),
         new.selectExpr("ID", *compared, "0L AS old_rows", "1L AS new_rows"),
     )
-    rows = materialize(both.groupBy("ID", *_VALUES).agg(*map(F.expr, _ROW_COUNTS)), "distinct-rows")
-    status = """CASE WHEN sum(old_rows) = 0 THEN 'added' WHEN sum(new_rows) = 0 THEN 'removed'
-        WHEN every(old_rows = new_rows) THEN 'same' ELSE 'changed' END AS status"""
-    farm_years = materialize(rows.groupBy("ID").agg(*map(F.expr, [status, *_ROW_COUNTS])), "status")
-
-    # Only the rows of changed farm-years are taken apart into cells.
-    changed = lookup_join(rows, farm_years.where("status = 'changed'"), "ID", "left_semi")
+    # A hash skips nulls, so it must be told where they stand.
+    hashed = [F.array(*(F.isnull(quoted(name)) for name in _VALUES)), *map(quoted, _VALUES)]
+    sign = F.expr("tinyint(new_rows - old_rows)")
+    halves = (F.xxhash64(F.lit(seed), *hashed).cast("decimal(20)") * sign for seed in (1, 2))
+    balances = F.array(*map(F.sum, halves)).alias("balances")
+    status = """CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed'
+        WHEN old_rows = new_rows AND balances[0] = 0 AND balances[1] = 0 THEN 'same'
+        ELSE 'changed' END AS status"""
+    summed = both.groupBy("ID").agg(balances, *map(F.expr, _ROW_COUNTS))
+    judged = summed.selectExpr("ID", status, "old_rows", "new_rows")
+    farm_years = materialize(judged.withColumn("number", F.monotonically_increasing_id()), "status")
+
+    # Only the rows of changed farm-years are taken apart into cells, under a short number.
+    changed = farm_years.where("status = 'changed'").select("ID", "number")
+    likely = both.where(key_filter(changed.select("ID"))(F.col("ID")))
     texts = ", ".join(f"string({quoted(name)})" for name in _VALUES)
     one_sided = (
-        changed.selectExpr("*", f"posexplode(array({texts})) AS (position, value)")
-        .groupBy("ID", "position", "value")
+        lookup_join(likely, changed, "ID")
+        .groupBy("number", *_VALUES)
+        .agg(*map(F.expr, _ROW_COUNTS))
+        .selectExpr("*", f"posexplode(array({texts})) AS (position, value)")
+        .groupBy("number", "position", "value")
         .agg(*map(F.expr, _ROW_COUNTS))
         .where("old_rows = 0 OR new_rows = 0")
     )
     named = name_positions(one_sided, _VALUES)
-    names = named.groupBy("ID").agg(F.collect_set("column_name").alias("names"))
+    names = named.groupBy("number").agg(F.collect_set("column_name").alias("names"))
     listed = F.sort_array(F.coalesce("names", F.array())).alias("changed_columns")
-    return farm_years.join(names, "ID", "left").select(*farm_years.columns, listed)
+    return farm_years.join(names, "number", "left").select(*judged.columns, listed)

@@ -27,6 +27,7 @@ from tests.support import (
     metric_total,
     pseudonym,
     rows_of,
+    stages_of,
     values_of,
 )
 
@@ -277,6 +278,23 @@ def test_comparing_two_versions(spark):
     assert_same_rows(compared, plain_comparison(rows_of(old), rows_of(new)))
 
 
+def test_unchanged_rows_are_compared_without_being_shuffled(spark):
+    values = (f"double(hash(id, '{name}')) AS {name}" for name in layout.PANEL_COLUMNS[1:])
+    rows = spark.range(10_000).selectExpr("string(id DIV 10) AS ID", *values)
+    # In one farm-year, a value trades places with the null beside it.
+    old, new = (
+        rows.withColumns({"LN": F.expr(f"IF(ID = '7', {first}, LN)")}).withColumns(
+            {"SAK": F.expr(f"IF(ID = '7', {second}, SAK)")}
+        )
+        for first, second in (("1D", "NULL"), ("NULL", "1D"))
+    )
+    found = []
+    stages = stages_of(spark, lambda: found.extend(compare_panels(old, new).collect()))
+    differing = [row for row in found if row.status != "same"]
+    assert len(found) == 1_000 and differing == [("7", "changed", 10, 10, ["LN", "SAK"])]
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 50 * 10_000
+
+
 def test_a_stored_panel_splits_into_coded_matrices(spark, tables, tmp_path):
     water = expected(tables, f"SELECT * FROM ({sql.PANEL}) WHERE theme = 'water'")
     complete = hashed([row for row in water if all(v is not None and v == v for v in row.values())])
