@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,11 +14,13 @@ from furrow.files import read_json, write_json
 from furrow.functions.pseudonyms import Pseudonymizer
 from furrow.layout import FIRST_YEAR, HERD_EXTRACTS
 from furrow.operators.joins import find_floods, union_sources
+from furrow.operators.key_filters import bloom_filter
 from furrow.plans import prepare
 from furrow.plans.panel import standing_levels, with_attributes
+from furrow.session import in_small_tasks
 from furrow.sources.extracts import Extracts
 from furrow.sources.panel_store import PanelStore
-from furrow.workspace import run_together, save
+from furrow.workspace import run_together
 
 _PREPARATIONS: dict[str, Callable[[Extracts, Pseudonymizer, int], DataFrame]] = {
     "prepare_inspections": lambda raw, key, first_year: prepare.prepare_inspections(
@@ -40,6 +42,23 @@ PANEL_STAGE = "build_panel"
 STAGES = (*_PREPARATIONS, PANEL_STAGE)
 
 
+def _short_id() -> Column:
+    """The first 144 bits of ``ID``, which tell keyed hashes apart in a fifth of the bytes."""
+    return F.base64(F.unhex(F.substring("ID", 1, 36)))
+
+
+def _joined(inspections: DataFrame, sources: Sequence[DataFrame]) -> DataFrame:
+    """The panel of pseudonymised stages, for which no pseudonym is shuffled as text."""
+    start = F.substring("ID", 1, 16)
+    is_inspected = bloom_filter(inspections.select(start))(start)
+    sources = [source.where(is_inspected).withColumn("ID", _short_id()) for source in sources]
+    packed = inspections.withColumns({"_id": F.unhex("ID"), "farm": F.unhex("farm")})
+    rows = packed.withColumn("ID", _short_id())
+    panel = with_attributes(rows, sources, find_floods([rows, *sources], "ID"))
+    spelt = {"ID": F.lower(F.hex("_id")), "farm": F.lower(F.hex("farm"))}
+    return panel.withColumns(spelt).drop("_id")
+
+
 class StagedBuild:
     """The stages of one build, each in its own folder under ``folder`` and pseudonymised.
 
@@ -97,7 +116,7 @@ class StagedBuild:
             return self.rows(stage).agg(
                 F.lit(stage).alias("stage"),
                 F.count("*").alias("row_count"),
-                F.count_distinct("ID").alias("id_count"),
+                F.count_distinct(_short_id()).alias("id_count"),
                 F.lit(self._receipt(stage)["run_no"]).alias("run_no"),
             )
 
@@ -106,13 +125,13 @@ class StagedBuild:
     def _prepare(self, stage: str, extracts: Extracts, run_no: int) -> None:
         rows = _PREPARATIONS[stage](extracts, self._key, self._first_year)
         self._write_receipt(stage, {})
-        save(rows, self._folder, stage)
+        # Most of these bytes are hexadecimal digits, which the default codec cannot shrink.
+        in_small_tasks(rows).write.parquet(self.path_of(stage), "overwrite", compression="zstd")
         self._finish(stage, run_no, schema=rows.schema.jsonValue())
 
     def _assemble(self, run_no: int) -> None:
         inspections, structure, *activities = map(self.rows, _PREPARATIONS)
-        sources = [structure, *activities]
-        panel = with_attributes(inspections, sources, find_floods([inspections, *sources], "ID"))
+        panel = _joined(inspections, [structure, *activities])
         self.panel.write(panel, standing_levels(structure), self._key)
         self._finish(PANEL_STAGE, run_no)
 

@@ -10,7 +10,7 @@ from furrow.plans.sql import PANEL
 from furrow.plans.staged import STAGES, StagedBuild
 from furrow.sources.extracts import Extracts
 from furrow.sources.panel_store import PanelStore
-from tests.support import assert_same_rows, expected, hashed, rows_of, unpacked
+from tests.support import assert_same_rows, expected, hashed, rows_of, stages_of, unpacked
 
 
 @pytest.fixture
@@ -72,3 +72,14 @@ def test_a_failed_build_resumes_only_under_its_secret(spark, extracts, whole_pan
     rotated.run(extracts)
     assert run_numbers(rotated) == dict.fromkeys(STAGES, 3)
     assert_same_rows(rotated.panel.rows(), hashed(whole_panel, key=SECOND_DEMO_KEY))
+
+
+def test_stages_are_joined_and_counted_by_short_keys(spark, settings, extracts, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    copies = extracts["land_use"].limit(1).crossJoin(spark.range(40_000))
+    uninspected = copies.withColumn("farm_no", -1 - F.col("id")).drop("id")
+    more = extracts.replace(land_use=extracts["land_use"].unionByName(uninspected))
+    build = StagedBuild(spark, str(tmp_path), DEMO_KEY)
+    build.run(more, STAGES[:-1])
+    stages = stages_of(spark, lambda: (build.run(more), build.summary().collect()))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 128 * 40_000
