@@ -13,6 +13,7 @@ from furrow.functions.pseudonyms import DEMO_KEY, Pseudonymizer
 from furrow.operators import categories, cleaning, columns, identity, joins, reshape, sampling
 from furrow.operators.key_statistics import count_keys
 from furrow.plans.records import dated_inspections
+from furrow.session import in_session, sibling_session
 from furrow.sources.extracts import read_crop_names, read_table
 from furrow.workspace import run_together, save, scratch_path
 
@@ -211,7 +212,10 @@ def partition_by_membership(
     inspections = dated_inspections(read_table(spark, tables, "inspections"))
     sides = joins.partition_by_membership(crops, inspections, "farm_no", flag="inspected")
     output = output or scratch_path(spark, "output")
-    return save(sides.marked, output, "crop_areas", partition_by="inspected")
+    # With a file open for each side, and room for more, a task need not sort its rows by side.
+    unsorted = sibling_session(spark, {"spark.sql.maxConcurrentOutputFileWriters": 3})
+    stored = save(in_session(sides.marked, unsorted), output, "crop_areas", "inspected")
+    return in_session(stored, spark)
 
 
 def union_sources(spark: SparkSession, tables: str) -> DataFrame:

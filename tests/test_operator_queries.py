@@ -3,7 +3,7 @@
 import pytest
 
 from furrow.operators import joins, queries, sql
-from tests.support import assert_same_rows, expected, hashed, job_name, rows_of
+from tests.support import assert_same_rows, expected, hashed, job_name, rows_of, stages_of
 
 STATEMENTS = {
     queries.rename_columns: sql.RENAMED_NUTRIENTS,
@@ -60,3 +60,16 @@ def test_four_fifths_of_the_crop_farms_are_drawn(spark, tables):
     if len(drawn) >= 1000:
         lower_half = drawn[: len(drawn) // 2]
         assert 0.7 <= sum(lower_half) / len(lower_half) <= 0.9
+
+
+def test_the_sides_of_a_partition_are_written_without_a_sort(spark, awkward_tables):
+    # Any sort of more rows than this spills.
+    entry = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    executors = spark._jvm.org.apache.spark.SparkEnv.get().conf()
+    executors.set(entry, "100")
+    try:
+        stages = stages_of(spark, lambda: queries.partition_by_membership(spark, awkward_tables))
+    finally:
+        executors.remove(entry)
+    (writing,) = (stage for stage in stages if stage.outputRecords())
+    assert writing.outputRecords() > 1_000 and writing.diskBytesSpilled() == 0
