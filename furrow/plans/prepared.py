@@ -18,12 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from furrow.files import read_json, write_json
-from furrow.layout import FIRST_YEAR
+from furrow.files import input_bytes, read_json, write_json
+from furrow.layout import EXTRACT_LAYOUT, FIRST_YEAR
 from furrow.operators.joins import find_floods
 from furrow.operators.key_filters import any_key, few_keys, list_filter
 from furrow.operators.key_statistics import KeyStatistics, count_keys
 from furrow.plans.panel import SOURCE_NAMES, UNIQUE_SOURCES, RawSources, with_attributes
+from furrow.session import WIDE_TASK_BYTES
 from furrow.sources.bucketed import BucketedFolder
 from furrow.sources.extracts import Extracts
 from furrow.workspace import run_together
@@ -83,16 +84,23 @@ def prepare_sources(
 ) -> PreparedSources:
     """Prepare all sources into ``folder``, replacing earlier ones.
 
-    A join has as many tasks as there are ``buckets``; the default is one for each core.
+    A join has as many tasks as there are ``buckets``; the default is one for each core, or
+    more if the sources are large, so that the size of a bucket does not grow with them.
     """
     spark = extracts["farm_structure"].sparkSession
-    buckets = buckets or spark.sparkContext.defaultParallelism
+    buckets = buckets or max(spark.sparkContext.defaultParallelism, _buckets_needed(extracts))
     write_json(spark, f"{folder}/sources.json", {})
     years = F.col("survey_year").between(first_year, _LAST_YEAR)
     described = {"buckets": buckets, "first_year": first_year}
     return _store(RawSources(extracts, years), folder, described, BucketedFolder.write)
 
 
+def _buckets_needed(extracts: Extracts) -> int:
+    names = [name for name in EXTRACT_LAYOUT if name != "inspections"]
+    extracts.open(names)
+    return sum(input_bytes(extracts[name]) for name in names) // WIDE_TASK_BYTES
+
+
 def prepare_years(extracts: Extracts, folder: str, years: Sequence[int]) -> PreparedSources:
     """Prepare some years anew from corrected or extended extracts, and leave the others alone.
 

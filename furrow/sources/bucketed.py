@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from furrow.files import locate
 from furrow.functions.values import quoted
+from furrow.session import in_small_tasks
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ class BucketedFolder:
 
     def write(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        writer = self._dealt(rows).write.partitionBy(self.partition)
+        writer = in_small_tasks(self._dealt(rows)).write.partitionBy(self.partition)
         writer = writer.bucketBy(self.buckets, self.key).sortBy(self.key)
         options = {"path": self._location, "partitionOverwriteMode": "static"}
         writer.saveAsTable(self._name, "parquet", "overwrite", **options)

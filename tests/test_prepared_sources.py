@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from furrow import cli
+from furrow.files import read_json
 from furrow.functions.pseudonyms import DEMO_KEY, clear_text
 from furrow.operators import joins
 from furrow.operators.categories import carried_levels
@@ -139,3 +140,12 @@ def test_a_panel_is_kept_and_handed_out_from_the_command_line(
     run("export", "--by=year", panel="wide", output="years")
     exported = spark.read.parquet(f"{tmp_path}/years/exports")
     assert exported.count() == len(whole) and "canton_x" in carried_levels(exported)
+
+
+def test_large_sources_get_more_buckets_than_cores(spark, extracts, tmp_path, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("furrow.plans.prepared.input_bytes", lambda rows: cores * 8 * 2**20)
+    sources = prepare_sources(extracts, str(tmp_path), first_year=2024)
+    assert read_json(spark, f"{tmp_path}/sources.json")["buckets"] == 7 * cores // 2
+    rows = build_panel(extracts, clear_text, 2024, sources=sources)
+    assert_same_rows(rows, build_panel(extracts, clear_text, 2024).toArrow().to_pylist())
