@@ -31,6 +31,7 @@ from furrow.operators.categories import count_levels, number_levels
 from furrow.operators.columns import select_columns
 from furrow.operators.joins import lookup_join, union_sources
 from furrow.operators.key_filters import bloom_filter, few_keys, list_filter
+from furrow.session import in_small_tasks
 from furrow.workspace import collect_bounded, materialize, run_together, scratch_scope
 
 # Within a year, rows lie in parts: buckets of farms, or the batches of a stream.
@@ -39,6 +40,8 @@ LAYOUT_COLUMNS = ("ID", "farm", "year", PART)
 MAX_FOLDERS = 1_000_000
 
 ROW_FILE_OPTIONS = {
+    # Pseudonyms are hexadecimal digits, which the default codec cannot shrink.
+    "compression": "zstd",
     "parquet.block.size": 32 * 2**20,
     "parquet.bloom.filter.enabled#farm": True,
     "parquet.bloom.filter.adaptive.enabled": True,
@@ -227,7 +230,8 @@ class PanelStore:
         is_batch = batch_id is not None
 
         def write_rows() -> None:
-            by_farm = rows.sortWithinPartitions("year", PART, "farm")
+            sized = rows if is_batch else in_small_tasks(rows)
+            by_farm = sized.sortWithinPartitions("year", PART, "farm")
             keep_others = is_batch or in_place
             _write_table(by_farm, f"{path}/rows", ["year", PART], keep_others, **ROW_FILE_OPTIONS)
 
