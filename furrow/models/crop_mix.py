@@ -18,6 +18,9 @@ from furrow.plans.records import grown_crops
 from furrow.sources.extracts import Extracts
 from furrow.workspace import materialize, save
 
+# K-means keeps its vectors uncompressed, and reads a task's share of them in every pass.
+PROFILES_PER_TASK = 200_000
+
 
 def _profiles(crops: DataFrame, keys: Sequence[str], norm: str) -> DataFrame:
     """The hectares of each crop per key, divided by the SQL expression ``norm`` of them."""
@@ -49,12 +52,15 @@ def cluster_farm_profiles(
     keys = ["farm_no", "survey_year"]
     crops = grown_crops(extracts).where(F.isnotnull("survey_year"))
     profiles = materialize(_profiles(crops, keys, " + ".join(CROP_COLUMNS)), "profiles")
-    if profiles.isEmpty():
+    if not (count := profiles.count()):
         assigned = profiles.withColumn("cluster", F.lit(0))
     else:
         vectors = profiles.withColumn("features", array_to_vector(F.array(*CROP_COLUMNS)))
         k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster")
-        assigned = k_means.fit(vectors).transform(vectors)
+        tasks = count // PROFILES_PER_TASK
+        is_large = tasks > profiles.sparkSession.sparkContext.defaultParallelism
+        spread = vectors.repartition(tasks, *keys) if is_large else vectors
+        assigned = k_means.fit(spread).transform(vectors)
 
     means = assigned.groupBy("cluster").agg(
         F.count("*").alias("farm_years"), *(F.avg(crop).alias(crop) for crop in CROP_COLUMNS)
