@@ -15,12 +15,14 @@ import math
 from fractions import Fraction
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.llm.linking import CROWD
 from furrow.llm.tables import NARROW_ROWS_PER_TASK, Stored, store
-from furrow.operators.joins import lookup_join, union_sources
+from furrow.operators.joins import union_sources
 
 LONGEST_RUN = 4
 
@@ -32,6 +34,8 @@ _PREVIEW = 128
 _COMMON_PREVIEWS, _MOST_COMMON_RUNS = 16, 100_000
 # Common runs are not counted. They stand last in the order, in a bucket that counts as crowded.
 _COUNTLESS = 2**62
+# The words of crowds are counted in a table with this many cells a line, and 16 MB at most.
+_CELLS_PER_LINE, _MOST_CELLS = 128, 2**22
 
 
 class Postings(NamedTuple):
@@ -142,8 +146,23 @@ def _with_crowds_by_words(by_runs: Stored, lines: DataFrame, kept: Fraction) ->
     members, roomy = (
         by_runs.rows.join(crowds.join_side(16), "bucket", how) for how in ("left_semi", "left_anti")
     )
-    crowded = lines.join(members.select("node").distinct(), "node").repartition("node")
+    nodes = store(members.select("node").distinct(), "crowded")
+    crowded = lines.join(nodes.join_side(16), "node").repartition("node")
     words = _runs(crowded, 1, "n_words").groupBy("node", "n_words", F.col("run").alias("bucket"))
-    words = store(words.agg(F.count("*").alias("own")), "words").rows
-    uses = words.groupBy("bucket").agg(F.count("*").alias("uses")).where("uses > 1")
-    return _rarest(lookup_join(words, uses, "bucket"), 1, kept).unionByName(roomy)
+    words = words.agg(F.count("*").alias("own"))
+    uses = _uses_at_most(words, min(nodes.count * _CELLS_PER_LINE, _MOST_CELLS))
+    return _rarest(words.withColumn("uses", uses).where("uses > 1"), 1, kept).unionByName(roomy)
+
+
+def _uses_at_most(words: DataFrame, cells: int) -> Column:
+    """How many of ``words`` lie in the same one of ``cells`` as a row's ``bucket``.
+
+    Every task gets all counts, so a line's words stay together and need no shuffle. Words that
+    share a cell seem commoner than they are. That loses no link, as all lines see the same order.
+    """
+    cell = F.expr(f"int(pmod(bucket >> 16, {cells}))")
+    places, found = (c.to_numpy() for c in words.groupBy(cell).count().toArrow().columns)
+    counts = np.zeros(cells, np.int32)
+    counts[places] = found.clip(max=2**31 - 1)
+    one_row = pa.table({"counts": pa.ListArray.from_arrays([0, cells], counts)})
+    return words.sparkSession.createDataFrame(one_row).scalar()[cell].cast("bigint")

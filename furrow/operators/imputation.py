@@ -15,6 +15,9 @@ from furrow.operators.ranking import running_total
 from furrow.operators.reshape import unpivot
 from furrow.workspace import materialize
 
+# Values fall into this many bands for each factor of e, so all doubles take under 100,000 bands.
+_BANDS = 64
+
 
 def typical_values(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """One row for each group that has any value, with the typical value of each of ``columns``.
@@ -32,8 +35,10 @@ def typical_values(df: DataFrame, columns: Sequence[str], by: Sequence[str]) ->
         usable = is_finite("value") if kind == "double" else F.isnotnull("value")
         return unpivot(alike, by, own).where(usable).groupBy(*keys, "column_name", "value").count()
 
-    ranked = running_total(tallies("double"), [*by, "column_name"], ["value"], "count")
-    medians = ranked.where("(total + 1) DIV 2 BETWEEN before + 1 AND before + count")
+    groups = [*by, "column_name"]
+    middle = _around_the_middle(materialize(tallies("double"), "tallies"), groups)
+    ranked = running_total(middle, groups, ["value"], "count")
+    medians = ranked.where("_place BETWEEN before + 1 AND before + count")
     modes = tallies("string").groupBy(*keys, "column_name")
     found = union_sources(
         medians.selectExpr(*keys, "column_name", "value AS number"),
@@ -49,6 +54,21 @@ def typical_values(df: DataFrame, columns: Sequence[str], by: Sequence[str]) ->
     return listed.select(*keys, *cells).toDF(*by, *types)
 
 
+def _around_the_middle(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The tallies in the narrow band of values that holds a group's median, at ``_place`` in it.
+
+    Only these need to be sorted; of the other bands it is enough to know their sizes.
+    """
+    keys = list(map(quoted, by))
+    band = F.floor(F.signum("value") * F.log1p(F.abs("value")) * _BANDS)
+    banded, group = tallies.withColumn("_band", band), Window.partitionBy(*keys)
+    bands = banded.groupBy(*keys, "_band").agg(F.sum("count").alias("_size"))
+    below = F.sum("_size").over(group.orderBy("_band")) - F.col("_size")
+    place = F.shiftright(F.sum("_size").over(group) + 1, 1) - below
+    middle = bands.withColumn("_place", place).where("_place BETWEEN 1 AND _size").drop("_size")
+    return lookup_join(banded, materialize(middle, "bands"), [*by, "_band"])
+
+
 def fill_from(
     df: DataFrame, typical: DataFrame, by: Sequence[str], record: str = "filled_columns"
 ) -> DataFrame:
@@ -65,9 +85,11 @@ def fill_from(
         replacement = F.col("_typical")[name]
         is_filled = ~is_present(df.schema[name]) & replacement.isNotNull()
         values[name] = F.when(is_filled, replacement).otherwise(F.col(quoted(name)))
-        marks.append(F.when(is_filled, name))
+        marks.append(F.when(is_filled, name).otherwise(""))
     joined = lookup_join(df, packed, by, "left")
-    return joined.withColumns(values | {record: F.array_compact(F.array(*marks))}).drop("_typical")
+    # With array_compact, Spark would interpret every column's test instead of compiling it.
+    filled = F.array_remove(F.array(*marks).cast("array<string>"), "")
+    return joined.withColumns(values | {record: filled}).drop("_typical")
 
 
 def impute(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:

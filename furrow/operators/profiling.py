@@ -13,6 +13,8 @@ from furrow.operators.columns import require_columns, select_columns
 # Distinct-value sketches have 2**14 registers: a standard error of 0.8 percent.
 SKETCH_PRECISION = 14
 
+_FIRST_ROWS = 2_000
+
 
 def name_positions(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace ``position``, an index into ``columns``, by ``column_name``."""
@@ -49,6 +51,17 @@ def column_variation(df: DataFrame, columns: Sequence[str], by: Sequence[str] =
     return summarize_columns(df, columns, by, row_count="count(*)", varies=_VARIES)
 
 
+def constant_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Those of ``columns`` that do not vary in a stored table.
+
+    A column that varies in the first rows needs no further look; all others are read in full.
+    """
+    for rows in (df.limit(_FIRST_ROWS), df):
+        verdicts = column_variation(rows, columns).collect() if columns else []
+        columns = [row.column_name for row in verdicts if not row.varies]
+    return columns
+
+
 def drop_constant_columns(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Drop the columns with fewer than two different values, except those in ``keep``.
 

@@ -18,6 +18,7 @@ from furrow.layout import FIRST_YEAR, HERD_EXTRACTS, PANEL_PREDICTORS
 from furrow.operators.imputation import impute
 from furrow.operators.sampling import DEFAULT_SEED, DEFAULT_SHARE
 from furrow.plans import exports, extension, extras, panel, prepare, prepared, splits, updates
+from furrow.session import in_small_tasks
 from furrow.sources.extracts import Extracts
 from furrow.sources.panel_store import PanelStore
 from furrow.workspace import materialize, run_together, save, scratch_path, scratch_scope
@@ -163,7 +164,8 @@ def impute_panel(
     """Write the panel with each missing predictor filled by the typical value of its year."""
     output = output or scratch_path(spark, "imputed")
     with scratch_scope(spark):
-        rows = materialize(panel.build_panel(Extracts.from_tables(spark, tables), key), "panel")
+        built = panel.build_panel(Extracts.from_tables(spark, tables), key)
+        rows = materialize(in_small_tasks(built), "panel", spark)
         filled = save(impute(rows, PANEL_PREDICTORS, by=["year"]), output, "filled_panel")
     return panel.pack_blocks(filled)
 

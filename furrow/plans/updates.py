@@ -145,8 +145,13 @@ def rekey_panel(
     source.require_key(old)
     stored = source.rows()
     mapping = pseudonym_mapping(raw_inspections, old, new, first_year)
-    joined = lookup_join(stored, mapping.withColumnRenamed("old_id", "ID"), "ID", "left")
+    # Pseudonyms are shuffled as bytes, which take half the room of their hexadecimal digits.
+    digests = mapping.selectExpr(
+        "unhex(old_id) AS ID", "unhex(new_id) AS _new_id", "unhex(new_farm) AS _new_farm"
+    )
+    joined = lookup_join(stored.withColumn("ID", F.unhex("ID")), digests, "ID", "left")
     unmapped = F.raise_error("The panel has a farm-year that the inspections lack.")
-    rekeyed = joined.withColumns({"ID": F.coalesce("new_id", unmapped), "farm": F.col("new_farm")})
+    new_id, new_farm = (F.lower(F.hex(name)) for name in ("_new_id", "_new_farm"))
+    rekeyed = joined.withColumns({"ID": F.coalesce(new_id, unmapped), "farm": new_farm})
     rows = select_columns(rekeyed, stored.columns)
     target.write(rows, source.levels(), new, source.buckets, source.categories)

@@ -23,14 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from furrow.files import matching_paths, read_json, write_json
+from furrow.files import input_bytes, matching_paths, read_json, write_json
 from furrow.functions.pseudonyms import Pseudonymizer
 from furrow.functions.values import translate
 from furrow.layout import CATEGORY_COLUMNS, FAIL, OUTCOME_COLUMNS, PASS
 from furrow.operators.categories import count_levels, number_levels
 from furrow.operators.columns import select_columns
 from furrow.operators.joins import lookup_join, union_sources
-from furrow.operators.key_filters import bloom_filter, few_keys, list_filter
+from furrow.operators.key_filters import bloom_filter, few_keys, key_filter, list_filter
 from furrow.session import in_small_tasks
 from furrow.workspace import collect_bounded, materialize, run_together, scratch_scope
 
@@ -38,6 +38,8 @@ from furrow.workspace import collect_bounded, materialize, run_together, scratch
 PART = "part"
 LAYOUT_COLUMNS = ("ID", "farm", "year", PART)
 MAX_FOLDERS = 1_000_000
+# A merge gathers folders up to this average size into one file each. Larger ones are not shuffled.
+SMALL_FOLDER_BYTES = 4 * 2**20
 
 ROW_FILE_OPTIONS = {
     # Pseudonyms are hexadecimal digits, which the default codec cannot shrink.
@@ -166,8 +168,13 @@ class PanelStore:
             changes = materialize(_in_buckets(rows, state["parts"]), "changes")
             folders = _folders_of(changes)
             stored = self._placed_rows(state).where(_folder().isin(folders))
-            kept = lookup_join(stored, changes.select("ID").distinct(), "ID", "left_anti")
-            self._replace(state, _by_folder(union_sources(kept, changes)), levels, folders)
+            touched = materialize(changes.select("ID").distinct(), "touched")
+            passed, checked = _without(stored, touched)
+            if _has_small_folders(stored):
+                merged = _by_folder(union_sources(passed, checked, changes))
+            else:
+                merged = union_sources(passed, _by_folder(checked), changes)
+            self._replace(state, merged, levels, folders)
 
     def remove_farms(self, farms: DataFrame) -> None:
         """Rewrite the parts that hold any of the pseudonyms ``farm`` without their rows.
@@ -182,7 +189,7 @@ class PanelStore:
             folders = _folders_of(self._placed_rows_of(farms))
             stored = stored.where(_folder().isin(folders))
         if folders != []:
-            kept = lookup_join(stored, farms, "farm", "left_anti")
+            kept = union_sources(*_without(stored, farms.select("farm")))
             self._replace(state, kept, self._level_counts(state), folders)
 
     def finish_update(self) -> State:
@@ -326,6 +333,21 @@ def _counts_of(placed: DataFrame, state: State) -> DataFrame:
     return counted.select(*_LEVEL, "row_count", "year", PART)
 
 
+def _without(placed: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that match no value in the only column of ``keys``, in two parts.
+
+    Nearly all pass a filter at the scan. Only those that it cannot rule out are checked by a join.
+    """
+    (name,) = keys.columns
+    may_match = F.coalesce(key_filter(keys)(F.col(name)), F.lit(False))
+    return placed.where(~may_match), lookup_join(placed.where(may_match), keys, name, "left_anti")
+
+
+def _has_small_folders(placed: DataFrame) -> bool:
+    folders = {path.rpartition("/")[0] for path in placed.inputFiles()}
+    return input_bytes(placed) <= len(folders) * SMALL_FOLDER_BYTES
+
+
 def _bucket(farm: Column, buckets: int) -> Column:
     return F.pmod(F.hash(farm), F.lit(buckets))
 
