@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -12,7 +12,6 @@ from furrow.functions.values import is_finite, is_present, quoted
 from furrow.operators.columns import require_columns
 from furrow.operators.joins import lookup_join, union_sources
 from furrow.operators.ranking import running_total
-from furrow.operators.reshape import unpivot
 from furrow.workspace import materialize
 
 # Values fall into this many bands for each factor of e, so all doubles take under 100,000 bands.
@@ -31,9 +30,13 @@ def typical_values(df: DataFrame, columns: Sequence[str], by: Sequence[str]) ->
 
     def tallies(kind: str) -> DataFrame:
         own = [n for n in columns if isinstance(types[n], NumericType) == (kind == "double")]
-        alike = df.selectExpr(*keys, *(f"{kind}({quoted(name)}) AS {quoted(name)}" for name in own))
+        values = F.expr(f"array({', '.join(f'{kind}({quoted(name)})' for name in own)})")
+        cells = df.select(*keys, F.posexplode(values.cast(f"array<{kind}>")).alias("_at", "value"))
         usable = is_finite("value") if kind == "double" else F.isnotnull("value")
-        return unpivot(alike, by, own).where(usable).groupBy(*keys, "column_name", "value").count()
+        # A cell is counted under its column's number, which is cheaper to hash than a name.
+        counted = cells.where(usable).groupBy(*keys, "_at", "value").count()
+        name = F.lit(own).cast("array<string>")[F.col("_at")].alias("column_name")
+        return counted.select(*keys, name, "value", "count")
 
     groups = [*by, "column_name"]
     middle = _around_the_middle(materialize(tallies("double"), "tallies"), groups)
