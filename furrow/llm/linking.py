@@ -2,7 +2,7 @@
 
 Items are posted to buckets such that similar items share some. A family of a million near copies
 would give a trillion pairs, nearly all of which say what is already known. So crowded buckets
-first compare their members with one hub, which is linear and joins most of a family. The final
+first get a hub, and each item meets two hubs at most, which joins most of a family. The final
 pass then compares only items that are still in different groups, and so loses no connection.
 
 Everything here is DataFrame code.
@@ -147,12 +147,24 @@ def _parts(crowds: DataFrame, further_keys: Column) -> DataFrame:
 
 
 def _hub_pairs(contested: DataFrame, attempt: int) -> DataFrame:
-    """Pair the postings of crowded buckets with a hub: first the most central, then a stray one."""
+    """Pair each group with the hubs of two of its crowded buckets: the fullest and one by lot.
+
+    Near copies share most of their buckets, so in the others they would only meet again. A bucket's
+    hub is first its most central posting, and in later attempts a stray one.
+    """
+
+    def visit(order: str) -> str:
+        return f"min_by(struct(bucket, posting), struct({order}, bucket, {lot}))"
+
+    lot = f"xxhash64(posting.node, {attempt})"
     crowded = contested.where(F.expr("size - n_settled") > PAIRS_PER_POSTING)
     preference = "settled" if attempt else "-posting.centrality"
-    rank = f"struct({preference}, xxhash64(posting.node, {attempt}))"
+    rank = f"struct({preference}, {lot})"
     hubs = crowded.groupBy("bucket").agg(F.expr(f"min_by(struct(posting, component), {rank}) hub"))
-    paired = lookup_join(crowded, hubs, "bucket").where("component <> hub.component")
+    both = ", ".join(map(visit, ("n_settled - size", f"xxhash64(bucket, {attempt})")))
+    chosen = crowded.groupBy("component").agg(F.expr(f"array_distinct(array({both})) AS visits"))
+    visits = chosen.select("component", F.inline("visits"))
+    paired = lookup_join(visits, hubs, "bucket").where("component <> hub.component")
     return paired.selectExpr("posting AS one", "hub.posting AS other")
 
 

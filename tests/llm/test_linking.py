@@ -55,3 +55,19 @@ def test_members_of_a_crowd_are_linked_though_they_share_no_further_key(spark):
 
     labels = linking.link_groups(Stored(postings), verify, F.expr("array(posting.node % 2)"))
     assert smallest_members(labels, 200) == [node - node % 2 for node in range(200)]
+
+
+def test_near_copies_meet_a_hub_twice_at_most_however_many_buckets_they_share(spark):
+    # Two families have twenty buckets each, and a fuller one in common.
+    buckets = "explode(array_append(sequence(id % 2 * 20, id % 2 * 20 + 19), -1)) AS bucket"
+    postings = spark.range(400).selectExpr(buckets, "id AS node", "0 AS centrality")
+    offered = []
+
+    def verify(met):
+        offered.append(met.count())
+        kin = met.where("one.node % 2 = other.node % 2")
+        return kin.selectExpr("one.node AS a", "other.node AS b")
+
+    labels = linking.link_groups(Stored(postings), verify)
+    assert smallest_members(labels, 400) == [node % 2 for node in range(400)]
+    assert offered[0] <= 2 * 400
