@@ -22,6 +22,7 @@ from furrow.plans.panel import panel_of, register_levels
 from furrow.plans.prepare import prepare_inspections
 from furrow.plans.prepared import PreparedSources, is_prepared, prepare_sources
 from furrow.plans.records import judged_inspections, result_label, with_failure_rate
+from furrow.session import with_short_methods
 from furrow.sources.deliveries import Deliveries, rejections
 from furrow.sources.extracts import Extracts
 from furrow.sources.panel_store import PanelStore
@@ -64,7 +65,8 @@ class PanelAppender(StreamingJob):
             levels = None if batch_id else register_levels(extracts["farm_structure"])
             with scratch_scope(self._spark):
                 # Widening reads its rows several times, so the batch is stored first.
-                rows = panel_of(materialize(batch, "batch", self._spark), sources, self._keyer)
+                stored = with_short_methods(materialize(batch, "batch", self._spark))
+                rows = panel_of(stored, sources, self._keyer)
                 self.panel.append(rows["line_no", *PANEL_COLUMNS], levels, self._keyer, batch_id)
 
         prepared = prepare_inspections(inspections, clear_text, keep=["line_no"])

@@ -42,3 +42,15 @@ def test_a_large_panel_is_written_by_small_tasks(spark, settings, monkeypatch, t
     written = pq.read_metadata(next(tmp_path.glob("rows/*/*/*.parquet")))
     assert written.row_group(0).column(0).compression == "ZSTD"
     assert_same_rows(store.rows(), rows_of(rows))
+
+
+def test_large_input_gets_methods_that_the_jvm_compiles(spark, settings, monkeypatch):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    settings({limit: "65535"})
+    rows = farms(spark, 1_000)
+    assert session.with_short_methods(rows) is rows
+    for tasks in (1, 2 * spark.sparkContext.defaultParallelism):
+        monkeypatch.setattr(session, "WIDE_TASK_BYTES", input_bytes(rows) // tasks)
+        for moved in (session.with_short_methods(rows), session.in_small_tasks(rows)):
+            assert moved.sparkSession.conf.get(limit) == "8000" and moved.count() == 1_000
+    assert spark.conf.get(limit) == "65535"
