@@ -10,6 +10,9 @@ Rows and levels always change together. An update first writes all that it will
 the old files and empties ``staged/``, so that only one panel remains. Until then, readers get the
 replaced parts from the staged copy. So after a stop at any point, the store reads as the complete
 old panel or the complete new one, and the next writer finishes the work.
+
+Large parts are not written a second time. Their old folders are overwritten with no rows, and the
+staged files then become the panel's own, one by one. Meanwhile readers take them from both places.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from furrow.files import input_bytes, matching_paths, read_json, write_json
+from furrow.files import input_bytes, matching_paths, move_file, read_json, write_json
 from furrow.functions.pseudonyms import Pseudonymizer
 from furrow.functions.values import translate
 from furrow.layout import CATEGORY_COLUMNS, FAIL, OUTCOME_COLUMNS, PASS
@@ -165,7 +168,8 @@ class PanelStore:
         """Replace or insert all rows of each ``ID`` in ``rows``, rewriting only their parts."""
         state = self._state_for_update(rows, key)
         with scratch_scope(self._spark):
-            changes = materialize(_in_buckets(rows, state["parts"]), "changes")
+            placed = in_small_tasks(_in_buckets(rows, state["parts"]))
+            changes = materialize(placed, "changes", self._spark)
             folders = _folders_of(changes)
             stored = self._placed_rows(state).where(_folder().isin(folders))
             touched = materialize(changes.select("ID").distinct(), "touched")
@@ -193,25 +197,42 @@ class PanelStore:
             self._replace(state, kept, self._level_counts(state), folders)
 
     def finish_update(self) -> State:
-        """Copy a staged update, if there is one, over the files that it replaces; then drop it."""
+        """Put a staged update, if there is one, in place of the files that it replaces."""
         state = self._state()
         if staged := state.get("staged"):
-            rows, in_place = self._scan(self._staging, state), staged["folders"] is not None
-            levels = self.declared_levels()
-            run_together(
-                partial(self._write_files, self._path, rows, levels, in_place=in_place),
-                partial(self._write_counts, rows, state, in_place),
-            )
-            # Spark leaves a partition alone if there are no new rows for it.
-            tables = {"rows": rows, "counts": _counts_of(rows, state)}
-            for (name, table), folder in product(tables.items(), staged["emptied"]):
-                _write_nothing(table.drop("year", PART), f"{self._path}/{name}/{folder}")
+            if not staged.get("moving"):
+                self._overwrite_replaced(state)
+            if staged.get("moving"):
+                self._move_staged_rows()
             del state["staged"]
             self._commit(state)
         if matching_paths(self._spark, self._staging, "{rows,levels}"):
             _write_nothing(self._spark.range(0), self._staging)
         return state
 
+    def _overwrite_replaced(self, state: State) -> None:
+        """Copy the staged update; for the rows of large parts, only make room and note that."""
+        staged, rows = state["staged"], self._scan(self._staging, state)
+        in_place, moving = staged["folders"] is not None, not _has_small_folders(rows)
+        copied, levels = rows.limit(0) if moving else rows, self.declared_levels()
+        run_together(
+            partial(self._write_files, self._path, copied, levels, in_place=in_place),
+            partial(self._write_counts, rows, state, in_place),
+        )
+        # Spark leaves a partition alone if there are no new rows for it.
+        for folder in staged["folders" if moving and in_place else "emptied"]:
+            _write_nothing(rows.drop("year", PART), f"{self._path}/rows/{folder}")
+        for folder in staged["emptied"]:
+            counts = _counts_of(rows, state).drop("year", PART)
+            _write_nothing(counts, f"{self._path}/counts/{folder}")
+        if moving:
+            staged["moving"] = True
+            self._commit(state)
+
+    def _move_staged_rows(self) -> None:
+        for file in matching_paths(self._spark, self._staging, f"rows/year=*/{PART}=*/*.parquet"):
+            move_file(self._spark, file, "/".join([self._path, *file.split("/")[-4:]]))
+
     def _replace(
         self, state: State, rows: DataFrame, levels: DataFrame | None, folders: list[str] | None
     ) -> None:
@@ -285,11 +306,18 @@ class PanelStore:
         """A ``stored`` table, whose replaced parts derive from the staged rows if there are any."""
         if not (staged := state.get("staged")):
             return stored()
-        replacements = derive(self._scan(self._staging, state))
+        replacements = derive(self._staged_rows(state))
         if staged["folders"] is None:
             return replacements
         return union_sources(stored().where(~_folder().isin(staged["folders"])), replacements)
 
+    def _staged_rows(self, state: State) -> DataFrame:
+        rows, folders = self._scan(self._staging, state), state["staged"]["folders"]
+        if not state["staged"].get("moving"):
+            return rows
+        is_replaced = F.lit(True) if folders is None else _folder().isin(folders)
+        return union_sources(rows, self._scan(self._path, state).where(is_replaced))
+
     def _scan(self, path: str, state: State, only: str | None = None) -> DataFrame:
         """The rows under ``path``; with the glob ``only``, no other folder's files are listed."""
         schema, root = StructType.fromJson(state["schema"]).add(PART, "integer"), f"{path}/rows"
