@@ -64,3 +64,11 @@ def test_a_stop_between_two_files_leaves_the_whole_new_panel(spark, store, monke
     assert sizes(store) == wanted
     assert "staged" not in store.finish_update()
     assert sizes(store) == wanted
+
+
+def test_replacing_years_writes_each_row_once(spark, store):
+    def refresh():
+        store.replace_years(rows_in(spark, 2020, "new"), [2020, 2021], None, DEMO_KEY)
+
+    assert rows_written(spark, refresh) < 1.1 * FARMS
+    assert sizes(store) == {(2020, "new"): FARMS}
