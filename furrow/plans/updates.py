@@ -9,13 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.pseudonyms import Pseudonymizer, clear_text
-from furrow.layout import FIRST_YEAR
+from furrow.functions.pseudonyms import Keyer, Pseudonymizer, clear_text
+from furrow.layout import FIRST_YEAR, PSEUDONYM_COLUMNS
 from furrow.operators.columns import select_columns
-from furrow.operators.identity import pseudonymize_entity
+from furrow.operators.identity import pseudonymize_columns, pseudonymize_entity
 from furrow.operators.joins import lookup_join, union_sources
 from furrow.operators.key_filters import key_filter
 from furrow.plans.panel import RawSources, Sources, panel_of, register_levels, stamp_run
@@ -24,6 +24,9 @@ from furrow.sources.extracts import Extracts
 from furrow.sources.panel_store import PanelStore
 from furrow.workspace import materialize, scratch_scope
 
+# This many digits of a pseudonym, 144 bits, tell farm-years apart.
+_TELLING_DIGITS = 36
+
 
 def refresh_years(
     store: PanelStore,
@@ -117,7 +120,7 @@ def erase_farms(store: PanelStore, farm_numbers: DataFrame, key: Pseudonymizer)
 
 
 def pseudonym_mapping(
-    raw_inspections: DataFrame, old: Pseudonymizer, new: Pseudonymizer, first_year: int = FIRST_YEAR
+    raw_inspections: DataFrame, old: Keyer, new: Keyer, first_year: int = FIRST_YEAR
 ) -> DataFrame:
     """The old and new pseudonyms of every inspected farm-year, and no raw identifier."""
     farm_years = prepare_inspections(raw_inspections, clear_text, first_year).select("ID", "farm")
@@ -144,14 +147,15 @@ def rekey_panel(
     """
     source.require_key(old)
     stored = source.rows()
-    mapping = pseudonym_mapping(raw_inspections, old, new, first_year)
-    # Pseudonyms are shuffled as bytes, which take half the room of their hexadecimal digits.
-    digests = mapping.selectExpr(
-        "unhex(old_id) AS ID", "unhex(new_id) AS _new_id", "unhex(new_farm) AS _new_farm"
-    )
-    joined = lookup_join(stored.withColumn("ID", F.unhex("ID")), digests, "ID", "left")
+
+    def short(pseudonym: str) -> Column:
+        return F.unhex(F.substring(pseudonym, 1, _TELLING_DIGITS)).alias("ID")
+
+    # Digests do not compress. So the old ones are shuffled in short, and the new ones made last.
+    mapping = pseudonym_mapping(raw_inspections, old, clear_text, first_year)
+    keys = mapping.select(short("old_id"), F.expr("new_id AS _id"), F.expr("new_farm AS _farm"))
+    joined = lookup_join(stored.withColumn("ID", short("ID")), keys, "ID", "left")
     unmapped = F.raise_error("The panel has a farm-year that the inspections lack.")
-    new_id, new_farm = (F.lower(F.hex(name)) for name in ("_new_id", "_new_farm"))
-    rekeyed = joined.withColumns({"ID": F.coalesce(new_id, unmapped), "farm": new_farm})
-    rows = select_columns(rekeyed, stored.columns)
+    clear = joined.withColumns({"ID": F.coalesce("_id", unmapped), "farm": F.col("_farm")})
+    rows = pseudonymize_columns(select_columns(clear, stored.columns), PSEUDONYM_COLUMNS, new)
     target.write(rows, source.levels(), new, source.buckets, source.categories)
