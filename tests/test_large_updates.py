@@ -72,3 +72,12 @@ def test_replacing_years_writes_each_row_once(spark, store):
 
     assert rows_written(spark, refresh) < 1.1 * FARMS
     assert sizes(store) == {(2020, "new"): FARMS}
+
+
+def test_an_erasure_writes_each_kept_row_once_and_leaves_no_other(spark, store, tmp_path):
+    farms = spark.range(10).selectExpr("string(id) AS farm")
+    assert rows_written(spark, lambda: store.remove_farms(farms)) < 2.1 * FARMS
+    assert sizes(store) == {(2020, "old"): FARMS - 10, (2021, "old"): FARMS - 10}
+    reader = spark.read.schema("farm string").option("pathGlobFilter", "*.parquet")
+    anywhere = reader.parquet(str(tmp_path), recursiveFileLookup=True)
+    assert anywhere.join(farms, "farm").isEmpty()
