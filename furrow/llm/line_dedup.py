@@ -30,7 +30,7 @@ from furrow.llm.tables import (
     store,
     store_at,
 )
-from furrow.llm.word_edits import within_edits
+from furrow.llm.word_edits import expendable_words, within_edits
 from furrow.operators.joins import lookup_join
 from furrow.workspace import scratch_path, scratch_scope
 
@@ -42,6 +42,10 @@ _NO_WORD = r"[^\p{LD}\p{M}]"
 # What stands between two words, unless it is a single space already.
 _UNTIDY_GAP = f"{_NO_WORD}(?:{_NO_WORD}++|(?<! ))"
 _FAST_CODEC = "snappy"
+# A posting names this many of its line's preceding buckets, so that a pair seldom counts twice.
+_EARLIER_BUCKETS = 4
+# This many words show whether it pays to count a line's repeats. That decides no link.
+_OPENING_WORDS = 16
 _LINE_KEY = ["line_hash", "second_hash"]
 _PLACE = [*DOCUMENT_KEY, "line_no"]
 
@@ -168,13 +172,18 @@ def _similar_lines(lines: DataFrame, min_similarity: float, anchors: int | None)
     """The ``node`` and ``component`` of each of the distinct ``lines`` that resembles another."""
     suspects, posted = post_lines(lines, min_similarity)
 
+    def edits_for(n_words: str) -> Column:
+        return F.expr(f"int({n_words} * (1 - {min_similarity:.6f}))")
+
     def verify(met: DataFrame) -> DataFrame:
         longer = "greatest(one.n_words, other.n_words)"
-        pairs = met.withColumn("edits", F.expr(f"int({longer} * (1 - {min_similarity:.6f}))"))
+        pairs = met.withColumn("edits", edits_for(longer))
         for own, other in (("one", "other"), ("other", "one")):
             # Each word that the other line lacks takes an edit, and so does each that it has more.
-            spare = F.expr(f"edits - ({longer} - {own}.n_words)")
+            spare = F.expr(f"least(edits - ({longer} - {own}.n_words), {own}.expendable)")
             pairs = pairs.where(words_missing(own, other) <= spare)
+        # All lines order their buckets alike, so a pair always counts in the first that it shares.
+        pairs = pairs.where("NOT (exhaustive AND arrays_overlap(one.earlier, other.earlier))")
         ends = ["least(one.node, other.node) AS a", "greatest(one.node, other.node) AS b"]
         pairs = store(pairs.selectExpr(*ends, "edits").distinct(), "pairs").rows
         wanted = store(pairs.selectExpr("stack(2, a, b) AS node").distinct(), "wanted")
@@ -185,10 +194,16 @@ def _similar_lines(lines: DataFrame, min_similarity: float, anchors: int | None)
         is_link = within_edits(_words("of_a"), _words("of_b"), F.col("edits"))
         return pairs.where(is_link).select("a", "b")
 
-    turn = F.row_number().over(Window.partitionBy("node").orderBy("uses", "bucket"))
-    posted = posted.withColumn("is_anchor", turn <= anchors if anchors else F.lit(True))
+    rarest_first = Window.partitionBy("node").orderBy("uses", "bucket")
+    is_anchor = F.row_number().over(rarest_first) <= anchors if anchors else F.lit(True)
+    earlier = F.collect_list("bucket").over(rarest_first.rowsBetween(-_EARLIER_BUCKETS, -1))
+    posted = posted.withColumns({"is_anchor": is_anchor, "earlier": earlier})
     fingerprints = simhashes(suspects, "node", _words("line"), with_masks=True)
-    described = fingerprints.drop("voters").join(suspects.drop("line"), "node")
+    opening = F.split(F.substring_index("line", " ", _OPENING_WORDS), " ")
+    is_repetitive = 2 * F.size(F.array_distinct(opening)) <= F.size(opening)
+    expendable = F.when(is_repetitive, expendable_words(_words("line"), edits_for("n_words")))
+    sizes = suspects.withColumn("expendable", expendable).drop("line")
+    described = fingerprints.drop("voters").join(sizes, "node")
     postings = store(posted.drop("uses").join(described, "node"), "postings")
     blocks = pigeonhole_blocks("posting.simhash", seed="bucket")
     return link_groups(postings, verify, F.when(F.col("posting.is_anchor"), blocks))

@@ -36,7 +36,8 @@ def link_groups(
 
     ``postings`` has the bigints ``bucket`` and ``node``, a ``centrality`` that is high for good
     hubs, and any other columns. ``verify`` gets pairs of postings as the structs ``one`` and
-    ``other``, once for each bucket they share, and returns the nodes ``a`` and ``b`` of true links.
+    ``other``, and returns the nodes ``a`` and ``b`` of true links. Where ``exhaustive`` is true, a
+    pair comes once for each bucket that it shares. A hub is met in any one or two of them.
 
     ``further_keys`` is an array made of a ``bucket`` and its ``posting``. If it is given, a crowd
     that the first hubs leave gets a hub for each of those, which joins many families at once. That
@@ -165,7 +166,7 @@ def _hub_pairs(contested: DataFrame, attempt: int) -> DataFrame:
     chosen = crowded.groupBy("component").agg(F.expr(f"array_distinct(array({both})) AS visits"))
     visits = chosen.select("component", F.inline("visits"))
     paired = lookup_join(visits, hubs, "bucket").where("component <> hub.component")
-    return paired.selectExpr("posting AS one", "hub.posting AS other")
+    return paired.selectExpr("posting AS one", "hub.posting AS other", "false AS exhaustive")
 
 
 def _open_pairs(contested: DataFrame) -> DataFrame:
@@ -190,4 +191,5 @@ def _open_pairs(contested: DataFrame) -> DataFrame:
         "component",
     )
     met = visitors.join(residents, ["bucket", "cell"])
-    return met.where("cell < 0 OR component < other_component").select("one", "other")
+    apart = met.where("cell < 0 OR component < other_component")
+    return apart.selectExpr("one", "other", "true AS exhaustive")

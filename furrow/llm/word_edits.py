@@ -47,6 +47,29 @@ def within_edits(one: Column, other: Column, edits: Column) -> Column:
     return _using_both(one, other, decide)
 
 
+def expendable_words(words: Column, edits: Column) -> Column:
+    """How many distinct words can vanish from an array through that many edits.
+
+    Each occurrence takes an edit, so a repetitive array can spare only a few of its rarest words.
+    """
+
+    def bound(ordered: Column) -> Column:
+        def last_place(word: Column, index: Column) -> Column:
+            return F.when(~word.eqNullSafe(F.get(ordered, index + 1)), index + 1)
+
+        return using(F.array_compact(F.transform(ordered, last_place)), affordable)
+
+    def affordable(ends: Column) -> Column:
+        uses = F.transform(ends, lambda end, n: end - F.coalesce(F.get(ends, n - 1), F.lit(0)))
+        return F.aggregate(F.sort_array(uses), F.array(F.lit(0), F.lit(0)), spend)[0]
+
+    def spend(so_far: Column, uses: Column) -> Column:
+        gone, spent = so_far[0] + 1, so_far[1] + uses
+        return F.when(spent <= edits, F.array(gone, spent)).otherwise(so_far)
+
+    return using(F.sort_array(words), bound)
+
+
 def _using_both(a: Column, b: Column, body: _Test) -> Column:
     return F.zip_with(F.array(a), F.array(b), body)[0]
 

@@ -1,7 +1,8 @@
 """Line deduplication against comparing all pairs of lines. All texts are made up for the tests."""
 
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import accumulate, combinations
 from math import comb
 
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from furrow.llm.line_dedup import dedupe_lines, drop_repeated_lines, fingerprint_lines
 from furrow.llm.linking import link_groups
 from furrow.llm.simhash import BLOCKS, pigeonhole_blocks, simhashes
-from furrow.llm.word_edits import within_edits
+from furrow.llm.tables import store
+from furrow.llm.word_edits import expendable_words, within_edits
 from furrow.workspace import small_table
 from tests.llm.corpora import (
     ODD_ROWS,
@@ -148,6 +150,24 @@ def test_no_evenly_edited_line_is_missed_alone_or_around_a_stock_passage(spark,
     assert removed_lines(documents(spark, rows)) == {0: [], 1: list(range(count))}
 
 
+def test_a_pair_counts_in_just_one_of_the_buckets_that_it_shares(spark, monkeypatch):
+    def bucket_by_bucket(postings, verify, further_keys):
+        wanted = postings.rows.where("n_words = 100").selectExpr("bucket", "struct(*)")
+        met = wanted.toDF("bucket", "one").join(wanted.toDF("bucket", "other"), "bucket")
+        met = met.where("one.node < other.node").withColumn("exhaustive", F.lit(True))
+        for (bucket,) in met.select("bucket").collect():
+            links.append(verify(met.where(F.col("bucket") == bucket)).count())
+        return link_groups(postings, verify, further_keys)
+
+    links, words = [], prose("original", 100, 10**6)
+    monkeypatch.setattr("furrow.llm.line_dedup.link_groups", bucket_by_bucket)
+    # Each excerpt gives the two long lines a further bucket.
+    lines = [words, [*words[:-1], "changed"], words[:30], words[30:60], words[60:90]]
+    found = removed_lines(documents(spark, enumerate(map(" ".join, lines))))
+    assert found == {0: [], 1: [0], 2: [], 3: [], 4: []}
+    assert len(links) > 2 and sum(links) == 1
+
+
 def test_very_long_near_copies_are_verified(spark):
     words = prose("long", 100_000)
     replaced = [word + "x" * (n % 50 == 0) for n, word in enumerate(words)]
@@ -166,6 +186,31 @@ def test_edit_distance_equals_the_plain_one(spark):
     assert pairs.where(within_edits(pairs.a, pairs.b, pairs.edits) != pairs.is_near).isEmpty()
 
 
+def test_repetitive_lines_that_share_one_word_are_not_all_verified(spark, monkeypatch):
+    def counting(rows, label, *options):
+        stored = store(rows, label, *options)
+        sizes[label] += stored.count if label == "pairs" else 0
+        return stored
+
+    sizes = Counter()
+    monkeypatch.setattr("furrow.llm.line_dedup.store", counting)
+    lines = [sorted(["and", f"b{n}", f"c{n}", f"d{n}"] * 10) for n in range(25)]
+    rows = list(enumerate(map(" ".join, [*lines, [*lines[0][:-8], *prose("end", 8)]])))
+    assert_same_rows(dedupe_lines(documents(spark, rows)), list(brute_force(rows)))
+    assert 0 < sizes["pairs"] < len(rows)
+
+
+def test_expendable_words_are_the_rarest_that_the_edits_can_remove(spark):
+    rows = []
+    for n in range(200):
+        words, edits = prose(n, 1 + n % 60, (2, 9, 5_000)[n % 3]), n % 13
+        uses = sorted(Counter(words).values())
+        rows.append((words, edits, sum(spent <= edits for spent in accumulate(uses))))
+    lines = small_table(spark, rows, "words array<string>, edits int, wanted int")
+    found = expendable_words(lines.words, lines.edits)
+    assert lines.where(~found.eqNullSafe(lines.wanted)).isEmpty()
+
+
 def test_a_simhash_is_the_majority_of_its_words_and_close_ones_share_a_block(spark):
     rows = [(n, prose(n, n**3)) for n in range(1, 20)]
     texts = small_table(spark, rows, "n int, w array<string>")
