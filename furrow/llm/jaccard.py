@@ -224,16 +224,20 @@ def _prefix_postings(sets: DataFrame, ratio: Fraction) -> DataFrame:
 
 
 def _candidates(met: DataFrame, ratio: Fraction) -> DataFrame:
-    """The pairs whose prefixes share as many shingles as both are long enough to demand."""
+    """The pairs whose prefixes share as many shingles as both are long enough to demand.
+
+    A meeting with a hub does not show how many those are, so there only the sizes count.
+    """
     sized = met.selectExpr(
         "*",
-        "least(one.matches, other.matches) AS matches",
+        "IF(exhaustive, least(one.matches, other.matches), 1) AS matches",
         f"{_least_overlap('one.n_shingles', 'other.n_shingles', ratio)} AS overlap",
     )
     for side in ("one", "other"):
         # A set can spare only so many shingles, and those that it alone has are among them.
         spare = f"{side}.n_shingles - overlap"
-        sized = sized.where(f"{side}.n_own <= {spare} AND {side}.position < {spare} + matches")
+        in_prefix = f"{side}.position < {spare} + matches OR NOT exhaustive"
+        sized = sized.where(f"{side}.n_own <= {spare} AND ({in_prefix})")
     pairs = sized.selectExpr(
         "least(one.node, other.node) AS a", "greatest(one.node, other.node) AS b", "matches"
     )

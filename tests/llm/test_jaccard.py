@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from furrow.llm import jaccard
 from furrow.llm.jaccard import MAX_MATCHES, choose_matches, drop_near_duplicates, similarity_groups
 from tests.llm.corpora import ODD_ROWS, components, documents, edited, prose
 from tests.support import assert_same_rows, rows_of
@@ -48,6 +49,18 @@ def test_a_large_loose_family_chains_and_shared_passages(spark, monkeypatch, no_
     assert_same_rows(similarity_groups(documents(spark, rows)), list(brute_force(rows)))
 
 
+def test_a_family_of_near_copies_is_joined_without_verifying_all_its_pairs(spark, monkeypatch):
+    def counting(candidates, *arguments):
+        offered.append(candidates.count())
+        return verified(candidates, *arguments)
+
+    offered, verified = [], jaccard._verified
+    monkeypatch.setattr(jaccard, "_verified", counting)
+    rows = numbered([*prose("family", 300), f"own{n}"] for n in range(150))
+    assert_same_rows(similarity_groups(documents(spark, rows)), list(brute_force(rows)))
+    assert sum(offered) <= 2 * len(rows)
+
+
 def test_the_threshold_itself_links(spark):
     texts = []
     for size in (4, 8, 100, 400):
