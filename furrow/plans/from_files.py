@@ -13,7 +13,7 @@ from furrow.layout import CROP_NAMES, EXTRACT_LAYOUT, FIRST_YEAR, Layout
 from furrow.plans.panel import store_panel
 from furrow.sources.deliveries import Deliveries
 from furrow.sources.panel_store import PanelStore
-from furrow.workspace import run_together, scratch_scope
+from furrow.workspace import materialize, run_together, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +44,7 @@ def panel_from_files(
 
 
 def _check(deliveries: Deliveries, empty: DataFrame, quarantine: str) -> None:
-    verdicts = deliveries.validate(quarantine, empty)
+    verdicts = deliveries.validate(quarantine, materialize(empty, "empty-files"))
     rejected, ragged = verdicts.selectExpr(
         "count_if(NOT accepted)", "sum(if(accepted, ragged_records, 0))"
     ).first()
