@@ -260,8 +260,8 @@ class PanelStore:
         def write_rows() -> None:
             sized = rows if is_batch else in_small_tasks(rows)
             by_farm = sized.sortWithinPartitions("year", PART, "farm")
-            keep_others = is_batch or in_place
-            _write_table(by_farm, f"{path}/rows", ["year", PART], keep_others, **ROW_FILE_OPTIONS)
+            keep_others, options = is_batch or in_place, ROW_FILE_OPTIONS | _plain_columns(rows)
+            _write_table(by_farm, f"{path}/rows", ["year", PART], keep_others, **options)
 
         def write_levels() -> None:
             if levels is not None:
@@ -356,6 +356,12 @@ def _new_state(
     return described | {"parts": parts, "streamed": streamed, "categories": categories or standard}
 
 
+def _plain_columns(rows: DataFrame) -> dict[str, bool]:
+    """No dictionaries for measures and ``ID``. Their repeats adjoin, so the codec finds them."""
+    names = [name for name, kind in rows.dtypes if kind == "double" or name == "ID"]
+    return {f"parquet.enable.dictionary#{name}": False for name in names}
+
+
 def _counts_of(placed: DataFrame, state: State) -> DataFrame:
     counted = count_levels(placed, list(state["categories"]), by=["year", PART])
     return counted.select(*_LEVEL, "row_count", "year", PART)

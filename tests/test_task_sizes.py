@@ -54,3 +54,15 @@ def test_large_input_gets_methods_that_the_jvm_compiles(spark, settings, monkeyp
         for moved in (session.with_short_methods(rows), session.in_small_tasks(rows)):
             assert moved.sparkSession.conf.get(limit) == "8000" and moved.count() == 1_000
     assert spark.conf.get(limit) == "65535"
+
+
+def test_only_columns_with_few_values_are_stored_with_dictionaries(spark, tmp_path):
+    columns = ["sha2(string(id % 9), 512) AS ID", "string(id % 9) AS farm", "2020 AS year"]
+    rows = spark.range(5_000).selectExpr(*columns, "'water' AS theme", "id % 9 / 7 AS milk")
+    levels = small_table(spark, [("theme", "water")], "column_name string, level string")
+    store = PanelStore(spark, str(tmp_path))
+    store.write(rows, levels, DEMO_KEY)
+    written = pq.read_metadata(next(tmp_path.glob("rows/*/*/*.parquet"))).row_group(0).to_dict()
+    coded = {own["path_in_schema"] for own in written["columns"] if own["has_dictionary_page"]}
+    assert coded == {"farm", "theme"}
+    assert_same_rows(store.rows(), rows_of(rows))
