@@ -34,7 +34,7 @@ from furrow.operators.categories import count_levels, number_levels
 from furrow.operators.columns import select_columns
 from furrow.operators.joins import lookup_join, union_sources
 from furrow.operators.key_filters import bloom_filter, few_keys, key_filter, list_filter
-from furrow.session import in_small_tasks
+from furrow.session import in_small_tasks, scan_in_small_tasks
 from furrow.workspace import collect_bounded, materialize, run_together, scratch_scope
 
 # Within a year, rows lie in parts: buckets of farms, or the batches of a stream.
@@ -322,7 +322,11 @@ class PanelStore:
         """The rows under ``path``; with the glob ``only``, no other folder's files are listed."""
         schema, root = StructType.fromJson(state["schema"]).add(PART, "integer"), f"{path}/rows"
         folders = matching_paths(self._spark, root, only) if only else [root]
-        rows = self._spark.read.schema(schema).option("basePath", root).parquet(*folders)
+
+        def scan(spark: SparkSession) -> DataFrame:
+            return spark.read.schema(schema).option("basePath", root).parquet(*folders)
+
+        rows = scan_in_small_tasks(self._spark, scan)
         return select_columns(rows, schema.names).where(F.col(PART) < state["parts"])
 
     def _state_for_update(self, rows: DataFrame, key: Pseudonymizer) -> State:

@@ -66,3 +66,21 @@ def test_only_columns_with_few_values_are_stored_with_dictionaries(spark, tmp_pa
     coded = {own["path_in_schema"] for own in written["columns"] if own["has_dictionary_page"]}
     assert coded == {"farm", "theme"}
     assert_same_rows(store.rows(), rows_of(rows))
+
+
+def test_an_erasure_sorts_a_large_panel_in_small_tasks(spark, settings, monkeypatch, tmp_path):
+    # Without a charge for opening them, Spark would deal the files to one task for each core.
+    settings({"spark.sql.files.openCostInBytes": "1"})
+    cores = spark.sparkContext.defaultParallelism
+    rows = farms(spark, 20_000).repartition(4 * cores)
+    levels = small_table(spark, [("theme", "water")], "column_name string, level string")
+    store = PanelStore(spark, str(tmp_path))
+    store.write(rows, levels, DEMO_KEY)
+    monkeypatch.setattr(session, "WIDE_TASK_BYTES", input_bytes(store.rows()) // (4 * cores))
+    erased = spark.range(10).selectExpr("sha2(string(-id), 512) AS farm")
+    stages = stages_of(spark, lambda: store.remove_farms(erased))
+    writing = [stage for stage in stages if stage.outputRecords() == 19_990]
+    assert writing and all(stage.numTasks() >= 4 * cores for stage in writing)
+    assert store.rows().sparkSession is spark
+    kept = rows.join(erased, "farm", "left_anti").select(rows.columns)
+    assert_same_rows(store.rows(), rows_of(kept))
