@@ -10,7 +10,7 @@ loss against the classifiers' outputs, each bit weighted by how reliable it is f
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import product
 from typing import NamedTuple
 
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.values import translate
-from furrow.llm.batches import chunks_of, lists_of, release_memory
+from furrow.llm.batches import chunks_of, offsets_of, pack_numbers, release_memory, unpack_numbers
 from furrow.workspace import collect_bounded
 
 UNDETERMINED = "und"
@@ -77,11 +77,8 @@ def fit_language_model(labelled: DataFrame, max_documents: int = 4_000) -> Langu
     examples = _examples(_sample(rows, sizes, max_documents // max(len(sizes), 1))).toArrow()
     order = pc.sort_indices(examples, [(name, "ascending") for name in ("draw", "lang", "excerpt")])
     labels = np.array([languages.index(lang.as_py()) for lang in examples["lang"].take(order)], int)
-    features, values = examples["features"], examples["values"]
-    vectors = [
-        (features[row].values.to_numpy(), values[row].values.to_numpy())
-        for row in order.to_pylist()
-    ]
+    unpacked = [vector for chunk in examples["ngrams"].chunks for vector in _unpacked(chunk)]
+    vectors = [unpacked[row] for row in order.to_pylist()]
     weights, is_right = _fit_bits(vectors, codewords[labels])
 
     # Each bit's accuracy on each language, smoothed, as shares of the language's total.
@@ -130,14 +127,22 @@ def make_codewords(languages: int) -> np.ndarray:
 
 def ngram_features(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The hashed byte n-grams of a lower-cased text, and the square roots of their shares."""
+    features, found = _ngram_counts(text)
+    return features, _root_shares(found)
+
+
+def _ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(f" {text.lower()} ".encode(), np.uint8).astype(np.uint32)
     counts, hashes = np.zeros(2**FEATURE_BITS, np.int64), np.zeros(len(data) + 1, np.uint32)
     for length in range(min(LONGEST_NGRAM, len(data))):
         hashes = (hashes[:-1] + data[length:]) * _MULTIPLIER
         counts += np.bincount(hashes >> np.uint32(32 - FEATURE_BITS), minlength=len(counts))
     features = np.flatnonzero(counts > 0)
-    found = counts[features]
-    return features, np.sqrt(found / found.sum(), dtype=np.float32)
+    return features, counts[features]
+
+
+def _root_shares(found: np.ndarray) -> np.ndarray:
+    return np.sqrt(found / found.sum(), dtype=np.float32)
 
 
 def _guess(model: LanguageModel) -> Column:
@@ -165,18 +170,32 @@ def _examples(sample: DataFrame) -> DataFrame:
             texts, draws = chunk["text"].to_pylist(), chunk["draw"].to_pylist()
             for length in (0, *EXCERPT_WORDS):
                 excerpts = (_excerpt(text, length, draw) for text, draw in zip(texts, draws))
-                features, values = zip(*map(ngram_features, excerpts))
                 columns = {
                     "lang": chunk["lang"],
                     "draw": chunk["draw"],
                     "excerpt": [length] * len(chunk),
-                    "features": lists_of(features, np.int16),
-                    "values": lists_of(values, np.float32),
+                    "ngrams": _packed(excerpts),
                 }
                 yield pa.record_batch(columns)
 
-    schema = "lang string, draw bigint, excerpt bigint, features array<short>, values array<float>"
-    return sample.mapInArrow(featurize, schema)
+    return sample.mapInArrow(featurize, "lang string, draw bigint, excerpt bigint, ngrams binary")
+
+
+def _packed(texts: Iterable[str]) -> pa.Array:
+    """For each text, the gaps between its features and then their counts, mostly a byte each.
+
+    The driver's JVM holds what it fetches several times over, and is slow to give the room back.
+    """
+    counted = map(_ngram_counts, texts)
+    numbers = [np.concatenate([np.diff(features, prepend=0), found]) for features, found in counted]
+    return pack_numbers(np.concatenate(numbers), offsets_of([len(own) for own in numbers]))
+
+
+def _unpacked(packed: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The :func:`ngram_features` of each text that :func:`_packed` was given."""
+    for row in range(len(packed)):
+        gaps, found = unpack_numbers(packed.slice(row, 1)).reshape(2, -1)
+        yield gaps.cumsum().astype(np.int16), _root_shares(found)
 
 
 def _excerpt(text: str, length: int, draw: int) -> str:

@@ -131,7 +131,8 @@ def _judged(docs: DataFrame, min_similarity: float, anchors: int | None) -> Data
     result_path = scratch_path(spark, "removed-lines")
     with scratch_scope(spark):
         lines = fingerprint_lines(releasing_shuffles(docs.select("doc_id", "text")))
-        lines = lines.withColumn("node", F.monotonically_increasing_id())
+        n_words = F.expr("octet_length(line) - octet_length(replace(line, ' ')) + 1")
+        lines = lines.withColumns({"node": F.monotonically_increasing_id(), "n_words": n_words})
         # A filter before the lines are stored would normalise them twice.
         lines = store(lines, "lines", _FAST_CODEC).rows.where("has_words")
         copied = lines.groupBy(_LINE_KEY).agg(_first_place(), F.count("*").alias("copies"))
@@ -139,7 +140,8 @@ def _judged(docs: DataFrame, min_similarity: float, anchors: int | None) -> Data
         counted = lines.join(copied.join_side(96), _LINE_KEY, "left").fillna({"copies": 1})
         is_later = F.isnotnull("first") & (_place() != F.col("first"))
 
-        distinct = counted.where(~is_later).selectExpr("node", "line", "copies AS centrality")
+        distinct = counted.where(~is_later)
+        distinct = distinct.selectExpr("node", "line", "n_words", "copies AS centrality")
         groups = _similar_lines(distinct, min_similarity, anchors)
         members = lines.join(groups.join_side(), "node").select("component", *_PLACE)
         members = store(members, "members").rows

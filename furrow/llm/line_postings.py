@@ -49,21 +49,21 @@ class Postings(NamedTuple):
 
 
 def post_lines(lines: DataFrame, min_similarity: float) -> Postings:
-    """Post each ``node`` by its ``line``, whose words are separated by single spaces."""
+    """Post each ``node`` by its ``line``, whose ``n_words`` are separated by single spaces."""
     kept = Fraction(f"{min_similarity:.6f}")
-    n_words = F.expr("octet_length(line) - octet_length(replace(line, ' ')) + 1")
     if not kept:
-        lines = store(lines.withColumn("n_words", n_words), "suspects").rows
+        lines = store(lines, "suspects").rows
         return Postings(lines, lines.selectExpr("node", "0L AS bucket", "0L AS uses"))
 
     # In a ring, e edits leave e gaps at most, and one holds its share of the kept words.
     length = LONGEST_RUN if kept == 1 else min(math.ceil(kept / (1 - kept)), LONGEST_RUN)
     shared = _shared_runs(lines, length)
-    totals = store(shared.groupBy("node").agg(F.count("*").alias("n_shared")), "totals")
-    suspects = lines.join(totals.join_side(24), "node").withColumn("n_words", n_words)
-    suspects = suspects.where(_are_enough(F.col("n_shared"), length, kept)).drop("n_shared")
-    suspects = store(suspects, "suspects").rows
-    sizes = Stored(suspects.select("node", "n_words")).join_side(24)
+    # Most lines share a run or two. They are ruled out first, so that the driver never holds them.
+    totals = shared.groupBy("node").agg(F.count("*").alias("n_shared"))
+    totals = totals.join(lines.select("node", "n_words").hint("merge"), "node")
+    enough = totals.where(_are_enough(F.col("n_shared"), length, kept)).drop("n_shared")
+    sizes = store(enough, "sizes").join_side(64)
+    suspects = store(lines.join(sizes, "node", "left_semi"), "suspects").rows
     own = shared.join(sizes, "node").repartition("node").groupBy(*shared.columns, "n_words")
     by_runs = store(_rarest(own.agg(F.count("*").alias("own")), length, kept), "by-runs")
     return Postings(suspects, _with_crowds_by_words(by_runs, suspects, kept))

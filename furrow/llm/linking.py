@@ -17,7 +17,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.tables import Stored, store, store_at
+from furrow.llm.tables import Stored, store, store_at, store_counted
 from furrow.operators.joins import lookup_join
 from furrow.workspace import scratch_path, scratch_scope
 
@@ -86,14 +86,14 @@ def connected_components(links: DataFrame) -> Stored:
         return Stored(edges.rows.toDF("node", "component"))
     passes = []
     while edges.count:
-        names = store(_new_names(edges, len(passes)), "names")
+        names = _new_names(edges, len(passes))
         passes.append(names)
         renamed = _relabel(_relabel(edges.rows, "a", names), "b", names)
         edges = store(_distinct_edges(renamed).coalesce(edges.tasks), "links")
 
     labels = passes.pop()
     for names in reversed(passes):
-        labels = store(_relabel(names.rows, "component", labels), "labels")
+        labels = store_counted(_relabel(names.rows, "component", labels), "labels", names.count)
     return labels
 
 
@@ -101,13 +101,14 @@ def _distinct_edges(links: DataFrame) -> DataFrame:
     return links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _new_names(edges: Stored, seed: int) -> DataFrame:
+def _new_names(edges: Stored, seed: int) -> Stored:
     ends = edges.rows.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
     best = F.expr(f"min_by(neighbour, xxhash64(neighbour, {seed})) AS near")
     pointers = store(ends.groupBy("node").agg(best).coalesce(edges.tasks), "pointers")
     two_steps = pointers.rows.join(pointers.join_side().toDF("near", "far"), "near")
     better = f"IF(xxhash64(near, {seed}) < xxhash64(far, {seed}), near, far)"
-    return two_steps.selectExpr("node", f"{better} AS component")
+    names = two_steps.selectExpr("node", f"{better} AS component")
+    return store_counted(names, "names", pointers.count)
 
 
 def _relabel(rows: DataFrame, column: str, labels: Stored) -> DataFrame:

@@ -48,6 +48,13 @@ def store(rows: DataFrame, label: str, codec: str = "zstd") -> Stored:
     return store_at(rows, scratch_path(rows.sparkSession, label), codec)
 
 
+def store_counted(rows: DataFrame, label: str, count: int) -> Stored:
+    """:func:`store` rows whose ``count`` is known. Every query leaves memory on the driver."""
+    stored = store(rows, label)
+    stored.count = count
+    return stored
+
+
 def store_at(rows: DataFrame, path: str, codec: str = "zstd") -> Stored:
     # These tables are mostly hashes, for which Parquet would build dictionaries in vain.
     rows.write.option("parquet.enable.dictionary", False).parquet(path, compression=codec)
